@@ -1,0 +1,60 @@
+"""One pass of an iterative fit: every task measures its rows with numpy, and the measures are added up."""
+
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+
+from millrace.execution import cached, task_count
+from millrace.operators.matrices import to_matrix
+
+# The most partial sums that one task, or the application itself, adds up.
+FAN_IN = 64
+
+_PARTIAL = "total binary"
+
+
+@dataclass(frozen=True)
+class TrainingRows:
+    """Cached rows of one numeric array, which tasks see as matrices of a bounded number of rows."""
+
+    rows: DataFrame
+    count: int
+    tasks: int
+
+    def total(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Add up `measure(matrix)` over all matrices; the result is flat."""
+        return self.total_by_task(lambda matrices: sum(map(measure, matrices)))
+
+    def total_by_task(self, measure: Callable[[Iterator[np.ndarray]], np.ndarray]) -> np.ndarray:
+        """Add up `measure(matrices)`, called once per task with all of that task's matrices in turn."""
+
+        def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _pack(measure(to_matrix(batch[0]) for batch in batches))
+
+        partials, tasks = self.rows.mapInArrow(measure_task, _PARTIAL), self.tasks
+        while tasks > FAN_IN:
+            tasks = math.ceil(tasks / FAN_IN)
+            partials = partials.repartition(tasks).mapInArrow(_add_partials, _PARTIAL)
+        return sum(np.frombuffer(row.total) for row in partials.collect())
+
+
+@contextmanager
+def training_rows(rows: DataFrame, values: Column, task_rows: int = 20_000) -> Iterator[TrainingRows]:
+    """Cache the array `values` for repeated passes, in tasks of at least `task_rows` rows."""
+    count = rows.count()
+    tasks = task_count(rows.sparkSession, count, task_rows)
+    with cached(rows.select(values.alias("values")).repartition(tasks)) as kept:
+        yield TrainingRows(kept, count, tasks)
+
+
+def _pack(total: np.ndarray | int) -> pa.RecordBatch:
+    return pa.record_batch({"total": [np.asarray(total, np.float64).tobytes()]})
+
+
+def _add_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _pack(sum(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["total"]))

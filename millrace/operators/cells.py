@@ -1,0 +1,91 @@
+"""Cutting a vector space into cells that hold about equally many rows, as a key to shuffle vectors by."""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+
+from millrace.functions.sampling import SEED, is_held_out
+from millrace.operators.matrices import to_matrix
+
+SAMPLES_PER_BOX = 16
+SAMPLES_PER_CENTRE = 200
+
+# The most numbers that are collected to choose box borders. Past that, boxes grow instead of multiplying.
+SAMPLE_VALUES = 2**22
+
+
+@dataclass(frozen=True)
+class Boxes:
+    """Nested axis-parallel boxes; the innermost ones are the cells.
+
+    Box number s is the whole space of search s. A box is cut along `axis` into the boxes `lower` and
+    `lower + 1`, unless `lower` is negative. `low` and `high` are its corners.
+    """
+
+    axis: np.ndarray
+    lower: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def cell_of(self, search: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The cell that holds each point."""
+        box = search.astype(np.int64)
+        while len(rows := np.flatnonzero(self.lower[box] >= 0)):
+            lower, axis = self.lower[box[rows]], self.axis[box[rows]]
+            box[rows] = lower + (points[rows, axis] > self.high[lower, axis])
+        return box
+
+    def cells_within(self, search: np.ndarray, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """Two rows, of point numbers and of cells, that list every cell within a point's reach."""
+        rows, box, found = np.arange(len(points)), search.astype(np.int64), []
+        while len(rows):
+            gap = points[rows] - np.clip(points[rows], self.low[box], self.high[box])
+            near, is_cell = np.linalg.norm(gap, axis=1) <= reach[rows], self.lower[box] < 0
+            found.append([rows[near & is_cell], box[near & is_cell]])
+            lower = self.lower[box[near & ~is_cell]]
+            rows, box = np.tile(rows[near & ~is_cell], 2), np.concatenate([lower, lower + 1])
+        return np.hstack(found)
+
+
+def fit_boxes(points: DataFrame, row_count: int, searches: int, dimensions: int, cell_rows: int) -> Boxes:
+    """Choose box borders from a bounded sample of `search`, `id` and `vector`, as range partitioning does."""
+    share = min(SAMPLES_PER_BOX / cell_rows, SAMPLE_VALUES / (dimensions * max(row_count, 1)))
+    sample = points.where(is_held_out("search", "id", share=share)).select("search", "vector").toArrow()
+    vectors = to_matrix(sample["vector"]) if sample.num_rows else np.empty((0, dimensions))
+    everywhere = np.full(dimensions, np.inf)
+    boxes = [(vectors[sample["search"].to_numpy() == search], -everywhere, everywhere) for search in range(searches)]
+    axes, lowers = [], []
+    while len(axes) < len(boxes):
+        inside, low, high = boxes[len(axes)]
+        if len(inside) <= 1.5 * SAMPLES_PER_BOX or not np.ptp(inside, axis=0).any():
+            axes.append(0)
+            lowers.append(-1)
+            continue
+        axis, cut = _even_cut(inside)
+        axes.append(axis)
+        lowers.append(len(boxes))
+        on_axis, below = np.arange(dimensions) == axis, inside[:, axis] <= cut
+        boxes.append((inside[below], low, np.where(on_axis, cut, high)))
+        boxes.append((inside[~below], np.where(on_axis, cut, low), high))
+    _, lows, highs = zip(*boxes, strict=True)
+    return Boxes(np.array(axes), np.array(lowers), np.array(lows), np.array(highs))
+
+
+def _even_cut(points: np.ndarray) -> tuple[int, float]:
+    """Cut the most varied axis between the two different values that lie closest to its median."""
+    axis = int(np.argmax(np.where(np.ptp(points, axis=0) > 0, points.var(axis=0), -1)))
+    values = np.sort(points[:, axis])
+    steps = np.flatnonzero(values[:-1] < values[1:])
+    step = steps[np.argmin(np.abs(steps - len(values) / 2))]
+    middle = (values[step] + values[step + 1]) / 2
+    return axis, middle if middle < values[step + 1] else values[step]
+
+
+def fit_centres(points: DataFrame, row_count: int, count: int) -> np.ndarray:
+    """Place up to `count` centres among the `vector`s by a few k-means steps; a cell is a centre's points."""
+    sample = points.where(is_held_out("id", share=min(1.0, SAMPLES_PER_CENTRE * count / row_count)))
+    quantiser = KMeans(k=max(count, 2), initMode="random", maxIter=5, seed=SEED)
+    return np.array(quantiser.fit(sample.select(array_to_vector("vector").alias("features"))).clusterCenters())

@@ -1,0 +1,164 @@
+"""Choosing features, a model family and its settings for predicting survival, on the prepared features."""
+
+from collections.abc import Mapping, Sequence
+from statistics import fmean, pstdev
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.execution import cached, concurrently, local_table, task_count
+from millrace.functions.columns import flag
+from millrace.functions.numbers import sigmoid
+from millrace.functions.sampling import SEED, fold_number
+from millrace.ml.features import class_label, feature_vector, scaled
+from millrace.ml.knn import NeighbourSetting, neighbour_scorer
+from millrace.ml.linear import LinearSetting, linear_trainer
+from millrace.ml.metrics import accuracy
+from millrace.ml.tuning import FOLDS, cross_validate, grid, mllib_scorer, nested_cross_validate, with_stratified_folds
+from millrace.plans.passengers.features import FLAGS, NUMBERS, SCALERS, Preparation, labelled
+from millrace.sources.delimited import write_csv
+from millrace.sources.tables import read_table
+from millrace.workspace import job_folder
+
+SIX_FEATURES = ("class_3", "male", "age", "fare", "relatives", "parch_per_age")
+INVERSE_STRENGTHS = (0.01, 0.05, 0.1, 0.5, 1, 1.75, 2.5, 3.75, 5, 7.5, 10, 25, 50, 75, 100)
+OUTER_FOLDS = 2
+
+
+class TreeSetting(NamedTuple):
+    """A decision tree, or a random forest if there is more than one tree."""
+
+    features: tuple[str, ...]
+    criterion: str
+    max_depth: int
+    trees: int = 1
+
+
+def logistic_setting(features: tuple[str, ...], penalty: str, inverse_strength: float) -> LinearSetting:
+    """Logistic regression whose summed loss is weighed `inverse_strength` times against the penalty."""
+    return LinearSetting(features, "logistic", penalty, 1 / inverse_strength, per_row=True)
+
+
+def hinge_setting(features: tuple[str, ...], penalty: str, strength: float) -> LinearSetting:
+    """A linear support vector machine; without a penalty all strengths are the same setting."""
+    return LinearSetting(features, "hinge", penalty, 0.0 if penalty == "none" else strength)
+
+
+FAMILIES = {
+    "knn": NeighbourSetting,
+    "logistic": logistic_setting,
+    "hinge": hinge_setting,
+    "tree": TreeSetting,
+    "forest": TreeSetting,
+}
+DEFAULT_GRIDS = {
+    "knn": {"neighbours": (2, 5, 10, 15, 20, 30)},
+    "logistic": {"penalty": ("l1", "l2"), "inverse_strength": (0.01, 1, 100)},
+    "hinge": {"penalty": ("none", "l1", "l2"), "strength": (0.00001, 0.001)},
+    "tree": {"criterion": ("gini", "entropy"), "max_depth": (3, 6)},
+    "forest": {"criterion": ("gini", "entropy"), "max_depth": (6,), "trees": (10, 30)},
+}
+
+
+def passenger_survival_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tune logistic regression on six features, score everyone, and export the unlabelled passengers' fates."""
+    output = output or job_folder(spark, "passenger_survival_model", data_dir)
+    passengers = read_table(spark, data_dir, "passengers")
+    preparation = Preparation.fit(passengers)
+    prepared = preparation.transform(passengers).withColumns(scaled(preparation.scales, "minmax"))
+    training = labelled(prepared).withColumn("fold", fold_number("passenger_id", folds=FOLDS))
+    inverse_strength = {
+        logistic_setting(SIX_FEATURES, penalty, inverse): inverse for penalty in ("l1", "l2") for inverse in INVERSE_STRENGTHS
+    }
+    with linear_trainer(training, SIX_FEATURES, "survived", FOLDS) as trainer:
+        scores = cross_validate(trainer.accuracies, list(inverse_strength))
+        best = max(scores, key=scores.get)
+        (model,) = trainer.fit([best])
+    probability = sigmoid(model.score())
+    scored = prepared.select(
+        "passenger_id",
+        "survived",
+        probability.alias("probability"),
+        flag(probability >= 0.5).alias("predicted"),
+        F.lit(best.penalty).alias("penalty"),
+        F.lit(float(inverse_strength[best])).alias("inverse_strength"),
+    )
+    is_unlabelled = flag(F.col("survived").isin(0, 1)) == 0
+    write_csv(scored.where(is_unlabelled).select("passenger_id", "predicted"), f"{output}/predictions")
+    return scored
+
+
+def passenger_feature_importance(spark: SparkSession, data_dir: str, trees: int = 100, max_depth: int = 6) -> DataFrame:
+    """Rank the prepared features by their share of a random forest's impurity decrease."""
+    training = labelled(read_table(spark, data_dir, "passengers"))
+    preparation = Preparation.fit(training)
+    columns = [*FLAGS, *scaled(preparation.scales, "minmax").values(), *preparation.port_columns().values()]
+    names = [*FLAGS, *NUMBERS, *(f"port_{port}" for port in preparation.ports.values)]
+    size, importances = training.count(), np.zeros(len(names))
+    if size:
+        examples = preparation.transform(training).select(feature_vector(columns), class_label("survived", 2))
+        with cached(examples.repartition(task_count(spark, size, 2000))) as kept:
+            forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=SEED).fit(kept)
+        importances = forest.featureImportances.toArray()
+    ranked = sorted(zip(names, importances, strict=True), key=lambda pair: (-pair[1], pair[0]))
+    rows = [(name, importance, place, size) for place, (name, importance) in enumerate(ranked, start=1)]
+    return local_table(spark, rows, "feature string, importance double, place int, training_rows bigint")
+
+
+def passenger_model_comparison(
+    spark: SparkSession, data_dir: str, grids: Mapping[str, Mapping[str, Sequence]] = DEFAULT_GRIDS
+) -> DataFrame:
+    """Compare tuned model families across scalers and feature sets by nested cross-validation.
+
+    `grids` maps each family to the values that tuning tries for each of its settings.
+    """
+    training = labelled(read_table(spark, data_dir, "passengers"))
+    preparation, size = Preparation.fit(training), training.count()
+    columns = {name: F.col(name) for name in FLAGS} | preparation.port_columns()
+    feature_sets = {"all": (*columns, *NUMBERS), "six": SIX_FEATURES, "three": SIX_FEATURES[:3]}
+    for scaler in SCALERS:
+        columns |= {f"{scaler}_{name}": value for name, value in scaled(preparation.scales, scaler).items()}
+    examples = preparation.transform(training).withColumns(columns).select("passenger_id", "survived", *columns)
+    examples = with_stratified_folds(examples, "survived", "passenger_id", OUTER_FOLDS * FOLDS)
+
+    def candidates(family: str, scaler: str, names: Sequence[str]) -> list:
+        # Scaling keeps the order of a feature's values, so trees fitted under one scaler serve both.
+        scaler = SCALERS[0] if FAMILIES[family] is TreeSetting else scaler
+        features = tuple(f"{scaler}_{name}" if name in NUMBERS else name for name in names)
+        return grid(FAMILIES[family], features=[features], **grids[family])
+
+    with (
+        cached(examples.select("*", class_label("survived", 2)).repartition(task_count(spark, size, 20_000))) as kept,
+        linear_trainer(examples, list(columns), "survived", OUTER_FOLDS * FOLDS) as trainer,
+    ):
+        trees = mllib_scorer(kept, _fit_trees, accuracy("label", "prediction"))
+        neighbours = neighbour_scorer(examples, "passenger_id", "survived")
+        scorers = {"knn": neighbours, "logistic": trainer.accuracies, "hinge": trainer.accuracies, "tree": trees, "forest": trees}
+
+        def compare(family: str) -> list[tuple]:
+            options = {
+                (family, scaler, feature_set): candidates(family, scaler, names)
+                for scaler in SCALERS
+                for feature_set, names in feature_sets.items()
+            }
+            scores = nested_cross_validate(scorers[family], options, OUTER_FOLDS)
+            return [(*name, fmean(own) if own else None, pstdev(own) if own else None, size) for name, own in scores.items()]
+
+        rows = [row for family_rows in concurrently(spark, compare, grids) for row in family_rows]
+    return local_table(
+        spark,
+        rows,
+        "model string, scaler string, feature_set string, mean_accuracy double, std_accuracy double, training_rows bigint",
+    )
+
+
+def _fit_trees(setting: TreeSetting, training: DataFrame) -> Transformer:
+    assembler = VectorAssembler(inputCols=list(setting.features), outputCol="features")
+    options = {"impurity": setting.criterion, "maxDepth": setting.max_depth, "seed": SEED}
+    trees = RandomForestClassifier(numTrees=setting.trees, **options) if setting.trees > 1 else DecisionTreeClassifier(**options)
+    return PipelineModel([assembler, trees.fit(assembler.transform(training))])

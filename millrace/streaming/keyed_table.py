@@ -1,0 +1,57 @@
+"""A Parquet table that a stream updates by key."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from millrace.execution import local_table
+from millrace.operators.ordering import latest_per_key
+from millrace.sources.tables import finished_tables
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Each batch stores the rows that it changes in a folder of its own, and a key's latest row counts.
+
+    A batch thus writes in proportion to its own size, never alters an earlier folder, and can be repeated.
+    Every `snapshot_every` batches the whole table is stored, so readers never open more folders than that;
+    folders before the latest snapshot may be expired.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    key: Sequence[str]
+    snapshot_every: int = 16
+
+    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Return the table as it is now, or as it was before a batch.
+
+        `narrow` picks rows by their key columns. It is applied ahead of the shuffle that finds latest rows.
+        """
+        finished = (int(name.removeprefix("batch=")) for name in finished_tables(self.spark, f"{self.folder}/batch=*"))
+        batches = [batch for batch in finished if before is None or batch < before]
+        if not batches:
+            return local_table(self.spark, [], self.schema)
+        snapshot = max(batches) - max(batches) % self.snapshot_every
+        paths = [f"{self.folder}/batch={batch}" for batch in batches if batch >= snapshot]
+        versions = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder).parquet(*paths)
+        versions = narrow(versions) if narrow else versions
+        return (latest_per_key(versions, self.key, ["batch"]) if len(paths) > 1 else versions).select(*self._columns())
+
+    def lookup(self, keys: DataFrame, before: int) -> DataFrame:
+        """Return the rows that the given keys had before a batch."""
+        return self.read(before, lambda versions: versions.join(keys.select(*self.key), list(self.key), "left_semi"))
+
+    def upsert(self, changed: DataFrame, batch: int) -> None:
+        """Store a batch's new and changed rows, one per key. Batches count from 0, and none may be left out."""
+        rows = changed.select(*self._columns())
+        if batch % self.snapshot_every == 0:
+            rows = rows.union(self.read(batch).join(rows, list(self.key), "left_anti").select(*self._columns()))
+        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.folder}/batch={batch}")
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names

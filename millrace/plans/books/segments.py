@@ -1,6 +1,6 @@
 """Segmenting order lines: standardise their features, project them on principal components, and cluster."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ def book_order_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_order_segments(
-    spark: SparkSession, data_dir: str, output: str | None = None, counts: tuple[int, ...] = (4, 8)
+    spark: SparkSession, data_dir: str, output: str | None = None, counts: Sequence[int] = (4, 8)
 ) -> DataFrame:
     """Cluster the order lines, save each line's segment, and describe the segments in original units."""
     output = output or job_folder(spark, "book_order_segments", data_dir)

@@ -69,13 +69,16 @@ def listing_category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_leaders(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """List the leading brands and main categories by number of listings, mean price and highest price."""
     priced = with_categories(read_table(spark, data_dir, "listings").where(is_priced()), missing=None)
-    groups = priced.unpivot("price", ["brand_name", "main_category"], "grouping", "name").dropna()
-    measures = groups.groupBy("grouping", "name").agg(
-        F.count("*").cast("double").alias("listing_count"), F.avg("price").alias("mean_price"), F.max("price").alias("top_price")
+    group = ["group_kind", "group_name"]
+    measures = (
+        priced.unpivot("price", ["brand_name", "main_category"], *group)
+        .dropna()
+        .groupBy(*group)
+        .agg(F.count("*").alias("listing_count"), F.avg("price").alias("mean_price"), F.max("price").alias("top_price"))
+        .unpivot(group, None, "measure", "amount")
     )
-    scores = measures.unpivot(["grouping", "name"], None, "measure", "value")
-    leaders = top_per_group(scores, ["grouping", "measure"], [F.round("value", 9).desc(), "name"], top)
-    return leaders.select("grouping", "measure", "place", "name", "value")
+    leaders = top_per_group(measures, ["group_kind", "measure"], [F.round("amount", 9).desc(), "group_name"], top)
+    return leaders.select("group_kind", "measure", "place", "group_name", "amount")
 
 
 def brand_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tuning a movie recommender, and recommending with it."""
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,8 +21,8 @@ PICKS = 15
 def rating_model_search(
     spark: SparkSession,
     data_dir: str,
-    passes: tuple[int, ...] = (5, 10),
-    regularisations: tuple[float, ...] = (0.4, 0.6),
+    passes: Sequence[int] = (5, 10),
+    regularisations: Sequence[float] = (0.4, 0.6),
 ) -> DataFrame:
     """Compare settings of the recommender by their held-out errors in a five-fold cross-validation."""
     ratings = RatingFiles.of(spark, data_dir).ratings()

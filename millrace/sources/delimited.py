@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-_SHARED_OPTIONS = {
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+_SHARED_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # A bare empty field is null and a quoted one is ''. Spark only tells them apart if its null marker is some
 # other text, so the marker is made of Unicode noncharacters, which no real text holds.
@@ -24,8 +19,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options
     """Read CSV files with a header, doubled quotes and line breaks inside quoted fields.
 
     `options` override the defaults, as in `sep="::"`, `header=False` or `nullValue="NA"`. Pass
-    `multiLine=False` if no field holds a line break, so that Spark can split large files between tasks, and
-    `lineSep="\\r\\n"` for multi-line files whose records end in that way.
+    `multiLine=False` if no field holds a line break, so that Spark can split large files between tasks.
     """
     return spark.read.schema(schema).options(**{**QUOTED_CSV, **options}).csv(path)
 

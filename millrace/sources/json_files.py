@@ -9,7 +9,9 @@ _STRICT = {"allowSingleQuotes": "false"}
 
 
 def _parse(content: ColumnOrName, schema: str) -> Column:
-    return F.from_json(F.try_validate_utf8(as_column(content).cast("string")), schema, _STRICT)
+    # Spark stops reading after the first value. Inside brackets, whatever follows that value is an error.
+    text = F.concat(F.lit("["), F.try_validate_utf8(as_column(content).cast("string")), F.lit("]"))
+    return F.get(F.from_json(text, f"array<{schema}>", _STRICT), 0)
 
 
 def array_records(files: DataFrame, content: str, record_schema: str) -> DataFrame:

@@ -37,6 +37,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle that is not to be coalesced: as configured, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def task_count(spark: SparkSession, row_count: int, least_rows: int) -> int:
     """Choose how many tasks an iterative job should have.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName, sum_of
+from millrace.functions.columns import ColumnOrName
 from millrace.functions.numbers import is_finite
 
 
@@ -44,9 +44,11 @@ def zero_at(vector: ColumnOrName, target: Column) -> Column:
     return F.transform(vector, lambda value, position: F.when(position == target, 0.0).otherwise(value))
 
 
-def linear_map(components: Sequence[Column], matrix: Sequence[Sequence[float]]) -> list[Column]:
-    """Multiply a row vector by a small constant matrix that has one row per component."""
-    return [
-        sum_of(component * float(weight) for component, weight in zip(components, weights, strict=True))
-        for weights in zip(*matrix, strict=True)
-    ]
+def weighted_sum(columns: Sequence[str], weights: Sequence[float]) -> Column:
+    """Add up columns, each multiplied by a finite constant."""
+    return F.expr(" + ".join(f"`{name}` * {float(weight)!r}D" for name, weight in zip(columns, weights, strict=True)))
+
+
+def linear_map(columns: Sequence[str], matrix: Sequence[Sequence[float]]) -> list[Column]:
+    """Multiply a row of columns by a small constant matrix that has one row per column."""
+    return [weighted_sum(columns, weights) for weights in zip(*matrix, strict=True)]

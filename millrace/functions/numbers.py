@@ -12,12 +12,12 @@ from millrace.functions.columns import ColumnOrName, all_of, as_column
 def is_finite(*columns: ColumnOrName) -> Column:
     """True where none of the columns is NaN or infinite; null where one is null."""
     # Spark orders NaN above infinity, so this comparison rejects it too.
-    return all_of(F.abs(as_column(column).cast("double")) < math.inf for column in columns)
+    return all_of(F.abs(F.call_function("double", column)) < math.inf for column in columns)
 
 
 def finite(column: ColumnOrName) -> Column:
     """The value as a double, with NaN and infinities turned into null."""
-    return F.when(is_finite(column), as_column(column).cast("double"))
+    return F.when(is_finite(column), F.call_function("double", column))
 
 
 def plain_number(text: ColumnOrName) -> Column:

@@ -18,7 +18,7 @@ def fold_number(*identifier: ColumnOrName, folds: int, seed: int = SEED) -> Colu
     return F.pmod(F.xxhash64(F.lit(f"fold:{seed}"), *identifier), F.lit(folds)).cast("int")
 
 
-def is_held_out(*identifier: ColumnOrName, share: float, seed: int = SEED) -> Column:
+def is_drawn(*identifier: ColumnOrName, share: float, seed: int = SEED) -> Column:
     """True for about `share` of all ids, independently of their folds."""
     steps = 2**40
     return F.pmod(F.xxhash64(F.lit(f"hold:{seed}"), *identifier), F.lit(steps)) < int(share * steps)

@@ -1,12 +1,52 @@
-"""Multinomial naive Bayes on tables of terms, for vocabularies too large to hold as vectors."""
+"""Multinomial naive Bayes where MLlib's falls short: tuning without refitting, and unbounded vocabularies."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.execution import materialize
 from millrace.functions.columns import sum_of
+from millrace.ml.tuning import Trial
+from millrace.operators.terms import sparse_entries
+
+
+def smoothing_accuracies(rows: DataFrame, label: str, trials: Sequence[Trial]) -> list[float | None]:
+    """Score trials whose setting is the smoothing of MLlib's `NaiveBayes` on `features`, in two passes in all.
+
+    A model is only sums per class, so the sums per fold and class give every trial's model.
+    """
+    sums = rows.groupBy("fold", label).agg(F.count("*"), Summarizer.sum(F.col("features"))).collect()
+    models = []
+    for number, (smoothing, train, test) in enumerate(trials):
+        parts = [(own, size, mass.toArray()) for fold, own, size, mass in sums if fold in train]
+        if classes := sorted({own for own, _, _ in parts}):
+            sizes = smoothing + np.array([sum(size for own, size, _ in parts if own == c) for c in classes])
+            masses = smoothing + np.array([sum(mass for own, _, mass in parts if own == c) for c in classes])
+            with np.errstate(divide="ignore", invalid="ignore"):
+                log_shares = np.log(masses / masses.sum(axis=1, keepdims=True))
+            models.append((number, test, np.array(classes), np.log(sizes), log_shares))
+
+    def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner = batch["entries"].value_parent_indices().to_numpy()
+            feature, value = (part.to_numpy() for part in batch["entries"].flatten().flatten())
+            for number, test, classes, log_sizes, log_shares in models:
+                tested = np.isin(batch["fold"].to_numpy(), test)
+                used = tested[owner] & (value != 0)
+                evidence = [
+                    np.bincount(owner[used], own[feature[used]] * value[used], len(batch)) for own in log_shares
+                ]
+                right = classes[np.argmax(evidence + log_sizes[:, None], axis=0)] == batch[label].to_numpy()
+                yield pa.record_batch({"trial": [number], "hits": [right[tested].sum()], "size": [tested.sum()]})
+
+    entries = rows.select("fold", label, sparse_entries("features").alias("entries"))
+    outcomes = entries.mapInArrow(count_hits, "trial bigint, hits bigint, size bigint")
+    shares = dict(outcomes.groupBy("trial").agg(F.try_divide(F.sum("hits"), F.sum("size"))).collect())
+    return [shares.get(number) for number in range(len(trials))]
 
 
 def with_class_probabilities(
@@ -32,8 +72,9 @@ def with_class_probabilities(
     # The logarithm of an empty class's size is null, which becomes probability 0 below.
     scores = [F.log(F.lit(size or 0)) + F.zeroifnull(F.get("_evidence", n)) for n, size in enumerate(class_sizes)]
     odds = [F.zeroifnull(F.exp(score - F.array_max(F.array(*scores)))) for score in scores]
+    all_odds = sum_of(odds)
     return (
         documents.join(weights.join(masses, "term").groupBy(key).agg(evidence), key, "left")
-        .withColumn("probabilities", F.array(*(share / sum_of(odds) for share in odds)))
+        .withColumn("probabilities", F.array(*(F.try_divide(share, all_odds) for share in odds)))
         .drop("_evidence")
     )

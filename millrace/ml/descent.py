@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import sigmoid
 from millrace.ml.linear import LinearModel
 from millrace.ml.metrics import PROBABILITY_MARGIN, log_loss
-from millrace.ml.passes import training_rows
+from millrace.operators.passes import training_rows
 
 PENALTIES = ("none", "l1", "l2")
 

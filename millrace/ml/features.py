@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from millrace.functions.arrays import linear_map
 from millrace.functions.columns import ColumnOrName, flag
 from millrace.functions.numbers import finite
+from millrace.operators.joins import join_lookup
 from millrace.operators.ordering import numbered
 
 MAX_ONE_HOT_LEVELS = 1000
@@ -47,8 +48,8 @@ class Scale:
 def fit_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """Measure several columns in one pass. A column without any value counts as constant 0."""
     values = rows.select(*(finite(name).alias(name) for name in columns))
-    measures = (F.struct(F.count(name), F.avg(name), F.var_pop(name), F.min(name), F.max(name)) for name in columns)
-    size, *measured = values.agg(F.count("*"), *measures).first()
+    measures = (f"struct(count(`{c}`), avg(`{c}`), var_pop(`{c}`), min(`{c}`), max(`{c}`))" for c in columns)
+    size, *measured = values.selectExpr("count(*)", *measures).first()
     scales = {}
     for name, (present, mean, variance, low, high) in zip(columns, measured, strict=True):
         if low == high:
@@ -85,30 +86,37 @@ def fit_levels(rows: DataFrame, column: str) -> Levels:
     return Levels(values, max(values, key=counts.get, default=None))
 
 
-def with_label_codes(rows: DataFrame, training: DataFrame, column: str, code: str) -> DataFrame:
-    """Add each value's place, from 0, among the distinct training values; unseen values get their count."""
-    levels = numbered(training.select(column).distinct(), [column], "_place")
-    place = F.coalesce(F.col("_place") - 1, F.lit(levels.count()))
-    return rows.join(levels, column, "left").withColumn(code, place.cast("int")).drop("_place")
+def with_label_codes(rows: DataFrame, training: DataFrame, codes: Mapping[str, str]) -> DataFrame:
+    """Encode non-null text columns by their value's place, from 0, among the distinct training values.
 
-
-def with_target_codes(
-    cells: DataFrame, by: Sequence[str], codes: Mapping[str, Sequence[str]], prior_weight: float = 5.0
-) -> DataFrame:
+    `codes` maps new columns to the columns that they encode. An unseen value gets the number of values.
+    """
+    values = training.unpivot([], list(codes.values()), "_column", "_value").distinct()
+    levels = numbered(values, ["_column", "_value"], "_place")
+    spans = {column: span for column, *span in levels.groupBy("_column").agg(F.min("_place"), F.count("*")).collect()}
+    for code, column in codes.items():
+        first, size = spans.get(column, (0, 0))
+        own = levels.where(F.col("_column") == column).select(F.col("_value").alias(column), "_place")
+        place = F.coalesce(F.col("_place") - first, F.lit(size)).cast("int")
+        rows = join_lookup(rows, own, [column], size, "left").withColumn(code, place).drop("_place")
+    return rows
+
+
+def with_target_codes(cells: DataFrame, codes: Mapping[str, Sequence[str]], prior_weight: float = 5.0) -> DataFrame:
     """Encode nested categories by their mean training label, which orders them as tree splits need.
 
-    `cells` has `held_out`, `weight` and `label`; each group of `by` is fitted on its own. `codes` maps new
+    `cells` has `split`, `held_out`, `weight` and `label`; each split is fitted on its own. `codes` maps new
     columns to ever longer lists of non-null category columns. A small category is drawn towards the code
     before it, the first towards the overall mean, and an unseen category takes that value outright.
     """
     training = cells.where(~F.col("held_out"))
     sums = [F.sum(F.col("weight") * F.col("label")).alias("_sum"), F.sum("weight").alias("_weight")]
-    overall = training.groupBy(*by).agg(*sums).select(*by, (F.col("_sum") / F.col("_weight")).alias("_overall"))
-    coded, parent = cells.join(overall, list(by), "left"), F.coalesce("_overall", F.lit(0.0))
+    overall = training.groupBy("split").agg(*sums).select("split", (F.col("_sum") / F.col("_weight")).alias("_overall"))
+    coded, parent = cells.join(F.broadcast(overall), "split", "left"), F.coalesce("_overall", F.lit(0.0))
     for code, category in codes.items():
         mean = (F.zeroifnull("_sum") + prior_weight * parent) / (F.zeroifnull("_weight") + prior_weight)
-        measured = training.groupBy(*by, *category).agg(*sums)
-        coded = coded.join(measured, [*by, *category], "left").withColumn(code, mean).drop("_sum", "_weight")
+        measured = training.groupBy("split", *category).agg(*sums)
+        coded = coded.join(measured, ["split", *category], "left").withColumn(code, mean).drop("_sum", "_weight")
         parent = F.col(code)
     return coded.drop("_overall")
 
@@ -133,9 +141,11 @@ class PrincipalComponents:
     loadings: np.ndarray
     variances: np.ndarray
 
-    def project(self, count: int) -> list[Column]:
-        """A row's coordinates on the first components."""
-        return linear_map([scale.standard() for scale in self.scales.values()], self.loadings[:count].T)
+    def project(self, rows: DataFrame, count: int, name: str) -> DataFrame:
+        """Add each row's coordinates on the first `count` components as an array."""
+        standard = {f"_standard_{position}": scale.standard() for position, scale in enumerate(self.scales.values())}
+        coordinates = F.array(*linear_map(list(standard), self.loadings[:count].T))
+        return rows.withColumns(standard).withColumn(name, coordinates).drop(*standard)
 
     def restore(self, coordinates: np.ndarray) -> np.ndarray:
         """Map coordinates on the first components back to the features' original units."""
@@ -147,9 +157,9 @@ def fit_principal_components(rows: DataFrame, columns: Sequence[str]) -> Princip
     """Impute, standardise, and decompose the covariance matrix. Each vector's largest entry is positive."""
     scales = fit_scales(rows, columns)
     lower = np.tril_indices(len(columns))
-    products = (F.avg(F.col(columns[row]) * F.col(columns[column])) for row, column in zip(*lower, strict=True))
+    products = [f"nvl(avg(`{columns[row]}` * `{columns[column]}`), 0)" for row, column in zip(*lower, strict=True)]
     covariance = np.zeros((len(columns), len(columns)))
-    covariance[lower] = [mean or 0.0 for mean in rows.withColumns(scaled(scales, "standard")).agg(*products).first()]
+    covariance[lower] = rows.withColumns(scaled(scales, "standard")).selectExpr(*products).first()
     variances, vectors = np.linalg.eigh(covariance)
     loadings = vectors.T[::-1]
     largest = np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1, keepdims=True), axis=1)

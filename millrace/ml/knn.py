@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.execution import local_table
 from millrace.functions.columns import flag
 from millrace.ml.metrics import accuracy
-from millrace.ml.tuning import Scorer, Trial
+from millrace.ml.tuning import Trial
 from millrace.operators.neighbours import nearest_neighbours
 
 
@@ -35,12 +35,14 @@ def neighbour_votes(queries: DataFrame, examples: DataFrame, counts: Sequence[in
         .join(labels, "neighbour_id")
         .withColumns({"votes": F.sum("label").over(nearer).cast("int"), "next_place": F.lead(place).over(nearer)})
         .where(place.isin(*counts) | is_last)
-        .select("search", "id", F.explode(served).alias("k"), "votes", flag(2 * F.col("votes") > place).alias("predicted"))
+        .select(
+            "search", "id", F.explode(served).alias("k"), "votes", flag(2 * F.col("votes") > place).alias("predicted")
+        )
     )
 
 
-def neighbour_scorer(rows: DataFrame, key: str, label: str) -> Scorer:
-    """Score trials of `NeighbourSetting` by accuracy, all in one neighbour join.
+def neighbour_accuracies(rows: DataFrame, key: str, label: str, trials: Sequence[Trial]) -> list[float | None]:
+    """Score trials of `NeighbourSetting`, all in one neighbour join.
 
     Trials that share their features and divide up the same folds form one search, in which a row's voters
     are all rows outside its own test folds.
@@ -49,25 +51,18 @@ def neighbour_scorer(rows: DataFrame, key: str, label: str) -> Scorer:
     def search_of(trial: Trial) -> tuple:
         return trial.setting.features, frozenset(trial.train + trial.test)
 
-    def score(trials: Sequence[Trial]) -> list[float | None]:
-        searches = {search: number for number, search in enumerate(dict.fromkeys(map(search_of, trials)))}
-        parts = {(number, fold): None for (_, folds), number in searches.items() for fold in folds}
-        parts |= {(searches[search_of(trial)], fold): min(trial.test) for trial in trials for fold in trial.test}
-        plan = local_table(rows.sparkSession, [(*pair, part) for pair, part in parts.items()], "search int, fold int, part int")
-        # Padding with zeros gives all searches one length and changes no distance.
-        zeros = [F.lit(0)] * max(len(features) for features, _ in searches)
-        vectors = F.array(*(F.array(*own, *zeros[len(own) :]).cast("array<double>") for own, _ in searches))
-        examples = rows.join(F.broadcast(plan), "fold").select(
-            "search",
-            F.col(key).alias("id"),
-            F.col("part").alias("fold"),
-            vectors[F.col("search")].alias("vector"),
-            F.col(label).alias("label"),
-        )
-        queries = examples.where(F.col("fold").isNotNull())
-        votes = neighbour_votes(queries, examples, sorted({trial.setting.neighbours for trial in trials}))
-        scored = votes.join(queries, ["search", "id"]).groupBy("search", "fold", "k").agg(accuracy("label", "predicted"))
-        scores = {(search, part, k): share for search, part, k, share in scored.collect()}
-        return [scores.get((searches[search_of(trial)], min(trial.test), trial.setting.neighbours)) for trial in trials]
+    searches = {search: number for number, search in enumerate(dict.fromkeys(map(search_of, trials)))}
+    parts = {(number, fold): None for (_, folds), number in searches.items() for fold in folds}
+    parts |= {(searches[search_of(trial)], fold): min(trial.test) for trial in trials for fold in trial.test}
+    plan = local_table(rows.sparkSession, ((*pair, parts[pair]) for pair in parts), "search int, fold int, part int")
+    # Padding with zeros gives all searches one length and changes no distance.
+    zeros = [F.lit(0)] * max(len(features) for features, _ in searches)
+    vectors = F.array(*(F.array(*own, *zeros[len(own) :]).cast("array<double>") for own, _ in searches))
+    examples = rows.join(F.broadcast(plan), "fold").select("search", key, "part", vectors[F.col("search")], label)
+    examples = examples.toDF("search", "id", "fold", "vector", "label")
 
-    return score
+    queries = examples.where(F.col("fold").isNotNull())
+    votes = neighbour_votes(queries, examples, sorted({trial.setting.neighbours for trial in trials}))
+    scored = votes.join(queries, ["search", "id"]).groupBy("search", "fold", "k").agg(accuracy("label", "predicted"))
+    scores = {(search, part, k): share for search, part, k, share in scored.collect()}
+    return [scores.get((searches[search_of(trial)], min(trial.test), trial.setting.neighbours)) for trial in trials]

@@ -14,17 +14,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import sum_of
-from millrace.ml.passes import TrainingRows, training_rows
+from millrace.functions.arrays import weighted_sum
 from millrace.ml.tuning import Trial
+from millrace.operators.passes import TrainingRows, training_rows
 
 # Both losses are softness * ln(1 + exp((margin - y * score) / softness)). The hinge is its limit as softness
 # falls, and is approached in stages; the last stage lies within 0.7 * softness of the hinge everywhere.
 LOSS_MARGIN = {"logistic": 0.0, "hinge": 1.0}
-LOSS_SOFTNESS = {"logistic": (1.0,), "hinge": (0.3, 0.06, 0.012, 0.0024)}
+LOSS_SOFTNESS = {"logistic": (1.0,), "hinge": (0.25, 0.125, 0.03, 0.006)}
+
+# A stage ends when a step promises to gain less than this share of the softness.
+LOSS_TOLERANCE = {"logistic": 1e-6, "hinge": 0.01}
 
 MAX_PASSES = 60
-TOLERANCE = 1e-6
 
 
 class LinearSetting(NamedTuple):
@@ -51,8 +53,7 @@ class LinearModel:
 
     def score(self) -> Column:
         """The linear score of a row; label 1 is predicted on its positive side."""
-        terms = (F.col(name) * weight for name, weight in zip(self.features, self.weights, strict=True))
-        return self.intercept + sum_of(terms)
+        return self.intercept + weighted_sum(self.features, self.weights)
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,9 @@ class LinearTrainer:
     def _solve(self, trials: Sequence[Trial]) -> np.ndarray:
         """Return one row of parameters per trial, with zeros for the features that it does not use."""
         sizes = self._fold_mask([trial.train for trial in trials]) @ self.fold_sizes
-        fits = [_NewtonFit(trial, self._positions(trial.setting), size) for trial, size in zip(trials, sizes, strict=True)]
+        fits = [
+            _NewtonFit(trial, self._positions(trial.setting), size) for trial, size in zip(trials, sizes, strict=True)
+        ]
         for _ in range(MAX_PASSES):
             unfinished = [fit for fit in fits if fit.stages]
             if not unfinished:
@@ -158,7 +161,7 @@ class _NewtonFit:
         self.trial, self.positions, self.size = trial, positions, size
         self.stages = list(LOSS_SOFTNESS[setting.loss]) if size else []
         self.best = self.proposal = np.zeros(len(positions))
-        self.best_objective = np.inf
+        self.best_objective, self.earlier_stage = np.inf, None
 
     def question(self) -> _Question:
         margin = LOSS_MARGIN[self.trial.setting.loss]
@@ -167,7 +170,7 @@ class _NewtonFit:
     def advance(self, sums: np.ndarray) -> None:
         means, at = sums.reshape(len(self.positions) + 1, -1) / self.size, self.proposal
         objective = means[0, 0] + self.l1 @ np.abs(at) + self.l2 @ at**2 / 2
-        if objective > self.best_objective + TOLERANCE:
+        if objective > self.best_objective + 1e-12:
             self.proposal = self.best + (at - self.best) / 4
             return
         gradient = means[0, 1:] + self.l2 * at
@@ -176,9 +179,18 @@ class _NewtonFit:
         self.best, self.best_objective = at, objective
         self.proposal = _minimise_quadratic(at, gradient, curvature, self.l1)
         promised = gradient @ (at - self.proposal) + self.l1 @ (np.abs(at) - np.abs(self.proposal))
-        if promised < (TOLERANCE if len(self.stages) == 1 else self.stages[0] / 100):
-            self.stages.pop(0)
-            self.best, self.best_objective = self.proposal, np.inf
+        if promised < LOSS_TOLERANCE[self.trial.setting.loss] * self.stages[0]:
+            self._finish_stage()
+
+    def _finish_stage(self) -> None:
+        """The optimum moves almost linearly with the softness, so two stages tell where to start the next."""
+        softness, self.best, self.best_objective = self.stages.pop(0), self.proposal, np.inf
+        if self.stages and self.earlier_stage:
+            earlier_softness, earlier = self.earlier_stage
+            self.proposal = self.best + (self.best - earlier) * (softness - self.stages[0]) / (
+                earlier_softness - softness
+            )
+        self.earlier_stage = softness, self.best
 
 
 def _minimise_quadratic(at: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray) -> np.ndarray:

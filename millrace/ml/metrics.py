@@ -47,7 +47,9 @@ def log_loss(label: ColumnOrName, probability: Column) -> Column:
     return F.avg(-F.log(F.when(as_column(label) == 1, clipped).otherwise(1 - clipped)))
 
 
-def adjusted_rand(rows: DataFrame, by: Sequence[str], truth: str, cluster: str, weight: Column | None = None) -> DataFrame:
+def adjusted_rand(
+    rows: DataFrame, by: Sequence[str], truth: str, cluster: str, weight: Column | None = None
+) -> DataFrame:
     """Give each group's `adjusted_rand` index between two labelings (Hubert and Arabie, 1985).
 
     Null is a label like any other. `weight` says how many points a row stands for. Where the index is

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from millrace.execution import local_table
 from millrace.functions.arrays import peak_position
 from millrace.functions.sampling import SEED
-from millrace.ml.passes import training_rows
 from millrace.operators.images import WHITE, convolve, max_pool
 from millrace.operators.matrices import to_lists, to_matrix
+from millrace.operators.passes import training_rows
 
 BATCH_IMAGES = 64
 STEPS_PER_PASS = 40
@@ -77,7 +77,7 @@ class Network:
 
 
 def train_dense_network(
-    images: DataFrame, label: str, sizes: Sequence[int], passes: int = 6, rate: float = 0.003, dropout: float = 0.2
+    images: DataFrame, label: str, sizes: Sequence[int], passes: int = 4, rate: float = 0.003, dropout: float = 0.2
 ) -> Network:
     """Train layers of the given sizes, from pixels to classes, on the cross-entropy.
 

@@ -64,9 +64,13 @@ class Recommender:
         scores the first page, and reads on only as far as an item's bias plus the product of the two factor
         lengths could still beat their last pick. The model must have a single split.
         """
-        items = catalogue.select(F.col("item").alias("id")).join(self.items.withColumnRenamed("item", "id"), "id", "left")
+        items = catalogue.select(F.col("item").alias("id")).join(
+            self.items.withColumnRenamed("item", "id"), "id", "left"
+        )
         items = items.select("id", F.zeroifnull("bias").alias("bias"), self._factors().alias("factors"))
-        pages = numbered(items, [F.desc("bias"), "id"], "cell").withColumn("cell", F.expr(f"(cell - 1) div {page_items}"))
+        pages = numbered(items, [F.desc("bias"), "id"], "cell").withColumn(
+            "cell", F.expr(f"(cell - 1) div {page_items}")
+        )
         readers = self.users.join(rated, "user", "left_semi").select(F.col("user").alias("id"), "bias", "factors")
         # A set holds no more than a page of items.
         seen = (
@@ -77,13 +81,21 @@ class Recommender:
 
         def picks_from(visits: DataFrame) -> DataFrame:
             visits = materialize(visits.join(seen, ["id", "cell"], "left"))
-            return compare_blocks(visits, pages, partial(_best_unseen, count=count), "user bigint, item bigint, lift double")
+            return compare_blocks(
+                visits, pages, partial(_best_unseen, count=count), "user bigint, item bigint, lift double"
+            )
 
         first = materialize(picks_from(readers.withColumn("cell", F.lit(0).cast("bigint"))))
-        last_picks = first.groupBy(F.col("user").alias("id")).agg(F.when(F.count("*") == count, F.min("lift")).alias("bar"))
+        last_picks = first.groupBy(F.col("user").alias("id")).agg(
+            F.when(F.count("*") == count, F.min("lift")).alias("bar")
+        )
         onward = readers.join(last_picks, "id", "left").withColumn("last", _last_useful_page(pages)).where("last > 0")
-        later = picks_from(onward.select("id", "bias", "factors", F.explode(F.sequence(F.lit(1), "last")).alias("cell")))
-        best = top_per_group(first.union(later), ["user"], [F.desc("lift"), "item"], count).withColumn("split", F.lit(0))
+        later = picks_from(
+            onward.select("id", "bias", "factors", F.explode(F.sequence(F.lit(1), "last")).alias("cell"))
+        )
+        best = top_per_group(
+            first.union(later), ["user"], [F.desc("lift"), "item"], count
+        ).withColumn("split", F.lit(0))
         return best.select("user", "place", "item", self._rating(F.col("lift")).alias("prediction"))
 
     def _factors(self) -> Column:
@@ -101,7 +113,9 @@ def fit_biases(ratings: DataFrame) -> Biases:
     Repeated ratings are first folded into one weighted row, so that no pair of ids can be hot.
     """
     weight, residual = F.col("weight"), F.col("residual")
-    pairs = materialize(ratings.groupBy("split", "user", "item").agg(F.count("*").alias("weight"), F.avg("rating").alias("rating")))
+    pairs = materialize(
+        ratings.groupBy("split", "user", "item").agg(F.count("*").alias("weight"), F.avg("rating").alias("rating"))
+    )
     splits = pairs.groupBy("split").agg(F.sum(weight * F.col("rating")) / F.sum(weight), F.count("*")).collect()
     by_split = {split: mean for split, mean, _ in splits}
     means = [by_split.get(split) for split in range(max(by_split, default=0) + 1)]
@@ -164,7 +178,9 @@ def _last_useful_page(pages: DataFrame) -> Column:
     runs = pages.groupBy(F.floor(F.log(1.2, F.col("cell") + 1))).agg(
         F.struct(F.max("cell").alias("page"), F.max("bias").alias("bias"), F.max(length).alias("length")).alias("run")
     )
-    limits = array_literal((row.run.asDict() for row in runs.collect()), "struct<page: bigint, bias: double, length: double>")
+    limits = array_literal(
+        (row.run.asDict() for row in runs.collect()), "struct<page: bigint, bias: double, length: double>"
+    )
 
     def page_if_useful(run: Column) -> Column:
         highest_lift = F.col("bias") + run["bias"] + length * run["length"] + 1e-9

@@ -83,7 +83,9 @@ def held_out_predictions(
 
     vectors = cells.select("*", feature_vector(features))
     tasks = task_count(spark, max(sizes.values()), 5000)
-    with cached(vectors.where(~F.col("held_out")).select("split", "features", "label", "weight").repartition(tasks)) as kept:
+    with cached(
+        vectors.where(~F.col("held_out")).select("split", "features", "label", "weight").repartition(tasks)
+    ) as kept:
 
         def predict(fit: tuple[str, int]) -> DataFrame:
             name, split = fit
@@ -103,7 +105,8 @@ def _as_estimator(model: Estimator | Boosting) -> Estimator:
         weightCol="weight",
         maxDepth=model.max_depth,
         maxIter=model.trees,
-        stepSize=model.learning_rate,
+        # MLlib fits its trees to twice the residual.
+        stepSize=model.learning_rate / 2,
         maxBins=BINS,
         seed=SEED,
     )
@@ -113,7 +116,9 @@ def _boost_in_tasks(
     cells: DataFrame, splits: Sequence[int], features: Sequence[str], models: Mapping[str, Boosting]
 ) -> DataFrame:
     """Run one task per split and setting. Boosting is sequential, and MLlib would need a job per tree level."""
-    fits = cells.where(F.col("split").isin(splits)).withColumn("model", F.explode(F.lit(list(models))))
+    model_no = F.posexplode(F.lit(list(models))).alias("fit", "model")
+    fits = cells.where(F.col("split").isin(splits)).select("*", model_no)
+    fits = fits.withColumn("fit", F.col("fit") + F.col("split") * len(models))
     schema = StructType(list(fits.schema.toNullable())).add("prediction", "double")
 
     def boost(group: pa.Table) -> pa.Table:
@@ -124,8 +129,8 @@ def _boost_in_tasks(
         prediction = _boost(bins, weight, label, models[group["model"][0].as_py()])
         return group.append_column("prediction", pa.array(prediction)).filter(held_out)
 
-    tasks = min(len(splits) * len(models), 4 * cells.sparkSession.sparkContext.defaultParallelism)
-    return materialize(fits.repartition(tasks, "split", "model").groupBy("split", "model").applyInArrow(boost, schema))
+    placed = fits.repartitionById((max(splits) + 1) * len(models), "fit")
+    return materialize(placed.groupBy("fit").applyInArrow(boost, schema).drop("fit"))
 
 
 def _bin_numbers(values: np.ndarray, is_training: np.ndarray) -> np.ndarray:
@@ -140,9 +145,9 @@ def _boost(bins: np.ndarray, weight: np.ndarray, label: np.ndarray, setting: Boo
     feature_of = np.repeat(np.arange(len(bins)), bin_counts)
     slots, cell = bins + (bin_counts.cumsum() - bin_counts)[:, None], np.arange(len(weight))
 
-    def both_sides(node: np.ndarray, amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def both_sides(node: np.ndarray, places: np.ndarray, amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         total = np.bincount(node, amount)[:, None]
-        histogram = np.bincount((node * len(feature_of) + slots).ravel(), np.tile(amount, len(bins)), total.size * len(feature_of))
+        histogram = np.bincount(places, np.tile(amount, len(bins)), total.size * len(feature_of))
         left = histogram.reshape(total.size, -1).cumsum(axis=1) - feature_of * total
         return left, total - left
 
@@ -150,7 +155,9 @@ def _boost(bins: np.ndarray, weight: np.ndarray, label: np.ndarray, setting: Boo
     for _ in range(setting.trees):
         residual, node = weight * (label - prediction), np.zeros(len(weight), np.int64)
         for _ in range(setting.max_depth):
-            (left_weight, right_weight), (left, right) = both_sides(node, weight), both_sides(node, residual)
+            places = (node * len(feature_of) + slots).ravel()
+            left_weight, right_weight = both_sides(node, places, weight)
+            left, right = both_sides(node, places, residual)
             gain = left**2 / (left_weight + 1e-9) + right**2 / (right_weight + 1e-9)
             gain[np.minimum(left_weight, right_weight) < setting.leaf_weight] = -1
             best, children = gain.argmax(axis=1)[node], 1 + (gain.max(axis=1) >= 0)

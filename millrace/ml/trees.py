@@ -3,29 +3,27 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.execution import materialize
 from millrace.functions.columns import array_literal
-from millrace.operators.joins import broadcast_if_small
+from millrace.operators.joins import join_lookup
 from millrace.operators.ordering import in_order
 
 # Splits whose impurities differ by no more than this are equally good.
 TIE_MARGIN = 1e-12
 
-
-def _bits(share: Column) -> Column:
-    return F.when(share > 0, -share * F.log2(share)).otherwise(0.0)
-
-
-# The impurity of a set of rows, given the share of them that have label 1.
+# The impurity of a set of rows in SQL, given the share p of them that have label 1. The logarithm of 0 is null.
 CRITERIA = {
-    "gini": lambda share: 2 * share * (1 - share),
-    "entropy": lambda share: _bits(share) + _bits(1 - share),
-    "misclass": lambda share: F.least(share, 1 - share),
+    "gini": "2 * {p} * (1 - {p})",
+    "entropy": "nvl(-{p} * log2({p}) - (1 - {p}) * log2(1 - {p}), 0)",
+    "misclass": "least({p}, 1 - {p})",
 }
 
+# The number of rows, and of rows with label 1, in each node of one level.
+Level = Mapping[int, tuple[int, int]]
+
 
 class Node(NamedTuple):
     """A tree node. Values above the threshold go to child 2 * node_id + 1, the others to 2 * node_id + 2."""
@@ -41,7 +39,8 @@ class Node(NamedTuple):
 
 def best_splits(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Give each non-constant feature's best threshold under every criterion; the lowest wins a tie."""
-    splits = _candidate_splits(_examples(rows, features, label))
+    examples = _examples(rows, features, label)
+    splits = _candidate_splits(examples, *_measure(examples))
     scores = F.create_map(*(part for name in CRITERIA for part in (F.lit(name), _impurity(name))))
     scored = splits.select("*", F.explode(scores).alias("criterion", "impurity"))
     best = _least_impure(scored, ["feature_no", "criterion"], len(features) * len(CRITERIA))
@@ -63,115 +62,112 @@ def grow_tree(
     A node stays a leaf at `max_depth`, with at most `leaf_rows` rows, with at least `leaf_purity`, or when no
     feature varies in it. Ties between splits go to the earlier feature, then to the lower threshold.
     """
-    sums = [F.sum("rows").alias("rows"), F.sum("ones").alias("ones")]
-    examples = materialize(_examples(rows, features, label).groupBy("node", "values").agg(*sums))
-    distinct_rows, size, ones = examples.agg(F.count("*"), *sums).first()
-    nodes, level = [], [_leaf(0, 0, size, ones)] if size else []
+    examples = materialize(_examples(rows, features, label).groupBy("node", "values").agg(*_sums()))
+    level, distinct_rows = _measure(examples)
+    nodes = []
     while level:
-        open_ids = [
-            node.node_id
-            for node in level
-            if node.tree_depth < max_depth and node.row_count > leaf_rows and node.purity < leaf_purity
-        ]
-        chosen = {}
-        if open_ids:
-            placed = examples.withColumn("node", _node_reached(nodes, features, F.col("values")))
-            splits = _candidate_splits(placed.where(F.col("node").isin(open_ids)), distinct_rows)
-            best = _least_impure(splits.withColumn("impurity", _impurity(criterion)), ["node"], len(open_ids))
-            chosen = {split.node: split for split in best.collect()}
-        finished, level = _split_level(level, chosen, features)
-        nodes += finished
+        leaves = [_leaf(node_id, *counts) for node_id, counts in level.items()]
+        growing = {
+            leaf.node_id: level[leaf.node_id]
+            for leaf in leaves
+            if leaf.tree_depth < max_depth and leaf.row_count > leaf_rows and leaf.purity < leaf_purity
+        }
+        chosen, level = {}, {}
+        if growing:
+            placed = examples.withColumn("node", _node_reached(nodes, features))
+            splits = _candidate_splits(placed, growing, distinct_rows).withColumn("impurity", _impurity(criterion))
+            chosen = {split.node: split for split in _least_impure(splits, ["node"], len(growing)).collect()}
+        for node in leaves:
+            if split := chosen.get(node.node_id):
+                level[2 * node.node_id + 1] = (split.rows_above, split.ones_above)
+                level[2 * node.node_id + 2] = (split.rows_below, split.ones_below)
+            nodes.append(
+                node._replace(feature=features[split.feature_no], threshold=split.threshold) if split else node
+            )
     return nodes
 
 
 def with_tree_prediction(rows: DataFrame, nodes: Sequence[Node], features: Sequence[str]) -> DataFrame:
     """Add the `node_id`, `predicted` label and `purity` of the leaf that each row reaches."""
-    placed = rows.withColumn("node_id", _node_reached(nodes, features, F.array(*features).cast("array<double>")))
-    return placed.withColumns(
-        {
-            "predicted": _by_node({node.node_id: node.predicted for node in nodes}, "int", F.col("node_id")),
-            "purity": _by_node({node.node_id: node.purity for node in nodes}, "double", F.col("node_id")),
-        }
+    leaves = {node.node_id: {"predicted": node.predicted, "purity": node.purity} for node in nodes}
+    leaf = _by_node(leaves, "struct<predicted: int, purity: double>", F.col("node_id"))
+    return (
+        rows.withColumn("values", F.array(*features).cast("array<double>"))
+        .withColumn("node_id", _node_reached(nodes, features))
+        .select(*rows.columns, "node_id", leaf["predicted"].alias("predicted"), leaf["purity"].alias("purity"))
     )
 
 
 def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     values = F.array(*features).cast("array<double>")
-    return rows.select(F.lit(0).alias("node"), values.alias("values"), F.lit(1).alias("rows"), F.col(label).alias("ones"))
+    return rows.select(F.lit(0), values, F.lit(1), label).toDF("node", "values", "rows", "ones")
 
 
-def _leaf(node_id: int, depth: int, size: int, ones: int) -> Node:
-    return Node(node_id, depth, None, None, size, int(2 * ones > size), max(ones, size - ones) / size)
+def _sums() -> list[Column]:
+    return [F.expr("sum(rows) AS rows"), F.expr("sum(ones) AS ones")]
+
+
+def _measure(examples: DataFrame) -> tuple[Level, int]:
+    """Return the level of the root, and the number of examples."""
+    size, ones, length = examples.agg(*_sums(), F.count("*")).first()
+    return {0: (size, ones)} if size else {}, length
 
 
-def _split_level(
-    level: Sequence[Node], chosen: Mapping[int, Row], features: Sequence[str]
-) -> tuple[list[Node], list[Node]]:
-    """Return the level's nodes with their splits filled in, and their children."""
-    finished, children = [], []
-    for node in level:
-        if split := chosen.get(node.node_id):
-            children.append(_leaf(2 * node.node_id + 1, node.tree_depth + 1, split.rows_above, split.ones_above))
-            children.append(_leaf(2 * node.node_id + 2, node.tree_depth + 1, split.rows_below, split.ones_below))
-            node = node._replace(feature=features[split.feature_no], threshold=split.threshold)
-        finished.append(node)
-    return finished, children
+def _leaf(node_id: int, size: int, ones: int) -> Node:
+    depth = (node_id + 1).bit_length() - 1
+    return Node(node_id, depth, None, None, size, int(2 * ones > size), max(ones, size - ones) / size)
 
 
-def _by_node(values: Mapping[int, float], value_type: str, node: Column) -> Column:
-    return F.get(array_literal((values.get(n) for n in range(max(values, default=0) + 1)), value_type), node)
+def _by_node(values: Mapping[int, object], value_type: str, node: Column) -> Column:
+    return F.get(array_literal(map(values.get, range(max(values, default=0) + 1)), value_type), node)
 
 
-def _node_reached(nodes: Sequence[Node], features: Sequence[str], values: Column) -> Column:
+def _node_reached(nodes: Sequence[Node], features: Sequence[str]) -> Column:
+    """The deepest of the nodes, or of their children, that a row's `values` lead to."""
     inner = [node for node in nodes if node.feature is not None]
-    positions = {node.node_id: features.index(node.feature) for node in inner}
-    thresholds = {node.node_id: node.threshold for node in inner}
+    tests = {node.node_id: {"position": features.index(node.feature), "threshold": node.threshold} for node in inner}
 
     def descend(node: Column, _: Column) -> Column:
-        above = F.get(values, _by_node(positions, "int", node)) > _by_node(thresholds, "double", node)
-        return F.coalesce(2 * node + 2 - above.cast("int"), node)
+        test = _by_node(tests, "struct<position: int, threshold: double>", node)
+        return F.coalesce(2 * node + 2 - (F.get("values", test["position"]) > test["threshold"]).cast("int"), node)
 
     levels = max((node.tree_depth + 1 for node in inner), default=0)
     return F.aggregate(F.array_repeat(F.lit(0), levels), F.lit(0), descend)
 
 
-def _candidate_splits(examples: DataFrame, distinct_rows: int | None = None) -> DataFrame:
+def _candidate_splits(examples: DataFrame, level: Level, example_count: int) -> DataFrame:
     """List every midpoint between a feature's consecutive values in a node, with the counts on both sides."""
     counts = (
-        examples.select("node", "rows", "ones", F.posexplode("values").alias("feature_no", "value"))
+        examples.selectExpr("node", "rows", "ones", "posexplode(values) AS (feature_no, value)")
         .groupBy("node", "feature_no", "value")
-        .agg(F.sum("rows").alias("rows"), F.sum("ones").alias("ones"))
+        .agg(*_sums())
+        .withColumn("totals", _by_node(level, "array<bigint>", F.col("node")))
+        .where("totals IS NOT NULL")
     )
-    totals = examples.groupBy("node").agg(F.sum("rows").alias("all_rows"), F.sum("ones").alias("all_ones"))
     running = {"rows_so_far": "rows", "ones_so_far": "ones"}
     walked = in_order(
-        counts, ["node", "feature_no"], ["value"], running=running, previous=["value"], largest_group=distinct_rows
+        counts, ["node", "feature_no"], ["value"], running=running, previous=["value"], largest_group=example_count
     )
-    below = {name: F.col(f"{name}_so_far") - F.col(name) for name in ("rows", "ones")}
-    return (
-        walked.where(F.col("previous").isNotNull())
-        .join(totals, "node")
-        .select(
-            "node",
-            "feature_no",
-            ((F.col("previous.value") + F.col("value")) / 2).alias("threshold"),
-            *(count.alias(f"{name}_below") for name, count in below.items()),
-            *((F.col(f"all_{name}") - count).alias(f"{name}_above") for name, count in below.items()),
-        )
+    return walked.where("previous IS NOT NULL").selectExpr(
+        "node",
+        "feature_no",
+        "(previous.value + value) / 2 AS threshold",
+        "rows_so_far - rows AS rows_below",
+        "ones_so_far - ones AS ones_below",
+        "totals[0] - rows_below AS rows_above",
+        "totals[1] - ones_below AS ones_above",
     )
 
 
 def _impurity(criterion: str) -> Column:
-    below, above = (
-        F.col(f"rows_{side}") * CRITERIA[criterion](F.col(f"ones_{side}") / F.col(f"rows_{side}"))
-        for side in ("below", "above")
-    )
-    return (below + above) / (F.col("rows_below") + F.col("rows_above"))
+    shares = (f"try_divide(ones_{side}, rows_{side})" for side in ("below", "above"))
+    below, above = (CRITERIA[criterion].format(p=share) for share in shares)
+    return F.expr(f"(rows_below * ({below}) + rows_above * ({above})) / (rows_below + rows_above)")
 
 
 def _least_impure(splits: DataFrame, by: Sequence[str], groups: int) -> DataFrame:
-    least = broadcast_if_small(splits.groupBy(*by).agg(F.min("impurity").alias("least")), groups)
-    tied = splits.join(least, list(by)).where(F.col("impurity") <= F.col("least") + TIE_MARGIN)
-    details = F.struct(*(name for name in splits.columns if name not in by))
-    first = F.min_by(details, F.struct("feature_no", "threshold")).alias("first")
+    least = splits.groupBy(*by).agg(F.expr("min(impurity) AS least"))
+    tied = join_lookup(splits, least, by, groups).where(f"impurity <= least + {TIE_MARGIN}")
+    details = ", ".join(name for name in splits.columns if name not in by)
+    first = F.expr(f"min_by(struct({details}), struct(feature_no, threshold)) AS first")
     return tied.groupBy(*by).agg(first).select(*by, "first.*")

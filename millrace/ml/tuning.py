@@ -11,6 +11,7 @@ from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import Transformer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +102,11 @@ def mllib_scorer[Setting](
     return lambda trials: concurrently(rows.sparkSession, score, trials)
 
 
+def untrained() -> Transformer:
+    """Stands in for a classifier when there is nothing to learn from, which MLlib refuses; it predicts class 0."""
+    return SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")
+
+
 def _leave_one_out(setting: Hashable, folds: Sequence[int]) -> list[Trial]:
     return [Trial(setting, tuple(other for other in folds if other != fold), (fold,)) for fold in folds]
 

@@ -13,7 +13,6 @@ from millrace.operators.joins import broadcast_if_small
 
 BLOCK_ROWS = 4096
 _BLOCK_PAIRS_PER_TASK = 32
-_KEY = ("cell", "left_block", "right_block")
 
 
 def compare_blocks(
@@ -37,6 +36,7 @@ def compare_blocks(
     )
     pairs = F.col("left_blocks") * F.col("right_blocks")
     all_pairs, crowded_cells = sizes.agg(F.coalesce(F.sum(pairs), F.lit(0)), F.count_if(pairs > 1)).first()
+    key = ["cell", "left_block", "right_block"] if crowded_cells else ["cell"]
     if crowded_cells:
         crowded = broadcast_if_small(materialize(sizes.where(pairs > 1)), crowded_cells)
         left, right = _split(left, crowded, "left", "right"), _split(right, crowded, "right", "left")
@@ -53,9 +53,9 @@ def compare_blocks(
 
     # The work per byte is high, so the number of tasks follows the blocks rather than the shuffle's size.
     cores = spark.sparkContext.defaultParallelism
-    tasks = max(1, min(all_pairs, cores), all_pairs // _BLOCK_PAIRS_PER_TASK)
+    tasks = max(1, min(all_pairs, 2 * cores), all_pairs // _BLOCK_PAIRS_PER_TASK)
     left_groups, right_groups = (
-        side.toDF(*side.columns).repartition(tasks, *_KEY).groupBy(*_KEY) for side in (left, right)
+        side.toDF(*side.columns).repartition(tasks, *key).groupBy(*key) for side in (left, right)
     )
     return left_groups.cogroup(right_groups).applyInArrow(compare_filled, schema)
 

@@ -3,15 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from millrace.functions.sampling import SEED, is_held_out
+from millrace.functions.sampling import is_drawn
 from millrace.operators.matrices import to_matrix
 
 SAMPLES_PER_BOX = 16
-SAMPLES_PER_CENTRE = 200
 
 # The most numbers that are collected to choose box borders. Past that, boxes grow instead of multiplying.
 SAMPLE_VALUES = 2**22
@@ -53,7 +50,7 @@ class Boxes:
 def fit_boxes(points: DataFrame, row_count: int, searches: int, dimensions: int, cell_rows: int) -> Boxes:
     """Choose box borders from a bounded sample of `search`, `id` and `vector`, as range partitioning does."""
     share = min(SAMPLES_PER_BOX / cell_rows, SAMPLE_VALUES / (dimensions * max(row_count, 1)))
-    sample = points.where(is_held_out("search", "id", share=share)).select("search", "vector").toArrow()
+    sample = points.where(is_drawn("search", "id", share=share)).select("search", "vector").toArrow()
     vectors = to_matrix(sample["vector"]) if sample.num_rows else np.empty((0, dimensions))
     everywhere = np.full(dimensions, np.inf)
     boxes = [(vectors[sample["search"].to_numpy() == search], -everywhere, everywhere) for search in range(searches)]
@@ -82,10 +79,3 @@ def _even_cut(points: np.ndarray) -> tuple[int, float]:
     step = steps[np.argmin(np.abs(steps - len(values) / 2))]
     middle = (values[step] + values[step + 1]) / 2
     return axis, middle if middle < values[step + 1] else values[step]
-
-
-def fit_centres(points: DataFrame, row_count: int, count: int) -> np.ndarray:
-    """Place up to `count` centres among the `vector`s by a few k-means steps; a cell is a centre's points."""
-    sample = points.where(is_held_out("id", share=min(1.0, SAMPLES_PER_CENTRE * count / row_count)))
-    quantiser = KMeans(k=max(count, 2), initMode="random", maxIter=5, seed=SEED)
-    return np.array(quantiser.fit(sample.select(array_to_vector("vector").alias("features"))).clusterCenters())

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName
-from millrace.operators.matrices import to_lists, to_matrix
+from millrace.operators.matrices import pieces, to_lists, to_matrix
 
 WHITE = 255
 
@@ -54,7 +54,9 @@ def feature_map(
             return (np.maximum(max_pool(maps), 0) if pooled else maps).astype(np.int32)
 
         stack = to_matrix(images).reshape(-1, side, side, 1)
-        return to_lists(np.concatenate([filtered(stack[start : start + 64]) for start in range(0, len(stack), 64)]))
+        return to_lists(
+            np.concatenate([filtered(stack[part]) for part in pieces(len(stack), side * side * kernels.size)])
+        )
 
     return filter_images(pixels)
 

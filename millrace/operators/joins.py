@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.sampling import SEED, draw_order
-from millrace.operators.ordering import numbered, top_per_group
+from millrace.operators.ordering import hot_groups, numbered, split_by_groups, top_per_group
 
 BROADCAST_ROWS = 200_000
 
@@ -17,6 +17,21 @@ def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
     return F.broadcast(rows) if row_bound <= BROADCAST_ROWS else rows
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], lookup_rows: int, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table of at most `lookup_rows` unique keys, without gathering a hot key in one task.
+
+    A small lookup is broadcast. Of a large one only the entries of hot keys are, and the rest is shuffled.
+    Adaptive execution does the like by itself, but not if the next step groups by the same key.
+    """
+    hot = None if lookup_rows <= BROADCAST_ROWS else hot_groups(rows, key)
+    if hot is None:
+        return rows.join(broadcast_if_small(lookup, lookup_rows), list(key), how)
+    (hot_rows, other_rows), (hot_entries, _) = split_by_groups(rows, key, hot), split_by_groups(lookup, key, hot)
+    return hot_rows.join(F.broadcast(hot_entries), list(key), how).unionByName(other_rows.join(lookup, list(key), how))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

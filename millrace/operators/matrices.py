@@ -1,8 +1,13 @@
 """Conversions between Arrow list columns and numpy matrices, for code that runs inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
+# Intermediate matrices are kept to about this many numbers, so that they stay in the processor's cache.
+NUMBERS_AT_ONCE = 2**18
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View a non-empty column of equally long lists as a matrix with one row per list."""
@@ -16,6 +21,29 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * length, matrix.ravel())
 
 
+def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
+    """Turn each row into bytes that end in a type code. Spark copies bytes whole, but arrays number by number."""
+    packed = np.pad(
+        np.ascontiguousarray(matrix).view(np.uint8), [(0, 0), (0, 1)], constant_values=ord(matrix.dtype.char)
+    )
+    fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(packed.shape[1]), len(packed), [None, pa.py_buffer(packed)])
+    return fixed.cast(pa.binary())
+
+
+def unpack_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Restore the matrix of a non-empty column that `pack_rows` made."""
+    rows = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    fixed = rows.cast(pa.binary(width := rows[0].as_buffer().size))
+    packed = np.frombuffer(fixed.buffers()[1], np.uint8, len(rows) * width, fixed.offset * width).reshape(-1, width)
+    return np.ascontiguousarray(packed[:, :-1]).view(chr(packed[0, -1]))
+
+
+def pieces(rows: int, numbers_per_row: int) -> Iterator[slice]:
+    """Cut a range of rows into pieces that each need a bounded amount of memory."""
+    step = NUMBERS_AT_ONCE // max(numbers_per_row, 1) + 1
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances between the rows of two matrices, up to rounding, by one product."""
     squared = left @ (-2 * right.T)

@@ -12,19 +12,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from millrace.execution import local_table, materialize
 from millrace.operators.blocks import BLOCK_ROWS, compare_blocks
-from millrace.operators.cells import fit_boxes, fit_centres
-from millrace.operators.matrices import squared_distances, to_matrix
+from millrace.operators.cells import fit_boxes
+from millrace.operators.kmeans import assign, rough_centres
+from millrace.operators.matrices import pack_rows, pieces, squared_distances, to_matrix, unpack_rows
 from millrace.operators.ordering import top_per_group
 
 # Distances that agree to nine decimals tie, and the smaller id goes first.
 RANK_UNIT = 1e-9
 
-MAX_CENTRES = 16_384
-_DISTANCES_AT_ONCE = 2**19
+# The most numbers in the centres of an inverted file. Past that, cells grow instead of multiplying.
+CENTRE_NUMBERS = 2**22
+
 _FOUND = "search int, id bigint, neighbour_id array<bigint>, squared_distance array<double>"
 _RESULT = "search int, id bigint, place int, neighbour_id bigint, squared_distance double"
 
@@ -46,14 +47,15 @@ def nearest_neighbours(queries: DataFrame, examples: DataFrame, count: int) -> D
     size, last_search, dimensions = examples.agg(F.count("*"), F.max("search"), F.max(F.size("vector"))).first()
     if not size:
         return local_table(spark, [], _RESULT)
-    cell_rows = max(16 * count, 256, min(512 * min(dimensions, 32), size // spark.sparkContext.defaultParallelism))
+    # More dimensions mean more cells to visit, and larger cells then keep the number of visits down.
+    cell_rows = max(32 * count, min(4 * dimensions**2, 4 * BLOCK_ROWS, size // spark.sparkContext.defaultParallelism))
     boxes = fit_boxes(examples, size, last_search + 1, dimensions, cell_rows)
 
     def own_cell(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return np.arange(len(batch)), boxes.cell_of(batch["search"].to_numpy(), to_matrix(batch["vector"]))
+        return np.arange(len(batch)), boxes.cell_of(batch["search"].to_numpy(), _vectors(batch))
 
     def other_cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        search, points = batch["search"].to_numpy(), to_matrix(batch["vector"])
+        search, points = batch["search"].to_numpy(), _vectors(batch)
         rows, cells = boxes.cells_within(search, points, batch["reach"].to_numpy())
         elsewhere = cells != boxes.cell_of(search, points)[rows]
         return rows[elsewhere], cells[elsewhere]
@@ -67,7 +69,7 @@ def nearest_neighbours(queries: DataFrame, examples: DataFrame, count: int) -> D
     block_rows = max(BLOCK_ROWS, 3 * cell_rows)
     residents = _route(examples, own_cell)
     visitors = _route(_with_defaults(queries).where(F.col("search") <= last_search), own_cell)
-    home_schema = f"{_FOUND}, fold int, vector array<double>, right_block bigint"
+    home_schema = f"{_FOUND}, fold int, vector binary, right_block bigint"
     at_home = materialize(compare_blocks(visitors, residents, match_at_home, home_schema, block_rows))
 
     # Any one block of the home cell gives a valid bound; a block with too few matches gives none.
@@ -86,14 +88,14 @@ def approximate_neighbours(points: DataFrame, count: int, probes: int | None = N
     """
     points = _with_defaults(points)
     examples = materialize(_first_copies(points, count))
-    size = examples.count()
+    size, dimensions = examples.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not size:
         return local_table(points.sparkSession, [], _RESULT)
-    centres = fit_centres(examples, size, min(math.isqrt(size), MAX_CENTRES))
+    centres = rough_centres(examples, size, min(math.isqrt(size), CENTRE_NUMBERS // dimensions))
     probes = probes or max(6, round(0.75 * math.sqrt(len(centres))))
 
     def own_cell(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return np.arange(len(batch)), squared_distances(_vectors(batch), centres).argmin(axis=1)
+        return np.arange(len(batch)), assign(_vectors(batch), centres)
 
     residents = materialize(_route(examples, own_cell))
     cell_sizes = np.zeros(len(centres))
@@ -131,26 +133,31 @@ def _with_defaults(points: DataFrame) -> DataFrame:
 
 def _first_copies(examples: DataFrame, count: int) -> DataFrame:
     """Ties go to the smaller id, so only the first copies of a vector can be anyone's neighbours."""
-    return top_per_group(examples, ["search", "fold", "vector"], ["id"], count + 1).drop("place")
+    # With the hash ahead of the vector, sorting seldom has to compare long vectors.
+    copies = ["search", "fold", F.xxhash64("vector"), "vector"]
+    return top_per_group(examples, copies, ["id"], count + 1).drop("place")
 
 
 def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return to_matrix(rows["vector"]).astype(np.float64, copy=False)
+    return unpack_rows(rows["vector"]).astype(np.float64, copy=False)
 
 
 def _route(points: DataFrame, cells_for: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Repeat each row once for every `cell` that `cells_for` names for it."""
+    """Repeat each row once for every `cell` that `cells_for` names for it, with its vector packed as bytes."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1024):
-                piece = batch.slice(start, 1024)
+            if pa.types.is_list(batch["vector"].type):
+                batch = batch.set_column(
+                    batch.column_names.index("vector"), "vector", pack_rows(to_matrix(batch["vector"]))
+                )
+            for piece in (batch.slice(start, 1024) for start in range(0, len(batch), 1024)):
                 rows, cells = cells_for(piece)
-                for first in range(0, len(rows), BLOCK_ROWS):
-                    chosen = slice(first, first + BLOCK_ROWS)
-                    yield piece.take(rows[chosen]).append_column("cell", pa.array(cells[chosen], pa.int64()))
+                for part in pieces(len(rows), piece.nbytes // len(piece) // 8):
+                    yield piece.take(rows[part]).append_column("cell", pa.array(cells[part], pa.int64()))
 
-    return points.mapInArrow(route, StructType(list(points.schema.toNullable())).add("cell", "long"))
+    routed = points.withColumns({"vector": F.lit(b""), "cell": F.lit(0).cast("bigint")})
+    return points.mapInArrow(route, routed.schema.toNullable())
 
 
 def _match(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Table:
@@ -158,8 +165,7 @@ def _match(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Table:
     rows, columns = _candidates(visitors, residents, count)
     points, others = _vectors(visitors), _vectors(residents)
     squared = np.empty(len(rows))
-    for start in range(0, len(rows), step := _DISTANCES_AT_ONCE // points.shape[1] + 1):
-        piece = slice(start, start + step)
+    for piece in pieces(len(rows), points.shape[1]):
         squared[piece] = np.square(points[rows[piece]] - others[columns[piece]]).sum(axis=1)
     ids = residents["id"].to_numpy()[columns]
     order = np.lexsort((ids, np.rint(np.sqrt(squared) / RANK_UNIT), rows))
@@ -179,19 +185,17 @@ def _candidates(visitors: pa.Table, residents: pa.Table, count: int) -> np.ndarr
     points, others = _vectors(visitors) - centre, others - centre
     rounding = 1e-12 * (np.square(points).sum(axis=1) + np.square(others).sum(axis=1).max())
     reach = visitors["reach"].to_numpy() if "reach" in visitors.column_names else np.full(len(points), np.inf)
-    # Null folds arrive as NaN, which equals nothing.
     apart = [(visitors[name].to_numpy(), residents[name].to_numpy()) for name in ("id", "fold")]
-    found = []
-    for start in range(0, len(points), step := _DISTANCES_AT_ONCE // len(others) + 1):
-        piece = slice(start, start + step)
-        squared = squared_distances(points[piece], others)
+    last, found = min(count, len(others)) - 1, []
+    for piece in pieces(len(points), len(others)):
+        squared, margin = squared_distances(points[piece], others), rounding[piece]
         for own, other in apart:
-            squared[own[piece, None] == other] = np.inf
-        last = min(count, len(others)) - 1
-        farthest = np.sqrt(np.abs(np.partition(squared, last)[:, last]) + rounding[piece]) + 2 * RANK_UNIT
-        limit = np.square(np.minimum(farthest, reach[piece])) + rounding[piece]
-        rows, columns = np.nonzero(squared < limit[:, None])
-        found.append([rows + start, columns])
+            # Null folds arrive as NaN, which equals nothing.
+            np.putmask(squared, own[piece, None] == other, np.inf)
+        farthest = np.sqrt(np.abs(np.partition(squared, last)[:, last]) + margin) + 2 * RANK_UNIT
+        limit = np.square(np.minimum(farthest, reach[piece])) + margin
+        rows, columns = np.divmod(np.flatnonzero(squared < limit[:, None]), len(others))
+        found.append([rows + piece.start, columns])
     return np.hstack(found)
 
 

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.execution import materialize
+from millrace.execution import materialize, shuffle_tasks
 from millrace.functions.columns import ColumnOrName, array_literal, as_column
 
 # Groups up to this size are never sliced.
@@ -29,7 +29,7 @@ def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> Data
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
-def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
+def top_per_group(rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """Keep each group's first `count` rows and number them from 1 as `place`.
 
     For counts up to 1,000 Spark applies the limit before the shuffle too, which makes hot groups harmless.
@@ -90,23 +90,27 @@ def in_order(
     if place:
         sums[place] = F.lit(1)
     known_small = largest_group is not None and largest_group <= SMALL_GROUP_ROWS
-    hot = None if known_small else _hot_groups(rows, by)
+    hot = None if known_small else hot_groups(rows, by)
     if hot is None:
         return _walk(rows, by, order, sums, previous)
-    is_hot = F.struct(*by) == F.col("_group")
-    ordinary = _walk(rows.join(hot, is_hot, "left_anti"), by, order, sums, previous)
-    return ordinary.unionByName(_walk_slices(rows.join(hot, is_hot, "left_semi"), by, order, sums, previous))
+    in_hot_group, ordinary = split_by_groups(rows, by, hot)
+    return _walk(ordinary, by, order, sums, previous).unionByName(_walk_slices(in_hot_group, by, order, sums, previous))
 
 
-def _hot_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame | None:
-    """Find the groups above a task's fair share. They are fewer than the tasks, so they can be broadcast."""
-    tasks = max(8, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def hot_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame | None:
+    """Find the groups with more than a task's fair share of the rows, which are fewer than the tasks."""
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows"))
     total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
-    fair_share = max(SMALL_GROUP_ROWS, (total or 0) // tasks)
+    fair_share = max(SMALL_GROUP_ROWS, (total or 0) // shuffle_tasks(rows.sparkSession))
     if not total or largest <= fair_share:
         return None
-    return F.broadcast(materialize(sizes.where(F.col("_rows") > fair_share).select(F.struct(*by).alias("_group"))))
+    return materialize(sizes.where(F.col("_rows") > fair_share).select(F.struct(*by).alias("_group")))
+
+
+def split_by_groups(rows: DataFrame, by: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Separate the rows of `hot_groups` from the others without a shuffle. Null keys form groups too."""
+    is_hot = F.struct(*by) == F.col("_group")
+    return rows.join(F.broadcast(hot), is_hot, "left_semi"), rows.join(F.broadcast(hot), is_hot, "left_anti")
 
 
 def _walk(

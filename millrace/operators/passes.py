@@ -13,7 +13,7 @@ from millrace.execution import cached, task_count
 from millrace.operators.matrices import to_matrix
 
 # The most partial sums that one task, or the application itself, adds up.
-FAN_IN = 64
+FAN_IN = 16
 
 _PARTIAL = "total binary"
 

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,37 +11,51 @@ from pyspark.sql.types import NumericType
 
 from millrace.execution import local_table, materialize
 from millrace.functions.numbers import equal_width_bucket, finite, is_finite
+from millrace.operators.joins import join_lookup
 from millrace.operators.ordering import in_order
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
 
-def _value_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    counts = rows.groupBy(*by, finite(value).alias("value")).agg(F.count("*").alias("copies"))
-    return materialize(counts.dropna(subset=[*by, "value"]))
+@dataclass(frozen=True)
+class _ValueCounts:
+    """How many `copies` of each finite `value` every non-null group has."""
 
+    counts: DataFrame
+    by: Sequence[str]
+    groups: int
+    most_values: int
 
-def _summarise(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    value, copies, size = F.col("value"), F.col("copies"), F.col("count")
-    groups = counts.groupBy(*by).agg(
-        F.sum(copies).alias("count"), (F.sum(value * copies) / F.sum(copies)).alias("mean")
-    )
+    @classmethod
+    def of(cls, rows: DataFrame, by: Sequence[str], value: str) -> "_ValueCounts":
+        counts = materialize(rows.groupBy(*by, finite(value).alias("value")).agg(F.count("*").alias("copies")).dropna())
+        return cls(counts, by, *counts.groupBy(*by).count().selectExpr("count(*)", "nvl(max(count), 0)").first())
 
-    def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("reached") > position, value))
+    def joined(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
+        return join_lookup(rows, per_group, self.by, self.groups)
 
-    def quantile(share: float) -> Column:
-        position = share * (size - 1)
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (position - F.floor(position)) * (above - below)
+    def summary(self) -> DataFrame:
+        def quantile(name: str) -> Column:
+            position = f"({QUARTILES[name]}D * (count - 1))"
+            below, above = (f"min(value) FILTER (WHERE reached > {side}{position})" for side in ("floor", "ceil"))
+            return F.expr(f"{below} + {position} % 1 * ({above} - {below}) AS {name}")
 
-    ranked = in_order(counts, by, ["value"], running={"reached": copies}).join(groups, list(by))
-    return ranked.groupBy(*by, "count", "mean").agg(
-        F.sqrt(F.try_divide(F.sum(copies * (value - F.col("mean")) ** 2), size - 1)).alias("std"),
-        F.min(value).alias("min"),
-        *(quantile(share).alias(name) for name, share in QUARTILES.items()),
-        F.max(value).alias("max"),
-    )
+        totals = self.counts.groupBy(*self.by).agg(
+            F.expr("sum(copies) AS count"), F.expr("sum(value * copies) / sum(copies) AS mean")
+        )
+        ranked = in_order(
+            self.counts, self.by, ["value"], running={"reached": "copies"}, largest_group=self.most_values
+        )
+        return (
+            self.joined(ranked, totals)
+            .groupBy(*totals.columns)
+            .agg(
+                F.expr("sqrt(try_divide(sum(copies * pow(value - mean, 2)), count - 1)) AS std"),
+                F.min("value").alias("min"),
+                *map(quantile, QUARTILES),
+                F.max("value").alias("max"),
+            )
+        )
 
 
 def describe(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -48,17 +64,16 @@ def describe(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     Quartiles are exact and interpolated linearly. They come from running counts over the sorted distinct
     values, because the built-in exact percentile holds all of a group's values in one task.
     """
-    return _summarise(_value_counts(rows, by, value), by)
+    return _ValueCounts.of(rows, by, value).summary()
 
 
 def box_stats(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Give each group's quartiles, its whiskers within 1.5 interquartile ranges, and its outlier count."""
-    counts = _value_counts(rows, by, value)
-    boxes = _summarise(counts, by).select(*by, "count", *QUARTILES)
-    reach = 1.5 * (F.col("q3") - F.col("q1"))
-    inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
+    values = _ValueCounts.of(rows, by, value)
+    boxes = values.summary().select(*by, "count", *QUARTILES)
+    inside = F.expr("value BETWEEN q1 - 1.5D * (q3 - q1) AND q3 + 1.5D * (q3 - q1)")
     return (
-        counts.join(boxes, list(by))
+        values.joined(values.counts, boxes)
         .groupBy(*boxes.columns)
         .agg(
             F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
@@ -104,7 +119,7 @@ def kernel_density(rows: DataFrame, by: Sequence[str], value: str, points: int)
     """
     values = rows.where(is_finite(value))
     bandwidth = F.stddev_samp(value) * F.pow(F.count("*"), -0.2)
-    curves = (
+    curves = materialize(
         values.groupBy(*by)
         .agg(
             F.count("*").alias("size"),
@@ -119,9 +134,7 @@ def kernel_density(rows: DataFrame, by: Sequence[str], value: str, points: int)
     z = (F.col("grid_value") - F.col(value)) / F.col("bandwidth")
     share = F.col("count") * F.exp(-0.5 * z * z) / (F.col("size") * F.col("bandwidth") * math.sqrt(2 * math.pi))
     return (
-        values.groupBy(*by, value)
-        .count()
-        .join(curves, list(by))
+        join_lookup(values.groupBy(*by, value).count(), curves, by, curves.count())
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("grid_value", F.col("start") + F.col("point_no") * step)
         .groupBy(*by, "point_no")
@@ -135,19 +148,21 @@ def kernel_density(rows: DataFrame, by: Sequence[str], value: str, points: int)
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give Pearson's coefficient for each ordered pair of columns, over the rows where all are finite."""
-
-    def cell(first: str, second: str) -> Column:
-        covariance = F.covar_pop(*sorted((first, second)))
-        spread = F.sqrt(F.covar_pop(first, first) * F.covar_pop(second, second))
-        return F.struct(
-            F.lit(first).alias("feature_a"),
-            F.lit(second).alias("feature_b"),
-            F.try_divide(covariance, spread).alias("correlation"),
-        )
-
-    cells = F.array(*(cell(first, second) for first in columns for second in columns))
-    matrix = rows.where(is_finite(*columns)).agg(cells.alias("cells"), F.count("*").alias("row_count"))
-    return matrix.select(F.inline("cells"), "row_count")
+    cells = ", ".join(
+        f"""struct(
+            '{first}' AS feature_a,
+            '{second}' AS feature_b,
+            try_divide(covar_pop(`{first}`, `{second}`), sqrt(var_pop(`{first}`) * var_pop(`{second}`))) AS correlation
+        )"""
+        for first, second in combinations_with_replacement(columns, 2)
+    )
+    matrix = rows.where(is_finite(*columns)).selectExpr(f"array({cells}) AS cells", "count(*) AS row_count")
+    orders = F.expr("array_distinct(array(array(feature_a, feature_b), array(feature_b, feature_a)))")
+    return (
+        matrix.select(F.inline("cells"), "row_count")
+        .withColumn("pair", F.explode(orders))
+        .selectExpr("pair[0] AS feature_a", "pair[1] AS feature_b", "correlation", "row_count")
+    )
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

@@ -101,9 +101,10 @@ def term_weights(documents: DataFrame, key: str, tokens: Column, copies: str) ->
 
 
 def sparse_entries(vector: ColumnOrName) -> Column:
-    """The entries of a sparse vector as an array of `term_index` and `weight`."""
+    """The stored entries of a vector as an array of `term_index` and `weight`."""
     stored = F.unwrap_udt(as_column(vector))
-    entries = F.arrays_zip(stored["indices"], stored["values"])
+    positions = F.coalesce(stored["indices"], F.transform(stored["values"], lambda _, position: position))
+    entries = F.arrays_zip(positions, stored["values"])
     return entries.cast("array<struct<term_index: int, weight: double>>")
 
 

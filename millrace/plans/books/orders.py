@@ -65,7 +65,9 @@ def book_entity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.zeroifnull(F.sum("amount")).alias("amount"))
     )
     names = {statistic: f"{statistic}_sum" for statistic in ("mean", "std", "min", "q1", "q3", "max")}
-    return describe(sums, ["measure_name"], "amount").withColumnsRenamed(names | {"count": "entity_count", "q2": "median_sum"})
+    return describe(sums, ["measure_name"], "amount").withColumnsRenamed(
+        names | {"count": "entity_count", "q2": "median_sum"}
+    )
 
 
 def best_selling_book_lines(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:

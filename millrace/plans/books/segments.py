@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +10,8 @@ from millrace.functions.columns import sum_of
 from millrace.functions.numbers import finite
 from millrace.functions.text import word_tokens
 from millrace.ml.bayes import with_class_probabilities
-from millrace.ml.clustering import fit_kmeans, nearest_centre
 from millrace.ml.features import PrincipalComponents, fit_principal_components
+from millrace.operators.kmeans import Clustering, fit_kmeans, nearest_centre
 from millrace.operators.terms import term_weights
 from millrace.plans.books.orders import AMOUNTS, order_lines
 from millrace.sources.tables import save_table
@@ -40,9 +39,9 @@ def book_order_segments(
     """Cluster the order lines, save each line's segment, and describe the segments in original units."""
     output = output or job_folder(spark, "book_order_segments", data_dir)
     lines, components = _projected(order_lines(spark, data_dir).select("order_id", "item_id", *FEATURES))
-    labelled, centres = _with_segments(lines, fit_kmeans(lines, counts))
+    clusterings = fit_kmeans(lines, counts)
     segments = (
-        save_table(labelled, f"{output}/line_segments")
+        save_table(_with_segments(lines, clusterings), f"{output}/line_segments")
         .groupBy("k", "segment")
         .agg(
             F.count("*").alias("line_count"),
@@ -50,7 +49,11 @@ def book_order_segments(
             F.sum("squared_distance").alias("inertia"),
         )
     )
-    restored = [(k, n, centre) for k in centres for n, centre in enumerate(components.restore(centres[k]).tolist())]
+    restored = [
+        (k, segment, centre)
+        for k, clustering in clusterings.items()
+        for segment, centre in enumerate(components.restore(clustering.centres).tolist())
+    ]
     totals = segments.groupBy("k").agg(F.sum("line_count").alias("all_lines"), F.sum("revenue").alias("all_revenue"))
     described = local_table(spark, restored, "k int, segment int, centre array<double>")
     return segments.join(described, ["k", "segment"]).join(totals, "k")
@@ -59,16 +62,15 @@ def book_order_segments(
 def book_segment_elbow(spark: SparkSession, data_dir: str, most: int = 19) -> DataFrame:
     """Give the k-means inertia of order lines for every odd k, whose bend suggests a number of segments."""
     lines, _ = _projected(order_lines(spark, data_dir).select(*FEATURES))
-    nearest = _nearest(lines, fit_kmeans(lines, range(1, most + 1, 2)))
-    curve = sorted(nearest.groupBy("k").agg(F.sum("squared_distance").alias("inertia"), F.count("*")).collect())
-    rows = [(*point, curve[0].inertia) for point in curve]
+    curve = fit_kmeans(lines, range(1, most + 1, 2))
+    rows = [(k, clustering.inertia, int(clustering.sizes.sum()), curve[1].inertia) for k, clustering in curve.items()]
     return local_table(spark, rows, "k int, inertia double, line_count bigint, total_scatter double")
 
 
 def book_title_segment_model(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
     """Learn with naive Bayes how likely each segment is for an order line, given only the book's title."""
     lines, _ = _projected(order_lines(spark, data_dir).select("book_name", *FEATURES))
-    labelled, _ = _with_segments(lines, fit_kmeans(lines, [segments]))
+    labelled = _with_segments(lines, fit_kmeans(lines, [segments]))
     classes = [f"lines_{segment}" for segment in range(segments)]
     titles = materialize(
         labelled.groupBy(F.coalesce(F.lower("book_name"), F.lit("")).alias("title"))
@@ -79,7 +81,9 @@ def book_title_segment_model(spark: SparkSession, data_dir: str, segments: int =
     return (
         with_class_probabilities(titles, materialize(weights), "title", classes)
         .select("*", F.posexplode("probabilities").alias("segment", "probability"))
-        .select("title", "segment", "title_lines", F.array(*classes)[F.col("segment")].alias("segment_lines"), "probability")
+        .select(
+            "title", "segment", "title_lines", F.array(*classes)[F.col("segment")].alias("segment_lines"), "probability"
+        )
     )
 
 
@@ -87,18 +91,12 @@ def _projected(lines: DataFrame) -> tuple[DataFrame, PrincipalComponents]:
     """Add each line's coordinates on the leading principal components as `vector`."""
     lines = materialize(lines)
     components = fit_principal_components(lines, FEATURES)
-    return lines.withColumn("vector", F.array(*components.project(KEPT_COMPONENTS))), components
-
-
-def _nearest(lines: DataFrame, centres: Mapping[int, np.ndarray]) -> DataFrame:
-    """Repeat each line per `k`, with its nearest `centre` and the `squared_distance` to it."""
-    choices = F.create_map(*(part for k in centres for part in (F.lit(k), nearest_centre("vector", centres[k]))))
-    typed = choices.cast("map<int, struct<centre: int, squared_distance: double>>")
-    return lines.select("*", F.explode(typed).alias("k", "nearest")).select(*lines.drop("vector").columns, "k", "nearest.*")
+    return components.project(lines, KEPT_COMPONENTS, "vector"), components
 
 
-def _with_segments(lines: DataFrame, centres: Mapping[int, np.ndarray]) -> tuple[DataFrame, dict[int, np.ndarray]]:
-    """Put each k's centres in order of their size, largest first, and label the lines by that order."""
-    sizes = {(k, centre): size for k, centre, size in _nearest(lines, centres).groupBy("k", "centre").count().collect()}
-    ordered = {k: own[sorted(range(len(own)), key=lambda n, k=k: -sizes.get((k, n), 0))] for k, own in centres.items()}
-    return _nearest(lines, ordered).withColumnRenamed("centre", "segment"), ordered
+def _with_segments(lines: DataFrame, clusterings: Mapping[int, Clustering]) -> DataFrame:
+    """Repeat each line per `k`, with its `segment` and the `squared_distance` to that segment's centre."""
+    entries = (part for k, own in clusterings.items() for part in (F.lit(k), nearest_centre("vector", own.centres)))
+    choices = F.create_map(*entries).cast("map<int, struct<segment: int, squared_distance: double>>")
+    kept = lines.drop("vector").columns
+    return lines.select(*kept, F.explode(choices).alias("k", "nearest")).select(*kept, "k", "nearest.*")

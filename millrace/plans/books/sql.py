@@ -59,7 +59,8 @@ WITH complete AS (
 ),
 features AS (
     SELECT unnest(range(1, 7)) AS slot,
-           unnest(['discount_percent', 'unit_price', 'quantity', 'discount', 'ordered_item_count', 'order_price']) AS name
+           unnest(['discount_percent', 'unit_price', 'quantity', 'discount',
+                   'ordered_item_count', 'order_price']) AS name
 )
 SELECT a.name AS feature_a, b.name AS feature_b,
        nullif(corr(amounts[a.slot], amounts[b.slot]), 'NaN'::DOUBLE) AS correlation, count(amounts) AS row_count

@@ -44,7 +44,9 @@ def join_mixed_folder(spark: SparkSession, folder: str, output: str) -> DataFram
     field = F.col("fields")
     lines = spark.read.text(folder).select(F.array_remove(F.split("value", "\t"), "").alias("fields"))
     pair = F.split(F.get(field, 0), " ", 2)
-    listed = lines.where(F.size(field) == 2).select(F.get(pair, 0).alias("referrer"), F.get(pair, 1).alias("page_title"))
+    listed = lines.where(F.size(field) == 2).select(
+        F.get(pair, 0).alias("referrer"), F.get(pair, 1).alias("page_title")
+    )
     clicks = lines.where(F.size(field) == 4).select(
         F.get(field, 0).alias("referrer"),
         F.get(field, 1).alias("page_title"),

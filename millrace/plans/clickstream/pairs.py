@@ -38,10 +38,10 @@ def pair_totals(clicks: DataFrame, *by: str) -> DataFrame:
 def carry_over(clicks: DataFrame, listed: DataFrame, output: str) -> DataFrame:
     """Total the clicks of the listed pairs, and write them to `carry_over` as key-sorted lines.
 
-    With a broadcast list, other pairs are dropped at the scan. Otherwise adaptive execution splits the
-    partition of a hot pair.
+    Totalling first means that no pair is hot in a shuffle join. With a broadcast list, Spark moves the join
+    ahead of the totals and drops other pairs at the scan.
     """
-    totals = materialize(pair_totals(clicks.join(listed.select(*PAIR), list(PAIR), "left_semi")))
+    totals = materialize(pair_totals(clicks).join(listed.select(*PAIR), list(PAIR), "left_semi"))
     write_lines(totals.orderBy(*PAIR), count_line(PAIR, "total_clicks"), f"{output}/carry_over")
     return totals
 

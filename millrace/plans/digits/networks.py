@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.execution import concurrently, materialize
 from millrace.functions.columns import overall
-from millrace.functions.sampling import is_held_out
+from millrace.functions.sampling import is_drawn
 from millrace.ml.metrics import accuracy
 from millrace.ml.network import Network, train_dense_network
 from millrace.operators.joins import union_all
@@ -19,7 +19,7 @@ HELD_OUT_SHARE = 0.2
 
 def digit_dense_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a one-layer and a three-layer network to read digits, and score both on the same held-out grids."""
-    held_out = _is_labelled() & is_held_out("scan_id", share=HELD_OUT_SHARE)
+    held_out = _is_labelled() & is_drawn("scan_id", share=HELD_OUT_SHARE)
     images = materialize(grids(spark, data_dir).withColumn("held_out", held_out))
 
     def classify(model: str) -> DataFrame:
@@ -34,16 +34,26 @@ def digit_dense_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def digit_photo_recognition(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save a network on the grids, then read the photos with the reloaded network and count its errors."""
     folder = f"{output or job_folder(spark, 'digit_photo_recognition', data_dir)}/network"
-    train_dense_network(grids(spark, data_dir).where(_is_labelled()), "digit", LAYER_SIZES["hidden"]).save(spark, folder)
+    train_dense_network(
+        grids(spark, data_dir).where(_is_labelled()), "digit", LAYER_SIZES["hidden"]
+    ).save(spark, folder)
     scored = Network.load(spark, folder).score(normalise(photos(spark, data_dir)))
     scored = materialize(scored.select("scan_id", "digit", "predicted"))
-    counts = F.struct(F.count("*").alias("labelled_photos"), F.count_if(F.col("predicted") != F.col("digit")).alias("error_count"))
-    return scored.withColumn("counts", overall(scored.where(_is_labelled()), counts)).select(*scored.columns, "counts.*")
+    counts = F.struct(
+        F.count("*").alias("labelled_photos"), F.count_if(F.col("predicted") != F.col("digit")).alias("error_count")
+    )
+    return scored.withColumn(
+        "counts", overall(scored.where(_is_labelled()), counts)
+    ).select(*scored.columns, "counts.*")
 
 
 def score_digit_grids(spark: SparkSession, data_dir: str, network_folder: str) -> DataFrame:
     """Apply a saved network, convolutional or dense, to every grid."""
-    return Network.load(spark, network_folder).score(grids(spark, data_dir)).select("scan_id", "probabilities", "predicted")
+    return (
+        Network.load(spark, network_folder)
+        .score(grids(spark, data_dir))
+        .select("scan_id", "probabilities", "predicted")
+    )
 
 
 def _is_labelled() -> Column:

@@ -31,7 +31,9 @@ def grids(spark: SparkSession, data_dir: str) -> DataFrame:
 def photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the complete photos as `scan_id`, `digit`, `height`, `width` and `pixels`."""
     height, width = F.col("height"), F.col("width")
-    scans = read_table(spark, data_dir, "digit_scans").where((F.col("scan_kind") == "photo") & (height > 0) & (width > 0))
+    scans = read_table(spark, data_dir, "digit_scans").where(
+        (F.col("scan_kind") == "photo") & (height > 0) & (width > 0)
+    )
     return spread(scans.where(is_grey_image("pixels", height.cast("bigint") * width)).drop("scan_kind"))
 
 
@@ -52,9 +54,13 @@ def digit_convolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked.select("scan_id", "map_kind", F.sqrt(F.size("feature_map")).cast("int").alias("side"), "feature_map")
 
 
-def neighbour_search_approx(spark: SparkSession, data_dir: str, neighbours: int = 10, probes: int | None = None) -> DataFrame:
+def neighbour_search_approx(
+    spark: SparkSession, data_dir: str, neighbours: int = 10, probes: int | None = None
+) -> DataFrame:
     """Find each grid's most similar grids approximately; more `probes` miss fewer and cost more."""
-    points = grids(spark, data_dir).select(F.col("scan_id").alias("id"), F.col("pixels").cast("array<smallint>").alias("vector"))
+    points = grids(spark, data_dir).select(
+        F.col("scan_id").alias("id"), F.col("pixels").cast("array<smallint>").alias("vector")
+    )
     return approximate_neighbours(points, neighbours, probes).select(
         F.col("id").alias("scan_id"), "place", "neighbour_id", F.col("squared_distance").cast("bigint")
     )

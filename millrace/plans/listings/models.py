@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.execution import local_table, materialize
 from millrace.functions.columns import flag, overall
-from millrace.functions.sampling import SEED, fold_number, is_held_out
+from millrace.functions.sampling import SEED, fold_number, is_drawn
 from millrace.ml.features import with_target_codes
 from millrace.ml.metrics import not_negative, pooled_mse, rmsle
 from millrace.ml.regression import Boosting, cell_measures, held_out_predictions, least_squares, random_forest
@@ -36,12 +36,16 @@ def listing_price_forest(
 ) -> DataFrame:
     """Train a forest on log prices, score it on held-out listings, and export prices for the unpriced ones."""
     output = output or job_folder(spark, "listing_price_forest", data_dir)
-    listings = _listings(spark, data_dir).withColumn("held_out", is_priced() & is_held_out("listing_id", share=HELD_OUT_SHARE))
+    listings = _listings(spark, data_dir).withColumn(
+        "held_out", is_priced() & is_drawn("listing_id", share=HELD_OUT_SHARE)
+    )
     is_training = is_priced() & ~F.col("held_out")
     ranked = with_brand_ranks(listings, listings.where(is_training))
     predicted = _with_predictions(ranked, is_training, F.log1p("price"), "brand_tier", random_forest(trees, max_depth))
     scored = materialize(
-        predicted.select("listing_id", "price", "held_out", not_negative(F.expm1("prediction")).alias("predicted_price"))
+        predicted.select(
+            "listing_id", "price", "held_out", not_negative(F.expm1("prediction")).alias("predicted_price")
+        )
     )
     _export_suggestions(scored, output)
     return scored.withColumn("rmsle", overall(scored.where("held_out"), rmsle("price", "predicted_price")))
@@ -51,15 +55,21 @@ def listing_price_model_comparison(spark: SparkSession, data_dir: str) -> DataFr
     """Compare the mean with linear, quadratic, tree and bagged price models on the same held-out listings."""
     models = {
         "bagging": random_forest(trees=100, max_depth=7),
-        **{f"tree_{depth}": DecisionTreeRegressor(maxDepth=depth, weightCol="weight", seed=SEED) for depth in (3, 4, 5, 10)},
+        **{
+            f"tree_{depth}": DecisionTreeRegressor(maxDepth=depth, weightCol="weight", seed=SEED)
+            for depth in (3, 4, 5, 10)
+        },
         "linear": least_squares(),
         "elastic_net": least_squares(strength=0.01, l1_share=0.5),
         "quadratic": Pipeline(
-            stages=[PolynomialExpansion(degree=2, inputCol="features", outputCol="terms"), least_squares().setFeaturesCol("terms")]
+            stages=[
+                PolynomialExpansion(degree=2, inputCol="features", outputCol="terms"),
+                least_squares().setFeaturesCol("terms"),
+            ]
         ),
     }
     priced = _listings(spark, data_dir).where(is_priced())
-    split = priced.withColumns({"split": F.lit(0), "held_out": is_held_out("listing_id", share=HELD_OUT_SHARE)})
+    split = priced.withColumns({"split": F.lit(0), "held_out": is_drawn("listing_id", share=HELD_OUT_SHARE)})
     logged = [F.avg(F.log1p("price")).alias("log_mean"), F.var_pop(F.log1p("price")).alias("log_variance")]
     cells = _encoded_cells(_with_top_brands(split), "top_brand", [*cell_measures(F.col("price")), *logged])
     size, mean = split.agg(F.count("*"), F.avg(F.when(~F.col("held_out"), F.col("price")))).first()
@@ -115,7 +125,9 @@ def listing_price_boosting_search(
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the listings with no null in a feature, and with a null price unless they are priced."""
     listings = with_categories(read_table(spark, data_dir, "listings"), missing="").fillna(-1, list(TERMS))
-    return listings.select("listing_id", *TERMS, *CATEGORIES, "brand_name", F.when(is_priced(), F.col("price")).alias("price"))
+    return listings.select(
+        "listing_id", *TERMS, *CATEGORIES, "brand_name", F.when(is_priced(), F.col("price")).alias("price")
+    )
 
 
 def _features(brand_feature: str) -> list[str]:
@@ -133,7 +145,7 @@ def _with_top_brands(listings: DataFrame) -> DataFrame:
 
 def _encoded_cells(listings: DataFrame, brand_feature: str, measures: Sequence[Column]) -> DataFrame:
     cells = materialize(listings.groupBy("split", "held_out", *TERMS, brand_feature, *CATEGORIES).agg(*measures))
-    return materialize(with_target_codes(cells, ["split"], TARGET_CODES))
+    return materialize(with_target_codes(cells, TARGET_CODES))
 
 
 def _with_predictions(
@@ -144,8 +156,12 @@ def _with_predictions(
     roles = F.when(is_training, F.lit([False, True])).otherwise(F.lit([True]))
     stacked = listings.select(*key, "price", F.lit(0).alias("split"), F.explode(roles).alias("held_out"))
     cells = _encoded_cells(stacked, brand_feature, cell_measures(label))
-    return listings.join(held_out_predictions(cells, _features(brand_feature), {"price": model}).select(*key, "prediction"), key)
+    return listings.join(
+        held_out_predictions(cells, _features(brand_feature), {"price": model}).select(*key, "prediction"), key
+    )
 
 
 def _export_suggestions(scored: DataFrame, output: str) -> None:
-    write_csv(scored.where(F.col("price").isNull()).select("listing_id", "predicted_price"), f"{output}/suggested_prices")
+    write_csv(
+        scored.where(F.col("price").isNull()).select("listing_id", "predicted_price"), f"{output}/suggested_prices"
+    )

@@ -7,7 +7,7 @@ from millrace.functions.columns import flag, overall
 from millrace.functions.numbers import equal_size_tier, equal_width_bucket, is_finite
 from millrace.functions.text import path_levels
 from millrace.ml.features import fit_scales, with_label_codes
-from millrace.operators.joins import broadcast_if_small
+from millrace.operators.joins import join_lookup
 from millrace.operators.ordering import numbered, top_per_group
 from millrace.operators.statistics import kernel_density
 from millrace.sources.tables import read_table
@@ -44,7 +44,7 @@ def with_brand_ranks(listings: DataFrame, training: DataFrame) -> DataFrame:
     """Add `top_brand` and `brand_tier` as learned from priced listings; other brands get 0 and -1."""
     brands = rank_brands(training).select("brand_name", "place", "tier")
     return (
-        listings.join(broadcast_if_small(brands, brands.count()), "brand_name", "left")
+        join_lookup(listings, brands, ["brand_name"], brands.count(), "left")
         .withColumns({"top_brand": flag(F.col("place") <= TOP_BRANDS), "brand_tier": F.coalesce("tier", F.lit(-1))})
         .drop("place", "tier")
     )
@@ -94,10 +94,8 @@ def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = with_categories(read_table(spark, data_dir, "listings"), missing="")
     priced = listings.where(is_priced())
     condition, shipping = fit_scales(priced, ["item_condition_id", "shipping"]).values()
-    encoded, codes = with_brand_ranks(listings, priced), [f"{level}_code" for level in LEVELS]
-    for category, code in zip(CATEGORIES, codes, strict=True):
-        encoded = with_label_codes(encoded, priced, category, code)
-    return encoded.select(
+    codes = {f"{level}_code": category for level, category in zip(LEVELS, CATEGORIES, strict=True)}
+    return with_label_codes(with_brand_ranks(listings, priced), priced, codes).select(
         "listing_id",
         condition.minmax().alias("condition_scaled"),
         shipping.minmax().alias("shipping_scaled"),
@@ -110,5 +108,9 @@ def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_price_density(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
     """Give smooth price density curves for all, branded and unbranded listings."""
     groups = F.array(F.lit("all"), F.when(F.col("brand_name").isNull(), "unbranded").otherwise("branded"))
-    prices = read_table(spark, data_dir, "listings").where(is_priced()).select(F.explode(groups).alias("price_group"), "price")
+    prices = (
+        read_table(spark, data_dir, "listings")
+        .where(is_priced())
+        .select(F.explode(groups).alias("price_group"), "price")
+    )
     return kernel_density(prices, ["price_group"], "price", points).withColumnRenamed("grid_value", "grid_price")

@@ -22,10 +22,9 @@ measured AS (
            unnest([count(*), avg(price), max(price)]) AS amount
     FROM grouped WHERE group_name IS NOT NULL GROUP BY group_kind, group_name
 )
-SELECT group_kind, measure,
-       row_number() OVER (PARTITION BY group_kind, measure ORDER BY round(amount, 9) DESC, group_name)::INTEGER AS place,
-       group_name, amount
-FROM measured QUALIFY place <= 10
+SELECT group_kind, measure, row_number() OVER ranking::INTEGER AS place, group_name, amount
+FROM measured WINDOW ranking AS (PARTITION BY group_kind, measure ORDER BY round(amount, 9) DESC, group_name)
+QUALIFY place <= 10
 """
 
 BRAND_PRICE_TIERS = f"""

@@ -21,7 +21,9 @@ def passenger_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_splits(labelled(complete_passengers(spark, data_dir)), PLAIN_FEATURES, "survived")
 
 
-def passenger_decision_tree(spark: SparkSession, data_dir: str, criterion: str = "gini", max_depth: int = 10) -> DataFrame:
+def passenger_decision_tree(
+    spark: SparkSession, data_dir: str, criterion: str = "gini", max_depth: int = 10
+) -> DataFrame:
     """Grow a survival tree with exact thresholds, and list its nodes with their class and purity."""
     nodes = grow_tree(labelled(complete_passengers(spark, data_dir)), PLAIN_FEATURES, "survived", criterion, max_depth)
     return local_table(
@@ -31,9 +33,13 @@ def passenger_decision_tree(spark: SparkSession, data_dir: str, criterion: str =
     )
 
 
-def passenger_tree_validation(spark: SparkSession, data_dir: str, criterion: str = "gini", max_depth: int = 4) -> DataFrame:
+def passenger_tree_validation(
+    spark: SparkSession, data_dir: str, criterion: str = "gini", max_depth: int = 4
+) -> DataFrame:
     """Cross-validate the exact tree; the gap between training and held-out accuracy shows overfitting."""
-    examples = labelled(complete_passengers(spark, data_dir)).withColumn("fold", fold_number("passenger_id", folds=FOLDS))
+    examples = labelled(complete_passengers(spark, data_dir)).withColumn(
+        "fold", fold_number("passenger_id", folds=FOLDS)
+    )
 
     def validate(fold: int) -> tuple:
         held_out = F.col("fold") == fold

@@ -82,4 +82,6 @@ def passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
         numbers = (value.alias(name) for name, value in scaled(preparation.scales, scaler).items())
         return F.struct(F.lit(scaler).alias("scaler"), *FLAGS, *numbers)
 
-    return preparation.transform(passengers).select("passenger_id", F.inline(F.array(*map(version, SCALERS))), "port_flags")
+    return preparation.transform(passengers).select(
+        "passenger_id", F.inline(F.array(*map(version, SCALERS))), "port_flags"
+    )

@@ -1,13 +1,11 @@
 """Choosing features, a model family and its settings for predicting survival, on the prepared features."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from statistics import fmean, pstdev
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +14,10 @@ from millrace.functions.columns import flag
 from millrace.functions.numbers import sigmoid
 from millrace.functions.sampling import SEED, fold_number
 from millrace.ml.features import class_label, feature_vector, scaled
-from millrace.ml.knn import NeighbourSetting, neighbour_scorer
+from millrace.ml.forests import ForestSetting, forest_accuracies
+from millrace.ml.knn import NeighbourSetting, neighbour_accuracies
 from millrace.ml.linear import LinearSetting, linear_trainer
-from millrace.ml.metrics import accuracy
-from millrace.ml.tuning import FOLDS, cross_validate, grid, mllib_scorer, nested_cross_validate, with_stratified_folds
+from millrace.ml.tuning import FOLDS, cross_validate, grid, nested_cross_validate, with_stratified_folds
 from millrace.plans.passengers.features import FLAGS, NUMBERS, SCALERS, Preparation, labelled
 from millrace.sources.delimited import write_csv
 from millrace.sources.tables import read_table
@@ -30,15 +28,6 @@ INVERSE_STRENGTHS = (0.01, 0.05, 0.1, 0.5, 1, 1.75, 2.5, 3.75, 5, 7.5, 10, 25, 5
 OUTER_FOLDS = 2
 
 
-class TreeSetting(NamedTuple):
-    """A decision tree, or a random forest if there is more than one tree."""
-
-    features: tuple[str, ...]
-    criterion: str
-    max_depth: int
-    trees: int = 1
-
-
 def logistic_setting(features: tuple[str, ...], penalty: str, inverse_strength: float) -> LinearSetting:
     """Logistic regression whose summed loss is weighed `inverse_strength` times against the penalty."""
     return LinearSetting(features, "logistic", penalty, 1 / inverse_strength, per_row=True)
@@ -53,15 +42,15 @@ FAMILIES = {
     "knn": NeighbourSetting,
     "logistic": logistic_setting,
     "hinge": hinge_setting,
-    "tree": TreeSetting,
-    "forest": TreeSetting,
+    "tree": ForestSetting,
+    "forest": ForestSetting,
 }
 DEFAULT_GRIDS = {
     "knn": {"neighbours": (2, 5, 10, 15, 20, 30)},
     "logistic": {"penalty": ("l1", "l2"), "inverse_strength": (0.01, 1, 100)},
     "hinge": {"penalty": ("none", "l1", "l2"), "strength": (0.00001, 0.001)},
-    "tree": {"criterion": ("gini", "entropy"), "max_depth": (3, 6)},
-    "forest": {"criterion": ("gini", "entropy"), "max_depth": (6,), "trees": (10, 30)},
+    "tree": {"criterion": ("gini", "entropy"), "max_depth": (2, 3, 4, 5, 6)},
+    "forest": {"criterion": ("gini", "entropy"), "max_depth": (5,), "trees": (10, 20)},
 }
 
 
@@ -73,7 +62,9 @@ def passenger_survival_model(spark: SparkSession, data_dir: str, output: str | N
     prepared = preparation.transform(passengers).withColumns(scaled(preparation.scales, "minmax"))
     training = labelled(prepared).withColumn("fold", fold_number("passenger_id", folds=FOLDS))
     inverse_strength = {
-        logistic_setting(SIX_FEATURES, penalty, inverse): inverse for penalty in ("l1", "l2") for inverse in INVERSE_STRENGTHS
+        logistic_setting(SIX_FEATURES, penalty, inverse): inverse
+        for penalty in ("l1", "l2")
+        for inverse in INVERSE_STRENGTHS
     }
     with linear_trainer(training, SIX_FEATURES, "survived", FOLDS) as trainer:
         scores = cross_validate(trainer.accuracies, list(inverse_strength))
@@ -128,17 +119,16 @@ def passenger_model_comparison(
 
     def candidates(family: str, scaler: str, names: Sequence[str]) -> list:
         # Scaling keeps the order of a feature's values, so trees fitted under one scaler serve both.
-        scaler = SCALERS[0] if FAMILIES[family] is TreeSetting else scaler
+        scaler = SCALERS[0] if FAMILIES[family] is ForestSetting else scaler
         features = tuple(f"{scaler}_{name}" if name in NUMBERS else name for name in names)
         return grid(FAMILIES[family], features=[features], **grids[family])
 
-    with (
-        cached(examples.select("*", class_label("survived", 2)).repartition(task_count(spark, size, 20_000))) as kept,
-        linear_trainer(examples, list(columns), "survived", OUTER_FOLDS * FOLDS) as trainer,
-    ):
-        trees = mllib_scorer(kept, _fit_trees, accuracy("label", "prediction"))
-        neighbours = neighbour_scorer(examples, "passenger_id", "survived")
-        scorers = {"knn": neighbours, "logistic": trainer.accuracies, "hinge": trainer.accuracies, "tree": trees, "forest": trees}
+    with linear_trainer(examples, list(columns), "survived", OUTER_FOLDS * FOLDS) as trainer:
+        scorers = {
+            "knn": partial(neighbour_accuracies, examples, "passenger_id", "survived"),
+            **dict.fromkeys(("logistic", "hinge"), trainer.accuracies),
+            **dict.fromkeys(("tree", "forest"), partial(forest_accuracies, examples, "passenger_id", "survived")),
+        }
 
         def compare(family: str) -> list[tuple]:
             options = {
@@ -147,18 +137,14 @@ def passenger_model_comparison(
                 for feature_set, names in feature_sets.items()
             }
             scores = nested_cross_validate(scorers[family], options, OUTER_FOLDS)
-            return [(*name, fmean(own) if own else None, pstdev(own) if own else None, size) for name, own in scores.items()]
+            return [
+                (*name, fmean(own) if own else None, pstdev(own) if own else None, size) for name, own in scores.items()
+            ]
 
         rows = [row for family_rows in concurrently(spark, compare, grids) for row in family_rows]
     return local_table(
         spark,
         rows,
-        "model string, scaler string, feature_set string, mean_accuracy double, std_accuracy double, training_rows bigint",
+        "model string, scaler string, feature_set string, "
+        "mean_accuracy double, std_accuracy double, training_rows bigint",
     )
-
-
-def _fit_trees(setting: TreeSetting, training: DataFrame) -> Transformer:
-    assembler = VectorAssembler(inputCols=list(setting.features), outputCol="features")
-    options = {"impurity": setting.criterion, "maxDepth": setting.max_depth, "seed": SEED}
-    trees = RandomForestClassifier(numTrees=setting.trees, **options) if setting.trees > 1 else DecisionTreeClassifier(**options)
-    return PipelineModel([assembler, trees.fit(assembler.transform(training))])

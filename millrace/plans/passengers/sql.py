@@ -44,7 +44,9 @@ _FILLED = ", ".join(
              ELSE avg({name}) FILTER (known AND isfinite({name}::DOUBLE)) OVER () END AS {name}"""
     for name in _SCALED[:4]
 )
-_MEAN, _DEVIATION, _LEAST, _GREATEST = (f"{name}({{0}}) FILTER (known) OVER ()" for name in ("avg", "stddev_pop", "min", "max"))
+_MEAN, _DEVIATION, _LEAST, _GREATEST = (
+    f"{name}({{0}}) FILTER (known) OVER ()" for name in ("avg", "stddev_pop", "min", "max")
+)
 
 PASSENGER_FEATURES = f"""
 WITH marked AS (SELECT *, survived IN (0, 1) AS known FROM passengers),

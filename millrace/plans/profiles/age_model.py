@@ -2,20 +2,22 @@
 
 from collections.abc import Mapping
 from dataclasses import astuple, dataclass
+from functools import partial
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import cached, concurrently, local_table, materialize, task_count
+from millrace.execution import concurrently, local_table, materialize
 from millrace.functions.columns import flag, overall
 from millrace.functions.numbers import band
-from millrace.functions.sampling import fold_number, is_held_out
+from millrace.functions.sampling import fold_number, is_drawn
 from millrace.functions.text import markup_free_tokens
+from millrace.ml.bayes import smoothing_accuracies
 from millrace.ml.features import Scale, fit_scales
 from millrace.ml.metrics import accuracy, not_negative
-from millrace.ml.tuning import FOLDS, cross_validate, draw_settings, mllib_scorer
+from millrace.ml.tuning import FOLDS, cross_validate, draw_settings
 from millrace.operators.terms import Vocabulary, fit_vocabulary
 from millrace.plans.profiles.assembly import INTERESTS, profile_assembly
 from millrace.sources.tables import save_table
@@ -66,41 +68,52 @@ class ProfileEncoder:
         return cls(dict(zip(TEXTS, vocabularies, strict=True)), scales)
 
 
-def profile_age_band_model(spark: SparkSession, data_dir: str, output: str | None = None, trials: int = 10) -> DataFrame:
+def profile_age_band_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, trials: int = 10
+) -> DataFrame:
     """Tune and save a naive Bayes model of age bands, and predict every profile with the reloaded model."""
     output = output or job_folder(spark, "profile_age_band_model", data_dir)
     examples = _examples(profile_assembly(spark, data_dir, output))
     training = save_table(examples.where(~F.col("held_out")), f"{output}/training_set")
     held_out = save_table(examples.where("held_out"), f"{output}/held_out_set")
 
-    encoder = ProfileEncoder.fit(training)
-    encoder.save(spark, f"{output}/encoder")
-    features = save_table(encoder.transform(training), f"{output}/training_features")
-    folded = features.withColumn("fold", fold_number("user_id", folds=FOLDS))
-    with cached(folded.repartition(task_count(spark, folded.count(), 20_000))) as kept:
-        scorer = mllib_scorer(kept, _fit_bayes, accuracy("age_band", "prediction"))
-        scores = cross_validate(scorer, draw_settings(SMOOTHINGS, trials))
-        smoothing = max(scores, key=scores.get)
-        _fit_bayes(smoothing, kept).write().overwrite().save(f"{output}/model")
-
+    ProfileEncoder.fit(training).save(spark, f"{output}/encoder")
     everyone = ProfileEncoder.load(spark, f"{output}/encoder").transform(training.union(held_out))
-    predicted = NaiveBayesModel.load(f"{output}/model").transform(everyone)
-    scored = materialize(predicted.select("user_id", "age_band", "held_out", F.col("prediction").cast("int").alias("predicted")))
+    features = save_table(everyone.where(~F.col("held_out")), f"{output}/training_features")
+
+    folded = features.withColumn("fold", fold_number("user_id", folds=FOLDS))
+    scores = cross_validate(partial(smoothing_accuracies, folded, "age_band"), draw_settings(SMOOTHINGS, trials))
+    smoothing = max(scores, key=scores.get)
+    if features.isEmpty():
+        scored = everyone.withColumn("predicted", F.lit(0))
+    else:
+        _save_model(features, smoothing, f"{output}/model")
+        scored = _predict(everyone, f"{output}/model")
+
+    scored = materialize(scored.select("user_id", "age_band", "held_out", "predicted"))
     share = overall(scored.where("held_out"), accuracy("age_band", "predicted"))
     return scored.withColumns({"smoothing": F.lit(smoothing), "accuracy": share})
 
 
+def _save_model(training: DataFrame, smoothing: float, folder: str) -> None:
+    NaiveBayes(labelCol="age_band", smoothing=smoothing).fit(training).write().overwrite().save(f"{folder}/bayes")
+    # MLlib predicts a position among the bands that it has seen, so those belong to the model.
+    save_table(training.select("age_band").distinct(), f"{folder}/bands")
+
+
+def _predict(profiles: DataFrame, folder: str) -> DataFrame:
+    bands = overall(profiles.sparkSession.read.parquet(f"{folder}/bands"), F.sort_array(F.collect_list("age_band")))
+    scored = NaiveBayesModel.load(f"{folder}/bayes").transform(profiles)
+    return scored.withColumn("predicted", F.get(bands, F.col("prediction").cast("int")))
+
+
 def _examples(profiles: DataFrame) -> DataFrame:
     return profiles.select(
         "user_id",
         band("age", AGE_EDGES).alias("age_band"),
-        is_held_out("user_id", share=HELD_OUT_SHARE).alias("held_out"),
+        is_drawn("user_id", share=HELD_OUT_SHARE).alias("held_out"),
         *(markup_free_tokens(text).alias(text) for text in TEXTS),
         F.zeroifnull("sex").alias("sex"),
         flag(F.col("university").isNotNull()).alias("has_university"),
         *(F.coalesce(answer, F.lit(-1)).alias(answer) for answer in ANSWERS),
     ).where(F.col("age_band").isNotNull())
-
-
-def _fit_bayes(smoothing: float, training: DataFrame) -> NaiveBayesModel:
-    return NaiveBayes(labelCol="age_band", smoothing=smoothing).fit(training)

@@ -1,18 +1,18 @@
 """Classifiers that tell a question's programming language from its title and body."""
 
 import logging
+from collections import defaultdict
 from typing import Literal, NamedTuple, get_args
 
-from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import cached, local_table, materialize, task_count
-from millrace.functions.sampling import SEED, fold_number, is_held_out
+from millrace.functions.sampling import SEED, fold_number, is_drawn
 from millrace.ml.features import class_label
 from millrace.ml.metrics import accuracy
-from millrace.ml.tuning import FOLDS, cross_validate, grid, mllib_scorer
+from millrace.ml.tuning import FOLDS, cross_validate, grid, mllib_scorer, untrained
 from millrace.plans.questions.dataset import LANGUAGES, bags_of_words, labelled_tokens, write_dataset
 from millrace.sources.tables import read_table
 from millrace.workspace import job_folder
@@ -41,7 +41,9 @@ def classify_questions(
         raise ValueError(f"Unknown model type {model_type!r}; choose one of {', '.join(get_args(ModelType))}.")
     bags = _prepared_questions(spark, data_dir, output or job_folder(spark, "classify_questions", data_dir))
     with cached(_training_rows(bags)) as training:
-        if model_type == "forest":
+        if training.isEmpty():
+            model = untrained()
+        elif model_type == "forest":
             model = RandomForestClassifier(numTrees=100, maxDepth=8, maxBins=4, seed=SEED).fit(training)
         else:
             scores = _logistic_scores(training)
@@ -55,11 +57,13 @@ def classify_questions(
 
 def question_language_logistic_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-validate every setting of the logistic language classifier, and test the best on held-out questions."""
-    bags = _prepared_questions(spark, data_dir, output or job_folder(spark, "question_language_logistic_search", data_dir))
+    bags = _prepared_questions(
+        spark, data_dir, output or job_folder(spark, "question_language_logistic_search", data_dir)
+    )
     with cached(_training_rows(bags)) as training:
         scores = _logistic_scores(training)
         best = max(scores, key=scores.get)
-        model = _fit_logistic(best, training)
+        model = untrained() if training.isEmpty() else _fit_logistic(best, training)
     share = model.transform(bags.where("held_out")).agg(accuracy("label", "prediction")).first()[0]
     return local_table(
         spark,
@@ -70,7 +74,7 @@ def question_language_logistic_search(spark: SparkSession, data_dir: str, output
 
 def _prepared_questions(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     questions = labelled_tokens(read_table(spark, data_dir, "questions"))
-    questions = questions.withColumn("held_out", is_held_out("question_id", share=HELD_OUT_SHARE))
+    questions = questions.withColumn("held_out", is_drawn("question_id", share=HELD_OUT_SHARE))
     bags, vocabulary = bags_of_words(questions, questions.where(~F.col("held_out")))
     write_dataset(bags, vocabulary, output)
     return bags
@@ -78,18 +82,39 @@ def _prepared_questions(spark: SparkSession, data_dir: str, output: str) -> Data
 
 def _training_rows(bags: DataFrame) -> DataFrame:
     fold = fold_number("question_id", folds=FOLDS)
-    training = bags.where(~F.col("held_out")).select("features", class_label("label", len(LANGUAGES)), fold.alias("fold"))
+    training = bags.where(~F.col("held_out")).select(
+        "features", class_label("label", len(LANGUAGES)), fold.alias("fold")
+    )
     return training.repartition(task_count(bags.sparkSession, training.count(), 5000))
 
 
-def _fit_logistic(setting: LogisticSetting, training: DataFrame) -> Transformer:
+def _fit_logistic(setting: LogisticSetting, training: DataFrame) -> LogisticRegressionModel:
     return LogisticRegression(
         family="multinomial", maxIter=setting.max_passes, regParam=setting.strength, elasticNetParam=setting.l1_share
     ).fit(training)
 
 
 def _logistic_scores(training: DataFrame) -> dict[LogisticSetting, float]:
-    # Without a penalty its mix makes no difference, so such settings share their fits.
-    fitted_as = {own: own if own.strength else own._replace(l1_share=0.0) for own in grid(LogisticSetting, **LOGISTIC_GRID)}
-    scores = cross_validate(mllib_scorer(training, _fit_logistic, accuracy("label", "prediction")), list(fitted_as.values()))
-    return {setting: scores[same] for setting, same in fitted_as.items()}
+    """Cross-validate the grid. Settings that must give the same model share their fits."""
+    passes_used = defaultdict(list)
+
+    def fit(setting: LogisticSetting, rows: DataFrame) -> LogisticRegressionModel:
+        model = _fit_logistic(setting, rows)
+        passes_used[setting].append(model.summary.totalIterations)
+        return model
+
+    def longest(setting: LogisticSetting) -> LogisticSetting:
+        # Without a penalty, its mix makes no difference.
+        l1_share = setting.l1_share if setting.strength else 0.0
+        return LogisticSetting(max(LOGISTIC_GRID["max_passes"]), setting.strength, l1_share)
+
+    def fitted_as(setting: LogisticSetting) -> LogisticSetting:
+        # A limit on passes that no fold reaches makes none either.
+        reached = setting.max_passes <= max(passes_used[longest(setting)], default=0)
+        return longest(setting)._replace(max_passes=setting.max_passes) if reached else longest(setting)
+
+    scorer = mllib_scorer(training, fit, accuracy("label", "prediction"))
+    settings = grid(LogisticSetting, **LOGISTIC_GRID)
+    scores = cross_validate(scorer, [longest(setting) for setting in settings])
+    scores |= cross_validate(scorer, [own for own in map(fitted_as, settings) if own not in scores])
+    return {setting: scores[fitted_as(setting)] for setting in settings}

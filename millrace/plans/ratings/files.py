@@ -34,7 +34,9 @@ class RatingFiles:
 
     def users(self) -> DataFrame:
         """One row per user."""
-        return self._one_per_key(USERS).withColumns({name: _digits(name, 9).cast("int") for name in ("age", "occupation")})
+        return self._one_per_key(USERS).withColumns(
+            {name: _digits(name, 9).cast("int") for name in ("age", "occupation")}
+        )
 
     def movies(self) -> DataFrame:
         """One row per movie."""
@@ -100,7 +102,9 @@ def _is_well_formed(file: str) -> Column:
 
 def _split(lines: DataFrame, file: str) -> DataFrame:
     fields = F.split("line_text", SEPARATOR)
-    return lines.select("line_text", *(F.get(fields, position).alias(name) for position, name in enumerate(FIELDS[file])))
+    return lines.select(
+        "line_text", *(F.get(fields, position).alias(name) for position, name in enumerate(FIELDS[file]))
+    )
 
 
 def _digits(text: str, most: int) -> Column:

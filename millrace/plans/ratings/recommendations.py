@@ -32,7 +32,9 @@ def rating_model_search(
 
     def errors(setting: tuple[int, float]) -> Row:
         predicted = fit_factors(biases, STAR_SCALE, *setting).predict(ratings.withColumn("split", F.col("fold")))
-        folds = predicted.groupBy("fold").agg(rmse("rating", "prediction").alias("rmse"), mae("rating", "prediction").alias("mae"))
+        folds = predicted.groupBy("fold").agg(
+            rmse("rating", "prediction").alias("rmse"), mae("rating", "prediction").alias("mae")
+        )
         return folds.agg(F.avg("rmse").alias("rmse"), F.avg("mae")).first()
 
     settings = list(product(passes, regularisations))
@@ -42,7 +44,8 @@ def rating_model_search(
     return local_table(
         spark,
         [(*setting, *scores[setting], setting == best, *summary) for setting in settings],
-        "passes int, regularisation double, rmse double, mae double, is_best boolean, rating_count bigint, stars_std double",
+        "passes int, regularisation double, rmse double, mae double, is_best boolean, "
+        "rating_count bigint, stars_std double",
     )
 
 

@@ -20,7 +20,9 @@ FEW_RATINGS = 10
 def rater_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell generous raters from strict ones, and flag those who give only very high or very low ratings."""
     ratings = RatingFiles.of(spark, data_dir).ratings()
-    raters = materialize(ratings.groupBy("user_id").agg(F.count("*").alias("rating_count"), F.sum("stars").alias("stars")))
+    raters = materialize(
+        ratings.groupBy("user_id").agg(F.count("*").alias("rating_count"), F.sum("stars").alias("stars"))
+    )
     mean = F.col("mean_stars")
     return raters.select(
         "user_id",

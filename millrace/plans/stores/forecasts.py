@@ -63,11 +63,14 @@ def walk_forward(
     training = (
         cells.where(~F.col("held_out"))
         .groupBy("split")
-        .agg(F.sum("weight").alias("train_rows"), (F.sum(F.col("weight") * F.col("label")) / F.sum("weight")).alias("mean"))
+        .agg(
+            F.sum("weight").alias("train_rows"),
+            (F.sum(F.col("weight") * F.col("label")) / F.sum("weight")).alias("mean"),
+        )
     )
     return (
         held_out_predictions(cells, features, models)
-        .join(training, "split")
+        .join(F.broadcast(training), "split")
         .groupBy("model", test_date.alias("sales_date"), "train_rows")
         .agg(
             F.sum("weight").alias("test_rows"),
@@ -89,8 +92,11 @@ def store_sales_forecast(
         .fillna(-1.0, list(DAY_LAGS))
         .withColumns({"split": F.lit(0), "held_out": F.col("label").isNull(), "weight": F.lit(1)})
     )
-    predicted = held_out_predictions(materialize(cells), [*features, *DAY_LAGS], {"forest": random_forest(trees, max_depth, "0.5")})
-    forecast = predicted.select(*STORE_DAY, "forecast_id", not_negative(F.expm1("prediction")).alias("predicted_turnover"))
+    forest = random_forest(trees, max_depth, features_per_split="0.5").setSubsamplingRate(0.25)
+    predicted = held_out_predictions(materialize(cells), [*features, *DAY_LAGS], {"forest": forest})
+    forecast = predicted.select(
+        *STORE_DAY, "forecast_id", not_negative(F.expm1("prediction")).alias("predicted_turnover")
+    )
     write_csv(forecast.select("forecast_id", "predicted_turnover"), f"{output}/forecast")
     return forecast
 

@@ -75,7 +75,9 @@ def store_naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the forecast 'same as the previous day' for every date, as a baseline for learned models."""
     scores = [F.count("*").alias("store_count"), rmsle("turnover", "last_turnover").alias("rmsle")]
     dates = materialize(store_lag_features(spark, data_dir).groupBy("sales_date").agg(*scores))
-    summary = F.struct(F.min("rmsle").alias("min_rmsle"), F.max("rmsle").alias("max_rmsle"), F.avg("rmsle").alias("mean_rmsle"))
+    summary = F.struct(
+        F.min("rmsle").alias("min_rmsle"), F.max("rmsle").alias("max_rmsle"), F.avg("rmsle").alias("mean_rmsle")
+    )
     return dates.withColumn("summary", overall(dates, summary)).select(*dates.columns, "summary.*")
 
 
@@ -103,7 +105,9 @@ def store_turnover_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot numbers for daily turnover by weekday, promotion, school holiday and opening."""
     history = store_days(spark, data_dir, *BOX_FACTORS).where(is_history())
     counts_zeros = F.col("factor").isin([factor for factor, zeros in BOX_FACTORS.items() if zeros])
-    days = history.unpivot("turnover", list(BOX_FACTORS), "factor", "factor_value").where(counts_zeros | (F.col("turnover") > 0))
+    days = history.unpivot("turnover", list(BOX_FACTORS), "factor", "factor_value").where(
+        counts_zeros | (F.col("turnover") > 0)
+    )
     return box_stats(days, ["factor", "factor_value"], "turnover").withColumnRenamed("count", "day_count")
 
 
@@ -126,7 +130,9 @@ def store_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min(history_date).alias("first_date"),
             F.max(history_date).alias("last_date"),
         )
-        .withColumns({"missing_days": F.datediff("last_date", "first_date") + 1 - F.col("history_days"), "coverage": coverage})
+        .withColumns(
+            {"missing_days": F.datediff("last_date", "first_date") + 1 - F.col("history_days"), "coverage": coverage}
+        )
     )
 
 

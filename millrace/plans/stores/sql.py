@@ -28,7 +28,8 @@ WITH RECURSIVE series AS MATERIALIZED (
     FROM (
         SELECT store_id, sales_date, NULL AS forecast_id, last_turnover, last_diff FROM ({STORE_LAG_FEATURES})
         UNION ALL
-        SELECT store_id, sales_date, forecast_id, NULL, NULL FROM ({DAYS}) WHERE NOT is_history AND forecast_id IS NOT NULL
+        SELECT store_id, sales_date, forecast_id, NULL, NULL
+        FROM ({DAYS}) WHERE NOT is_history AND forecast_id IS NOT NULL
     )
 ),
 walk(store_id, step, turnovers, diffs) AS (

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.execution import local_table, materialize
-from millrace.ml.clustering import nearest_centre
 from millrace.ml.features import fit_scales, scaled
 from millrace.ml.mean_shift import fit_modes
 from millrace.ml.mixture import fit_mixture
 from millrace.operators.density import density_clusters, lattice_neighbours, plane_neighbours
+from millrace.operators.kmeans import nearest_centre
 from millrace.operators.ordering import in_order, numbered
 from millrace.plans.telemetry.pings import usable_pings
 
@@ -28,7 +28,9 @@ def stop_positions(pings: DataFrame) -> DataFrame:
 def stop_density_clusters(spark: SparkSession, data_dir: str, radius: int = 15, min_neighbours: int = 7) -> DataFrame:
     """Find the places where vehicles stop by density clustering; clusters count from 1, and noise is 0."""
     positions = stop_positions(usable_pings(spark, data_dir))
-    labelled = materialize(density_clusters(positions, lattice_neighbours(positions, radius), [radius], [min_neighbours]))
+    labelled = materialize(
+        density_clusters(positions, lattice_neighbours(positions, radius), [radius], [min_neighbours])
+    )
     numbers = numbered(labelled.select("cluster").dropna().distinct(), ["cluster"], "cluster_no")
     return labelled.join(numbers, "cluster", "left").select(
         F.col("x").cast("int").alias("lat_e5"),

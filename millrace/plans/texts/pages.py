@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from millrace.execution import spread
 from millrace.functions.text import link_handle, markup_free_tokens, without
@@ -14,15 +13,14 @@ from millrace.sources.tables import read_table
 STOP_WORDS = "the and der die und http https www com".split()
 
 
-def page_tokens(pages: DataFrame) -> DataFrame:
-    """Give each `page_id` its `tokens`, without markup, digits, short words and stop words."""
-    tokens = without(markup_free_tokens("html"), STOP_WORDS)
-    return spread(pages.select("page_id", "html")).select("page_id", tokens.alias("tokens"))
+def page_tokens() -> Column:
+    """The tokens of a page's `html`, without markup, digits, short words and stop words."""
+    return without(markup_free_tokens("html"), STOP_WORDS)
 
 
 def page_lemmas(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Count each page's lemmas under a `dictionary` of `form` and `lemma`."""
-    return lemma_counts(page_tokens(pages), "page_id", F.col("tokens"), dictionary)
+    return lemma_counts(spread(pages.select("page_id", "html")), "page_id", page_tokens(), dictionary)
 
 
 def count_page_lemmas(spark: SparkSession, data_dir: str, dictionary_table: str) -> DataFrame:
@@ -35,4 +33,6 @@ def profile_link_handles(
 ) -> DataFrame:
     """Check that each page's link points to an accepted site, and extract the account handle from it."""
     handle = link_handle("url", domains)
-    return read_table(spark, data_dir, "pages").select("page_id", handle.isNotNull().alias("accepted"), handle.alias("handle"))
+    return read_table(spark, data_dir, "pages").select(
+        "page_id", handle.isNotNull().alias("accepted"), handle.alias("handle")
+    )

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.arrays import array_mean, is_finite_vector, linear_map, nonzero_positions, peak_position, zero_at
+from millrace.functions.arrays import (
+    array_mean,
+    is_finite_vector,
+    linear_map,
+    nonzero_positions,
+    peak_position,
+    zero_at,
+)
 from millrace.operators.neighbours import symmetric_graph
 from millrace.sources.tables import read_table
 
@@ -16,10 +23,10 @@ SHEAR = ((0.6, -0.6), (-0.4, 0.8))
 def vector_row_features(spark: SparkSession, data_dir: str, dimensions: int = DIMENSIONS) -> DataFrame:
     """Derive summaries, rearrangements and a small linear map from each vector."""
     vector = F.col("vector")
-    mapped_x, mapped_y = linear_map([vector[0], vector[1]], SHEAR)
+    mapped_x, mapped_y = linear_map(["x", "y"], SHEAR)
     return (
         _vectors(spark, data_dir, dimensions)
-        .withColumn("peak_position", peak_position(vector))
+        .withColumns({"x": vector[0], "y": vector[1], "peak_position": peak_position(vector)})
         .select(
             F.col("id").alias("vec_id"),
             array_mean(vector).alias("mean_value"),
@@ -33,7 +40,9 @@ def vector_row_features(spark: SparkSession, data_dir: str, dimensions: int = DI
     )
 
 
-def neighbour_graph(spark: SparkSession, data_dir: str, neighbours: int = 10, dimensions: int = DIMENSIONS) -> DataFrame:
+def neighbour_graph(
+    spark: SparkSession, data_dir: str, neighbours: int = 10, dimensions: int = DIMENSIONS
+) -> DataFrame:
     """Build the exact, symmetric nearest-neighbour graph of the vectors."""
     return symmetric_graph(_vectors(spark, data_dir, dimensions), neighbours)
 

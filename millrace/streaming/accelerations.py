@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.execution import materialize
 from millrace.functions.numbers import is_finite
+from millrace.operators.joins import join_lookup
 from millrace.operators.ordering import in_order
 from millrace.plans.telemetry.motion import change_per_second, metres_per_second
 from millrace.plans.telemetry.pings import PING_SCHEMA, VEHICLE, usable
@@ -21,7 +22,9 @@ PING_KEY = (*VEHICLE, "ntm")
 ACCELERATION_SCHEMA = "opid bigint, oid bigint, ntm bigint, tm bigint, spd double, accel double"
 
 
-def update_accelerations(spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None) -> DataFrame:
+def update_accelerations(
+    spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Put newly arrived pings in their place in time, and correct the stored rows that follow them.
 
     Of pings measured at the same moment, the one received last wins, then the faster.
@@ -30,28 +33,28 @@ def update_accelerations(spark: SparkSession, incoming: str, output: str, files_
 
     def upsert_batch(pings: DataFrame, batch: int) -> None:
         arrived = usable(pings).where(F.col("ntm").isNotNull() & is_finite("spd")).select(*PING_KEY, "tm", "spd")
-        spans = materialize(arrived.groupBy(*VEHICLE).agg(F.min("ntm").alias("first"), F.max("ntm").alias("last")))
-        table.upsert(_changes(arrived, table.read(batch, partial(_around, spans)), spans), batch)
+        table.upsert(_changes(arrived, table.read(batch, partial(_around, arrived))), batch)
 
     process_arrivals(spark, incoming, PING_SCHEMA, output, upsert_batch, files_per_batch)
     return table.read().drop("tm")
 
 
-def _around(spans: DataFrame, stored: DataFrame) -> DataFrame:
+def _around(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Keep the stored rows within each vehicle's span of new pings, and one more on either side."""
-    time, first, last = F.col("ntm"), F.col("first"), F.col("last")
+    spans = materialize(arrived.groupBy(*VEHICLE).agg(F.min("ntm").alias("first"), F.max("ntm").alias("last")))
+    vehicles = spans.count()
     limits = (
-        stored.join(spans, list(VEHICLE))
+        join_lookup(stored, spans, VEHICLE, vehicles)
         .groupBy(*VEHICLE)
         .agg(
-            F.coalesce(F.max(F.when(time < first, time)), F.min(first)).alias("start"),
-            F.coalesce(F.min(F.when(time > last, time)), F.max(last)).alias("stop"),
+            F.expr("nvl(max(ntm) FILTER (WHERE ntm < first), min(first)) AS start"),
+            F.expr("nvl(min(ntm) FILTER (WHERE ntm > last), max(last)) AS stop"),
         )
     )
-    return stored.join(limits, list(VEHICLE)).where(time.between(F.col("start"), F.col("stop"))).drop("start", "stop")
+    return join_lookup(stored, limits, VEHICLE, vehicles).where("ntm BETWEEN start AND stop").drop("start", "stop")
 
 
-def _changes(arrived: DataFrame, stored: DataFrame, spans: DataFrame) -> DataFrame:
+def _changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Merge new and stored pings, and return the rows whose values differ from the stored ones."""
     values = F.struct("tm", "spd", "accel")
     merged = materialize(
@@ -61,9 +64,7 @@ def _changes(arrived: DataFrame, stored: DataFrame, spans: DataFrame) -> DataFra
         .agg(F.max(F.struct("tm", "spd")).alias("winner"), F.max("stored").alias("stored"))
         .select(*PING_KEY, "winner.*", "stored", metres_per_second(F.col("winner.spd")).alias("v"))
     )
-    return (
-        in_order(merged, VEHICLE, ["ntm"], previous=["ntm", "v"])
-        .withColumn("accel", change_per_second("v"))
-        .join(spans, list(VEHICLE))
-        .where((F.col("ntm") >= F.col("first")) & ~values.eqNullSafe(F.col("stored")))
-    )
+    # A vehicle's first row here has no new ping before it, so its stored acceleration still holds.
+    accel = F.coalesce(change_per_second("v"), "stored.accel")
+    walked = in_order(merged, VEHICLE, ["ntm"], previous=["ntm", "v"]).withColumn("accel", accel)
+    return walked.where(~values.eqNullSafe(F.col("stored")))

@@ -13,7 +13,9 @@ CLICK_SCHEMA = f"{DUMP_SCHEMA}, dump_month string"
 TOTALS_SCHEMA = "referrer string, page_title string, total_clicks bigint, row_count bigint, last_month string"
 
 
-def update_click_totals(spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None) -> DataFrame:
+def update_click_totals(
+    spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Add newly arrived click rows to the stored totals per pair, over all months and link types."""
     totals = KeyedTable(spark, f"{output}/click_totals", TOTALS_SCHEMA, PAIR)
 

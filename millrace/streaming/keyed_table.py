@@ -37,13 +37,16 @@ class KeyedTable:
             return local_table(self.spark, [], self.schema)
         snapshot = max(batches) - max(batches) % self.snapshot_every
         paths = [f"{self.folder}/batch={batch}" for batch in batches if batch >= snapshot]
-        versions = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder).parquet(*paths)
+        versions = (
+            self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder).parquet(*paths)
+        )
         versions = narrow(versions) if narrow else versions
         return (latest_per_key(versions, self.key, ["batch"]) if len(paths) > 1 else versions).select(*self._columns())
 
     def lookup(self, keys: DataFrame, before: int) -> DataFrame:
         """Return the rows that the given keys had before a batch."""
-        return self.read(before, lambda versions: versions.join(keys.select(*self.key), list(self.key), "left_semi"))
+        wanted = keys.select(*self.key).distinct()
+        return self.read(before, lambda versions: versions.join(wanted, list(self.key), "left_semi"))
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Store a batch's new and changed rows, one per key. Batches count from 0, and none may be left out."""

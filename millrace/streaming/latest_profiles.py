@@ -13,13 +13,17 @@ KEPT_FIELDS = "first_name string, last_name string, sex int, followers_count big
 PROFILE_SCHEMA = f"user_id string, saved_at timestamp_ntz, file_path string, {KEPT_FIELDS}, times_seen bigint"
 
 
-def update_latest_profiles(spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None) -> DataFrame:
+def update_latest_profiles(
+    spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Upsert the users of newly arrived crawler files; an older file that comes late overwrites nothing."""
     profiles = KeyedTable(spark, f"{output}/latest_profiles", PROFILE_SCHEMA, ["user_id"])
 
     def upsert_batch(files: DataFrame, batch: int) -> None:
         records = keyed_records(files.where(lies_in("profiles/info", ".json")), "file_bytes", "user_id")
-        records = readable(records.withColumn("record", F.from_json("record", KEPT_FIELDS)), f"{output}/reports/{batch}")
+        records = readable(
+            records.withColumn("record", F.from_json("record", KEPT_FIELDS)), f"{output}/reports/{batch}"
+        )
         arrived = records.select("user_id", "saved_at", "file_path", "record.*", F.lit(1).alias("times_seen"))
         both = profiles.lookup(arrived, batch).unionByName(arrived)
         latest = F.max(F.struct(*both.drop("user_id", "times_seen").columns))

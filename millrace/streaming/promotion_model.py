@@ -11,7 +11,9 @@ from millrace.streaming.arrivals import process_arrivals
 from millrace.streaming.keyed_table import KeyedTable
 
 DAY_SCHEMA = "store_id bigint, sales_date date, turnover double, customers int, promo int"
-STEP_SCHEMA = "month_start date, row_count bigint, intercept double, w_turnover double, w_customers double, mean_loss double"
+STEP_SCHEMA = (
+    "month_start date, row_count bigint, intercept double, w_turnover double, w_customers double, mean_loss double"
+)
 
 # Features are divided by fixed units, since statistics would shift from month to month.
 FEATURE_UNITS = {"turnover": 10_000, "customers": 1000}
@@ -41,6 +43,10 @@ def update_promotion_model(spark: SparkSession, incoming: str, output: str, rate
 
 
 def _examples(days: DataFrame) -> DataFrame:
-    trading = days.where(F.col("promo").isin(0, 1) & (F.col("turnover") > 0) & is_finite("turnover") & (F.col("customers") > 0))
+    trading = days.where(
+        F.col("promo").isin(0, 1) & (F.col("turnover") > 0) & is_finite("turnover") & (F.col("customers") > 0)
+    )
     features = ((F.col(name) / unit).alias(name) for name, unit in FEATURE_UNITS.items())
-    return materialize(trading.distinct().select(F.trunc("sales_date", "month").alias("month_start"), "promo", *features))
+    return materialize(
+        trading.distinct().select(F.trunc("sales_date", "month").alias("month_start"), "promo", *features)
+    )

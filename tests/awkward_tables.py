@@ -33,7 +33,9 @@ NEVER_NULL = {
 UNIQUE_FIRST_COLUMN = {"digit_scans", "documents", "embeddings", "listings", "pages", "passengers", "questions"}
 
 ODD_NUMBERS = [math.nan, math.inf, -math.inf, 0.0, -1.5]
-ODD_TEXTS = ["", " ", " padded ", "null", "\\N", '"', '""', 'a "b", c\\', "#1", "a\tb", "a\nb", "a\r\nb", "a\rb", "É😀", "Ａ"]
+ODD_TEXTS = [
+    "", " ", " padded ", "null", "\\N", '"', '""', 'a "b", c\\', "#1", "a\tb", "a\nb", "a\r\nb", "a\rb", "É😀", "Ａ"
+]
 ODD_VALUES = {
     "births": [0, -3],
     "category_name": ["/", "a//c/d"],
@@ -51,13 +53,20 @@ ODD_VALUES = {
     "survived": [2],
     "tag_list": ["java java", "java  python", "Java", "c++"],
     "text": ["One! two two? three.\r\n four", "ЁЖ и Кот кот " * 40, " ".join(f"w{n % 90}" for n in range(400))],
-    "url": ["http://m.example.com//a/?b", "https://www.m.a.example.net/%41#x", "http://a.example.com", "http://a.example.com/b\nc"],
+    "url": [
+        "http://m.example.com//a/?b",
+        "https://www.m.a.example.net/%41#x",
+        "http://a.example.com",
+        "http://a.example.com/b\nc",
+    ],
     "year_of_release": ["2147483648", "-0.9", " 2004.7 ", "٢٠٠٤"],
 }
 
 LATER = datetime(2024, 1, 1)
 EXTRA_ROWS = {
-    "clickstream": [(None, None, None, None, "2023-11"), ("", "", "", None, "2023-12"), ("a", "b", "link", 1, "2024-01")],
+    "clickstream": [
+        (None, None, None, None, "2023-11"), ("", "", "", None, "2023-12"), ("a", "b", "link", 1, "2024-01")
+    ],
     "crawl_files": [
         ("films/empty.html", LATER, b""),
         ("profiles/age/cut.json", LATER, b'{"1000": 1.0, "1001": 2'),
@@ -66,10 +75,22 @@ EXTRA_ROWS = {
         ("profiles/extra/tail.json", LATER, b'{"1000": {"tv": "x"}} and more'),
         ("profiles/info/empty.json", LATER, b""),
         ("profiles/info/latin.json", LATER, b'{"1000": {"first_name": "\xe9"}}'),
-        ("profiles/info/late.json", LATER, b'{"1001": {"sex": 1}, "1001": {"personal": [], "verified": 1}, "1005": {}}'),
+        (
+            "profiles/info/late.json",
+            LATER,
+            b'{"1001": {"sex": 1}, "1001": {"personal": [], "verified": 1}, "1005": {}}',
+        ),
         ("profiles/posts/cut.tar.gz", LATER, bundle({"a.json": '{"1000": ["lost"]}'})[:-4]),
-        ("profiles/posts/late.tar.gz", LATER, bundle({"b.json": '{"1002": ["b", null, ""], "1006": []}', "a.json": '{"1002": ["a"]}'})),
-        ("profiles/posts/stray.tar.gz", LATER, bundle({"a.json": "[1]", "b.json": '{"1000": ["cut', "c.json": '{"1000": "text"}'})),
+        (
+            "profiles/posts/late.tar.gz",
+            LATER,
+            bundle({"b.json": '{"1002": ["b", null, ""], "1006": []}', "a.json": '{"1002": ["a"]}'}),
+        ),
+        (
+            "profiles/posts/stray.tar.gz",
+            LATER,
+            bundle({"a.json": "[1]", "b.json": '{"1000": ["cut', "c.json": '{"1000": "text"}'}),
+        ),
     ],
     "rating_lines": [
         ("users.dat", "1000::A::x::1234567890::007"),

@@ -89,7 +89,10 @@ def _bilinear(image: np.ndarray, height: int, width: int) -> np.ndarray:
 
     rows, columns = sources(image.shape[0], height), sources(image.shape[1], width)
     return np.array(
-        [[_half_up(sum(a * b * int(image[r, c]) for r, a in row for c, b in column)) for column in columns] for row in rows]
+        [
+            [_half_up(sum(a * b * int(image[r, c]) for r, a in row for c, b in column)) for column in columns]
+            for row in rows
+        ]
     )
 
 
@@ -99,7 +102,9 @@ def normalised_photo(height: int, width: int, pixels: Sequence[int]) -> list[int
 
     def separation(level: int) -> Fraction:
         dark, light = small[small <= level], small[small > level]
-        return len(dark) * len(light) * (Fraction(int(dark.sum()), len(dark)) - Fraction(int(light.sum()), len(light))) ** 2
+        return len(dark) * len(light) * (
+            Fraction(int(dark.sum()), len(dark)) - Fraction(int(light.sum()), len(light))
+        ) ** 2
 
     canvas = np.zeros((28, 28), int)
     if small.min() < small.max():

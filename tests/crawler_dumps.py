@@ -20,7 +20,9 @@ def _parse(content: bytes) -> dict:
 def _post_members(content: bytes) -> dict[str, dict]:
     try:
         with tarfile.open(fileobj=io.BytesIO(gzip.decompress(content))) as archive:
-            members = {part.name: _parse(archive.extractfile(part).read()) for part in archive if part.name.endswith(".json")}
+            members = {
+                part.name: _parse(archive.extractfile(part).read()) for part in archive if part.name.endswith(".json")
+            }
     except EOFError:
         return {}
     return {name: users for name, users in members.items() if all(isinstance(posts, list) for posts in users.values())}
@@ -28,8 +30,8 @@ def _post_members(content: bytes) -> dict[str, dict]:
 
 def records(data_dir: str, folder: str) -> Iterator[tuple]:
     """Yield file, member, user and record, oldest first."""
-    sql = f"SELECT file_path, file_bytes FROM crawl_files WHERE file_path LIKE 'profiles/{folder}/%' ORDER BY saved_at, file_path"
-    for path, content in as_tuples(run_sql(data_dir, sql)):
+    sql = f"SELECT file_path, file_bytes FROM crawl_files WHERE file_path LIKE 'profiles/{folder}/%'"
+    for path, content in as_tuples(run_sql(data_dir, f"{sql} ORDER BY saved_at, file_path")):
         members = _post_members(content) if folder == "posts" else {None: _parse(content)}
         for member in sorted(members):
             yield from ((path, member, user, record) for user, record in members[member].items())

@@ -29,7 +29,13 @@ class Projection:
 
 @pytest.mark.parametrize(
     "name",
-    ["book_orders_clean", "book_entity_summary", "best_selling_book_lines", "book_calendar_totals", "book_order_correlations"],
+    [
+        "book_orders_clean",
+        "book_entity_summary",
+        "best_selling_book_lines",
+        "book_calendar_totals",
+        "book_order_correlations",
+    ],
 )
 def test_matches_sql_in_any_time_zone(spark, data_dir, name):
     with session_setting(spark, "spark.sql.session.timeZone", "America/Los_Angeles"):
@@ -39,7 +45,9 @@ def test_matches_sql_in_any_time_zone(spark, data_dir, name):
 def test_components_match_a_singular_value_decomposition(spark, data_dir):
     own = Projection(data_dir)
     shares = own.lengths**2 / (own.lengths**2).sum()
-    expected = [(n + 1, name, own.axes[n, at], shares[n]) for n in range(7) for at, name in enumerate(segments.FEATURES)]
+    expected = [
+        (n + 1, name, own.axes[n, at], shares[n]) for n in range(7) for at, name in enumerate(segments.FEATURES)
+    ]
     assert_same_rows(segments.book_order_pca(spark, data_dir), expected, tolerance=1e-7)
 
 
@@ -55,7 +63,11 @@ def test_segments_describe_the_lines_nearest_to_their_centres(spark, data_dir, t
             members = apart.argmin(axis=0) == row.segment
             assert (row.line_count, row.all_lines) == (members.sum(), len(members))
             assert np.linalg.norm(own.points[members].mean(axis=0) - centres[row.segment]) < 0.05
-            measures = [own.lines.order_price[members].sum(), own.lines.order_price.sum(), (apart[row.segment, members] ** 2).sum()]
+            measures = [
+                own.lines.order_price[members].sum(),
+                own.lines.order_price.sum(),
+                (apart[row.segment, members] ** 2).sum(),
+            ]
             assert [row.revenue, row.all_revenue, row.inertia] == pytest.approx(measures, abs=1e-6, rel=1e-6)
         assert rows.inertia.sum() < share_of_scatter * own.scatter
     assert len(pd.read_parquet(tmp_path / "line_segments")) == 2 * len(own.lines)
@@ -70,7 +82,9 @@ def test_inertia_falls_from_the_total_scatter(spark, medium_dir):
 
 def test_title_probabilities_follow_from_the_counts(spark, data_dir):
     found = segments.book_title_segment_model(spark, data_dir).toPandas()
-    lines, probabilities = (found.pivot(index="title", columns="segment", values=v) for v in ("segment_lines", "probability"))
+    lines, probabilities = (
+        found.pivot(index="title", columns="segment", values=v) for v in ("segment_lines", "probability")
+    )
     titles = sql_frame(data_dir, sql.BOOK_ORDERS_CLEAN).book_name.fillna("")
     assert lines.sum(axis=1).to_dict() == titles.value_counts().to_dict()
 

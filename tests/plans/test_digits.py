@@ -32,9 +32,17 @@ def test_photo_files_are_normalised_exactly(spark, tmp_path):
     chance = np.random.default_rng(3)
     line, corners, lopsided = (np.full((28, 28), 255) for _ in range(3))
     line[5, 2:25] = corners[0, 0] = corners[27, 27] = lopsided[:9, :9] = lopsided[27, 27] = 0
-    images = [np.full((1, 1), 7), line, corners, lopsided, *(chance.integers(0, 256, shape) for shape in ((3, 2), (1, 40), (61, 37)))]
+    images = [
+        np.full((1, 1), 7),
+        line,
+        corners,
+        lopsided,
+        *(chance.integers(0, 256, shape) for shape in ((3, 2), (1, 40), (61, 37))),
+    ]
     rows = [(number, *image.shape, image.ravel().tolist()) for number, image in enumerate(images)]
-    write_images(spark.createDataFrame(rows, "id int, height int, width int, pixels array<int>"), "id", str(tmp_path / "in"))
+    write_images(
+        spark.createDataFrame(rows, "id int, height int, width int, pixels array<int>"), "id", str(tmp_path / "in")
+    )
     assert_same_rows(
         scans.normalise_photo_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")),
         [(f"{number}.png", brute_force.normalised_photo(*photo)) for number, *photo in rows],
@@ -45,16 +53,24 @@ def test_nine_in_ten_similar_images_are_truly_nearest(spark, data_dir):
     grids = sql_frame(data_dir, GRIDS)
     position = {scan: at for at, scan in enumerate(grids.scan_id)}
     squared = np.rint(brute_force.distances(*[np.stack(grids.pixels).astype(float)] * 2) ** 2)
-    found = scans.neighbour_search_approx(spark, data_dir).toPandas().sort_values(["scan_id", "squared_distance", "neighbour_id"])
+    found = (
+        scans.neighbour_search_approx(spark, data_dir)
+        .toPandas()
+        .sort_values(["scan_id", "squared_distance", "neighbour_id"])
+    )
     own, other = found.scan_id.map(position), found.neighbour_id.map(position)
-    assert found.place.tolist() == list(range(1, 11)) * len(grids) and not found.duplicated(["scan_id", "neighbour_id"]).any()
+    assert found.place.tolist() == list(range(1, 11)) * len(grids) and not found.duplicated(
+        ["scan_id", "neighbour_id"]
+    ).any()
     assert (own != other).all() and (found.squared_distance == squared[own, other]).all()
     assert (found.squared_distance <= np.sort(squared)[own, 10]).mean() > 0.9
 
 
 def test_both_networks_read_held_out_digits(spark, large_dir):
     scored = networks.digit_dense_classifiers(spark, large_dir).toPandas()
-    assert scored.model.value_counts().to_dict() == dict.fromkeys(("softmax", "hidden"), len(sql_frame(large_dir, GRIDS)))
+    assert scored.model.value_counts().to_dict() == dict.fromkeys(
+        ("softmax", "hidden"), len(sql_frame(large_dir, GRIDS))
+    )
     for _, rows in scored[scored.held_out].groupby("model"):
         assert rows.accuracy.unique() == pytest.approx([(rows.digit == rows.predicted).mean()])
         assert rows.accuracy.min() > 0.9
@@ -63,5 +79,7 @@ def test_both_networks_read_held_out_digits(spark, large_dir):
 def test_a_network_trained_on_grids_reads_photos(spark, large_dir):
     scored = networks.digit_photo_recognition(spark, large_dir).toPandas()
     labelled = scored[scored.digit.between(0, 9)]
-    assert (scored.labelled_photos[0], scored.error_count[0]) == (len(labelled), (labelled.digit != labelled.predicted).sum())
+    assert (scored.labelled_photos[0], scored.error_count[0]) == (
+        len(labelled), (labelled.digit != labelled.predicted).sum()
+    )
     assert scored.error_count[0] < 0.35 * len(labelled)

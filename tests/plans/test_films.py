@@ -16,7 +16,9 @@ def films_by_pattern(data_dir):
         return html.unescape(match[1]).strip() if (match := re.search(pattern, text, re.S)) else ""
 
     films = []
-    for path, content in as_tuples(run_sql(data_dir, "SELECT file_path, file_bytes FROM crawl_files WHERE file_path LIKE 'films/%'")):
+    for path, content in as_tuples(
+        run_sql(data_dir, "SELECT file_path, file_bytes FROM crawl_files WHERE file_path LIKE 'films/%'")
+    ):
         cards = re.split(r'<div class="element[ "]', content.decode("cp1251").partition("-->")[2])[1:]
         for number, card in enumerate(cards, start=1):
             captions = [*re.findall(r'<span class="gray">(.*?)</span>', card, re.S), "", "", ""]
@@ -24,7 +26,14 @@ def films_by_pattern(data_dir):
             year, score = find(r'"year">\D*(\d+)', card), find(r"""title=["']([^"']*)""", card)
             actors = [html.unescape(name).strip() for name in re.findall(r">([^<]*)</a>", captions[2]) if name != "..."]
             films.append(
-                (path, number, find(r'"name"><a[^>]*>([^<]*)', card), title, int(year) if year else None, int(minutes or 0))
+                (
+                    path,
+                    number,
+                    find(r'"name"><a[^>]*>([^<]*)', card),
+                    title,
+                    int(year) if year else None,
+                    int(minutes or 0),
+                )
                 + (find(r'"director">[^<]*<a[^>]*>([^<]*)', card), actors)
                 + (float(score.partition(" ")[0] or 0), int(re.sub(r"\D", "", score.partition("(")[2]) or 0))
             )
@@ -65,7 +74,8 @@ def test_untidy_markup(spark, tmp_path):
       <div class="element"><p class="name"><a> Кот &amp; <b>пёс</b> </a><a>other</a><span class=year>с 2011–2013</span>
         <span class=gray>Up, 2 мин, Down, 95 мин</span></i><span class=gray><i class=director><a>Режиссёр</a></span>
         <span class=gray><a>А</a><a>...</a></span><div title="7.5 (1&nbsp;234 567)" class="rating"></div></div>
-      <div class="element_pager"></div><div class="element"><span class="gray">80 мин</span></div><div class="element"></div>
+      <div class="element_pager"></div><div class="element"><span class="gray">80 мин</span></div>
+      <div class="element"></div>
     </div><div class="element"><p class="name"><a>advert</a></p></div>"""
     (tmp_path / "pages").mkdir()
     (tmp_path / "pages/1.html").write_bytes(page.encode("cp1251"))

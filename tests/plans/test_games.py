@@ -7,7 +7,10 @@ from tests.support import assert_matches_sql, assert_same_rows, part_files, phys
 
 
 def raw_rows(spark, *rows):
-    records = [[dict(game_name=name, platform="P", year_of_release=year, eu_sales="1").get(c) for c in RAW_COLUMNS] for name, year in rows]
+    records = [
+        [dict(game_name=name, platform="P", year_of_release=year, eu_sales="1").get(c) for c in RAW_COLUMNS]
+        for name, year in rows
+    ]
     return spark.createDataFrame(records, ", ".join(f"{name} string" for name in RAW_COLUMNS))
 
 

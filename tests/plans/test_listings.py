@@ -1,14 +1,15 @@
 import numpy as np
 import pytest
 
-from millrace.functions.sampling import is_held_out
+from millrace.functions.sampling import is_drawn
 from millrace.plans.listings import models, prices, sql
 from millrace.sources.tables import read_table
 from tests.support import assert_matches_sql, sql_frame, written_csv
 
 
 @pytest.mark.parametrize(
-    "name", ["listing_category_prices", "listing_leaders", "brand_price_tiers", "listing_features", "listing_price_density"]
+    "name",
+    ["listing_category_prices", "listing_leaders", "brand_price_tiers", "listing_features", "listing_price_density"],
 )
 def test_matches_sql(spark, data_dir, name):
     assert_matches_sql(getattr(prices, name)(spark, data_dir), data_dir, getattr(sql, name.upper()))
@@ -23,22 +24,30 @@ def test_forest_prices_every_listing(spark, data_dir, tmp_path):
     errors = np.log1p(held_out.price.to_numpy()) - np.log1p(held_out.predicted_price.to_numpy())
     assert scored.rmsle.unique() == pytest.approx([np.sqrt((errors**2).mean())])
     assert scored.price.count() < 1000 or scored.rmsle[0] < 0.85 * np.log1p(scored.price).std()
-    assert sorted(written_csv(tmp_path / "suggested_prices").listing_id) == sorted(scored[scored.price.isna()].listing_id)
+    assert sorted(written_csv(tmp_path / "suggested_prices").listing_id) == sorted(
+        scored[scored.price.isna()].listing_id
+    )
 
 
 def test_models_beat_the_mean_whose_errors_are_those_of_the_rows(spark, medium_dir):
     errors = models.listing_price_model_comparison(spark, medium_dir).toPandas().set_index("model")
     priced = read_table(spark, medium_dir, "listings").where(prices.is_priced())
-    rows = priced.select("price", is_held_out("listing_id", share=models.HELD_OUT_SHARE).alias("held_out")).toPandas()
+    rows = priced.select("price", is_drawn("listing_id", share=models.HELD_OUT_SHARE).alias("held_out")).toPandas()
     mean, actual = rows.price[~rows.held_out].mean(), rows.price[rows.held_out]
-    expected = [len(rows), np.sqrt(((actual - mean) ** 2).mean()), np.sqrt(((np.log1p(actual) - np.log1p(mean)) ** 2).mean())]
+    expected = [
+        len(rows), np.sqrt(((actual - mean) ** 2).mean()), np.sqrt(((np.log1p(actual) - np.log1p(mean)) ** 2).mean())
+    ]
     assert len(errors) == 9 and errors.loc["mean"].tolist() == pytest.approx(expected)
     assert errors.rmsle.min() < 0.85 * errors.rmsle["mean"]
 
 
 def test_boosting_search_finds_a_useful_setting(spark, large_dir, tmp_path):
     trials = models.listing_price_boosting_search(spark, large_dir, str(tmp_path)).toPandas()
-    assert trials.trial.tolist() == list(range(1, 11)) and not trials.duplicated(["max_depth", "rounds", "learning_rate"]).any()
+    assert trials.trial.tolist() == list(range(1, 11)) and not trials.duplicated(
+        ["max_depth", "rounds", "learning_rate"]
+    ).any()
     assert trials.cv_mse[trials.is_best].tolist() == [trials.cv_mse.min()]
     assert trials.cv_mse.min() < 0.85 * trials.price_variance[0]
-    assert len(written_csv(tmp_path / "suggested_prices")) + trials.priced_count[0] == len(sql_frame(large_dir, "FROM listings"))
+    assert len(written_csv(tmp_path / "suggested_prices")) + trials.priced_count[0] == len(
+        sql_frame(large_dir, "FROM listings")
+    )

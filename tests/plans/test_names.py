@@ -4,19 +4,30 @@ from millrace.plans.names import jobs, sql
 from tests.support import assert_matches_sql, assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["top_name_trends", "name_period_leaders", "name_diversity", "name_letter_distribution"])
+@pytest.mark.parametrize(
+    "name", ["top_name_trends", "name_period_leaders", "name_diversity", "name_letter_distribution"]
+)
 def test_matches_sql(spark, data_dir, name):
     assert_matches_sql(getattr(jobs, name)(spark, data_dir), data_dir, getattr(sql, name.upper()))
 
 
 def test_exactly_half_of_the_births_is_enough(spark, table_dir):
     years = {"1900": [5, 3, 2], "1901": [1, 1, 1, 1, 1]}
-    rows = [{"file_name": year, "first_name": f"n{n}", "births": births} for year in years for n, births in enumerate(years[year])]
+    rows = [
+        {"file_name": year, "first_name": f"n{n}", "births": births}
+        for year in years
+        for n, births in enumerate(years[year])
+    ]
     assert_same_rows(jobs.name_diversity(spark, table_dir("birth_names", rows)), [(1900, 10, 3, 1), (1901, 5, 5, 3)])
 
 
 def test_the_year_comes_from_the_file_name(spark, tmp_path):
-    files = {"y1950.txt": "Ann,F,3\nBo,M,4\nCy,,1\n,F,9\n", "1950_2.txt": "Ann,F,2\r\n", "y1951.txt": "Bo,M,1", "y19510.txt": "Bo,M,1"}
+    files = {
+        "y1950.txt": "Ann,F,3\nBo,M,4\nCy,,1\n,F,9\n",
+        "1950_2.txt": "Ann,F,2\r\n",
+        "y1951.txt": "Bo,M,1",
+        "y19510.txt": "Bo,M,1",
+    }
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
     assert_same_rows(jobs.total_name_files(spark, str(tmp_path)), [(1950, 5, 4, 10), (1951, None, 1, 1)])

@@ -21,11 +21,17 @@ def standardised(data_dir):
     """The standardised features after a leading 1, and the labels."""
     known = examples(data_dir)
     values = known[PLAIN].to_numpy()
-    return np.column_stack([np.ones(len(known)), (values - values.mean(axis=0)) / values.std(axis=0)]), known.survived.to_numpy()
+    return np.column_stack(
+        [np.ones(len(known)), (values - values.mean(axis=0)) / values.std(axis=0)]
+    ), known.survived.to_numpy()
 
 
 def majority_share(data_dir):
-    return sql_frame(data_dir, "SELECT survived FROM passengers WHERE survived IN (0, 1)").value_counts(normalize=True).max()
+    return (
+        sql_frame(data_dir, "SELECT survived FROM passengers WHERE survived IN (0, 1)")
+        .value_counts(normalize=True)
+        .max()
+    )
 
 
 @pytest.mark.parametrize(

@@ -11,30 +11,47 @@ from tests.support import assert_same_rows, bundle, part_files, written_csv, wri
 
 def test_posts_match_the_standard_library(spark, data_dir):
     expected = [
-        (*source, sum(map(bool, posts)), "\n".join(filter(None, posts))) for *source, posts in crawler_dumps.records(data_dir, "posts")
+        (*source, sum(map(bool, posts)), "\n".join(filter(None, posts)))
+        for *source, posts in crawler_dumps.records(data_dir, "posts")
     ]
     assert_same_rows(assembly.post_bundle_unpack(spark, data_dir), expected)
 
 
 def test_posts_are_written_in_small_files(spark, table_dir, tmp_path):
     content = bundle({"a.json": json.dumps({user: ["x"] for user in range(1200)})})
-    folder = table_dir("crawl_files", [{"file_path": "profiles/posts/1.tar.gz", "saved_at": datetime(2023, 1, 1), "file_bytes": content}])
+    folder = table_dir(
+        "crawl_files",
+        [{"file_path": "profiles/posts/1.tar.gz", "saved_at": datetime(2023, 1, 1), "file_bytes": content}],
+    )
     assembly.post_bundle_unpack(spark, folder, str(tmp_path / "out"))
     sizes = [len(written_lines(file)) for file in part_files(tmp_path / "out/posts")]
     assert (sum(sizes), max(sizes)) == (1200, 500)
 
 
 def test_profiles_match_the_standard_library(spark, data_dir, tmp_path):
-    ages, infos, extras, posts = (crawler_dumps.latest(data_dir, folder) for folder in ("age", "info", "extra", "posts"))
+    ages, infos, extras, posts = (
+        crawler_dumps.latest(data_dir, folder) for folder in ("age", "info", "extra", "posts")
+    )
     expected = []
     for user in (user for user in ages.keys() & infos & extras.keys() & posts.keys() if any(posts[user])):
         info, personal = infos[user], infos[user].get("personal") or {}
         expected.append(
-            (user, info.get("first_name"), info.get("last_name"), ages[user] and float(ages[user]), info.get("bdate"), info.get("sex"))
+            (
+                user,
+                info.get("first_name"),
+                info.get("last_name"),
+                ages[user] and float(ages[user]),
+                info.get("bdate"),
+                info.get("sex"),
+            )
             + tuple(info.get(place, {}).get("title") for place in ("country", "city"))
             + (info.get("relation"), info.get("university"))
             + tuple(map(personal.get, ("political", "langs", "religion", "life_main", "smoking", "alcohol")))
-            + (info.get("verified"), *(extras[user].get(name, "") for name in assembly.INTERESTS), "\n".join(filter(None, posts[user])))
+            + (
+                info.get("verified"),
+                *(extras[user].get(name, "") for name in assembly.INTERESTS),
+                "\n".join(filter(None, posts[user])),
+            )
         )
     assert_same_rows(assembly.profile_assembly(spark, data_dir, str(tmp_path)), expected)
     assert len(written_csv(tmp_path / "profiles")) == len(expected)

@@ -14,7 +14,9 @@ def test_dataset_from_multi_line_csv(spark, tmp_path):
     rows = dataset.build_question_dataset(spark, str(tmp_path / "questions.csv"), str(tmp_path / "out"))
     counted = [(number, 2, *term) for number in range(10) for term in ((0, "loop", 2), (1, "list", 1))]
     assert_same_rows(rows, [*counted, (10, 7, -1, None, 0)])
-    assert sorted(json.loads(line)["question_id"] for line in written_lines(tmp_path / "out/dataset")) == list(range(11))
+    assert sorted(
+        json.loads(line)["question_id"] for line in written_lines(tmp_path / "out/dataset")
+    ) == list(range(11))
 
 
 def test_forest_beats_the_commonest_language(spark, large_dir):

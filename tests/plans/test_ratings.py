@@ -7,14 +7,24 @@ from tests.support import assert_matches_sql, assert_same_rows, sql_frame
 
 @pytest.mark.parametrize(
     "job",
-    [files.ratings_join_load, reports.rater_bias, reports.movie_consensus, reports.cold_start_picks, reports.rating_activity_summary],
+    [
+        files.ratings_join_load,
+        reports.rater_bias,
+        reports.movie_consensus,
+        reports.cold_start_picks,
+        reports.rating_activity_summary,
+    ],
 )
 def test_matches_sql(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), data_dir, getattr(sql, job.__name__.upper()))
 
 
 def test_malformed_lines_of_a_folder_are_skipped_and_counted(spark, tmp_path):
-    texts = {"ratings.dat": "1::2::5::9\n1::2::4.5::9\n\n3::2::5::9\n", "users.dat": "1::F::x::4::007\n", "movies.dat": "2::A: B::C\n2\n"}
+    texts = {
+        "ratings.dat": "1::2::5::9\n1::2::4.5::9\n\n3::2::5::9\n",
+        "users.dat": "1::F::x::4::007\n",
+        "movies.dat": "2::A: B::C\n2\n",
+    }
     (tmp_path / "in").mkdir()
     for name, text in texts.items():
         (tmp_path / "in" / name).write_text(text)

@@ -39,7 +39,10 @@ def test_backtest_learns_only_from_earlier_days(spark, medium_dir):
     scores = forecasts.store_walk_forward(spark, medium_dir).toPandas()
     assert len(scores) == 21
     for row in scores.itertuples():
-        earlier, tested = (np.log1p(days.turnover[rows]) for rows in (days.sales_date < row.sales_date, days.sales_date == row.sales_date))
+        earlier, tested = (
+            np.log1p(days.turnover[rows])
+            for rows in (days.sales_date < row.sales_date, days.sales_date == row.sales_date)
+        )
         assert (row.train_rows, row.test_rows) == (len(earlier), len(tested))
         assert row.baseline_rmsle == pytest.approx(np.sqrt(((tested - earlier.mean()) ** 2).mean()))
     assert (scores.groupby("model").rmsle.mean() < scores.baseline_rmsle.mean() / 2).all()

@@ -10,7 +10,9 @@ from tests.support import assert_matches_sql, assert_same_rows, bundle, sql_fram
 
 
 def standing(*positions):
-    return [{"oid": 1, "opid": 1, "tm": 0, "is_valid": True, "spd": 0.0, "lat": lat, "lon": lon} for lat, lon in positions]
+    return [
+        {"oid": 1, "opid": 1, "tm": 0, "is_valid": True, "spd": 0.0, "lat": lat, "lon": lon} for lat, lon in positions
+    ]
 
 
 @pytest.mark.parametrize(
@@ -35,7 +37,9 @@ def test_a_sliced_hot_vehicle_gets_the_same_accelerations(spark, awkward_dir, mo
 
 def test_bundles_with_optional_keys_are_ingested(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    whole = bundle({"1.json": '[{"oid": 1, "ntm": 1500, "tm": -1}]', "2.json": '[{"oid": 2, "obuid": 7}]', "x.txt": "?"})
+    whole = bundle(
+        {"1.json": '[{"oid": 1, "ntm": 1500, "tm": -1}]', "2.json": '[{"oid": 2, "obuid": 7}]', "x.txt": "?"}
+    )
     (tmp_path / "in/a.tar.gz").write_bytes(whole)
     (tmp_path / "in/cut.tar.gz").write_bytes(whole[:40])
     points = pings.ingest_ping_bundles(spark, str(tmp_path / "in"), str(tmp_path / "out"))
@@ -50,14 +54,18 @@ def test_stop_clusters_match_brute_force(spark, data_dir):
     stops = sql_frame(data_dir, f"{sql.STOP_POSITIONS} ORDER BY ALL").to_numpy(np.int64)
     points = brute_force.dbscan(np.arange(len(stops)), brute_force.distances(stops, stops), 15, 7)
     numbers = {cluster: n for n, cluster in enumerate(sorted({point[2] for point in points} - {None}), start=1)}
-    expected = [(*stop, *point[:2], numbers.get(point[2], 0)) for stop, point in zip(stops.tolist(), points, strict=True)]
+    expected = [
+        (*stop, *point[:2], numbers.get(point[2], 0)) for stop, point in zip(stops.tolist(), points, strict=True)
+    ]
     assert_same_rows(places.stop_density_clusters(spark, data_dir), expected)
 
 
 def test_neighbour_distances_match_brute_force(spark, data_dir):
     stops = sql_frame(data_dir, sql.STOP_POSITIONS).to_numpy(float)
     nearest = np.sort(brute_force.distances(stops, stops))[:, 1:]
-    expected = [(m, place, mean) for m in range(3, 10) for place, mean in enumerate(sorted(nearest[:, :m].mean(axis=1)), 1)]
+    expected = [
+        (m, place, mean) for m in range(3, 10) for place, mean in enumerate(sorted(nearest[:, :m].mean(axis=1)), 1)
+    ]
     assert_same_rows(places.stop_neighbour_distances(spark, data_dir), expected)
 
 

@@ -43,5 +43,9 @@ def test_sentences_replace_or_append(spark, table_dir, tmp_path):
 
 def test_lemmas_come_from_the_callers_dictionary(spark, table_dir, tmp_path):
     folder = table_dir("pages", [{"page_id": 1, "html": "<b>The</b> MICE<br>of mo1use went"}, {"page_id": 2}])
-    pd.DataFrame({"form": ["mice", "went", "went"], "lemma": ["mouse", "wend", "go"]}).to_parquet(tmp_path / "dictionary")
-    assert_same_rows(pages.count_page_lemmas(spark, folder, str(tmp_path / "dictionary")), [(1, "mouse", 2, 1), (1, "go", 1, 3)])
+    pd.DataFrame(
+        {"form": ["mice", "went", "went"], "lemma": ["mouse", "wend", "go"]}
+    ).to_parquet(tmp_path / "dictionary")
+    assert_same_rows(
+        pages.count_page_lemmas(spark, folder, str(tmp_path / "dictionary")), [(1, "mouse", 2, 1), (1, "go", 1, 3)]
+    )

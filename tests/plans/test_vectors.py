@@ -14,7 +14,9 @@ def blobs(tmp_path):
     """Three groups on a coarse lattice, so that many points coincide and many distances tie."""
     label = np.arange(240) % 3
     x, y = np.round(np.random.default_rng(1).normal(0, 0.6, (2, 240)) * 4) / 4
-    points = pd.DataFrame({"id": np.arange(240)[::-1] * 7, "x": x + 4 * label, "y": y + 4 * (label == 1), "label": label})
+    points = pd.DataFrame(
+        {"id": np.arange(240)[::-1] * 7, "x": x + 4 * label, "y": y + 4 * (label == 1), "label": label}
+    )
     points.to_parquet(tmp_path / "points")
     return points, str(tmp_path / "points")
 
@@ -28,7 +30,10 @@ def test_graph_matches_brute_force(spark, data_dir):
     ids, apart = vectors.vec_id.to_numpy(), brute_force.distances(np.stack(vectors.v), np.stack(vectors.v))
     links = [(a, b) for a, row in enumerate(apart) for b in brute_force.nearest(row, ids, 10, ids != ids[a])]
     edges = Counter(links) + Counter((b, a) for a, b in links)
-    assert_same_rows(embeddings.neighbour_graph(spark, data_dir), [(ids[a], ids[b], apart[a, b], n / 2) for (a, b), n in edges.items()])
+    assert_same_rows(
+        embeddings.neighbour_graph(spark, data_dir),
+        [(ids[a], ids[b], apart[a, b], n / 2) for (a, b), n in edges.items()],
+    )
 
 
 def test_density_scores_match_brute_force(spark, blobs):
@@ -47,5 +52,7 @@ def test_every_clusterer_finds_well_separated_groups(spark, blobs):
     assert labelled.clusterer.value_counts().to_dict() == {"kmeans": 240, "hierarchical": 240, "spectral": 240}
     for _, rows in labelled.groupby("clusterer"):
         assert rows.cluster_no.unique().tolist() == [0, 1, 2]
-        assert rows.adjusted_rand.unique() == pytest.approx([brute_force.adjusted_rand(rows.label.tolist(), rows.cluster_no.tolist())])
+        assert rows.adjusted_rand.unique() == pytest.approx(
+            [brute_force.adjusted_rand(rows.label.tolist(), rows.cluster_no.tolist())]
+        )
         assert rows.adjusted_rand.min() > 0.9

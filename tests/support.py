@@ -3,6 +3,7 @@
 import io
 import math
 import tarfile
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -37,10 +38,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 def assert_same_rows(result: DataFrame, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
     """Compare regardless of row order, allowing floats a small error."""
-    actual_rows = sorted(as_tuples(result.toArrow()), key=_sort_key)
-    expected_rows = sorted(map(tuple, expected), key=_sort_key)
+    actual_rows, expected_rows = as_tuples(result.toArrow()), list(map(tuple, expected))
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows instead of {len(expected_rows)}"
-    for actual, wanted in zip(actual_rows, expected_rows, strict=True):
+    if "array" not in result.schema.simpleString() and Counter(actual_rows).items() == Counter(expected_rows).items():
+        return
+    for actual, wanted in zip(sorted(actual_rows, key=_sort_key), sorted(expected_rows, key=_sort_key), strict=True):
         assert actual == wanted or _is_close(actual, wanted, tolerance), f"{actual} instead of {wanted}"
 
 

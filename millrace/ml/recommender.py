@@ -71,7 +71,9 @@ class Recommender:
         pages = numbered(items, [F.desc("bias"), "id"], "cell").withColumn(
             "cell", F.expr(f"(cell - 1) div {page_items}")
         )
-        readers = self.users.join(rated, "user", "left_semi").select(F.col("user").alias("id"), "bias", "factors")
+        readers = self.users.join(rated.select("user").distinct(), "user").select(
+            F.col("user").alias("id"), "bias", "factors"
+        )
         # A set holds no more than a page of items.
         seen = (
             rated.join(pages.select(F.col("id").alias("item"), "cell"), "item")

@@ -8,10 +8,15 @@ from millrace.sources.tables import read_table, table_path
 from millrace.workspace import job_folder
 
 
-def load_game_sales(spark: SparkSession, csv_folder: str, output: str, namespace: str | None = None) -> DataFrame:
-    """Load delivered CSV files, through an external table, into the typed table partitioned by year."""
+def load_game_sales(
+    spark: SparkSession, csv_folder: str, output: str, namespace: str | None = None, only_delivered_years: bool = False
+) -> DataFrame:
+    """Load delivered CSV files, through an external table, into the typed table partitioned by year.
+
+    The delivery replaces the whole table, or with `only_delivered_years` just the years that it contains.
+    """
     warehouse = GameWarehouse(spark, output, namespace)
-    return warehouse.load_typed(warehouse.register_raw(csv_folder))
+    return warehouse.load_typed(warehouse.register_raw(csv_folder), only_delivered_years)
 
 
 def load_with_corrections(warehouse: GameWarehouse, full: DataFrame, *corrections: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from typing import Literal
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
@@ -81,24 +82,28 @@ def walk_forward(
 
 
 def store_sales_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None, trees: int = 100, max_depth: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: Literal["forest", "linear", "boosted"] = "forest",
+    without_lags: bool = False,
 ) -> DataFrame:
-    """Predict the turnover of every forecast day with a random forest, and export the predictions as CSV."""
+    """Predict the turnover of every forecast day with one model for all stores, and export it as CSV."""
     output = output or job_folder(spark, "store_sales_forecast", data_dir)
     days, features = encoded_days(spark, data_dir)
     history = with_day_lags(days.where(is_history())).withColumn("label", F.log1p("turnover"))
-    cells = (
+    # With lags no two days are alike, so every day is a cell of its own.
+    cells = materialize(
         history.unionByName(forecast_days_with_lags(days), allowMissingColumns=True)
         .fillna(-1.0, list(DAY_LAGS))
         .withColumns({"split": F.lit(0), "held_out": F.col("label").isNull(), "weight": F.lit(1)})
     )
-    forest = random_forest(trees, max_depth, features_per_split="0.5").setSubsamplingRate(0.25)
-    predicted = held_out_predictions(materialize(cells), [*features, *DAY_LAGS], {"forest": forest})
-    forecast = predicted.select(
-        *STORE_DAY, "forecast_id", not_negative(F.expm1("prediction")).alias("predicted_turnover")
-    )
-    write_csv(forecast.select("forecast_id", "predicted_turnover"), f"{output}/forecast")
-    return forecast
+    forest = random_forest(trees=100, max_depth=8, features_per_split="0.5").setSubsamplingRate(0.25)
+    chosen = {model: _models(forest)[model]}
+    predicted = held_out_predictions(cells, features if without_lags else [*features, *DAY_LAGS], chosen)
+    turnover = not_negative(F.expm1("prediction")).alias("predicted_turnover")
+    write_csv(predicted.select("forecast_id", turnover), f"{output}/forecast")
+    return predicted.select(*STORE_DAY, "forecast_id", turnover)
 
 
 def store_walk_forward(spark: SparkSession, data_dir: str, last_days: int = 7) -> DataFrame:
@@ -107,12 +112,8 @@ def store_walk_forward(spark: SparkSession, data_dir: str, last_days: int = 7) -
     history = days.where(is_history())
     latest = history.agg(F.max("sales_date")).first()[0]
     dates = [latest - timedelta(days=back) for back in range(last_days)] if latest else []
-    models = {
-        "forest": random_forest(trees=100, max_depth=6, features_per_split="0.5"),
-        "linear": least_squares(),
-        "boosted": Boosting(max_depth=6, trees=100, learning_rate=0.2),
-    }
-    return walk_forward(history, features, dates, models)
+    forest = random_forest(trees=100, max_depth=6, features_per_split="0.5")
+    return walk_forward(history, features, dates, _models(forest))
 
 
 def store_lag_backtest(spark: SparkSession, data_dir: str, last_months: int = 3) -> DataFrame:
@@ -131,3 +132,7 @@ def store_lag_backtest(spark: SparkSession, data_dir: str, last_months: int = 3)
         return walk_forward(history, [*features, *choices[name]], dates, {name: least_squares()})
 
     return union_all(concurrently(spark, backtest, choices))
+
+
+def _models(forest: Estimator) -> dict[str, Estimator | Boosting]:
+    return {"forest": forest, "linear": least_squares(), "boosted": Boosting(max_depth=6, trees=60, learning_rate=0.3)}

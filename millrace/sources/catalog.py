@@ -52,22 +52,30 @@ def create_table(
     spark.sql(" ".join([*clauses, f"COMMENT {_quoted(comment)}"]))
 
 
-def _insert(rows: DataFrame, table: str, overwrite_mode: str) -> DataFrame:
+def move_table(spark: SparkSession, name: str, location: str) -> None:
+    """Point an unpartitioned table at another folder; no file is moved."""
+    spark.sql(f"ALTER TABLE {_identifier(name)} SET LOCATION {_quoted(location)}")
+
+
+def _insert(rows: DataFrame, table: str, overwrite_mode: str) -> None:
     spark = rows.sparkSession
     # `insertInto` matches columns by position, and takes the overwrite mode from the session only.
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", overwrite_mode):
         rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    return spark.table(table)
 
 
 def overwrite_table(rows: DataFrame, table: str) -> DataFrame:
     """Replace the whole content of a table and return the table."""
-    return _insert(rows, table, "static")
+    _insert(rows, table, "static")
+    return rows.sparkSession.table(table)
 
 
 def overwrite_partitions(rows: DataFrame, table: str) -> DataFrame:
     """Replace only the partitions that occur in `rows` and return the table."""
-    return _insert(rows, table, "dynamic")
+    _insert(rows, table, "dynamic")
+    # A table that was registered over existing files does not know their partitions yet.
+    rows.sparkSession.catalog.recoverPartitions(table)
+    return rows.sparkSession.table(table)
 
 
 def namespace_for(subject: str, folder: str) -> str:

@@ -14,9 +14,9 @@ def _parse(content: ColumnOrName, schema: str) -> Column:
     return F.get(F.from_json(text, f"array<{schema}>", _STRICT), 0)
 
 
-def array_records(files: DataFrame, content: str, record_schema: str) -> DataFrame:
-    """Return one row per object of files that each hold a JSON array; an absent key gives null."""
-    return files.select(F.inline(_parse(content, f"array<struct<{record_schema}>>")))
+def object_array(content: ColumnOrName, record_schema: str) -> Column:
+    """The objects of a file that holds one JSON array, or null if it does not parse; an absent key gives null."""
+    return _parse(content, f"array<struct<{record_schema}>>")
 
 
 def keyed_records(files: DataFrame, content: str, key: str, value_type: str = "string") -> DataFrame:

@@ -1,12 +1,15 @@
 """A logistic model of promotion days that takes one gradient step for each new month of store days."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import local_table, materialize
+from millrace.execution import local_table
 from millrace.functions.numbers import is_finite
 from millrace.ml.descent import gradient_step
 from millrace.ml.linear import LinearModel
+from millrace.sources.tables import save_table
 from millrace.streaming.arrivals import process_arrivals
 from millrace.streaming.keyed_table import KeyedTable
 
@@ -18,23 +21,30 @@ STEP_SCHEMA = (
 # Features are divided by fixed units, since statistics would shift from month to month.
 FEATURE_UNITS = {"turnover": 10_000, "customers": 1000}
 
+logger = logging.getLogger(__name__)
+
 
 def update_promotion_model(spark: SparkSession, incoming: str, output: str, rate: float = 0.5) -> DataFrame:
     """Continue the stored model with each newly arrived month, and return its parameters after every month.
 
-    Months must arrive whole and in order, in any number of files. Rows of a month that the model has already
-    passed raise an error, because applying them would give that month a second step.
+    Months must arrive whole and in order, in any number of files. Days of a month that the model has already
+    passed would give that month a second step, so they are set aside in `late_days` instead.
     """
     steps = KeyedTable(spark, f"{output}/promotion_model", STEP_SCHEMA, ["month_start"])
 
     def learn_batch(days: DataFrame, batch: int) -> None:
         last = steps.read(batch).orderBy(F.desc("month_start")).first()
-        intercept, *weights = (last.intercept, last.w_turnover, last.w_customers) if last else (0.0, 0.0, 0.0)
-        model, examples, learned = LinearModel(list(FEATURE_UNITS), intercept, weights), _examples(days), []
-        for (month,) in sorted(examples.select("month_start").distinct().collect()):
-            if last and month <= last.month_start:
-                raise ValueError(f"Days of {month:%Y-%m} arrived after the model had learned {last.month_start:%Y-%m}.")
-            model, size, loss = gradient_step(model, examples.where(F.col("month_start") == month), "promo", rate)
+        usable = _usable_days(days)
+        months = sorted(usable.agg(F.collect_set("month_start")).first()[0])
+        if late := [month for month in months if last and month <= last.month_start]:
+            save_table(usable.where(F.col("month_start").isin(late)), f"{output}/late_days/batch={batch}")
+            logger.warning("Days of %d months that were already learned were set aside in batch %d", len(late), batch)
+
+        model, learned = _stored_model(last), []
+        for month in months[len(late) :]:
+            model, size, loss = gradient_step(
+                model, _examples(usable.where(F.col("month_start") == month)), "promo", rate
+            )
             learned.append((month, size, model.intercept, *model.weights, loss))
         steps.upsert(local_table(spark, learned, STEP_SCHEMA).coalesce(1), batch)
 
@@ -42,11 +52,15 @@ def update_promotion_model(spark: SparkSession, incoming: str, output: str, rate
     return steps.read()
 
 
+def _stored_model(step: Row | None) -> LinearModel:
+    intercept, *weights = (step.intercept, step.w_turnover, step.w_customers) if step else (0.0, 0.0, 0.0)
+    return LinearModel(list(FEATURE_UNITS), intercept, weights)
+
+
+def _usable_days(days: DataFrame) -> DataFrame:
+    trading = days.where("promo IN (0, 1) AND turnover > 0 AND customers > 0").where(is_finite("turnover"))
+    return trading.withColumn("month_start", F.trunc("sales_date", "month"))
+
+
 def _examples(days: DataFrame) -> DataFrame:
-    trading = days.where(
-        F.col("promo").isin(0, 1) & (F.col("turnover") > 0) & is_finite("turnover") & (F.col("customers") > 0)
-    )
-    features = ((F.col(name) / unit).alias(name) for name, unit in FEATURE_UNITS.items())
-    return materialize(
-        trading.distinct().select(F.trunc("sales_date", "month").alias("month_start"), "promo", *features)
-    )
+    return days.distinct().selectExpr("promo", *(f"{name} / {unit} AS {name}" for name, unit in FEATURE_UNITS.items()))

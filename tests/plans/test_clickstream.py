@@ -53,10 +53,13 @@ def test_summary_stays_within_its_error_bounds(spark, data_dir):
 def test_tables_keep_every_line_as_it_is_and_load_repeatably(spark, tmp_path):
     write_dump(tmp_path / "first/a.tsv.gz", '"Q"\tnull\t a\\ \t5000000000\n\t\t\t\n')
     write_dump(tmp_path / "second/a.tsv.gz", "#x\tNaN\tlink\t1\n#x\tNaN\tlink\t1\n")
-    for _ in range(2):
-        rows = dumps.load_click_tables(spark, str(tmp_path / "first"), str(tmp_path / "second"), str(tmp_path / "out"))
+    folders = [str(tmp_path / name) for name in ("first", "second", "out")]
     external = [("external", '"Q"', "null", " a\\ ", 5_000_000_000), ("external", None, None, None, None)]
-    assert_same_rows(rows, external + [("managed", "#x", "NaN", "link", 1)] * 2)
+    # Another namespace stands for a later application that finds the files but no table.
+    for namespace in (None, None, "later_clicks"):
+        rows = dumps.load_click_tables(spark, *folders, namespace)
+        assert_same_rows(rows, external + [("managed", "#x", "NaN", "link", 1)] * 2)
+    assert [table.tableType for table in spark.catalog.listTables("later_clicks")] == ["EXTERNAL", "MANAGED"]
 
 
 def test_mixed_folder_routes_lines_by_field_count(spark, tmp_path):

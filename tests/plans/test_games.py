@@ -51,8 +51,9 @@ def test_a_partial_delivery_leaves_other_years_untouched(spark, tmp_path):
     warehouse = GameWarehouse(spark, str(tmp_path))
     warehouse.load_typed(raw_rows(spark, ("a", "2001"), ("b", "2002"), ("c", None)))
     kept = part_files(tmp_path / "typed/sales/release_year=2001")
-    for _ in range(2):
-        stored = warehouse.load_typed(raw_rows(spark, ("new", "2002")), only_delivered_years=True)
-    assert_same_rows(stored.select("game_name", "release_year"), [("a", 2001), ("new", 2002), ("c", None)])
+    # Another namespace stands for a later application that finds the files but no table.
+    for loader in (warehouse, GameWarehouse(spark, str(tmp_path), "later_games")):
+        stored = loader.load_typed(raw_rows(spark, ("new", "2002")), only_delivered_years=True)
+        assert_same_rows(stored.select("game_name", "release_year"), [("a", 2001), ("new", 2002), ("c", None)])
     assert part_files(tmp_path / "typed/sales/release_year=2001") == kept
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"

@@ -37,4 +37,4 @@ def test_logistic_search_tests_only_its_best_setting(spark, medium_dir):
 
 def test_an_unknown_model_type_is_refused(spark, awkward_dir):
     with pytest.raises(ValueError, match="Unknown model type"):
-        classifiers.classify_questions(spark, awkward_dir, model_type="oracle")
+        classifiers.classify_questions(spark, awkward_dir, model_type="guesswork")

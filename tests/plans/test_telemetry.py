@@ -37,9 +37,9 @@ def test_a_sliced_hot_vehicle_gets_the_same_accelerations(spark, awkward_dir, mo
 
 def test_bundles_with_optional_keys_are_ingested(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    whole = bundle(
-        {"1.json": '[{"oid": 1, "ntm": 1500, "tm": -1}]', "2.json": '[{"oid": 2, "obuid": 7}]', "x.txt": "?"}
-    )
+    members = {"1.json": '[{"oid": 1, "ntm": 1500, "tm": -1}]', "2.json": '[{"oid": 2, "obuid": 7}]', "x.txt": "?"}
+    # The cut-off member and bundle are made up for the test.
+    whole = bundle({**members, "cut.json": '[{"oid": 3}, {"oid"'})
     (tmp_path / "in/a.tar.gz").write_bytes(whole)
     (tmp_path / "in/cut.tar.gz").write_bytes(whole[:40])
     points = pings.ingest_ping_bundles(spark, str(tmp_path / "in"), str(tmp_path / "out"))
@@ -47,7 +47,7 @@ def test_bundles_with_optional_keys_are_ingested(spark, tmp_path):
         points.select("oid", "obuid", "measured_at", "received_at"),
         [(1, None, datetime(1970, 1, 1, 0, 0, 1, 500_000), None), (2, 7, None, None)],
     )
-    assert pd.read_parquet(tmp_path / "out/unreadable").file_path.str.endswith("cut.tar.gz").tolist() == [True]
+    assert set(pd.read_parquet(tmp_path / "out/unreadable").member_name) == {None, "cut.json"}
 
 
 def test_stop_clusters_match_brute_force(spark, data_dir):

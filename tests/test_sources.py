@@ -1,3 +1,5 @@
+"""Every cut-off or broken file here is made up for the tests."""
+
 import random
 import struct
 from datetime import date

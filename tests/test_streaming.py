@@ -3,7 +3,6 @@ from collections import Counter
 from datetime import date
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from millrace.execution import local_table
 from millrace.sources.tables import read_table
@@ -72,7 +71,7 @@ def test_late_and_resent_pings_correct_the_rows_after_them(spark, deliver):
     )
 
 
-def test_each_month_makes_one_step(spark, deliver):
+def test_each_month_makes_one_step_and_late_days_are_set_aside(spark, deliver, tmp_path):
     def send(*days):
         return deliver(promotion_model.update_promotion_model, local_table(spark, days, promotion_model.DAY_SCHEMA))
 
@@ -80,11 +79,10 @@ def test_each_month_makes_one_step(spark, deliver):
     send(january, january)
     p = 1 / (1 + math.exp(-1))
     assert_same_rows(
-        send((1, date(2023, 2, 5), 10_000.0, 1000, 0), (1, date(2023, 3, 5), 0.0, 0, 0)),
+        send(january, (1, date(2023, 2, 5), 10_000.0, 1000, 0), (1, date(2023, 3, 5), 0.0, 0, 0)),
         [
             (date(2023, 1, 1), 1, 0.25, 0.25, 0.5, math.log(2)),
             (date(2023, 2, 1), 1, 0.25 - p / 2, 0.25 - p / 2, 0.5 - p / 2, -math.log(1 - p)),
         ],
     )
-    with pytest.raises(StreamingQueryException, match="arrived after"):
-        send(january)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/late_days").select("sales_date"), [(january[1],)])

@@ -17,7 +17,7 @@ from millrace.plans.films import jobs as films
 from millrace.plans.games import jobs as games
 from millrace.plans.listings import models, prices
 from millrace.plans.names import jobs as names
-from millrace.plans.passengers import classifiers, features, selection
+from millrace.plans.passengers import classifiers, comparison, features, survival
 from millrace.plans.profiles import age_model, assembly
 from millrace.plans.questions import classifiers as languages
 from millrace.plans.questions import dataset
@@ -27,7 +27,6 @@ from millrace.plans.telemetry import motion, pings, places
 from millrace.plans.texts import pages, term_weights, word_pairs
 from millrace.plans.vectors import comparisons, embeddings
 from millrace.session import build_session
-from millrace.sources.tables import save_table
 from millrace.streaming import accelerations, click_totals, latest_profiles, promotion_model
 
 JOBS: Sequence[Callable[..., DataFrame]] = (
@@ -81,9 +80,9 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     classifiers.passenger_knn_vote,
     classifiers.passenger_linear_svm,
     classifiers.logistic_descent_trace,
-    selection.passenger_survival_model,
-    selection.passenger_feature_importance,
-    selection.passenger_model_comparison,
+    survival.passenger_survival_model,
+    survival.passenger_feature_importance,
+    comparison.passenger_model_comparison,
     assembly.post_bundle_unpack,
     assembly.profile_assembly,
     assembly.profile_field_extract,
@@ -146,7 +145,7 @@ def build_parser() -> argparse.ArgumentParser:
     """Give every job a subcommand; parameters without a default are positional, and the others are options."""
     parser = argparse.ArgumentParser(prog="millrace", description="Run one job and show or save its result.")
     parser.add_argument("--master", help="the Spark master, if not started by spark-submit")
-    parser.add_argument("--result", help="save the result here as Parquet, replacing an earlier one")
+    parser.add_argument("--result", help="save the result as Parquet in this new folder instead of showing it")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in JOBS:
         description = inspect.getdoc(job)
@@ -169,7 +168,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     result = job(SparkSession.getActiveSession() or build_session(master), **options)
-    (save_table(result, result_path) if result_path else result).show(truncate=60)
+    if result_path:
+        result.write.parquet(result_path)
+    else:
+        result.show(truncate=60)
 
 
 def _how_to_read(annotation: Any) -> dict[str, Any]:

@@ -20,14 +20,20 @@ def finite(column: ColumnOrName) -> Column:
     return F.when(is_finite(column), F.call_function("double", column))
 
 
+def extract_number(text: ColumnOrName, pattern: str, number_type: str) -> Column:
+    """Read the first group of a pattern as a number; null if it does not match or does not fit the type."""
+    # A failed cast costs an exception inside Spark, so a miss is turned into null before it.
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast(number_type)
+
+
 def plain_number(text: ColumnOrName) -> Column:
     """Read an optional sign, digits and an optional fraction; `N/A`, `0,25` or `1e3` give null."""
-    return F.regexp_extract(text, r"\A *([+-]?[0-9]+(?:\.[0-9]+)?) *\z", 1).try_cast("double")
+    return extract_number(text, r"\A *([+-]?[0-9]+(?:\.[0-9]+)?) *\z", "double")
 
 
 def whole_number(text: ColumnOrName) -> Column:
     """Read a plain number and drop its fraction; null beyond 32 bits."""
-    return F.regexp_extract(text, r"\A *([+-]?[0-9]+)(?:\.[0-9]+)? *\z", 1).try_cast("int")
+    return extract_number(text, r"\A *([+-]?[0-9]+)(?:\.[0-9]+)? *\z", "int")
 
 
 def parse_amount(text: ColumnOrName, symbols: str = "$,)%") -> Column:
@@ -37,17 +43,17 @@ def parse_amount(text: ColumnOrName, symbols: str = "$,)%") -> Column:
 
 def first_integer(text: ColumnOrName) -> Column:
     """The first run of digits in the text."""
-    return F.regexp_extract(text, r"[0-9]+", 0).try_cast("int")
+    return extract_number(text, r"([0-9]+)", "int")
 
 
 def first_decimal(text: ColumnOrName) -> Column:
     """The first number in the text, with its fraction if it has one."""
-    return F.regexp_extract(text, r"[0-9]+(?:\.[0-9]+)?", 0).try_cast("double")
+    return extract_number(text, r"([0-9]+(?:\.[0-9]+)?)", "double")
 
 
 def bracketed_integer(text: ColumnOrName) -> Column:
     """The first integer in brackets, whose digits may be grouped by spaces: `(12 345)` gives 12345."""
-    return F.regexp_extract(F.translate(text, " \u00a0", ""), r"\(([0-9]+)\)", 1).try_cast("bigint")
+    return extract_number(F.translate(text, " \u00a0", ""), r"\(([0-9]+)\)", "bigint")
 
 
 def band(value: ColumnOrName, edges: Sequence[float]) -> Column:

@@ -1,11 +1,12 @@
 """Multinomial naive Bayes where MLlib's falls short: tuning without refitting, and unbounded vocabularies."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.execution import materialize
@@ -14,37 +15,52 @@ from millrace.ml.tuning import Trial
 from millrace.operators.terms import sparse_entries
 
 
+class _Model(NamedTuple):
+    """The classes seen in training, their log priors up to a constant, and each feature's log share per class."""
+
+    classes: np.ndarray
+    log_priors: np.ndarray
+    log_shares: np.ndarray
+
+    @classmethod
+    def of(cls, sums: Sequence[Row], smoothing: float) -> "_Model":
+        classes = sorted({row.label for row in sums})
+        sizes = smoothing + np.array([sum(row.size for row in sums if row.label == own) for own in classes])
+        masses = smoothing + np.array([sum(row.mass.toArray() for row in sums if row.label == own) for own in classes])
+        # Without smoothing, a feature that a class has never had rules that class out.
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return cls(np.array(classes), np.log(sizes), np.log(masses / masses.sum(axis=1, keepdims=True)))
+
+    def predict(self, entries: pa.ListArray) -> np.ndarray:
+        row = entries.value_parent_indices().to_numpy()
+        feature, weight = (field.to_numpy() for field in entries.flatten().flatten())
+        evidence = [np.bincount(row, shares[feature] * weight, len(entries)) for shares in self.log_shares]
+        return self.classes[np.argmax(self.log_priors[:, None] + evidence, axis=0)]
+
+
 def smoothing_accuracies(rows: DataFrame, label: str, trials: Sequence[Trial]) -> list[float | None]:
     """Score trials whose setting is the smoothing of MLlib's `NaiveBayes` on `features`, in two passes in all.
 
     A model is only sums per class, so the sums per fold and class give every trial's model.
     """
-    sums = rows.groupBy("fold", label).agg(F.count("*"), Summarizer.sum(F.col("features"))).collect()
-    models = []
-    for number, (smoothing, train, test) in enumerate(trials):
-        parts = [(own, size, mass.toArray()) for fold, own, size, mass in sums if fold in train]
-        if classes := sorted({own for own, _, _ in parts}):
-            sizes = smoothing + np.array([sum(size for own, size, _ in parts if own == c) for c in classes])
-            masses = smoothing + np.array([sum(mass for own, _, mass in parts if own == c) for c in classes])
-            with np.errstate(divide="ignore", invalid="ignore"):
-                log_shares = np.log(masses / masses.sum(axis=1, keepdims=True))
-            models.append((number, test, np.array(classes), np.log(sizes), log_shares))
+    rows = rows.select("fold", F.col(label).alias("label"), "features")
+    measures = [F.count("*").alias("size"), Summarizer.sum(F.col("features")).alias("mass")]
+    sums = rows.groupBy("fold", "label").agg(*measures).collect()
+    models = {}
+    for number, trial in enumerate(trials):
+        if training := [row for row in sums if row.fold in trial.train]:
+            models[number] = _Model.of(training, trial.setting)
 
     def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owner = batch["entries"].value_parent_indices().to_numpy()
-            feature, value = (part.to_numpy() for part in batch["entries"].flatten().flatten())
-            for number, test, classes, log_sizes, log_shares in models:
-                tested = np.isin(batch["fold"].to_numpy(), test)
-                used = tested[owner] & (value != 0)
-                evidence = [
-                    np.bincount(owner[used], own[feature[used]] * value[used], len(batch)) for own in log_shares
-                ]
-                right = classes[np.argmax(evidence + log_sizes[:, None], axis=0)] == batch[label].to_numpy()
-                yield pa.record_batch({"trial": [number], "hits": [right[tested].sum()], "size": [tested.sum()]})
-
-    entries = rows.select("fold", label, sparse_entries("features").alias("entries"))
-    outcomes = entries.mapInArrow(count_hits, "trial bigint, hits bigint, size bigint")
+            for number, model in models.items():
+                tested = batch.filter(np.isin(batch["fold"].to_numpy(), trials[number].test))
+                hits = (model.predict(tested["entries"]) == tested["label"].to_numpy()).sum()
+                yield pa.record_batch({"trial": [number], "hits": [hits], "size": [len(tested)]})
+
+    entries = F.filter(sparse_entries("features"), lambda entry: entry["weight"] != 0)
+    examples = rows.select("fold", "label", entries.alias("entries"))
+    outcomes = examples.mapInArrow(count_hits, "trial bigint, hits bigint, size bigint")
     shares = dict(outcomes.groupBy("trial").agg(F.try_divide(F.sum("hits"), F.sum("size"))).collect())
     return [shares.get(number) for number in range(len(trials))]
 

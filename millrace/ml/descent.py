@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import sigmoid
-from millrace.ml.linear import LinearModel
+from millrace.ml.linear import PENALTIES, LinearModel
 from millrace.ml.metrics import PROBABILITY_MARGIN, log_loss
 from millrace.operators.passes import training_rows
 
-PENALTIES = ("none", "l1", "l2")
-
 
 class Epoch(NamedTuple):
     """The state of one penalty's model after an epoch. `loss` is the summed cross-entropy plus the penalty."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.execution import local_table
-from millrace.functions.columns import flag
+from millrace.functions.columns import array_literal, flag
 from millrace.ml.metrics import accuracy
 from millrace.ml.tuning import Trial
 from millrace.operators.neighbours import nearest_neighbours
@@ -27,17 +27,17 @@ def neighbour_votes(queries: DataFrame, examples: DataFrame, counts: Sequence[in
     examples, all of them vote. A tie predicts 0.
     """
     labels = examples.select(F.col("id").alias("neighbour_id"), "label").distinct()
-    nearer = Window.partitionBy("search", "id").orderBy("place")
+    nearer = Window.partitionBy("id", "search").orderBy("place")
     place, is_last = F.col("place"), F.col("next_place").isNull()
-    served = F.filter(F.lit(list(counts)), lambda k: (k == place) | (is_last & (k > place)))
+    # The last neighbour also answers for the counts that there are too few examples for.
+    served = F.when(is_last, F.filter(array_literal(counts, "int"), lambda k: k >= place)).otherwise(F.array(place))
     return (
         nearest_neighbours(queries, examples, max(counts))
         .join(labels, "neighbour_id")
         .withColumns({"votes": F.sum("label").over(nearer).cast("int"), "next_place": F.lead(place).over(nearer)})
         .where(place.isin(*counts) | is_last)
-        .select(
-            "search", "id", F.explode(served).alias("k"), "votes", flag(2 * F.col("votes") > place).alias("predicted")
-        )
+        .withColumn("predicted", flag(2 * F.col("votes") > place))
+        .select("search", "id", F.explode(served).alias("k"), "votes", "predicted")
     )
 
 
@@ -52,6 +52,7 @@ def neighbour_accuracies(rows: DataFrame, key: str, label: str, trials: Sequence
         return trial.setting.features, frozenset(trial.train + trial.test)
 
     searches = {search: number for number, search in enumerate(dict.fromkeys(map(search_of, trials)))}
+    # `part` is the same for the folds that a trial tests together, and null for folds that are never tested.
     parts = {(number, fold): None for (_, folds), number in searches.items() for fold in folds}
     parts |= {(searches[search_of(trial)], fold): min(trial.test) for trial in trials for fold in trial.test}
     plan = local_table(rows.sparkSession, ((*pair, parts[pair]) for pair in parts), "search int, fold int, part int")

@@ -1,13 +1,15 @@
 """Logistic regression and linear support vector machines for a few dense features, many settings at a time.
 
-Each pass over the rows gathers the loss, gradient and curvature of every unfinished fit, and a proximal Newton
-step follows. A search over hundreds of fits therefore reads the data about ten times in all, and the L1 penalty
-is available for the hinge loss too, which MLlib lacks.
+Each pass over the rows gathers the loss, gradient and curvature of every unfinished fit, and a Newton step
+follows. A search over hundreds of fits thus needs no more passes than one fit does, and the L1 penalty is
+available for the hinge loss too, which MLlib lacks.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,25 +17,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.arrays import weighted_sum
+from millrace.ml.newton import NewtonFit, Probe
 from millrace.ml.tuning import Trial
 from millrace.operators.passes import TrainingRows, training_rows
 
-# Both losses are softness * ln(1 + exp((margin - y * score) / softness)). The hinge is its limit as softness
-# falls, and is approached in stages; the last stage lies within 0.7 * softness of the hinge everywhere.
-LOSS_MARGIN = {"logistic": 0.0, "hinge": 1.0}
-LOSS_SOFTNESS = {"logistic": (1.0,), "hinge": (0.25, 0.125, 0.03, 0.006)}
+PENALTIES = ("none", "l1", "l2")
+MAX_PASSES = 60
 
-# A stage ends when a step promises to gain less than this share of the softness.
-LOSS_TOLERANCE = {"logistic": 1e-6, "hinge": 0.01}
+# A cached row holds its fold, its 0/1 label, and from there on the inputs: the constant 1 and the features.
+_FOLD, _LABEL, _INPUTS = 0, 1, slice(2, None)
 
-MAX_PASSES = 60
+logger = logging.getLogger(__name__)
 
 
 class LinearSetting(NamedTuple):
-    """What to minimise: the mean loss plus `strength` times sum(|w|) for 'l1' or sum(w²) / 2 for 'l2'.
+    """What to minimise: the mean `loss`, 'logistic' or 'hinge', plus a penalty on the weights.
 
-    With `per_row` the strength is first divided by the number of training rows, so that an inverse strength C
-    is `strength=1 / C`. The intercept is never penalised.
+    The penalty is `strength` times sum(|w|) for 'l1' or sum(w²) / 2 for 'l2'. With `per_row` the strength is
+    first divided by the number of training rows.
     """
 
     features: tuple[str, ...]
@@ -42,6 +43,23 @@ class LinearSetting(NamedTuple):
     strength: float = 0.0
     per_row: bool = False
 
+    @classmethod
+    def logistic(cls, features: tuple[str, ...], penalty: str, inverse_strength: float) -> "LinearSetting":
+        """Logistic regression whose summed loss is weighed `inverse_strength` times against the penalty."""
+        return cls(features, "logistic", penalty, 1 / inverse_strength, per_row=True)
+
+    @classmethod
+    def hinge(cls, features: tuple[str, ...], penalty: str, strength: float) -> "LinearSetting":
+        """A linear support vector machine; without a penalty all strengths are the same setting."""
+        return cls(features, "hinge", penalty, 0.0 if penalty == "none" else strength)
+
+    def start(self, rows: float) -> NewtonFit:
+        """Begin a fit of this setting on so many rows. The intercept is never penalised."""
+        strength = self.strength / rows if self.per_row else self.strength
+        strengths = np.array([0.0, *[strength] * len(self.features)])
+        l1_share, l2_share = {"none": (0, 0), "l1": (1, 0), "l2": (0, 1)}[self.penalty]
+        return NewtonFit(self.loss, l1_share * strengths, l2_share * strengths)
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -56,9 +74,16 @@ class LinearModel:
         return self.intercept + weighted_sum(self.features, self.weights)
 
 
+class _View(NamedTuple):
+    """The folds and the input positions that a fit learns from."""
+
+    folds: tuple[int, ...]
+    inputs: tuple[int, ...]
+
+
 @dataclass(frozen=True)
 class LinearTrainer:
-    """Fits and scores settings on cached rows of a fold, a 0/1 label, the constant 1 and the features."""
+    """Fits and scores settings on cached rows; `linear_trainer` makes one."""
 
     rows: TrainingRows
     features: Sequence[str]
@@ -69,44 +94,44 @@ class LinearTrainer:
         folds = tuple(range(len(self.fold_sizes)))
         fitted = self._solve([Trial(setting, folds, ()) for setting in settings])
         return [
-            LinearModel(setting.features, float(row[0]), row[self._positions(setting)[1:]].tolist())
+            LinearModel(setting.features, float(row[0]), row[self._inputs(setting)[1:]].tolist())
             for setting, row in zip(settings, fitted, strict=True)
         ]
 
     def accuracies(self, trials: Sequence[Trial]) -> list[float | None]:
         """Fit each trial on its training folds and give its accuracy on its test folds."""
-        fitted, tested = self._solve(trials), self._fold_mask([trial.test for trial in trials])
+        fitted = self._solve(trials)
+        is_tested = np.array([np.isin(np.arange(len(self.fold_sizes)), trial.test) for trial in trials])
 
         def count_hits(matrix: np.ndarray) -> np.ndarray:
-            right = (fitted @ matrix[:, 2:].T >= 0) == matrix[:, 1]
-            return (right & tested[:, matrix[:, 0].astype(int)]).sum(axis=1)
+            right = (fitted @ matrix[:, _INPUTS].T >= 0) == matrix[:, _LABEL]
+            return (right & is_tested[:, matrix[:, _FOLD].astype(int)]).sum(axis=1)
 
-        hits = self.rows.total(count_hits) + np.zeros(len(trials))
-        return [float(hit / size) if size else None for hit, size in zip(hits, tested @ self.fold_sizes, strict=True)]
+        hits, sizes = self.rows.total(count_hits), is_tested @ self.fold_sizes
+        return [float(hits[number] / size) if size else None for number, size in enumerate(sizes)]
 
-    def _positions(self, setting: LinearSetting) -> list[int]:
+    def _inputs(self, setting: LinearSetting) -> list[int]:
         return [0, *(1 + self.features.index(name) for name in setting.features)]
 
-    def _fold_mask(self, chosen: Sequence[Sequence[int]]) -> np.ndarray:
-        return np.array([np.isin(np.arange(len(self.fold_sizes)), folds) for folds in chosen])
-
     def _solve(self, trials: Sequence[Trial]) -> np.ndarray:
         """Return one row of parameters per trial, with zeros for the features that it does not use."""
-        sizes = self._fold_mask([trial.train for trial in trials]) @ self.fold_sizes
-        fits = [
-            _NewtonFit(trial, self._positions(trial.setting), size) for trial, size in zip(trials, sizes, strict=True)
-        ]
+        sizes = {trial: self.fold_sizes[list(trial.train)].sum() for trial in trials}
+        fits = {trial: trial.setting.start(size) for trial, size in sizes.items() if size}
+        views = {trial: _View(trial.train, tuple(self._inputs(trial.setting))) for trial in fits}
         for _ in range(MAX_PASSES):
-            unfinished = [fit for fit in fits if fit.stages]
+            unfinished = [trial for trial, fit in fits.items() if not fit.finished]
             if not unfinished:
                 break
-            sums = self.rows.total(_Derivatives([fit.question() for fit in unfinished]))
-            ends = np.cumsum([(len(fit.positions) + 1) ** 2 for fit in unfinished])
-            for fit, answer in zip(unfinished, np.split(sums, ends[:-1]), strict=True):
-                fit.advance(answer)
-        fitted = np.zeros((len(fits), 1 + len(self.features)))
-        for row, fit in zip(fitted, fits, strict=True):
-            row[fit.positions] = fit.best
+            sums = self.rows.total(partial(_measure, [(views[trial], fits[trial].probe()) for trial in unfinished]))
+            for trial in unfinished:
+                own, sums = np.split(sums, [fits[trial].measure_length])
+                fits[trial].advance(own / sizes[trial])
+        else:
+            logger.warning("Some linear fits had not converged after %d passes", MAX_PASSES)
+
+        fitted = np.zeros((len(trials), 1 + len(self.features)))
+        for row, trial in zip(fitted, trials, strict=True):
+            row[self._inputs(trial.setting)] = fits[trial].best if trial in fits else 0
         return fitted
 
 
@@ -114,106 +139,13 @@ class LinearTrainer:
 def linear_trainer(rows: DataFrame, features: Sequence[str], label: str, folds: int = 1) -> Iterator[LinearTrainer]:
     """Prepare rows with finite features and a 0/1 label; with several `folds` they need a `fold` column."""
     values = F.array(F.col("fold") if folds > 1 else F.lit(0), label, F.lit(1), *features).cast("array<double>")
-    with training_rows(rows, values, task_rows=2000 if folds > 1 else 20_000) as training:
-        sizes = training.total(lambda matrix: np.bincount(matrix[:, 0].astype(int), minlength=folds))
-        yield LinearTrainer(training, list(features), sizes + np.zeros(folds))
-
-
-class _Question(NamedTuple):
-    folds: tuple[int, ...]
-    positions: tuple[int, ...]
-    parameters: np.ndarray
-    margin: float
-    softness: float
+    with training_rows(rows, values, task_rows=3000 if folds > 1 else 20_000) as training:
+        sizes = training.total(lambda matrix: np.bincount(matrix[:, _FOLD].astype(int), minlength=folds))
+        yield LinearTrainer(training, list(features), np.broadcast_to(sizes, folds))
 
 
-@dataclass(frozen=True)
-class _Derivatives:
-    """Sums each question's loss, gradient and curvature over a matrix, as [[loss, g], [g, curvature]]."""
-
-    questions: Sequence[_Question]
-
-    def __call__(self, matrix: np.ndarray) -> np.ndarray:
-        signed, views, answers = matrix[:, 2:] * (2 * matrix[:, 1:2] - 1), {}, []
-        for folds, positions, parameters, margin, softness in self.questions:
-            if (folds, positions) not in views:
-                views[folds, positions] = signed[np.isin(matrix[:, 0], folds)][:, positions]
-            rows = views[folds, positions]
-            shortfall = (margin - rows @ parameters) / softness
-            pull = 0.5 + 0.5 * np.tanh(shortfall / 2)
-            answer = np.empty((len(positions) + 1, len(positions) + 1))
-            answer[0, 0] = softness * np.logaddexp(0, shortfall).sum()
-            answer[0, 1:] = answer[1:, 0] = -pull @ rows
-            answer[1:, 1:] = (rows.T * (pull * (1 - pull) / softness)) @ rows
-            answers.append(answer.ravel())
-        return np.concatenate(answers)
-
-
-class _NewtonFit:
-    """The state of one fit between passes. A step that does not lower the objective is shortened."""
-
-    def __init__(self, trial: Trial, positions: list[int], size: float) -> None:
-        setting = trial.setting
-        strength = setting.strength / max(size, 1) if setting.per_row else setting.strength
-        penalised = strength * (np.arange(len(positions)) > 0)
-        l1_share, l2_share = {"none": (0, 0), "l1": (1, 0), "l2": (0, 1)}[setting.penalty]
-        self.l1, self.l2 = l1_share * penalised, l2_share * penalised
-        self.trial, self.positions, self.size = trial, positions, size
-        self.stages = list(LOSS_SOFTNESS[setting.loss]) if size else []
-        self.best = self.proposal = np.zeros(len(positions))
-        self.best_objective, self.earlier_stage = np.inf, None
-
-    def question(self) -> _Question:
-        margin = LOSS_MARGIN[self.trial.setting.loss]
-        return _Question(self.trial.train, tuple(self.positions), self.proposal, margin, self.stages[0])
-
-    def advance(self, sums: np.ndarray) -> None:
-        means, at = sums.reshape(len(self.positions) + 1, -1) / self.size, self.proposal
-        objective = means[0, 0] + self.l1 @ np.abs(at) + self.l2 @ at**2 / 2
-        if objective > self.best_objective + 1e-12:
-            self.proposal = self.best + (at - self.best) / 4
-            return
-        gradient = means[0, 1:] + self.l2 * at
-        # A little damping keeps the step finite where features are collinear or the loss is flat.
-        curvature = means[1:, 1:] + np.diag(self.l2 + 1e-9 + 1e-3 * np.abs(gradient).max())
-        self.best, self.best_objective = at, objective
-        self.proposal = _minimise_quadratic(at, gradient, curvature, self.l1)
-        promised = gradient @ (at - self.proposal) + self.l1 @ (np.abs(at) - np.abs(self.proposal))
-        if promised < LOSS_TOLERANCE[self.trial.setting.loss] * self.stages[0]:
-            self._finish_stage()
-
-    def _finish_stage(self) -> None:
-        """The optimum moves almost linearly with the softness, so two stages tell where to start the next."""
-        softness, self.best, self.best_objective = self.stages.pop(0), self.proposal, np.inf
-        if self.stages and self.earlier_stage:
-            earlier_softness, earlier = self.earlier_stage
-            self.proposal = self.best + (self.best - earlier) * (softness - self.stages[0]) / (
-                earlier_softness - softness
-            )
-        self.earlier_stage = softness, self.best
-
-
-def _minimise_quadratic(at: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    """Minimise the quadratic model around `at` plus the L1 penalty, by an active-set method.
-
-    With the signs of the weights fixed the problem is a linear system. A weight that would change its sign
-    stops at 0, and a zero weight is released when its slope outweighs its penalty (Lee et al., 2006).
-    """
-    target, point, free = curvature @ at - gradient, at.copy(), l1 == 0
-    signs = np.sign(point)
-    for _ in range(10 * len(at)):
-        active = free | (signs != 0)
-        solution = np.zeros(len(at))
-        solution[active] = np.linalg.solve(curvature[active][:, active], (target - l1 * signs)[active])
-        crossing = np.flatnonzero(~free & (solution * signs < 0))
-        if len(crossing):
-            shares = point[crossing] / (point - solution)[crossing]
-            point += shares.min() * (solution - point)
-            point[crossing[shares.argmin()]] = signs[crossing[shares.argmin()]] = 0
-            continue
-        point, slope = solution, target - curvature @ solution
-        excess = np.where(active, 0, np.abs(slope) - l1)
-        if excess.max() <= 1e-12:
-            break
-        signs[excess.argmax()] = np.sign(slope[excess.argmax()])
-    return point
+def _measure(probes: Sequence[tuple[_View, Probe]], matrix: np.ndarray) -> np.ndarray:
+    signed = matrix[:, _INPUTS] * (2 * matrix[:, [_LABEL]] - 1)
+    views = {view for view, _ in probes}
+    selected = {view: signed[np.isin(matrix[:, _FOLD], view.folds)][:, view.inputs] for view in views}
+    return np.concatenate([probe.measure(selected[view]) for view, probe in probes])

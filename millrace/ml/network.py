@@ -54,6 +54,7 @@ class Network:
             batches = (inputs[start : start + BATCH_IMAGES] for start in range(0, len(inputs), BATCH_IMAGES))
             return to_lists(np.concatenate([_activations(shared.value, batch)[-1] for batch in batches]))
 
+        # Marked so that the optimiser does not run the network once per use of its result.
         scored = images.withColumn("probabilities", class_probabilities.asNondeterministic()("pixels"))
         return scored.withColumn("predicted", peak_position("probabilities"))
 

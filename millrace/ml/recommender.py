@@ -6,42 +6,44 @@ integer `split`: each split is a model of its own, but all of them are factorise
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.execution import materialize, task_count
 from millrace.functions.arrays import dot
-from millrace.functions.columns import array_literal
+from millrace.functions.columns import array_literal, sum_of
 from millrace.functions.sampling import SEED
-from millrace.operators.blocks import compare_blocks
-from millrace.operators.matrices import to_matrix
-from millrace.operators.ordering import numbered, top_per_group
+from millrace.operators.ordering import numbered
+from millrace.operators.top_items import best_unseen_items
 
 # A bias is the mean of its ratings' residuals together with this many imagined residuals of 0.
 BIAS_DAMPING = 5.0
 
-PAGE_ITEMS = 256
+# MLlib holds all ratings of an id in one task. An id with more than this many is therefore factorised under
+# several aliases that share out its ratings, and gets the mean of their factors.
+RATINGS_PER_ALIAS = 100_000
 
 
 @dataclass(frozen=True)
 class Biases:
-    """Mean ratings by split, `users` and `items` with their `bias` and dense `index`, and the residuals."""
+    """What comes before the factors, and is the same for all their settings.
+
+    `users` and `items` have a row per alias, with the id's `bias` and the alias's 32-bit `index`.
+    `residuals` has a `user_index`, an `item_index` and the `residual` for each rated pair.
+    """
 
     means: Sequence[float | None]
     users: DataFrame
     items: DataFrame
     residuals: DataFrame
-    rating_count: int
+    pair_count: int
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """A fitted model: `users` and `items` hold each id's `bias` and `factors`."""
+    """A fitted model: the mean rating by split, and `users` and `items` with their `bias` and `factors`."""
 
     means: Sequence[float | None]
     users: DataFrame
@@ -54,99 +56,53 @@ class Recommender:
         for side, fitted in (("user", self.users), ("item", self.items)):
             known = fitted.select("split", side, F.struct("bias", "factors").alias(f"_{side}"))
             pairs = pairs.join(known, ["split", side], "left")
-        parts = (F.col("_user.bias"), F.col("_item.bias"), dot("_user.factors", "_item.factors"))
-        return pairs.withColumn("prediction", self._rating(sum(map(F.zeroifnull, parts)))).drop("_user", "_item")
+        lift = sum_of(map(F.zeroifnull, ["_user.bias", "_item.bias", dot("_user.factors", "_item.factors")]))
+        return pairs.withColumn("prediction", self._rating(F.col("split"), lift)).drop("_user", "_item")
 
-    def recommend(self, catalogue: DataFrame, rated: DataFrame, count: int, page_items: int = PAGE_ITEMS) -> DataFrame:
+    def recommend(self, catalogue: DataFrame, rated: DataFrame, count: int) -> DataFrame:
         """List, for each `user` in `rated`, the best `count` of the catalogue's `item`s that they have not rated.
 
-        The result is exact without scoring all pairs. Items are sorted by bias and cut into pages. Everyone
-        scores the first page, and reads on only as far as an item's bias plus the product of the two factor
-        lengths could still beat their last pick. The model must have a single split.
+        The model must have a single split. An item that nobody has rated has no bias and no factors.
         """
-        items = catalogue.select(F.col("item").alias("id")).join(
-            self.items.withColumnRenamed("item", "id"), "id", "left"
-        )
-        items = items.select("id", F.zeroifnull("bias").alias("bias"), self._factors().alias("factors"))
-        pages = numbered(items, [F.desc("bias"), "id"], "cell").withColumn(
-            "cell", F.expr(f"(cell - 1) div {page_items}")
-        )
-        readers = self.users.join(rated.select("user").distinct(), "user").select(
-            F.col("user").alias("id"), "bias", "factors"
-        )
-        # A set holds no more than a page of items.
-        seen = (
-            rated.join(pages.select(F.col("id").alias("item"), "cell"), "item")
-            .groupBy(F.col("user").alias("id"), "cell")
-            .agg(F.collect_set("item").alias("seen"))
-        )
-
-        def picks_from(visits: DataFrame) -> DataFrame:
-            visits = materialize(visits.join(seen, ["id", "cell"], "left"))
-            return compare_blocks(
-                visits, pages, partial(_best_unseen, count=count), "user bigint, item bigint, lift double"
-            )
-
-        first = materialize(picks_from(readers.withColumn("cell", F.lit(0).cast("bigint"))))
-        last_picks = first.groupBy(F.col("user").alias("id")).agg(
-            F.when(F.count("*") == count, F.min("lift")).alias("bar")
-        )
-        onward = readers.join(last_picks, "id", "left").withColumn("last", _last_useful_page(pages)).where("last > 0")
-        later = picks_from(
-            onward.select("id", "bias", "factors", F.explode(F.sequence(F.lit(1), "last")).alias("cell"))
-        )
-        best = top_per_group(
-            first.union(later), ["user"], [F.desc("lift"), "item"], count
-        ).withColumn("split", F.lit(0))
-        return best.select("user", "place", "item", self._rating(F.col("lift")).alias("prediction"))
-
-    def _factors(self) -> Column:
-        return F.coalesce("factors", F.array_repeat(F.lit(0.0), self.rank))
-
-    def _rating(self, lift: Column) -> Column:
+        users = self.users.join(rated.select("user").distinct(), "user").select("user", "bias", "factors")
+        factors = F.coalesce("factors", F.array_repeat(F.lit(0.0), self.rank))
+        items = catalogue.select("item").join(self.items, "item", "left").select("item", F.zeroifnull("bias"), factors)
+        columns = ("id", "bias", "factors")
+        best = best_unseen_items(users.toDF(*columns), items.toDF(*columns), rated, count)
+        return best.select("user", "place", "item", self._rating(F.lit(0), F.col("lift")).alias("prediction"))
+
+    def _rating(self, split: Column, lift: Column) -> Column:
         low, high = self.scale
-        mean = F.coalesce(_of_split(self.means), F.lit((low + high) / 2))
+        mean = F.coalesce(F.get(array_literal(self.means, "double"), split), F.lit((low + high) / 2))
         return F.least(F.greatest(mean + lift, F.lit(low)), F.lit(high))
 
 
 def fit_biases(ratings: DataFrame) -> Biases:
-    """Fit the mean, then item biases, then user biases to rows of `split`, `user`, `item` and `rating`.
-
-    Repeated ratings are first folded into one weighted row, so that no pair of ids can be hot.
-    """
-    weight, residual = F.col("weight"), F.col("residual")
+    """Fit the mean, then item biases, then user biases to rows of `split`, `user`, `item` and `rating`."""
     pairs = materialize(
         ratings.groupBy("split", "user", "item").agg(F.count("*").alias("weight"), F.avg("rating").alias("rating"))
     )
-    splits = pairs.groupBy("split").agg(F.sum(weight * F.col("rating")) / F.sum(weight), F.count("*")).collect()
-    by_split = {split: mean for split, mean, _ in splits}
-    means = [by_split.get(split) for split in range(max(by_split, default=0) + 1)]
-
-    residuals, fitted = pairs.withColumn("residual", F.col("rating") - _of_split(means)), {}
-    for side in ("item", "user"):
-        bias = F.sum(weight * residual) / (F.sum(weight) + BIAS_DAMPING)
-        # ALS wants 32-bit ids, and distinct ones keep the splits apart.
-        indexed = numbered(residuals.groupBy("split", side).agg(bias.alias("bias")), ["split", side], "index")
-        fitted[side] = indexed.withColumn("index", F.col("index").cast("int"))
-        residuals = (
-            residuals.join(fitted[side].withColumnRenamed("index", f"{side}_index"), ["split", side])
-            .withColumn("residual", residual - F.col("bias"))
-            .drop("bias")
-        )
+    splits = pairs.groupBy("split").agg(F.expr("sum(weight * rating) / sum(weight)"), F.count("*")).collect()
+    mean_of = {split: mean for split, mean, _ in splits}
+    means = [mean_of.get(split) for split in range(max(mean_of, default=0) + 1)]
+
+    residuals = pairs.withColumn("residual", F.col("rating") - F.get(array_literal(means, "double"), "split"))
+    items, residuals = _remove_bias(residuals, "item")
+    users, residuals = _remove_bias(residuals, "user")
     residuals = materialize(residuals.select("user_index", "item_index", "residual"))
-    return Biases(means, fitted["user"], fitted["item"], residuals, sum(size for *_, size in splits))
+    return Biases(means, users, items, residuals, sum(size for *_, size in splits))
 
 
 def fit_factors(
     biases: Biases, scale: tuple[float, float], passes: int, regularisation: float, rank: int = 10
 ) -> Recommender:
     """Factorise what the biases leave unexplained; predictions will be clipped to `scale`."""
-    spark = biases.residuals.sparkSession
-    if not biases.rating_count:
+    if not biases.pair_count:
         no_factors = F.lit(None).cast("array<double>")
         users, items = (side.withColumn("factors", no_factors) for side in (biases.users, biases.items))
         return Recommender(biases.means, users, items, rank, scale)
-    blocks = task_count(spark, biases.rating_count, 100_000)
+
+    blocks = task_count(biases.residuals.sparkSession, biases.pair_count, 100_000)
     model = ALS(
         userCol="user_index",
         itemCol="item_index",
@@ -158,48 +114,30 @@ def fit_factors(
         numItemBlocks=blocks,
         seed=SEED,
     ).fit(biases.residuals)
+    mean_factors = F.expr(f"array({', '.join(f'avg(features[{axis}])' for axis in range(rank))}) AS factors")
 
-    def with_factors(side: DataFrame, factors: DataFrame) -> DataFrame:
-        named = factors.select(F.col("id").alias("index"), F.col("features").cast("array<double>").alias("factors"))
-        return materialize(side.join(named, "index").drop("index"))
+    def with_factors(aliases: DataFrame, side: str, factors: DataFrame) -> DataFrame:
+        joined = aliases.join(factors.withColumnRenamed("id", "index"), "index")
+        return materialize(joined.groupBy("split", side, "bias").agg(mean_factors))
 
-    users, items = with_factors(biases.users, model.userFactors), with_factors(biases.items, model.itemFactors)
+    users = with_factors(biases.users, "user", model.userFactors)
+    items = with_factors(biases.items, "item", model.itemFactors)
     return Recommender(biases.means, users, items, rank, scale)
 
 
-def _of_split(values: Sequence[float | None]) -> Column:
-    return F.get(array_literal(values, "double"), "split")
-
-
-def _last_useful_page(pages: DataFrame) -> Column:
-    """The last page that might hold an item whose lift for the row's user reaches their `bar`.
-
-    Pages are judged in runs that grow by a fifth each, so there are never more than a few hundred runs.
-    """
-    length = F.sqrt(dot("factors", "factors"))
-    runs = pages.groupBy(F.floor(F.log(1.2, F.col("cell") + 1))).agg(
-        F.struct(F.max("cell").alias("page"), F.max("bias").alias("bias"), F.max(length).alias("length")).alias("run")
+def _remove_bias(residuals: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
+    """Return the aliases of one side, and the residuals with that side's bias taken out and its index added."""
+    ids = residuals.groupBy("split", side).agg(
+        F.expr(f"sum(weight * residual) / (sum(weight) + {BIAS_DAMPING}D) AS bias"),
+        F.expr(f"ceil(count(*) / {RATINGS_PER_ALIAS}) AS aliases"),
     )
-    limits = array_literal(
-        (row.run.asDict() for row in runs.collect()), "struct<page: bigint, bias: double, length: double>"
+    listed = ids.withColumn("alias", F.expr("explode(sequence(1, aliases))"))
+    aliases = numbered(listed, ["split", side, "alias"], "index").withColumn("index", F.col("index").cast("int"))
+    # The two sides must draw independently, or the aliases would fall apart into unrelated models.
+    own_index = (F.col("index") + F.pmod(F.xxhash64(F.lit(side), "user", "item"), "aliases")).cast("int")
+    remaining = (
+        residuals.join(aliases.where("alias = 1"), ["split", side])
+        .withColumns({"residual": F.col("residual") - F.col("bias"), f"{side}_index": own_index})
+        .drop("bias", "aliases", "alias", "index")
     )
-
-    def page_if_useful(run: Column) -> Column:
-        highest_lift = F.col("bias") + run["bias"] + length * run["length"] + 1e-9
-        return F.when(F.col("bar").isNull() | (highest_lift >= F.col("bar")), run["page"])
-
-    return F.array_max(F.transform(limits, page_if_useful))
-
-
-def _best_unseen(users: pa.Table, items: pa.Table, count: int) -> pa.Table:
-    items = items.sort_by("id")
-    item_ids, seen = items["id"].to_numpy(), users["seen"].combine_chunks()
-    lift = to_matrix(users["factors"]) @ to_matrix(items["factors"]).T
-    lift += np.add.outer(users["bias"].to_numpy(), items["bias"].to_numpy())
-    viewers, viewed = seen.value_parent_indices().to_numpy(), seen.flatten().to_numpy()
-    here = np.isin(viewed, item_ids)
-    lift[viewers[here], np.searchsorted(item_ids, viewed[here])] = -np.inf
-    best = np.argsort(-lift, axis=1, kind="stable")[:, :count]
-    rows, places = np.nonzero(np.take_along_axis(lift, best, axis=1) > -np.inf)
-    columns = best[rows, places]
-    return pa.table({"user": users["id"].to_numpy()[rows], "item": item_ids[columns], "lift": lift[rows, columns]})
+    return aliases, remaining

@@ -1,40 +1,30 @@
 """Regression on cells: rows that share all feature values, aggregated to their count and mean label.
 
-Under squared error a cell with its `weight` and mean `label` teaches a model exactly what its rows would, so the
-raw table is read once however many models are fitted. A table of cells also has `held_out` and an integer
-`split`, so that the folds of a cross-validation or the dates of a backtest can be stacked and fitted together.
+Under squared error a cell with its `weight` and mean `label` teaches a model what its rows would, so the raw
+table is read once however many models are fitted. Only a forest's bootstrap differs: it draws whole cells.
+
+A table of cells also has `held_out` and an integer `split`, so that the folds of a cross-validation or the dates
+of a backtest can be stacked and fitted together.
 """
 
 from collections.abc import Mapping, Sequence
 from itertools import product
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from millrace.execution import cached, concurrently, materialize, task_count
 from millrace.functions.sampling import SEED
+from millrace.ml.boosting import Boosting, boost_in_tasks
 from millrace.ml.features import feature_vector
 from millrace.operators.joins import union_all
 
-BINS = 64
-
 # A split of at most this many cells is boosted within one task; larger ones go to MLlib.
 CELLS_PER_TASK = 100_000
 
-
-class Boosting(NamedTuple):
-    """The settings of gradient-boosted regression trees."""
-
-    max_depth: int
-    trees: int
-    learning_rate: float
-    leaf_weight: float = 10.0
+Regressor = Estimator | Boosting
 
 
 def cell_measures(label: Column) -> list[Column]:
@@ -59,109 +49,40 @@ def random_forest(trees: int, max_depth: int, features_per_split: str = "all") -
     )
 
 
-def held_out_predictions(
-    cells: DataFrame,
-    features: Sequence[str],
-    models: Mapping[str, Estimator | Boosting],
-    cells_per_task: int = CELLS_PER_TASK,
-) -> DataFrame:
+def held_out_predictions(cells: DataFrame, features: Sequence[str], models: Mapping[str, Regressor]) -> DataFrame:
     """Fit every model on every split's training cells; return the held-out cells with `model` and `prediction`.
 
     A split without training cells gives no rows. `cells` is read many times and should be materialised.
     """
-    spark = cells.sparkSession
-    counted = cells.groupBy("split").agg(F.count("*").alias("cells"), F.count_if(~F.col("held_out")).alias("training"))
-    sizes = {row.split: row.cells for row in counted.where("training > 0").collect()}
-    if not sizes:
+    sizes = [F.expr("count(*) AS cells"), F.expr("sum(weight) FILTER (WHERE NOT held_out) AS training_rows")]
+    splits = cells.groupBy("split").agg(*sizes).where("training_rows > 0").collect()
+    if not splits:
         return cells.limit(0).withColumns({"model": F.lit(""), "prediction": F.lit(0.0)})
-    in_tasks = {
-        name: model
-        for name, model in models.items()
-        if isinstance(model, Boosting) and max(sizes.values()) <= cells_per_task
-    }
-    predictions = [_boost_in_tasks(cells, sorted(sizes), features, in_tasks)] if in_tasks else []
-
-    vectors = cells.select("*", feature_vector(features))
-    tasks = task_count(spark, max(sizes.values()), 5000)
-    with cached(
-        vectors.where(~F.col("held_out")).select("split", "features", "label", "weight").repartition(tasks)
-    ) as kept:
-
-        def predict(fit: tuple[str, int]) -> DataFrame:
-            name, split = fit
-            model = _as_estimator(models[name]).fit(kept.where(F.col("split") == split))
-            scored = model.transform(vectors.where(F.col("held_out") & (F.col("split") == split)))
-            return materialize(scored.select(*cells.columns, F.lit(name).alias("model"), "prediction"))
-
-        predictions += concurrently(spark, predict, product([name for name in models if name not in in_tasks], sizes))
+
+    few_cells = all(split.cells <= CELLS_PER_TASK for split in splits)
+    in_tasks = {name: model for name, model in models.items() if few_cells and isinstance(model, Boosting)}
+    by_mllib = {name: model for name, model in models.items() if name not in in_tasks}
+    predictions = _predict_with_mllib(cells, splits, features, by_mllib)
+    if in_tasks:
+        predictions.append(boost_in_tasks(cells, [split.split for split in splits], features, in_tasks))
     return union_all(predictions)
 
 
-def _as_estimator(model: Estimator | Boosting) -> Estimator:
-    if not isinstance(model, Boosting):
-        # Fits run side by side, and an estimator is not safe to share between threads.
-        return model.copy()
-    return GBTRegressor(
-        weightCol="weight",
-        maxDepth=model.max_depth,
-        maxIter=model.trees,
-        # MLlib fits its trees to twice the residual.
-        stepSize=model.learning_rate / 2,
-        maxBins=BINS,
-        seed=SEED,
-    )
+def _predict_with_mllib(
+    cells: DataFrame, splits: Sequence[Row], features: Sequence[str], models: Mapping[str, Regressor]
+) -> list[DataFrame]:
+    spark, vectors = cells.sparkSession, cells.select("*", feature_vector(features))
+    training = vectors.where("NOT held_out").select("split", "features", "label", "weight")
+    training = training.repartition(task_count(spark, max(split.cells for split in splits), 2500))
 
+    def predict(fit: tuple[str, Row]) -> DataFrame:
+        name, (split, _, training_rows) = fit
+        model = models[name]
+        # Fits run side by side, and an estimator is not safe to share between threads.
+        estimator = model.as_estimator(training_rows) if isinstance(model, Boosting) else model.copy()
+        fitted = estimator.fit(training.where(f"split = {split}"))
+        scored = fitted.transform(vectors.where(f"held_out AND split = {split}"))
+        return materialize(scored.select(*cells.columns, F.lit(name).alias("model"), "prediction"))
 
-def _boost_in_tasks(
-    cells: DataFrame, splits: Sequence[int], features: Sequence[str], models: Mapping[str, Boosting]
-) -> DataFrame:
-    """Run one task per split and setting. Boosting is sequential, and MLlib would need a job per tree level."""
-    model_no = F.posexplode(F.lit(list(models))).alias("fit", "model")
-    fits = cells.where(F.col("split").isin(splits)).select("*", model_no)
-    fits = fits.withColumn("fit", F.col("fit") + F.col("split") * len(models))
-    schema = StructType(list(fits.schema.toNullable())).add("prediction", "double")
-
-    def boost(group: pa.Table) -> pa.Table:
-        group = group.sort_by([(name, "ascending") for name in (*features, "held_out", "label")])
-        held_out = group["held_out"].to_numpy()
-        weight, label = (np.where(held_out, 0.0, group[name].to_numpy()) for name in ("weight", "label"))
-        bins = np.array([_bin_numbers(group[name].to_numpy(), ~held_out) for name in features])
-        prediction = _boost(bins, weight, label, models[group["model"][0].as_py()])
-        return group.append_column("prediction", pa.array(prediction)).filter(held_out)
-
-    placed = fits.repartitionById((max(splits) + 1) * len(models), "fit")
-    return materialize(placed.groupBy("fit").applyInArrow(boost, schema).drop("fit"))
-
-
-def _bin_numbers(values: np.ndarray, is_training: np.ndarray) -> np.ndarray:
-    known = np.unique(values[is_training])
-    borders = (known[:-1] + known[1:]) / 2
-    return np.searchsorted(borders[:: len(borders) // BINS + 1], values)
-
-
-def _boost(bins: np.ndarray, weight: np.ndarray, label: np.ndarray, setting: Boosting) -> np.ndarray:
-    """Predict all cells. Those of weight 0 follow the splits without having a say in them."""
-    bin_counts = bins.max(axis=1) + 1
-    feature_of = np.repeat(np.arange(len(bins)), bin_counts)
-    slots, cell = bins + (bin_counts.cumsum() - bin_counts)[:, None], np.arange(len(weight))
-
-    def both_sides(node: np.ndarray, places: np.ndarray, amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        total = np.bincount(node, amount)[:, None]
-        histogram = np.bincount(places, np.tile(amount, len(bins)), total.size * len(feature_of))
-        left = histogram.reshape(total.size, -1).cumsum(axis=1) - feature_of * total
-        return left, total - left
-
-    prediction = np.full(len(weight), np.average(label, weights=weight))
-    for _ in range(setting.trees):
-        residual, node = weight * (label - prediction), np.zeros(len(weight), np.int64)
-        for _ in range(setting.max_depth):
-            places = (node * len(feature_of) + slots).ravel()
-            left_weight, right_weight = both_sides(node, places, weight)
-            left, right = both_sides(node, places, residual)
-            gain = left**2 / (left_weight + 1e-9) + right**2 / (right_weight + 1e-9)
-            gain[np.minimum(left_weight, right_weight) < setting.leaf_weight] = -1
-            best, children = gain.argmax(axis=1)[node], 1 + (gain.max(axis=1) >= 0)
-            goes_right = (children[node] == 2) & (slots[feature_of[best], cell] > best)
-            node = (children.cumsum() - children)[node] + goes_right
-        prediction += setting.learning_rate * (np.bincount(node, residual) / np.bincount(node, weight))[node]
-    return prediction
+    with cached(training):
+        return concurrently(spark, predict, product(models, splits))

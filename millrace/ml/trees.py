@@ -14,6 +14,9 @@ from millrace.operators.ordering import in_order
 # Splits whose impurities differ by no more than this are equally good.
 TIE_MARGIN = 1e-12
 
+# Rows look nodes up in an array by id, which doubles in length with every level.
+DEEPEST = 20
+
 # The impurity of a set of rows in SQL, given the share p of them that have label 1. The logarithm of 0 is null.
 CRITERIA = {
     "gini": "2 * {p} * (1 - {p})",
@@ -62,6 +65,8 @@ def grow_tree(
     A node stays a leaf at `max_depth`, with at most `leaf_rows` rows, with at least `leaf_purity`, or when no
     feature varies in it. Ties between splits go to the earlier feature, then to the lower threshold.
     """
+    if max_depth > DEEPEST:
+        raise ValueError(f"A tree can be at most {DEEPEST} levels deep.")
     examples = materialize(_examples(rows, features, label).groupBy("node", "values").agg(*_sums()))
     level, distinct_rows = _measure(examples)
     nodes = []
@@ -81,9 +86,8 @@ def grow_tree(
             if split := chosen.get(node.node_id):
                 level[2 * node.node_id + 1] = (split.rows_above, split.ones_above)
                 level[2 * node.node_id + 2] = (split.rows_below, split.ones_below)
-            nodes.append(
-                node._replace(feature=features[split.feature_no], threshold=split.threshold) if split else node
-            )
+                node = node._replace(feature=features[split.feature_no], threshold=split.threshold)
+            nodes.append(node)
     return nodes
 
 

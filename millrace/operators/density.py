@@ -6,23 +6,20 @@ more than their number of points.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.execution import materialize
-from millrace.operators.blocks import compare_blocks
+from millrace.functions.columns import array_literal
+from millrace.operators.cell_links import CELL, cell_links, moved, summarise_cells
 from millrace.operators.components import connected_components
 from millrace.operators.neighbours import nearest_neighbours
 
 # A cell's side as a share of the radius: just under 1 / √2.
 _CELL_SIDE = 0.7
-_CELL = ["radius_no", "cell_x", "cell_y"]
-_AROUND = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
-# Each pair of cells that can hold neighbours is reached once, from its lesser cell.
-_ONWARD = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
+_SETTING = ["radius_no", "min_neighbours"]
 
 
 def lattice_neighbours(points: DataFrame, radius: int) -> DataFrame:
@@ -30,14 +27,14 @@ def lattice_neighbours(points: DataFrame, radius: int) -> DataFrame:
 
     A square of side `radius` holds at most `radius`² such points, which bounds the join on adjacent squares.
     """
-    squares = points.withColumns({"cell_x": F.floor(F.col("x") / radius), "cell_y": F.floor(F.col("y") / radius)})
+    squares = points.withColumns({f"cell_{axis}": F.floor(F.col(axis) / radius) for axis in "xy"})
     others = squares.select("cell_x", "cell_y", F.struct("id", "x", "y").alias("other"))
-    distance = _length(F.col("x") - F.col("other.x"), F.col("y") - F.col("other.y"))
+    dx, dy = F.col("x") - F.col("other.x"), F.col("y") - F.col("other.y")
     return (
-        _moved(squares, _AROUND)
+        moved(squares, list(product((-1, 0, 1), repeat=2)))
         .join(others, ["cell_x", "cell_y"])
-        .where((distance <= radius) & (F.col("id") != F.col("other.id")))
-        .select("id", F.col("other.id").alias("neighbour_id"), distance.alias("distance"))
+        .select("id", F.col("other.id").alias("neighbour_id"), F.sqrt(dx * dx + dy * dy).alias("distance"))
+        .where((F.col("distance") <= radius) & (F.col("id") != F.col("neighbour_id")))
     )
 
 
@@ -57,133 +54,57 @@ def density_clusters(
     both functions above give such a list. A core point has `min_neighbours` others within the radius.
     A cluster is named by its smallest core id, and a border point joins the smallest cluster next to it.
 
-    Returns `radius_no` (the position in `radii`), `min_neighbours`, `id`, `x`, `y`, `neighbours` (as far as
-    `near` lists them), `point_kind` ('core', 'border' or 'noise') and `cluster` (null for noise).
+    Each point comes back once per `radius_no` (the position in `radii`) and `min_neighbours`, with its
+    `neighbours` (as far as `near` lists them), its `point_kind` ('core', 'border' or 'noise') and its `cluster`
+    (null for noise).
     """
-    radius, threshold = F.col("radius"), F.col("min_neighbours")
-    setting = ["radius_no", "min_neighbours"]
-    thresholds = F.lit(list(min_neighbours))
-
-    counts = near.groupBy("id").agg(F.array(*(F.count_if(F.col("distance") <= r) for r in radii)).alias("counts"))
-    placed = materialize(
-        points.join(counts, "id", "left")
-        .select("id", "x", "y", "counts", F.posexplode(F.lit(list(map(float, radii)))).alias("radius_no", "radius"))
-        .withColumn("neighbours", F.coalesce(F.get("counts", "radius_no"), F.lit(0)).cast("int"))
-        .withColumns({f"cell_{axis}": F.rint(F.col(axis) / (_CELL_SIDE * radius)) for axis in "xy"})
-        .drop("counts")
-    )
-    # A point's level is the strictest neighbour count under which it is core.
-    cores = placed.withColumn("level", F.least("neighbours", F.lit(max(min_neighbours))))
-    clusters = materialize(_cell_clusters(cores.where(F.col("level") >= min(min_neighbours)), min_neighbours))
+    placed = materialize(_place(points, near, radii))
+    levelled = placed.withColumn("level", F.least("neighbours", F.lit(max(min_neighbours))))
+    clusters = materialize(_cell_clusters(levelled.where(F.col("level") >= min(min_neighbours)), min_neighbours))
 
-    core = placed.join(clusters, _CELL).where(F.col("neighbours") >= threshold)
-    sparse = placed.withColumn("min_neighbours", F.explode(thresholds)).where(F.col("neighbours") < threshold)
+    core = placed.join(clusters, CELL).where("neighbours >= min_neighbours")
+    sparse = _per_count(placed, min_neighbours).drop("slot").where("neighbours < min_neighbours")
     adjacent = (
         sparse.join(near, "id")
-        .where(F.col("distance") <= radius)
-        .join(core.select(*setting, F.col("id").alias("neighbour_id"), "cluster"), [*setting, "neighbour_id"])
-        .groupBy(*setting, "id")
+        .where("distance <= radius")
+        .join(core.selectExpr(*_SETTING, "id AS neighbour_id", "cluster"), [*_SETTING, "neighbour_id"])
+        .groupBy(*_SETTING, "id")
         .agg(F.min("cluster").alias("cluster"))
     )
-    kind = F.when(F.col("neighbours") >= threshold, "core").when(F.col("cluster").isNull(), "noise").otherwise("border")
-    labelled = core.unionByName(sparse.join(adjacent, [*setting, "id"], "left"))
-    return labelled.select(*setting, "id", "x", "y", "neighbours", kind.alias("point_kind"), "cluster")
+    labelled = core.unionByName(sparse.join(adjacent, [*_SETTING, "id"], "left"))
+    kind = "CASE WHEN neighbours >= min_neighbours THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END"
+    return labelled.select(*_SETTING, *points.columns, "neighbours", F.expr(kind).alias("point_kind"), "cluster")
 
 
-def _length(dx: Column, dy: Column) -> Column:
-    return F.sqrt(dx * dx + dy * dy)
+def _place(points: DataFrame, near: DataFrame, radii: Sequence[float]) -> DataFrame:
+    """Repeat each point per radius, with its number of neighbours and its cell."""
+    counts = F.array(*(F.count_if(F.col("distance") <= radius) for radius in radii))
+    return (
+        points.join(near.groupBy("id").agg(counts.alias("counts")), "id", "left")
+        .select("*", F.posexplode(array_literal(radii, "double")).alias("radius_no", "radius"))
+        .withColumn("neighbours", F.zeroifnull(F.get("counts", "radius_no")).cast("int"))
+        .withColumns({f"cell_{axis}": F.rint(F.col(axis) / (_CELL_SIDE * F.col("radius"))) for axis in "xy"})
+        .drop("counts")
+    )
 
 
-def _moved(cells: DataFrame, steps: Sequence[tuple[int, int]]) -> DataFrame:
-    stepped = cells.withColumn("_step", F.explode(F.lit([list(step) for step in steps])))
-    moves = {"cell_x": F.col("cell_x") + F.col("_step")[0], "cell_y": F.col("cell_y") + F.col("_step")[1]}
-    return stepped.withColumns(moves).drop("_step")
+def _per_count(rows: DataFrame, min_neighbours: Sequence[int]) -> DataFrame:
+    return rows.select("*", F.posexplode(array_literal(min_neighbours, "int")).alias("slot", "min_neighbours"))
 
 
 def _cell_clusters(cores: DataFrame, min_neighbours: Sequence[int]) -> DataFrame:
     """Give each cell its cluster under every neighbour count for which it has a core point."""
-    x, y, level = F.col("x"), F.col("y"), F.col("level")
-    outposts = [F.max(F.struct(level, (dx * x + dy * y).alias("out"), x, y)) for dx, dy in _AROUND if dx or dy]
-    cells = materialize(
-        cores.groupBy(*_CELL, "radius").agg(
-            F.struct(
-                "cell_x",
-                "cell_y",
-                F.max(level).alias("level"),
-                F.array(*(F.min(F.when(level >= least, F.col("id"))) for least in min_neighbours)).alias("nodes"),
-                F.array(*outposts).alias("outposts"),
-                *(F.min(axis).alias(f"{axis}_low") for axis in "xy"),
-                *(F.max(axis).alias(f"{axis}_high") for axis in "xy"),
-            ).alias("summary")
-        )
-    )
-
-    def per_setting(rows: DataFrame) -> DataFrame:
-        exploded = rows.select("*", F.posexplode(F.lit(list(min_neighbours))).alias("slot", "min_neighbours"))
-        return exploded.withColumn("graph", F.col("radius_no") * len(min_neighbours) + F.col("slot"))
-
+    cells = summarise_cells(cores, min_neighbours)
+    graph = f"radius_no * {len(min_neighbours)} + slot AS graph"
     edges = (
-        per_setting(_cell_links(cells, cores))
-        .where(level >= F.col("min_neighbours"))
-        .select("graph", F.get("first_nodes", "slot").alias("src"), F.get("second_nodes", "slot").alias("dst"))
+        _per_count(cell_links(cells, cores), min_neighbours)
+        .where("level >= min_neighbours")
+        .selectExpr(graph, "one.nodes[slot] AS src", "other.nodes[slot] AS dst")
     )
     return (
-        per_setting(cells)
-        .withColumn("node", F.get("summary.nodes", "slot"))
-        .where(F.col("node").isNotNull())
+        _per_count(cells, min_neighbours)
+        .selectExpr(*CELL, "min_neighbours", graph, "summary.nodes[slot] AS node")
+        .where("node IS NOT NULL")
         .join(connected_components(edges), ["graph", "node"], "left")
-        .select(*_CELL, "min_neighbours", F.coalesce("component", "node").alias("cluster"))
-    )
-
-
-def _cell_links(cells: DataFrame, cores: DataFrame) -> DataFrame:
-    """Give each pair of nearby cells the highest level at which two of their core points are neighbours.
-
-    A cell's outposts, its farthest top-level points in eight directions, settle nearly all pairs. Only for
-    the rest are the points themselves compared, and only those within the radius of the other cell.
-    """
-    first, second, radius = F.col("first"), F.col("second"), F.col("radius")
-
-    def gap(box: Column, low: Sequence[Column], high: Sequence[Column]) -> Column:
-        return _length(
-            *(
-                F.greatest(box[f"{axis}_low"] - upper, lower - box[f"{axis}_high"], F.lit(0))
-                for axis, lower, upper in zip("xy", low, high, strict=True)
-            )
-        )
-
-    settled = F.exists(
-        first["outposts"],
-        lambda one: F.exists(second["outposts"], lambda two: _length(one.x - two.x, one.y - two.y) <= radius),
-    )
-    name = F.concat_ws(" ", "radius_no", first.cell_x, first.cell_y, second.cell_x, second.cell_y)
-    pairs = materialize(
-        _moved(cells.withColumnRenamed("summary", "first"), _ONWARD)
-        .join(cells.select(*_CELL, F.col("summary").alias("second")), _CELL)
-        .where(gap(first, [second.x_low, second.y_low], [second.x_high, second.y_high]) <= radius)
-        .withColumns({"settled": settled, "cell": name})
-        .withColumns({"first": first.dropFields("outposts"), "second": second.dropFields("outposts")})
+        .select(*CELL, "min_neighbours", F.coalesce("component", "node").alias("cluster"))
     )
-
-    def facing(own: Column, other: Column) -> DataFrame:
-        cell = [own[axis].alias(axis) for axis in ("cell_x", "cell_y")]
-        wanted = pairs.where(~F.col("settled")).select("cell", "radius_no", *cell, other.alias("other"))
-        position = [F.col("x"), F.col("y")]
-        close = cores.join(wanted, _CELL).where(gap(F.col("other"), position, position) <= radius)
-        # Copies of a point link nothing that the point itself does not.
-        return close.groupBy("cell", "radius", "x", "y").agg(F.min("id").alias("id"), F.max("level").alias("level"))
-
-    compared = compare_blocks(facing(first, second), facing(second, first), _best_link, "cell string, level int", 1024)
-    return pairs.join(compared, "cell", "left").select(
-        "radius_no",
-        first["nodes"].alias("first_nodes"),
-        second["nodes"].alias("second_nodes"),
-        F.when(F.col("settled"), F.least(first.level, second.level)).otherwise(F.col("level")).alias("level"),
-    )
-
-
-def _best_link(first: pa.Table, second: pa.Table) -> pa.Table:
-    dx, dy = (np.subtract.outer(first[axis].to_numpy(), second[axis].to_numpy()) for axis in "xy")
-    levels = np.minimum.outer(first["level"].to_numpy(), second["level"].to_numpy())
-    linked = np.sqrt(dx * dx + dy * dy) <= first["radius"][0].as_py()
-    return pa.table({"cell": first["cell"][:1], "level": [levels[linked].max(initial=-1)]})

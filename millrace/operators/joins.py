@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.sampling import SEED, draw_order
@@ -32,6 +32,12 @@ def join_lookup(
     return hot_rows.join(F.broadcast(hot_entries), list(key), how).unionByName(other_rows.join(lookup, list(key), how))
 
 
+def with_overall(rows: DataFrame, source: DataFrame, **aggregates: Column) -> DataFrame:
+    """Repeat aggregates over all of `source` on every row, through one scalar subquery instead of a join."""
+    summary = source.agg(F.struct(*(value.alias(name) for name, value in aggregates.items()))).scalar()
+    return rows.withColumn("_overall", summary).select(*rows.columns, "_overall.*")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

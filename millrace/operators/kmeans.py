@@ -82,10 +82,8 @@ def assign(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _weighted_sample(training: TrainingRows) -> tuple[np.ndarray, np.ndarray]:
     """Draw about SAMPLE_ROWS points, favouring far-off ones, each weighted by the rows that it stands for."""
-    mean, mean_square = (
-        training.total(lambda rows: np.array([rows.sum(axis=0), np.square(rows).sum(axis=0)]))
-        .reshape(2, -1) / training.count
-    )
+    sums = training.total(lambda rows: np.array([rows.sum(axis=0), np.square(rows).sum(axis=0)]))
+    mean, mean_square = sums.reshape(2, -1) / training.count
     variance = max(float((mean_square - mean**2).sum()), 1e-12)
     squared = array_sum(F.zip_with("values", array_literal(mean.tolist(), "double"), lambda x, m: (x - m) ** 2))
     chance = F.least((1 + squared / variance) * (SAMPLE_ROWS / 2 / training.count), F.lit(1.0))

@@ -1,6 +1,6 @@
-"""Conversions between Arrow list columns and numpy matrices, for code that runs inside tasks."""
+"""Arrow columns as numpy matrices, and small matrix helpers, for code that runs inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,12 @@ def pieces(rows: int, numbers_per_row: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def first_per_row(rows: np.ndarray, order: Sequence[np.ndarray], count: int) -> np.ndarray:
+    """Given entries with ascending row numbers, return the positions of each row's first `count`, in order."""
+    place_in_row = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    return np.lexsort([*reversed(order), rows])[place_in_row < count]
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances between the rows of two matrices, up to rounding, by one product."""
     squared = left @ (-2 * right.T)

@@ -1,11 +1,10 @@
 """Nearest-neighbour joins by Euclidean distance.
 
-Vectors are shuffled by the cell of space in which they lie, blocks of a cell are compared with numpy, and only
-each block's best matches become rows.
+Examples are shuffled to the cell of space in which they reside, and queries to the cells that they need to visit.
+Blocks of a cell are compared with numpy, and only each block's best matches become rows.
 """
 
 import math
-from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,18 +14,15 @@ from pyspark.sql import functions as F
 
 from millrace.execution import local_table, materialize
 from millrace.operators.blocks import BLOCK_ROWS, compare_blocks
-from millrace.operators.cells import fit_boxes
+from millrace.operators.boxes import Boxes, fit_boxes
 from millrace.operators.kmeans import assign, rough_centres
-from millrace.operators.matrices import pack_rows, pieces, squared_distances, to_matrix, unpack_rows
+from millrace.operators.matching import MATCH_SCHEMA, RANK_UNIT, match, route, vectors_of
+from millrace.operators.matrices import squared_distances
 from millrace.operators.ordering import top_per_group
 
-# Distances that agree to nine decimals tie, and the smaller id goes first.
-RANK_UNIT = 1e-9
-
 # The most numbers in the centres of an inverted file. Past that, cells grow instead of multiplying.
 CENTRE_NUMBERS = 2**22
 
-_FOUND = "search int, id bigint, neighbour_id array<bigint>, squared_distance array<double>"
 _RESULT = "search int, id bigint, place int, neighbour_id bigint, squared_distance double"
 
 
@@ -44,39 +40,23 @@ def nearest_neighbours(queries: DataFrame, examples: DataFrame, count: int) -> D
     """
     spark = queries.sparkSession
     examples = materialize(_first_copies(_with_defaults(examples), count))
-    size, last_search, dimensions = examples.agg(F.count("*"), F.max("search"), F.max(F.size("vector"))).first()
+    size, searches, dimensions = examples.selectExpr("count(*)", "max(search) + 1", "max(size(vector))").first()
     if not size:
         return local_table(spark, [], _RESULT)
+
     # More dimensions mean more cells to visit, and larger cells then keep the number of visits down.
     cell_rows = max(32 * count, min(4 * dimensions**2, 4 * BLOCK_ROWS, size // spark.sparkContext.defaultParallelism))
-    boxes = fit_boxes(examples, size, last_search + 1, dimensions, cell_rows)
-
-    def own_cell(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return np.arange(len(batch)), boxes.cell_of(batch["search"].to_numpy(), _vectors(batch))
-
-    def other_cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        search, points = batch["search"].to_numpy(), _vectors(batch)
-        rows, cells = boxes.cells_within(search, points, batch["reach"].to_numpy())
-        elsewhere = cells != boxes.cell_of(search, points)[rows]
-        return rows[elsewhere], cells[elsewhere]
-
-    def match_at_home(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        found = _match(visitors, residents, count)
-        for name in ("fold", "vector", "right_block"):
-            found = found.append_column(name, visitors[name])
-        return found
-
+    boxes = fit_boxes(examples, size, searches, dimensions, cell_rows)
+    residents = route(examples, partial(_own_box, boxes))
     block_rows = max(BLOCK_ROWS, 3 * cell_rows)
-    residents = _route(examples, own_cell)
-    visitors = _route(_with_defaults(queries).where(F.col("search") <= last_search), own_cell)
-    home_schema = f"{_FOUND}, fold int, vector binary, right_block bigint"
-    at_home = materialize(compare_blocks(visitors, residents, match_at_home, home_schema, block_rows))
 
-    # Any one block of the home cell gives a valid bound; a block with too few matches gives none.
-    reach = F.coalesce(F.sqrt(F.get("squared_distance", count - 1)) * (1 + 1e-12) + 2 * RANK_UNIT, F.lit(math.inf))
-    bounded = at_home.where("right_block = 0").select("search", "id", "fold", "vector", reach.alias("reach"))
-    away = compare_blocks(_route(bounded, other_cells), residents, partial(_match, count=count), _FOUND, block_rows)
-    return _best(at_home.select(away.columns).union(away), count)
+    visitors = route(_with_defaults(queries).where(F.col("search") < searches), partial(_own_box, boxes))
+    home_schema = f"{MATCH_SCHEMA}, fold int, vector binary, right_block bigint"
+    home = materialize(compare_blocks(visitors, residents, partial(_match_at_home, count), home_schema, block_rows))
+
+    visitors = route(_with_reach(home, count), partial(_other_boxes, boxes))
+    away = compare_blocks(visitors, residents, partial(match, count=count), MATCH_SCHEMA, block_rows)
+    return _best(home.select(away.columns).union(away), count)
 
 
 def approximate_neighbours(points: DataFrame, count: int, probes: int | None = None) -> DataFrame:
@@ -88,47 +68,34 @@ def approximate_neighbours(points: DataFrame, count: int, probes: int | None = N
     """
     points = _with_defaults(points)
     examples = materialize(_first_copies(points, count))
-    size, dimensions = examples.agg(F.count("*"), F.max(F.size("vector"))).first()
+    size, dimensions = examples.selectExpr("count(*)", "max(size(vector))").first()
     if not size:
         return local_table(points.sparkSession, [], _RESULT)
-    centres = rough_centres(examples, size, min(math.isqrt(size), CENTRE_NUMBERS // dimensions))
-    probes = probes or max(6, round(0.75 * math.sqrt(len(centres))))
-
-    def own_cell(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return np.arange(len(batch)), assign(_vectors(batch), centres)
 
-    residents = materialize(_route(examples, own_cell))
-    cell_sizes = np.zeros(len(centres))
-    for cell, rows in residents.groupBy("cell").count().collect():
-        cell_sizes[cell] = rows
-
-    def probed_cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        cells = squared_distances(_vectors(batch), centres).argsort(axis=1)
-        seen_before = cell_sizes[cells].cumsum(axis=1) - cell_sizes[cells]
-        rows, ranks = np.nonzero((np.arange(len(centres)) < probes) | (seen_before <= count))
-        return rows, cells[rows, ranks]
+    centres = rough_centres(examples, size, min(math.isqrt(size), CENTRE_NUMBERS // dimensions))
+    residents = materialize(route(examples, partial(_nearest_cell, centres)))
+    counted = dict(residents.groupBy("cell").count().collect())
+    cell_sizes = np.array([counted.get(cell, 0) for cell in range(len(centres))])
 
-    return _best(compare_blocks(_route(points, probed_cells), residents, partial(_match, count=count), _FOUND), count)
+    probes = probes or max(6, round(0.75 * math.sqrt(len(centres))))
+    visitors = route(points, partial(_probed_cells, centres, cell_sizes, probes, count))
+    return _best(compare_blocks(visitors, residents, partial(match, count=count), MATCH_SCHEMA), count)
 
 
 def symmetric_graph(points: DataFrame, count: int) -> DataFrame:
     """Link each point with its `count` nearest, in both directions: `weight` is 1 if mutual, else 0.5."""
-    ends = [("id", "neighbour_id"), ("neighbour_id", "id")]
-    both_ways = F.array(*(F.struct(F.col(src).alias("src_id"), F.col(dst).alias("dst_id")) for src, dst in ends))
     return (
         nearest_neighbours(points, points, count)
-        .select(F.inline(both_ways), "squared_distance")
+        .selectExpr("stack(2, id, neighbour_id, neighbour_id, id) AS (src_id, dst_id)", "squared_distance")
         .groupBy("src_id", "dst_id")
         .agg(F.sqrt(F.min("squared_distance")).alias("distance"), (F.count("*") / 2).alias("weight"))
     )
 
 
 def _with_defaults(points: DataFrame) -> DataFrame:
-    search = F.col("search") if "search" in points.columns else F.lit(0)
-    fold = F.col("fold") if "fold" in points.columns else F.lit(None)
-    return points.select(
-        search.cast("int").alias("search"), F.col("id").cast("bigint"), fold.cast("int").alias("fold"), "vector"
-    )
+    search = "search" if "search" in points.columns else "0"
+    fold = "fold" if "fold" in points.columns else "NULL"
+    return points.selectExpr(f"int({search}) AS search", "bigint(id) AS id", f"int({fold}) AS fold", "vector")
 
 
 def _first_copies(examples: DataFrame, count: int) -> DataFrame:
@@ -138,69 +105,47 @@ def _first_copies(examples: DataFrame, count: int) -> DataFrame:
     return top_per_group(examples, copies, ["id"], count + 1).drop("place")
 
 
-def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return unpack_rows(rows["vector"]).astype(np.float64, copy=False)
+def _with_reach(home: DataFrame, count: int) -> DataFrame:
+    """Bound each query's search by its last match in one block of its own cell; too few matches give no bound."""
+    last_distance = F.sqrt(F.get("squared_distance", count - 1))
+    reach = F.coalesce(last_distance * (1 + 1e-12) + 2 * RANK_UNIT, F.lit(math.inf))
+    return home.where("right_block = 0").select("search", "id", "fold", "vector", reach.alias("reach"))
 
 
-def _route(points: DataFrame, cells_for: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Repeat each row once for every `cell` that `cells_for` names for it, with its vector packed as bytes."""
+def _best(found: DataFrame, count: int) -> DataFrame:
+    matches = found.select("search", "id", F.inline(F.arrays_zip("neighbour_id", "squared_distance")))
+    order = [F.rint(F.sqrt("squared_distance") / RANK_UNIT), "neighbour_id"]
+    best = top_per_group(matches, ["id", "search"], order, count)
+    return best.select("search", "id", "place", "neighbour_id", "squared_distance")
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if pa.types.is_list(batch["vector"].type):
-                batch = batch.set_column(
-                    batch.column_names.index("vector"), "vector", pack_rows(to_matrix(batch["vector"]))
-                )
-            for piece in (batch.slice(start, 1024) for start in range(0, len(batch), 1024)):
-                rows, cells = cells_for(piece)
-                for part in pieces(len(rows), piece.nbytes // len(piece) // 8):
-                    yield piece.take(rows[part]).append_column("cell", pa.array(cells[part], pa.int64()))
 
-    routed = points.withColumns({"vector": F.lit(b""), "cell": F.lit(0).cast("bigint")})
-    return points.mapInArrow(route, routed.schema.toNullable())
+def _match_at_home(count: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    """Match, and keep what the visitors need for travelling on."""
+    found = match(visitors, residents, count)
+    for name in ("fold", "vector", "right_block"):
+        found = found.append_column(name, visitors[name])
+    return found
 
 
-def _match(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Table:
-    """List each visitor's best residents within its reach, nearest first."""
-    rows, columns = _candidates(visitors, residents, count)
-    points, others = _vectors(visitors), _vectors(residents)
-    squared = np.empty(len(rows))
-    for piece in pieces(len(rows), points.shape[1]):
-        squared[piece] = np.square(points[rows[piece]] - others[columns[piece]]).sum(axis=1)
-    ids = residents["id"].to_numpy()[columns]
-    order = np.lexsort((ids, np.rint(np.sqrt(squared) / RANK_UNIT), rows))
-    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
-    offsets = np.searchsorted(rows[kept], np.arange(len(visitors) + 1)).astype(np.int32)
-    return (
-        visitors.select(["search", "id"])
-        .append_column("neighbour_id", pa.ListArray.from_arrays(offsets, ids[kept]))
-        .append_column("squared_distance", pa.ListArray.from_arrays(offsets, squared[kept]))
-    )
+def _own_box(boxes: Boxes, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(len(rows)), boxes.cell_of(rows["search"].to_numpy(), vectors_of(rows))
 
 
-def _candidates(visitors: pa.Table, residents: pa.Table, count: int) -> np.ndarray:
-    """Shortlist pairs by a fast matrix product, with a margin that covers its rounding and all ties."""
-    others = _vectors(residents)
-    centre = others.mean(axis=0)
-    points, others = _vectors(visitors) - centre, others - centre
-    rounding = 1e-12 * (np.square(points).sum(axis=1) + np.square(others).sum(axis=1).max())
-    reach = visitors["reach"].to_numpy() if "reach" in visitors.column_names else np.full(len(points), np.inf)
-    apart = [(visitors[name].to_numpy(), residents[name].to_numpy()) for name in ("id", "fold")]
-    last, found = min(count, len(others)) - 1, []
-    for piece in pieces(len(points), len(others)):
-        squared, margin = squared_distances(points[piece], others), rounding[piece]
-        for own, other in apart:
-            # Null folds arrive as NaN, which equals nothing.
-            np.putmask(squared, own[piece, None] == other, np.inf)
-        farthest = np.sqrt(np.abs(np.partition(squared, last)[:, last]) + margin) + 2 * RANK_UNIT
-        limit = np.square(np.minimum(farthest, reach[piece])) + margin
-        rows, columns = np.divmod(np.flatnonzero(squared < limit[:, None]), len(others))
-        found.append([rows + piece.start, columns])
-    return np.hstack(found)
+def _other_boxes(boxes: Boxes, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    search, points = rows["search"].to_numpy(), vectors_of(rows)
+    numbers, cells = boxes.cells_within(search, points, rows["reach"].to_numpy())
+    elsewhere = cells != boxes.cell_of(search, points)[numbers]
+    return numbers[elsewhere], cells[elsewhere]
 
 
-def _best(found: DataFrame, count: int) -> DataFrame:
-    matches = found.select("search", "id", F.inline(F.arrays_zip("neighbour_id", "squared_distance")))
-    order = [F.rint(F.sqrt("squared_distance") / RANK_UNIT), "neighbour_id"]
-    best = top_per_group(matches, ["search", "id"], order, count)
-    return best.select("search", "id", "place", "neighbour_id", "squared_distance")
+def _nearest_cell(centres: np.ndarray, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(len(rows)), assign(vectors_of(rows), centres)
+
+
+def _probed_cells(
+    centres: np.ndarray, cell_sizes: np.ndarray, probes: int, count: int, rows: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray]:
+    nearest_first = squared_distances(vectors_of(rows), centres).argsort(axis=1)
+    points_before = cell_sizes[nearest_first].cumsum(axis=1) - cell_sizes[nearest_first]
+    numbers, ranks = np.nonzero((np.arange(len(centres)) < probes) | (points_before <= count))
+    return numbers, nearest_first[numbers, ranks]

@@ -81,9 +81,8 @@ def book_title_segment_model(spark: SparkSession, data_dir: str, segments: int =
     return (
         with_class_probabilities(titles, materialize(weights), "title", classes)
         .select("*", F.posexplode("probabilities").alias("segment", "probability"))
-        .select(
-            "title", "segment", "title_lines", F.array(*classes)[F.col("segment")].alias("segment_lines"), "probability"
-        )
+        .withColumn("segment_lines", F.array(*classes)[F.col("segment")])
+        .select("title", "segment", "title_lines", "segment_lines", "probability")
     )
 
 

@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import concurrently, materialize
-from millrace.functions.columns import overall
 from millrace.functions.sampling import is_drawn
 from millrace.ml.metrics import accuracy
 from millrace.ml.network import Network, train_dense_network
-from millrace.operators.joins import union_all
+from millrace.operators.joins import union_all, with_overall
 from millrace.plans.digits.scans import SIDE, grids, normalise, photos
 from millrace.workspace import job_folder
 
@@ -26,34 +25,27 @@ def digit_dense_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
         network = train_dense_network(images.where(_is_labelled() & ~F.col("held_out")), "digit", LAYER_SIZES[model])
         scored = network.score(images).select(F.lit(model).alias("model"), "scan_id", "digit", "held_out", "predicted")
         scored = materialize(scored)
-        return scored.withColumn("accuracy", overall(scored.where("held_out"), accuracy("digit", "predicted")))
+        return with_overall(scored, scored.where("held_out"), accuracy=accuracy("digit", "predicted"))
 
     return union_all(concurrently(spark, classify, LAYER_SIZES))
 
 
 def digit_photo_recognition(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save a network on the grids, then read the photos with the reloaded network and count its errors."""
-    folder = f"{output or job_folder(spark, 'digit_photo_recognition', data_dir)}/network"
-    train_dense_network(
-        grids(spark, data_dir).where(_is_labelled()), "digit", LAYER_SIZES["hidden"]
-    ).save(spark, folder)
-    scored = Network.load(spark, folder).score(normalise(photos(spark, data_dir)))
+    output = output or job_folder(spark, "digit_photo_recognition", data_dir)
+    network = train_dense_network(grids(spark, data_dir).where(_is_labelled()), "digit", LAYER_SIZES["hidden"])
+    network.save(spark, f"{output}/network")
+
+    scored = Network.load(spark, f"{output}/network").score(normalise(photos(spark, data_dir)))
     scored = materialize(scored.select("scan_id", "digit", "predicted"))
-    counts = F.struct(
-        F.count("*").alias("labelled_photos"), F.count_if(F.col("predicted") != F.col("digit")).alias("error_count")
-    )
-    return scored.withColumn(
-        "counts", overall(scored.where(_is_labelled()), counts)
-    ).select(*scored.columns, "counts.*")
+    errors = F.count_if(F.col("predicted") != F.col("digit"))
+    return with_overall(scored, scored.where(_is_labelled()), labelled_photos=F.count("*"), error_count=errors)
 
 
 def score_digit_grids(spark: SparkSession, data_dir: str, network_folder: str) -> DataFrame:
     """Apply a saved network, convolutional or dense, to every grid."""
-    return (
-        Network.load(spark, network_folder)
-        .score(grids(spark, data_dir))
-        .select("scan_id", "probabilities", "predicted")
-    )
+    scored = Network.load(spark, network_folder).score(grids(spark, data_dir))
+    return scored.select("scan_id", "probabilities", "predicted")
 
 
 def _is_labelled() -> Column:

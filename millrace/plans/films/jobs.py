@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import materialize, spread
-from millrace.functions.columns import overall
-from millrace.functions.numbers import bracketed_integer, first_decimal, first_integer
+from millrace.functions.numbers import bracketed_integer, extract_number, first_decimal, first_integer
+from millrace.operators.joins import with_overall
 from millrace.operators.ordering import top_rows
 from millrace.sources.delimited import write_csv
 from millrace.sources.files import lies_in, read_files
@@ -24,7 +24,7 @@ CARD_FIELDS = {
     "actors": Field("span.gray:3 a"),
     "votes": Field("div.rating:1", attribute="title"),
 }
-DURATION_AT_END = r"([0-9]+)[\s ]мин\z"
+DURATION_AT_END = r"([0-9]+)[\s\u00a0]мин\z"
 MORE_ACTORS_LINK = "..."
 
 GOOD_RATING = 6
@@ -37,7 +37,7 @@ def film_cards(pages: DataFrame) -> DataFrame:
         return F.coalesce(F.get(F.col("card")[field], 0), F.lit(""))
 
     cards = html_records("file_bytes", PAGE_ENCODING, CARD_PATH, CARD_FIELDS)
-    minutes = F.regexp_extract(text("caption"), DURATION_AT_END, 1).try_cast("int")
+    minutes = extract_number(text("caption"), DURATION_AT_END, "int")
     english_name = F.regexp_replace(F.regexp_replace(text("caption"), DURATION_AT_END, ""), r",?\s+\z", "")
     return pages.select("file_path", F.posexplode(cards).alias("position", "card")).select(
         "file_path",
@@ -90,7 +90,7 @@ def film_top_directors(spark: SparkSession, data_dir: str, top: int = 15) -> Dat
     films = _crawled_films(spark, data_dir).where(F.col("director") != "")
     directors = materialize(films.groupBy("director").agg(F.count("*").alias("film_count")))
     busiest = top_rows(directors.where(F.col("film_count") > 1), [F.desc("film_count"), "director"], top)
-    return busiest.withColumn("all_directors", overall(directors, F.count("*")))
+    return with_overall(busiest, directors, all_directors=F.count("*"))
 
 
 def _crawled_films(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import PolynomialExpansion
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import local_table, materialize
-from millrace.functions.columns import flag, overall
+from millrace.functions.columns import flag
 from millrace.functions.sampling import SEED, fold_number, is_drawn
+from millrace.ml.boosting import Boosting
 from millrace.ml.features import with_target_codes
 from millrace.ml.metrics import not_negative, pooled_mse, rmsle
-from millrace.ml.regression import Boosting, cell_measures, held_out_predictions, least_squares, random_forest
+from millrace.ml.regression import Regressor, cell_measures, held_out_predictions, least_squares, random_forest
 from millrace.ml.tuning import FOLDS, draw_settings, grid
+from millrace.operators.joins import with_overall
 from millrace.operators.ordering import top_per_group
 from millrace.plans.listings.prices import CATEGORIES, LEVELS, TOP_BRANDS, is_priced, with_brand_ranks, with_categories
 from millrace.sources.delimited import write_csv
@@ -22,7 +24,7 @@ from millrace.sources.tables import read_table
 from millrace.workspace import job_folder
 
 HELD_OUT_SHARE = 0.2
-TERMS = ("item_condition_id", "shipping")
+OFFER_COLUMNS = ("item_condition_id", "shipping")
 TARGET_CODES = {f"{level}_mean": CATEGORIES[: depth + 1] for depth, level in enumerate(LEVELS)}
 BOOSTING_GRID = {
     "max_depth": range(2, 11),
@@ -36,38 +38,19 @@ def listing_price_forest(
 ) -> DataFrame:
     """Train a forest on log prices, score it on held-out listings, and export prices for the unpriced ones."""
     output = output or job_folder(spark, "listing_price_forest", data_dir)
-    listings = _listings(spark, data_dir).withColumn(
-        "held_out", is_priced() & is_drawn("listing_id", share=HELD_OUT_SHARE)
-    )
+    held_out = is_priced() & is_drawn("listing_id", share=HELD_OUT_SHARE)
+    listings = _listings(spark, data_dir).withColumn("held_out", held_out)
     is_training = is_priced() & ~F.col("held_out")
     ranked = with_brand_ranks(listings, listings.where(is_training))
     predicted = _with_predictions(ranked, is_training, F.log1p("price"), "brand_tier", random_forest(trees, max_depth))
-    scored = materialize(
-        predicted.select(
-            "listing_id", "price", "held_out", not_negative(F.expm1("prediction")).alias("predicted_price")
-        )
-    )
+    predicted_price = not_negative(F.expm1("prediction")).alias("predicted_price")
+    scored = materialize(predicted.select("listing_id", "price", "held_out", predicted_price))
     _export_suggestions(scored, output)
-    return scored.withColumn("rmsle", overall(scored.where("held_out"), rmsle("price", "predicted_price")))
+    return with_overall(scored, scored.where("held_out"), rmsle=rmsle("price", "predicted_price"))
 
 
 def listing_price_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mean with linear, quadratic, tree and bagged price models on the same held-out listings."""
-    models = {
-        "bagging": random_forest(trees=100, max_depth=7),
-        **{
-            f"tree_{depth}": DecisionTreeRegressor(maxDepth=depth, weightCol="weight", seed=SEED)
-            for depth in (3, 4, 5, 10)
-        },
-        "linear": least_squares(),
-        "elastic_net": least_squares(strength=0.01, l1_share=0.5),
-        "quadratic": Pipeline(
-            stages=[
-                PolynomialExpansion(degree=2, inputCol="features", outputCol="terms"),
-                least_squares().setFeaturesCol("terms"),
-            ]
-        ),
-    }
     priced = _listings(spark, data_dir).where(is_priced())
     split = priced.withColumns({"split": F.lit(0), "held_out": is_drawn("listing_id", share=HELD_OUT_SHARE)})
     logged = [F.avg(F.log1p("price")).alias("log_mean"), F.var_pop(F.log1p("price")).alias("log_variance")]
@@ -76,7 +59,7 @@ def listing_price_model_comparison(spark: SparkSession, data_dir: str) -> DataFr
     baseline = cells.where("held_out").withColumns({"model": F.lit("mean"), "prediction": F.lit(mean).cast("double")})
     price = not_negative("prediction")
     return (
-        held_out_predictions(cells, _features("top_brand"), models)
+        held_out_predictions(cells, _features("top_brand"), _compared_models())
         .unionByName(baseline)
         .groupBy("model")
         .agg(
@@ -122,16 +105,29 @@ def listing_price_boosting_search(
     )
 
 
+def _compared_models() -> dict[str, Regressor]:
+    expansion = PolynomialExpansion(degree=2, inputCol="features", outputCol="terms")
+    models = {
+        "bagging": random_forest(trees=100, max_depth=7),
+        "linear": least_squares(),
+        "elastic_net": least_squares(strength=0.01, l1_share=0.5),
+        "quadratic": Pipeline(stages=[expansion, least_squares().setFeaturesCol("terms")]),
+    }
+    for depth in (3, 4, 5, 10):
+        models[f"tree_{depth}"] = DecisionTreeRegressor(maxDepth=depth, weightCol="weight", seed=SEED)
+    return models
+
+
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the listings with no null in a feature, and with a null price unless they are priced."""
-    listings = with_categories(read_table(spark, data_dir, "listings"), missing="").fillna(-1, list(TERMS))
+    listings = with_categories(read_table(spark, data_dir, "listings"), missing="").fillna(-1, list(OFFER_COLUMNS))
     return listings.select(
-        "listing_id", *TERMS, *CATEGORIES, "brand_name", F.when(is_priced(), F.col("price")).alias("price")
+        "listing_id", *OFFER_COLUMNS, *CATEGORIES, "brand_name", F.when(is_priced(), F.col("price")).alias("price")
     )
 
 
 def _features(brand_feature: str) -> list[str]:
-    return [*TERMS, brand_feature, *TARGET_CODES]
+    return [*OFFER_COLUMNS, brand_feature, *TARGET_CODES]
 
 
 def _with_top_brands(listings: DataFrame) -> DataFrame:
@@ -139,29 +135,31 @@ def _with_top_brands(listings: DataFrame) -> DataFrame:
     training = listings.where(~F.col("held_out") & F.col("brand_name").isNotNull())
     brands = training.groupBy("split", "brand_name").agg(F.max("price").alias("top_price"))
     leaders = top_per_group(brands, ["split"], [F.desc("top_price"), "brand_name"], TOP_BRANDS).drop("top_price")
+    # There are at most TOP_BRANDS leaders per split.
     flagged = listings.join(F.broadcast(materialize(leaders)), ["split", "brand_name"], "left")
     return flagged.withColumn("top_brand", flag(F.col("place").isNotNull())).drop("place")
 
 
 def _encoded_cells(listings: DataFrame, brand_feature: str, measures: Sequence[Column]) -> DataFrame:
-    cells = materialize(listings.groupBy("split", "held_out", *TERMS, brand_feature, *CATEGORIES).agg(*measures))
+    cells = materialize(
+        listings.groupBy("split", "held_out", *OFFER_COLUMNS, brand_feature, *CATEGORIES).agg(*measures)
+    )
     return materialize(with_target_codes(cells, TARGET_CODES))
 
 
 def _with_predictions(
-    listings: DataFrame, is_training: Column, label: Column, brand_feature: str, model: Estimator | Boosting
+    listings: DataFrame, is_training: Column, label: Column, brand_feature: str, model: Regressor
 ) -> DataFrame:
     """Fit one model and add its `prediction` to every listing; each combination of features is scored once."""
-    key = [*TERMS, brand_feature, *CATEGORIES]
+    key = [*OFFER_COLUMNS, brand_feature, *CATEGORIES]
+    # Training listings appear twice: once to be learned from, and once, as if held out, to be scored.
     roles = F.when(is_training, F.lit([False, True])).otherwise(F.lit([True]))
     stacked = listings.select(*key, "price", F.lit(0).alias("split"), F.explode(roles).alias("held_out"))
     cells = _encoded_cells(stacked, brand_feature, cell_measures(label))
-    return listings.join(
-        held_out_predictions(cells, _features(brand_feature), {"price": model}).select(*key, "prediction"), key
-    )
+    prices = held_out_predictions(cells, _features(brand_feature), {"price": model})
+    return listings.join(prices.select(*key, "prediction"), key)
 
 
 def _export_suggestions(scored: DataFrame, output: str) -> None:
-    write_csv(
-        scored.where(F.col("price").isNull()).select("listing_id", "predicted_price"), f"{output}/suggested_prices"
-    )
+    unpriced = scored.where(F.col("price").isNull())
+    write_csv(unpriced.select("listing_id", "predicted_price"), f"{output}/suggested_prices")

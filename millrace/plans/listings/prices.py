@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import flag, overall
+from millrace.functions.columns import flag
 from millrace.functions.numbers import equal_size_tier, equal_width_bucket, is_finite
 from millrace.functions.text import path_levels
 from millrace.ml.features import fit_scales, with_label_codes
-from millrace.operators.joins import join_lookup
+from millrace.operators.joins import join_lookup, with_overall
 from millrace.operators.ordering import numbered, top_per_group
 from millrace.operators.statistics import kernel_density
 from millrace.sources.tables import read_table
@@ -84,9 +84,9 @@ def listing_leaders(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
 def brand_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank brands by their highest price, and sort them into equal-size tiers and equal-width price buckets."""
     priced = read_table(spark, data_dir, "listings").where(is_priced())
-    extremes = overall(priced, F.struct(F.min("price").alias("low"), F.max("price").alias("high")))
-    bucket = equal_width_bucket("top_price", F.col("extremes.low"), F.col("extremes.high"), TIERS)
-    return rank_brands(priced).withColumn("extremes", extremes).withColumn("price_bucket", bucket).drop("extremes")
+    brands = with_overall(rank_brands(priced), priced, low=F.min("price"), high=F.max("price"))
+    bucket = equal_width_bucket("top_price", F.col("low"), F.col("high"), TIERS)
+    return brands.withColumn("price_bucket", bucket).drop("low", "high")
 
 
 def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:

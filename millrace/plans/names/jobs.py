@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import extract_number
 from millrace.operators.joins import broadcast_if_small
 from millrace.operators.ordering import top_per_group, top_rows
 from millrace.sources.delimited import read_csv
@@ -14,7 +15,7 @@ GENDER_COLUMNS = {"F": "female_births", "M": "male_births"}
 
 def yearly_births(lines: DataFrame) -> DataFrame:
     """Take `birth_year` from each row's `file_name`, and keep the rows with a year, a name and births."""
-    year = F.regexp_extract("file_name", r"\A[^0-9]*([0-9]{4})(?![0-9])", 1).try_cast("int")
+    year = extract_number("file_name", r"\A[^0-9]*([0-9]{4})(?![0-9])", "int")
     dated = lines.select(year.alias("birth_year"), "first_name", "gender", "births")
     return dated.where(F.col("birth_year").isNotNull() & (F.col("first_name") != "") & (F.col("births") > 0))
 

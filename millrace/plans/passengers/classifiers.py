@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from millrace.execution import concurrently, local_table
 from millrace.functions.columns import flag
 from millrace.functions.sampling import fold_number
-from millrace.ml.descent import PENALTIES, descent_trace
+from millrace.ml.descent import descent_trace
 from millrace.ml.features import fit_scales, scaled
 from millrace.ml.knn import neighbour_votes
-from millrace.ml.linear import LinearSetting, linear_trainer
+from millrace.ml.linear import PENALTIES, LinearSetting, linear_trainer
 from millrace.ml.metrics import accuracy
 from millrace.ml.trees import best_splits, grow_tree, with_tree_prediction
 from millrace.ml.tuning import FOLDS
@@ -37,12 +37,10 @@ def passenger_tree_validation(
     spark: SparkSession, data_dir: str, criterion: str = "gini", max_depth: int = 4
 ) -> DataFrame:
     """Cross-validate the exact tree; the gap between training and held-out accuracy shows overfitting."""
-    examples = labelled(complete_passengers(spark, data_dir)).withColumn(
-        "fold", fold_number("passenger_id", folds=FOLDS)
-    )
+    examples = labelled(complete_passengers(spark, data_dir))
 
     def validate(fold: int) -> tuple:
-        held_out = F.col("fold") == fold
+        held_out = fold_number("passenger_id", folds=FOLDS) == fold
         nodes = grow_tree(examples.where(~held_out), PLAIN_FEATURES, "survived", criterion, max_depth)
         shares = (accuracy(F.when(part, F.col("survived")), "predicted") for part in (~held_out, held_out))
         scored = with_tree_prediction(examples, nodes, PLAIN_FEATURES)
@@ -66,7 +64,7 @@ def passenger_linear_svm(spark: SparkSession, data_dir: str, strength: float = 0
     """Fit hinge-loss linear classifiers on standardised features with no, an L1 and an L2 penalty."""
     examples = _standardised_examples(spark, data_dir)
     with linear_trainer(examples, PLAIN_FEATURES, "survived") as trainer:
-        models = trainer.fit([LinearSetting(PLAIN_FEATURES, "hinge", penalty, strength) for penalty in PENALTIES])
+        models = trainer.fit([LinearSetting.hinge(PLAIN_FEATURES, penalty, strength) for penalty in PENALTIES])
     rows = []
     for penalty, model in zip(PENALTIES, models, strict=True):
         sizes = {"none": 0, "l1": sum(map(abs, model.weights)), "l2": sum(w * w for w in model.weights) / 2}

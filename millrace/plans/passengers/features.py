@@ -16,14 +16,20 @@ SCALERS = ("standard", "minmax")
 FLAGS = ("class_1", "class_2", "class_3", "male")
 MEASURED = ("age", "sibsp", "parch", "fare")
 NUMBERS = (*MEASURED, "relatives", "parch_per_age")
+SIX_FEATURES = ("class_3", "male", "age", "fare", "relatives", "parch_per_age")
 
 # The features of the models that skip incomplete passengers instead of imputing.
 PLAIN_FEATURES = ("pclass", "female", *MEASURED)
 
 
+def is_labelled() -> Column:
+    """True for the passengers whose fate is known."""
+    return F.col("survived").isNotNull() & F.col("survived").isin(0, 1)
+
+
 def labelled(passengers: DataFrame) -> DataFrame:
     """Keep the passengers whose fate is known."""
-    return passengers.where(F.col("survived").isin(0, 1))
+    return passengers.where(is_labelled())
 
 
 def complete_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +88,5 @@ def passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
         numbers = (value.alias(name) for name, value in scaled(preparation.scales, scaler).items())
         return F.struct(F.lit(scaler).alias("scaler"), *FLAGS, *numbers)
 
-    return preparation.transform(passengers).select(
-        "passenger_id", F.inline(F.array(*map(version, SCALERS))), "port_flags"
-    )
+    versions = F.array(*map(version, SCALERS))
+    return preparation.transform(passengers).select("passenger_id", F.inline(versions), "port_flags")

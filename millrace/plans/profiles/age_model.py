@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import concurrently, local_table, materialize
-from millrace.functions.columns import flag, overall
+from millrace.functions.columns import flag
 from millrace.functions.numbers import band
 from millrace.functions.sampling import fold_number, is_drawn
 from millrace.functions.text import markup_free_tokens
@@ -18,6 +18,7 @@ from millrace.ml.bayes import smoothing_accuracies
 from millrace.ml.features import Scale, fit_scales
 from millrace.ml.metrics import accuracy, not_negative
 from millrace.ml.tuning import FOLDS, cross_validate, draw_settings
+from millrace.operators.joins import with_overall
 from millrace.operators.terms import Vocabulary, fit_vocabulary
 from millrace.plans.profiles.assembly import INTERESTS, profile_assembly
 from millrace.sources.tables import save_table
@@ -91,8 +92,8 @@ def profile_age_band_model(
         scored = _predict(everyone, f"{output}/model")
 
     scored = materialize(scored.select("user_id", "age_band", "held_out", "predicted"))
-    share = overall(scored.where("held_out"), accuracy("age_band", "predicted"))
-    return scored.withColumns({"smoothing": F.lit(smoothing), "accuracy": share})
+    scored = scored.withColumn("smoothing", F.lit(smoothing))
+    return with_overall(scored, scored.where("held_out"), accuracy=accuracy("age_band", "predicted"))
 
 
 def _save_model(training: DataFrame, smoothing: float, folder: str) -> None:
@@ -102,9 +103,9 @@ def _save_model(training: DataFrame, smoothing: float, folder: str) -> None:
 
 
 def _predict(profiles: DataFrame, folder: str) -> DataFrame:
-    bands = overall(profiles.sparkSession.read.parquet(f"{folder}/bands"), F.sort_array(F.collect_list("age_band")))
+    bands = sorted(row.age_band for row in profiles.sparkSession.read.parquet(f"{folder}/bands").collect())
     scored = NaiveBayesModel.load(f"{folder}/bayes").transform(profiles)
-    return scored.withColumn("predicted", F.get(bands, F.col("prediction").cast("int")))
+    return scored.withColumn("predicted", F.lit(bands)[F.col("prediction").cast("int")])
 
 
 def _examples(profiles: DataFrame) -> DataFrame:

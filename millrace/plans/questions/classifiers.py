@@ -40,7 +40,7 @@ def classify_questions(
     if model_type not in get_args(ModelType):
         raise ValueError(f"Unknown model type {model_type!r}; choose one of {', '.join(get_args(ModelType))}.")
     bags = _prepared_questions(spark, data_dir, output or job_folder(spark, "classify_questions", data_dir))
-    with cached(_training_rows(bags)) as training:
+    with cached(_training_rows(bags, task_rows=1000)) as training:
         if training.isEmpty():
             model = untrained()
         elif model_type == "forest":
@@ -80,12 +80,12 @@ def _prepared_questions(spark: SparkSession, data_dir: str, output: str) -> Data
     return bags
 
 
-def _training_rows(bags: DataFrame) -> DataFrame:
+def _training_rows(bags: DataFrame, task_rows: int = 5000) -> DataFrame:
     fold = fold_number("question_id", folds=FOLDS)
     training = bags.where(~F.col("held_out")).select(
         "features", class_label("label", len(LANGUAGES)), fold.alias("fold")
     )
-    return training.repartition(task_count(bags.sparkSession, training.count(), 5000))
+    return training.repartition(task_count(bags.sparkSession, training.count(), task_rows))
 
 
 def _fit_logistic(setting: LogisticSetting, training: DataFrame) -> LogisticRegressionModel:

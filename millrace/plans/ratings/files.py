@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import extract_number
 from millrace.sources.tables import read_table, save_table
 from millrace.workspace import job_folder
 
@@ -23,7 +24,11 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RatingFiles:
-    """Typed views of a table of `file_name` and `line_text`. Ids are matched as text, as `_key` columns."""
+    """Typed views of a table of `file_name` and `line_text`. Ids are matched as text, as `_key` columns.
+
+    Users and movies grow with the data, so the joins carry no hint: adaptive execution broadcasts a side that it
+    has measured as small, and otherwise splits the partition of a hot movie.
+    """
 
     lines: DataFrame
 
@@ -108,7 +113,7 @@ def _split(lines: DataFrame, file: str) -> DataFrame:
 
 
 def _digits(text: str, most: int) -> Column:
-    return F.regexp_extract(text, rf"\A[0-9]{{1,{most}}}\z", 0).try_cast("bigint")
+    return extract_number(text, rf"\A([0-9]{{1,{most}}})\z", "bigint")
 
 
 def _rating_columns() -> list[Column]:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import materialize
-from millrace.functions.columns import overall
 from millrace.functions.sampling import SEED, draw_order
+from millrace.operators.joins import with_overall
 from millrace.operators.ordering import numbered, top_rows
 from millrace.operators.statistics import describe
 from millrace.plans.ratings.files import RatingFiles
@@ -23,17 +23,14 @@ def rater_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     raters = materialize(
         ratings.groupBy("user_id").agg(F.count("*").alias("rating_count"), F.sum("stars").alias("stars"))
     )
-    mean = F.col("mean_stars")
-    return raters.select(
+    mean = F.col("stars") / F.col("rating_count")
+    return with_overall(raters, raters, overall_mean=F.sum("stars") / F.sum("rating_count")).select(
         "user_id",
         "rating_count",
-        (F.col("stars") / F.col("rating_count")).alias("mean_stars"),
-        overall(raters, F.sum("stars") / F.sum("rating_count")).alias("overall_mean"),
-    ).withColumns(
-        {
-            "leaning": F.when(mean >= F.col("overall_mean"), "generous").otherwise("strict"),
-            "extreme": F.when(mean >= HIGH, "high").when(mean < LOW, "low"),
-        }
+        mean.alias("mean_stars"),
+        "overall_mean",
+        F.when(mean >= F.col("overall_mean"), "generous").otherwise("strict").alias("leaning"),
+        F.when(mean >= HIGH, "high").when(mean < LOW, "low").alias("extreme"),
     )
 
 

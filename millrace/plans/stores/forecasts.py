@@ -4,15 +4,15 @@ from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from typing import Literal
 
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import concurrently, materialize
 from millrace.functions.numbers import finite
+from millrace.ml.boosting import Boosting
 from millrace.ml.features import fit_levels
 from millrace.ml.metrics import not_negative, pooled_mse
-from millrace.ml.regression import Boosting, cell_measures, held_out_predictions, least_squares, random_forest
+from millrace.ml.regression import Regressor, cell_measures, held_out_predictions, least_squares, random_forest
 from millrace.operators.joins import union_all
 from millrace.plans.stores.history import (
     DAY_LAGS,
@@ -50,7 +50,7 @@ def encoded_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[st
 
 
 def walk_forward(
-    history: DataFrame, features: Sequence[str], dates: Sequence[date], models: Mapping[str, Estimator | Boosting]
+    history: DataFrame, features: Sequence[str], dates: Sequence[date], models: Mapping[str, Regressor]
 ) -> DataFrame:
     """For each date, fit the models on all earlier days and score them, and the mean, on that date."""
     test_date = F.lit(list(dates)).cast("array<date>")[F.col("split")]
@@ -61,13 +61,11 @@ def walk_forward(
         .groupBy("split", (F.col("sales_date") == test_date).alias("held_out"), *features)
         .agg(*cell_measures(F.log1p("turnover")))
     )
+    # One row per test date.
     training = (
         cells.where(~F.col("held_out"))
         .groupBy("split")
-        .agg(
-            F.sum("weight").alias("train_rows"),
-            (F.sum(F.col("weight") * F.col("label")) / F.sum("weight")).alias("mean"),
-        )
+        .agg(F.expr("sum(weight) AS train_rows"), F.expr("sum(weight * label) / sum(weight) AS mean"))
     )
     return (
         held_out_predictions(cells, features, models)
@@ -134,5 +132,5 @@ def store_lag_backtest(spark: SparkSession, data_dir: str, last_months: int = 3)
     return union_all(concurrently(spark, backtest, choices))
 
 
-def _models(forest: Estimator) -> dict[str, Estimator | Boosting]:
+def _models(forest: Regressor) -> dict[str, Regressor]:
     return {"forest": forest, "linear": least_squares(), "boosted": Boosting(max_depth=6, trees=60, learning_rate=0.3)}

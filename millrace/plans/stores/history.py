@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import materialize
-from millrace.functions.columns import overall
 from millrace.functions.numbers import is_finite
 from millrace.functions.times import year_month
 from millrace.ml.metrics import rmsle
+from millrace.operators.joins import with_overall
 from millrace.operators.series import fill_gaps, missing_spells, with_lags
 from millrace.operators.statistics import box_stats
 from millrace.sources.tables import read_table
@@ -75,10 +75,7 @@ def store_naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the forecast 'same as the previous day' for every date, as a baseline for learned models."""
     scores = [F.count("*").alias("store_count"), rmsle("turnover", "last_turnover").alias("rmsle")]
     dates = materialize(store_lag_features(spark, data_dir).groupBy("sales_date").agg(*scores))
-    summary = F.struct(
-        F.min("rmsle").alias("min_rmsle"), F.max("rmsle").alias("max_rmsle"), F.avg("rmsle").alias("mean_rmsle")
-    )
-    return dates.withColumn("summary", overall(dates, summary)).select(*dates.columns, "summary.*")
+    return with_overall(dates, dates, min_rmsle=F.min("rmsle"), max_rmsle=F.max("rmsle"), mean_rmsle=F.avg("rmsle"))
 
 
 def store_promo_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +102,9 @@ def store_turnover_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot numbers for daily turnover by weekday, promotion, school holiday and opening."""
     history = store_days(spark, data_dir, *BOX_FACTORS).where(is_history())
     counts_zeros = F.col("factor").isin([factor for factor, zeros in BOX_FACTORS.items() if zeros])
-    days = history.unpivot("turnover", list(BOX_FACTORS), "factor", "factor_value").where(
-        counts_zeros | (F.col("turnover") > 0)
-    )
-    return box_stats(days, ["factor", "factor_value"], "turnover").withColumnRenamed("count", "day_count")
+    days = history.unpivot("turnover", list(BOX_FACTORS), "factor", "factor_value")
+    counted = days.where(counts_zeros | (F.col("turnover") > 0))
+    return box_stats(counted, ["factor", "factor_value"], "turnover").withColumnRenamed("count", "day_count")
 
 
 def store_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +126,8 @@ def store_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min(history_date).alias("first_date"),
             F.max(history_date).alias("last_date"),
         )
-        .withColumns(
-            {"missing_days": F.datediff("last_date", "first_date") + 1 - F.col("history_days"), "coverage": coverage}
-        )
+        .withColumn("missing_days", F.datediff("last_date", "first_date") + 1 - F.col("history_days"))
+        .withColumn("coverage", coverage)
     )
 
 

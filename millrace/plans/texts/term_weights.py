@@ -15,9 +15,8 @@ from millrace.workspace import job_folder
 def document_top_terms(spark: SparkSession, data_dir: str, terms: int = 10_000, top: int = 25) -> DataFrame:
     """Show the most telling terms of each document."""
     weighted, vocabulary = _weigh(_tokenised(spark, data_dir, "doc_id"), "tokens", terms)
-    ranked = weighted.select(
-        "doc_id", F.posexplode(heaviest_terms("weights", vocabulary, top)).alias("position", "entry")
-    )
+    heaviest = heaviest_terms("weights", vocabulary, top)
+    ranked = weighted.select("doc_id", F.posexplode(heaviest).alias("position", "entry"))
     return ranked.select("doc_id", (F.col("position") + 1).alias("place"), "entry.term", "entry.weight")
 
 
@@ -37,9 +36,7 @@ def class_top_terms(
         .groupBy(*group, "term_index")
         .agg(F.sum("weight").alias("weight"))
         .join(_in_class_and_corpus(documents).groupBy(*group).count(), group)
-        .select(
-            *group, vocabulary.term("term_index").alias("term"), (F.col("weight") / F.col("count")).alias("mean_weight")
-        )
+        .withColumns({"term": vocabulary.term("term_index"), "mean_weight": F.col("weight") / F.col("count")})
     )
     leaders = top_per_group(means, group, [F.round("mean_weight", 9).desc(), "term"], top)
     return leaders.select(*group, "place", "term", "mean_weight")
@@ -53,9 +50,8 @@ def bigram_weights(spark: SparkSession, data_dir: str, output: str | None = None
     vocabulary.save(spark, f"{output}/vocabulary")
     matrix = save_table(weighted.select("doc_id", "weights"), f"{output}/matrix")
     bigram = Vocabulary.load(spark, f"{output}/vocabulary").term("term_index")
-    return matrix.select("doc_id", F.inline(sparse_entries("weights"))).select(
-        "doc_id", bigram.alias("bigram"), "weight"
-    )
+    entries = matrix.select("doc_id", F.inline(sparse_entries("weights")))
+    return entries.select("doc_id", bigram.alias("bigram"), "weight")
 
 
 def _tokenised(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
@@ -71,6 +67,5 @@ def _weigh(documents: DataFrame, tokens: str, terms: int) -> tuple[DataFrame, Vo
 def _in_class_and_corpus(rows: DataFrame) -> DataFrame:
     """Repeat each row for the corpus, whose `lang` is '', and for its own language if it has one."""
     kinds = rows.withColumn("grouping_kind", F.explode(F.lit(["class", "corpus"])))
-    return kinds.withColumn(
-        "lang", F.when(F.col("grouping_kind") == "corpus", "").otherwise(F.col("lang"))
-    ).dropna(subset="lang")
+    lang = F.when(F.col("grouping_kind") == "corpus", "").otherwise(F.col("lang"))
+    return kinds.withColumn("lang", lang).dropna(subset="lang")

@@ -1,5 +1,6 @@
 """Creating a Spark session that suits the jobs, and changing a setting for a while."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SETTING_LOCK = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; without `master`, spark-submit's choice applies."""
@@ -26,10 +29,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a session setting another value inside the `with` block."""
-    earlier = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, earlier)
+    """Give a session setting another value inside the `with` block; other threads wait before doing the same."""
+    with _SETTING_LOCK:
+        earlier = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, earlier)

@@ -3,9 +3,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.execution import local_table
+from millrace.ml.boosting import Boosting
 from millrace.ml.features import with_target_codes
-from millrace.ml.recommender import Recommender, fit_biases, fit_factors
-from millrace.ml.regression import Boosting, cell_measures, held_out_predictions, least_squares
+from millrace.ml.recommender import fit_biases, fit_factors
+from millrace.ml.regression import cell_measures, held_out_predictions, least_squares
+from millrace.operators.top_items import best_unseen_items
 from tests.support import assert_same_rows
 
 
@@ -29,13 +31,14 @@ def test_least_squares_on_cells_equals_that_on_rows(rows, cells):
     assert_same_rows(predicted.select("a", "b", "prediction"), expected)
 
 
-def test_boosting_within_tasks_equals_mllib(cells):
-    models = {"boosted": Boosting(max_depth=2, trees=3, learning_rate=1.0)}
-    in_tasks, by_mllib = (
-        held_out_predictions(cells, ["a", "b"], models, cells_per_task=limit).select("split", "a", "b", "prediction")
-        for limit in (1000, 0)
-    )
-    assert_same_rows(in_tasks, by_mllib.collect(), tolerance=1e-6)
+def test_boosting_within_tasks_equals_mllib(cells, monkeypatch):
+    def predictions():
+        models = {"boosted": Boosting(max_depth=2, trees=3, learning_rate=1.0)}
+        return held_out_predictions(cells, ["a", "b"], models).select("split", "a", "b", "prediction")
+
+    in_tasks = predictions()
+    monkeypatch.setattr("millrace.ml.regression.CELLS_PER_TASK", 0)
+    assert_same_rows(in_tasks, predictions().collect(), tolerance=1e-6)
 
 
 def test_target_codes_ignore_held_out_labels(spark):
@@ -45,31 +48,33 @@ def test_target_codes_ignore_held_out_labels(spark):
     assert_same_rows(coded.select("kind", "code"), [("x", 3.0), ("y", 5.0), ("x", 3.0), ("new", 4.0)])
 
 
-def test_recommendations_equal_scoring_all_pairs(spark):
+def test_best_items_equal_scoring_all_pairs(spark):
     chance = np.random.default_rng(8)
     users, items = chance.normal(0, 0.4, (20, 3)), np.vstack([chance.normal(0, 0.4, (55, 3)), np.zeros((5, 3))])
     seen = chance.random((20, 60)) < 0.3
     seen[0, 2:] = True
 
-    def side(name, values):
-        rows = [(0, number, bias, factors) for number, (bias, *factors) in enumerate(values.tolist())]
-        return local_table(spark, rows, f"split int, {name} bigint, bias double, factors array<double>")
+    def side(values):
+        rows = [(number, bias, factors) for number, (bias, *factors) in enumerate(values.tolist())]
+        return local_table(spark, rows, "id bigint, bias double, factors array<double>")
 
-    model = Recommender([3.0], side("user", users), side("item", items[:55]), 2, (1.0, 4.0))
     rated = local_table(spark, np.argwhere(seen).tolist(), "user bigint, item bigint")
-    scores = 3 + users[:, :1] + items[:, 0] + users[:, 1:] @ items[:, 1:].T
+    lift = users[:, :1] + items[:, 0] + users[:, 1:] @ items[:, 1:].T
     expected = [
-        (user, place, item, min(scores[user, item], 4.0))
+        (user, item, lift[user, item], place)
         for user in range(20)
-        for place, item in enumerate([n for n in np.argsort(-scores[user], kind="stable") if not seen[user, n]][:4], 1)
+        for place, item in enumerate([n for n in np.argsort(-lift[user], kind="stable") if not seen[user, n]][:4], 1)
     ]
-    assert_same_rows(model.recommend(spark.range(60).toDF("item"), rated, 4, page_items=6), expected)
+    assert_same_rows(best_unseen_items(side(users), side(items), rated, 4, page_items=6), expected)
 
 
-def test_factors_recover_opposite_tastes_exactly_and_unknown_ids_get_the_mean(spark):
+@pytest.mark.parametrize("ratings_per_alias", [20, 8], ids=["whole ids", "hot ids"])
+def test_factors_recover_opposite_tastes_exactly_and_unknown_ids_get_the_mean(spark, monkeypatch, ratings_per_alias):
+    monkeypatch.setattr("millrace.ml.recommender.RATINGS_PER_ALIAS", ratings_per_alias)
     ratings = spark.range(400).selectExpr(
         "0 AS split", "id div 20 + 10000000000 AS user", "id % 20 AS item", "if(id div 20 % 2 = id % 2, 5, 1) AS rating"
     )
-    model = fit_factors(fit_biases(ratings), (1.0, 5.0), passes=5, regularisation=0.0, rank=1)
+    # Aliases with so few ratings make the matrix sparse, and it then takes many passes to converge.
+    model = fit_factors(fit_biases(ratings), (0.0, 6.0), passes=40, regularisation=0.0, rank=1)
     pairs = local_table(spark, [(0, 10**10, 0), (0, 10**10, 1), (0, -1, -1)], "split int, user bigint, item bigint")
     assert_same_rows(model.predict(pairs).select("item", "prediction"), [(0, 5.0), (1, 1.0), (-1, 3.0)], tolerance=1e-4)

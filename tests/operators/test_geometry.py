@@ -28,7 +28,7 @@ def test_a_crowded_cell_is_split_and_every_pair_is_seen_once(spark):
 
 @pytest.mark.parametrize("sample_values", [0, 2**20], ids=["one crowded cell", "many cells"])
 def test_neighbours_are_exact_with_copies_outliers_folds_and_searches(spark, monkeypatch, sample_values):
-    monkeypatch.setattr("millrace.operators.cells.SAMPLE_VALUES", sample_values)
+    monkeypatch.setattr("millrace.operators.boxes.SAMPLE_VALUES", sample_values)
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
     vectors = np.random.default_rng(2).integers(0, 12, (1500, 3)) + 1e6
     vectors[:500], vectors[-3:] = vectors[0], vectors[-3:] * 50

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from millrace.plans.passengers import classifiers, features, selection, sql
+from millrace.plans.passengers import classifiers, comparison, features, sql, survival
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, sql_frame, written_csv
 
@@ -101,7 +101,7 @@ def test_descent_matches_numpy(spark, data_dir):
 
 
 def test_survival_model_scores_everyone_and_exports_the_unlabelled(spark, data_dir, tmp_path):
-    scored = selection.passenger_survival_model(spark, data_dir, str(tmp_path)).toPandas()
+    scored = survival.passenger_survival_model(spark, data_dir, str(tmp_path)).toPandas()
     known = scored.survived.isin([0, 1])
     assert sorted(scored.passenger_id) == sorted(sql_frame(data_dir, "FROM passengers").passenger_id)
     assert scored.probability.between(0, 1).all() and (scored.predicted == (scored.probability >= 0.5)).all()
@@ -111,12 +111,12 @@ def test_survival_model_scores_everyone_and_exports_the_unlabelled(spark, data_d
 
 
 def test_sex_matters_more_than_the_port(spark, medium_dir):
-    ranked = selection.passenger_feature_importance(spark, medium_dir).toPandas().set_index("feature")
+    ranked = survival.passenger_feature_importance(spark, medium_dir).toPandas().set_index("feature")
     assert len(ranked) == 13 and ranked.importance.sum() == pytest.approx(1)
     assert ranked.place["male"] <= 3 and ranked.place["male"] < ranked.place.filter(like="port_").min()
 
 
 def test_every_tuned_family_beats_the_majority(spark, medium_dir):
-    scores = selection.passenger_model_comparison(spark, medium_dir).toPandas()
+    scores = comparison.passenger_model_comparison(spark, medium_dir).toPandas()
     assert len(scores.drop_duplicates(["model", "scaler", "feature_set"])) == 30 and scores.std_accuracy.lt(0.1).all()
     assert (scores.groupby("model").mean_accuracy.max() > majority_share(medium_dir) + 0.08).all()

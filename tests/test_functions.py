@@ -10,7 +10,7 @@ TEXT_CASES = {
     "plain_number": (numbers.plain_number, {" +1.50 ": 1.5, "0,25": None, "1e3": None, ".5": None, "1\n": None}),
     "whole_number": (numbers.whole_number, {"8.3": 8, "-8.9": -8, "2147483648": None, "tbd": None}),
     "parse_amount": (numbers.parse_amount, {"$1,234.50 ": 1234.5, "15%": 15.0, "n/a": None}),
-    "bracketed_integer": (numbers.bracketed_integer, {"7.4 (1 334 105)": 1_334_105, "7.4": None}),
+    "bracketed_integer": (numbers.bracketed_integer, {"7.4 (1 334\u00a0105)": 1_334_105, "7.4": None}),
     "utc_time": (
         lambda column: F.unix_seconds(times.utc_time(column)),
         {"1970-01-02 00:00:01": 86_401, "0000-00-00 00:00:00": None, "2023-02-29 00:00:00": None},

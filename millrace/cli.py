@@ -87,6 +87,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     assembly.profile_assembly,
     assembly.profile_field_extract,
     age_model.profile_age_band_model,
+    age_model.profile_band_top_terms,
     dataset.build_question_dataset,
     languages.classify_questions,
     languages.question_language_logistic_search,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.execution import local_table
 from millrace.functions.columns import ColumnOrName, array_literal, as_column
+from millrace.operators.ordering import top_per_group
 
 _VOCABULARY = "term_index int, term string, idf double"
 
@@ -87,6 +88,12 @@ def fit_vocabulary(documents: DataFrame, tokens: str, size: int, min_documents:
     return Vocabulary([row.term for row in chosen], [row.idf for row in chosen])
 
 
+def with_weights(documents: DataFrame, tokens: str, size: int) -> tuple[DataFrame, Vocabulary]:
+    """Fit a vocabulary to the documents, and add their TF-IDF vectors as `weights`."""
+    vocabulary = fit_vocabulary(documents, tokens, size)
+    return vocabulary.weigher(tokens, "weights").transform(documents), vocabulary
+
+
 def term_weights(documents: DataFrame, key: str, tokens: Column, copies: str) -> DataFrame:
     """Give TF-IDF weights as rows of `key`, `term` and `weight`, with no limit on the number of terms.
 
@@ -121,6 +128,25 @@ def heaviest_terms(vector: ColumnOrName, vocabulary: Vocabulary, count: int) ->
     return F.slice(F.sort_array(ranked), 1, count)
 
 
+def leading_terms(
+    documents: DataFrame, by: Sequence[str], vector: str, vocabulary: Vocabulary, count: int, least_weight: float
+) -> DataFrame:
+    """Give each non-null group's `count` terms with the highest `mean_weight` over all of its documents.
+
+    Weights below `least_weight` count as 0, so that a term does not lead by being faintly everywhere.
+    """
+    means = (
+        documents.select(*by, F.inline(sparse_entries(vector)))
+        .where(F.col("weight") >= least_weight)
+        .groupBy(*by, "term_index")
+        .agg(F.sum("weight").alias("weight"))
+        .join(documents.groupBy(*by).count(), list(by))
+        .withColumns({"term": vocabulary.term("term_index"), "mean_weight": F.col("weight") / F.col("count")})
+    )
+    leaders = top_per_group(means, by, [F.round("mean_weight", 9).desc(), "term"], count)
+    return leaders.select(*by, "place", "term", "mean_weight")
+
+
 def lemma_counts(documents: DataFrame, key: str, tokens: Column, dictionary: DataFrame) -> DataFrame:
     """Count each document's lemmas, and give the position, from 1, at which each first occurs.
 

@@ -12,6 +12,7 @@ from millrace.sources.tables import read_table, save_table
 # A grid is SIDE pixels square, and its digit fits a square of BOX pixels.
 SIDE, BOX = 28, 20
 
+# The filter that feature maps are made with, row by row.
 KERNEL = ((0, 1, 0), (1, 0, 1), (2, 1, 0))
 MAP_KINDS = {
     "valid_1": {"stride": 1, "same": False},

@@ -26,6 +26,8 @@ from millrace.workspace import job_folder
 HELD_OUT_SHARE = 0.2
 OFFER_COLUMNS = ("item_condition_id", "shipping")
 TARGET_CODES = {f"{level}_mean": CATEGORIES[: depth + 1] for depth, level in enumerate(LEVELS)}
+
+# The values that the random search draws its settings from.
 BOOSTING_GRID = {
     "max_depth": range(2, 11),
     "trees": (50, 100, 150, 200, 250),

@@ -19,16 +19,18 @@ from millrace.ml.features import Scale, fit_scales
 from millrace.ml.metrics import accuracy, not_negative
 from millrace.ml.tuning import FOLDS, cross_validate, draw_settings
 from millrace.operators.joins import with_overall
-from millrace.operators.terms import Vocabulary, fit_vocabulary
+from millrace.operators.terms import Vocabulary, fit_vocabulary, leading_terms, with_weights
 from millrace.plans.profiles.assembly import INTERESTS, profile_assembly
 from millrace.sources.tables import save_table
 from millrace.workspace import job_folder
 
+# The ages, in years, at which the five bands begin and end.
 AGE_EDGES = (0, 18, 30, 50, 70, 110)
 TEXTS = ("posts", *INTERESTS)
 ANSWERS = ("political", "smoking", "alcohol", "relation", "life_main")
 TERMS_PER_TEXT = 1000
 HELD_OUT_SHARE = 0.2
+# The smoothings that tuning draws from.
 SMOOTHINGS = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 1.5, 2.0, 5.0)
 
 _SCALES = "column string, mean double, deviation double, low double, high double"
@@ -96,6 +98,15 @@ def profile_age_band_model(
     return with_overall(scored, scored.where("held_out"), accuracy=accuracy("age_band", "predicted"))
 
 
+def profile_band_top_terms(
+    spark: SparkSession, data_dir: str, output: str | None = None, top: int = 25, least_weight: float = 0.1
+) -> DataFrame:
+    """Show the words of posts that are most typical of each age band, which is what the age model goes by."""
+    output = output or job_folder(spark, "profile_band_top_terms", data_dir)
+    weighted, vocabulary = with_weights(_examples(profile_assembly(spark, data_dir, output)), "posts", TERMS_PER_TEXT)
+    return leading_terms(weighted, ["age_band"], "weights", vocabulary, top, least_weight)
+
+
 def _save_model(training: DataFrame, smoothing: float, folder: str) -> None:
     NaiveBayes(labelCol="age_band", smoothing=smoothing).fit(training).write().overwrite().save(f"{folder}/bayes")
     # MLlib predicts a position among the bands that it has seen, so those belong to the model.

@@ -18,6 +18,8 @@ from millrace.sources.tables import read_table
 from millrace.workspace import job_folder
 
 HELD_OUT_SHARE = 0.3
+
+# The values that tuning combines.
 LOGISTIC_GRID = {"max_passes": (10, 100, 200), "strength": (0.0, 0.3, 1.0), "l1_share": (0.0, 0.8)}
 
 ModelType = Literal["forest", "logistic"]

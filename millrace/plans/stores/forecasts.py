@@ -96,8 +96,7 @@ def store_sales_forecast(
         .fillna(-1.0, list(DAY_LAGS))
         .withColumns({"split": F.lit(0), "held_out": F.col("label").isNull(), "weight": F.lit(1)})
     )
-    forest = random_forest(trees=100, max_depth=8, features_per_split="0.5").setSubsamplingRate(0.25)
-    chosen = {model: _models(forest)[model]}
+    chosen = {model: _models(forest_depth=7)[model]}
     predicted = held_out_predictions(cells, features if without_lags else [*features, *DAY_LAGS], chosen)
     turnover = not_negative(F.expm1("prediction")).alias("predicted_turnover")
     write_csv(predicted.select("forecast_id", turnover), f"{output}/forecast")
@@ -110,8 +109,7 @@ def store_walk_forward(spark: SparkSession, data_dir: str, last_days: int = 7) -
     history = days.where(is_history())
     latest = history.agg(F.max("sales_date")).first()[0]
     dates = [latest - timedelta(days=back) for back in range(last_days)] if latest else []
-    forest = random_forest(trees=100, max_depth=6, features_per_split="0.5")
-    return walk_forward(history, features, dates, _models(forest))
+    return walk_forward(history, features, dates, _models(forest_depth=6))
 
 
 def store_lag_backtest(spark: SparkSession, data_dir: str, last_months: int = 3) -> DataFrame:
@@ -132,5 +130,9 @@ def store_lag_backtest(spark: SparkSession, data_dir: str, last_months: int = 3)
     return union_all(concurrently(spark, backtest, choices))
 
 
-def _models(forest: Regressor) -> dict[str, Regressor]:
-    return {"forest": forest, "linear": least_squares(), "boosted": Boosting(max_depth=6, trees=60, learning_rate=0.3)}
+def _models(forest_depth: int) -> dict[str, Regressor]:
+    return {
+        "forest": random_forest(trees=100, max_depth=forest_depth, features_per_split="0.5"),
+        "linear": least_squares(),
+        "boosted": Boosting(max_depth=6, trees=60, learning_rate=0.3),
+    }

@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 
 from millrace.execution import spread
 from millrace.functions.text import word_tokens
-from millrace.operators.ordering import top_per_group
-from millrace.operators.terms import Vocabulary, fit_vocabulary, heaviest_terms, sparse_entries
+from millrace.operators.terms import Vocabulary, heaviest_terms, leading_terms, sparse_entries, with_weights
 from millrace.sources.tables import read_table, save_table
 from millrace.workspace import job_folder
 
 
 def document_top_terms(spark: SparkSession, data_dir: str, terms: int = 10_000, top: int = 25) -> DataFrame:
     """Show the most telling terms of each document."""
-    weighted, vocabulary = _weigh(_tokenised(spark, data_dir, "doc_id"), "tokens", terms)
+    weighted, vocabulary = with_weights(_tokenised(spark, data_dir, "doc_id"), "tokens", terms)
     heaviest = heaviest_terms("weights", vocabulary, top)
     ranked = weighted.select("doc_id", F.posexplode(heaviest).alias("position", "entry"))
     return ranked.select("doc_id", (F.col("position") + 1).alias("place"), "entry.term", "entry.weight")
@@ -23,30 +22,17 @@ def document_top_terms(spark: SparkSession, data_dir: str, terms: int = 10_000,
 def class_top_terms(
     spark: SparkSession, data_dir: str, terms: int = 1000, top: int = 25, least_weight: float = 0.1
 ) -> DataFrame:
-    """Show the terms with the highest mean weight in each language, and in the whole corpus.
-
-    Weights below `least_weight` count as 0, so that a term does not lead by being faintly everywhere.
-    """
-    documents = _tokenised(spark, data_dir, "lang")
-    weighted, vocabulary = _weigh(documents, "tokens", terms)
-    entries = weighted.select("lang", F.inline(sparse_entries("weights"))).where(F.col("weight") >= least_weight)
-    group = ["grouping_kind", "lang"]
-    means = (
-        _in_class_and_corpus(entries)
-        .groupBy(*group, "term_index")
-        .agg(F.sum("weight").alias("weight"))
-        .join(_in_class_and_corpus(documents).groupBy(*group).count(), group)
-        .withColumns({"term": vocabulary.term("term_index"), "mean_weight": F.col("weight") / F.col("count")})
-    )
-    leaders = top_per_group(means, group, [F.round("mean_weight", 9).desc(), "term"], top)
-    return leaders.select(*group, "place", "term", "mean_weight")
+    """Show the terms with the highest mean weight in each language, and in the whole corpus."""
+    weighted, vocabulary = with_weights(_tokenised(spark, data_dir, "lang"), "tokens", terms)
+    grouped = _in_class_and_corpus(weighted)
+    return leading_terms(grouped, ["grouping_kind", "lang"], "weights", vocabulary, top, least_weight)
 
 
 def bigram_weights(spark: SparkSession, data_dir: str, output: str | None = None, terms: int = 5000) -> DataFrame:
     """Save the sparse TF-IDF matrix of adjacent word pairs with its vocabulary, and list the stored entries."""
     output = output or job_folder(spark, "bigram_weights", data_dir)
     documents = NGram(n=2, inputCol="tokens", outputCol="bigrams").transform(_tokenised(spark, data_dir, "doc_id"))
-    weighted, vocabulary = _weigh(documents, "bigrams", terms)
+    weighted, vocabulary = with_weights(documents, "bigrams", terms)
     vocabulary.save(spark, f"{output}/vocabulary")
     matrix = save_table(weighted.select("doc_id", "weights"), f"{output}/matrix")
     bigram = Vocabulary.load(spark, f"{output}/vocabulary").term("term_index")
@@ -59,11 +45,6 @@ def _tokenised(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return documents.select(column, word_tokens("text").alias("tokens"))
 
 
-def _weigh(documents: DataFrame, tokens: str, terms: int) -> tuple[DataFrame, Vocabulary]:
-    vocabulary = fit_vocabulary(documents, tokens, terms)
-    return vocabulary.weigher(tokens, "weights").transform(documents), vocabulary
-
-
 def _in_class_and_corpus(rows: DataFrame) -> DataFrame:
     """Repeat each row for the corpus, whose `lang` is '', and for its own language if it has one."""
     kinds = rows.withColumn("grouping_kind", F.explode(F.lit(["class", "corpus"])))

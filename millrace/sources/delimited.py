@@ -11,13 +11,15 @@ _SHARED_OPTIONS = {
     "timeZone": "UTC",
 }
 
-# A bare empty field is null and a quoted one is ''. Spark only tells them apart if its null marker is some
-# other text, so the marker is made of Unicode noncharacters, which no real text holds.
-QUOTED_CSV = {**_SHARED_OPTIONS, "header": "true", "multiLine": "true", "nullValue": "\ufdd0\ufdd1"}
+# A Unicode noncharacter, which no real text holds. It switches off options that Spark needs a value for.
+_NEVER = "\ufdd0"
+
+# A bare empty field is null and a quoted one is ''. Spark only tells them apart if its null marker is neither.
+QUOTED_CSV = {**_SHARED_OPTIONS, "header": "true", "multiLine": "true", "nullValue": _NEVER}
 
 # Quotes and backslashes are ordinary characters here. Read line by line, a row of nothing but tabs would be
 # skipped as blank; `multiLine` keeps it.
-UNQUOTED_TSV = {"sep": "\t", "quote": "", "lineSep": "\n", "multiLine": "true"}
+UNQUOTED_TSV = {"sep": "\t", "quote": _NEVER, "lineSep": "\n", "multiLine": "true"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str | bool) -> DataFrame:

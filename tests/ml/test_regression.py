@@ -68,13 +68,14 @@ def test_best_items_equal_scoring_all_pairs(spark):
     assert_same_rows(best_unseen_items(side(users), side(items), rated, 4, page_items=6), expected)
 
 
-@pytest.mark.parametrize("ratings_per_alias", [20, 8], ids=["whole ids", "hot ids"])
+@pytest.mark.parametrize("ratings_per_alias", [100, 40], ids=["whole ids", "hot ids"])
 def test_factors_recover_opposite_tastes_exactly_and_unknown_ids_get_the_mean(spark, monkeypatch, ratings_per_alias):
     monkeypatch.setattr("millrace.ml.recommender.RATINGS_PER_ALIAS", ratings_per_alias)
-    ratings = spark.range(400).selectExpr(
-        "0 AS split", "id div 20 + 10000000000 AS user", "id % 20 AS item", "if(id div 20 % 2 = id % 2, 5, 1) AS rating"
-    )
-    # Aliases with so few ratings make the matrix sparse, and it then takes many passes to converge.
-    model = fit_factors(fit_biases(ratings), (0.0, 6.0), passes=40, regularisation=0.0, rank=1)
-    pairs = local_table(spark, [(0, 10**10, 0), (0, 10**10, 1), (0, -1, -1)], "split int, user bigint, item bigint")
-    assert_same_rows(model.predict(pairs).select("item", "prediction"), [(0, 5.0), (1, 1.0), (-1, 3.0)], tolerance=1e-4)
+    ids = spark.range(10_000).selectExpr("0 AS split", "id div 100 + 10000000000 AS user", "id % 100 AS item")
+    ratings = ids.withColumn("rating", F.when(F.col("user") % 2 == F.col("item") % 2, 5).otherwise(1))
+    biases = fit_biases(ratings)
+    assert biases.residuals.groupBy("item_index").count().agg(F.max("count")).first()[0] < 1.5 * ratings_per_alias
+
+    model = fit_factors(biases, (0.0, 6.0), passes=12, regularisation=0.0, rank=1)
+    unknown = local_table(spark, [(0, -1, -1, 3)], "split int, user bigint, item bigint, rating int")
+    assert model.predict(ratings.union(unknown)).selectExpr("max(abs(prediction - rating))").first()[0] < 1e-4

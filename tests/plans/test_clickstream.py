@@ -52,6 +52,7 @@ def test_summary_stays_within_its_error_bounds(spark, data_dir):
 
 def test_tables_keep_every_line_as_it_is_and_load_repeatably(spark, tmp_path):
     write_dump(tmp_path / "first/a.tsv.gz", '"Q"\tnull\t a\\ \t5000000000\n\t\t\t\n')
+    write_dump(tmp_path / "first/empty.tsv.gz", "")
     write_dump(tmp_path / "second/a.tsv.gz", "#x\tNaN\tlink\t1\n#x\tNaN\tlink\t1\n")
     folders = [str(tmp_path / name) for name in ("first", "second", "out")]
     external = [("external", '"Q"', "null", " a\\ ", 5_000_000_000), ("external", None, None, None, None)]

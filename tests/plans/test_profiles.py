@@ -71,6 +71,21 @@ def test_only_chosen_fields_are_extracted(spark, data_dir):
     assert_same_rows(assembly.profile_field_extract(spark, data_dir, fields), expected)
 
 
+def test_each_age_band_gets_its_own_words(spark, table_dir):
+    posts = {"1": ["<b>School</b> 42"], "2": ["school"], "3": ["to"], "4": ["garden", "roses"], "5": ["ghost"]}
+    contents = {
+        "age/1.json": json.dumps({"1": 18, "2": 12, "3": 9, "4": 71, "5": 111}).encode(),
+        "posts/1.tar.gz": bundle({"a.json": json.dumps(posts)}),
+        **dict.fromkeys(("info/1.json", "extra/1.json"), json.dumps({user: {} for user in posts}).encode()),
+    }
+    saved_at = datetime(2023, 1, 1)
+    files = [{"file_path": f"profiles/{path}", "saved_at": saved_at, "file_bytes": contents[path]} for path in contents]
+    assert_same_rows(
+        age_model.profile_band_top_terms(spark, table_dir("crawl_files", files)),
+        [(0, 1, "school", 2 / 3), (4, 1, "garden", 0.5**0.5), (4, 2, "roses", 0.5**0.5)],
+    )
+
+
 def test_age_model_beats_the_commonest_band(spark, large_dir, tmp_path):
     scored = age_model.profile_age_band_model(spark, large_dir, str(tmp_path)).toPandas()
     ages = scored.user_id.map(crawler_dumps.latest(large_dir, "age"))

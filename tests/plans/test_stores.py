@@ -34,6 +34,13 @@ def test_forecast_is_plausible_for_every_forecast_day(spark, data_dir, tmp_path)
     assert closed_days.predicted_turnover.mean() < open_days.predicted_turnover.mean() / 10
 
 
+@pytest.mark.parametrize("model", ["linear", "boosted"])
+def test_other_models_forecast_without_lags(spark, awkward_dir, model):
+    forecast = forecasts.store_sales_forecast(spark, awkward_dir, model=model, without_lags=True).toPandas()
+    by_opening = forecast.merge(sql_frame(awkward_dir, sql.DAYS)).groupby("is_open").predicted_turnover.median()
+    assert by_opening[0] < by_opening[1] / 10
+
+
 def test_backtest_learns_only_from_earlier_days(spark, medium_dir):
     days = sql_frame(medium_dir, sql.HISTORY)
     scores = forecasts.store_walk_forward(spark, medium_dir).toPandas()

@@ -48,7 +48,8 @@ def assert_same_rows(result: DataFrame, expected: Iterable[Sequence], tolerance:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [str(_in_utc(value)) for value in row if not isinstance(value, float | list)]
-    return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
+    floats = [value + 0.0 for value in row if isinstance(value, float)]
+    return exact, [f"{value:.{digits}g}" for digits in (6, 10) for value in floats]
 
 
 def _in_utc(value: object) -> object:

@@ -158,7 +158,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, **reading)
             else:
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+                hint = "default: %(default)s" if parameter.default else None
+                command.add_argument(flag, default=parameter.default, help=hint, **reading)
     return parser
 
 

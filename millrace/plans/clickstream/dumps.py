@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.plans.clickstream.pairs import carry_over
-from millrace.sources.catalog import create_database, create_table, move_table, namespace_for, overwrite_table
+from millrace.sources.catalog import (
+    create_database,
+    create_table,
+    move_table,
+    namespace_for,
+    overwrite_table,
+    register_files,
+)
 from millrace.sources.delimited import UNQUOTED_TSV
 
 DUMP_SCHEMA = "referrer string, page_title string, link_type string, click_count bigint"
@@ -25,7 +32,7 @@ def load_click_tables(
     database = namespace or namespace_for("clickstream", output)
     external, managed = f"{database}.external_clicks", f"{database}.managed_clicks"
     create_database(spark, database, f"{output}/warehouse")
-    create_table(spark, external, DUMP_SCHEMA, "csv", location=external_folder, options=UNQUOTED_TSV, replace=True)
+    register_files(spark, external, DUMP_SCHEMA, external_folder, "csv", UNQUOTED_TSV)
     create_table(spark, managed, DUMP_SCHEMA, comment="One month of clicks")
     # Spark will not create a managed table over files. Keeping them beside its default folder lets a later
     # application rerun this job even if its catalog starts empty.

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import plain_number, whole_number
 from millrace.operators.joins import build_dimension, greatest_with_ties
-from millrace.sources.catalog import create_database, create_table, namespace_for, overwrite_partitions, overwrite_table
+from millrace.sources.catalog import (
+    create_database,
+    create_table,
+    namespace_for,
+    overwrite_partitions,
+    overwrite_table,
+    register_files,
+)
 from millrace.sources.delimited import QUOTED_CSV
 
 SALES = ("na_sales", "eu_sales", "jp_sales", "other_sales", "global_sales")
@@ -40,18 +47,9 @@ class GameWarehouse:
 
     def register_raw(self, location: str, file_format: str = "csv") -> DataFrame:
         """Lay an external table of text columns over delivered files: quoted CSV with headers, or Parquet."""
-        table = self._table("raw", "sales")
-        create_table(
-            self.spark,
-            table,
-            ", ".join(f"{name} string" for name in RAW_COLUMNS),
-            file_format,
-            location=location,
-            options=QUOTED_CSV if file_format == "csv" else None,
-            comment="Game sales as delivered",
-            replace=True,
-        )
-        return self.spark.table(table)
+        schema = ", ".join(f"{name} string" for name in RAW_COLUMNS)
+        options = QUOTED_CSV if file_format == "csv" else {}
+        return register_files(self.spark, self._table("raw", "sales"), schema, location, file_format, options)
 
     def load_typed(self, raw: DataFrame, only_delivered_years: bool = False) -> DataFrame:
         """Fill the compressed table that is partitioned by release year.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.session import session_setting
+from millrace.sources.folders import Folder
 from millrace.workspace import short_digest
 
 
@@ -17,9 +18,14 @@ def _identifier(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
+def _location(spark: SparkSession, path: str) -> str:
+    # The catalog would take a relative path to lie inside its own warehouse folder.
+    return f"LOCATION {_quoted(str(Folder(spark, path)))}"
+
+
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database if it is absent; its managed tables will lie under `location`."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION {_quoted(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {_location(spark, location)}")
 
 
 def create_table(
@@ -48,13 +54,24 @@ def create_table(
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})")
     if location:
-        clauses.append(f"LOCATION {_quoted(location)}")
+        Folder(spark, location).create()
+        clauses.append(_location(spark, location))
     spark.sql(" ".join([*clauses, f"COMMENT {_quoted(comment)}"]))
 
 
+def register_files(
+    spark: SparkSession, name: str, schema: str, location: str, file_format: str, options: Mapping[str, str]
+) -> DataFrame:
+    """Lay an external table over delivered files and return it. A missing delivery is an error, not an empty table."""
+    if not Folder(spark, location).exists():
+        raise FileNotFoundError(f"There is nothing to register at {location}.")
+    create_table(spark, name, schema, file_format, location=location, options=options, replace=True)
+    return spark.table(name)
+
+
 def move_table(spark: SparkSession, name: str, location: str) -> None:
     """Point an unpartitioned table at another folder; no file is moved."""
-    spark.sql(f"ALTER TABLE {_identifier(name)} SET LOCATION {_quoted(location)}")
+    spark.sql(f"ALTER TABLE {_identifier(name)} SET {_location(spark, location)}")
 
 
 def _insert(rows: DataFrame, table: str, overwrite_mode: str) -> None:

@@ -1,7 +1,6 @@
 """Whole files as rows of `file_path`, `saved_at` and `file_bytes`."""
 
 import logging
-import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -11,6 +10,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.sources.folders import Folder
 from millrace.sources.tables import save_table
 
 FILE_SCHEMA = "file_path string, saved_at timestamp_ntz, file_bytes binary"
@@ -47,9 +47,8 @@ def write_files(files: DataFrame, folder: str) -> None:
 
     A file gets its name only when it is complete, so a lost or repeated task leaves no partial file in view.
     """
-    has_scheme = re.match(r"\w+:/", folder)
-    uri = re.sub(r"^s3[an]:", "s3:", folder) if has_scheme else os.path.abspath(folder)
-    file_system, root = FileSystem.from_uri(uri)
+    uri = Folder(files.sparkSession, folder).uri()
+    file_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
     file_system.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,10 +17,3 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` and return it as stored. Sparse vector columns stay sparse."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
-    """Name the folders that match a glob and that Spark has marked as completely written."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
-    return [marker.getPath().getParent().getName() for marker in found or []]

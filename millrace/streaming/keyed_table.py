@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from millrace.execution import local_table
 from millrace.operators.ordering import latest_per_key
-from millrace.sources.tables import finished_tables
+from millrace.sources.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class KeyedTable:
 
         `narrow` picks rows by their key columns. It is applied ahead of the shuffle that finds latest rows.
         """
-        finished = (int(name.removeprefix("batch=")) for name in finished_tables(self.spark, f"{self.folder}/batch=*"))
+        finished = (int(name.removeprefix("batch=")) for name in Folder(self.spark, self.folder).finished_subfolders())
         batches = [batch for batch in finished if before is None or batch < before]
         if not batches:
             return local_table(self.spark, [], self.schema)

@@ -1,3 +1,5 @@
+import os
+
 import pyarrow.orc
 import pytest
 
@@ -47,6 +49,18 @@ def test_csv_load_types_values_and_writes_zlib_partitions(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(release_year" in physical_plan(typed.where("release_year = 2004"))
 
 
+def test_relative_folders_lie_under_the_working_directory(spark, table_dir, tmp_path):
+    folder = table_dir("game_sales", [{"game_name": "a", "platform": "X", "year_of_release": "2001", "eu_sales": "1"}])
+    report = jobs.best_seller_per_year(spark, os.path.relpath(folder), os.path.relpath(tmp_path / "my warehouse"))
+    assert_same_rows(report, [("a", "X", 2001, 1.0)])
+    assert part_files(tmp_path / "my warehouse/mart")
+
+
+def test_a_missing_delivery_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.load_game_sales(spark, str(tmp_path / "mistyped"), str(tmp_path / "out"))
+
+
 def test_a_partial_delivery_leaves_other_years_untouched(spark, tmp_path):
     warehouse = GameWarehouse(spark, str(tmp_path))
     warehouse.load_typed(raw_rows(spark, ("a", "2001"), ("b", "2002"), ("c", None)))

@@ -47,10 +47,11 @@ def test_a_bundle_cut_at_any_byte_gives_no_member(spark):
 
 
 def test_files_are_written_whole_and_replaced_by_name(spark, tmp_path):
+    folder = tmp_path / "my files"
     for content in (b"old", b"\x00new"):
-        write_files(local_table(spark, [("a.gz", content)], "file_path string, file_bytes binary"), str(tmp_path))
-    assert [path.name for path in tmp_path.iterdir()] == ["a.gz"]
-    assert_same_rows(read_files(spark, str(tmp_path)).select("file_bytes"), [(b"\x00new",)])
+        write_files(local_table(spark, [("a.gz", content)], "file_path string, file_bytes binary"), str(folder))
+    assert [path.name for path in folder.iterdir()] == ["a.gz"]
+    assert_same_rows(read_files(spark, str(folder)).select("file_bytes"), [(b"\x00new",)])
 
 
 def test_colour_images_become_grey_and_broken_ones_are_left_out(spark, tmp_path):

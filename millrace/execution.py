@@ -45,11 +45,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, row_count: int, least_rows: int) -> int:
     """Choose how many tasks an iterative job should have.
 
-    Every task gets at least `least_rows` rows, since each pass pays for starting all tasks. Once all cores
-    are busy, tasks grow to fifty times that size before more are added.
+    Beyond the first two, a task is added per `least_rows` rows, since each pass pays for starting all tasks.
+    Once all cores are busy, tasks grow to fifty times that size before more are added.
     """
     cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, row_count // least_rows), row_count // (50 * least_rows))
+    return max(2, min(cores, row_count // least_rows), row_count // (50 * least_rows))
 
 
 def concurrently[Item, Result](

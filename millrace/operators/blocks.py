@@ -53,7 +53,7 @@ def compare_blocks(
 
     # The work per byte is high, so the number of tasks follows the blocks rather than the shuffle's size.
     cores = spark.sparkContext.defaultParallelism
-    tasks = max(1, min(all_pairs, 2 * cores), all_pairs // _BLOCK_PAIRS_PER_TASK)
+    tasks = max(2, min(all_pairs, 2 * cores), all_pairs // _BLOCK_PAIRS_PER_TASK)
     left_groups, right_groups = (
         side.toDF(*side.columns).repartition(tasks, *key).groupBy(*key) for side in (left, right)
     )

@@ -45,7 +45,7 @@ class TrainingRows:
 
 @contextmanager
 def training_rows(rows: DataFrame, values: Column, task_rows: int = 20_000) -> Iterator[TrainingRows]:
-    """Cache the array `values` for repeated passes, in tasks of at least `task_rows` rows."""
+    """Cache the array `values` for repeated passes, with about `task_rows` rows or more per task."""
     count = rows.count()
     tasks = task_count(rows.sparkSession, count, task_rows)
     with cached(rows.select(values.alias("values")).repartition(tasks)) as kept:

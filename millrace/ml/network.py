@@ -20,8 +20,13 @@ from millrace.operators.matrices import to_lists, to_matrix
 from millrace.operators.passes import training_rows
 
 BATCH_IMAGES = 64
+
+# A task with few rows goes through them again until it has taken this many steps.
 STEPS_PER_PASS = 40
 
+# How slowly Adam forgets past gradients and their squares.
+MOMENTUM_DECAY, ENERGY_DECAY = 0.9, 0.999
+
 _LAYOUT = "layer int, shape array<int>"
 _WEIGHTS = "layer int, piece int, numbers binary"
 _NUMBERS_PER_PIECE = 2**16
@@ -83,8 +88,8 @@ def train_dense_network(
     """Train layers of the given sizes, from pixels to classes, on the cross-entropy.
 
     In each pass every task continues from the shared weights with Adam on its own rows, and the results are
-    averaged (McMahan et al., 2017). That takes a few passes, where MLlib's full-batch sigmoid perceptron takes
-    about a hundred. `dropout` is the share of each layer's inputs that a training step leaves out.
+    averaged (McMahan et al., 2017). That takes a few passes, where MLlib's sigmoid perceptron needs one for
+    every step. `dropout` is the share of each layer's inputs that a training step leaves out.
     """
     shapes, generator = list(pairwise(sizes)), np.random.default_rng(SEED)
     start = [Layer(generator.normal(0, math.sqrt(2 / shape[0]), shape), np.zeros(shape[1])) for shape in shapes]
@@ -153,7 +158,8 @@ def _train_locally(
         for chosen in np.array_split(order, math.ceil(len(order) / BATCH_IMAGES)):
             step += 1
             gradient = _gradient(layers, matrix[chosen], dropout, generator)
-            momentum += 0.1 * (gradient - momentum)
-            energy += 0.001 * (gradient * gradient - energy)
-            numbers -= rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step) * momentum / (np.sqrt(energy) + 1e-8)
+            momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
+            energy += (1 - ENERGY_DECAY) * (gradient * gradient - energy)
+            start_up = math.sqrt(1 - ENERGY_DECAY**step) / (1 - MOMENTUM_DECAY**step)
+            numbers -= rate * start_up * momentum / (np.sqrt(energy) + 1e-8)
     return numbers * rows

@@ -53,6 +53,7 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _finish(edges: pa.Table) -> pa.Table:
+    """Hang each label under the smallest label linked to it, and shorten the chains, until the links agree."""
     nodes, ends = np.unique([edges["src"].to_numpy(), edges["dst"].to_numpy()], return_inverse=True)
     ends, label = ends.reshape(2, -1), np.arange(len(nodes))
     while (label[ends[0]] != label[ends[1]]).any():

@@ -26,6 +26,10 @@ def neighbour_votes(queries: DataFrame, examples: DataFrame, counts: Sequence[in
     The tables are those of `nearest_neighbours`, and examples also have a `label`. If there are fewer than k
     examples, all of them vote. A tie predicts 0.
     """
+    if examples.isEmpty():
+        search = "search" if "search" in queries.columns else "0 AS search"
+        asked = queries.withColumn("k", F.explode(array_literal(counts, "int")))
+        return asked.selectExpr(search, "id", "k", "0 AS votes", "0 AS predicted")
     labels = examples.select(F.col("id").alias("neighbour_id"), "label").distinct()
     nearer = Window.partitionBy("id", "search").orderBy("place")
     place, is_last = F.col("place"), F.col("next_place").isNull()

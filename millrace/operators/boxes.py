@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from millrace.functions.sampling import is_drawn
-from millrace.operators.matrices import to_matrix
+from millrace.operators.matrices import pieces, to_matrix
 
 SAMPLES_PER_BOX = 16
 
@@ -39,13 +39,16 @@ class Boxes:
         """Two rows, of point numbers and of cells, that list every cell within a point's reach."""
         rows, box, found = np.arange(len(points)), search.astype(np.int64), []
         while len(rows):
-            gap = points[rows] - np.clip(points[rows], self.low[box], self.high[box])
-            near, is_cell = np.linalg.norm(gap, axis=1) <= reach[rows], self.lower[box] < 0
+            gaps = [self._gap(points[rows[part]], box[part]) for part in pieces(len(rows), points.shape[1])]
+            near, is_cell = np.concatenate(gaps) <= reach[rows], self.lower[box] < 0
             found.append([rows[near & is_cell], box[near & is_cell]])
             lower = self.lower[box[near & ~is_cell]]
             rows, box = np.tile(rows[near & ~is_cell], 2), np.concatenate([lower, lower + 1])
         return np.hstack(found)
 
+    def _gap(self, points: np.ndarray, box: np.ndarray) -> np.ndarray:
+        return np.linalg.norm(points - np.clip(points, self.low[box], self.high[box]), axis=1)
+
 
 def fit_boxes(points: DataFrame, row_count: int, searches: int, dimensions: int, cell_rows: int) -> Boxes:
     """Choose box borders from a bounded sample of `search`, `id` and `vector`, as range partitioning does."""

@@ -18,7 +18,8 @@ def process_arrivals(
     Progress is recorded in `output`. After a stop, the unfinished batch comes again with the same number and
     the same files, so `apply_batch` must replace whatever it stored under that number.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark passes over a file that was last changed a week before the newest one, however new it is here.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     writer = reader.parquet(incoming).writeStream.option("checkpointLocation", f"{output}/progress")

@@ -37,9 +37,7 @@ class KeyedTable:
             return local_table(self.spark, [], self.schema)
         snapshot = max(batches) - max(batches) % self.snapshot_every
         paths = [f"{self.folder}/batch={batch}" for batch in batches if batch >= snapshot]
-        versions = (
-            self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder).parquet(*paths)
-        )
+        versions = self.spark.read.schema(f"{self.schema}, batch bigint").load(paths, "parquet", basePath=self.folder)
         versions = narrow(versions) if narrow else versions
         return (latest_per_key(versions, self.key, ["batch"]) if len(paths) > 1 else versions).select(*self._columns())
 

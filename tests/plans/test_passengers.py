@@ -69,6 +69,8 @@ def test_all_examples_vote_if_there_are_few(spark, table_dir):
     rows = [{"passenger_id": n, "survived": label, **alike} for n, label in enumerate([0, 1, 1, None])]
     votes = classifiers.passenger_knn_vote(spark, table_dir("passengers", rows), most=5)
     assert_same_rows(votes, [(3, 2, 1, 0), (3, 3, 2, 1), (3, 4, 2, 1), (3, 5, 2, 1)])
+    votes = classifiers.passenger_knn_vote(spark, table_dir("passengers", rows[3:]), most=3)
+    assert_same_rows(votes, [(3, 2, 0, 0), (3, 3, 0, 0)])
 
 
 def test_hinge_objectives_are_no_worse_than_a_long_subgradient_descent(spark, data_dir):

@@ -1,4 +1,5 @@
 import math
+import os
 from collections import Counter
 from datetime import date
 
@@ -9,7 +10,7 @@ from millrace.sources.tables import read_table
 from millrace.streaming import accelerations, click_totals, latest_profiles, promotion_model
 from millrace.streaming.keyed_table import KeyedTable
 from tests import crawler_dumps
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, part_files
 
 
 @pytest.fixture
@@ -44,6 +45,15 @@ def test_replayed_clicks_count_once(spark, deliver):
     assert_same_rows(totals, [("a", "b", 2**40 + 2, 3, "2023-12"), ("c", "d", 5, 1, "2023-11")])
 
 
+def test_a_file_that_was_written_long_before_it_arrives_still_counts(spark, tmp_path):
+    click = local_table(spark, [("a", "b", "link", 1, "2023-12")], click_totals.CLICK_SCHEMA).coalesce(1)
+    for name, changed_at in (("recent", 1_700_000_000), ("old", 1_600_000_000)):
+        click.write.parquet(f"{tmp_path}/in/{name}")
+        os.utime(*part_files(tmp_path / "in" / name), (changed_at, changed_at))
+        totals = click_totals.update_click_totals(spark, f"{tmp_path}/in", f"{tmp_path}/out", files_per_batch=1)
+    assert_same_rows(totals, [("a", "b", 2, 2, "2023-12")])
+
+
 def test_older_profile_files_that_come_late_overwrite_nothing(spark, awkward_dir, deliver):
     files = read_table(spark, awkward_dir, "crawl_files")
     for age in ("year(saved_at) > 2023", "year(saved_at) <= 2023"):

@@ -47,10 +47,9 @@ def test_density_scores_match_brute_force(spark, blobs):
     assert_same_rows(comparisons.tune_density_clustering(spark, path, (25, 50), (2, 9, 300)), expected)
 
 
-@pytest.mark.parametrize("linkage", ["ward", "average"])
-def test_every_clusterer_finds_well_separated_groups(spark, blobs, linkage):
-    labelled = comparisons.compare_clustering_methods(spark, blobs[1], 3, linkage=linkage).toPandas().sort_values("id")
-    assert labelled.clusterer.value_counts().to_dict() == {"kmeans": 240, "hierarchical": 240, "spectral": 240}
+def test_every_clusterer_finds_well_separated_groups(spark, blobs):
+    labelled = comparisons.compare_clustering_methods(spark, blobs[1], clusters=3).toPandas().sort_values("id")
+    assert labelled.clusterer.value_counts().to_dict() == dict.fromkeys(comparisons.CLUSTERERS, 240)
     for _, rows in labelled.groupby("clusterer"):
         assert rows.cluster_no.unique().tolist() == [0, 1, 2]
         assert rows.adjusted_rand.unique() == pytest.approx(

@@ -6,9 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.execution import local_table
+from millrace.execution import local_table, materialize
 from millrace.functions.columns import array_literal, flag
-from millrace.ml.metrics import accuracy
 from millrace.ml.tuning import Trial
 from millrace.operators.neighbours import nearest_neighbours
 
@@ -66,8 +65,11 @@ def neighbour_accuracies(rows: DataFrame, key: str, label: str, trials: Sequence
     examples = rows.join(F.broadcast(plan), "fold").select("search", key, "part", vectors[F.col("search")], label)
     examples = examples.toDF("search", "id", "fold", "vector", "label")
 
-    queries = examples.where(F.col("fold").isNotNull())
+    # Equal rows of one fold have the same voters, so one of them stands for all.
+    alike = examples.where("fold IS NOT NULL").groupBy("search", "fold", "vector", "label")
+    queries = materialize(alike.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     votes = neighbour_votes(queries, examples, sorted({trial.setting.neighbours for trial in trials}))
-    scored = votes.join(queries, ["search", "id"]).groupBy("search", "fold", "k").agg(accuracy("label", "predicted"))
+    accuracy = F.expr("sum(if(predicted = label, copies, 0)) / sum(copies)")
+    scored = votes.join(queries, ["id", "search"]).groupBy("search", "fold", "k").agg(accuracy)
     scores = {(search, part, k): share for search, part, k, share in scored.collect()}
     return [scores.get((searches[search_of(trial)], min(trial.test), trial.setting.neighbours)) for trial in trials]

@@ -1,5 +1,7 @@
 """Small helpers for reusing, spreading and overlapping Spark work."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +16,9 @@ from millrace.workspace import shared_folder
 
 CONCURRENT_JOBS = 8
 
+_CACHE_USERS: Counter[int] = Counter()
+_CACHE_LOCK = threading.Lock()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, which also cuts their lineage."""
@@ -23,12 +28,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` in the executors' cache inside the `with` block; lost blocks are recomputed."""
-    rows.persist()
+    """Keep `rows` in the executors' cache inside the `with` block; lost blocks are recomputed.
+
+    Spark shares one cache entry among equal plans, so only the last block that uses an entry drops it.
+    """
+    plan = rows.semanticHash()
+    with _CACHE_LOCK:
+        _CACHE_USERS[plan] += 1
+        if _CACHE_USERS[plan] == 1:
+            rows.persist()
     try:
         yield rows
     finally:
-        rows.unpersist()
+        with _CACHE_LOCK:
+            _CACHE_USERS[plan] -= 1
+            if not _CACHE_USERS[plan]:
+                del _CACHE_USERS[plan]
+                rows.unpersist()
 
 
 def spread(rows: DataFrame) -> DataFrame:

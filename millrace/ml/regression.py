@@ -34,7 +34,8 @@ def cell_measures(label: Column) -> list[Column]:
 
 def least_squares(strength: float = 0.0, l1_share: float = 0.0) -> LinearRegression:
     """Linear regression on cells, optionally as an elastic net."""
-    return LinearRegression(weightCol="weight", regParam=strength, elasticNetParam=l1_share)
+    # A trace of a penalty keeps the normal equations solvable where indicators add up to a constant.
+    return LinearRegression(weightCol="weight", regParam=strength or 1e-10, elasticNetParam=l1_share)
 
 
 def random_forest(trees: int, max_depth: int, features_per_split: str = "all") -> RandomForestRegressor:

@@ -24,9 +24,10 @@ _POSITION_BITS = 2**33 - 1
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """Keep the first `count` rows in the given order and number them from 1 as `place`.
 
-    Each task keeps its own first `count`, so the table is never sorted and the window sees only the result.
+    Each task keeps its own first `count`, so the table is never sorted, and one task numbers just the result.
     """
-    return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    first = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return first.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def top_per_group(rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int) -> DataFrame:

@@ -40,6 +40,12 @@ def test_numbering_spreads_even_equal_rows_and_uses_no_window(skewed):
     assert "Window" not in physical_plan(rows)
 
 
+@pytest.mark.parametrize("count", [3, 50])
+def test_top_rows_are_numbered_in_order_even_if_there_are_fewer(spark, count):
+    expected = [(place, 20 - place) for place in range(1, min(count, 20) + 1)]
+    assert_same_rows(ordering.top_rows(spark.range(0, 20, 1, 4), [F.desc("id")], count), expected)
+
+
 def test_limits_are_applied_before_the_shuffle(skewed):
     assert "TakeOrderedAndProject" in physical_plan(ordering.top_rows(skewed, ["value"], 3))
     assert "row_number(), 3, Partial" in physical_plan(ordering.top_per_group(skewed, ["key"], ["value"], 3))

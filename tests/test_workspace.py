@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from millrace.execution import materialize
+from millrace.execution import cached, materialize
 from millrace.workspace import job_folder, shared_folder
 
 
@@ -30,5 +30,13 @@ def test_a_job_keeps_its_folder_for_the_same_source(spark):
     assert job_folder(spark, "job", "a").startswith(shared_folder(spark))
 
 
+def test_equal_plans_stay_cached_until_their_last_user_is_done(spark):
+    with cached(spark.range(5)) as outer:
+        with cached(spark.range(5)):
+            pass
+        assert outer.storageLevel.useMemory
+    assert not outer.storageLevel.useMemory
+
+
 def test_materialised_rows_survive_the_loss_of_executors(spark):
     assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()

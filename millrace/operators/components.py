@@ -1,66 +1,82 @@
-"""Connected components by repeated contraction."""
+"""Connected components by hooking and pointer jumping."""
 
-from itertools import count
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.execution import materialize
+from millrace.operators.joins import salted_join
 
-# Once no graph has more edges left than this, each is finished within a task.
-FINISHING_EDGES = 500_000
+# The most edges that a task contracts at a time.
+BLOCK_EDGES = 500_000
 
+_EDGES = "graph int, src bigint, dst bigint"
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+
+def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Label nodes with the smallest node of their component.
 
     `edges` holds undirected `src` to `dst` links of one or more graphs, told apart by the integer `graph`.
     The result has `graph`, `node` and `component`, and leaves out the nodes that are their own label.
 
-    In each pass every node tosses a coin, and a tail merges into its smallest lesser neighbour that is a head.
-    The graph shrinks by a constant share per pass, however long its chains are.
+    In each pass the tasks first contract the edges that they happen to hold, a block at a time. Then every node
+    hooks onto its least neighbour and jumps to that neighbour's, until only stars remain. Edges are dealt out by
+    both of their ends, so neither a graph nor a hub is ever gathered in one task.
     """
-    merges = []
-    for pass_no in count():
-        edges = materialize(
-            edges.where(F.col("src") != F.col("dst"))
-            .select("graph", F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-            .distinct()
-        )
-        if edges.groupBy("graph").count().where(F.col("count") > finishing_edges).isEmpty():
-            break
-        merging = edges.where(~_is_head("src", pass_no) & _is_head("dst", pass_no))
-        merged = materialize(merging.groupBy("graph", F.col("src").alias("node")).agg(F.min("dst").alias("component")))
-        edges = _relabel(_relabel(edges, "src", merged), "dst", merged)
-        merges.append(merged)
-
-    labels = edges.groupBy("graph").applyInArrow(_finish, "graph int, node bigint, component bigint")
-    for merged in reversed(merges):
-        labels = materialize(labels)
-        labels = labels.unionByName(_relabel(merged, "component", labels))
-    return labels
-
-
-def _is_head(node: str, pass_no: int) -> Column:
-    return F.xxhash64(F.lit(pass_no), node) < 0
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    lookup = labels.select("graph", F.col("node").alias(column), F.col("component").alias("_label"))
-    return rows.join(lookup, ["graph", column], "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _finish(edges: pa.Table) -> pa.Table:
-    """Hang each label under the smallest label linked to it, and shorten the chains, until the links agree."""
-    nodes, ends = np.unique([edges["src"].to_numpy(), edges["dst"].to_numpy()], return_inverse=True)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_contract, _blocks(batches, block_edges))
+
+    while True:
+        ends = F.greatest("src", "dst").cast("bigint").alias("src"), F.least("src", "dst").cast("bigint").alias("dst")
+        links = edges.where(F.col("src") != F.col("dst")).select("graph", *ends).distinct()
+        edges = materialize(links.mapInArrow(contract, _EDGES))
+        if _are_stars(edges):
+            return edges.distinct().toDF("graph", "node", "component")
+        edges = _hook_and_jump(edges)
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or the leaf of a single centre."""
+    centres = edges.select("graph", F.explode(F.array("src", "dst")).alias("node"), "dst")
+    torn = centres.groupBy("graph", "node").agg((F.min("dst") != F.max("dst")).alias("torn"))
+    return torn.where("torn").count() == 0
+
+
+def _hook_and_jump(edges: DataFrame) -> DataFrame:
+    """Move both ends of each edge to their parents; the edge from a node to its parent keeps the node."""
+    parents = edges.groupBy("graph", "src").agg(F.min("dst").alias("parent"))
+    targets = parents.toDF("graph", "dst", "target")
+    jumped = salted_join(edges, targets, ["graph", "dst"], ["src"], "left").join(parents, ["graph", "src"])
+    source = F.when(F.col("dst") == F.col("parent"), F.col("src")).otherwise(F.col("parent"))
+    return jumped.select("graph", source.alias("src"), F.coalesce("target", "dst").alias("dst"))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        while len(rows) >= size:
+            yield rows[:size]
+            rows = rows[size:]
+        waiting = rows.to_batches()
+    if sum(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
+
+
+def _contract(edges: pa.Table) -> pa.RecordBatch:
+    """Replace a block of edges by stars that connect the same nodes, each around its least node."""
+    graphs, graph_of_edge = np.unique(edges["graph"].to_numpy(), return_inverse=True)
+    names, ends = np.unique([edges["src"].to_numpy(), edges["dst"].to_numpy()], return_inverse=True)
+    nodes, ends = np.unique(graph_of_edge * len(names) + ends.reshape(2, -1), return_inverse=True)
     ends, label = ends.reshape(2, -1), np.arange(len(nodes))
     while (label[ends[0]] != label[ends[1]]).any():
         np.minimum.at(label, label[ends].max(axis=0), label[ends].min(axis=0))
         while (label[label] != label).any():
             label = label[label]
     moved = nodes[label] != nodes
-    return pa.table(
-        {"graph": pa.repeat(edges["graph"][0], moved.sum()), "node": nodes[moved], "component": nodes[label][moved]}
-    )
+    graph, leaf = np.divmod(nodes[moved], len(names))
+    return pa.record_batch({"graph": graphs[graph], "src": names[leaf], "dst": names[nodes[label][moved] % len(names)]})

@@ -6,11 +6,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import materialize
 from millrace.functions.sampling import SEED, draw_order
 from millrace.operators.ordering import hot_groups, numbered, split_by_groups, top_per_group
 
 BROADCAST_ROWS = 200_000
 
+# A key is salted once per this many of its rows.
+ROWS_PER_SALT = 256
+
+# The most keys that are salted, and the most salts of a key. It bounds the broadcast list of hot keys; a key
+# that misses the list has at most one in this many of all rows.
+SALT_LIMIT = 100_000
+
 
 def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
     """Mark a table of at most `row_bound` narrow rows for broadcasting, if that is few enough."""
@@ -32,6 +40,36 @@ def join_lookup(
     return hot_rows.join(F.broadcast(hot_entries), list(key), how).unionByName(other_rows.join(lookup, list(key), how))
 
 
+def salt_keys(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str], sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Add `_salt` to both sides: it deals out a hot key's rows by `spread_by` and repeats its lookup entries.
+
+    `sizes` has the key and its `count` in `rows`; passing it saves the pass over `rows` that counts them.
+    """
+    sizes = rows.groupBy(*key).count() if sizes is None else sizes
+    hottest = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *key).limit(SALT_LIMIT)
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(SALT_LIMIT)).alias("_salts")
+    hot = F.broadcast(materialize(hottest.select(*key, salts)))
+    count = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, list(key), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), count))
+    repeated = lookup.join(hot, list(key), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.drop("_salts"), repeated.drop("_salts")
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left shuffle join in which no hot key of `rows` meets in one task; see `salt_keys`."""
+    dealt, repeated = salt_keys(rows, lookup, key, spread_by, sizes)
+    return dealt.join(repeated, [*key, "_salt"], how).drop("_salt")
+
+
 def with_overall(rows: DataFrame, source: DataFrame, **aggregates: Column) -> DataFrame:
     """Repeat aggregates over all of `source` on every row, through one scalar subquery instead of a join."""
     summary = source.agg(F.struct(*(value.alias(name) for name, value in aggregates.items()))).scalar()

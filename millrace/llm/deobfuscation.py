@@ -33,14 +33,13 @@ PADDING_COST = 0.5
 DOUBLE_COST = 10.0
 STRETCH_COST = 0.2
 
-# Readings this far behind the best of their word are given up.
-BEAM = 16.0
-
 # A longer run of characters without white space is decoded in pieces of this size.
 SPAN_CHARS = 128
 
+# Characters searched at once. Most have two or three states, but in a row of symbols one can have hundreds.
+_SEARCH_CHARS = 20_000
+
 _SPACED_LETTERS = 3
-_SEARCH_CHARS = 100_000
 _TRAIT_RANGES = (0x110000, 4, 2, 2, 2)
 _LONE_CHARACTER = r"^[\"'(]?[\pL\pN!$+@|][\"').,;:!?]*$"
 
@@ -156,12 +155,9 @@ def _viterbi(
         context, closing = _advance(context, np.where(sizes[span] == column + 1, BOUNDARY, -1), model)
         score = score[parent] + gain + closing - taken["cost"]
 
-        best = np.full(len(sizes), -np.inf)
-        np.maximum.at(best, span, score)
-        close = np.flatnonzero(score >= best[span] - BEAM)
-        state = span[close] * CONTEXTS + context[close]
-        order = np.lexsort((-score[close], state))
-        kept = close[order[np.diff(state[order], prepend=-1) != 0]]
+        state = span * CONTEXTS + context
+        order = np.lexsort((-score, state))
+        kept = order[np.diff(state[order], prepend=-1) != 0]
         span, context, score = span[kept], context[kept], score[kept]
         trail.append((firsts[span] + column, choice[kept], parent[kept]))
         finishers.append(np.flatnonzero(sizes[span] == column + 1))

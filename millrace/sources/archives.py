@@ -1,7 +1,6 @@
-"""Unpacking tar.gz bundles in memory, one bundle at a time, in parallel across bundles."""
+"""Unpacking tar.gz bundles as streams, a few members at a time, in parallel across bundles."""
 
 import gzip
-import io
 import tarfile
 import zlib
 from collections.abc import Iterator
@@ -10,21 +9,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+# Unpacked members are handed on as soon as they add up to this many bytes.
+BATCH_BYTES = 4 << 20
 
-def _members(bundle: bytes, suffix: str) -> dict[str | None, bytes | None]:
-    """Map member names to contents; the last of equal names wins, as when extracting to disk."""
+
+def member_batches(bundle: pa.Buffer | bytes, suffix: str) -> Iterator[dict[str | None, bytes | None]]:
+    """Yield member names with their contents; the last of equal names wins, as when extracting to disk.
+
+    A first pass keeps only names. It proves the bundle sound before any member is handed on.
+    """
     try:
-        with gzip.open(io.BytesIO(bundle)) as stream, tarfile.open(fileobj=stream, mode="r|") as archive:
-            members = {
-                member.name.encode(errors="replace").decode(): archive.extractfile(member).read()
-                for member in archive
-                if member.isfile() and member.name.endswith(suffix)
-            }
+        with gzip.open(pa.BufferReader(bundle)) as stream, tarfile.open(fileobj=stream, mode="r|") as archive:
+            wanted = (member for member in archive if member.isfile() and member.name.endswith(suffix))
+            offsets = {member.name.encode(errors="replace").decode(): member.offset for member in wanted}
             # The checksum at the very end is what reveals a bundle that was cut off.
-            stream.read()
+            while stream.read(BATCH_BYTES):
+                continue
     except (OSError, EOFError, tarfile.TarError, zlib.error):
-        return {None: None}
-    return members
+        yield {None: None}
+        return
+
+    names, members, size = {offset: name for name, offset in offsets.items()}, {}, 0
+    with gzip.open(pa.BufferReader(bundle)) as stream, tarfile.open(fileobj=stream, mode="r|") as archive:
+        for member in archive:
+            if member.offset in names:
+                members[names.pop(member.offset)] = archive.extractfile(member).read()
+                size += member.size
+                if size >= BATCH_BYTES or not names:
+                    yield members
+                    members, size = {}, 0
 
 
 def unpack_bundles(bundles: DataFrame, suffix: str) -> DataFrame:
@@ -39,7 +52,7 @@ def unpack_bundles(bundles: DataFrame, suffix: str) -> DataFrame:
         for batch in batches:
             described = batch.drop_columns("file_bytes")
             for position, bundle in enumerate(batch["file_bytes"]):
-                if members := _members(bundle.as_py(), suffix):
+                for members in member_batches(bundle.as_buffer(), suffix):
                     yield (
                         described.take([position] * len(members))
                         .append_column("member_name", pa.array(members.keys(), pa.string()))

@@ -96,6 +96,12 @@ def overwrite_partitions(rows: DataFrame, table: str) -> DataFrame:
     return rows.sparkSession.table(table)
 
 
+def append_rows(rows: DataFrame, table: str) -> DataFrame:
+    """Add rows to a table in new files, leaving its earlier files untouched, and return the table."""
+    rows.select(*rows.sparkSession.table(table).columns).write.insertInto(table)
+    return rows.sparkSession.table(table)
+
+
 def namespace_for(subject: str, folder: str) -> str:
     """A database name that belongs to one folder, so that warehouses in different folders never mix."""
     return f"{subject}_{short_digest(folder)}"

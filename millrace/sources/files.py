@@ -1,16 +1,10 @@
 """Whole files as rows of `file_path`, `saved_at` and `file_bytes`."""
 
 import logging
-import re
-import uuid
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.folders import Folder
 from millrace.sources.tables import save_table
 
 FILE_SCHEMA = "file_path string, saved_at timestamp_ntz, file_bytes binary"
@@ -40,25 +34,3 @@ def report_unreadable(files: DataFrame, path: str) -> None:
     skipped = save_table(files, path).count()
     if skipped:
         logger.warning("Skipped %d unreadable files; they are listed in %s", skipped, path)
-
-
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's `file_bytes` to its `file_path` under `folder`, from the executors.
-
-    A file gets its name only when it is complete, so a lost or repeated task leaves no partial file in view.
-    """
-    uri = Folder(files.sparkSession, folder).uri()
-    file_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    file_system.create_dir(root)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True):
-                unfinished = f"{root}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(unfinished, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(unfinished, f"{root}/{name}")
-            yield batch.select(["file_path"])
-
-    written = files.select("file_path", "file_bytes").mapInArrow(write, "file_path string")
-    written.write.format("noop").mode("append").save()

@@ -27,7 +27,6 @@ class Folder:
         if not self.exists():
             self._file_system.mkdirs(self._path)
 
-    def finished_subfolders(self) -> list[str]:
-        """The names of the subfolders that Spark has marked as completely written."""
-        markers = self._file_system.globStatus(self._path.suffix("/*/_SUCCESS"))
-        return [marker.getPath().getParent().getName() for marker in markers or []]
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths below the folder that match a glob pattern."""
+        return [found.getPath().toString() for found in self._file_system.globStatus(self._path.suffix(f"/{pattern}"))]

@@ -1,62 +1,30 @@
 """Image files as rows of `height`, `width` and grey `pixels` (0 to 255, row by row)."""
 
-import struct
-import zlib
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName, as_column
-from millrace.sources.files import write_files
-
 # The ITU-R BT.601 shares of blue, green and red in perceived brightness.
 LUMA = (0.114, 0.587, 0.299)
-PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 
 def _grey(data: bytes, channels: int) -> np.ndarray:
-    samples = np.frombuffer(data, np.uint8).reshape(-1, channels)
-    return (samples[:, 0] if channels == 1 else np.rint(samples[:, :3] @ LUMA)).astype(np.int32)
-
-
-def _png(height: int, width: int, pixels: np.ndarray) -> bytes:
-    unfiltered_lines = np.pad(pixels.astype(np.uint8).reshape(height, width), ((0, 0), (1, 0)))
-    chunks = (
-        b"IHDR" + struct.pack(">2I5B", width, height, 8, 0, 0, 0, 0),
-        b"IDAT" + zlib.compress(unfiltered_lines.tobytes()),
-        b"IEND",
-    )
-    framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
-    return PNG_SIGNATURE + b"".join(framed)
+    samples = np.frombuffer(data, np.uint8).reshape(-1, max(channels, 1))
+    return (samples[:, 0] if channels <= 1 else np.rint(samples[:, :3] @ LUMA)).astype(np.int32)
 
 
 def read_images(spark: SparkSession, folder: str) -> DataFrame:
-    """Read PNG, JPEG, BMP or GIF files as grey images with their `file_name`; broken files are left out."""
+    """Read PNG, JPEG, BMP or GIF files as grey images with their `file_name`; a broken file has no pixels."""
 
     @F.pandas_udf("array<int>")
     def grey_pixels(data: pd.Series, channels: pd.Series) -> pd.Series:
         return pd.Series(map(_grey, data, channels))
 
-    images = spark.read.format("image").option("dropInvalid", True).load(folder)
+    images = spark.read.format("image").load(folder)
     return images.select(
         F.substring_index("image.origin", "/", -1).alias("file_name"),
         "image.height",
         "image.width",
         grey_pixels("image.data", "image.nChannels").alias("pixels"),
     )
-
-
-def write_images(images: DataFrame, name: ColumnOrName, folder: str) -> None:
-    """Write each grey image to `folder` as `<name>.png`."""
-
-    @F.pandas_udf("binary")
-    def png_bytes(height: pd.Series, width: pd.Series, pixels: pd.Series) -> pd.Series:
-        return pd.Series(map(_png, height, width, pixels))
-
-    files = images.select(
-        F.concat(as_column(name).cast("string"), F.lit(".png")).alias("file_path"),
-        png_bytes("height", "width", "pixels").alias("file_bytes"),
-    )
-    write_files(files, folder)

@@ -9,9 +9,14 @@ _STRICT = {"allowSingleQuotes": "false"}
 
 
 def _parse(content: ColumnOrName, schema: str) -> Column:
-    # Spark stops reading after the first value. Inside brackets, whatever follows that value is an error.
-    text = F.concat(F.lit("["), F.try_validate_utf8(as_column(content).cast("string")), F.lit("]"))
-    return F.get(F.from_json(text, f"array<{schema}>", _STRICT), 0)
+    """Parse a text that is exactly one JSON value, or give null.
+
+    Spark ignores whatever follows the first value. No such remainder fits both into an array and into an object.
+    """
+    text = F.try_validate_utf8(as_column(content).cast("string"))
+    fits_object = F.json_object_keys(F.concat(F.lit('{"":'), text, F.lit("}"))).isNotNull()
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", _STRICT)
+    return F.when(fits_object, F.get(in_array, 0))
 
 
 def object_array(content: ColumnOrName, record_schema: str) -> Column:
@@ -25,19 +30,18 @@ def keyed_records(files: DataFrame, content: str, key: str, value_type: str = "s
     With the default type a record is its JSON text, so that one odd record cannot spoil its whole file.
     The last of repeated ids wins. A file that does not parse gives a single row with a null `key`.
     """
-    # Passing the parsed object through a generator keeps the optimiser from parsing it once per use.
-    parsed = files.withColumn("_object", F.explode(F.array(_parse(content, f"map<string, {value_type}>"))))
-    ids, entries = F.map_keys("_object"), F.map_entries("_object")
-    last_entries = F.filter(
-        entries, lambda entry, at: ~F.array_contains(F.slice(ids, at + 2, F.size(ids)), entry["key"])
-    )
-    unreadable = F.array(F.lit(None).cast(f"struct<key: string, value: {value_type}>"))
-    chosen = (
-        F.when(F.col("_object").isNull(), unreadable)
-        .when(F.size(F.array_distinct(ids)) < F.size(ids), last_entries)
-        .otherwise(entries)
-    )
-    return parsed.select(*files.drop(content).columns, F.inline(chosen).alias(key, "record"))
+
+    def placed(entry: Column, place: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), place.alias("place"), entry["value"].alias("value"))
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~entry["key"].eqNullSafe(F.get("_entries", place + 1)["key"])
+
+    by_id = F.sort_array(F.transform(F.map_entries(_parse(content, f"map<string, {value_type}>")), placed))
+    # Passing the entries through a generator keeps the optimiser from parsing the file once per use.
+    parsed = files.withColumn("_entries", F.explode(F.array(by_id)))
+    chosen = F.coalesce(F.filter("_entries", is_last), F.array(F.lit(None)))
+    return parsed.select(*files.drop(content).columns, F.inline(chosen).alias(key, "_place", "record")).drop("_place")
 
 
 def write_json(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:

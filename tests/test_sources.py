@@ -2,13 +2,13 @@
 
 import random
 import struct
+import time
 from datetime import date
 
 from millrace.execution import local_table
-from millrace.sources.archives import unpack_bundles
+from millrace.sources.archives import BATCH_BYTES, member_batches, unpack_bundles
 from millrace.sources.catalog import create_database, create_table, overwrite_table
 from millrace.sources.delimited import read_csv, write_csv
-from millrace.sources.files import read_files, write_files
 from millrace.sources.images import read_images
 from millrace.sources.json_files import keyed_records
 from tests.support import assert_same_rows, bundle
@@ -46,20 +46,33 @@ def test_a_bundle_cut_at_any_byte_gives_no_member(spark):
     )
 
 
-def test_files_are_written_whole_and_replaced_by_name(spark, tmp_path):
-    folder = tmp_path / "my files"
-    for content in (b"old", b"\x00new"):
-        write_files(local_table(spark, [("a.gz", content)], "file_path string, file_bytes binary"), str(folder))
-    assert [path.name for path in folder.iterdir()] == ["a.gz"]
-    assert_same_rows(read_files(spark, str(folder)).select("file_bytes"), [(b"\x00new",)])
+def test_json_with_anything_after_its_value_gives_no_record(spark):
+    tails = [',{"2": 30}', '] junk {"4', "]", "}", ", null", ',"a": 1', " {}", "x"]
+    texts = [*('{"1": 20}' + tail for tail in tails), ' {"1": 20}\n', "{}"]
+    records = keyed_records(local_table(spark, enumerate(texts), "number int, content string"), "content", "id")
+    assert_same_rows(records, [*((number, None, None) for number in range(len(tails))), (len(tails), "1", "20")])
 
 
-def test_colour_images_become_grey_and_broken_ones_are_left_out(spark, tmp_path):
+def test_a_repeated_id_in_a_huge_file_takes_no_quadratic_time(spark):
+    text = "{" + "".join(f'"{number}": 1, ' for number in range(200_000)) + '"7": 2}'
+    began = time.monotonic()
+    records = keyed_records(local_table(spark, [(text,)], "content string"), "content", "id", "int")
+    assert records.selectExpr("count(*)", "sum(record)").first() == (200_000, 200_001)
+    assert time.monotonic() - began < 120
+
+
+def test_a_bundle_is_unpacked_a_few_members_at_a_time():
+    packed = bundle({f"{number}.json": bytes(BATCH_BYTES // 2) for number in range(9)})
+    assert [len(members) for members in member_batches(packed, ".json")] == [2, 2, 2, 2, 1]
+
+
+def test_colour_images_become_grey_and_broken_ones_have_no_pixels(spark, tmp_path):
     blue_green_red_white = bytes([255, 0, 0, 0, 255, 0, 0, 0, 255, 255, 255, 255])
     header = b"BM" + struct.pack("<IIIIiiHH24x", 66, 0, 54, 40, 4, 1, 1, 24)
     (tmp_path / "colours.bmp").write_bytes(header + blue_green_red_white)
     (tmp_path / "broken.png").write_bytes(b"not an image")
-    assert_same_rows(read_images(spark, str(tmp_path)), [("colours.bmp", 1, 4, [29, 150, 76, 255])])
+    expected = [("colours.bmp", 1, 4, [29, 150, 76, 255]), ("broken.png", -1, -1, [])]
+    assert_same_rows(read_images(spark, str(tmp_path)), expected)
 
 
 def test_catalog_names_and_texts_are_quoted(spark, tmp_path):

@@ -1,23 +1,37 @@
-"""Gradient-boosted regression trees on a small table of cells, one task per fit.
+"""Gradient-boosted regression trees for many settings and splits, fitted in shared passes.
 
-Boosting is sequential, and MLlib starts a job for each level of each tree: tens of thousands for a search. Once
-Spark has aggregated the rows to few cells, it is far cheaper to spread the fits than the cells.
+MLlib starts a job for each level of each tree of each fit, which makes tens of thousands for a search. Here one
+pass over the partitioned rows adds up the histograms of the current level of all fits, so a search takes as many
+passes as its longest fit. The method is the same at every size: start from the mean, and let each tree remove a
+share of the remaining squared error.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import materialize
-from millrace.functions.sampling import SEED
+from millrace.execution import task_count
+from millrace.operators.matrices import to_matrix
+from millrace.operators.passes import FAN_IN
+from millrace.workspace import shared_folder
 
 BINS = 64
 
+# A pass replays the steps since the rows were last saved, and they are saved after this many.
+_STEPS_PER_SAVE = 16
+_KEPT = StorageLevel.MEMORY_AND_DISK
+
+# Gains that differ by less than this share tie, and the earlier feature and bin win.
+_TIE_MARGIN = 1e-9
+
 
 class Boosting(NamedTuple):
     """The settings of gradient-boosted trees; a leaf stands for at least `leaf_rows` rows."""
@@ -27,91 +41,174 @@ class Boosting(NamedTuple):
     learning_rate: float
     leaf_rows: int = 10
 
-    def as_estimator(self, training_rows: int) -> GBTRegressor:
-        """The same settings for MLlib, which takes over where the cells are too many for a task."""
-        return GBTRegressor(
-            weightCol="weight",
-            maxDepth=self.max_depth,
-            maxIter=self.trees,
-            # MLlib fits its trees to twice the residual.
-            stepSize=self.learning_rate / 2,
-            minWeightFractionPerNode=min(self.leaf_rows / training_rows, 0.49),
-            maxBins=BINS,
-            seed=SEED,
-        )
-
-
-def boost_in_tasks(
-    cells: DataFrame, splits: Sequence[int], features: Sequence[str], models: Mapping[str, Boosting]
-) -> DataFrame:
-    """Fit each model on each split's training cells; return the held-out cells with `model` and `prediction`."""
-    fits = (
-        cells.where(F.col("split").isin(splits))
-        .select("*", F.posexplode(F.lit(list(models))).alias("fit", "model"))
-        .withColumn("fit", F.col("fit") + F.col("split") * len(models))
-    )
-
-    def boost(group: pa.Table) -> pa.Table:
-        # A fixed order makes the sums, and with them the choice between equal splits, repeatable.
-        group = group.sort_by([(name, "ascending") for name in (*features, "held_out", "label")])
-        held_out = group["held_out"].to_numpy()
-        weight, label = (np.where(held_out, 0.0, group[name].to_numpy()) for name in ("weight", "label"))
-        bins = np.array([_bin_numbers(group[name].to_numpy(), ~held_out) for name in features])
-        prediction = _BinnedCells(bins, weight).boost(label, models[group["model"][0].as_py()])
-        return group.append_column("prediction", pa.array(prediction)).filter(held_out)
-
-    schema = fits.withColumn("prediction", F.lit(0.0)).schema.toNullable()
-    placed = fits.repartitionById((max(splits) + 1) * len(models), "fit")
-    return materialize(placed.groupBy("fit").applyInArrow(boost, schema).drop("fit"))
-
-
-def _bin_numbers(values: np.ndarray, is_training: np.ndarray) -> np.ndarray:
-    known = np.unique(values[is_training])
-    borders = (known[:-1] + known[1:]) / 2
-    return np.searchsorted(borders[:: len(borders) // BINS + 1], values)
-
-
-class _BinnedCells:
-    """Cells whose bins are numbered on from one feature to the next, so that one histogram covers all features.
-
-    Held-out cells have weight 0: they follow the splits without having a say in them.
+
+class _Step(NamedTuple):
+    """One level of all current trees: each node's test, and per side the next node and what the prediction gains."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    following: np.ndarray
+    value: np.ndarray
+
+
+@dataclass(frozen=True)
+class BoostedModels:
+    """The fitted trees. Fit number `split * len(settings) + n` is that of setting n on that split."""
+
+    fits: int
+    steps: Sequence[_Step]
+
+    def predict(self, fit: Column, features: Sequence[str]) -> Column:
+        """The prediction of the given fit for each row."""
+
+        @F.arrow_udf("double")
+        def replay(values: pa.Array) -> pa.Array:
+            matrix = to_matrix(values)
+            return pa.array(_replay(self.steps, matrix[:, 0], matrix[:, 1:])[1])
+
+        return replay(F.array(self.fits + fit, *features).cast("array<double>"))
+
+
+def fit_boosting(
+    training: DataFrame, features: Sequence[str], settings: Sequence[Boosting], bins: int = BINS
+) -> BoostedModels:
+    """Fit every setting on every `split` of a non-empty table with `weight` and `label`.
+
+    A feature is split at up to `bins` of its distinct values, evenly spaced in their order.
+    """
+    shared_folder(training.sparkSession)
+    growth = _Growth(_borders(training, features, bins), settings)
+    root = growth.fits + F.col("split") * len(settings) + F.col("setting")
+    copies = training.withColumn("setting", F.explode(F.lit(list(range(len(settings))))))
+    tasks = task_count(training.sparkSession, training.count() * len(settings), 20_000)
+    values = F.array(root, "weight", "label", *features).cast("array<double>").alias("values")
+    binned = copies.select(values).repartition(tasks).mapInArrow(growth.binner(), "block binary")
+    # The blocks are an RDD since there are a thousand short passes, and planning a query would take most of each.
+    width, levels = 3 + 2 * len(features), math.ceil(math.log(tasks, FAN_IN))
+    blocks, steps = binned.rdd.map(lambda row: np.frombuffer(row.block).reshape(-1, width)).persist(_KEPT), []
+    while len(growth.open_fit):
+        pending = steps[len(steps) - len(steps) % _STEPS_PER_SAVE :]
+        measure = partial(_histograms, pending, growth.fits, len(growth.open_fit), len(growth.feature_of_bin))
+        steps.append(growth.decide(blocks.map(measure).treeReduce(np.add, levels)))
+        if len(steps) % _STEPS_PER_SAVE == 0:
+            blocks = _saved(blocks, partial(_advance, steps[-_STEPS_PER_SAVE:], growth.finished))
+    blocks.unpersist()
+    return BoostedModels(growth.fits, steps)
+
+
+def _saved(blocks: RDD, update: Callable[[np.ndarray], np.ndarray]) -> RDD:
+    updated = blocks.map(update).persist(_KEPT)
+    updated.checkpoint()
+    updated.count()
+    blocks.unpersist()
+    return updated
+
+
+def _borders(training: DataFrame, features: Sequence[str], bins: int) -> np.ndarray:
+    """The greatest value of each bin by split and feature, padded with infinity."""
+    values = training.select("split", F.posexplode(F.array(*features).cast("array<double>"))).distinct()
+    found = values.groupBy("split", "pos").agg(F.percentile_approx("col", [(n + 0.5) / bins for n in range(bins)]))
+    listed = [(split, feature, np.unique(own)[: bins - 1]) for split, feature, own in found.collect()]
+    borders = np.full((max(split for split, *_ in listed) + 1, len(features), bins), np.inf)
+    for split, feature, own in listed:
+        borders[split, feature, : len(own)] = own
+    return borders
+
+
+def _replay(steps: Sequence[_Step], node: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move rows through the steps; return the nodes that they reach and what their predictions gain."""
+    node, gained, rows = node.astype(np.int64), np.zeros(len(node)), np.arange(len(node))
+    for feature, threshold, following, value in steps:
+        way = 2 * node + (values[rows, feature[node]] > threshold[node])
+        node, gained = following.take(way), gained + value.take(way)
+    return node, gained
+
+
+def _advance(steps: Sequence[_Step], finished: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Apply steps to rows of node, weight, residual, feature values and bins, and drop those of finished fits."""
+    node, gained = _replay(steps, matrix[:, 0], matrix[:, 3:])
+    return np.column_stack([node, matrix[:, 1], matrix[:, 2] - gained, matrix[:, 3:]])[~np.isin(node, finished)]
+
+
+def _histograms(pending: Sequence[_Step], first_open: int, nodes: int, bins: int, matrix: np.ndarray) -> np.ndarray:
+    """The weight and the weighted residual in each bin of each open node."""
+    node, gained = _replay(pending, matrix[:, 0], matrix[:, 3:])
+    is_open, features = node >= first_open, (matrix.shape[1] - 3) // 2
+    slots = (matrix[is_open, -features:].astype(np.int64) + (node[is_open, None] - first_open) * bins).ravel()
+    amounts = matrix[:, 1], matrix[:, 1] * (matrix[:, 2] - gained)
+    return np.array([np.bincount(slots, np.repeat(own[is_open], features), nodes * bins) for own in amounts])
+
+
+class _Growth:
+    """Where each fit stands. Node f holds the rows of fit f that wait for its next tree; the open nodes follow.
+
+    Bins are numbered on from one feature to the next, so that one histogram covers all features. Every fit begins
+    with a tree that is a single leaf at full rate, which is the mean.
     """
 
-    def __init__(self, bins: np.ndarray, weight: np.ndarray) -> None:
-        bin_counts = bins.max(axis=1) + 1
-        self.bins = bins + (bin_counts.cumsum() - bin_counts)[:, None]
-        self.feature_of_bin = np.repeat(np.arange(len(bins)), bin_counts)
-        self.weight = weight
-
-    def boost(self, label: np.ndarray, setting: Boosting) -> np.ndarray:
-        """Start from the mean, and let each tree remove a share of the remaining error."""
-        prediction = np.full(len(label), np.average(label, weights=self.weight))
-        for _ in range(setting.trees):
-            residual = self.weight * (label - prediction)
-            node = np.zeros(len(label), np.int64)
-            for _ in range(setting.max_depth):
-                node = self._split_level(node, residual, setting.leaf_rows)
-            leaf_values = np.bincount(node, residual) / np.bincount(node, self.weight)
-            prediction += setting.learning_rate * leaf_values[node]
-        return prediction
-
-    def _split_level(self, node: np.ndarray, residual: np.ndarray, leaf_rows: int) -> np.ndarray:
-        """Split every node after the bin that lowers its squared error most, and return each cell's new node."""
-        slots = (node * len(self.feature_of_bin) + self.bins).ravel()
-        left_rows, right_rows = self._both_sides(node, slots, self.weight)
-        left, right = self._both_sides(node, slots, residual)
-        gain = left**2 / (left_rows + 1e-9) + right**2 / (right_rows + 1e-9)
-        gain[np.minimum(left_rows, right_rows) < leaf_rows] = -1
-
-        does_split, last_left_bin = gain.max(axis=1) >= 0, gain.argmax(axis=1)[node]
-        own_bin = self.bins[self.feature_of_bin[last_left_bin], np.arange(len(node))]
-        first_child = np.arange(len(gain)) + does_split.cumsum() - does_split
-        return first_child[node] + (does_split[node] & (own_bin > last_left_bin))
-
-    def _both_sides(self, node: np.ndarray, slots: np.ndarray, amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sum an amount, by node and bin, over the cells up to that bin and over those beyond it."""
-        total = np.bincount(node, amount)[:, None]
-        histogram = np.bincount(slots, np.tile(amount, len(self.bins)), total.size * len(self.feature_of_bin))
+    def __init__(self, borders: np.ndarray, settings: Sequence[Boosting]) -> None:
+        self._max_depth, self._trees, self._rate, self._leaf_rows = np.tile(np.array(settings).T, len(borders))
+        self._borders = np.repeat(borders, len(settings), axis=0)
+        self.fits = len(self._borders)
+        used = np.arange(borders.shape[2]) <= np.isfinite(borders).sum(axis=2).max(axis=0)[:, None]
+        self.feature_of_bin, self._place_of_bin = np.nonzero(used)
+        self.open_fit = np.arange(self.fits)
+        self._grown, self._depth = np.full(self.fits, -1), np.zeros(self.fits, np.int64)
+
+    @property
+    def finished(self) -> np.ndarray:
+        """The fits that have all their trees."""
+        return np.flatnonzero(self._grown >= self._trees)
+
+    def binner(self) -> partial:
+        """A function that appends their bins to rows that are still at their first root."""
+        first_bins = np.flatnonzero(self._place_of_bin == 0)
+        return partial(_append_bins, self._borders, first_bins)
+
+    def decide(self, histograms: np.ndarray) -> _Step:
+        """Split each open node where that lowers its squared error most, and start new trees where one is done."""
+        fit = self.open_fit
+        best, does_split, weights, sums = self._best_splits(histograms.reshape(2, len(fit), -1))
+        may_deepen = does_split & (self._depth[fit] + 1 < self._max_depth[fit])
+        stays_open = may_deepen[:, None] & (weights >= 2 * self._leaf_rows[fit, None])
+        rate = np.where(self._grown < 0, 1.0, self._rate)[fit, None]
+        value = np.where(stays_open, 0.0, rate * sums / np.where(weights > 0, weights, 1))
+
+        children = fit[np.nonzero(stays_open)[0]]
+        tree_ends = np.setdiff1d(fit, children)
+        self._depth += 1
+        self._depth[tree_ends] = 0
+        self._grown[tree_ends] += 1
+        roots = np.setdiff1d(tree_ends, self.finished)
+        onward = np.arange(self.fits)
+        onward[roots] = self.fits + np.arange(len(roots))
+        following = np.repeat(np.concatenate([onward, onward[fit]])[:, None], 2, axis=1)
+        following[self.fits :][stays_open] = self.fits + len(roots) + np.arange(len(children))
+        self.open_fit = np.concatenate([roots, children])
+
+        feature = self.feature_of_bin[best]
+        threshold, waiting = self._borders[fit, feature, self._place_of_bin[best]], (self.fits, 0)
+        return _Step(np.pad(feature, waiting), np.pad(threshold, waiting), following, np.pad(value, [waiting, (0, 0)]))
+
+    def _best_splits(self, histograms: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each node's best last bin on the left, whether to split there, and the weights and sums on both sides."""
+        total = histograms[:, :, self.feature_of_bin == 0].sum(axis=2, keepdims=True)
         # The running sum has passed the node's whole total once for each earlier feature.
-        left = histogram.reshape(total.size, -1).cumsum(axis=1) - self.feature_of_bin * total
-        return left, total - left
+        left = histograms.cumsum(axis=2) - self.feature_of_bin * total
+        right, fit = total - left, self.open_fit
+        allowed = (np.minimum(left[0], right[0]) >= self._leaf_rows[fit, None]) & (self._grown[fit, None] >= 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = np.where(allowed, left[0] * right[0] * (left[1] / left[0] - right[1] / right[0]) ** 2, 0.0)
+        most, nodes = gain.max(axis=1, keepdims=True), np.arange(len(fit))
+        best = np.argmax(gain >= most * (1 - _TIE_MARGIN), axis=1)
+        sides = np.stack([left[:, nodes, best], right[:, nodes, best]], axis=2)
+        return best, most[:, 0] > 0, *np.where(most > 0, sides, total)
+
+
+def _append_bins(
+    borders: np.ndarray, first_bins: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for matrix in (to_matrix(batch[0]) for batch in batches):
+        fit = matrix[:, 0].astype(np.int64) - len(borders)
+        bins = [first + (borders[fit, n] < matrix[:, 3 + n, None]).sum(axis=1) for n, first in enumerate(first_bins)]
+        yield pa.record_batch({"block": [np.column_stack([matrix, *bins]).tobytes()]})

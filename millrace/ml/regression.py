@@ -1,28 +1,28 @@
 """Regression on cells: rows that share all feature values, aggregated to their count and mean label.
 
 Under squared error a cell with its `weight` and mean `label` teaches a model what its rows would, so the raw
-table is read once however many models are fitted. Only a forest's bootstrap differs: it draws whole cells.
+table is read once however many models are fitted. A forest is the exception: its bootstrap draws single rows, so it
+is fitted on the rows themselves.
 
 A table of cells also has `held_out` and an integer `split`, so that the folds of a cross-validation or the dates
 of a backtest can be stacked and fitted together.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 
 from pyspark.ml import Estimator
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.execution import cached, concurrently, materialize, task_count
 from millrace.functions.sampling import SEED
-from millrace.ml.boosting import Boosting, boost_in_tasks
+from millrace.ml.boosting import BINS, Boosting, fit_boosting
 from millrace.ml.features import feature_vector
 from millrace.operators.joins import union_all
 
-# A split of at most this many cells is boosted within one task; larger ones go to MLlib.
-CELLS_PER_TASK = 100_000
+FOREST_BINS = 32
 
 Regressor = Estimator | Boosting
 
@@ -38,52 +38,70 @@ def least_squares(strength: float = 0.0, l1_share: float = 0.0) -> LinearRegress
     return LinearRegression(weightCol="weight", regParam=strength or 1e-10, elasticNetParam=l1_share)
 
 
-def random_forest(trees: int, max_depth: int, features_per_split: str = "all") -> RandomForestRegressor:
-    """A forest on cells; with all features at every split it is plain bagging."""
+def random_forest(
+    trees: int, max_depth: int, bins: int = FOREST_BINS, features_per_split: str = "all"
+) -> RandomForestRegressor:
+    """A forest on rows; with all features at every split it is plain bagging."""
     return RandomForestRegressor(
-        weightCol="weight",
         numTrees=trees,
         maxDepth=max_depth,
+        maxBins=bins,
         featureSubsetStrategy=features_per_split,
         minInstancesPerNode=3,
         seed=SEED,
     )
 
 
-def held_out_predictions(cells: DataFrame, features: Sequence[str], models: Mapping[str, Regressor]) -> DataFrame:
-    """Fit every model on every split's training cells; return the held-out cells with `model` and `prediction`.
+def with_predictions(
+    scored: DataFrame, training: DataFrame, features: Sequence[str], model: Regressor, bins: int = BINS
+) -> DataFrame:
+    """Fit one model on `training` and add its `prediction` to `scored`; with nothing to learn from, that is 0.
 
-    A split without training cells gives no rows. `cells` is read many times and should be materialised.
+    `bins` applies to boosting. `training` is read more than once.
     """
-    sizes = [F.expr("count(*) AS cells"), F.expr("sum(weight) FILTER (WHERE NOT held_out) AS training_rows")]
-    splits = cells.groupBy("split").agg(*sizes).where("training_rows > 0").collect()
-    if not splits:
-        return cells.limit(0).withColumns({"model": F.lit(""), "prediction": F.lit(0.0)})
-
-    few_cells = all(split.cells <= CELLS_PER_TASK for split in splits)
-    in_tasks = {name: model for name, model in models.items() if few_cells and isinstance(model, Boosting)}
-    by_mllib = {name: model for name, model in models.items() if name not in in_tasks}
-    predictions = _predict_with_mllib(cells, splits, features, by_mllib)
-    if in_tasks:
-        predictions.append(boost_in_tasks(cells, [split.split for split in splits], features, in_tasks))
-    return union_all(predictions)
-
+    size = training.count()
+    if not size:
+        return scored.withColumn("prediction", F.lit(0.0))
+    if isinstance(model, Boosting):
+        boosted = fit_boosting(training.withColumn("split", F.lit(0)), features, [model], bins)
+        return scored.withColumn("prediction", boosted.predict(F.lit(0), features))
+    vectors = training.select(feature_vector(features), "label", "weight")
+    with cached(vectors.repartition(task_count(training.sparkSession, size, 2500))) as kept:
+        # Fits run side by side, and an estimator is not safe to share between threads.
+        fitted = model.copy().fit(kept)
+    return fitted.transform(scored.select("*", feature_vector(features))).select(*scored.columns, "prediction")
 
-def _predict_with_mllib(
-    cells: DataFrame, splits: Sequence[Row], features: Sequence[str], models: Mapping[str, Regressor]
-) -> list[DataFrame]:
-    spark, vectors = cells.sparkSession, cells.select("*", feature_vector(features))
-    training = vectors.where("NOT held_out").select("split", "features", "label", "weight")
-    training = training.repartition(task_count(spark, max(split.cells for split in splits), 2500))
 
-    def predict(fit: tuple[str, Row]) -> DataFrame:
-        name, (split, _, training_rows) = fit
-        model = models[name]
-        # Fits run side by side, and an estimator is not safe to share between threads.
-        estimator = model.as_estimator(training_rows) if isinstance(model, Boosting) else model.copy()
-        fitted = estimator.fit(training.where(f"split = {split}"))
-        scored = fitted.transform(vectors.where(f"held_out AND split = {split}"))
-        return materialize(scored.select(*cells.columns, F.lit(name).alias("model"), "prediction"))
+def held_out_predictions(
+    cells: DataFrame,
+    features: Sequence[str],
+    models: Mapping[str, Regressor],
+    training_rows: Callable[[int], DataFrame] | None = None,
+    bins: int = BINS,
+) -> DataFrame:
+    """Fit every model on every split's training cells; return the held-out cells with `model` and `prediction`.
 
-    with cached(training):
-        return concurrently(spark, predict, product(models, splits))
+    Forests need `training_rows`, which gives a split's training rows, each of weight 1. A split without training
+    cells gives no rows. `cells` is read many times and should be materialised.
+    """
+    training = cells.where("NOT held_out AND weight > 0")
+    splits = sorted(row.split for row in training.select("split").distinct().collect())
+    tested = cells.where(F.col("held_out") & F.col("split").isin(splits))
+    if not splits:
+        return tested.withColumns({"model": F.lit(""), "prediction": F.lit(0.0)})
+
+    def predict(fit: tuple[str, int]) -> DataFrame:
+        name, split = fit
+        is_forest, is_own = isinstance(models[name], RandomForestRegressor), F.col("split") == split
+        source = training_rows(split) if is_forest else training.where(is_own)
+        named = tested.where(is_own).withColumn("model", F.lit(name))
+        return materialize(with_predictions(named, source, features, models[name]))
+
+    boosted = {name: model for name, model in models.items() if isinstance(model, Boosting)}
+    predictions = concurrently(cells.sparkSession, predict, product(sorted(models.keys() - boosted), splits))
+    if boosted:
+        fitted = fit_boosting(training, features, list(boosted.values()), bins)
+        repeated = tested.select("*", F.posexplode(F.lit(list(boosted))).alias("setting", "model"))
+        prediction = fitted.predict(F.col("split") * len(boosted) + F.col("setting"), features)
+        predictions.append(materialize(repeated.withColumn("prediction", prediction).drop("setting")))
+    return union_all(predictions)

@@ -1,6 +1,4 @@
-"""Price models. All their features are categories, so listings are aggregated to cells before any fitting."""
-
-from collections.abc import Sequence
+"""Price models. All their features are categories, so all but the forests are fitted on aggregated cells."""
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PolynomialExpansion
@@ -11,12 +9,20 @@ from pyspark.sql import functions as F
 from millrace.execution import local_table, materialize
 from millrace.functions.columns import flag
 from millrace.functions.sampling import SEED, fold_number, is_drawn
-from millrace.ml.boosting import Boosting
+from millrace.ml.boosting import BINS, Boosting
 from millrace.ml.features import with_target_codes
 from millrace.ml.metrics import not_negative, pooled_mse, rmsle
-from millrace.ml.regression import Regressor, cell_measures, held_out_predictions, least_squares, random_forest
+from millrace.ml.regression import (
+    FOREST_BINS,
+    Regressor,
+    cell_measures,
+    held_out_predictions,
+    least_squares,
+    random_forest,
+    with_predictions,
+)
 from millrace.ml.tuning import FOLDS, draw_settings, grid
-from millrace.operators.joins import with_overall
+from millrace.operators.joins import join_lookup, with_overall
 from millrace.operators.ordering import top_per_group
 from millrace.plans.listings.prices import CATEGORIES, LEVELS, TOP_BRANDS, is_priced, with_brand_ranks, with_categories
 from millrace.sources.delimited import write_csv
@@ -36,32 +42,50 @@ BOOSTING_GRID = {
 
 
 def listing_price_forest(
-    spark: SparkSession, data_dir: str, output: str | None = None, trees: int = 100, max_depth: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    trees: int = 100,
+    max_depth: int = 7,
+    bins: int = FOREST_BINS,
 ) -> DataFrame:
-    """Train a forest on log prices, score it on held-out listings, and export prices for the unpriced ones."""
+    """Train a forest on log prices, score it on held-out listings, and export prices for the unpriced ones.
+
+    Its `trees` have up to `max_depth` levels and split a feature at the borders of `bins` bins. With no listing to
+    learn from, every suggested price is 0.
+    """
     output = output or job_folder(spark, "listing_price_forest", data_dir)
     held_out = is_priced() & is_drawn("listing_id", share=HELD_OUT_SHARE)
     listings = _listings(spark, data_dir).withColumn("held_out", held_out)
     is_training = is_priced() & ~F.col("held_out")
     ranked = with_brand_ranks(listings, listings.where(is_training))
-    predicted = _with_predictions(ranked, is_training, F.log1p("price"), "brand_tier", random_forest(trees, max_depth))
+    rows = _encoded_rows(ranked, F.when(is_training, F.log1p("price")))
+    forest = random_forest(trees, max_depth, bins)
+    predicted = with_predictions(rows, rows.dropna(subset="label"), _features("brand_tier"), forest)
     predicted_price = not_negative(F.expm1("prediction")).alias("predicted_price")
     scored = materialize(predicted.select("listing_id", "price", "held_out", predicted_price))
     _export_suggestions(scored, output)
     return with_overall(scored, scored.where("held_out"), rmsle=rmsle("price", "predicted_price"))
 
 
-def listing_price_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the mean with linear, quadratic, tree and bagged price models on the same held-out listings."""
+def listing_price_model_comparison(
+    spark: SparkSession, data_dir: str, bagging_depth: int = 7, bins: int = FOREST_BINS
+) -> DataFrame:
+    """Compare the mean with linear, quadratic, tree and bagged price models on the same held-out listings.
+
+    The bagged trees have up to `bagging_depth` levels, and all trees split a feature at the borders of `bins` bins.
+    """
     priced = _listings(spark, data_dir).where(is_priced())
     split = priced.withColumns({"split": F.lit(0), "held_out": is_drawn("listing_id", share=HELD_OUT_SHARE)})
     logged = [F.avg(F.log1p("price")).alias("log_mean"), F.var_pop(F.log1p("price")).alias("log_variance")]
-    cells = _encoded_cells(_with_top_brands(split), "top_brand", [*cell_measures(F.col("price")), *logged])
+    rows = _encoded_rows(_with_top_brands(split), F.when(~F.col("held_out"), F.col("price")))
+    features = _features("top_brand")
+    cells = materialize(rows.groupBy("split", "held_out", *features).agg(*cell_measures(F.col("price")), *logged))
     size, mean = split.agg(F.count("*"), F.avg(F.when(~F.col("held_out"), F.col("price")))).first()
     baseline = cells.where("held_out").withColumns({"model": F.lit("mean"), "prediction": F.lit(mean).cast("double")})
     price = not_negative("prediction")
     return (
-        held_out_predictions(cells, _features("top_brand"), _compared_models())
+        held_out_predictions(cells, features, _compared_models(bagging_depth, bins), lambda _: rows.where("!held_out"))
         .unionByName(baseline)
         .groupBy("model")
         .agg(
@@ -73,25 +97,33 @@ def listing_price_model_comparison(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def listing_price_boosting_search(
-    spark: SparkSession, data_dir: str, output: str | None = None, trials: int = 10, seed: int = SEED
+    spark: SparkSession, data_dir: str, output: str | None = None, trials: int = 10, seed: int = SEED, bins: int = BINS
 ) -> DataFrame:
-    """Tune boosted price trees by a random search, refit the best, and export prices for unpriced listings."""
+    """Tune boosted price trees by a random search, refit the best, and export prices for unpriced listings.
+
+    The trees split a feature at the borders of `bins` bins.
+    """
     output = output or job_folder(spark, "listing_price_boosting_search", data_dir)
     drawn = draw_settings(grid(Boosting, **BOOSTING_GRID), trials, seed)
     settings = {str(trial): setting for trial, setting in enumerate(drawn, start=1)}
     listings = _listings(spark, data_dir)
     priced = listings.where(is_priced())
 
-    folded = priced.withColumn("split", F.explode(F.lit(list(range(FOLDS)))))
-    folded = folded.withColumn("held_out", fold_number("listing_id", folds=FOLDS) == F.col("split"))
-    cells = _encoded_cells(_with_top_brands(folded), "top_brand", cell_measures(F.col("price")))
-    predictions = held_out_predictions(cells, _features("top_brand"), settings)
-    fold_errors = predictions.groupBy("model", "split").agg(pooled_mse(F.col("prediction")).alias("mse"))
-    errors = dict(fold_errors.groupBy("model").avg("mse").collect())
+    # One split more than there are folds learns from all priced listings, so the refit needs no passes of its own.
+    is_refit = F.col("split") == FOLDS
+    held_out = F.when(is_refit, ~is_priced()).otherwise(fold_number("listing_id", folds=FOLDS) == F.col("split"))
+    stacked = listings.withColumn("split", F.explode(F.lit(list(range(FOLDS + 1))))).where(is_refit | is_priced())
+    flagged = _with_top_brands(stacked.withColumn("held_out", held_out))
+    key = [*OFFER_COLUMNS, "top_brand", *CATEGORIES]
+    cells = materialize(flagged.groupBy("split", "held_out", *key).agg(*cell_measures(F.col("price"))))
+    cells = materialize(with_target_codes(cells, TARGET_CODES))
+    predictions = held_out_predictions(cells, _features("top_brand"), settings, bins=bins)
+    folds = predictions.where(~is_refit).groupBy("model", "split").agg(pooled_mse(F.col("prediction")).alias("mse"))
+    errors = dict(folds.groupBy("model").avg("mse").collect())
     best = min(settings, key=lambda trial: errors.get(trial, 0.0))
 
-    everything = _with_top_brands(listings.withColumns({"split": F.lit(0), "held_out": ~is_priced()}))
-    refitted = _with_predictions(everything, is_priced(), F.col("price"), "top_brand", settings[best])
+    prices = predictions.where(is_refit & (F.col("model") == best)).select(*key, "prediction")
+    refitted = join_lookup(flagged.where(is_refit), prices, key, prices.count(), "left")
     _export_suggestions(refitted.withColumn("predicted_price", not_negative("prediction")), output)
 
     summary = priced.agg(F.count("*"), F.var_pop("price")).first()
@@ -107,16 +139,16 @@ def listing_price_boosting_search(
     )
 
 
-def _compared_models() -> dict[str, Regressor]:
+def _compared_models(bagging_depth: int, bins: int) -> dict[str, Regressor]:
     expansion = PolynomialExpansion(degree=2, inputCol="features", outputCol="terms")
     models = {
-        "bagging": random_forest(trees=100, max_depth=7),
+        "bagging": random_forest(100, bagging_depth, bins),
         "linear": least_squares(),
         "elastic_net": least_squares(strength=0.01, l1_share=0.5),
         "quadratic": Pipeline(stages=[expansion, least_squares().setFeaturesCol("terms")]),
     }
     for depth in (3, 4, 5, 10):
-        models[f"tree_{depth}"] = DecisionTreeRegressor(maxDepth=depth, weightCol="weight", seed=SEED)
+        models[f"tree_{depth}"] = DecisionTreeRegressor(maxDepth=depth, maxBins=bins, weightCol="weight", seed=SEED)
     return models
 
 
@@ -142,24 +174,13 @@ def _with_top_brands(listings: DataFrame) -> DataFrame:
     return flagged.withColumn("top_brand", flag(F.col("place").isNotNull())).drop("place")
 
 
-def _encoded_cells(listings: DataFrame, brand_feature: str, measures: Sequence[Column]) -> DataFrame:
-    cells = materialize(
-        listings.groupBy("split", "held_out", *OFFER_COLUMNS, brand_feature, *CATEGORIES).agg(*measures)
-    )
-    return materialize(with_target_codes(cells, TARGET_CODES))
-
-
-def _with_predictions(
-    listings: DataFrame, is_training: Column, label: Column, brand_feature: str, model: Regressor
-) -> DataFrame:
-    """Fit one model and add its `prediction` to every listing; each combination of features is scored once."""
-    key = [*OFFER_COLUMNS, brand_feature, *CATEGORIES]
-    # Training listings appear twice: once to be learned from, and once, as if held out, to be scored.
-    roles = F.when(is_training, F.lit([False, True])).otherwise(F.lit([True]))
-    stacked = listings.select(*key, "price", F.lit(0).alias("split"), F.explode(roles).alias("held_out"))
-    cells = _encoded_cells(stacked, brand_feature, cell_measures(label))
-    prices = held_out_predictions(cells, _features(brand_feature), {"price": model})
-    return listings.join(prices.select(*key, "prediction"), key)
+def _encoded_rows(listings: DataFrame, label: Column) -> DataFrame:
+    """Give each listing `weight` 1, its `label`, and the codes learned from the listings whose label is not null."""
+    labelled = listings.withColumns({"label": label, "weight": F.lit(1)})
+    measured = materialize(labelled.groupBy(*CATEGORIES).agg(*cell_measures(F.col("label"))))
+    cells = measured.withColumns({"split": F.lit(0), "held_out": F.col("weight") == 0})
+    codes = with_target_codes(cells, TARGET_CODES).select(*CATEGORIES, *TARGET_CODES)
+    return materialize(join_lookup(labelled, codes, CATEGORIES, measured.count()).drop(*CATEGORIES, "brand_name"))
 
 
 def _export_suggestions(scored: DataFrame, output: str) -> None:

@@ -12,7 +12,15 @@ from millrace.functions.numbers import finite
 from millrace.ml.boosting import Boosting
 from millrace.ml.features import fit_levels
 from millrace.ml.metrics import not_negative, pooled_mse
-from millrace.ml.regression import Regressor, cell_measures, held_out_predictions, least_squares, random_forest
+from millrace.ml.regression import (
+    FOREST_BINS,
+    Regressor,
+    cell_measures,
+    held_out_predictions,
+    least_squares,
+    random_forest,
+    with_predictions,
+)
 from millrace.operators.joins import union_all
 from millrace.plans.stores.history import (
     DAY_LAGS,
@@ -50,16 +58,27 @@ def encoded_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[st
 
 
 def walk_forward(
-    history: DataFrame, features: Sequence[str], dates: Sequence[date], models: Mapping[str, Regressor]
+    history: DataFrame,
+    features: Sequence[str],
+    dates: Sequence[date],
+    models: Mapping[str, Regressor],
+    bins: int = FOREST_BINS,
 ) -> DataFrame:
     """For each date, fit the models on all earlier days and score them, and the mean, on that date."""
     test_date = F.lit(list(dates)).cast("array<date>")[F.col("split")]
     splits = F.explode(F.lit(list(range(len(dates)))).cast("array<int>"))
+    rows = history.withColumns({"label": F.log1p("turnover"), "weight": F.lit(1)})
+    # All days before the first test date are alike to every split, so they are pooled before being repeated.
+    day = F.greatest("sales_date", F.lit(min(dates, default=date.max) - timedelta(days=1))).alias("day")
+    mean = F.sum(F.col("weight") * F.col("label")) / F.sum("weight")
     cells = materialize(
-        history.withColumn("split", splits)
-        .where(F.col("sales_date") <= test_date)
-        .groupBy("split", (F.col("sales_date") == test_date).alias("held_out"), *features)
-        .agg(*cell_measures(F.log1p("turnover")))
+        rows.groupBy(day, *features)
+        .agg(*cell_measures(F.col("label")))
+        .withColumn("split", splits)
+        .where(F.col("day") <= test_date)
+        .groupBy("split", (F.col("day") == test_date).alias("held_out"), *features)
+        .agg(F.sum("weight").alias("weight"), mean.alias("label"), (pooled_mse(F.lit(0)) - mean**2).alias("variance"))
+        .withColumn("variance", not_negative("variance"))
     )
     # One row per test date.
     training = (
@@ -68,7 +87,7 @@ def walk_forward(
         .agg(F.expr("sum(weight) AS train_rows"), F.expr("sum(weight * label) / sum(weight) AS mean"))
     )
     return (
-        held_out_predictions(cells, features, models)
+        held_out_predictions(cells, features, models, lambda n: rows.where(F.col("sales_date") < dates[n]), bins)
         .join(F.broadcast(training), "split")
         .groupBy("model", test_date.alias("sales_date"), "train_rows")
         .agg(
@@ -85,31 +104,45 @@ def store_sales_forecast(
     output: str | None = None,
     model: Literal["forest", "linear", "boosted"] = "forest",
     without_lags: bool = False,
+    max_depth: int = 7,
+    boosted_trees: int = 60,
+    bins: int = FOREST_BINS,
 ) -> DataFrame:
-    """Predict the turnover of every forecast day with one model for all stores, and export it as CSV."""
+    """Predict the turnover of every forecast day with one model for all stores, and export it as CSV.
+
+    The forest has 100 trees and the boosted model `boosted_trees`. They have up to `max_depth` levels, and split a
+    feature at the borders of `bins` bins. Without any history, every prediction is 0.
+    """
     output = output or job_folder(spark, "store_sales_forecast", data_dir)
     days, features = encoded_days(spark, data_dir)
-    history = with_day_lags(days.where(is_history())).withColumn("label", F.log1p("turnover"))
-    # With lags no two days are alike, so every day is a cell of its own.
-    cells = materialize(
-        history.unionByName(forecast_days_with_lags(days), allowMissingColumns=True)
-        .fillna(-1.0, list(DAY_LAGS))
-        .withColumns({"split": F.lit(0), "held_out": F.col("label").isNull(), "weight": F.lit(1)})
-    )
-    chosen = {model: _models(forest_depth=7)[model]}
-    predicted = held_out_predictions(cells, features if without_lags else [*features, *DAY_LAGS], chosen)
+    history = materialize(with_day_lags(days.where(is_history())))
+    ahead = forecast_days_with_lags(days, lagged=history).fillna(-1.0, list(DAY_LAGS))
+    training = history.fillna(-1.0, list(DAY_LAGS)).withColumns({"label": F.log1p("turnover"), "weight": F.lit(1)})
+    used = features if without_lags else [*features, *DAY_LAGS]
+    scored = with_predictions(ahead, training, used, _models(max_depth, boosted_trees, bins)[model], bins)
     turnover = not_negative(F.expm1("prediction")).alias("predicted_turnover")
-    write_csv(predicted.select("forecast_id", turnover), f"{output}/forecast")
-    return predicted.select(*STORE_DAY, "forecast_id", turnover)
+    predicted = materialize(scored.select(*STORE_DAY, "forecast_id", turnover))
+    write_csv(predicted.drop(*STORE_DAY), f"{output}/forecast")
+    return predicted
 
 
-def store_walk_forward(spark: SparkSession, data_dir: str, last_days: int = 7) -> DataFrame:
-    """Backtest linear, forest and boosted turnover models day by day over the end of the history."""
+def store_walk_forward(
+    spark: SparkSession,
+    data_dir: str,
+    last_days: int = 7,
+    max_depth: int = 6,
+    boosted_trees: int = 60,
+    bins: int = FOREST_BINS,
+) -> DataFrame:
+    """Backtest linear, forest and boosted turnover models day by day over the end of the history.
+
+    The models and their sizes are those of `store_sales_forecast`.
+    """
     days, features = encoded_days(spark, data_dir)
     history = days.where(is_history())
     latest = history.agg(F.max("sales_date")).first()[0]
     dates = [latest - timedelta(days=back) for back in range(last_days)] if latest else []
-    return walk_forward(history, features, dates, _models(forest_depth=6))
+    return walk_forward(history, features, dates, _models(max_depth, boosted_trees, bins), bins)
 
 
 def store_lag_backtest(spark: SparkSession, data_dir: str, last_months: int = 3) -> DataFrame:
@@ -130,9 +163,9 @@ def store_lag_backtest(spark: SparkSession, data_dir: str, last_months: int = 3)
     return union_all(concurrently(spark, backtest, choices))
 
 
-def _models(forest_depth: int) -> dict[str, Regressor]:
+def _models(max_depth: int, boosted_trees: int, bins: int) -> dict[str, Regressor]:
     return {
-        "forest": random_forest(trees=100, max_depth=forest_depth, features_per_split="0.5"),
+        "forest": random_forest(100, max_depth, bins, features_per_split="0.5"),
         "linear": least_squares(),
-        "boosted": Boosting(max_depth=6, trees=60, learning_rate=0.3),
+        "boosted": Boosting(max_depth, boosted_trees, learning_rate=0.3),
     }

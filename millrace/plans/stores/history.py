@@ -48,9 +48,12 @@ def with_month_lags(history: DataFrame) -> DataFrame:
     return days.join(with_lags(months, "store_id", "year_month", "month_mean", *MONTH_LAGS), ["store_id", "year_month"])
 
 
-def forecast_days_with_lags(days: DataFrame, span: int = FILL_SPAN) -> DataFrame:
-    """Return the forecast days, with their unknown lags filled by a moving average of the earlier ones."""
-    known = with_day_lags(days.where(is_history())).dropna(subset=DAY_LAGS)
+def forecast_days_with_lags(days: DataFrame, span: int = FILL_SPAN, lagged: DataFrame | None = None) -> DataFrame:
+    """Return the forecast days, with their unknown lags filled by a moving average of the earlier ones.
+
+    `lagged` is the history with its lags, if the caller has that already.
+    """
+    known = (with_day_lags(days.where(is_history())) if lagged is None else lagged).dropna(subset=DAY_LAGS)
     series = known.unionByName(days.where(is_forecast_day()), allowMissingColumns=True)
     return fill_gaps(series.drop("turnover"), *STORE_DAY, DAY_LAGS, span)
 

@@ -38,7 +38,8 @@ def test_models_beat_the_mean_whose_errors_are_those_of_the_rows(spark, medium_d
         len(rows), np.sqrt(((actual - mean) ** 2).mean()), np.sqrt(((np.log1p(actual) - np.log1p(mean)) ** 2).mean())
     ]
     assert len(errors) == 9 and errors.loc["mean"].tolist() == pytest.approx(expected)
-    assert errors.rmsle.min() < 0.85 * errors.rmsle["mean"]
+    assert errors.rmsle[["bagging", "tree_5"]].max() < 0.85 * errors.rmsle["mean"]
+    assert errors.rmse.idxmax() == "mean"
 
 
 def test_boosting_search_finds_a_useful_setting(spark, large_dir, tmp_path):
@@ -51,3 +52,17 @@ def test_boosting_search_finds_a_useful_setting(spark, large_dir, tmp_path):
     assert len(written_csv(tmp_path / "suggested_prices")) + trials.priced_count[0] == len(
         sql_frame(large_dir, "FROM listings")
     )
+
+
+def test_forests_draw_listings_even_when_few_combinations_of_features_exist(spark, table_dir):
+    rows = [{"listing_id": n, "category_name": "abcd"[n % 4], "price": 5.0 ** (1 + n % 4)} for n in range(4000)]
+    data_dir = table_dir("listings", rows)
+    scored = models.listing_price_forest(spark, data_dir).toPandas()
+    assert scored.predicted_price.to_numpy() == pytest.approx(scored.price.to_numpy())
+    errors = models.listing_price_model_comparison(spark, data_dir).toPandas().set_index("model").rmse
+    assert errors["bagging"] == pytest.approx(errors["tree_3"], abs=1e-6) and errors["mean"] > 200
+
+
+def test_without_any_price_every_listing_still_gets_a_row(spark, table_dir):
+    scored = models.listing_price_forest(spark, table_dir("listings", [{"listing_id": 1}]))
+    assert scored.collect() == [(1, None, False, 0.0, None)]

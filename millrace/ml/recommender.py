@@ -1,49 +1,38 @@
-"""Matrix factorisation with an overall mean and user and item biases.
+"""Matrix factorisation with an overall mean and user and item biases, by alternating least squares.
 
-The biases are damped means, and MLlib's alternating least squares explains what they leave. Tables have an
-integer `split`: each split is a model of its own, but all of them are factorised in one run.
+MLlib's ALS has no biases, and holds all ratings of an id in one task. Here a bias is one more coordinate, and the
+sums of an id's normal equations are combined before the shuffle, so the solution is exact however popular an item
+is. Tables have an integer `split`: each split is a model of its own, but all of them are fitted in the same passes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import materialize, task_count
+from millrace.execution import materialize
 from millrace.functions.arrays import dot
 from millrace.functions.columns import array_literal, sum_of
 from millrace.functions.sampling import SEED
-from millrace.operators.ordering import numbered
+from millrace.operators.joins import join_lookup
+from millrace.operators.matrices import to_lists, to_matrix
 from millrace.operators.top_items import best_unseen_items
 
-# A bias is the mean of its ratings' residuals together with this many imagined residuals of 0.
-BIAS_DAMPING = 5.0
+# An id is penalised once per rating, and as if it had this many more, which keeps rarely rated ids near the mean.
+PRIOR_RATINGS = 10.0
 
-# MLlib holds all ratings of an id in one task. An id with more than this many is therefore factorised under
-# several aliases that share out its ratings, and gets the mean of their factors.
-RATINGS_PER_ALIAS = 100_000
-
-
-@dataclass(frozen=True)
-class Biases:
-    """What comes before the factors, and is the same for all their settings.
-
-    `users` and `items` have a row per alias, with the id's `bias` and the alias's 32-bit `index`.
-    `residuals` has a `user_index`, an `item_index` and the `residual` for each rated pair.
-    """
-
-    means: Sequence[float | None]
-    users: DataFrame
-    items: DataFrame
-    residuals: DataFrame
-    pair_count: int
+_SUMS = "split int, id bigint, sums array<double>"
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """A fitted model: the mean rating by split, and `users` and `items` with their `bias` and `factors`."""
+    """A fitted model: the mean rating by split, and `users` and `items` with their `id`, `bias` and `factors`."""
 
     means: Sequence[float | None]
     users: DataFrame
@@ -54,8 +43,8 @@ class Recommender:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add a `prediction` to rows of `split`, `user` and `item`; an unknown id adds nothing to it."""
         for side, fitted in (("user", self.users), ("item", self.items)):
-            known = fitted.select("split", side, F.struct("bias", "factors").alias(f"_{side}"))
-            pairs = pairs.join(known, ["split", side], "left")
+            known = fitted.select("split", F.col("id").alias(side), F.struct("bias", "factors").alias(f"_{side}"))
+            pairs = join_lookup(pairs, known, ["split", side], fitted.count(), "left")
         lift = sum_of(map(F.zeroifnull, ["_user.bias", "_item.bias", dot("_user.factors", "_item.factors")]))
         return pairs.withColumn("prediction", self._rating(F.col("split"), lift)).drop("_user", "_item")
 
@@ -64,11 +53,10 @@ class Recommender:
 
         The model must have a single split. An item that nobody has rated has no bias and no factors.
         """
-        users = self.users.join(rated.select("user").distinct(), "user").select("user", "bias", "factors")
-        factors = F.coalesce("factors", F.array_repeat(F.lit(0.0), self.rank))
-        items = catalogue.select("item").join(self.items, "item", "left").select("item", F.zeroifnull("bias"), factors)
-        columns = ("id", "bias", "factors")
-        best = best_unseen_items(users.toDF(*columns), items.toDF(*columns), rated, count)
+        users = self.users.join(rated.select(F.col("user").alias("id")).distinct(), "id").drop("split")
+        factors = F.coalesce("factors", F.array_repeat(F.lit(0.0), self.rank)).alias("factors")
+        listed = catalogue.select(F.col("item").alias("id")).join(self.items, "id", "left")
+        best = best_unseen_items(users, listed.select("id", F.zeroifnull("bias").alias("bias"), factors), rated, count)
         return best.select("user", "place", "item", self._rating(F.lit(0), F.col("lift")).alias("prediction"))
 
     def _rating(self, split: Column, lift: Column) -> Column:
@@ -77,67 +65,60 @@ class Recommender:
         return F.least(F.greatest(mean + lift, F.lit(low)), F.lit(high))
 
 
-def fit_biases(ratings: DataFrame) -> Biases:
-    """Fit the mean, then item biases, then user biases to rows of `split`, `user`, `item` and `rating`."""
-    pairs = materialize(
-        ratings.groupBy("split", "user", "item").agg(F.count("*").alias("weight"), F.avg("rating").alias("rating"))
-    )
-    splits = pairs.groupBy("split").agg(F.expr("sum(weight * rating) / sum(weight)"), F.count("*")).collect()
-    mean_of = {split: mean for split, mean, _ in splits}
-    means = [mean_of.get(split) for split in range(max(mean_of, default=0) + 1)]
-
-    residuals = pairs.withColumn("residual", F.col("rating") - F.get(array_literal(means, "double"), "split"))
-    items, residuals = _remove_bias(residuals, "item")
-    users, residuals = _remove_bias(residuals, "user")
-    residuals = materialize(residuals.select("user_index", "item_index", "residual"))
-    return Biases(means, users, items, residuals, sum(size for *_, size in splits))
+def fit_recommender(
+    ratings: DataFrame, scale: tuple[float, float], passes: int, regularisation: float, rank: int = 10
+) -> Recommender:
+    """Fit one model to rows of `user`, `item` and `rating`; predictions will be clipped to `scale`."""
+    models = recommender_passes(ratings.withColumn("split", F.lit(0)), scale, [regularisation], rank)
+    return next(islice(models, passes - 1, None))
 
 
-def fit_factors(
-    biases: Biases, scale: tuple[float, float], passes: int, regularisation: float, rank: int = 10
-) -> Recommender:
-    """Factorise what the biases leave unexplained; predictions will be clipped to `scale`."""
-    if not biases.pair_count:
-        no_factors = F.lit(None).cast("array<double>")
-        users, items = (side.withColumn("factors", no_factors) for side in (biases.users, biases.items))
-        return Recommender(biases.means, users, items, rank, scale)
-
-    blocks = task_count(biases.residuals.sparkSession, biases.pair_count, 100_000)
-    model = ALS(
-        userCol="user_index",
-        itemCol="item_index",
-        ratingCol="residual",
-        rank=rank,
-        maxIter=passes,
-        regParam=regularisation,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=SEED,
-    ).fit(biases.residuals)
-    mean_factors = F.expr(f"array({', '.join(f'avg(features[{axis}])' for axis in range(rank))}) AS factors")
-
-    def with_factors(aliases: DataFrame, side: str, factors: DataFrame) -> DataFrame:
-        joined = aliases.join(factors.withColumnRenamed("id", "index"), "index")
-        return materialize(joined.groupBy("split", side, "bias").agg(mean_factors))
-
-    users = with_factors(biases.users, "user", model.userFactors)
-    items = with_factors(biases.items, "item", model.itemFactors)
-    return Recommender(biases.means, users, items, rank, scale)
-
-
-def _remove_bias(residuals: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
-    """Return the aliases of one side, and the residuals with that side's bias taken out and its index added."""
-    ids = residuals.groupBy("split", side).agg(
-        F.expr(f"sum(weight * residual) / (sum(weight) + {BIAS_DAMPING}D) AS bias"),
-        F.expr(f"ceil(count(*) / {RATINGS_PER_ALIAS}) AS aliases"),
-    )
-    listed = ids.withColumn("alias", F.expr("explode(sequence(1, aliases))"))
-    aliases = numbered(listed, ["split", side, "alias"], "index").withColumn("index", F.col("index").cast("int"))
-    # The two sides must draw independently, or the aliases would fall apart into unrelated models.
-    own_index = (F.col("index") + F.pmod(F.xxhash64(F.lit(side), "user", "item"), "aliases")).cast("int")
-    remaining = (
-        residuals.join(aliases.where("alias = 1"), ["split", side])
-        .withColumns({"residual": F.col("residual") - F.col("bias"), f"{side}_index": own_index})
-        .drop("bias", "aliases", "alias", "index")
+def recommender_passes(
+    ratings: DataFrame, scale: tuple[float, float], regularisations: Sequence[float], rank: int = 10
+) -> Iterator[Recommender]:
+    """Yield the model after each pass, without end. Each split has its regularisation, for biases and factors alike."""
+    pairs = materialize(
+        ratings.groupBy("split", "user", "item").agg(F.count("*").alias("weight"), F.avg("rating").alias("rating"))
     )
-    return aliases, remaining
+    mean_of = dict(pairs.groupBy("split").agg(F.expr("sum(weight * rating) / sum(weight)")).collect())
+    means = [mean_of.get(split) for split in range(len(regularisations))]
+    centred = pairs.withColumn("rating", F.col("rating") - F.get(array_literal(means, "double"), "split"))
+
+    drawn = F.array(*(F.xxhash64(F.lit(SEED + axis), "id") / 2.0**64 for axis in range(rank)))
+    ids = pairs.select("split", F.col("user").alias("id")).distinct()
+    users = materialize(ids.withColumns({"bias": F.lit(0.0), "factors": drawn}))
+    user_count, item_count = users.count(), pairs.select("split", "item").distinct().count()
+    while True:
+        items = _solve(centred.withColumnsRenamed({"user": "id", "item": "own"}), users, user_count, regularisations)
+        users = _solve(centred.withColumnsRenamed({"item": "id", "user": "own"}), items, item_count, regularisations)
+        yield Recommender(means, users, items, rank, scale)
+
+
+def _solve(pairs: DataFrame, fixed: DataFrame, fixed_count: int, regularisations: Sequence[float]) -> DataFrame:
+    """Fit the bias and factors of each `own` id by ridge regression on those of the `fixed` side."""
+    values = F.concat(F.array(F.lit(1.0)), "factors", F.array(F.col("rating") - F.col("bias"))).alias("values")
+    terms = join_lookup(pairs, fixed, ["split", "id"], fixed_count).select("split", "own", "weight", values)
+    total = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
+    sums = terms.mapInArrow(_partial_sums, _SUMS).groupBy("split", "id").agg(total)
+
+    @F.arrow_udf("bias double, factors array<double>")
+    def ridge(splits: pa.Array, totals: pa.Array) -> pa.Array:
+        flat = to_matrix(totals)
+        size = int(np.sqrt(flat.shape[1]))
+        moments = flat.reshape(-1, size, size + 1)
+        penalty = np.take(regularisations, splits.to_numpy()) * (moments[:, 0, 0] + PRIOR_RATINGS) + 1e-9
+        solved = np.linalg.solve(moments[:, :, :-1] + penalty[:, None, None] * np.eye(size), moments[:, :, -1:])
+        return pa.StructArray.from_arrays([solved[:, 0, 0].copy(), to_lists(solved[:, 1:])], ["bias", "factors"])
+
+    return materialize(sums.withColumn("solved", ridge("split", "sums")).select("split", "id", "solved.*"))
+
+
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per id within each batch, the weighted products of the regressors with themselves and with the target."""
+    for unsorted in batches:
+        batch = unsorted.sort_by([("split", "ascending"), ("own", "ascending")])
+        (split, own, weight), values = (column.to_numpy() for column in batch.columns[:3]), to_matrix(batch[3])
+        firsts = np.flatnonzero(np.append(True, (split[1:] != split[:-1]) | (own[1:] != own[:-1])))
+        products = (weight[:, None] * values[:, :-1])[:, :, None] * values[:, None, :]
+        sums = to_lists(np.add.reduceat(products, firsts))
+        yield pa.record_batch({"split": split[firsts], "id": own[firsts].astype(np.int64), "sums": sums})

@@ -1,21 +1,24 @@
 """Tuning a movie recommender, and recommending with it."""
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import islice, product
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import concurrently, local_table, materialize
+from millrace.execution import local_table, materialize
 from millrace.functions.sampling import fold_number
 from millrace.ml.metrics import mae, rmse
-from millrace.ml.recommender import fit_biases, fit_factors
+from millrace.ml.recommender import fit_recommender, recommender_passes
 from millrace.ml.tuning import FOLDS
+from millrace.operators.joins import join_lookup
 from millrace.plans.ratings.files import RatingFiles
 from millrace.sources.delimited import read_csv
 
 STAR_SCALE = (1.0, 5.0)
 PICKS = 15
+PASSES = 5
+REGULARISATION = 0.2
 
 
 def rating_model_search(
@@ -27,19 +30,20 @@ def rating_model_search(
     """Compare settings of the recommender by their held-out errors in a five-fold cross-validation."""
     ratings = RatingFiles.of(spark, data_dir).ratings()
     ratings = materialize(_model_rows(ratings.withColumn("fold", fold_number(*ratings.columns, folds=FOLDS))))
-    stacked = ratings.withColumn("split", F.explode(F.lit(list(range(FOLDS)))))
-    biases = fit_biases(stacked.where(F.col("split") != F.col("fold")))
-
-    def errors(setting: tuple[int, float]) -> Row:
-        predicted = fit_factors(biases, STAR_SCALE, *setting).predict(ratings.withColumn("split", F.col("fold")))
-        folds = predicted.groupBy("fold").agg(
-            rmse("rating", "prediction").alias("rmse"), mae("rating", "prediction").alias("mae")
-        )
-        return folds.agg(F.avg("rmse").alias("rmse"), F.avg("mae")).first()
-
+    # Each regularisation and fold is a split, and a model of fewer passes is an earlier state of the same fit.
+    stacked = ratings.withColumn("split", F.explode(F.lit(list(range(len(regularisations) * FOLDS)))))
+    held_out = F.col("split") % FOLDS == F.col("fold")
+    by_split = [regularisation for regularisation in regularisations for _ in range(FOLDS)]
+    fitted = islice(recommender_passes(stacked.where(~held_out), STAR_SCALE, by_split), max(passes))
     settings = list(product(passes, regularisations))
-    scores = dict(zip(settings, concurrently(spark, errors, settings), strict=True))
-    best = min(settings, key=lambda setting: scores[setting].rmse or 0.0)
+    scores = dict.fromkeys(settings, (None, None))
+    for done, model in enumerate(fitted, start=1):
+        if done in passes:
+            errors = rmse("rating", "prediction").alias("rmse"), mae("rating", "prediction").alias("mae")
+            folds = model.predict(stacked.where(held_out)).groupBy("split").agg(*errors)
+            means = folds.groupBy(F.floor(F.col("split") / FOLDS)).avg("rmse", "mae").collect()
+            scores |= {(done, regularisations[number]): own for number, *own in means}
+    best = min(settings, key=lambda setting: scores[setting][0] or 0.0)
     summary = ratings.agg(F.count("*"), F.stddev_pop("rating")).first()
     return local_table(
         spark,
@@ -49,11 +53,13 @@ def rating_model_search(
     )
 
 
-def movie_recommendations(spark: SparkSession, data_dir: str, picks: int = PICKS) -> DataFrame:
+def movie_recommendations(
+    spark: SparkSession, data_dir: str, picks: int = PICKS, passes: int = PASSES, regularisation: float = REGULARISATION
+) -> DataFrame:
     """Recommend to every user the unrated movies that they are most likely to enjoy."""
     files = RatingFiles.of(spark, data_dir)
     ratings = materialize(_model_rows(files.ratings()))
-    return _recommend(files, ratings, ratings, picks)
+    return _recommend(files, ratings, ratings, picks, passes, regularisation)
 
 
 def recommend_to_newcomer(files: RatingFiles, own_ratings: DataFrame, picks: int = PICKS) -> DataFrame:
@@ -75,18 +81,21 @@ def _model_rows(ratings: DataFrame) -> DataFrame:
     return ratings.withColumnsRenamed({"user_id": "user", "movie_id": "item", "stars": "rating"}).drop("rated_seconds")
 
 
-def _recommend(files: RatingFiles, ratings: DataFrame, audience: DataFrame, picks: int) -> DataFrame:
+def _recommend(
+    files: RatingFiles,
+    ratings: DataFrame,
+    audience: DataFrame,
+    picks: int,
+    passes: int = PASSES,
+    regularisation: float = REGULARISATION,
+) -> DataFrame:
     """Fit on `ratings`, and pick movies for the users whose ratings are in `audience`."""
     titles = materialize(files.titles().withColumnRenamed("movie_id", "item"))
-    model = fit_factors(fit_biases(ratings.withColumn("split", F.lit(0))), STAR_SCALE, passes=5, regularisation=0.2)
-    return (
-        model.recommend(titles, audience, picks)
-        .join(titles, "item")
-        .select(
-            F.col("user").alias("user_id"),
-            "place",
-            F.col("item").alias("movie_id"),
-            "title",
-            F.col("prediction").alias("predicted_stars"),
-        )
+    model = fit_recommender(ratings, STAR_SCALE, passes, regularisation)
+    return join_lookup(model.recommend(titles, audience, picks), titles, ["item"], titles.count()).select(
+        F.col("user").alias("user_id"),
+        "place",
+        F.col("item").alias("movie_id"),
+        "title",
+        F.col("prediction").alias("predicted_stars"),
     )

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from millrace.execution import local_table
 from millrace.ml.boosting import Boosting
 from millrace.ml.features import with_target_codes
-from millrace.ml.recommender import fit_biases, fit_factors
+from millrace.ml.recommender import PRIOR_RATINGS, fit_recommender
 from millrace.ml.regression import cell_measures, held_out_predictions, least_squares
 from millrace.operators.top_items import best_unseen_items
+from millrace.session import session_setting
 from tests.support import assert_same_rows
 
 
@@ -31,14 +32,34 @@ def test_least_squares_on_cells_equals_that_on_rows(rows, cells):
     assert_same_rows(predicted.select("a", "b", "prediction"), expected)
 
 
-def test_boosting_within_tasks_equals_mllib(cells, monkeypatch):
-    def predictions():
-        models = {"boosted": Boosting(max_depth=2, trees=3, learning_rate=1.0)}
-        return held_out_predictions(cells, ["a", "b"], models).select("split", "a", "b", "prediction")
-
-    in_tasks = predictions()
-    monkeypatch.setattr("millrace.ml.regression.CELLS_PER_TASK", 0)
-    assert_same_rows(in_tasks, predictions().collect(), tolerance=1e-6)
+def tree_fit(values, residuals, queries, levels, leaf_rows):
+    """The predictions of one regression tree that tries every threshold on the rows themselves."""
+    splits = [
+        (sum(side.var() * len(side) for side in (residuals[low], residuals[~low])), feature, threshold)
+        for feature, column in enumerate(values.T)
+        for threshold in np.unique(column)
+        if levels and leaf_rows <= (low := column <= threshold).sum() <= len(column) - leaf_rows
+    ]
+    if not splits:
+        return np.full(len(queries), residuals.mean())
+    _, feature, threshold = min(splits)
+    low = values[:, feature] <= threshold
+    sides = (tree_fit(values[side], residuals[side], queries, levels - 1, leaf_rows) for side in (low, ~low))
+    return np.where(queries[:, feature] <= threshold, *sides)
+
+
+def test_boosting_on_cells_equals_boosting_on_rows_by_hand(rows, cells):
+    models, expected = {"slow": Boosting(3, 10, 0.01), "coarse": Boosting(5, 3, 0.5, leaf_rows=150)}, set()
+    for split, own in rows.toPandas().groupby("split"):
+        values, known = own[["a", "b"]].to_numpy(), ~own.held_out.to_numpy()
+        for name, (depth, trees, rate, leaf_rows) in models.items():
+            predicted = np.full(len(own), own.y[known].mean())
+            for _ in range(trees):
+                residuals = (own.y.to_numpy() - predicted)[known]
+                predicted += rate * tree_fit(values[known], residuals, values, depth, leaf_rows)
+            expected |= {(name, split, *cell, value) for cell, value in zip(values.tolist(), predicted, strict=True)}
+    found = held_out_predictions(cells, ["a", "b"], models)
+    assert_same_rows(found.select("model", "split", "a", "b", "prediction"), expected)
 
 
 def test_target_codes_ignore_held_out_labels(spark):
@@ -68,14 +89,25 @@ def test_best_items_equal_scoring_all_pairs(spark):
     assert_same_rows(best_unseen_items(side(users), side(items), rated, 4, page_items=6), expected)
 
 
-@pytest.mark.parametrize("ratings_per_alias", [100, 40], ids=["whole ids", "hot ids"])
-def test_factors_recover_opposite_tastes_exactly_and_unknown_ids_get_the_mean(spark, monkeypatch, ratings_per_alias):
-    monkeypatch.setattr("millrace.ml.recommender.RATINGS_PER_ALIAS", ratings_per_alias)
+def test_factors_recover_opposite_tastes_exactly_and_unknown_ids_get_the_mean(spark):
     ids = spark.range(10_000).selectExpr("0 AS split", "id div 100 + 10000000000 AS user", "id % 100 AS item")
     ratings = ids.withColumn("rating", F.when(F.col("user") % 2 == F.col("item") % 2, 5).otherwise(1))
-    biases = fit_biases(ratings)
-    assert biases.residuals.groupBy("item_index").count().agg(F.max("count")).first()[0] < 1.5 * ratings_per_alias
-
-    model = fit_factors(biases, (0.0, 6.0), passes=12, regularisation=0.0, rank=1)
+    model = fit_recommender(ratings, (0.0, 6.0), passes=3, regularisation=0.0, rank=1)
     unknown = local_table(spark, [(0, -1, -1, 3)], "split int, user bigint, item bigint, rating int")
     assert model.predict(ratings.union(unknown)).selectExpr("max(abs(prediction - rating))").first()[0] < 1e-4
+
+
+def test_splitting_a_hot_item_changes_no_prediction_and_users_solve_their_equations(spark):
+    ratings = spark.range(900).selectExpr(
+        "0 AS split", "id % 301 AS user", "if(id < 300, 0, id % 17) AS item", "3 + 2 * sin(id * id) AS rating"
+    )
+    whole = fit_recommender(ratings, (1.0, 5.0), passes=2, regularisation=0.02, rank=2)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        split = fit_recommender(ratings, (1.0, 5.0), passes=2, regularisation=0.02, rank=2)
+    assert_same_rows(split.predict(ratings), whole.predict(ratings).collect())
+
+    own = ratings.where("user = 5").join(whole.items, F.expr("item = id")).toPandas()
+    design, target = np.column_stack([np.ones(len(own)), np.stack(own.factors)]), own.rating - whole.means[0] - own.bias
+    solved = np.linalg.solve(design.T @ design + 0.02 * (len(own) + PRIOR_RATINGS) * np.eye(3), design.T @ target)
+    user = whole.users.where("id = 5").first()
+    assert [user.bias, *user.factors] == pytest.approx(solved) and np.abs(solved).min() > 1e-3

@@ -5,7 +5,6 @@ follows. A search over hundreds of fits thus needs no more passes than one fit d
 available for the hinge loss too, which MLlib lacks.
 """
 
-import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from millrace.functions.arrays import weighted_sum
 from millrace.ml.newton import NewtonFit, Probe
 from millrace.ml.tuning import Trial
-from millrace.operators.passes import TrainingRows, training_rows
+from millrace.operators.passes import NotConvergedError, TrainingRows, training_rows
 
 PENALTIES = ("none", "l1", "l2")
 MAX_PASSES = 60
@@ -27,8 +26,6 @@ MAX_PASSES = 60
 # A cached row holds its fold, its 0/1 label, and from there on the inputs: the constant 1 and the features.
 _FOLD, _LABEL, _INPUTS = 0, 1, slice(2, None)
 
-logger = logging.getLogger(__name__)
-
 
 class LinearSetting(NamedTuple):
     """What to minimise: the mean `loss`, 'logistic' or 'hinge', plus a penalty on the weights.
@@ -127,7 +124,7 @@ class LinearTrainer:
                 own, sums = np.split(sums, [fits[trial].measure_length])
                 fits[trial].advance(own / sizes[trial])
         else:
-            logger.warning("Some linear fits had not converged after %d passes", MAX_PASSES)
+            raise NotConvergedError(f"Some linear fits have not settled after {MAX_PASSES} passes.")
 
         fitted = np.zeros((len(trials), 1 + len(self.features)))
         for row, trial in zip(fitted, trials, strict=True):

@@ -1,12 +1,15 @@
 """k-means on the `vector` column, for many k at once.
 
 Each pass over the rows moves the centres of every k, so an elbow curve costs as many passes as a single fit.
-Restarts are tried on a small weighted sample (Bachem et al., 2018) and cost no passes at all.
+Each restart gets its first centres from a small weighted sample (Bachem et al., 2018). All restarts then settle on
+all rows in the same passes, and are compared there.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import batched
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,11 +21,13 @@ from millrace.functions.arrays import array_sum
 from millrace.functions.columns import ColumnOrName, array_literal
 from millrace.functions.sampling import SEED, is_drawn
 from millrace.operators.matrices import pieces, squared_distances, to_matrix
-from millrace.operators.passes import TrainingRows, training_rows
+from millrace.operators.passes import NotConvergedError, TrainingRows, training_rows
 
 SAMPLE_ROWS = 4096
 ROWS_PER_ROUGH_CENTRE = 200
-MAX_PASSES = 100
+MAX_PASSES = 500
+
+_ROUGH_PASSES = 4
 
 
 class Clustering(NamedTuple):
@@ -49,8 +54,9 @@ def fit_kmeans(
         for count in counts:
             seeds = [_spread_seeds(sample, weights, count, generator) for _ in range(restarts)]
             tried = _settle(lambda measure: measure(sample, weights), seeds, tolerance, MAX_PASSES)
-            starts.append(min(tried, key=lambda clustering: clustering.inertia).centres)
-        return dict(zip(counts, _settle(training.total, starts, tolerance, MAX_PASSES), strict=True))
+            starts += [clustering.centres for clustering in tried]
+        settled = batched(_settle(training.total, starts, tolerance, MAX_PASSES), restarts)
+    return {count: min(own, key=attrgetter("inertia")) for count, own in zip(counts, settled, strict=True)}
 
 
 def rough_centres(points: DataFrame, row_count: int, count: int) -> np.ndarray:
@@ -58,7 +64,12 @@ def rough_centres(points: DataFrame, row_count: int, count: int) -> np.ndarray:
     drawn = points.where(is_drawn("id", share=min(1.0, ROWS_PER_ROUGH_CENTRE * count / row_count)))
     seeds = to_matrix(drawn.orderBy(F.xxhash64("id")).limit(count).select("vector").toArrow()["vector"])
     with training_rows(drawn, F.col("vector"), task_rows=500_000 // seeds.shape[1]) as training:
-        return _settle(training.total, [np.unique(seeds, axis=0).astype(np.float64)], 0.0, passes=4)[0].centres
+        return _settle(training.total, [np.unique(seeds, axis=0).astype(np.float64)], None, _ROUGH_PASSES)[0].centres
+
+
+def rough_centres_of(points: np.ndarray, count: int) -> np.ndarray:
+    """`rough_centres` for a shuffled block of points within a task."""
+    return _settle(lambda measure: measure(points), [points[:count]], None, _ROUGH_PASSES)[0].centres
 
 
 def nearest_centre(vector: ColumnOrName, centres: np.ndarray) -> Column:
@@ -105,9 +116,12 @@ def _spread_seeds(points: np.ndarray, weights: np.ndarray, count: int, generator
 
 
 def _settle(
-    total: Callable[[Callable], np.ndarray], starts: Sequence[np.ndarray], tolerance: float, passes: int
+    total: Callable[[Callable], np.ndarray], starts: Sequence[np.ndarray], tolerance: float | None, passes: int
 ) -> list[Clustering]:
-    """Run Lloyd's iteration from every start. `total` adds a measure up over all points."""
+    """Run Lloyd's iteration from every start. `total` adds a measure up over all points.
+
+    Without a `tolerance`, the centres need not settle.
+    """
     moving, settled = dict(enumerate(starts)), {}
     for _ in range(passes):
         sums = total(partial(_sums_by_centre, list(moving.values()))).reshape(-1, starts[0].shape[1] + 2)
@@ -117,10 +131,12 @@ def _settle(
             settled[number] = Clustering(centres[filled], own[filled, 0], own[:, 1].sum())
             shifts = own[filled, 2:] / own[filled, :1]
             moving[number] = centres[filled] + shifts
-            if np.linalg.norm(shifts, axis=1).max() <= tolerance:
+            if np.linalg.norm(shifts, axis=1).max() <= (tolerance or 0):
                 del moving[number]
         if not moving:
             break
+    if moving and tolerance is not None:
+        raise NotConvergedError(f"k-means has not settled after {passes} passes.")
     return list(settled.values())
 
 

@@ -15,7 +15,11 @@ from millrace.operators.matrices import to_matrix
 # The most partial sums that one task, or the application itself, adds up.
 FAN_IN = 16
 
-_PARTIAL = "total binary"
+PARTIAL = "total binary"
+
+
+class NotConvergedError(RuntimeError):
+    """A fit has used up its passes without settling, so its result cannot be trusted."""
 
 
 @dataclass(frozen=True)
@@ -28,19 +32,19 @@ class TrainingRows:
 
     def total(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Add up `measure(matrix)` over all matrices; the result is flat."""
-        return self.total_by_task(lambda matrices: sum(map(measure, matrices)))
-
-    def total_by_task(self, measure: Callable[[Iterator[np.ndarray]], np.ndarray]) -> np.ndarray:
-        """Add up `measure(matrices)`, called once per task with all of that task's matrices in turn."""
 
         def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _pack(measure(to_matrix(batch[0]) for batch in batches))
+            yield pack(sum(measure(to_matrix(batch[0])) for batch in batches))
+
+        return add_up(self.rows.mapInArrow(measure_task, PARTIAL), self.tasks)
+
 
-        partials, tasks = self.rows.mapInArrow(measure_task, _PARTIAL), self.tasks
-        while tasks > FAN_IN:
-            tasks = math.ceil(tasks / FAN_IN)
-            partials = partials.repartition(tasks).mapInArrow(_add_partials, _PARTIAL)
-        return sum(np.frombuffer(row.total) for row in partials.collect())
+def add_up(partials: DataFrame, count: int) -> np.ndarray:
+    """Add up `count` rows that `pack` made, in a tree of tasks."""
+    while count > FAN_IN:
+        count = math.ceil(count / FAN_IN)
+        partials = partials.repartition(count).mapInArrow(_add_partials, PARTIAL)
+    return sum(np.frombuffer(row.total) for row in partials.collect())
 
 
 @contextmanager
@@ -52,9 +56,10 @@ def training_rows(rows: DataFrame, values: Column, task_rows: int = 20_000) -> I
         yield TrainingRows(kept, count, tasks)
 
 
-def _pack(total: np.ndarray | int) -> pa.RecordBatch:
+def pack(total: np.ndarray | int) -> pa.RecordBatch:
+    """One row of `PARTIAL` that holds a partial sum."""
     return pa.record_batch({"total": [np.asarray(total, np.float64).tobytes()]})
 
 
 def _add_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _pack(sum(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["total"]))
+    yield pack(sum(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["total"]))

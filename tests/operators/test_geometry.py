@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.execution import local_table
+from millrace.ml.mean_shift import fit_modes
+from millrace.ml.mixture import fit_mixture
 from millrace.operators import neighbours
 from millrace.operators.blocks import compare_blocks
 from millrace.operators.components import connected_components
 from millrace.operators.kmeans import fit_kmeans
+from millrace.operators.passes import NotConvergedError
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan
 
@@ -54,11 +57,11 @@ def test_few_points_all_list_each_other(spark):
         assert_same_rows(found.select("id", "place", "neighbour_id"), expected)
 
 
-@pytest.mark.parametrize("finishing_edges", [100, 1000], ids=["contracted", "at once"])
-def test_long_chains_become_one_component(spark, finishing_edges):
+@pytest.mark.parametrize("block_edges", [100, 1000], ids=["contracted", "at once"])
+def test_long_chains_become_one_component(spark, block_edges):
     chain = np.random.default_rng(4).permutation(300).tolist()
     edges = [(0, *link) for link in zip(chain, chain[1:], strict=False)] + [(1, 5, 9), (1, 9, 7), (1, 3, 3), (1, 2, 1)]
-    labels = connected_components(local_table(spark, edges, "graph int, src bigint, dst bigint"), finishing_edges)
+    labels = connected_components(local_table(spark, edges, "graph int, src bigint, dst bigint"), block_edges)
     assert_same_rows(labels, [(0, node, 0) for node in range(1, 300)] + [(1, 7, 5), (1, 9, 5), (1, 2, 1)])
 
 
@@ -67,3 +70,17 @@ def test_kmeans_finds_a_tiny_far_cluster_and_never_repeats_a_centre(spark):
     fitted = fit_kmeans(points, [2, 5])
     assert fitted[2].sizes.tolist() == [59_997, 3] and fitted[2].inertia == pytest.approx(59_997 / 4, rel=1e-3)
     assert sorted(fitted[5].centres[:, 0]) == [0, 1, 1000] and fitted[5].inertia == 0
+
+
+@pytest.mark.parametrize(
+    ("limit", "fit"),
+    [
+        ("operators.kmeans.MAX_PASSES", lambda points: fit_kmeans(points, [3])),
+        ("ml.mixture.MAX_PASSES", lambda points: fit_mixture(points, 2)),
+        ("ml.mean_shift.MAX_STEPS", fit_modes),
+    ],
+)
+def test_a_fit_that_runs_out_of_passes_raises(spark, monkeypatch, limit, fit):
+    monkeypatch.setattr(f"millrace.{limit}", 1)
+    with pytest.raises(NotConvergedError):
+        fit(spark.range(300).selectExpr("array(sin(id), cos(id * id)) AS vector"))

@@ -1,177 +1,45 @@
-"""Cross-validating decision trees and random forests for a 0/1 label, all trials in shared passes.
+"""Scoring MLlib's decision trees and random forests in a search."""
 
-MLlib reads the rows once per level of each fit, and a nested search has hundreds of fits. Here one pass gathers
-the class counts for a level of all trees of all trials. Settings that differ only in depth or number of trees
-share their trees, since the smaller model is a part of the larger.
-"""
-
-import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import partial
-from itertools import batched
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
+from pyspark.ml import Pipeline, Transformer
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from millrace.execution import cached, task_count
 from millrace.functions.sampling import SEED
-from millrace.ml.tuning import Trial
-from millrace.operators.passes import TrainingRows, training_rows
-
-BINS = 16
-
-# The most class counts that one pass gathers; more trees than fit into that take further passes.
-COUNTS_PER_PASS = 2**22
-
-# What a row adds to its side's impurity, given the share that its label has there.
-CRITERIA = {"gini": lambda share: 1 - share, "entropy": lambda share: -np.log2(np.maximum(share, 1e-300))}
-
-# How often a row is in a tree's bootstrap sample: 256 outcomes in the proportions of Poisson(1).
-_BOOTSTRAP_COPIES = np.repeat(np.arange(6.0), [94, 94, 47, 16, 4, 1])
-
-# The upper borders of each feature's bins, in the order in which the features are cached.
-Borders = Mapping[str, Sequence[float]]
+from millrace.ml.features import class_label
+from millrace.ml.metrics import accuracy
+from millrace.ml.tuning import Trial, mllib_scorer
 
 
 class ForestSetting(NamedTuple):
-    """A plain decision tree, or a random forest if there is more than one tree."""
+    """The settings of a forest. A single tree sees all rows and features, and so is a plain decision tree."""
 
     features: tuple[str, ...]
     criterion: str
     max_depth: int
     trees: int = 1
-
-
-class _Rows(NamedTuple):
-    """Some of a task's rows, with each feature replaced by its bin."""
-
-    bins: np.ndarray
-    labels: np.ndarray
-    hashes: np.ndarray
-
-    @classmethod
-    def select(cls, matrix: np.ndarray, borders: Borders, features: Sequence[str], folds: Sequence[int]) -> "_Rows":
-        _, labels, hashes, *values = matrix[np.isin(matrix[:, 0], folds)].T
-        columns = dict(zip(borders, values, strict=True))
-        bins = np.column_stack([np.searchsorted(borders[name], columns[name]) for name in features])
-        return cls(bins, labels.astype(np.int64), hashes.astype(np.int64))
-
-
-class _Level(NamedTuple):
-    """Each node's feature and the last bin of its first child, and the share of label 1 in each child."""
-
-    feature: np.ndarray
-    last_bin: np.ndarray
-    child_shares: np.ndarray
-
-
-class _Tree:
-    """A complete binary tree. A node that does not split sends every row to its first child."""
-
-    def __init__(self, setting: ForestSetting, folds: tuple[int, ...], number: int) -> None:
-        self.setting, self.folds = setting, folds
-        self.levels: list[_Level] = []
-        generator, features = np.random.default_rng([SEED, number]), len(setting.features)
-        self._hash_multiplier = 2 * int(generator.integers(2**31)) + 1
-        tried = math.ceil(math.sqrt(features)) if setting.trees > 1 else features
-        shuffled = generator.random((2**setting.max_depth, features)).argsort()
-        self._candidates = np.sort(shuffled[:, :tried]).astype(np.int32)
-
-    @property
-    def next_candidates(self) -> np.ndarray:
-        """The features that each node of the next level may split on; empty once the tree is full."""
-        return self._candidates[2 ** len(self.levels) : 2 ** (len(self.levels) + 1)]
-
-    @property
-    def next_count_length(self) -> int:
-        return self.next_candidates.size * BINS * 2
-
-    def reached(self, rows: _Rows, depth: int) -> np.ndarray:
-        """Each row's node at a depth, counted from the left."""
-        positions, node = np.arange(len(rows.bins)), np.zeros(len(rows.bins), np.int64)
-        for level in self.levels[:depth]:
-            node = 2 * node + (rows.bins[positions, level.feature[node]] > level.last_bin[node])
-        return node
-
-    def share_of_ones(self, rows: _Rows, depth: int) -> np.ndarray:
-        """The tree's vote for each row if it were cut off at a depth."""
-        return self.levels[depth - 1].child_shares[self.reached(rows, depth)]
-
-    def count_next_level(self, rows: _Rows) -> np.ndarray:
-        """Count the rows by node, candidate feature, bin and label."""
-        node, tried = self.reached(rows, len(self.levels)), self.next_candidates.shape[1]
-        bins = np.take_along_axis(rows.bins, self.next_candidates[node], axis=1)
-        slots = ((node[:, None] * tried + np.arange(tried)) * BINS + bins) * 2 + rows.labels[:, None]
-        copies = None
-        if self.setting.trees > 1:
-            copies = _BOOTSTRAP_COPIES[(rows.hashes * self._hash_multiplier >> 24) % 256].repeat(tried)
-        return np.bincount(slots.ravel(), copies, self.next_count_length)
-
-    def add_level(self, counts: np.ndarray) -> None:
-        """Give each node of the next level its least impure split."""
-        candidates = self.next_candidates
-        below = counts.reshape(*candidates.shape, BINS, 2).cumsum(axis=2)
-        above = below[:, :, -1:] - below
-        # From here on the axes are node, split, side and label.
-        sides = np.stack([below, above], axis=3).reshape(len(candidates), -1, 2, 2)
-        sizes = sides.sum(axis=3, keepdims=True)
-        shares = sides / np.maximum(sizes, 1)
-        impurity = (sides * CRITERIA[self.setting.criterion](shares)).sum(axis=(2, 3))
-        divides = sizes.all(axis=(2, 3))
-        best = np.where(divides.any(axis=1), np.where(divides, impurity, np.inf).argmin(axis=1), BINS - 1)
-        nodes = np.arange(len(candidates))
-        self.levels.append(_Level(candidates[nodes, best // BINS], best % BINS, shares[nodes, best, :, 1].ravel()))
-
-
-def forest_accuracies(rows: DataFrame, key: str, label: str, trials: Sequence[Trial]) -> list[float | None]:
-    """Score trials of `ForestSetting` on rows with finite features; thresholds lie at the features' quantiles."""
-    features = list(dict.fromkeys(name for trial in trials for name in trial.setting.features))
-    quantiles = rows.approxQuantile(features, [step / (BINS - 1) for step in range(BINS - 1)], 0.001)
-    borders, forests = dict(zip(features, quantiles, strict=True)), _plant(trials)
-    values = F.array("fold", label, F.hash(key), *features).cast("array<double>")
-    with training_rows(rows, values, task_rows=3000) as training:
-        if not training.count:
-            return [None] * len(trials)
-        _grow(training, borders, list(dict.fromkeys(tree for forest in forests.values() for tree in forest)))
-        outcomes = training.total(partial(_count_hits, borders, [(trial, forests[trial]) for trial in trials]))
-    return [float(hits / size) if size else None for hits, size in outcomes.reshape(-1, 2)]
-
-
-def _plant(trials: Sequence[Trial]) -> dict[Trial, list[_Tree]]:
-    """Give each trial its trees, shared with the trials that differ from it only in size."""
-    alike = defaultdict(list)
-    for trial in trials:
-        alike[trial.setting.features, trial.setting.criterion, trial.train, trial.setting.trees > 1].append(trial)
-    forests = {}
-    for (features, criterion, folds, _), group in alike.items():
-        depth, size = max(own.setting.max_depth for own in group), max(own.setting.trees for own in group)
-        trees = [_Tree(ForestSetting(features, criterion, depth, size), folds, number) for number in range(size)]
-        forests |= {trial: trees[: trial.setting.trees] for trial in group}
-    return forests
-
-
-def _grow(training: TrainingRows, borders: Borders, trees: Sequence[_Tree]) -> None:
-    while growing := [tree for tree in trees if tree.next_count_length]:
-        passes = math.ceil(sum(tree.next_count_length for tree in growing) / COUNTS_PER_PASS)
-        for group in batched(growing, math.ceil(len(growing) / passes)):
-            counts = training.total(partial(_count_next_levels, borders, group))
-            for tree in group:
-                own, counts = np.split(counts, [tree.next_count_length])
-                tree.add_level(own)
-
-
-def _count_next_levels(borders: Borders, trees: Sequence[_Tree], matrix: np.ndarray) -> np.ndarray:
-    views = {(tree.setting.features, tree.folds) for tree in trees}
-    selected = {view: _Rows.select(matrix, borders, *view) for view in views}
-    return np.concatenate([tree.count_next_level(selected[tree.setting.features, tree.folds]) for tree in trees])
-
-
-def _count_hits(borders: Borders, forests: Sequence[tuple[Trial, Sequence[_Tree]]], matrix: np.ndarray) -> np.ndarray:
-    outcomes = []
-    for (setting, _, test), trees in forests:
-        rows = _Rows.select(matrix, borders, setting.features, test)
-        share = np.mean([tree.share_of_ones(rows, setting.max_depth) for tree in trees], axis=0)
-        outcomes.append((((share > 0.5) == rows.labels).sum(), len(rows.labels)))
-    return np.array(outcomes)
+    bins: int = 32
+
+
+def forest_accuracies(rows: DataFrame, label: str, trials: Sequence[Trial], classes: int = 2) -> list[float | None]:
+    """Score trials whose setting is a `ForestSetting`."""
+    labelled = rows.select(*rows.drop(label).columns, class_label(label, classes))
+    with cached(labelled.repartition(task_count(rows.sparkSession, rows.count(), 20_000))) as kept:
+        return mllib_scorer(kept, _fit, accuracy("label", "prediction"))(trials)
+
+
+def _fit(setting: ForestSetting, training: DataFrame) -> Transformer:
+    forest = RandomForestClassifier(
+        impurity=setting.criterion,
+        maxDepth=setting.max_depth,
+        numTrees=setting.trees,
+        maxBins=setting.bins,
+        bootstrap=setting.trees > 1,
+        seed=SEED,
+    )
+    assembler = VectorAssembler(inputCols=list(setting.features), outputCol="features")
+    return Pipeline(stages=[assembler, forest]).fit(training)

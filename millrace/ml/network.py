@@ -1,9 +1,8 @@
 """Small neural networks for square grey images: batch scoring, storage as tables, and data-parallel training."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,17 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import local_table
+from millrace.execution import cached, local_table, task_count
 from millrace.functions.arrays import peak_position
 from millrace.functions.sampling import SEED
 from millrace.operators.images import WHITE, convolve, max_pool
 from millrace.operators.matrices import to_lists, to_matrix
-from millrace.operators.passes import training_rows
+from millrace.operators.passes import PARTIAL, add_up, pack
 
 BATCH_IMAGES = 64
-
-# A task with few rows goes through them again until it has taken this many steps.
-STEPS_PER_PASS = 40
+STEP_IMAGES = 32
+SHARD_IMAGES = 1000
 
 # How slowly Adam forgets past gradients and their squares.
 MOMENTUM_DECAY, ENERGY_DECAY = 0.9, 0.999
@@ -83,21 +81,32 @@ class Network:
 
 
 def train_dense_network(
-    images: DataFrame, label: str, sizes: Sequence[int], passes: int = 4, rate: float = 0.003, dropout: float = 0.2
+    images: DataFrame,
+    key: str,
+    label: str,
+    sizes: Sequence[int],
+    passes: int = 4,
+    epochs: int = 3,
+    rate: float = 0.003,
+    dropout: float = 0.2,
 ) -> Network:
     """Train layers of the given sizes, from pixels to classes, on the cross-entropy.
 
-    In each pass every task continues from the shared weights with Adam on its own rows, and the results are
-    averaged (McMahan et al., 2017). That takes a few passes, where MLlib's sigmoid perceptron needs one for
-    every step. `dropout` is the share of each layer's inputs that a training step leaves out.
+    The rows are dealt into shards by the hash of their `key`. In each pass every shard continues from the shared
+    weights for `epochs` epochs of Adam, and the results are averaged (McMahan et al., 2017). That takes a few passes,
+    where MLlib's sigmoid perceptron needs one for every step. Neither partitioning nor the number of cores has a say
+    in the result. `dropout` is the share of each layer's inputs that a training step leaves out.
     """
     shapes, generator = list(pairwise(sizes)), np.random.default_rng(SEED)
     start = [Layer(generator.normal(0, math.sqrt(2 / shape[0]), shape), np.zeros(shape[1])) for shape in shapes]
-    numbers = _flatten(start)
-    with training_rows(images, F.concat(F.array(label), "pixels"), task_rows=500) as training:
-        for pass_no in range(passes if training.count else 0):
-            train = partial(_train_locally, numbers.astype(np.float32), shapes, rate, dropout, pass_no)
-            numbers = training.total_by_task(train) / training.count
+    numbers, count = _flatten(start), images.count()
+    shards, draw = 2 + count // SHARD_IMAGES, F.xxhash64(key)
+    dealt = images.select(F.pmod(draw, F.lit(shards)).cast("int"), draw, F.concat(F.array(label), "pixels"))
+    tasks = min(shards, task_count(images.sparkSession, count, SHARD_IMAGES // 4))
+    with cached(dealt.toDF("shard", "draw", "values").repartitionById(tasks, "shard")) as kept:
+        for pass_no in range(passes if count else 0):
+            lesson = _Lesson(numbers.astype(np.float32), shapes, epochs, rate, dropout, pass_no)
+            numbers = add_up(lesson.give_to(kept), shards) / count
     return Network(_unflatten(numbers, shapes))
 
 
@@ -139,27 +148,33 @@ def _gradient(layers: Sequence[Layer], batch: np.ndarray, dropout: float, genera
     return _flatten(slopes[::-1]) / len(batch)
 
 
-def _train_locally(
-    start: np.ndarray,
-    shapes: Sequence[Sequence[int]],
-    rate: float,
-    dropout: float,
-    pass_no: int,
-    matrices: Iterator[np.ndarray],
-) -> np.ndarray:
-    """Return one task's trained numbers, multiplied by its number of rows."""
-    numbers, generator = start.copy(), np.random.default_rng([SEED, pass_no])
-    layers = _unflatten(numbers, shapes)
-    momentum, energy, step, rows = np.zeros_like(numbers), np.zeros_like(numbers), 0, 0
-    for matrix in matrices:
-        rows += len(matrix)
-        epochs = math.ceil(STEPS_PER_PASS * BATCH_IMAGES / len(matrix)) if not step else 1
-        order = np.concatenate([generator.permutation(len(matrix)) for _ in range(epochs)])
-        for chosen in np.array_split(order, math.ceil(len(order) / BATCH_IMAGES)):
-            step += 1
-            gradient = _gradient(layers, matrix[chosen], dropout, generator)
+class _Lesson(NamedTuple):
+    """What every shard does in one pass."""
+
+    start: np.ndarray
+    shapes: Sequence[Sequence[int]]
+    epochs: int
+    rate: float
+    dropout: float
+    pass_no: int
+
+    def give_to(self, shards: DataFrame) -> DataFrame:
+        """Return each shard's trained numbers, multiplied by its number of rows."""
+
+        def train(shard: pa.Table) -> pa.Table:
+            return pa.table(pack(len(shard) * self.learn(to_matrix(shard.sort_by("draw")["values"]))))
+
+        return shards.groupBy("shard").applyInArrow(train, PARTIAL)
+
+    def learn(self, matrix: np.ndarray) -> np.ndarray:
+        """Run Adam over rows of a label and pixels."""
+        numbers, generator = self.start.copy(), np.random.default_rng([SEED, self.pass_no])
+        layers, momentum, energy = _unflatten(numbers, self.shapes), np.zeros_like(numbers), np.zeros_like(numbers)
+        order = np.concatenate([generator.permutation(len(matrix)) for _ in range(self.epochs)])
+        for step, chosen in enumerate(np.array_split(order, math.ceil(len(order) / STEP_IMAGES)), start=1):
+            gradient = _gradient(layers, matrix[chosen], self.dropout, generator)
             momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
             energy += (1 - ENERGY_DECAY) * (gradient * gradient - energy)
             start_up = math.sqrt(1 - ENERGY_DECAY**step) / (1 - MOMENTUM_DECAY**step)
-            numbers -= rate * start_up * momentum / (np.sqrt(energy) + 1e-8)
-    return numbers * rows
+            numbers -= self.rate * start_up * momentum / (np.sqrt(energy) + 1e-8)
+        return numbers

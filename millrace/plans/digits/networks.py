@@ -1,6 +1,6 @@
 """Training networks that read digits, and applying saved ones."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import concurrently, materialize
@@ -8,21 +8,21 @@ from millrace.functions.sampling import is_drawn
 from millrace.ml.metrics import accuracy
 from millrace.ml.network import Network, train_dense_network
 from millrace.operators.joins import union_all, with_overall
-from millrace.plans.digits.scans import SIDE, grids, normalise, photos
+from millrace.plans.digits.scans import DIGITS, SIDE, grids, is_labelled, normalise, photos
 from millrace.workspace import job_folder
 
-DIGITS = 10
 LAYER_SIZES = {"softmax": (SIDE * SIDE, DIGITS), "hidden": (SIDE * SIDE, 128, 128, DIGITS)}
 HELD_OUT_SHARE = 0.2
 
 
 def digit_dense_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a one-layer and a three-layer network to read digits, and score both on the same held-out grids."""
-    held_out = _is_labelled() & is_drawn("scan_id", share=HELD_OUT_SHARE)
+    held_out = is_labelled() & is_drawn("scan_id", share=HELD_OUT_SHARE)
     images = materialize(grids(spark, data_dir).withColumn("held_out", held_out))
 
     def classify(model: str) -> DataFrame:
-        network = train_dense_network(images.where(_is_labelled() & ~F.col("held_out")), "digit", LAYER_SIZES[model])
+        training = images.where(is_labelled() & ~F.col("held_out"))
+        network = train_dense_network(training, "scan_id", "digit", LAYER_SIZES[model])
         scored = network.score(images).select(F.lit(model).alias("model"), "scan_id", "digit", "held_out", "predicted")
         scored = materialize(scored)
         return with_overall(scored, scored.where("held_out"), accuracy=accuracy("digit", "predicted"))
@@ -33,20 +33,16 @@ def digit_dense_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def digit_photo_recognition(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save a network on the grids, then read the photos with the reloaded network and count its errors."""
     output = output or job_folder(spark, "digit_photo_recognition", data_dir)
-    network = train_dense_network(grids(spark, data_dir).where(_is_labelled()), "digit", LAYER_SIZES["hidden"])
-    network.save(spark, f"{output}/network")
+    training = grids(spark, data_dir).where(is_labelled())
+    train_dense_network(training, "scan_id", "digit", LAYER_SIZES["hidden"]).save(spark, f"{output}/network")
 
     scored = Network.load(spark, f"{output}/network").score(normalise(photos(spark, data_dir)))
     scored = materialize(scored.select("scan_id", "digit", "predicted"))
     errors = F.count_if(F.col("predicted") != F.col("digit"))
-    return with_overall(scored, scored.where(_is_labelled()), labelled_photos=F.count("*"), error_count=errors)
+    return with_overall(scored, scored.where(is_labelled()), labelled_photos=F.count("*"), error_count=errors)
 
 
 def score_digit_grids(spark: SparkSession, data_dir: str, network_folder: str) -> DataFrame:
     """Apply a saved network, convolutional or dense, to every grid."""
     scored = Network.load(spark, network_folder).score(grids(spark, data_dir))
     return scored.select("scan_id", "probabilities", "predicted")
-
-
-def _is_labelled() -> Column:
-    return F.col("digit").isNotNull() & F.col("digit").between(0, DIGITS - 1)

@@ -29,8 +29,8 @@ DEFAULT_GRIDS = {
     "knn": {"neighbours": (2, 5, 10, 15, 20, 30)},
     "logistic": {"penalty": ("l1", "l2"), "inverse_strength": (0.01, 1, 100)},
     "hinge": {"penalty": ("none", "l1", "l2"), "strength": (0.00001, 0.001)},
-    "tree": {"criterion": ("gini", "entropy"), "max_depth": (2, 3, 4, 5, 6)},
-    "forest": {"criterion": ("gini", "entropy"), "max_depth": (5,), "trees": (10, 20)},
+    "tree": {"criterion": ("gini", "entropy"), "max_depth": (3, 6), "bins": (32,)},
+    "forest": {"criterion": ("gini", "entropy"), "max_depth": (5,), "trees": (10, 100), "bins": (32,)},
 }
 
 # The feature columns for each scaler and feature set.
@@ -47,7 +47,7 @@ def passenger_model_comparison(
     examples, designs = _examples(labelled(read_table(spark, data_dir, "passengers")))
     features = list(dict.fromkeys(name for columns in designs.values() for name in columns))
     with linear_trainer(examples, features, "survived", OUTER_FOLDS * FOLDS) as trainer:
-        trees = partial(forest_accuracies, examples, "passenger_id", "survived")
+        trees = partial(forest_accuracies, examples, "survived")
         scorers = {
             "knn": partial(neighbour_accuracies, examples, "passenger_id", "survived"),
             "logistic": trainer.accuracies,

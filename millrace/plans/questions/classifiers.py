@@ -36,9 +36,18 @@ class LogisticSetting(NamedTuple):
 
 
 def classify_questions(
-    spark: SparkSession, data_dir: str, output: str | None = None, model_type: ModelType = "forest"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model_type: ModelType = "forest",
+    trees: int = 100,
+    max_depth: int = 8,
+    bins: int = 4,
 ) -> DataFrame:
-    """Prepare the questions, train a forest or a tuned logistic model, and report its held-out accuracy."""
+    """Prepare the questions, train a forest or a tuned logistic model, and report its held-out accuracy.
+
+    The forest's `trees` have up to `max_depth` levels. Few `bins` suffice, as a word seldom occurs more than thrice.
+    """
     if model_type not in get_args(ModelType):
         raise ValueError(f"Unknown model type {model_type!r}; choose one of {', '.join(get_args(ModelType))}.")
     bags = _prepared_questions(spark, data_dir, output or job_folder(spark, "classify_questions", data_dir))
@@ -46,7 +55,7 @@ def classify_questions(
         if training.isEmpty():
             model = untrained()
         elif model_type == "forest":
-            model = RandomForestClassifier(numTrees=100, maxDepth=8, maxBins=4, seed=SEED).fit(training)
+            model = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, maxBins=bins, seed=SEED).fit(training)
         else:
             scores = _logistic_scores(training)
             model = _fit_logistic(max(scores, key=scores.get), training)

@@ -12,7 +12,7 @@ from millrace.ml.forests import ForestSetting, forest_accuracies
 from millrace.ml.knn import NeighbourSetting, neighbour_accuracies
 from millrace.ml.linear import LinearSetting, linear_trainer
 from millrace.ml.metrics import accuracy
-from millrace.ml.network import Layer, Network
+from millrace.ml.network import Layer, Network, train_dense_network
 from millrace.ml.tuning import Trial, mllib_scorer, nested_cross_validate, with_stratified_folds
 from tests import brute_force
 
@@ -55,24 +55,28 @@ def test_linear_trials_learn_only_from_their_own_folds_and_features(rows):
         )
 
 
-def test_shared_trees_score_as_separate_mllib_trees(rows):
+def test_a_forest_of_one_tree_scores_as_a_decision_tree(rows):
     def fit(setting, training):
         return DecisionTreeClassifier(impurity=setting.criterion, maxDepth=setting.max_depth).fit(training)
 
     trials = [
         Trial(ForestSetting(FEATURES, rule, depth), (0, 1), (2,)) for rule in ("gini", "entropy") for depth in (1, 3)
     ]
-    assert forest_accuracies(rows, "id", "label", trials) == scores_by_mllib(rows, fit, trials)
+    assert forest_accuracies(rows.drop("features"), "label", trials) == scores_by_mllib(rows, fit, trials)
 
 
-def test_a_forest_scores_alike_alone_and_as_part_of_a_larger_one(rows, monkeypatch):
-    small, large = (
-        Trial(ForestSetting(FEATURES, "gini", depth, trees), (0, 1), (2,)) for depth, trees in ((2, 5), (3, 15))
-    )
-    (alone,) = forest_accuracies(rows, "id", "label", [small])
-    monkeypatch.setattr("millrace.ml.forests.COUNTS_PER_PASS", 2000)
-    together = forest_accuracies(rows, "id", "label", [small, large])
-    assert together[0] == alone and together[1] > 0.75
+def test_a_forest_of_a_hundred_trees_beats_a_stump(rows):
+    trials = [Trial(ForestSetting(FEATURES, "gini", *size), (0, 1), (2,)) for size in ((1, 1), (3, 100))]
+    stump, forest = forest_accuracies(rows.drop("features"), "label", trials)
+    assert forest > max(stump, 0.75)
+
+
+def test_partitioning_and_cores_have_no_say_in_a_trained_network(rows, monkeypatch):
+    images = rows.select("id", "label", F.array(*FEATURES).cast("array<int>").alias("pixels"))
+    first = train_dense_network(images, "id", "label", (3, 4, 2), passes=2)
+    monkeypatch.setattr("millrace.ml.network.task_count", lambda *_: 1)
+    second = train_dense_network(images.repartition(7), "id", "label", (3, 4, 2), passes=2)
+    assert all(np.array_equal(a.weights, b.weights) for a, b in zip(first.layers, second.layers, strict=True))
 
 
 def test_neighbour_trials_match_brute_force(rows, table):

@@ -38,3 +38,8 @@ def test_logistic_search_tests_only_its_best_setting(spark, medium_dir):
 def test_an_unknown_model_type_is_refused(spark, awkward_dir):
     with pytest.raises(ValueError, match="Unknown model type"):
         classifiers.classify_questions(spark, awkward_dir, model_type="guesswork")
+
+
+def test_the_tuned_logistic_model_beats_the_commonest_language_by_a_wide_margin(spark, large_dir):
+    scored = classifiers.classify_questions(spark, large_dir, model_type="logistic").toPandas()
+    assert scored.accuracy[0] > scored.label.value_counts(normalize=True).max() + 0.35

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from millrace.execution import local_table, materialize
 from millrace.operators.blocks import BLOCK_ROWS, compare_blocks
 from millrace.operators.boxes import Boxes, fit_boxes
-from millrace.operators.kmeans import assign, rough_centres
+from millrace.operators.joins import broadcast_if_small
+from millrace.operators.kmeans import rough_centres, rough_centres_of
 from millrace.operators.matching import MATCH_SCHEMA, RANK_UNIT, match, route, vectors_of
-from millrace.operators.matrices import squared_distances
+from millrace.operators.matrices import pack_rows, squared_distances
 from millrace.operators.ordering import top_per_group
 
-# The most numbers in the centres of an inverted file. Past that, cells grow instead of multiplying.
-CENTRE_NUMBERS = 2**22
+# The points per cell of an inverted file.
+CELL_ROWS = 32
 
 _RESULT = "search int, id bigint, place int, neighbour_id bigint, squared_distance double"
 
@@ -60,32 +61,57 @@ def nearest_neighbours(queries: DataFrame, examples: DataFrame, count: int) -> D
 
 
 def approximate_neighbours(points: DataFrame, count: int, probes: int | None = None) -> DataFrame:
-    """Find `count` near other points for each `id` and `vector`, with an inverted file.
+    """Find `count` near other points for each `id` and `vector`, with an inverted file of two levels.
 
-    About √n k-means centres divide the space, and each point searches the cells of its `probes` nearest
-    centres, and more if those hold too few points. Distances are exact; only the choice is approximate.
-    The result has the columns of `nearest_neighbours`.
+    Cells hold about `CELL_ROWS` points at every size, so their centres are a table. They are grouped into regions,
+    about the square root of their number, and only the regions' centres travel to the tasks. A point finds its
+    `probes` nearest cells within a few regions and searches those; by default, `probes` grows with the logarithm of
+    the size. A point whose cells hold too few others is searched exactly. Distances are always exact. The result has
+    the columns of `nearest_neighbours`.
     """
-    points = _with_defaults(points)
+    points = materialize(_with_defaults(points))
     examples = materialize(_first_copies(points, count))
-    size, dimensions = examples.selectExpr("count(*)", "max(size(vector))").first()
+    size = examples.count()
     if not size:
         return local_table(points.sparkSession, [], _RESULT)
 
-    centres = rough_centres(examples, size, min(math.isqrt(size), CENTRE_NUMBERS // dimensions))
-    residents = materialize(route(examples, partial(_nearest_cell, centres)))
-    counted = dict(residents.groupBy("cell").count().collect())
-    cell_sizes = np.array([counted.get(cell, 0) for cell in range(len(centres))])
+    regions = rough_centres(examples, size, math.ceil(math.sqrt(size / CELL_ROWS)))
+    probes = probes or math.ceil(math.log2(size + 1))
+    askers = route(points, partial(_nearest_cells, regions, math.ceil(math.sqrt(2 * probes))))
+    answers = compare_blocks(askers, _cell_centres(examples, regions), partial(match, count=probes), MATCH_SCHEMA)
+    probed = materialize(_best(answers, probes).selectExpr("id", "place", "neighbour_id AS cell"))
+    visitors, residents = _packed(points).join(probed, "id"), _packed(examples).join(probed.where("place = 1"), "id")
+    found = materialize(_best(compare_blocks(visitors, residents, partial(match, count=count), MATCH_SCHEMA), count))
 
-    probes = probes or max(6, round(0.75 * math.sqrt(len(centres))))
-    visitors = route(points, partial(_probed_cells, centres, cell_sizes, probes, count))
-    return _best(compare_blocks(visitors, residents, partial(match, count=count), MATCH_SCHEMA), count)
+    short = points.join(found.where(F.col("place") == count), "id", "left_anti")
+    if short.isEmpty():
+        return found
+    return nearest_neighbours(short, examples, count).unionByName(found.join(short, "id", "left_anti"))
 
 
-def symmetric_graph(points: DataFrame, count: int) -> DataFrame:
+def _cell_centres(examples: DataFrame, regions: np.ndarray) -> DataFrame:
+    """Place the cells' centres region by region. A crowded region is dealt into blocks that each place a share."""
+    homes = materialize(route(examples, partial(_nearest_cells, regions, 1)))
+    blocks = homes.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    dealt = homes.join(broadcast_if_small(blocks, len(regions)), "cell")
+
+    def place(block: pa.Table) -> pa.Table:
+        centres = rough_centres_of(vectors_of(block.sort_by("draw")), math.ceil(len(block) / CELL_ROWS))
+        return pa.table({"cell": block["cell"][: len(centres)], "vector": pack_rows(centres.astype(np.float32))})
+
+    groups = dealt.withColumn("draw", F.xxhash64("id")).groupBy("cell", F.pmod("draw", "blocks"))
+    centres = groups.applyInArrow(place, "cell bigint, vector binary")
+    return materialize(centres.selectExpr("*", "xxhash64(vector) AS id", "int(NULL) AS fold").distinct())
+
+
+def _packed(points: DataFrame) -> DataFrame:
+    return route(points, lambda rows: (np.arange(len(rows)), np.zeros(len(rows)))).drop("cell")
+
+
+def symmetric_graph(points: DataFrame, count: int, approximate: bool = False) -> DataFrame:
     """Link each point with its `count` nearest, in both directions: `weight` is 1 if mutual, else 0.5."""
     return (
-        nearest_neighbours(points, points, count)
+        (approximate_neighbours(points, count) if approximate else nearest_neighbours(points, points, count))
         .selectExpr("stack(2, id, neighbour_id, neighbour_id, id) AS (src_id, dst_id)", "squared_distance")
         .groupBy("src_id", "dst_id")
         .agg(F.sqrt(F.min("squared_distance")).alias("distance"), (F.count("*") / 2).alias("weight"))
@@ -138,14 +164,6 @@ def _other_boxes(boxes: Boxes, rows: pa.RecordBatch) -> tuple[np.ndarray, np.nda
     return numbers[elsewhere], cells[elsewhere]
 
 
-def _nearest_cell(centres: np.ndarray, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return np.arange(len(rows)), assign(vectors_of(rows), centres)
-
-
-def _probed_cells(
-    centres: np.ndarray, cell_sizes: np.ndarray, probes: int, count: int, rows: pa.RecordBatch
-) -> tuple[np.ndarray, np.ndarray]:
-    nearest_first = squared_distances(vectors_of(rows), centres).argsort(axis=1)
-    points_before = cell_sizes[nearest_first].cumsum(axis=1) - cell_sizes[nearest_first]
-    numbers, ranks = np.nonzero((np.arange(len(centres)) < probes) | (points_before <= count))
-    return numbers, nearest_first[numbers, ranks]
+def _nearest_cells(centres: np.ndarray, count: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    nearest = squared_distances(vectors_of(rows), centres).argsort(axis=1)[:, :count]
+    return np.repeat(np.arange(len(rows)), nearest.shape[1]), nearest.ravel()

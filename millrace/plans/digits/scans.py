@@ -1,16 +1,18 @@
 """Preparing and comparing scans: 'grid' scans are ready for models, and 'photo' scans must be normalised."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import spread
+from millrace.execution import cached, spread
 from millrace.operators.images import feature_map, is_grey_image, normalised_photo
-from millrace.operators.neighbours import approximate_neighbours
+from millrace.operators.neighbours import approximate_neighbours, symmetric_graph
+from millrace.sources.files import report_unreadable
 from millrace.sources.images import read_images
 from millrace.sources.tables import read_table, save_table
 
 # A grid is SIDE pixels square, and its digit fits a square of BOX pixels.
 SIDE, BOX = 28, 20
+DIGITS = 10
 
 # The filter that feature maps are made with, row by row.
 KERNEL = ((0, 1, 0), (1, 0, 1), (2, 1, 0))
@@ -23,6 +25,11 @@ MAP_KINDS = {
 }
 
 
+def is_labelled() -> Column:
+    """True for the scans whose digit is known."""
+    return F.col("digit").isNotNull() & F.col("digit").between(0, DIGITS - 1)
+
+
 def grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the complete grid scans as `scan_id`, `digit` and `pixels`."""
     scans = read_table(spark, data_dir, "digit_scans").where(F.col("scan_kind") == "grid")
@@ -44,8 +51,13 @@ def normalise(images: DataFrame) -> DataFrame:
 
 
 def normalise_photo_folder(spark: SparkSession, photo_folder: str, output: str) -> DataFrame:
-    """Turn image files of handwritten digits into centred grids, saved as a table of `file_name` and `pixels`."""
-    return save_table(normalise(read_images(spark, photo_folder)), f"{output}/normalised")
+    """Turn image files of handwritten digits into centred grids, saved as a table of `file_name` and `pixels`.
+
+    Files that are no images are listed in `unreadable`.
+    """
+    with cached(read_images(spark, photo_folder)) as images:
+        report_unreadable(images.where(F.size("pixels") == 0).select("file_name"), f"{output}/unreadable")
+        return save_table(normalise(images.where(F.size("pixels") > 0)), f"{output}/normalised")
 
 
 def digit_convolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +71,15 @@ def neighbour_search_approx(
     spark: SparkSession, data_dir: str, neighbours: int = 10, probes: int | None = None
 ) -> DataFrame:
     """Find each grid's most similar grids approximately; more `probes` miss fewer and cost more."""
-    points = grids(spark, data_dir).select(
-        F.col("scan_id").alias("id"), F.col("pixels").cast("array<smallint>").alias("vector")
-    )
-    return approximate_neighbours(points, neighbours, probes).select(
+    return approximate_neighbours(_points(spark, data_dir), neighbours, probes).select(
         F.col("id").alias("scan_id"), "place", "neighbour_id", F.col("squared_distance").cast("bigint")
     )
+
+
+def neighbour_graph_approx(spark: SparkSession, data_dir: str, neighbours: int = 10) -> DataFrame:
+    """Build the symmetric graph of similar grids approximately, with work that grows about as the table does."""
+    return symmetric_graph(_points(spark, data_dir), neighbours, approximate=True)
+
+
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grids(spark, data_dir).select("scan_id", F.col("pixels").cast("array<smallint>")).toDF("id", "vector")

@@ -1,12 +1,13 @@
-"""Decision trees for a 0/1 label with exact thresholds, where MLlib only tries the borders of a few bins."""
+"""Decision trees with exact thresholds, where MLlib only tries the borders of a few bins. Labels count from 0."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import materialize
+from millrace.execution import materialize, spread
 from millrace.functions.columns import array_literal
 from millrace.operators.joins import join_lookup
 from millrace.operators.ordering import in_order
@@ -14,18 +15,15 @@ from millrace.operators.ordering import in_order
 # Splits whose impurities differ by no more than this are equally good.
 TIE_MARGIN = 1e-12
 
-# Rows look nodes up in an array by id, which doubles in length with every level.
-DEEPEST = 20
-
-# The impurity of a set of rows in SQL, given the share p of them that have label 1. The logarithm of 0 is null.
+# The impurity of a set of rows in SQL, given the share of each class in it. The logarithm of 0 is null.
 CRITERIA = {
-    "gini": "2 * {p} * (1 - {p})",
-    "entropy": "nvl(-{p} * log2({p}) - (1 - {p}) * log2(1 - {p}), 0)",
-    "misclass": "least({p}, 1 - {p})",
+    "gini": lambda shares: " + ".join(f"{p} * (1 - {p})" for p in shares),
+    "entropy": lambda shares: " + ".join(f"nvl(-{p} * log2({p}), 0)" for p in shares),
+    "misclass": lambda shares: f"1 - greatest({', '.join(shares)})",
 }
 
-# The number of rows, and of rows with label 1, in each node of one level.
-Level = Mapping[int, tuple[int, int]]
+# The rows of each class in the nodes of one level, which go by their position in the list of all nodes.
+Level = Mapping[int, Sequence[int]]
 
 
 class Node(NamedTuple):
@@ -40,11 +38,11 @@ class Node(NamedTuple):
     purity: float
 
 
-def best_splits(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+def best_splits(rows: DataFrame, features: Sequence[str], label: str, classes: int = 2) -> DataFrame:
     """Give each non-constant feature's best threshold under every criterion; the lowest wins a tie."""
-    examples = _examples(rows, features, label)
-    splits = _candidate_splits(examples, *_measure(examples))
-    scores = F.create_map(*(part for name in CRITERIA for part in (F.lit(name), _impurity(name))))
+    examples = rows.select(F.lit(0), _values(features), label, F.lit(1)).toDF("node", "values", "label", "count")
+    splits = _candidate_splits(examples, *_measure(examples, classes), classes)
+    scores = F.create_map(*(part for name in CRITERIA for part in (F.lit(name), _impurity(name, classes))))
     scored = splits.select("*", F.explode(scores).alias("criterion", "impurity"))
     best = _least_impure(scored, ["feature_no", "criterion"], len(features) * len(CRITERIA))
     feature = F.lit(list(features))[F.col("feature_no")]
@@ -56,116 +54,121 @@ def grow_tree(
     features: Sequence[str],
     label: str,
     criterion: str = "gini",
-    max_depth: int = 10,
+    max_depth: int | None = 10,
     leaf_rows: int = 2,
     leaf_purity: float = 0.99,
+    classes: int = 2,
+    packed_in: str | None = None,
 ) -> list[Node]:
-    """Grow a tree with one pass over the distinct rows per level, and return its nodes.
+    """Grow a tree with one pass over the distinct rows per level, and return its nodes, level by level.
 
     A node stays a leaf at `max_depth`, with at most `leaf_rows` rows, with at least `leaf_purity`, or when no
-    feature varies in it. Ties between splits go to the earlier feature, then to the lower threshold.
+    feature varies in it. Ties between splits go to the earlier feature, then to the lower threshold. The features
+    are columns, or the elements of the array column `packed_in`.
     """
-    if max_depth > DEEPEST:
-        raise ValueError(f"A tree can be at most {DEEPEST} levels deep.")
-    examples = materialize(_examples(rows, features, label).groupBy("node", "values").agg(*_sums()))
-    level, distinct_rows = _measure(examples)
-    nodes = []
-    while level:
-        leaves = [_leaf(node_id, *counts) for node_id, counts in level.items()]
+    labelled = rows.select(_values(features, packed_in), label).toDF("values", "label")
+    examples = materialize(spread(labelled.groupBy("values", "label").count()))
+    level, distinct_rows = _measure(examples, classes)
+    nodes = [_leaf(0, counts) for counts in level.values()]
+    while True:
         growing = {
-            leaf.node_id: level[leaf.node_id]
-            for leaf in leaves
-            if leaf.tree_depth < max_depth and leaf.row_count > leaf_rows and leaf.purity < leaf_purity
+            place: counts
+            for place, counts in level.items()
+            if nodes[place].tree_depth != max_depth and sum(counts) > leaf_rows and nodes[place].purity < leaf_purity
         }
-        chosen, level = {}, {}
-        if growing:
-            placed = examples.withColumn("node", _node_reached(nodes, features))
-            splits = _candidate_splits(placed, growing, distinct_rows).withColumn("impurity", _impurity(criterion))
-            chosen = {split.node: split for split in _least_impure(splits, ["node"], len(growing)).collect()}
-        for node in leaves:
-            if split := chosen.get(node.node_id):
-                level[2 * node.node_id + 1] = (split.rows_above, split.ones_above)
-                level[2 * node.node_id + 2] = (split.rows_below, split.ones_below)
-                node = node._replace(feature=features[split.feature_no], threshold=split.threshold)
-            nodes.append(node)
-    return nodes
-
-
-def with_tree_prediction(rows: DataFrame, nodes: Sequence[Node], features: Sequence[str]) -> DataFrame:
-    """Add the `node_id`, `predicted` label and `purity` of the leaf that each row reaches."""
-    leaves = {node.node_id: {"predicted": node.predicted, "purity": node.purity} for node in nodes}
-    leaf = _by_node(leaves, "struct<predicted: int, purity: double>", F.col("node_id"))
-    return (
-        rows.withColumn("values", F.array(*features).cast("array<double>"))
-        .withColumn("node_id", _node_reached(nodes, features))
-        .select(*rows.columns, "node_id", leaf["predicted"].alias("predicted"), leaf["purity"].alias("purity"))
-    )
+        if not growing:
+            return nodes
+        placed = examples.withColumn("node", _node_reached(nodes, features))
+        splits = _candidate_splits(placed, growing, distinct_rows, classes)
+        scored = splits.withColumn("impurity", _impurity(criterion, classes))
+        level = {}
+        for split in sorted(_least_impure(scored, ["node"], len(growing)).collect()):
+            parent = nodes[split.node]
+            nodes[split.node] = parent._replace(feature=features[split.feature_no], threshold=split.threshold)
+            for side, counts in enumerate((split.above, split.below), start=1):
+                level[len(nodes)] = counts
+                nodes.append(_leaf(2 * parent.node_id + side, counts))
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    values = F.array(*features).cast("array<double>")
-    return rows.select(F.lit(0), values, F.lit(1), label).toDF("node", "values", "rows", "ones")
+def with_tree_prediction(
+    rows: DataFrame, nodes: Sequence[Node], features: Sequence[str], packed_in: str | None = None
+) -> DataFrame:
+    """Add the `leaf_depth`, `predicted` label and `purity` of the leaf that each row reaches."""
+    leaves = ({"leaf_depth": node.tree_depth, "predicted": node.predicted, "purity": node.purity} for node in nodes)
+    listed = array_literal(leaves, "struct<leaf_depth: int, predicted: int, purity: double>")
+    reached = rows.withColumn("values", _values(features, packed_in))
+    return reached.withColumn("leaf", F.get(listed, _node_reached(nodes, features))).select(*rows.columns, "leaf.*")
 
 
-def _sums() -> list[Column]:
-    return [F.expr("sum(rows) AS rows"), F.expr("sum(ones) AS ones")]
+def _values(features: Sequence[str], packed_in: str | None = None) -> Column:
+    return (F.col(packed_in) if packed_in else F.array(*features)).cast("array<double>")
 
 
-def _measure(examples: DataFrame) -> tuple[Level, int]:
-    """Return the level of the root, and the number of examples."""
-    size, ones, length = examples.agg(*_sums(), F.count("*")).first()
-    return {0: (size, ones)} if size else {}, length
+def _class_counts(classes: int) -> list[Column]:
+    return [F.expr(f"sum(if(label = {label}, count, 0)) AS class_{label}") for label in range(classes)]
 
 
-def _leaf(node_id: int, size: int, ones: int) -> Node:
-    depth = (node_id + 1).bit_length() - 1
-    return Node(node_id, depth, None, None, size, int(2 * ones > size), max(ones, size - ones) / size)
+def _measure(examples: DataFrame, classes: int) -> tuple[Level, int]:
+    """Return the level of the root, and the number of examples."""
+    length, *counts = examples.agg(F.count("*"), *_class_counts(classes)).first()
+    return {0: counts} if length else {}, length
 
 
-def _by_node(values: Mapping[int, object], value_type: str, node: Column) -> Column:
-    return F.get(array_literal(map(values.get, range(max(values, default=0) + 1)), value_type), node)
+def _leaf(node_id: int, counts: Sequence[int]) -> Node:
+    depth = (node_id + 1).bit_length() - 1
+    return Node(node_id, depth, None, None, sum(counts), counts.index(max(counts)), max(counts) / sum(counts))
 
 
 def _node_reached(nodes: Sequence[Node], features: Sequence[str]) -> Column:
-    """The deepest of the nodes, or of their children, that a row's `values` lead to."""
-    inner = [node for node in nodes if node.feature is not None]
-    tests = {node.node_id: {"position": features.index(node.feature), "threshold": node.threshold} for node in inner}
+    """The position of the leaf that a row's `values` lead to. Children are listed in the order of their parents."""
+    children = accumulate((2 * (node.feature is not None) for node in nodes), initial=1)
+    tests = array_literal(
+        (
+            node.feature and {"position": features.index(node.feature), "threshold": node.threshold, "above": child}
+            for node, child in zip(nodes, children, strict=False)
+        ),
+        "struct<position: int, threshold: double, above: int>",
+    )
 
     def descend(node: Column, _: Column) -> Column:
-        test = _by_node(tests, "struct<position: int, threshold: double>", node)
-        return F.coalesce(2 * node + 2 - (F.get("values", test["position"]) > test["threshold"]).cast("int"), node)
+        test = F.get(tests, node)
+        return F.coalesce(test["above"] + (F.get("values", test["position"]) <= test["threshold"]).cast("int"), node)
 
-    levels = max((node.tree_depth + 1 for node in inner), default=0)
-    return F.aggregate(F.array_repeat(F.lit(0), levels), F.lit(0), descend)
+    return F.aggregate(F.array_repeat(F.lit(0), nodes[-1].tree_depth if nodes else 0), F.lit(0), descend)
 
 
-def _candidate_splits(examples: DataFrame, level: Level, example_count: int) -> DataFrame:
+def _candidate_splits(examples: DataFrame, level: Level, example_count: int, classes: int) -> DataFrame:
     """List every midpoint between a feature's consecutive values in a node, with the counts on both sides."""
+    totals = F.get(array_literal(map(level.get, range(max(level, default=0) + 1)), "array<bigint>"), "node")
     counts = (
-        examples.selectExpr("node", "rows", "ones", "posexplode(values) AS (feature_no, value)")
+        examples.where(totals.isNotNull())
+        .selectExpr("node", "label", "count", "posexplode(values) AS (feature_no, value)")
         .groupBy("node", "feature_no", "value")
-        .agg(*_sums())
-        .withColumn("totals", _by_node(level, "array<bigint>", F.col("node")))
-        .where("totals IS NOT NULL")
+        .agg(*_class_counts(classes))
     )
-    running = {"rows_so_far": "rows", "ones_so_far": "ones"}
+    running = {f"so_far_{label}": f"class_{label}" for label in range(classes)}
     walked = in_order(
         counts, ["node", "feature_no"], ["value"], running=running, previous=["value"], largest_group=example_count
     )
-    return walked.where("previous IS NOT NULL").selectExpr(
+    below = [f"({so_far} - {own})" for so_far, own in running.items()]
+    above = [f"(totals[{label}] - {part})" for label, part in enumerate(below)]
+    candidates = walked.where("previous IS NOT NULL").withColumn("totals", totals)
+    return candidates.selectExpr(
         "node",
         "feature_no",
         "(previous.value + value) / 2 AS threshold",
-        "rows_so_far - rows AS rows_below",
-        "ones_so_far - ones AS ones_below",
-        "totals[0] - rows_below AS rows_above",
-        "totals[1] - ones_below AS ones_above",
+        f"array({', '.join(below)}) AS below",
+        f"array({', '.join(above)}) AS above",
+        f"{' + '.join(below)} AS rows_below",
+        f"{' + '.join(above)} AS rows_above",
     )
 
 
-def _impurity(criterion: str) -> Column:
-    shares = (f"try_divide(ones_{side}, rows_{side})" for side in ("below", "above"))
-    below, above = (CRITERIA[criterion].format(p=share) for share in shares)
+def _impurity(criterion: str, classes: int) -> Column:
+    below, above = (
+        CRITERIA[criterion]([f"try_divide({side}[{label}], rows_{side})" for label in range(classes)])
+        for side in ("below", "above")
+    )
     return F.expr(f"(rows_below * ({below}) + rows_above * ({above})) / (rows_below + rows_above)")
 
 

@@ -1,8 +1,11 @@
+import struct
+from hashlib import md5
+
 import numpy as np
+import pandas as pd
 import pytest
 
-from millrace.plans.digits import networks, scans
-from millrace.sources.images import write_images
+from millrace.plans.digits import networks, scans, trees
 from tests import brute_force
 from tests.support import assert_same_rows, sql_frame
 
@@ -12,6 +15,29 @@ WHERE scan_kind = 'grid' AND len(pixels) = 784 AND len(list_filter(pixels, lambd
 """
 
 
+def bitmap(image):
+    """A grey image as a 24-bit BMP file."""
+    lines = np.pad(np.repeat(image[::-1], 3, axis=1), [(0, 0), (0, image.shape[1] % 4)]).astype(np.uint8)
+    return b"BM" + struct.pack("<IIIIiiHH24x", 54 + lines.size, 0, 54, 40, *image.shape[::-1], 1, 24) + lines.tobytes()
+
+
+def leaves_by_hand(values, labels, queries, depth=0):
+    """Depth, digit and purity of each query's leaf, in a Gini tree that tries every threshold."""
+    counts, order = np.bincount(labels, minlength=10), np.argsort(values, axis=0, kind="stable")
+    ordered = np.take_along_axis(values, order, axis=0)
+    if len(labels) <= 2 or counts.max() >= 0.99 * len(labels) or (ordered[0] == ordered[-1]).all():
+        return np.tile([depth, counts.argmax(), counts.max() / len(labels)], (len(queries), 1))
+    below = np.eye(10)[labels[order]].cumsum(axis=0)[:-1]
+    purity = sum((side**2).sum(axis=2) / side.sum(axis=2) for side in (below, counts - below)) / len(labels)
+    purity[ordered[:-1] == ordered[1:]] = -1
+    pixel, row = np.argwhere(purity.T >= purity.max() - 1e-12)[0]
+    low, goes_low = (own[:, pixel] <= ordered[row : row + 2, pixel].mean() for own in (values, queries))
+    leaves = np.empty((len(queries), 3))
+    for side, asked in (low, goes_low), (~low, ~goes_low):
+        leaves[asked] = leaves_by_hand(values[side], labels[side], queries[asked], depth + 1)
+    return leaves
+
+
 def test_feature_maps_match_brute_force(spark, awkward_dir):
     kernel, expected = np.array(scans.KERNEL)[:, :, None, None], []
     for scan in sql_frame(awkward_dir, GRIDS).itertuples():
@@ -40,13 +66,16 @@ def test_photo_files_are_normalised_exactly(spark, tmp_path):
         *(chance.integers(0, 256, shape) for shape in ((3, 2), (1, 40), (61, 37))),
     ]
     rows = [(number, *image.shape, image.ravel().tolist()) for number, image in enumerate(images)]
-    write_images(
-        spark.createDataFrame(rows, "id int, height int, width int, pixels array<int>"), "id", str(tmp_path / "in")
-    )
+    (tmp_path / "in").mkdir()
+    for number, image in enumerate(images):
+        (tmp_path / f"in/{number}.bmp").write_bytes(bitmap(image))
+    # This file is broken on purpose.
+    (tmp_path / "in/broken.png").write_bytes(b"no image")
     assert_same_rows(
         scans.normalise_photo_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")),
-        [(f"{number}.png", brute_force.normalised_photo(*photo)) for number, *photo in rows],
+        [(f"{number}.bmp", brute_force.normalised_photo(*photo)) for number, *photo in rows],
     )
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/unreadable")), [("broken.png",)])
 
 
 def test_nine_in_ten_similar_images_are_truly_nearest(spark, data_dir):
@@ -83,3 +112,25 @@ def test_a_network_trained_on_grids_reads_photos(spark, large_dir):
         len(labelled), (labelled.digit != labelled.predicted).sum()
     )
     assert scored.error_count[0] < 0.35 * len(labelled)
+
+
+def test_the_approximate_graph_is_symmetric_and_has_nine_in_ten_true_edges(spark, large_dir):
+    grids = sql_frame(large_dir, GRIDS)
+    ids, pixels = grids.scan_id.to_numpy(), np.stack(grids.pixels).astype(float)
+    nearest = np.argsort(np.square(pixels).sum(axis=1) - 2 * pixels @ pixels.T + np.diag(np.full(len(ids), np.inf)))
+    true_edges = {(own, other) for own, others in zip(ids, ids[nearest[:, :10]], strict=True) for other in others}
+    edges = {(row.src_id, row.dst_id): row.weight for row in scans.neighbour_graph_approx(spark, large_dir).collect()}
+    assert all(edges[other, own] == weight for (own, other), weight in edges.items())
+    assert len(true_edges & edges.keys()) >= 0.9 * len(true_edges) and sum(edges.values()) == 10 * len(ids)
+
+
+def test_the_ten_class_tree_equals_one_grown_by_hand(spark, medium_dir, tmp_path):
+    grids = sql_frame(medium_dir, GRIDS)
+    held_out = np.array([md5(f"1:{scan}".encode()).hexdigest() < "4" for scan in grids.scan_id])
+    pixels, labelled = np.stack(grids.pixels).astype(float), grids.digit.isin(range(10)).to_numpy()
+    leaves = leaves_by_hand(pixels[labelled & ~held_out], grids.digit[labelled & ~held_out].to_numpy(int), pixels)
+    expected = zip(grids.scan_id, held_out.tolist(), *leaves[:, :2].T.astype(int).tolist(), leaves[:, 2], strict=True)
+    assert_same_rows(trees.digit_decision_tree(spark, medium_dir, str(tmp_path)).drop("digit"), expected)
+    right = (leaves[:, 1] == grids.digit)[labelled & held_out].mean()
+    assert pd.read_parquet(tmp_path / "accuracy").accuracy[0] == pytest.approx(right)
+    assert pd.read_parquet(tmp_path / "nodes").tree_depth.max() == leaves[:, 0].max()

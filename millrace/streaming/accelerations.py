@@ -16,24 +16,37 @@ from millrace.operators.ordering import in_order
 from millrace.plans.telemetry.motion import change_per_second, metres_per_second
 from millrace.plans.telemetry.pings import PING_SCHEMA, VEHICLE, usable
 from millrace.streaming.arrivals import process_arrivals
-from millrace.streaming.keyed_table import KeyedTable
+from millrace.streaming.keyed_table import BUCKETS, KeyedTable, hash_bucket
 
+DAY_MILLIS = 86_400_000
 PING_KEY = (*VEHICLE, "ntm")
 ACCELERATION_SCHEMA = "opid bigint, oid bigint, ntm bigint, tm bigint, spd double, accel double"
 
 
 def update_accelerations(
-    spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None
+    spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Put newly arrived pings in their place in time, and correct the stored rows that follow them.
 
     Of pings measured at the same moment, the one received last wins, then the faster.
+
+    The table is partitioned by day and by one of `buckets` groups of vehicles. A small table of each vehicle's days
+    tells a batch which partitions hold the pings next to its own, and it reads no others.
     """
-    table = KeyedTable(spark, f"{output}/accelerations", ACCELERATION_SCHEMA, PING_KEY)
+    group = hash_bucket(VEHICLE, buckets)
+    by_day = f"floor(ntm / {DAY_MILLIS}) * {buckets} + {group}"
+    table = KeyedTable(spark, f"{output}/accelerations", ACCELERATION_SCHEMA, PING_KEY, by_day)
+    calendar = KeyedTable(spark, f"{output}/vehicle_days", "opid bigint, oid bigint, ntm bigint", PING_KEY, group)
 
     def upsert_batch(pings: DataFrame, batch: int) -> None:
-        arrived = usable(pings).where(F.col("ntm").isNotNull() & is_finite("spd")).select(*PING_KEY, "tm", "spd")
-        table.upsert(_changes(arrived, table.read(batch, partial(_around, arrived))), batch)
+        timed = usable(pings).where(F.col("ntm").isNotNull() & is_finite("spd"))
+        arrived = materialize(timed.select(*PING_KEY, "tm", "spd"))
+        # A day goes by its first millisecond.
+        days = materialize(arrived.select(*VEHICLE, F.expr(f"ntm - pmod(ntm, {DAY_MILLIS}) AS ntm")).distinct())
+        nearby_days = calendar.read(batch, calendar.parts_of(days), partial(_around, days))
+        stored = table.read(batch, table.parts_of(nearby_days), partial(_around, arrived))
+        table.upsert(_changes(arrived, stored), batch)
+        calendar.upsert(days, batch)
 
     process_arrivals(spark, incoming, PING_SCHEMA, output, upsert_batch, files_per_batch)
     return table.read().drop("tm")

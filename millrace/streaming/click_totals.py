@@ -7,17 +7,20 @@ from millrace.execution import materialize
 from millrace.plans.clickstream.dumps import DUMP_SCHEMA
 from millrace.plans.clickstream.pairs import PAIR, good_clicks
 from millrace.streaming.arrivals import process_arrivals
-from millrace.streaming.keyed_table import KeyedTable
+from millrace.streaming.keyed_table import BUCKETS, KeyedTable, hash_bucket
 
 CLICK_SCHEMA = f"{DUMP_SCHEMA}, dump_month string"
 TOTALS_SCHEMA = "referrer string, page_title string, total_clicks bigint, row_count bigint, last_month string"
 
 
 def update_click_totals(
-    spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None
+    spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Add newly arrived click rows to the stored totals per pair, over all months and link types."""
-    totals = KeyedTable(spark, f"{output}/click_totals", TOTALS_SCHEMA, PAIR)
+    """Add newly arrived click rows to the stored totals per pair, over all months and link types.
+
+    The totals lie in `buckets` partitions by pair, and a batch reads only those of its own pairs.
+    """
+    totals = KeyedTable(spark, f"{output}/click_totals", TOTALS_SCHEMA, PAIR, hash_bucket(PAIR, buckets))
 
     def add_batch(clicks: DataFrame, batch: int) -> None:
         # Grouping by month first keeps the large aggregation free of text values, which Spark would have to sort.

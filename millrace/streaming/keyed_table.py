@@ -1,58 +1,113 @@
-"""A Parquet table that a stream updates by key."""
+"""A partitioned Parquet table that a stream updates by key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.execution import local_table
+from millrace.execution import local_table, materialize
 from millrace.operators.ordering import latest_per_key
 from millrace.sources.folders import Folder
 
+BUCKETS = 16
+
+_VERSIONS = "part bigint, batches array<bigint>, rule string"
+
+
+def hash_bucket(columns: Sequence[str], buckets: int) -> str:
+    """SQL that deals the values of some columns into buckets, numbered from 0."""
+    return f"pmod(xxhash64({', '.join(columns)}), {buckets})"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Each batch stores the rows that it changes in a folder of its own, and a key's latest row counts.
 
-    A batch thus writes in proportion to its own size, never alters an earlier folder, and can be repeated.
-    Every `snapshot_every` batches the whole table is stored, so readers never open more folders than that;
-    folders before the latest snapshot may be expired.
+    `part` is SQL that computes a partition number from the key; it cannot change once rows are stored. A batch reads
+    and writes only the partitions that it touches, never alters an earlier folder, and can be repeated. A partition
+    that has `snapshot_every` versions is stored whole when next touched. Last of all, a batch lists the versions of
+    every partition that are still needed, so all others may be expired.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str]
+    part: str
     snapshot_every: int = 16
 
-    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """Return the table as it is now, or as it was before a batch.
+    def read(
+        self,
+        before: int | None = None,
+        parts: Collection[int] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Return the table, or some of its `parts`, as it is now or as it was before a batch.
 
         `narrow` picks rows by their key columns. It is applied ahead of the shuffle that finds latest rows.
         """
-        finished = (int(name.removeprefix("batch=")) for name in Folder(self.spark, self.folder).finished_subfolders())
-        batches = [batch for batch in finished if before is None or batch < before]
-        if not batches:
+        versions = {part: own for part, own in self._versions(before).items() if parts is None or part in parts}
+        if not versions:
             return local_table(self.spark, [], self.schema)
-        snapshot = max(batches) - max(batches) % self.snapshot_every
-        paths = [f"{self.folder}/batch={batch}" for batch in batches if batch >= snapshot]
-        versions = self.spark.read.schema(f"{self.schema}, batch bigint").load(paths, "parquet", basePath=self.folder)
-        versions = narrow(versions) if narrow else versions
-        return (latest_per_key(versions, self.key, ["batch"]) if len(paths) > 1 else versions).select(*self._columns())
+        reader = self.spark.read.schema(f"{self.schema}, batch bigint, part bigint")
+        rows = reader.load(self._paths(versions), "parquet", basePath=self.folder).drop("part")
+        rows = narrow(rows) if narrow else rows
+        is_layered = max(map(len, versions.values())) > 1
+        return (latest_per_key(rows, self.key, ["batch"]) if is_layered else rows).select(*self._columns())
+
+    def parts_of(self, keys: DataFrame) -> set[int]:
+        """The partitions that the given keys lie in."""
+        return {part for (part,) in keys.selectExpr(self.part).distinct().collect()}
 
     def lookup(self, keys: DataFrame, before: int) -> DataFrame:
         """Return the rows that the given keys had before a batch."""
         wanted = keys.select(*self.key).distinct()
-        return self.read(before, lambda versions: versions.join(wanted, list(self.key), "left_semi"))
+        return self.read(before, self.parts_of(keys), lambda rows: rows.join(wanted, list(self.key), "left_semi"))
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
-        """Store a batch's new and changed rows, one per key. Batches count from 0, and none may be left out."""
-        rows = changed.select(*self._columns())
-        if batch % self.snapshot_every == 0:
-            rows = rows.union(self.read(batch).join(rows, list(self.key), "left_anti").select(*self._columns()))
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/batch={batch}")
+        """Store a batch's new and changed rows, one per key. Batch numbers must rise."""
+        rows, versions, whole = changed.select(*self._columns()), self._versions(batch), set()
+        if crowded := {part for part, own in versions.items() if len(own) >= self.snapshot_every}:
+            rows = materialize(rows)
+            whole = crowded & self.parts_of(rows)
+            rows = rows.unionByName(self.read(batch, whole).join(rows, list(self.key), "left_anti"))
+        target = f"{self.folder}/batch={batch}"
+        writer = rows.withColumn("part", F.expr(self.part)).hint("rebalance", "part").write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").partitionBy("part").parquet(target)
+
+        for path in Folder(self.spark, target).matches("part=*"):
+            part = int(path.rpartition("=")[2])
+            versions[part] = [batch] if part in whole else [*versions.get(part, []), batch]
+        listed = local_table(self.spark, [(*entry, self.part) for entry in versions.items()], _VERSIONS).coalesce(1)
+        listed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{target}/versions")
+
+    def expired(self) -> list[str]:
+        """The data folders that neither a reader nor a repeat of the last batch needs, for a retention job."""
+        last = max(self._finished(), default=0)
+        needed = {str(Folder(self.spark, path)) for path in self._paths(self._versions(last))}
+        stored = Folder(self.spark, self.folder).matches("batch=*/part=*")
+        return [path for path in stored if _batch_of(path) < last and path not in needed]
+
+    def _versions(self, before: int | None) -> dict[int, list[int]]:
+        batches = [batch for batch in self._finished() if before is None or batch < before]
+        if not batches:
+            return {}
+        listed = self.spark.read.schema(_VERSIONS).parquet(f"{self.folder}/batch={max(batches)}/versions").collect()
+        if listed and listed[0].rule != self.part:
+            raise ValueError(f"{self.folder} is partitioned by {listed[0].rule}, not by {self.part}.")
+        return {row.part: row.batches for row in listed}
+
+    def _finished(self) -> list[int]:
+        return [_batch_of(path) for path in Folder(self.spark, self.folder).matches("batch=*/versions/_SUCCESS")]
+
+    def _paths(self, versions: Mapping[int, Sequence[int]]) -> list[str]:
+        return [f"{self.folder}/batch={batch}/part={part}" for part, own in versions.items() for batch in own]
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
+
+
+def _batch_of(path: str) -> int:
+    return int(path.rpartition("/batch=")[2].partition("/")[0])

@@ -7,17 +7,21 @@ from millrace.plans.profiles.assembly import readable
 from millrace.sources.files import FILE_SCHEMA, lies_in
 from millrace.sources.json_files import keyed_records
 from millrace.streaming.arrivals import process_arrivals
-from millrace.streaming.keyed_table import KeyedTable
+from millrace.streaming.keyed_table import BUCKETS, KeyedTable, hash_bucket
 
 KEPT_FIELDS = "first_name string, last_name string, sex int, followers_count bigint"
 PROFILE_SCHEMA = f"user_id string, saved_at timestamp_ntz, file_path string, {KEPT_FIELDS}, times_seen bigint"
 
 
 def update_latest_profiles(
-    spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None
+    spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Upsert the users of newly arrived crawler files; an older file that comes late overwrites nothing."""
-    profiles = KeyedTable(spark, f"{output}/latest_profiles", PROFILE_SCHEMA, ["user_id"])
+    """Upsert the users of newly arrived crawler files; an older file that comes late overwrites nothing.
+
+    The profiles lie in `buckets` partitions by user, and a batch reads only those of its own users.
+    """
+    key = ["user_id"]
+    profiles = KeyedTable(spark, f"{output}/latest_profiles", PROFILE_SCHEMA, key, hash_bucket(key, buckets))
 
     def upsert_batch(files: DataFrame, batch: int) -> None:
         records = keyed_records(files.where(lies_in("profiles/info", ".json")), "file_bytes", "user_id")

@@ -30,7 +30,7 @@ def update_promotion_model(spark: SparkSession, incoming: str, output: str, rate
     Months must arrive whole and in order, in any number of files. Days of a month that the model has already
     passed would give that month a second step, so they are set aside in `late_days` instead.
     """
-    steps = KeyedTable(spark, f"{output}/promotion_model", STEP_SCHEMA, ["month_start"])
+    steps = KeyedTable(spark, f"{output}/promotion_model", STEP_SCHEMA, ["month_start"], part="0")
 
     def learn_batch(days: DataFrame, batch: int) -> None:
         last = steps.read(batch).orderBy(F.desc("month_start")).first()

@@ -1,6 +1,7 @@
 import math
 import os
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -28,14 +29,41 @@ def deliver(spark, tmp_path):
     return run
 
 
-def test_a_keyed_table_reads_from_its_last_snapshot_and_ignores_unfinished_batches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key int, value string", ["key"], snapshot_every=2)
-    for batch, rows in enumerate([[(1, "a"), (2, "b")], [(2, None)], [(3, "c")], [(1, "d")]]):
+def folders_read(rows):
+    return {"/".join(path.split("/")[-3:-1]) for path in rows.inputFiles() if "/batch=" in path}
+
+
+def test_a_keyed_table_reads_only_touched_partitions_from_their_last_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key int, value string", ["key"], "key % 2", snapshot_every=2)
+    for batch, rows in enumerate([[(1, "a"), (2, "b")], [(2, None)], [(4, "c")], [(1, "d")]]):
         table.upsert(local_table(spark, rows, table.schema), batch)
-    (tmp_path / "batch=4").mkdir()
-    assert_same_rows(table.read(), [(1, "d"), (2, None), (3, "c")])
+    (tmp_path / "batch=4/part=1").mkdir(parents=True)
+    assert_same_rows(table.read(), [(1, "d"), (2, None), (4, "c")])
     assert_same_rows(table.read(before=2), [(1, "a"), (2, None)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=2", "batch=3"}
+    assert folders_read(table.read()) == {"batch=0/part=1", "batch=3/part=1", "batch=2/part=0"}
+    assert folders_read(table.lookup(local_table(spark, [(2,)], "key int"), 4)) == {"batch=2/part=0"}
+    assert sorted(path[-14:] for path in table.expired()) == ["batch=0/part=0", "batch=1/part=0"]
+    with pytest.raises(ValueError, match="partitioned by key % 2"):
+        replace(table, part="key % 3").read()
+
+
+def test_a_late_ping_reads_only_the_days_next_to_it(spark, tmp_path):
+    def send(*days):
+        rows = [(7, 1, day * accelerations.DAY_MILLIS, 0, True, 1.0, 1.0, 311.04 * day**2, *[None] * 3) for day in days]
+        local_table(spark, rows, accelerations.PING_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        return accelerations.update_accelerations(spark, f"{tmp_path}/in", f"{tmp_path}/out", buckets=1)
+
+    send(0, 10, 30, 40)
+    # The far days are corrupted on purpose while the late ping is taken in.
+    far = {file: file.read_bytes() for file in part_files(tmp_path / "out/accelerations/batch=0/part=0")}
+    far |= {file: file.read_bytes() for file in part_files(tmp_path / "out/accelerations/batch=0/part=40")}
+    for file in far:
+        file.write_bytes(b"unreadable")
+    send(20)
+    for file, content in far.items():
+        file.write_bytes(content)
+    assert len(far) == 2
+    assert_same_rows(send().select("accel"), [(None,), (0.01,), (0.03,), (0.05,), (0.07,)])
 
 
 def test_replayed_clicks_count_once(spark, deliver):

@@ -1,96 +1,159 @@
-"""Multinomial naive Bayes where MLlib's falls short: tuning without refitting, and unbounded vocabularies."""
+"""Multinomial naive Bayes where MLlib's falls short: tuning without refitting, plain priors, unbounded vocabularies."""
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import materialize
+from millrace.execution import local_table, materialize
+from millrace.functions.arrays import array_sum
 from millrace.functions.columns import sum_of
 from millrace.ml.tuning import Trial
-from millrace.operators.terms import sparse_entries
+from millrace.operators.matrices import to_lists
+from millrace.operators.terms import fit_idf, sparse_entries, term_weights
+from millrace.sources.tables import save_table
 
+_CLASSES = "label int, size bigint, masses array<double>, smoothing double"
 
-class _Model(NamedTuple):
-    """The classes seen in training, their log priors up to a constant, and each feature's log share per class."""
 
-    classes: np.ndarray
-    log_priors: np.ndarray
-    log_shares: np.ndarray
+@dataclass(frozen=True)
+class VectorModel:
+    """A model of sparse `features`: each class's number of rows and summed features. Its priors are not smoothed."""
+
+    sizes: np.ndarray
+    masses: np.ndarray
+    smoothing: float
+
+    @classmethod
+    def fit(cls, rows: DataFrame, label: str, classes: int, smoothing: float) -> Self:
+        """Fit on rows whose `label` runs from 0 to `classes` - 1."""
+        return cls.of(_sums(rows, label), classes, smoothing)
 
     @classmethod
-    def of(cls, sums: Sequence[Row], smoothing: float) -> "_Model":
-        classes = sorted({row.label for row in sums})
-        sizes = smoothing + np.array([sum(row.size for row in sums if row.label == own) for own in classes])
-        masses = smoothing + np.array([sum(row.mass.toArray() for row in sums if row.label == own) for own in classes])
-        # Without smoothing, a feature that a class has never had rules that class out.
-        with np.errstate(divide="ignore", invalid="ignore"):
-            return cls(np.array(classes), np.log(sizes), np.log(masses / masses.sum(axis=1, keepdims=True)))
-
-    def predict(self, entries: pa.ListArray) -> np.ndarray:
+    def of(cls, sums: Sequence[Row], classes: int, smoothing: float) -> Self:
+        """Add up rows of `label`, `size` and `mass`."""
+        sizes, masses = np.zeros(classes), np.zeros((classes, len(sums[0].mass) if sums else 1))
+        for row in sums:
+            sizes[row.label] += row.size
+            masses[row.label] += row.mass.toArray()
+        return cls(sizes, masses, smoothing)
+
+    def log_joint(self, entries: pa.ListArray) -> np.ndarray:
+        """Each row's log probability under each class, up to a constant."""
         row = entries.value_parent_indices().to_numpy()
         feature, weight = (field.to_numpy() for field in entries.flatten().flatten())
-        evidence = [np.bincount(row, shares[feature] * weight, len(entries)) for shares in self.log_shares]
-        return self.classes[np.argmax(self.log_priors[:, None] + evidence, axis=0)]
+        masses = self.masses + self.smoothing
+        # A class without rows is ruled out. So is, without smoothing, one that has never had one of the features.
+        with np.errstate(divide="ignore"):
+            log_shares = np.log(masses / np.maximum(masses.sum(axis=1, keepdims=True), 1e-300))
+            evidence = [np.bincount(row, own.take(feature, mode="clip") * weight, len(entries)) for own in log_shares]
+            return np.log(self.sizes) + np.transpose(evidence)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the classes' `probabilities` and the first likeliest as `predicted`; if none is possible, the priors."""
+
+        @F.arrow_udf("probabilities array<double>, predicted int")
+        def classify(entries: pa.Array) -> pa.Array:
+            joint = self.log_joint(entries)
+            best = joint.max(axis=1, keepdims=True)
+            odds = np.where(np.isfinite(best), np.exp(joint - np.nan_to_num(best)), self.sizes)
+            shares = odds / np.maximum(odds.sum(axis=1, keepdims=True), 1e-300)
+            fields = {"probabilities": to_lists(shares), "predicted": shares.argmax(axis=1).astype(np.int32)}
+            return pa.record_batch(fields).to_struct_array()
+
+        return rows.withColumn("_scored", classify(_entries())).select(*rows.columns, "_scored.*")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one row per class."""
+        classes = enumerate(zip(self.sizes.astype(int).tolist(), self.masses.tolist(), strict=True))
+        save_table(local_table(spark, [(label, *own, self.smoothing) for label, own in classes], _CLASSES), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that `save` stored."""
+        _, sizes, masses, smoothing = zip(*sorted(spark.read.schema(_CLASSES).parquet(path).collect()), strict=True)
+        return cls(np.array(sizes), np.array(masses), smoothing[0])
+
+
+def _sums(rows: DataFrame, label: str, *by: str) -> list[Row]:
+    measures = F.count("*").alias("size"), Summarizer.sum(F.col("features")).alias("mass")
+    return rows.groupBy(*by, F.col(label).cast("int").alias("label")).agg(*measures).collect()
+
+
+def _entries() -> Column:
+    return F.filter(sparse_entries("features"), lambda entry: entry["weight"] != 0)
 
 
 def smoothing_accuracies(rows: DataFrame, label: str, trials: Sequence[Trial]) -> list[float | None]:
-    """Score trials whose setting is the smoothing of MLlib's `NaiveBayes` on `features`, in two passes in all.
+    """Score trials whose setting is the smoothing of a `VectorModel`, in two passes in all.
 
     A model is only sums per class, so the sums per fold and class give every trial's model.
     """
-    rows = rows.select("fold", F.col(label).alias("label"), "features")
-    measures = [F.count("*").alias("size"), Summarizer.sum(F.col("features")).alias("mass")]
-    sums = rows.groupBy("fold", "label").agg(*measures).collect()
-    models = {}
+    sums, models = _sums(rows, label, "fold"), {}
     for number, trial in enumerate(trials):
         if training := [row for row in sums if row.fold in trial.train]:
-            models[number] = _Model.of(training, trial.setting)
+            models[number] = VectorModel.of(training, 1 + max(row.label for row in sums), trial.setting)
 
     def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, model in models.items():
                 tested = batch.filter(np.isin(batch["fold"].to_numpy(), trials[number].test))
-                hits = (model.predict(tested["entries"]) == tested["label"].to_numpy()).sum()
+                hits = (model.log_joint(tested["entries"]).argmax(axis=1) == tested["label"].to_numpy()).sum()
                 yield pa.record_batch({"trial": [number], "hits": [hits], "size": [len(tested)]})
 
-    entries = F.filter(sparse_entries("features"), lambda entry: entry["weight"] != 0)
-    examples = rows.select("fold", "label", entries.alias("entries"))
+    examples = rows.select("fold", label, _entries()).toDF("fold", "label", "entries")
     outcomes = examples.mapInArrow(count_hits, "trial bigint, hits bigint, size bigint")
     shares = dict(outcomes.groupBy("trial").agg(F.try_divide(F.sum("hits"), F.sum("size"))).collect())
     return [shares.get(number) for number in range(len(trials))]
 
 
-def with_class_probabilities(
-    documents: DataFrame, weights: DataFrame, key: str, classes: Sequence[str], smoothing: float = 1.0
-) -> DataFrame:
-    """Fit a model and add to each document the array `probabilities`, in the order of `classes`.
+@dataclass(frozen=True)
+class TermModel:
+    """A model of TF-IDF weights that stays a table: each `term` with its `idf` and its `log_shares` by class."""
 
-    `documents` has one row per `key`, and `classes` names its columns that count how often the document was
-    seen in each class. `weights` has the document's `key`, `term` and `weight`. The model stays a table with
-    one row per term.
-    """
-    masses = materialize(
-        weights.join(documents, key).groupBy("term").agg(*(F.sum(F.col("weight") * F.col(c)).alias(c) for c in classes))
-    )
-    term_count, *class_masses = masses.agg(F.count("*"), *(F.sum(name) for name in classes)).first()
-    class_sizes = documents.agg(*(F.sum(name) for name in classes)).first()
-
-    log_shares = (
-        F.log((F.col(name) + smoothing) / F.lit((mass or 0.0) + smoothing * term_count))
-        for name, mass in zip(classes, class_masses, strict=True)
-    )
-    evidence = F.array(*(F.sum(F.col("weight") * share) for share in log_shares)).alias("_evidence")
-    # The logarithm of an empty class's size is null, which becomes probability 0 below.
-    scores = [F.log(F.lit(size or 0)) + F.zeroifnull(F.get("_evidence", n)) for n, size in enumerate(class_sizes)]
-    odds = [F.zeroifnull(F.exp(score - F.array_max(F.array(*scores)))) for score in scores]
-    all_odds = sum_of(odds)
-    return (
-        documents.join(weights.join(masses, "term").groupBy(key).agg(evidence), key, "left")
-        .withColumn("probabilities", F.array(*(F.try_divide(share, all_odds) for share in odds)))
-        .drop("_evidence")
-    )
+    terms: DataFrame
+    sizes: Sequence[int]
+
+    @classmethod
+    def fit(
+        cls, documents: DataFrame, key: str, tokens: Column, counts: str, classes: int, smoothing: float = 1.0
+    ) -> Self:
+        """Fit on one row per `key`, whose array `counts` says how often that document was seen in each class."""
+        seen = [F.col(counts)[label] for label in range(classes)]
+        idf = materialize(fit_idf(documents, tokens, array_sum(F.col(counts))))
+        weights = term_weights(documents, [key, counts], tokens, idf)
+        masses = F.array(*(F.sum(F.col("weight") * count) for count in seen)).alias("masses")
+        terms, own = materialize(weights.groupBy("term", "idf").agg(masses)), F.col("masses")
+        totals = terms.agg(*(F.sum(own[label] + smoothing) for label in range(classes))).first()
+        log_shares = F.array(*(F.log((own[label] + smoothing) / F.lit(total)) for label, total in enumerate(totals)))
+        sizes = documents.agg(*(F.zeroifnull(F.sum(count)) for count in seen)).first()
+        return cls(terms.select("term", "idf", log_shares.alias("log_shares")), list(sizes))
+
+    def score(self, documents: DataFrame, key: str, tokens: Column) -> DataFrame:
+        """Add the number of distinct `known_terms` and the classes' `probabilities`; other terms are ignored."""
+        sums = (F.sum(F.col("weight") * F.col("log_shares")[label]) for label in range(len(self.sizes)))
+        found = F.count("*").cast("int").alias("known_terms"), F.array(*sums).alias("_evidence")
+        evidence = term_weights(documents, [key], tokens, self.terms).groupBy(key).agg(*found)
+        # The logarithm of an empty class's size is null, which becomes probability 0 below.
+        scores = [F.log(F.lit(size)) + F.zeroifnull(F.get("_evidence", n)) for n, size in enumerate(self.sizes)]
+        odds = [F.zeroifnull(F.exp(score - F.array_max(F.array(*scores)))) for score in scores]
+        probabilities = F.array(*(F.try_divide(share, sum_of(odds)) for share in odds))
+        scored = documents.join(evidence, key, "left").fillna(0, ["known_terms"])
+        return scored.withColumn("probabilities", probabilities).drop("_evidence")
+
+    def save(self, folder: str) -> None:
+        """Store the tables `terms` and `classes`."""
+        save_table(self.terms, f"{folder}/terms")
+        sizes = local_table(self.terms.sparkSession, enumerate(self.sizes), "label int, size bigint")
+        save_table(sizes.coalesce(1), f"{folder}/classes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read a model that `save` stored."""
+        sizes = [size for _, size in sorted(spark.read.parquet(f"{folder}/classes").collect())]
+        return cls(spark.read.parquet(f"{folder}/terms"), sizes)

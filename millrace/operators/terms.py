@@ -4,6 +4,7 @@ A vocabulary has a fixed greatest size, so it can travel to every task. Once it
 turned into sparse vectors where they lie, without a shuffle.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.execution import local_table
 from millrace.functions.columns import ColumnOrName, array_literal, as_column
+from millrace.operators.joins import join_lookup, salted_join
 from millrace.operators.ordering import top_per_group
 
 _VOCABULARY = "term_index int, term string, idf double"
@@ -70,22 +72,22 @@ def fit_vocabulary(documents: DataFrame, tokens: str, size: int, min_documents:
 
     Ties go to the smaller token, so the result does not depend on partitioning as MLlib's own fit does.
     """
-    # Listing a document's distinct tokens ahead of all its tokens yields both counts from one aggregation.
-    listed = documents.select(tokens, F.array_distinct(tokens).alias("once")).select(
-        F.size("once").alias("distinct_tokens"), F.concat("once", tokens).alias("listed")
-    )
+    # Listing a document's distinct tokens ahead of all its tokens yields both counts from one aggregation. A null
+    # token before them, which sorts first, counts the documents.
+    once = F.array_prepend(F.array_distinct("tokens"), F.lit(None).cast("string"))
+    filled = documents.select(F.coalesce(tokens, F.array()).alias("tokens")).withColumn("once", once)
     is_once = F.col("position") < F.col("distinct_tokens")
-    chosen = (
-        listed.select("distinct_tokens", F.posexplode_outer("listed").alias("position", "term"))
+    counted = (
+        filled.select(F.size("once").alias("distinct_tokens"), F.concat("once", "tokens").alias("listed"))
+        .select("distinct_tokens", F.posexplode_outer("listed").alias("position", "term"))
         .groupBy("term")
         .agg(F.count_if(~is_once).alias("occurrences"), F.count_if(is_once).alias("documents"))
-        .where(F.col("documents") >= max(min_documents, 1))
-        .orderBy(F.desc("occurrences"), "term")
-        .limit(size)
-        .select("term", smoothed_idf(F.lit(documents.count()), F.col("documents")).alias("idf"))
-        .collect()
+        .where(F.isnull("term") | (F.col("documents") >= min_documents))
+        .orderBy(F.isnotnull("term"), F.desc("occurrences"), "term")
+        .take(size + 1)
     )
-    return Vocabulary([row.term for row in chosen], [row.idf for row in chosen])
+    idf = [math.log((1 + counted[0].documents) / (1 + row.documents)) + 1 for row in counted[1:]]
+    return Vocabulary([row.term for row in counted[1:]], idf)
 
 
 def with_weights(documents: DataFrame, tokens: str, size: int) -> tuple[DataFrame, Vocabulary]:
@@ -94,17 +96,19 @@ def with_weights(documents: DataFrame, tokens: str, size: int) -> tuple[DataFram
     return vocabulary.weigher(tokens, "weights").transform(documents), vocabulary
 
 
-def term_weights(documents: DataFrame, key: str, tokens: Column, copies: str) -> DataFrame:
-    """Give TF-IDF weights as rows of `key`, `term` and `weight`, with no limit on the number of terms.
-
-    Each row of `documents` stands for `copies` equal documents.
-    """
-    counts = documents.select(key, copies, F.explode(tokens).alias("term")).groupBy(key, copies, "term").count()
+def fit_idf(documents: DataFrame, tokens: Column, copies: Column) -> DataFrame:
+    """Give every `term` its `idf`, with no limit on their number. Each row stands for `copies` equal documents."""
     all_documents = F.lit(documents.agg(F.sum(copies)).first()[0])
-    idf = counts.groupBy("term").agg(smoothed_idf(all_documents, F.sum(copies)).alias("idf"))
+    terms = documents.select(copies.alias("copies"), F.explode(F.array_distinct(tokens)).alias("term"))
+    return terms.groupBy("term").agg(smoothed_idf(all_documents, F.sum("copies")).alias("idf"))
+
+
+def term_weights(documents: DataFrame, key: Sequence[str], tokens: Column, terms: DataFrame) -> DataFrame:
+    """Give one row per document and known term, with the columns of `terms` and the TF-IDF `weight`."""
+    counts = documents.select(*key, F.explode(tokens).alias("term")).groupBy(*key, "term").count()
     weight = F.col("count") * F.col("idf")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
-    return counts.join(idf, "term").select(key, "term", (weight / length).alias("weight"))
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*key)))
+    return join_lookup(counts, terms, ["term"], terms.count()).withColumn("weight", weight / length).drop("count")
 
 
 def sparse_entries(vector: ColumnOrName) -> Column:
@@ -153,14 +157,31 @@ def lemma_counts(documents: DataFrame, key: str, tokens: Column, dictionary: Dat
     `dictionary` has the columns `form` and `lemma`; a token that it lacks is its own lemma, and a form with
     several lemmas takes the smallest. It is joined, so it may be of any size.
     """
-    lemmas = dictionary.groupBy("form").agg(F.min("lemma").alias("lemma"))
     forms = (
         documents.select(key, F.posexplode(tokens).alias("position", "form"))
         .groupBy(key, "form")
         .agg(F.count("*").alias("occurrences"), F.min("position").alias("position"))
     )
     return (
-        forms.join(lemmas, "form", "left")
-        .groupBy(key, F.coalesce("lemma", "form").alias("lemma"))
+        _with_lemma(forms, key, dictionary)
+        .groupBy(key, "lemma")
         .agg(F.sum("occurrences").alias("occurrences"), (F.min("position") + 1).alias("first_position"))
     )
+
+
+def with_lemmas(documents: DataFrame, key: str, columns: Sequence[str], dictionary: DataFrame) -> DataFrame:
+    """Replace the tokens in several array columns by their lemmas, in order, with one join; see `lemma_counts`."""
+    listed = documents.select(key, F.posexplode(F.array(*columns)).alias("column", "tokens"))
+    forms = listed.select(key, "column", F.posexplode("tokens").alias("position", "form"))
+    placed = F.struct("position", "lemma")
+    lemmas = (
+        F.sort_array(F.collect_list(F.when(F.col("column") == number, placed)))["lemma"].alias(column)
+        for number, column in enumerate(columns)
+    )
+    joined = documents.drop(*columns).join(_with_lemma(forms, key, dictionary).groupBy(key).agg(*lemmas), key, "left")
+    return joined.withColumns({column: F.coalesce(column, F.array()) for column in columns})
+
+
+def _with_lemma(forms: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
+    lemmas = dictionary.groupBy("form").agg(F.min("lemma").alias("lemma"))
+    return salted_join(forms, lemmas, ["form"], [key], "left").withColumn("lemma", F.coalesce("lemma", "form"))

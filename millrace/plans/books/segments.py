@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import local_table, materialize
-from millrace.functions.columns import sum_of
-from millrace.functions.numbers import finite
-from millrace.functions.text import word_tokens
-from millrace.ml.bayes import with_class_probabilities
-from millrace.ml.features import PrincipalComponents, fit_principal_components
+from millrace.functions.numbers import finite, is_finite
+from millrace.ml.features import PrincipalComponents, fit_principal_components, fit_scales, scaled
+from millrace.ml.silhouettes import WITNESSES, with_silhouettes
+from millrace.operators.dense_groups import with_dense_groups
+from millrace.operators.joins import join_lookup
 from millrace.operators.kmeans import Clustering, fit_kmeans, nearest_centre
-from millrace.operators.terms import term_weights
 from millrace.plans.books.orders import AMOUNTS, order_lines
 from millrace.sources.tables import save_table
 from millrace.workspace import job_folder
@@ -41,7 +40,7 @@ def book_order_segments(
     lines, components = _projected(order_lines(spark, data_dir).select("order_id", "item_id", *FEATURES))
     clusterings = fit_kmeans(lines, counts)
     segments = (
-        save_table(_with_segments(lines, clusterings), f"{output}/line_segments")
+        save_table(_with_segments(lines, clusterings).drop("vector"), f"{output}/line_segments")
         .groupBy("k", "segment")
         .agg(
             F.count("*").alias("line_count"),
@@ -67,23 +66,36 @@ def book_segment_elbow(spark: SparkSession, data_dir: str, most: int = 19) -> Da
     return local_table(spark, rows, "k int, inertia double, line_count bigint, total_scatter double")
 
 
-def book_title_segment_model(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
-    """Learn with naive Bayes how likely each segment is for an order line, given only the book's title."""
-    lines, _ = _projected(order_lines(spark, data_dir).select("book_name", *FEATURES))
-    labelled = _with_segments(lines, fit_kmeans(lines, [segments]))
-    classes = [f"lines_{segment}" for segment in range(segments)]
-    titles = materialize(
-        labelled.groupBy(F.coalesce(F.lower("book_name"), F.lit("")).alias("title"))
-        .agg(*(F.count_if(F.col("segment") == segment).alias(name) for segment, name in enumerate(classes)))
-        .withColumn("title_lines", sum_of(map(F.col, classes)))
-    )
-    weights = term_weights(titles, "title", word_tokens("title"), copies="title_lines")
-    return (
-        with_class_probabilities(titles, materialize(weights), "title", classes)
-        .select("*", F.posexplode("probabilities").alias("segment", "probability"))
-        .withColumn("segment_lines", F.array(*classes)[F.col("segment")])
-        .select("title", "segment", "title_lines", "segment_lines", "probability")
-    )
+def book_segment_silhouettes(
+    spark: SparkSession, data_dir: str, segments: int = 4, witnesses: int = WITNESSES
+) -> DataFrame:
+    """Judge the segments by giving every order line its silhouette; more `witnesses` per segment make it more exact."""
+    lines = segmented(order_lines(spark, data_dir).select("order_id", "item_id", *FEATURES), segments)
+    points = lines.withColumns({"id": F.xxhash64("order_id", "item_id", *FEATURES), "cluster": F.col("segment")})
+    judged = with_silhouettes(materialize(points), segments, witnesses)
+    judged = materialize(judged.select("order_id", "item_id", "segment", F.col("vector").alias("point"), "silhouette"))
+    means = judged.groupBy("segment").agg(F.avg("silhouette").alias("segment_silhouette"))
+    return join_lookup(judged, means, ["segment"], segments).select(*judged.columns, "segment_silhouette")
+
+
+def book_order_density_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = ("unit_price", "quantity", "discount", "order_price"),
+    radius: float = 0.6,
+    min_neighbours: int = 7,
+) -> DataFrame:
+    """Find dense groups of order lines, and the unusual lines outside them, on any standardised features."""
+    lines = order_lines(spark, data_dir).where(is_finite(*features)).select("order_id", "item_id", *features)
+    lines = materialize(lines)
+    vector = F.array(*scaled(fit_scales(lines, features), "standard").values())
+    return with_dense_groups(lines.withColumn("vector", vector), len(features), radius, min_neighbours).drop("vector")
+
+
+def segmented(lines: DataFrame, count: int) -> DataFrame:
+    """Add each line's projected `vector`, its `segment` among `count` and its `squared_distance` to that centre."""
+    projected, _ = _projected(lines)
+    return _with_segments(projected, fit_kmeans(projected, [count])).drop("k")
 
 
 def _projected(lines: DataFrame) -> tuple[DataFrame, PrincipalComponents]:
@@ -97,5 +109,4 @@ def _with_segments(lines: DataFrame, clusterings: Mapping[int, Clustering]) -> D
     """Repeat each line per `k`, with its `segment` and the `squared_distance` to that segment's centre."""
     entries = (part for k, own in clusterings.items() for part in (F.lit(k), nearest_centre("vector", own.centres)))
     choices = F.create_map(*entries).cast("map<int, struct<segment: int, squared_distance: double>>")
-    kept = lines.drop("vector").columns
-    return lines.select(*kept, F.explode(choices).alias("k", "nearest")).select(*kept, "k", "nearest.*")
+    return lines.select("*", F.explode(choices).alias("k", "nearest")).select(*lines.columns, "k", "nearest.*")

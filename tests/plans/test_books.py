@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from millrace.plans.books import orders, segments, sql
+from millrace.plans.books import orders, segments, sql, titles
 from millrace.session import session_setting
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, sql_frame
@@ -80,17 +80,60 @@ def test_inertia_falls_from_the_total_scatter(spark, medium_dir):
     assert (curve.inertia <= 1.1 * curve.inertia.cummin()).all() and curve.inertia.iloc[-1] < own.scatter / 5
 
 
+def title_probabilities(names, lines):
+    """Naive Bayes on TF-IDF weights, given each title's training lines per segment; also its known terms."""
+    counts = pd.DataFrame([Counter(re.findall(r"\w\w+", title)) for title in names]).fillna(0).to_numpy()
+    counts = counts[:, lines.sum(axis=1) @ counts > 0]
+    weights = counts * (np.log((1 + lines.sum()) / (1 + lines.sum(axis=1) @ (counts > 0))) + 1)
+    weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-300)
+    masses = lines.T @ weights + 1
+    odds = np.exp(weights @ np.log(masses.T / masses.sum(axis=1))) * lines.sum(axis=0)
+    return odds / odds.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1)
+
+
 def test_title_probabilities_follow_from_the_counts(spark, data_dir):
-    found = segments.book_title_segment_model(spark, data_dir).toPandas()
+    found = titles.book_title_segment_model(spark, data_dir).toPandas()
     lines, probabilities = (
         found.pivot(index="title", columns="segment", values=v) for v in ("segment_lines", "probability")
     )
-    titles = sql_frame(data_dir, sql.BOOK_ORDERS_CLEAN).book_name.fillna("")
-    assert lines.sum(axis=1).to_dict() == titles.value_counts().to_dict()
-
-    counts = pd.DataFrame([Counter(re.findall(r"\w\w+", title)) for title in lines.index]).fillna(0).to_numpy()
-    weights = counts * (np.log((1 + len(titles)) / (1 + lines.sum(axis=1).to_numpy() @ (counts > 0))) + 1)
-    weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-300)
-    masses = lines.to_numpy().T @ weights + 1
-    odds = np.exp(weights @ np.log(masses.T / masses.sum(axis=1))) * lines.sum().to_numpy()
-    assert probabilities.to_numpy() == pytest.approx(odds / odds.sum(axis=1, keepdims=True))
+    names = sql_frame(data_dir, sql.BOOK_ORDERS_CLEAN).book_name.fillna("")
+    assert lines.sum(axis=1).to_dict() == names.value_counts().to_dict()
+    assert probabilities.to_numpy() == pytest.approx(title_probabilities(lines.index, lines.to_numpy())[0])
+
+
+def test_a_saved_title_model_scores_titles_that_it_never_saw(spark, data_dir, tmp_path):
+    found = titles.book_new_title_scoring(spark, data_dir, str(tmp_path)).toPandas().set_index("title")
+    cleaned = sql_frame(data_dir, f"SELECT book_name, year(ordered_at) < 2024 AS early FROM ({sql.BOOK_ORDERS_CLEAN})")
+    assert found.training_lines.to_dict() == cleaned.early.groupby(cleaned.book_name.fillna("")).sum().to_dict()
+    lines = np.stack(found.segment_lines)
+    expected, known_terms = title_probabilities(found.index, lines)
+    assert np.stack(found.probabilities) == pytest.approx(expected) and (found.known_terms == known_terms).all()
+    assert (found.predicted == expected.argmax(axis=1)).all() and (found.is_new == (lines.sum(axis=1) == 0)).all()
+
+    pd.DataFrame({"book_name": ["Qqq Xxx"]}).to_parquet(tmp_path / "new")
+    [unknown] = titles.score_book_titles(spark, str(tmp_path / "new"), str(tmp_path / "model")).collect()
+    assert unknown.probabilities == pytest.approx(lines.sum(axis=0) / lines.sum())
+
+
+def test_silhouettes_are_close_to_the_exact_ones(spark, large_dir):
+    found = segments.book_segment_silhouettes(spark, large_dir).toPandas()
+    tested, members = found.sample(500, random_state=1), np.eye(4)[found.segment]
+    own = members[tested.index]
+    means = brute_force.distances(np.stack(tested.point), np.stack(found.point)) @ members / (members.sum(axis=0) - own)
+    inside, outside = means[own == 1], np.where(own == 1, np.inf, means).min(axis=1)
+    errors = tested.silhouette - (outside - inside) / np.maximum(inside, outside)
+    assert (errors.abs() < 0.05).mean() >= 0.99 and errors.groupby(tested.segment).mean().abs().max() < 0.02
+    assert found.segment_silhouette.to_numpy() == pytest.approx(found.groupby("segment").silhouette.transform("mean"))
+
+
+@pytest.mark.parametrize(("folder", "radius", "least"), [("medium_dir", 0.6, 7), ("awkward_dir", 0.35, 2)])
+def test_density_clusters_in_four_dimensions_match_brute_force(spark, request, folder, radius, least):
+    data_dir, features = request.getfixturevalue(folder), ["unit_price", "quantity", "discount", "order_price"]
+    lines = sql_frame(data_dir, "SELECT DISTINCT * FROM book_orders")[["order_id", "item_id", *features]]
+    lines = lines[np.isfinite(lines[features]).all(axis=1)].sort_values(features)
+    points = ((lines[features] - lines[features].mean()) / lines[features].std(ddof=0)).to_numpy()
+    verdicts = brute_force.dbscan(np.arange(len(points)), brute_force.distances(points, points), radius, least)
+    numbers = [None, *sorted({cluster for *_, cluster in verdicts} - {None})]
+    rows = zip(lines.itertuples(index=False), verdicts, strict=True)
+    expected = [(*line, kind, numbers.index(cluster)) for line, (_, kind, cluster) in rows]
+    assert_same_rows(segments.book_order_density_clusters(spark, data_dir, features, radius, least), expected)

@@ -46,10 +46,10 @@ def word_tokens(text: ColumnOrName) -> Column:
     return _matches(F.lower(text), r"[\p{L}\p{N}_]{2,}")
 
 
-def markup_free_tokens(text: ColumnOrName) -> Column:
-    """The lower-cased runs of three or more letters that remain without tags, digits and underscores."""
+def markup_free_tokens(text: ColumnOrName, shortest: int = 3) -> Column:
+    """The lower-cased runs of `shortest` or more letters that remain without tags, digits and underscores."""
     untagged = F.regexp_replace(F.lower(text), r"<[^>]*+>", " ")
-    return _matches(F.regexp_replace(untagged, r"[0-9_]+", ""), r"\p{L}{3,}")
+    return _matches(F.regexp_replace(untagged, r"[0-9_]+", ""), rf"\p{{L}}{{{shortest},}}")
 
 
 def path_levels(path: ColumnOrName, count: int) -> list[Column]:

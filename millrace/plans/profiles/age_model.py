@@ -1,6 +1,6 @@
 """Predicting a user's age band from their posts, interests and profile codes."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -13,22 +13,22 @@ from millrace.execution import concurrently, local_table, materialize
 from millrace.functions.columns import flag
 from millrace.functions.numbers import band
 from millrace.functions.sampling import fold_number, is_drawn
-from millrace.functions.text import markup_free_tokens
 from millrace.ml.bayes import smoothing_accuracies
 from millrace.ml.features import Scale, fit_scales
 from millrace.ml.metrics import accuracy, not_negative
 from millrace.ml.tuning import FOLDS, cross_validate, draw_settings
 from millrace.operators.joins import with_overall
 from millrace.operators.terms import Vocabulary, fit_vocabulary, leading_terms, with_weights
-from millrace.plans.profiles.assembly import INTERESTS, profile_assembly
+from millrace.plans.profiles.assembly import profile_assembly
+from millrace.plans.profiles.lemmas import TERMS_PER_TEXT, TEXTS, lemmatised
 from millrace.sources.tables import save_table
 from millrace.workspace import job_folder
 
 # The ages, in years, at which the five bands begin and end.
 AGE_EDGES = (0, 18, 30, 50, 70, 110)
-TEXTS = ("posts", *INTERESTS)
+BANDS = len(AGE_EDGES) - 1
 ANSWERS = ("political", "smoking", "alcohol", "relation", "life_main")
-TERMS_PER_TEXT = 1000
+TEXT_TERMS = dict.fromkeys(TEXTS, TERMS_PER_TEXT)
 HELD_OUT_SHARE = 0.2
 # The smoothings that tuning draws from.
 SMOOTHINGS = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 1.5, 2.0, 5.0)
@@ -44,19 +44,21 @@ class ProfileEncoder:
     scales: Mapping[str, Scale]
 
     @classmethod
-    def fit(cls, training: DataFrame) -> "ProfileEncoder":
-        """Learn from tokenised profiles."""
-        fitted = concurrently(training.sparkSession, lambda text: fit_vocabulary(training, text, TERMS_PER_TEXT), TEXTS)
-        return cls(dict(zip(TEXTS, fitted, strict=True)), fit_scales(training, ["has_university", *ANSWERS]))
+    def fit(cls, training: DataFrame, terms: Mapping[str, int] = TEXT_TERMS) -> "ProfileEncoder":
+        """Learn from tokenised profiles; `terms` says how many to keep of which columns."""
+        fitted = concurrently(training.sparkSession, lambda text: fit_vocabulary(training, text, terms[text]), terms)
+        return cls(dict(zip(terms, fitted, strict=True)), fit_scales(training, ["has_university", *ANSWERS]))
 
     def transform(self, profiles: DataFrame) -> DataFrame:
         """Give each profile's `user_id`, `age_band`, `held_out` and sparse, non-negative `features`."""
-        numbers = {"sex": F.col("sex")} | {name: self.scales[name].minmax() for name in sorted(self.scales)}
-        encoded = profiles.withColumns({name: not_negative(value) for name, value in numbers.items()})
-        for text in TEXTS:
-            encoded = self.vocabularies[text].weigher(text, f"{text}_weights").transform(encoded)
-        assembler = VectorAssembler(inputCols=[*(f"{text}_weights" for text in TEXTS), *numbers], outputCol="features")
-        return assembler.transform(encoded).select("user_id", "age_band", "held_out", "features")
+        codes = {name: F.least(self.scales[name].minmax(), F.lit(1.0)) for name in sorted(self.scales)}
+        numbers = {name: not_negative(value) for name, value in ({"sex": F.col("sex")} | codes).items()}
+        encoded = profiles.withColumns(numbers)
+        for text, vocabulary in self.vocabularies.items():
+            encoded = vocabulary.weigher(text, f"{text}_weights").transform(encoded)
+        inputs = [*(f"{text}_weights" for text in self.vocabularies), *numbers]
+        assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)
+        return assembled.select("user_id", "age_band", "held_out", "features")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the vocabularies and scales."""
@@ -72,11 +74,11 @@ class ProfileEncoder:
 
 
 def profile_age_band_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, trials: int = 10
+    spark: SparkSession, data_dir: str, output: str | None = None, trials: int = 10, stop_words: Sequence[str] = ()
 ) -> DataFrame:
     """Tune and save a naive Bayes model of age bands, and predict every profile with the reloaded model."""
     output = output or job_folder(spark, "profile_age_band_model", data_dir)
-    examples = _examples(profile_assembly(spark, data_dir, output))
+    examples = coded(lemmatised(profile_assembly(spark, data_dir, output), stop_words)).dropna(subset="age_band")
     training = save_table(examples.where(~F.col("held_out")), f"{output}/training_set")
     held_out = save_table(examples.where("held_out"), f"{output}/held_out_set")
 
@@ -84,9 +86,7 @@ def profile_age_band_model(
     everyone = ProfileEncoder.load(spark, f"{output}/encoder").transform(training.union(held_out))
     features = save_table(everyone.where(~F.col("held_out")), f"{output}/training_features")
 
-    folded = features.withColumn("fold", fold_number("user_id", folds=FOLDS))
-    scores = cross_validate(partial(smoothing_accuracies, folded, "age_band"), draw_settings(SMOOTHINGS, trials))
-    smoothing = max(scores, key=scores.get)
+    smoothing = best_smoothing(features, draw_settings(SMOOTHINGS, trials))
     if features.isEmpty():
         scored = everyone.withColumn("predicted", F.lit(0))
     else:
@@ -99,11 +99,23 @@ def profile_age_band_model(
 
 
 def profile_band_top_terms(
-    spark: SparkSession, data_dir: str, output: str | None = None, top: int = 25, least_weight: float = 0.1
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    top: int = 25,
+    least_weight: float = 0.1,
+    stop_words: Sequence[str] | None = None,
+    dictionary_table: str | None = None,
 ) -> DataFrame:
-    """Show the words of posts that are most typical of each age band, which is what the age model goes by."""
+    """Show the words of posts that are most typical of each age band, which is what the age model goes by.
+
+    Words are reduced to lemmas by a Parquet table of `form` and `lemma`, if one is named, and common English, Russian
+    and German words are left out unless other `stop_words` are given.
+    """
     output = output or job_folder(spark, "profile_band_top_terms", data_dir)
-    weighted, vocabulary = with_weights(_examples(profile_assembly(spark, data_dir, output)), "posts", TERMS_PER_TEXT)
+    dictionary = spark.read.parquet(dictionary_table) if dictionary_table else None
+    profiles = coded(lemmatised(profile_assembly(spark, data_dir, output), stop_words, dictionary))
+    weighted, vocabulary = with_weights(profiles.dropna(subset="age_band"), "posts", TERMS_PER_TEXT)
     return leading_terms(weighted, ["age_band"], "weights", vocabulary, top, least_weight)
 
 
@@ -119,13 +131,22 @@ def _predict(profiles: DataFrame, folder: str) -> DataFrame:
     return scored.withColumn("predicted", F.lit(bands)[F.col("prediction").cast("int")])
 
 
-def _examples(profiles: DataFrame) -> DataFrame:
+def best_smoothing(features: DataFrame, smoothings: Sequence[float]) -> float:
+    """The first of the smoothings with the highest cross-validated accuracy."""
+    folded = features.withColumn("fold", fold_number("user_id", folds=FOLDS))
+    scores = cross_validate(partial(smoothing_accuracies, folded, "age_band"), smoothings)
+    return max(scores, key=scores.get)
+
+
+def coded(profiles: DataFrame, *kept: str) -> DataFrame:
+    """Reduce profiles to their texts, their coded answers, their `age_band` if known, and their side of the split."""
     return profiles.select(
         "user_id",
         band("age", AGE_EDGES).alias("age_band"),
         is_drawn("user_id", share=HELD_OUT_SHARE).alias("held_out"),
-        *(markup_free_tokens(text).alias(text) for text in TEXTS),
+        *TEXTS,
+        *kept,
         F.zeroifnull("sex").alias("sex"),
         flag(F.col("university").isNotNull()).alias("has_university"),
         *(F.coalesce(answer, F.lit(-1)).alias(answer) for answer in ANSWERS),
-    ).where(F.col("age_band").isNotNull())
+    )

@@ -47,10 +47,11 @@ def readable(records: DataFrame, output: str) -> DataFrame:
     return records.where(F.col("user_id").isNotNull())
 
 
-def assemble_profiles(files: DataFrame, output: str) -> DataFrame:
+def assemble_profiles(files: DataFrame, output: str, needs_age: bool = True) -> DataFrame:
     """Give one flat profile per user who has a record in every folder and some posts; the last record wins.
 
-    The folders' records are stacked and reduced by user, so there is one shuffle and no join.
+    Without `needs_age`, users who have no age record are kept too. The folders' records are stacked and reduced by
+    user, so there is one shuffle and no join.
     """
     kind = F.coalesce(*(F.when(lies_in(f"profiles/{folder}", ".json"), folder) for folder in JSON_FOLDERS))
     dumps = keyed_records(files.withColumn("kind", kind).dropna(subset="kind"), "file_bytes", "user_id")
@@ -61,7 +62,8 @@ def assemble_profiles(files: DataFrame, output: str) -> DataFrame:
         dated = F.struct("saved_at", "file_path", "member_name", "record")
         return F.max(F.when(F.col("kind") == folder, dated)).alias(folder)
 
-    users = records.groupBy("user_id").agg(*map(last_record, (*JSON_FOLDERS, "posts"))).dropna()
+    users = records.groupBy("user_id").agg(*map(last_record, (*JSON_FOLDERS, "posts")))
+    users = users.dropna(subset=[name for name in users.columns if needs_age or name != "age"])
     parsed = users.where(F.col("posts.record") != "").withColumns(
         {"info": F.from_json("info.record", INFO_SCHEMA), "extra": F.from_json("extra.record", EXTRA_SCHEMA)}
     )
@@ -86,7 +88,7 @@ def assemble_profiles(files: DataFrame, output: str) -> DataFrame:
 def post_bundle_unpack(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack the post bundles, join each user's posts into one text, and write them as small JSON files."""
     output = output or job_folder(spark, "post_bundle_unpack", data_dir)
-    posts = readable(user_posts(_profile_files(spark, data_dir, "profiles/posts/")).drop("saved_at"), output)
+    posts = readable(user_posts(profile_files(spark, data_dir, "profiles/posts/")).drop("saved_at"), output)
     write_json(posts, f"{output}/posts", USERS_PER_FILE)
     return posts
 
@@ -94,21 +96,26 @@ def post_bundle_unpack(spark: SparkSession, data_dir: str, output: str | None =
 def profile_assembly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Assemble flat user profiles from the four kinds of dumps, and export them as CSV."""
     output = output or job_folder(spark, "profile_assembly", data_dir)
-    profiles = materialize(assemble_profiles(_profile_files(spark, data_dir, "profiles/"), output))
+    profiles = materialize(assemble_profiles(profile_files(spark, data_dir), output))
     write_csv(profiles, f"{output}/profiles")
     return profiles
 
 
 def profile_field_extract(
-    spark: SparkSession, data_dir: str, fields: Sequence[str] = ("first_name", "last_name", "bdate", "followers_count")
+    spark: SparkSession,
+    data_dir: str,
+    fields: Sequence[str] = ("first_name", "last_name", "bdate", "followers_count"),
+    output: str | None = None,
 ) -> DataFrame:
     """Pull any chosen keys out of each user's latest details, as text, without declaring a schema for them."""
-    files = _profile_files(spark, data_dir, "profiles/info/").where(lies_in("profiles/info", ".json"))
-    records = keyed_records(files, "file_bytes", "user_id").where(F.col("user_id").isNotNull())
+    files = profile_files(spark, data_dir, "profiles/info/").where(lies_in("profiles/info", ".json"))
+    output = output or job_folder(spark, "profile_field_extract", data_dir)
+    records = readable(keyed_records(files, "file_bytes", "user_id"), output)
     chosen = F.map_filter(F.from_json("record", "map<string, string>"), lambda key, _: key.isin(*fields))
     latest = latest_per_key(records, ["user_id"], ["saved_at", "file_path"])
     return latest.select("user_id", F.explode(chosen).alias("field", "value"))
 
 
-def _profile_files(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
+def profile_files(spark: SparkSession, data_dir: str, prefix: str = "profiles/") -> DataFrame:
+    """Read the crawler's files whose paths start with `prefix`."""
     return spread(read_table(spark, data_dir, "crawl_files").where(F.col("file_path").startswith(prefix)))

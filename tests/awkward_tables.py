@@ -17,6 +17,7 @@ NEVER_NULL = {
     "birth_names": {"file_name"},
     "book_orders": {"order_id", "item_id"},
     "clickstream": {"dump_month"},
+    "conversations": {"conv_id"},
     "crawl_files": {"file_path", "saved_at", "file_bytes"},
     "digit_scans": {"scan_id", "scan_kind", "height", "width"},
     "documents": {"doc_id"},
@@ -29,6 +30,7 @@ NEVER_NULL = {
     "rating_lines": {"file_name", "line_text"},
     "store_days": {"store_id", "sales_date", "day_of_week"},
     "telemetry": {"oid", "opid", "tm"},
+    "wall_posts": {"post_id", "fetched_at"},
 }
 UNIQUE_FIRST_COLUMN = {"digit_scans", "documents", "embeddings", "listings", "pages", "passengers", "questions"}
 

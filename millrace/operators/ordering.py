@@ -30,6 +30,18 @@ def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> Data
     return first.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
+def ranking_page(
+    rows: DataFrame, order: Sequence[ColumnOrName], length: int, offset: int = 0, from_end: bool = False
+) -> DataFrame:
+    """Keep `length` rows of a ranking after skipping `offset` at its start, or at its end.
+
+    `place` numbers the whole ranking from 1, and `ranked_count` is its length. The sort is distributed, so a deep
+    page costs no more than the first.
+    """
+    place = F.col("ranked_count") + 1 - F.col("place") if from_end else F.col("place")
+    return numbered(rows, order, "place", "ranked_count").where(place.between(offset + 1, offset + length))
+
+
 def top_per_group(rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """Keep each group's first `count` rows and number them from 1 as `place`.
 

@@ -1,13 +1,15 @@
 """What the ratings say about raters and movies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import materialize
+from millrace.execution import concurrently, materialize
 from millrace.functions.sampling import SEED, draw_order
-from millrace.operators.joins import with_overall
-from millrace.operators.ordering import numbered, top_rows
-from millrace.operators.statistics import describe
+from millrace.operators.joins import union_all, with_overall
+from millrace.operators.ordering import numbered, ranking_page, top_rows
+from millrace.operators.statistics import describe, histogram
 from millrace.plans.ratings.files import RatingFiles
 
 # Limits on mean stars: raters from HIGH or below LOW are extreme, and movies above LOVED or below DISLIKED,
@@ -47,9 +49,54 @@ def cold_start_picks(spark: SparkSession, data_dir: str, picks: int = 20, seed:
 
 def rating_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise how many ratings a user gives and a movie gets, which shows how sparse the ratings are."""
-    ids = RatingFiles.of(spark, data_dir).ratings().unpivot([], ["user_id", "movie_id"], "counted_by", "id")
-    counts = ids.groupBy("counted_by", "id").agg(F.count("*").alias("ratings"))
-    return describe(counts, ["counted_by"], "ratings").withColumnRenamed("count", "id_count")
+    counts = _entities(RatingFiles.of(spark, data_dir))
+    return describe(counts, ["counted_by"], "rating_count").withColumnRenamed("count", "id_count")
+
+
+def rating_count_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    """Show how unevenly ratings spread over movies and over users, as two histograms of their numbers of ratings."""
+    entities = materialize(_entities(RatingFiles.of(spark, data_dir)))
+
+    def of_kind(kind: str) -> DataFrame:
+        counted = histogram(entities.where(F.col("counted_by") == f"{kind}_id"), "rating_count", bins, "entity_count")
+        return counted.select(F.lit(kind).alias("entity_kind"), "*").drop("density")
+
+    return of_kind("movie").union(of_kind("user"))
+
+
+def rating_leaderboards(
+    spark: SparkSession, data_dir: str, length: int = 10, offset: int = 0, from_end: Sequence[str] = ("disliked",)
+) -> DataFrame:
+    """Give a page of four rankings: `most_rated` movies, `busiest` raters, and `loved` and `disliked` movies.
+
+    A page has `length` places after the first `offset`; on the boards in `from_end`, both count from the bottom.
+    """
+    files = RatingFiles.of(spark, data_dir)
+    titles = files.titles().selectExpr("'movie_id' AS counted_by", "movie_id AS entity_id", "title")
+    entities = materialize(_entities(files).join(titles, ["counted_by", "entity_id"], "left"))
+    is_movie = F.col("counted_by") == "movie_id"
+    is_agreed = is_movie & (F.col("rating_count") > FEW_RATINGS)
+    boards = {
+        "most_rated": (is_movie, "rating_count"),
+        "busiest": (~is_movie, "rating_count"),
+        "loved": (is_agreed & (F.col("mean_stars") > LOVED), "mean_stars"),
+        "disliked": (is_agreed & (F.col("mean_stars") < DISLIKED), "mean_stars"),
+    }
+
+    def page(board: str) -> DataFrame:
+        competes, measure = boards[board]
+        order = [F.desc(measure), "entity_id"]
+        shown = ranking_page(entities.where(competes), order, length, offset, board in from_end)
+        columns = "place", "entity_id", "title", "rating_count", "mean_stars", "ranked_count"
+        return shown.select(F.lit(board).alias("board"), *columns)
+
+    return union_all(concurrently(spark, page, boards))
+
+
+def _entities(files: RatingFiles) -> DataFrame:
+    ids = files.ratings().unpivot("stars", ["user_id", "movie_id"], "counted_by", "entity_id")
+    measures = F.count("*").alias("rating_count"), F.avg("stars").alias("mean_stars")
+    return ids.groupBy("counted_by", "entity_id").agg(*measures)
 
 
 def _verdicts(files: RatingFiles) -> DataFrame:

@@ -58,3 +58,38 @@ SELECT counted_by, count(*) AS id_count, avg(ratings) AS mean, stddev_samp(ratin
        max(ratings) AS max
 FROM counts GROUP BY ALL
 """
+
+_ENTITIES = f"""
+SELECT entity_kind, entity_id, min(title) AS title, count(*) AS rating_count, sum(stars) / count(*) AS mean_stars
+FROM (
+    SELECT unnest(['movie', 'user']) AS entity_kind, unnest([movie_id, user_id]) AS entity_id,
+           unnest([title, NULL]) AS title, stars
+    FROM ({RATINGS_JOIN_LOAD})
+) GROUP BY entity_kind, entity_id
+"""
+
+RATING_COUNT_HISTOGRAMS = f"""
+WITH entities AS ({_ENTITIES}),
+bins AS (
+    SELECT entity_kind, min(rating_count) - margin AS lo, max(rating_count) + margin AS hi, unnest(range(30)) AS bin_no
+    FROM (FROM entities SELECT *, if(count(DISTINCT rating_count) OVER (PARTITION BY entity_kind) = 1, 0.5, 0) margin)
+    GROUP BY entity_kind, margin
+)
+SELECT entity_kind, bin_no::INTEGER AS bin_no, lo + (hi - lo) * bin_no / 30 AS bin_low,
+       lo + (hi - lo) * (bin_no + 1) / 30 AS bin_high,
+       count(*) FILTER (least(floor(30 * (rating_count - lo) / (hi - lo)), 29) = bin_no) AS entity_count
+FROM bins JOIN entities USING (entity_kind) GROUP BY entity_kind, bin_no, lo, hi
+"""
+
+RATING_LEADERBOARDS = f"""
+WITH entities AS ({_ENTITIES}),
+boards AS (
+    SELECT if(entity_kind = 'movie', 'most_rated', 'busiest') AS board, rating_count AS measure, * FROM entities
+    UNION ALL
+    SELECT if(mean_stars > 4.3, 'loved', 'disliked'), mean_stars, * FROM entities
+    WHERE entity_kind = 'movie' AND rating_count > 10 AND mean_stars NOT BETWEEN 2 AND 4.3
+)
+SELECT board, row_number() OVER (PARTITION BY board ORDER BY measure DESC, entity_id) AS place, entity_id, title,
+       rating_count, mean_stars, count(*) OVER (PARTITION BY board) AS ranked_count
+FROM boards QUALIFY if(board = 'disliked', ranked_count + 1 - place, place) <= 10
+"""

@@ -76,3 +76,18 @@ def test_filled_gaps_feed_later_means_and_leading_gaps_stay_empty(spark):
         spark, [(1, *day) for day in enumerate([None, 2.0, 4.0, None, None, 9.0, None])], "e int, t int, v double"
     )
     assert_same_rows(fill_gaps(series, "e", "t", ["v"], 2), [(1, 0, None), (1, 3, 3.0), (1, 4, 3.5), (1, 6, 6.25)])
+
+
+def test_a_page_of_a_ranking_counts_from_either_end(spark):
+    rows = spark.range(100)
+    assert_same_rows(ordering.ranking_page(rows, [F.desc("id")], 2, offset=3), [(96, 4, 100), (95, 5, 100)])
+    assert_same_rows(ordering.ranking_page(rows, ["id"], 5, offset=98, from_end=True), [(0, 1, 100), (1, 2, 100)])
+
+
+def test_salting_deals_out_a_hot_key_and_changes_no_row(spark):
+    rows = spark.range(9000).selectExpr("id", "nullif(if(id % 3 = 0, 0, id % 500), 7) AS key")
+    lookup = spark.range(600).selectExpr("id div 2 AS key", "id AS value")
+    dealt, _ = joins.salt_keys(rows, lookup, ["key"], ["id"])
+    assert dealt.groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 1.5 * joins.ROWS_PER_SALT
+    joined = joins.salted_join(rows, lookup, ["key"], ["id"], "left")
+    assert_same_rows(joined, rows.join(lookup, "key", "left").collect())

@@ -13,6 +13,8 @@ from tests.support import assert_matches_sql, assert_same_rows, sql_frame
         reports.movie_consensus,
         reports.cold_start_picks,
         reports.rating_activity_summary,
+        reports.rating_count_histograms,
+        reports.rating_leaderboards,
     ],
 )
 def test_matches_sql(spark, data_dir, job):
@@ -40,6 +42,7 @@ def test_search_beats_the_overall_mean(spark, medium_dir):
     assert len(scores) == 4 and scores.rmse[scores.is_best].tolist() == [scores.rmse.min()]
     assert [scores.rating_count[0], scores.stars_std[0]] == pytest.approx([len(stars), stars.std(ddof=0)])
     assert (scores.mae <= scores.rmse).all() and scores.rmse.min() < 0.9 * stars.std(ddof=0)
+    assert scores.groupby("passes").rmse.std().min() > 1e-3 and scores.rmse.nunique() == 4
 
 
 def test_everyone_gets_well_liked_unrated_movies(spark, data_dir):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.execution import cached
 from millrace.plans.clickstream.pairs import carry_over
 from millrace.sources.catalog import (
     create_database,
@@ -17,27 +18,39 @@ from millrace.sources.delimited import UNQUOTED_TSV
 DUMP_SCHEMA = "referrer string, page_title string, link_type string, click_count bigint"
 
 
-def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Read dump files. Nothing is quoted or escaped in them, and an empty field is null."""
-    return spark.read.schema(DUMP_SCHEMA).options(**UNQUOTED_TSV).csv(path)
+def read_dump(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
+    """Read dump files. Nothing is quoted or escaped in them, and an empty field is null.
+
+    With `splittable` several tasks can share an uncompressed file, but a row of nothing but nulls is skipped.
+    """
+    return spark.read.schema(DUMP_SCHEMA).options(**_options(splittable)).csv(path)
+
+
+def _options(splittable: bool) -> dict[str, str]:
+    return UNQUOTED_TSV | {"multiLine": str(not splittable)}
 
 
 def load_click_tables(
-    spark: SparkSession, external_folder: str, managed_folder: str, output: str, namespace: str | None = None
+    spark: SparkSession,
+    external_folder: str,
+    managed_folder: str,
+    output: str,
+    namespace: str | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
     """Register one month's dump as an external table, and copy another's into a managed table.
 
-    The result is the rows of both tables, told apart by `table_kind`.
+    The result is the rows of both tables, told apart by `table_kind`. For `splittable`, see `read_dump`.
     """
     database = namespace or namespace_for("clickstream", output)
     external, managed = f"{database}.external_clicks", f"{database}.managed_clicks"
     create_database(spark, database, f"{output}/warehouse")
-    register_files(spark, external, DUMP_SCHEMA, external_folder, "csv", UNQUOTED_TSV)
+    register_files(spark, external, DUMP_SCHEMA, external_folder, "csv", _options(splittable))
     create_table(spark, managed, DUMP_SCHEMA, comment="One month of clicks")
     # Spark will not create a managed table over files. Keeping them beside its default folder lets a later
     # application rerun this job even if its catalog starts empty.
     move_table(spark, managed, f"{output}/warehouse/clicks")
-    overwrite_table(read_dump(spark, managed_folder), managed)
+    overwrite_table(read_dump(spark, managed_folder, splittable), managed)
     return (
         spark.table(external)
         .select(F.lit("external").alias("table_kind"), "*")
@@ -62,4 +75,5 @@ def join_mixed_folder(spark: SparkSession, folder: str, output: str) -> DataFram
         F.get(field, 1).alias("page_title"),
         F.get(field, 3).try_cast("bigint").alias("click_count"),
     )
-    return carry_over(clicks.where(F.col("click_count").isNotNull()), listed, output)
+    with cached(lines):
+        return carry_over(clicks.where(F.col("click_count").isNotNull()), listed, output)

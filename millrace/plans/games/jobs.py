@@ -9,14 +9,29 @@ from millrace.workspace import job_folder
 
 
 def load_game_sales(
-    spark: SparkSession, csv_folder: str, output: str, namespace: str | None = None, only_delivered_years: bool = False
+    spark: SparkSession,
+    csv_folder: str,
+    output: str,
+    namespace: str | None = None,
+    only_delivered_years: bool = False,
+    splittable: bool = False,
 ) -> DataFrame:
     """Load delivered CSV files, through an external table, into the typed table partitioned by year.
 
-    The delivery replaces the whole table, or with `only_delivered_years` just the years that it contains.
+    The delivery replaces the whole table, or with `only_delivered_years` just the years that it contains. If no field
+    holds a line break, `splittable` lets several tasks share a large file.
     """
     warehouse = GameWarehouse(spark, output, namespace)
-    return warehouse.load_typed(warehouse.register_raw(csv_folder), only_delivered_years)
+    return warehouse.load_typed(warehouse.register_raw(csv_folder, splittable=splittable), only_delivered_years)
+
+
+def append_game_sales(
+    spark: SparkSession, csv_folder: str, delivery: int, output: str, namespace: str | None = None
+) -> DataFrame:
+    """Append a numbered delivery of CSV files to the stored platforms and sales, and summarise all deliveries."""
+    warehouse = GameWarehouse(spark, output, namespace)
+    warehouse.append_delivery(warehouse.register_raw(csv_folder), delivery)
+    return warehouse.delivery_summary()
 
 
 def load_with_corrections(warehouse: GameWarehouse, full: DataFrame, *corrections: DataFrame) -> DataFrame:

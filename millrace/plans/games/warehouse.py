@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.execution import materialize
 from millrace.functions.numbers import plain_number, whole_number
-from millrace.operators.joins import build_dimension, greatest_with_ties
+from millrace.operators.joins import build_dimension, greatest_with_ties, join_lookup
 from millrace.sources.catalog import (
+    append_rows,
     create_database,
     create_table,
     namespace_for,
@@ -20,6 +22,14 @@ from millrace.sources.delimited import QUOTED_CSV
 SALES = ("na_sales", "eu_sales", "jp_sales", "other_sales", "global_sales")
 SCORES = ("critic_score", "critic_count", "user_score", "user_count")
 RAW_COLUMNS = ("game_name", "platform", "year_of_release", "genre", "publisher", *SALES, *SCORES, "developer", "rating")
+MART_SCHEMA = "game_name string, platform_id int, release_year int, eu_sales double"
+
+# The layer and name of each table that deliveries are appended to, with its columns and partition columns.
+_GROWING_TABLES = {
+    ("dimension", "known_platforms"): ("platform string, platform_id int, first_delivery int", ()),
+    ("dimension", "delivered_platforms"): ("delivery int, platform string", ()),
+    ("mart", "delivered_eu_sales"): (f"{MART_SCHEMA}, delivery int", ("delivery",)),
+}
 
 
 def typed_sales(raw: DataFrame) -> DataFrame:
@@ -45,10 +55,13 @@ class GameWarehouse:
     folder: str
     namespace: str | None = None
 
-    def register_raw(self, location: str, file_format: str = "csv") -> DataFrame:
-        """Lay an external table of text columns over delivered files: quoted CSV with headers, or Parquet."""
+    def register_raw(self, location: str, file_format: str = "csv", splittable: bool = False) -> DataFrame:
+        """Lay an external table of text columns over delivered files: quoted CSV with headers, or Parquet.
+
+        If no field holds a line break, `splittable` lets several tasks share a large CSV file.
+        """
         schema = ", ".join(f"{name} string" for name in RAW_COLUMNS)
-        options = QUOTED_CSV if file_format == "csv" else {}
+        options = QUOTED_CSV | {"multiLine": str(not splittable)} if file_format == "csv" else {}
         return register_files(self.spark, self._table("raw", "sales"), schema, location, file_format, options)
 
     def load_typed(self, raw: DataFrame, only_delivered_years: bool = False) -> DataFrame:
@@ -90,12 +103,47 @@ class GameWarehouse:
         create_table(
             self.spark,
             table,
-            "game_name string, platform_id int, release_year int, eu_sales double",
+            MART_SCHEMA,
             location=f"{self.folder}/mart/eu_sales",
             comment="European game sales",
         )
         return overwrite_table(typed.where(F.col("release_year").isNotNull()).join(platforms, "platform"), table)
 
+    def append_delivery(self, raw: DataFrame, delivery: int) -> None:
+        """Add a numbered delivery to the growing dimension and mart, without rewriting a row or changing an id.
+
+        Its rows get a partition of their own, so loading it again, even after a stop half way, adds nothing.
+        """
+        platforms, listed, mart = self._growing_tables()
+        if not self.spark.table(listed).where(F.col("delivery") == delivery).isEmpty():
+            return
+        typed, known = typed_sales(raw).withColumn("delivery", F.lit(delivery)), self.spark.table(platforms)
+        delivered = materialize(typed.select("delivery", "platform").dropna().distinct())
+        last_id = known.agg(F.max("platform_id")).first()[0] or 0
+        unseen = build_dimension(delivered.join(known, "platform", "left_anti"), "platform", "platform_id")
+        added = unseen.withColumns({"platform_id": F.col("platform_id") + last_id, "first_delivery": F.lit(delivery)})
+        known = append_rows(added, platforms)
+        overwrite_partitions(join_lookup(typed.dropna(subset="release_year"), known, ["platform"], known.count()), mart)
+        append_rows(delivered.coalesce(1), listed)
+
+    def delivery_summary(self) -> DataFrame:
+        """Give the stored rows and European sales of each appended delivery and each of its platforms."""
+        platforms, listed, mart = map(self.spark.table, self._growing_tables())
+        key = ["delivery", "platform_id"]
+        totals = mart.groupBy(*key).agg(F.count("*").alias("row_count"), F.sum("eu_sales").alias("eu_total"))
+        summary = listed.join(platforms, "platform").join(totals, key, "left").fillna(0, ["row_count"])
+        return summary.select("delivery", *platforms.columns, "row_count", "eu_total")
+
+    def _growing_tables(self) -> list[str]:
+        """Create the tables of appended deliveries where they are absent, and name them."""
+        tables = []
+        for (layer, name), (schema, parts) in _GROWING_TABLES.items():
+            tables.append(self._table(layer, name))
+            create_table(self.spark, tables[-1], schema, location=f"{self.folder}/{layer}/{name}", partition_by=parts)
+            if parts:
+                self.spark.catalog.recoverPartitions(tables[-1])
+        return tables
+
     def _table(self, layer: str, name: str) -> str:
         database = f"{self.namespace or namespace_for('games', self.folder)}_{layer}"
         create_database(self.spark, database, f"{self.folder}/{layer}")

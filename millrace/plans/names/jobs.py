@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import extract_number
-from millrace.operators.joins import broadcast_if_small
+from millrace.operators.joins import broadcast_if_small, salted_join
 from millrace.operators.ordering import top_per_group, top_rows
 from millrace.sources.delimited import read_csv
 from millrace.sources.tables import read_table
@@ -20,9 +20,13 @@ def yearly_births(lines: DataFrame) -> DataFrame:
     return dated.where(F.col("birth_year").isNotNull() & (F.col("first_name") != "") & (F.col("births") > 0))
 
 
-def total_name_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of headerless CSV files named by year, and total the births per year and gender."""
-    lines = read_csv(spark, folder, NAME_FILE_SCHEMA, header=False).select("*", "_metadata.file_name")
+def total_name_files(spark: SparkSession, folder: str, splittable: bool = False) -> DataFrame:
+    """Read a folder of headerless CSV files named by year, and total the births per year and gender.
+
+    If no name holds a line break, `splittable` lets several tasks share a large file.
+    """
+    files = read_csv(spark, folder, NAME_FILE_SCHEMA, header=False, multiLine=not splittable)
+    lines = files.select("*", "_metadata.file_name")
     by_gender = (
         F.sum(F.when(F.col("gender") == gender, F.col("births"))).alias(name) for gender, name in GENDER_COLUMNS.items()
     )
@@ -41,6 +45,26 @@ def top_name_trends(spark: SparkSession, data_dir: str, top: int = 15) -> DataFr
     )
 
 
+def namesakes(births: DataFrame, people: DataFrame) -> DataFrame:
+    """Follow the first name of each `person` through the years before, during and after their life.
+
+    `people` has their full name, `born` and `died`, which is null for the living.
+    """
+    named = people.withColumn("first_name", F.substring_index("person", " ", 1))
+    chosen = births.join(named.select("first_name").distinct(), "first_name", "left_semi")
+    yearly = chosen.groupBy("first_name", "birth_year").agg(F.sum("births").alias("births"))
+    year = F.col("birth_year")
+    phase = F.when(year < F.col("born"), "before").when(year > F.col("died"), "after").otherwise("during")
+    followed = salted_join(named, yearly, ["first_name"], ["person"])
+    return followed.select("person", "birth_year", "first_name", "births", phase.alias("life_phase"))
+
+
+def follow_namesakes(spark: SparkSession, data_dir: str, people_csv: str) -> DataFrame:
+    """Follow the first names of the people in a CSV file with the header `person,born,died` through the years."""
+    people = read_csv(spark, people_csv, "person string, born int, died int", mode="FAILFAST")
+    return namesakes(_births(spark, data_dir), people)
+
+
 def name_period_leaders(spark: SparkSession, data_dir: str, periods: int = 10) -> DataFrame:
     """Cut the years into equal periods, the last taking the remainder, and name each one's leader per gender."""
     births = _births(spark, data_dir)

@@ -71,3 +71,17 @@ def test_a_partial_delivery_leaves_other_years_untouched(spark, tmp_path):
         assert_same_rows(stored.select("game_name", "release_year"), [("a", 2001), ("new", 2002), ("c", None)])
     assert part_files(tmp_path / "typed/sales/release_year=2001") == kept
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
+def test_appended_deliveries_keep_earlier_files_and_ids_and_count_once(spark, tmp_path):
+    warehouse = GameWarehouse(spark, str(tmp_path))
+    warehouse.append_delivery(raw_rows(spark, ("a", "1999"), ("a", "1999")), 1)
+    earlier = set(part_files(tmp_path))
+    second = raw_rows(spark, ("b", "2005")).union(raw_rows(spark, ("c", None)).replace("P", "A", "platform"))
+    # Another namespace stands for a later application, whose catalog starts empty.
+    later = GameWarehouse(spark, str(tmp_path), "later_application")
+    for _ in range(2):
+        later.append_delivery(second, 2)
+    expected = [(1, "P", 1, 1, 2, 2.0), (2, "P", 1, 1, 1, 1.0), (2, "A", 2, 2, 0, None)]
+    assert_same_rows(later.delivery_summary(), expected)
+    assert earlier < set(part_files(tmp_path))

@@ -1,6 +1,7 @@
 import pytest
 
 from millrace.plans.names import jobs, sql
+from millrace.session import session_setting
 from tests.support import assert_matches_sql, assert_same_rows
 
 
@@ -31,3 +32,21 @@ def test_the_year_comes_from_the_file_name(spark, tmp_path):
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
     assert_same_rows(jobs.total_name_files(spark, str(tmp_path)), [(1950, 5, 4, 10), (1951, None, 1, 1)])
+
+
+def test_namesakes_are_followed_before_during_and_after_a_life(spark, table_dir, tmp_path):
+    lines = [(1900, "Ada", "F", 1), (1910, "Ada", "F", 2), (1910, "Ada", None, 3), (1920, "Ada", "M", 4)]
+    lines.append((1910, "ADA", "F", 9))
+    rows = [{"file_name": f"{year}.txt", "first_name": name, "gender": g, "births": n} for year, name, g, n in lines]
+    # The people are made up.
+    (tmp_path / "people.csv").write_text("person,born,died\nAda One,1910,1910\nAda Two,1905,\nNobody,1900,\n")
+    followed = jobs.follow_namesakes(spark, table_dir("birth_names", rows), str(tmp_path / "people.csv"))
+    first = [("Ada One", 1900, 1, "before"), ("Ada One", 1910, 5, "during"), ("Ada One", 1920, 4, "after")]
+    second = [("Ada Two", 1900, 1, "before"), ("Ada Two", 1910, 5, "during"), ("Ada Two", 1920, 4, "during")]
+    assert_same_rows(followed.drop("first_name"), first + second)
+
+
+def test_a_splittable_file_adds_up_across_its_splits(spark, tmp_path):
+    (tmp_path / "1950.txt").write_text("Ada,F,1\n" * 1000)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        assert_same_rows(jobs.total_name_files(spark, str(tmp_path), splittable=True), [(1950, 1000, None, 1000)])

@@ -10,15 +10,15 @@ from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans.books import orders, segments
+from millrace.plans.books import orders, segments, titles
 from millrace.plans.clickstream import dumps, pairs
-from millrace.plans.digits import networks, scans
+from millrace.plans.digits import networks, scans, trees
 from millrace.plans.films import jobs as films
 from millrace.plans.games import jobs as games
 from millrace.plans.listings import models, prices
 from millrace.plans.names import jobs as names
 from millrace.plans.passengers import classifiers, comparison, features, survival
-from millrace.plans.profiles import age_model, assembly
+from millrace.plans.profiles import age_model, age_scoring, assembly, lemmas, posts
 from millrace.plans.questions import classifiers as languages
 from millrace.plans.questions import dataset
 from millrace.plans.ratings import files, recommendations, reports
@@ -38,7 +38,11 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     segments.book_order_pca,
     segments.book_order_segments,
     segments.book_segment_elbow,
-    segments.book_title_segment_model,
+    segments.book_segment_silhouettes,
+    segments.book_order_density_clusters,
+    titles.book_title_segment_model,
+    titles.book_new_title_scoring,
+    titles.score_book_titles,
     dumps.load_click_tables,
     dumps.join_mixed_folder,
     pairs.clickstream_pair_totals,
@@ -48,6 +52,8 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     scans.normalise_photo_folder,
     scans.digit_convolution,
     scans.neighbour_search_approx,
+    scans.neighbour_graph_approx,
+    trees.digit_decision_tree,
     networks.digit_dense_classifiers,
     networks.digit_photo_recognition,
     networks.score_digit_grids,
@@ -56,6 +62,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     films.film_year_stats,
     films.film_top_directors,
     games.load_game_sales,
+    games.append_game_sales,
     games.platform_dimension,
     games.eu_sales_mart,
     games.best_seller_per_year,
@@ -69,6 +76,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     models.listing_price_boosting_search,
     names.total_name_files,
     names.top_name_trends,
+    names.follow_namesakes,
     names.name_period_leaders,
     names.name_diversity,
     names.name_letter_distribution,
@@ -88,6 +96,11 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     assembly.profile_field_extract,
     age_model.profile_age_band_model,
     age_model.profile_band_top_terms,
+    age_scoring.compare_profile_features,
+    age_scoring.profile_unknown_age_scoring,
+    age_scoring.score_profile_ages,
+    lemmas.weigh_profile_lemmas,
+    posts.profile_posts_per_day,
     dataset.build_question_dataset,
     languages.classify_questions,
     languages.question_language_logistic_search,
@@ -97,6 +110,8 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     reports.movie_consensus,
     reports.cold_start_picks,
     reports.rating_activity_summary,
+    reports.rating_count_histograms,
+    reports.rating_leaderboards,
     recommendations.rating_model_search,
     recommendations.movie_recommendations,
     recommendations.newcomer_recommendations,

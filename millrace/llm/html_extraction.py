@@ -16,13 +16,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.sampling import SEED
 from millrace.llm.batches import lists, text_function, text_slices
 from millrace.llm.node_features import Forest, decode, node_features
 from millrace.llm.page_layouts import Layout
 from millrace.llm.tables import bounded_sample, fresh_folder, settle, with_fields
 
 SAMPLE_PAGES = 200
-LAYOUT_PAGES = 1_200
+LAYOUT_PAGES = 1_600
 MAX_TRAINING_PAGES = 2_000
 
 # The parsed nodes of a page take many times its bytes.
@@ -73,7 +74,7 @@ def extract_main_text(pages: DataFrame, model: NodeModel) -> DataFrame:
 
 
 def fit_node_model(
-    labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, trees: int = 20, depth: int = 6, bins: int = 32
+    labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, trees: int = 24, depth: int = 5, rate: float = 0.3
 ) -> NodeModel:
     """Fit on at most `max_pages` rows of `html` and `main_text`. A node is positive if it holds a line of that text."""
     sample = bounded_sample(settle(labelled.select("html", "main_text")), ["html"], max_pages)
@@ -81,7 +82,9 @@ def fit_node_model(
     rows = settle(nodes.select(array_to_vector("features").alias("features"), F.col("label").cast("double")))
     if rows.isEmpty():
         raise ValueError("There are no labelled pages.")
-    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=bins, stepSize=0.3, minInstancesPerNode=10, seed=1)
+    boosting = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=rate, minInstancesPerNode=40, featureSubsetStrategy="0.5", seed=SEED
+    )
     return _as_arrays(labelled.sparkSession, boosting.fit(rows), depth)
 
 

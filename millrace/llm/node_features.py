@@ -100,20 +100,24 @@ def decode(forest: Forest, scores: np.ndarray) -> np.ndarray:
 def node_features(forest: Forest) -> np.ndarray:
     """One row per node: its subtree and those around it, its siblings, its marks, and its place on the page.
 
-    A block of text that fills an element is seen in that element's surroundings.
+    Wrappers that add no text of their own are looked through, so a node's surroundings are those of its outermost
+    wrapper. A block of text has the marks of the element around it.
     """
-    children = np.bincount(forest.parent, forest.index != forest.root, len(forest.index))
-    element = np.where(forest.is_text & (children[forest.parent] == 1), forest.parent, forest.index)
-    parent = forest.parent[element]
+    blocks = forest.below(forest.is_text)
+    outermost = np.where(blocks[forest.parent] == blocks, forest.parent, forest.index)
+    while (outermost[outermost] != outermost).any():
+        outermost = outermost[outermost]
+    container, element = forest.parent[outermost], np.where(forest.is_text, forest.parent, forest.index)
+    children = np.bincount(forest.parent, (blocks > 0) & (forest.index != forest.root), len(blocks))
     subtree = _subtree_features(forest)
     columns = [
         forest.is_text,
         *subtree,
-        *(column[parent] for column in subtree),
-        *(column[forest.parent[parent]] for column in subtree[:3]),
-        *(column[element] for column in _sibling_features(forest, children, subtree[:2])),
+        *(column[container] for column in subtree),
+        *(column[container[container]] for column in subtree[:3]),
+        *(column[outermost] for column in _sibling_features(forest, children, subtree[:2])),
         *(column[element] for column in forest.marks.values()),
-        *(column[element] for column in _place_features(forest, parent)),
+        *_place_features(forest, container, forest.above(outermost == forest.index)),
     ]
     return np.array(columns, np.float32).T
 
@@ -140,17 +144,26 @@ def _sibling_features(forest: Forest, children: np.ndarray, measures: list[np.nd
     return [children[forest.parent], in_repeated_box, *neighbours]
 
 
-def _place_features(forest: Forest, container: np.ndarray) -> list[np.ndarray]:
+def _place_features(forest: Forest, container: np.ndarray, depth: np.ndarray) -> list[np.ndarray]:
     """Depth, inherited marks, and the way through the tree to the headline and to the core, the wordiest box."""
     marks, plain = forest.marks, forest.own_chars - forest.own_links
-    depth, discount = forest.above(np.ones(len(plain))), 0.02 ** forest.above(forest.is_chrome)
+    marked_article = marks["main"] & (forest.above(forest.is_chrome) == 0)
+    is_apart = (forest.above(marked_article) == 0) & (forest.below(marked_article) == 0)
+    is_beside_article = is_apart & (forest.below(marked_article)[forest.root] > 0)
+    discount = 0.02 ** (forest.above(forest.is_chrome) + is_beside_article)
     core = forest.holds_best(np.bincount(container, plain * discount, len(plain)))
-    headline = forest.holds_best(marks["headline"] * (forest.above(core) + discount))
-    columns = [depth, *(forest.above(marks[group]) for group in ("main", "content", "list", "table"))]
+    prominence = marks["headline"] + 0.1 * marks["heading"]
+    headline = forest.holds_best(prominence * forest.above(core) * np.maximum(discount, forest.above(marked_article)))
+
+    is_clear = forest.above(forest.is_chrome) == 0
+    is_vouched_for = is_clear & (forest.above(marks["main"] | marks["content"]) > 0)
+    columns = [depth, is_beside_article, is_clear, is_vouched_for, forest.below(is_clear * plain)]
+    columns += [forest.above(marks[group]) for group in ("main", "content", "list", "table")]
     for chrome in forest.is_chrome & ~core, forest.is_chrome & ~core & ~headline, marks["discussion"] & ~headline:
         columns.append(forest.above(chrome))
-    for path in core, headline, forest.holds_best(depth * (core & headline)):
-        shared, length = forest.above(path), forest.below(path)[forest.root]
-        is_after = offsets_of(path)[1:] - offsets_of(path)[forest.root] == length
+    is_level = (depth > depth[forest.parent]) | (forest.index == forest.root)
+    for path in core, headline, core & headline:
+        shared, length = forest.above(path & is_level), forest.below(path & is_level)[forest.root]
+        is_after = offsets_of(path)[1:] - offsets_of(path)[forest.root] == forest.below(path)[forest.root]
         columns += [np.where(length > 0, way, -1) for way in (length - shared, depth - shared, is_after)]
     return columns

@@ -26,6 +26,17 @@ PARTS = {
     "comment": ("article li", "comment comment-body item post reply"),
 }
 
+# The ways of writing paragraphs: what stands around them all, and before and after each.
+PARAGRAPHS = (
+    ("{}", "<p>", "</p>"),
+    ("{}", "<div>", "</div>"),
+    ("{}", "", "<br><br>"),
+    ("{}", "<div><div><p>", "</div></div>"),
+    ("<ol>{}</ol>", "<li>", "</li>"),
+    ("<table>{}</table>", "<tr><td>", "</tr>"),
+    ("<table><tbody>{}</table>", "<tr><td>", "</tr>"),
+)
+
 
 class Layout:
     """One random site around an article; `main_text` is what an extractor should find in `page()`."""
@@ -44,8 +55,13 @@ class Layout:
         return "\n".join(self._lines)
 
     def page(self) -> str:
-        """Draw the page."""
-        middle = self._some(0.15, self._menu, self._advert, self._notice) + self._article()
+        """Draw the page. A few are mere fragments, and a few have no article."""
+        if self._chance(0.06):
+            return self._article()
+        if self._chance(0.06):
+            fragment = self._random.choice(["{}", "<p>{}</p>", self._box("article", "<p>{}</p>")])
+            return fragment.format(self._content(self._phrase(1, 20)))
+        middle = self._some(0.15, self._menu, self._advert, self._notice) + self._some(0.93, self._article)
         middle += self._some(0.25, self._links, self._advert, self._form) + self._some(0.4, self._comments)
         columns = [self._wrap(middle), *(self._sidebar() for _ in range(self._random.choice([0, 1, 1, 2])))]
         self._random.shuffle(columns)
@@ -57,14 +73,15 @@ class Layout:
     def _article(self) -> str:
         tag = self._random.choice(["h1"] * 8 + ["h2", ""])
         title = f"<{tag}>{self._content(self._phrase(1, 12))}</{tag}>" if tag else ""
-        opening, closing = self._random.choice([("<p>", "</p>")] * 6 + [("<div>", "</div>"), ("", "<br><br>")])
-        sections, richness = [""], self._random.choice([0, 0.15, 0.3])
+        around, opening, closing = PARAGRAPHS[0] if self._chance(0.5) else self._random.choice(PARAGRAPHS)
+        sections, richness = [""], self._random.choice([0, 0.15, 0.3]) * (around == "{}")
         for block in self._blocks:
             if sections[-1] and self._chance(richness / 2):
                 sections.append("")
             sections[-1] += opening + self._content(block) + closing + self._some(richness, self._insert)
             if self._semantic == 1 or self._named == 1:
                 sections[-1] += self._some(0.04, self._advert, self._notice, self._form, self._links)
+        sections = [around.format(section) for section in sections]
         body = "".join(self._box("body", section) for section in sections) if self._chance(0.4) else "".join(sections)
         ending = self._some(0.12, self._links, self._form) + self._some(0.15 * (self._named == 1), self._comments)
         return self._box("article", (self._box("title", title) if self._chance(0.15) else title) + body + ending)
@@ -129,7 +146,7 @@ class Layout:
         return "<{0}>{1}</{0}>".format(self._random.choice(["h2", "h3"]), self._filler(1, 3))
 
     def _remark(self) -> str:
-        return self._random.choice(["{} ", "<p>{}</p>"]).format(self._filler(3, 45))
+        return self._random.choice(["{} ", "<p>{}</p>"]).format(self._filler(3, self._random.choice([20, 45, 90])))
 
     def _link_list(self, words: int) -> str:
         links = [f'<a href="/">{self._filler(1, words)}</a>' for _ in range(self._random.randint(2, 6))]
@@ -137,7 +154,7 @@ class Layout:
 
     def _box(self, part: str, inner: str) -> str:
         tag, name = (self._random.choice(choices.split()) for choices in PARTS[part])
-        tag = tag if self._chance(self._semantic) else "div"
+        tag = tag if self._chance(self._semantic + 0.3 * (part == "article")) else "div"
         name = name if self._chance(self._named) else self._random.choice(["", f"x{part}"])
         return f'<{tag} class="{name}">{inner}</{tag}>'
 

@@ -31,7 +31,7 @@ from millrace.llm.batches import lists, structs, text_function
 from millrace.llm.tables import one_row_per_id, settle, with_fields
 from millrace.llm.words import Words, gram_hashes
 from millrace.operators.components import connected_components
-from millrace.operators.joins import salted_join
+from millrace.operators.joins import salt_keys, salted_join
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -56,12 +56,28 @@ class JaccardLinks:
 
 @dataclass(frozen=True)
 class _Index:
-    """`members` as above; `shared` has a class's `size` and the `shingles` it shares with others, rarest first."""
+    """What the first two filters leave.
 
-    members: DataFrame
+    Attributes:
+        loners: `doc_id` and `size` of the documents that are known to link with nothing.
+        sets: `doc_id`, `size` and `digest` of all others.
+        classes: per `digest`, the `class_id` and `count` of its documents.
+        shared: per class that may link, its `doc_id`, `size`, and the `shingles` that others have too, rarest first.
+    """
+
+    loners: DataFrame
+    sets: DataFrame
+    classes: DataFrame
     shared: DataFrame
     threshold: Fraction
 
+    def members(self, groups: DataFrame) -> DataFrame:
+        """Give every document with its set's size and the `class_id` that `groups` has for its digest."""
+        grouped = salted_join(self.sets, groups, ["digest"], ["doc_id"], sizes=self.classes)
+        group = F.when(F.col("size") > 0, F.col("class_id")).otherwise(F.col("doc_id"))
+        listed = grouped.select("doc_id", "size", group).union(self.loners.select("doc_id", "size", "doc_id"))
+        return listed.toDF("doc_id", "n_shingles", "class_id")
+
     def prefixes(self) -> DataFrame:
         """The shingles that may be the first which a class has in common with a linked one.
 
@@ -76,26 +92,13 @@ class _Index:
             "shingle", "doc_id", "size", f"{least + whole} * (count - place) div {least} - size AS reach"
         )
 
-    def segments(self) -> DataFrame:
-        """One row per class and fragment in which it shares shingles."""
-
-        def segment(fragment: int) -> Column:
-            inside = F.filter("shingles", lambda shingle: F.shiftright(shingle, 64 - FRAGMENT_BITS) == fragment)
-            return F.struct(F.lit(fragment).alias("fragment"), inside.alias("segment"))
-
-        cut = self.shared.select("doc_id", "size", F.inline(F.array(*map(segment, _FRAGMENTS))))
-        return cut.where(F.size("segment") > 0)
-
     def verify(self, candidates: DataFrame) -> DataFrame:
         """Count the overlap of each pair (`doc_id`, `other_id`) fragment by fragment, and keep the linked pairs."""
         pairs = settle(candidates.select("doc_id", "other_id").distinct())
-        involved = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
-        own = _Index(self.members, self.shared.join(involved, "doc_id", "left_semi"), self.threshold).segments()
-        own = settle(own)
-        others = own.toDF("other_id", "other_size", "fragment", "other_segment")
-        halves = salted_join(pairs, own, ["doc_id"], ["other_id"])
-        sizes = pairs.groupBy("other_id").count().withColumn("fragment", F.explode(F.lit(list(_FRAGMENTS))))
-        met = salted_join(halves, others, ["other_id", "fragment"], ["doc_id"], sizes=sizes)
+        others = _as_other(self.shared).join(pairs.select("other_id").distinct(), "other_id", "left_semi")
+        pairs, others = salt_keys(pairs, others, ["other_id"], ["doc_id"])
+        other_segments = _segments(others).withColumnRenamed("segment", "other_segment")
+        met = _segments(pairs.join(self.shared, "doc_id")).join(other_segments, ["other_id", "_salt", "fragment"])
         totals = met.groupBy("doc_id", "other_id").agg(
             F.sum(F.size(F.array_intersect("segment", "other_segment"))).alias("overlap"),
             F.max(F.col("size") + F.col("other_size")).alias("sizes"),
@@ -115,7 +118,7 @@ def jaccard_links(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float
     prefixes = index.prefixes()
     met = salted_join(prefixes, _as_other(prefixes), ["shingle"], ["doc_id"])
     links = index.verify(met.where(_within_reach() & (F.col("doc_id") < F.col("other_id"))))
-    return JaccardLinks(index.members, links.toDF("class_a", "class_b", "overlap", "jaccard"))
+    return JaccardLinks(index.members(index.classes), links.toDF("class_a", "class_b", "overlap", "jaccard"))
 
 
 def jaccard_components(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
@@ -138,8 +141,19 @@ def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     bridges = index.verify(_pairs_across_components(prefixes, labels))
     if not bridges.isEmpty():
         labels = _label(bridges.select("doc_id", "other_id").union(labels))
-    labelled = salted_join(index.members, labels.toDF("class_id", "component"), ["class_id"], ["doc_id"], "left")
-    return labelled.select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
+    labelled = index.classes.join(labels.toDF("class_id", "component"), "class_id", "left")
+    merged = labelled.select("digest", F.coalesce("component", "class_id").alias("class_id"))
+    return index.members(merged).withColumnRenamed("class_id", "component_id")
+
+
+def _segments(rows: DataFrame) -> DataFrame:
+    """Replace `shingles` by one row per `fragment` that has any of them, with those as its `segment`."""
+
+    def segment(fragment: int) -> Column:
+        inside = F.filter("shingles", lambda shingle: F.shiftright(shingle, 64 - FRAGMENT_BITS) == fragment)
+        return F.struct(F.lit(fragment).alias("fragment"), inside.alias("segment"))
+
+    return rows.select("*", F.inline(F.array(*map(segment, _FRAGMENTS)))).drop("shingles").where(F.size("segment") > 0)
 
 
 def _label(links: DataFrame) -> DataFrame:
@@ -197,13 +211,8 @@ def _build_index(docs: DataFrame, width: int, threshold: float) -> _Index:
     sets = settle(_shingle_sets(docs.join(loners, "doc_id", "left_anti"), width, _FRAGMENTS[-1]))
 
     classes = settle(sets.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("count")))
-    classed = salted_join(sets.drop("shingles"), classes, ["digest"], ["doc_id"], sizes=classes)
-    class_id = F.when(F.col("size") > 0, F.col("class_id")).otherwise(F.col("doc_id"))
-    members = classed.select("doc_id", "size", class_id).union(loners.select("doc_id", "size", "doc_id"))
-
     representatives = sets.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    shared = settle(_shared_shingles(representatives, exact))
-    return _Index(members.toDF("doc_id", "n_shingles", "class_id"), shared, exact)
+    return _Index(loners, sets.drop("shingles"), classes, settle(_shared_shingles(representatives, exact)), exact)
 
 
 def _loners(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:

@@ -17,7 +17,8 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, and let Spark free the shuffle files that only led up to them."""
     with session_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
-        return materialize(rows)
+        # A query reads the setting when it is created, not when it runs.
+        return materialize(rows.select("*"))
 
 
 def fresh_folder(spark: SparkSession, job: str) -> str:

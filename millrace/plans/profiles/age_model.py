@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from millrace.execution import concurrently, local_table, materialize
 from millrace.functions.columns import flag
 from millrace.functions.numbers import band
 from millrace.functions.sampling import fold_number, is_drawn
-from millrace.ml.bayes import smoothing_accuracies
+from millrace.ml.bayes import VectorModel, smoothing_accuracies
 from millrace.ml.features import Scale, fit_scales
 from millrace.ml.metrics import accuracy, not_negative
 from millrace.ml.tuning import FOLDS, cross_validate, draw_settings
@@ -87,12 +86,8 @@ def profile_age_band_model(
     features = save_table(everyone.where(~F.col("held_out")), f"{output}/training_features")
 
     smoothing = best_smoothing(features, draw_settings(SMOOTHINGS, trials))
-    if features.isEmpty():
-        scored = everyone.withColumn("predicted", F.lit(0))
-    else:
-        _save_model(features, smoothing, f"{output}/model")
-        scored = _predict(everyone, f"{output}/model")
-
+    VectorModel.fit(features, "age_band", BANDS, smoothing).save(spark, f"{output}/model")
+    scored = VectorModel.load(spark, f"{output}/model").score(everyone)
     scored = materialize(scored.select("user_id", "age_band", "held_out", "predicted"))
     scored = scored.withColumn("smoothing", F.lit(smoothing))
     return with_overall(scored, scored.where("held_out"), accuracy=accuracy("age_band", "predicted"))
@@ -119,18 +114,6 @@ def profile_band_top_terms(
     return leading_terms(weighted, ["age_band"], "weights", vocabulary, top, least_weight)
 
 
-def _save_model(training: DataFrame, smoothing: float, folder: str) -> None:
-    NaiveBayes(labelCol="age_band", smoothing=smoothing).fit(training).write().overwrite().save(f"{folder}/bayes")
-    # MLlib predicts a position among the bands that it has seen, so those belong to the model.
-    save_table(training.select("age_band").distinct(), f"{folder}/bands")
-
-
-def _predict(profiles: DataFrame, folder: str) -> DataFrame:
-    bands = sorted(row.age_band for row in profiles.sparkSession.read.parquet(f"{folder}/bands").collect())
-    scored = NaiveBayesModel.load(f"{folder}/bayes").transform(profiles)
-    return scored.withColumn("predicted", F.lit(bands)[F.col("prediction").cast("int")])
-
-
 def best_smoothing(features: DataFrame, smoothings: Sequence[float]) -> float:
     """The first of the smoothings with the highest cross-validated accuracy."""
     folded = features.withColumn("fold", fold_number("user_id", folds=FOLDS))

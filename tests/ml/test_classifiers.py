@@ -94,9 +94,13 @@ def test_neighbour_trials_match_brute_force(rows, table):
 
 
 def test_smoothing_trials_match_mllib(rows):
+    def fit(smoothing, training):
+        # MLlib also smooths the priors; dividing by these thresholds undoes that.
+        thresholds = [1 + smoothing / size for _, size in sorted(training.groupBy("label").count().collect())]
+        return NaiveBayes(smoothing=smoothing, thresholds=thresholds).fit(training)
+
     trials = [Trial(smoothing, (0, 1), (2,)) for smoothing in (0.0, 500.0)] + [Trial(1.0, (7,), (0,))]
-    expected = scores_by_mllib(rows, lambda smoothing, training: NaiveBayes(smoothing=smoothing).fit(training), trials)
-    assert smoothing_accuracies(rows, "label", trials) == expected
+    assert smoothing_accuracies(rows, "label", trials) == scores_by_mllib(rows, fit, trials)
 
 
 def test_nested_tuning_never_sees_the_outer_test_folds():

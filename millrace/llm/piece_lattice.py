@@ -24,7 +24,8 @@ from millrace.llm.words import HASH_MULTIPLIER, code_points
 _WITHOUT_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 _CODE_POINTS = 0x110000
-_SEARCH_CHARS = 200_000
+_SEARCH_CHARS = 60_000
+_REMEMBERED_BYTES = 24 << 20
 _MEMO_BITS = 21
 
 
@@ -95,14 +96,22 @@ class PieceLattice:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts * points.itemsize), pa.py_buffer(points)]
         stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-
-        example = np.zeros(len(stretches.dictionary), np.int64)
-        example[stretches.indices.to_numpy()] = np.arange(len(stretches))
-        starts, sizes = cuts[example], np.diff(cuts)[example]
-        paths = [self._backtrace(points, starts[run], sizes[run]) for run in bounded_runs(sizes, _SEARCH_CHARS)]
-        spelled = pa.chunked_array(paths, pa.list_(pa.int32())).combine_chunks().take(stretches.indices)
+        spelled = self._paths(stretches.dictionary).take(stretches.indices)
         return pa.ListArray.from_arrays(spelled.offsets.take(np.searchsorted(cuts, text_starts)), spelled.values)
 
+    def _paths(self, stretches: pa.Array) -> pa.ListArray:
+        """The best path through each of some distinct stretches. A task remembers a bounded number of them."""
+        known, paths = self._searched.values()
+        if known.nbytes > _REMEMBERED_BYTES:
+            known, paths = known[:0], paths[:0]
+        merged = pa.concat_arrays([known, stretches]).dictionary_encode()
+        _, borders, data = merged.dictionary.buffers()
+        points, borders = np.frombuffer(data, np.uint32), np.frombuffer(borders, np.int64) // 4
+        starts, sizes = borders[len(known) : -1], np.diff(borders[len(known) :])
+        new = [self._backtrace(points, starts[run], sizes[run]) for run in bounded_runs(sizes, _SEARCH_CHARS)]
+        self._searched.update(stretches=merged.dictionary, paths=pa.concat_arrays([paths, *new]))
+        return self._searched["paths"].take(merged.indices[len(known) :])
+
     def transfer(self, window: str, left: int, right: int) -> tuple[np.ndarray, np.ndarray]:
         """The transfer matrix of the chunk `window[left:right]`, and how far each exit state overhangs it.
 
@@ -158,13 +167,11 @@ class PieceLattice:
         score, last = np.full(len(symbols), -np.inf), np.full(len(symbols), self.unknown, np.int32)
         score[origins[:-1]], last[origins[:-1]] = 0, before
         for first, after in pairwise(offsets_of(np.bincount(columns[target]))):
-            edges = by_column[first:after]
-            edges = edges[np.isfinite(score[source[edges]])]
-            start, end = source[edges], target[edges]
-            reached = score[start] + self._edge_scores(last[start], piece[edges])
+            start, end, step = (own.take(by_column[first:after]) for own in (source, target, piece))
+            reached = score[start] + self._edge_scores(last[start], step)
             np.maximum.at(score, end, reached)
-            won = reached == score[end]
-            last[end[won]] = piece[edges[won]]
+            won = np.flatnonzero(reached == score[end])
+            last[end[won]] = step[won]
         return origins, score, last
 
     def _edges(self, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,6 +185,8 @@ class PieceLattice:
             sources.append(starts[piece >= 0])
             pieces.append(piece[piece >= 0])
             starts, node = starts[node > 0], node[node > 0]
+            if not len(starts):
+                break
         return np.concatenate(sources), np.concatenate(pieces)
 
     def _backtrace(self, points: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -217,7 +226,7 @@ class PieceLattice:
     def _stay_apart(self, pairs: np.ndarray) -> np.ndarray:
         neighbours = np.stack(np.divmod(pairs, len(self.scores)), axis=1).tolist()
         joined = [self._spellings[first] + self._spellings[second] for first, second in neighbours]
-        encoded = self._plain_processor.encode(joined, num_threads=1)
+        encoded = map(self._plain_processor.encode, joined)
         return np.array([ids == pair or self.unknown in pair for ids, pair in zip(encoded, neighbours, strict=True)])
 
     def _cuts(self, points: np.ndarray) -> np.ndarray:
@@ -236,6 +245,10 @@ class PieceLattice:
     def _trie_index(self) -> pd.Index:
         return pd.Index(self.trie)
 
+    @cached_property
+    def _searched(self) -> dict[str, pa.Array]:
+        return {"stretches": pa.array([], pa.large_binary()), "paths": pa.array([], pa.list_(pa.int32()))}
+
     @cached_property
     def _memo(self) -> np.ndarray:
         return np.full(1 << _MEMO_BITS, -1, np.int64)

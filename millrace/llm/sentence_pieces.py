@@ -30,6 +30,7 @@ CHUNK_CHARS = 16_384
 DEFAULT_MODEL = "piece_bpe_32k.model"
 WORD_MARKER = "▁"
 
+_ENCODED_BYTES = 2 * SLICE_BYTES
 _TRANSFER = "struct<scores: array<double>, overhangs: array<int>>"
 
 
@@ -53,7 +54,8 @@ def encode_documents(docs: DataFrame, lattice: PieceLattice, chunk_chars: int =
     def encode_whole(part: pa.Array) -> pa.Array:
         return lattice.encode([lattice.normalise(one) for one in part.to_pylist()])
 
-    single = texts.where(is_single).withColumn("token_ids", text_function(encode_whole, "array<int>")("text"))
+    whole = text_function(encode_whole, "array<int>", _ENCODED_BYTES)
+    single = texts.where(is_single).withColumn("token_ids", whole("text"))
     encoded = single.drop("text").unionByName(_scan_chunks(texts.where(~is_single), lattice, chunk_chars))
     if len(lattice.byte_ids):
         return encoded
@@ -85,7 +87,7 @@ def _scan_chunks(texts: DataFrame, lattice: PieceLattice, chunk_chars: int) -> D
     settled = chains.select(*document, F.inline(_boundary_function()("chain")))
 
     own = F.substr("window", F.col("left") + F.col("skip") + 1, F.expr("right + overhang - left - skip"))
-    backtrace = text_function(lambda part: lattice.encode(part.to_pylist()), "array<int>")
+    backtrace = text_function(lambda part: lattice.encode(part.to_pylist()), "array<int>", _ENCODED_BYTES)
     traced = chunks.join(settled, [*document, "chunk_no"]).withColumn("ids", backtrace(own))
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("chunk_no", "ids")))["ids"])
     joined = traced.groupBy(*document, "copies").agg(in_order.alias("token_ids"))

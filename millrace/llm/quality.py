@@ -10,6 +10,7 @@ its own, repeated or not. Columns that are added replace those of the same names
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,20 +22,50 @@ SAMPLE_ROWS = 2_000
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 WORD = r"[^\x20\x09-\x0D]+"
-_WHITE_SPACE = r"[\x20\x09-\x0D]"
+_WINDOW = r"\G(?=([^ ]++ [^ ]++ [^ ]++))[^ ]++ "
 _SYMBOL = "[#*$%&|<>]"
 
 # Timings below this are noise.
 _LEAST_SECONDS = 1e-3
 
 
+@dataclass(frozen=True)
+class Text:
+    """What a rule sees: the text, never null, and its base measures, which cost something only if they are used."""
+
+    value: Column
+    n_words: Column
+    word_chars: Column
+    n_symbols: Column
+    n_dup_lines: Column
+    n_repeat_words: Column
+
+    @classmethod
+    def of(cls, measured: bool = False, words: Column | None = None) -> Self:
+        """The column `text`, with measures that are computed on demand or, if `measured`, are columns already."""
+        text = F.coalesce("text", F.lit(""))
+        if measured:
+            return cls(text, *map(F.col, MEASURES))
+        words = _words(text) if words is None else words
+        measures = (
+            F.size(words),
+            F.length(F.concat_ws("", words)),
+            F.regexp_count(text, F.lit(_SYMBOL)),
+            _let(_lines(text), _repeat_count),
+            _let(words, _repeated_words),
+        )
+        return cls(text, *(measure.cast("bigint") for measure in measures))
+
+
 @dataclass(frozen=True)
 class Rule:
     """A named test that is true for the texts to reject. Null counts as false."""
 
     name: str
-    rejects: Callable[[Column], Column]
+    rejects: Callable[[Text], Column]
 
 
 @dataclass(frozen=True)
@@ -59,76 +90,58 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
 
-def _count(text: Column, pattern: str) -> Column:
-    return F.regexp_count(text, F.lit(pattern)).cast("bigint")
-
-
-def _length_without(text: Column, pattern: str) -> Column:
-    return F.length(F.regexp_replace(text, pattern, "")).cast("bigint")
+def _share_without(text: Column, pattern: str) -> Column:
+    return F.try_divide(F.length(F.regexp_replace(text, pattern, "")), F.length(text))
 
 
 def _repeat_count(values: Column) -> Column:
-    return (F.size(values) - F.size(F.array_distinct(values))).cast("bigint")
+    return F.size(values) - F.size(F.array_distinct(values))
 
 
 def _repeated_words(words: Column) -> Column:
-    """Count the words inside any 3-word window that occurs twice or more."""
+    """Count the words inside any 3-word window that occurs twice or more.
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+    Sorting brings equal windows together. Each is a string that ends in its start, as structs sort far more slowly.
+    """
 
     def covered(ordered: Column) -> Column:
+        def repeats_previous(place: Column) -> Column:
+            return F.substring_index(ordered[place], " ", 3) == F.substring_index(ordered[place - 1], " ", 3)
+
         def words_of(place: Column) -> Column:
-            return F.sequence(ordered[place]["start"], ordered[place]["start"] + 2)
+            start = F.substring_index(ordered[place], " ", -1).cast("int")
+            return F.sequence(start, start + 2)
 
-        places = F.sequence(F.lit(1), F.size(ordered) - 1)
-        repeats = F.filter(places, lambda place: ordered[place]["window"] == ordered[place - 1]["window"])
+        repeats = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), repeats_previous)
         positions = F.flatten(F.transform(repeats, lambda place: F.concat(words_of(place - 1), words_of(place))))
         return F.size(F.array_distinct(positions))
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
+        placed = F.transform(windows, lambda window, start: F.concat(window, F.lit(" "), start))
         return F.when(_repeat_count(windows) > 0, _let(F.sort_array(placed), covered)).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window_at)
-    return F.when(F.size(words) > 3, _let(windows, count)).otherwise(0).cast("bigint")
-
+    return _let(F.regexp_extract_all(F.concat_ws(" ", words), F.lit(_WINDOW)), count)
 
-def _is_repetitive(repeated_words: Column, word_count: Column) -> Column:
-    return 100 * repeated_words > MAX_REPEAT_PERCENT * word_count.cast("bigint")
 
-
-def _repeats_phrases(text: Column) -> Column:
-    return _let(_words(text), lambda words: _is_repetitive(_repeated_words(words), F.size(words)))
-
-
-def _repeats_lines(text: Column) -> Column:
+def _repeats_lines(text: Text) -> Column:
     def mostly_repeats(lines: Column) -> Column:
-        return 2 * F.length(F.array_join(F.array_distinct(lines), "")) < F.length(F.array_join(lines, ""))
-
-    return _let(_lines(text), mostly_repeats)
-
+        return F.length(F.array_join(F.array_distinct(lines), "")) < 0.5 * F.length(F.array_join(lines, ""))
 
-def _has_odd_word_length(text: Column) -> Column:
-    return ~F.try_divide(_length_without(text, _WHITE_SPACE), _count(text, WORD)).between(2, 15)
+    return _let(_lines(text.value), mostly_repeats)
 
 
 BASE_RULES = (
-    Rule("too_short", lambda text: ~text.rlike(rf"\A(?:{_WHITE_SPACE}*+{WORD}+){{{MIN_WORDS}}}")),
-    Rule("repeated_phrases", _repeats_phrases),
+    Rule("too_short", lambda text: text.n_words < MIN_WORDS),
+    Rule("repeated_phrases", lambda text: 100 * text.n_repeat_words > MAX_REPEAT_PERCENT * text.n_words),
 )
-STYLE_RULES = (
-    Rule("symbols", lambda text: _count(text, _SYMBOL) > 0.02 * F.length(text)),
-    Rule("shouting", lambda text: _length_without(text, r"\P{Lu}+") > 0.4 * F.length(text)),
-    Rule("few_letters", lambda text: _length_without(text, r"[\p{L}\p{M}\s]+") > 0.4 * F.length(text)),
+RULES = (
+    *BASE_RULES,
+    Rule("symbols", lambda text: text.n_symbols > 0.02 * F.length(text.value)),
+    Rule("shouting", lambda text: _share_without(text.value, r"\P{Lu}+") > 0.4),
+    Rule("few_letters", lambda text: _share_without(text.value, r"[\p{L}\p{M}\s]+") > 0.4),
     Rule("repeated_lines", _repeats_lines),
-    Rule("odd_word_length", _has_odd_word_length),
+    Rule("odd_word_length", lambda text: ~F.try_divide(text.word_chars, text.n_words).between(2, 15)),
 )
-RULES = BASE_RULES + STYLE_RULES
-
-
-def _text() -> Column:
-    return F.coalesce("text", F.lit(""))
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -140,27 +153,26 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     """
 
     def measures(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("bigint").alias("n_words"),
-            F.length(F.concat_ws("", words)).cast("bigint").alias("word_chars"),
-            _count(_text(), _SYMBOL).alias("n_symbols"),
-            _let(_lines(_text()), _repeat_count).alias("n_dup_lines"),
-            _repeated_words(words).alias("n_repeat_words"),
-        )
+        text = Text.of(words=words)
+        return F.struct(*(getattr(text, name).alias(name) for name in MEASURES))
 
-    failed = (F.col("n_words") < MIN_WORDS) | _is_repetitive(F.col("n_repeat_words"), F.col("n_words"))
-    return with_fields(docs, _let(_words(_text()), measures)).withColumn("base_failed", failed)
+    too_short, repetitive = (rule.rejects(Text.of(measured=True)) for rule in BASE_RULES)
+    return with_fields(docs, _let(_words(Text.of().value), measures)).withColumn("base_failed", too_short | repetitive)
 
 
-def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Step]:
+def plan_cascade(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS, measured: bool = False
+) -> list[Step]:
     """Order the rules by what they reject per second on at most `sample_rows` documents.
 
     Each choice counts only the documents that the rules before it let through, so a rule that repeats a cheaper
-    one moves to the back. Among equals, and on an empty table, cheaper rules go first.
+    one moves to the back. Among equals, and on an empty table, cheaper rules go first. With `measured`, the plan is
+    for the output of `measure_texts`, where the measures are free.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    verdicts = [F.coalesce(rule.rejects(_text()), F.lit(False)) for rule in rules]
-    with cached(bounded_sample(docs.select("text"), ["text"], sample_rows).repartition(cores)) as sample:
+    text, drawn = Text.of(measured), bounded_sample(docs.select("text"), ["text"], sample_rows).repartition(cores)
+    verdicts = [F.coalesce(rule.rejects(text), F.lit(False)) for rule in rules]
+    with cached(measure_texts(drawn) if measured else drawn) as sample:
         outcomes = sample.groupBy(F.array(*verdicts)).count().collect()
         scan_seconds = _seconds(sample, F.length("text") > 0)
         seconds = [max(_seconds(sample, verdict) - scan_seconds, _LEAST_SECONDS) for verdict in verdicts]
@@ -193,15 +205,15 @@ def _seconds(sample: DataFrame, verdict: Column) -> float:
     return min(runs)
 
 
-def apply_cascade(docs: DataFrame, steps: Sequence[Step], already_failed: Column | None = None) -> DataFrame:
+def apply_cascade(docs: DataFrame, steps: Sequence[Step], measured: bool = False) -> DataFrame:
     """Add `rejected_by`, the first rule that rejects `text` or else null, and `kept`.
 
-    Rows that `already_failed` skip all rules and are rejected by `earlier`. `kept` never depends on the order of
-    the steps, whereas `rejected_by` does when several rules would reject a text.
+    `measured` says that the rows come from `measure_texts`. `kept` never depends on the order of the steps, whereas
+    `rejected_by` does when several rules would reject a text.
     """
-    first = F.when(F.lit(False) if already_failed is None else already_failed, "earlier")
+    text, first = Text.of(measured), F.when(F.lit(False), "")
     for step in steps:
-        first = first.when(step.rule.rejects(_text()), step.rule.name)
+        first = first.when(step.rule.rejects(text), step.rule.name)
     return with_fields(docs, F.struct(first.alias("rejected_by"))).withColumn("kept", F.col("rejected_by").isNull())
 
 

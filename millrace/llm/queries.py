@@ -8,7 +8,7 @@ from millrace.llm.decontamination import find_contamination
 from millrace.llm.html_extraction import extract_main_text, fit_node_model, self_labelled
 from millrace.llm.jaccard import jaccard_components
 from millrace.llm.passages import remove_repeated_passages
-from millrace.llm.quality import STYLE_RULES, apply_cascade, measure_texts, plan_cascade
+from millrace.llm.quality import apply_cascade, measure_texts, plan_cascade
 from millrace.llm.sentence_pieces import encode_and_verify, load_lattice
 from millrace.llm.sharding import SHARD_BYTES, shard_rows
 from millrace.llm.tables import fresh_folder
@@ -74,9 +74,9 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document, and send those that pass the base rules through the cascade of the other rules."""
+    """Measure every document, and say whether the cascade of quality rules keeps it."""
     docs = _texts(spark, data_dir)
-    judged = apply_cascade(measure_texts(docs), plan_cascade(docs, STYLE_RULES), F.col("base_failed"))
+    judged = apply_cascade(measure_texts(docs), plan_cascade(docs, measured=True), measured=True)
     return judged.drop("text", "rejected_by")
 
 

@@ -54,15 +54,16 @@ def test_rules_are_ordered_by_new_rejections_per_cost():
 
 def test_measured_cost_moves_a_slow_rule_back(spark):
     def slowly(text):
-        return F.aggregate(F.sequence(F.lit(1), F.lit(10_000)), text, lambda digest, _: F.sha2(digest, 512)) != ""
+        return F.aggregate(F.sequence(F.lit(1), F.lit(10_000)), text.value, lambda last, _: F.sha2(last, 512)) != ""
 
     docs = documents(spark, [(number, prose(5, number)) for number in range(100)])
-    steps = plan_cascade(docs, [Rule("slow", slowly), Rule("quick", lambda text: text < "t")])
+    steps = plan_cascade(docs, [Rule("slow", slowly), Rule("quick", lambda text: text.value < "t")])
     assert [step.rule.name for step in steps] == ["quick", "slow"]
 
 
 def test_a_rejected_text_never_reaches_later_rules(spark):
-    steps = [Step(RULES[0], 1.0, 1.0), Step(Rule("explodes", lambda text: F.raise_error(text).isNull()), 1.0, 0.0)]
+    explodes = Rule("explodes", lambda text: F.raise_error(text.value).cast("boolean"))
+    steps = [Step(RULES[0], 1.0, 1.0), Step(explodes, 1.0, 0.0)]
     assert apply_cascade(documents(spark, [(1, "short")]).repartition(1), steps).first().rejected_by == "too_short"
 
 

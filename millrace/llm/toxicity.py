@@ -1,6 +1,6 @@
 """Toxicity scores for deobfuscated text.
 
-A few words make a text toxic, however long it is. So the score rests on its strongest words alone. A cue is a word
+A few words make a text toxic, however long it is. So the score rests on its strongest words. A cue is a word
 or the stem of one, and its strength is a lower confidence bound on the toxic share of the labelled texts that have
 it. Logistic regression turns a text's strongest words into a probability. It is fitted on strengths that leave the
 text's own label out, and so is calibrated for texts that it has not seen.
@@ -35,6 +35,10 @@ THRESHOLD = 0.7
 STEM_CHARS = (4, 5, 6, 7, 8, 10, 64)
 STRONGEST_WORDS = 3
 
+# Beyond this length a text's cues weigh no less, so that no amount of padding hides an insult.
+LONG_TEXT_WORDS = 1000
+
+_EVIDENCE = STRONGEST_WORDS + 1
 _CONFIDENCE_DEVIATIONS = 2.0
 _RIDGE = 1e-5
 
@@ -48,21 +52,24 @@ class Lexicon:
     toxic: np.ndarray
 
     def evidence(self, restored: pa.Array, own_labels: np.ndarray | None = None) -> np.ndarray:
-        """The strengths of each text's strongest distinct words, without the `own_labels` of training texts."""
+        """The strengths of each text's strongest words, without the `own_labels` of training texts, and its brevity.
+
+        A weak cue means more in a short text, which has had fewer chances to hit one by accident.
+        """
         words = Words.split(restored, NON_ALPHANUMERIC)
-        cues = pc.index_in(_stems(words), self.cues).fill_null(-1).to_numpy().reshape(len(STEM_CHARS), -1).T
-        has_cue = (cues >= 0).any(axis=1)[words.ids]
-        text, word = _distinct_pairs(words.places()[0][has_cue], words.ids[has_cue])
-        texts, toxic = np.append(self.texts, 1)[cues[word]], np.append(self.toxic, 0)[cues[word]]
-        if own_labels is not None:
-            texts, toxic = texts - 1, np.maximum(0, toxic - own_labels[text, None])
-        strength = _lower_bound(toxic, texts).max(axis=1)
+        cues = pc.index_in(_stems(words), self.cues).fill_null(-1).to_numpy().reshape(len(STEM_CHARS), -1)
+        has_cue = (cues >= 0).any(axis=0)[words.ids]
+        text, word = words.places()[0][has_cue], words.ids[has_cue]
+        # Each word's strength without one clean text, without one toxic text, and with all.
+        left_out = (1, 0), (1, 1), (0, 0)
+        by_cue = np.array([np.append(_lower_bound(self.toxic - bad, self.texts - one), 0) for one, bad in left_out])
+        strength = by_cue[:, cues].max(axis=1)[2 if own_labels is None else own_labels[text], word]
 
         by_strength = np.lexsort((-strength, text))
         _, rank = ranges(np.zeros(len(restored), np.int64), np.bincount(text, minlength=len(restored)))
         strongest, evidence = rank < STRONGEST_WORDS, np.zeros((len(restored), STRONGEST_WORDS))
         evidence[text[strongest], rank[strongest]] = strength[by_strength][strongest]
-        return evidence
+        return np.column_stack([evidence, -np.log1p(np.minimum(words.counts, LONG_TEXT_WORDS))])
 
 
 @dataclass(frozen=True)
@@ -93,10 +100,10 @@ def fit_toxicity(
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     lexicon = _fit_lexicon(examples, toxic / max(total, 1), max_cues)
     if toxic in (0, total) or not len(lexicon.cues):
-        return ToxicityModel(spelling, lexicon, np.zeros(STRONGEST_WORDS), np.log((toxic + 1) / (total - toxic + 1)))
+        return ToxicityModel(spelling, lexicon, np.zeros(_EVIDENCE), np.log((toxic + 1) / (total - toxic + 1)))
     measured = examples.mapInArrow(partial(_training_evidence, lexicon=lexicon), "evidence array<double>, label int")
-    at_least_zero = Matrices.dense(1, STRONGEST_WORDS, [0.0] * STRONGEST_WORDS)
-    regression = LogisticRegression(regParam=_RIDGE, maxIter=30, lowerBoundsOnCoefficients=at_least_zero)
+    at_least_zero = Matrices.dense(1, _EVIDENCE, [0.0] * _EVIDENCE)
+    regression = LogisticRegression(regParam=_RIDGE, maxIter=50, lowerBoundsOnCoefficients=at_least_zero)
     rows = settle(measured.select(array_to_vector("evidence").alias("features"), "label").repartition(2))
     fitted = regression.fit(rows)
     return ToxicityModel(spelling, lexicon, fitted.coefficients.toArray(), fitted.intercept)
@@ -141,7 +148,7 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _training_evidence(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     for examples in (batch[run] for batch in batches for run in text_slices(batch["restored"])):
         evidence = lexicon.evidence(examples["restored"], examples["toxic"].to_numpy())
-        rows = lists(np.full(len(evidence), STRONGEST_WORDS), evidence.ravel())
+        rows = lists(np.full(len(evidence), _EVIDENCE), evidence.ravel())
         yield pa.record_batch({"evidence": rows, "label": examples["toxic"]})
 
 

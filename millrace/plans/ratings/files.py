@@ -2,11 +2,13 @@
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import extract_number
+from millrace.operators.joins import join_lookup
 from millrace.sources.tables import read_table, save_table
 from millrace.workspace import job_folder
 
@@ -26,8 +28,7 @@ logger = logging.getLogger(__name__)
 class RatingFiles:
     """Typed views of a table of `file_name` and `line_text`. Ids are matched as text, as `_key` columns.
 
-    Users and movies grow with the data, so the joins carry no hint: adaptive execution broadcasts a side that it
-    has measured as small, and otherwise splits the partition of a hot movie.
+    Users and movies grow with the data, so their lines are counted: few are broadcast, and of many only hot ones.
     """
 
     lines: DataFrame
@@ -56,12 +57,13 @@ class RatingFiles:
         """The ratings by listed users of listed movies: `user_id`, `movie_id`, `stars` and `rated_seconds`."""
         known = self._records(RATINGS)
         for file, key in ((USERS, "user_key"), (MOVIES, "movie_key")):
-            known = known.join(self._records(file).select(key).distinct(), key, "left_semi")
+            known = join_lookup(known, self._records(file).select(key).distinct(), [key], self._listed, "left_semi")
         return known.select(*_rating_columns())
 
     def joined(self) -> DataFrame:
         """The same ratings with their user's and movie's details."""
-        joined = self._records(RATINGS).join(self.users(), "user_key").join(self.movies(), "movie_key")
+        with_users = join_lookup(self._records(RATINGS), self.users(), ["user_key"], self._listed)
+        joined = join_lookup(with_users, self.movies(), ["movie_key"], self._listed)
         return joined.select(*_rating_columns(), *FIELDS[USERS][1:], *FIELDS[MOVIES][1:])
 
     def line_counts(self) -> DataFrame:
@@ -73,6 +75,10 @@ class RatingFiles:
             .agg(F.count("*").alias("lines"), F.count_if(~well_formed).alias("malformed"))
         )
 
+    @cached_property
+    def _listed(self) -> int:
+        return self.lines.where(F.col("file_name").isin(USERS, MOVIES)).count()
+
     def _records(self, file: str) -> DataFrame:
         return _split(self.lines.where((F.col("file_name") == file) & _is_well_formed(file)), file)
 

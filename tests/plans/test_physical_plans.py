@@ -9,7 +9,7 @@ from millrace.plans.clickstream import pairs
 from millrace.plans.listings import prices
 from millrace.plans.names import jobs as names
 from millrace.plans.passengers import classifiers
-from millrace.plans.ratings import reports
+from millrace.plans.ratings import files, reports
 from millrace.plans.stores import history
 from millrace.plans.telemetry import motion
 from millrace.session import session_setting
@@ -45,3 +45,18 @@ def test_a_broadcast_list_drops_other_pairs_before_they_are_shuffled(spark, awkw
     clicks = read_table(spark, awkward_dir, "clickstream")
     plan = physical_plan(pairs.carry_over(clicks, clicks.hint("broadcast"), str(tmp_path)))
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
+def test_the_ratings_of_a_hot_movie_are_joined_apart_from_the_others(spark, monkeypatch):
+    monkeypatch.setattr("millrace.operators.joins.BROADCAST_ROWS", 100)
+    monkeypatch.setattr("millrace.operators.ordering.SMALL_GROUP_ROWS", 100)
+    line = "concat_ws('::', id, if(id % 3 = 0, 0, id), 5, id) AS line_text"
+    lines = spark.range(6000, numPartitions=8).selectExpr("'ratings.dat' AS file_name", line)
+    for file, rest in ("users.dat", "::F::1::1::1"), ("movies.dat", "::Title::Genre"):
+        lines = lines.union(spark.range(6000).selectExpr(f"'{file}'", f"concat(id, '{rest}')"))
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        per_task = files.RatingFiles(lines).joined().selectExpr("spark_partition_id()").toPandas().value_counts()
+    assert per_task.sum() == 6000 and per_task.max() < 1000

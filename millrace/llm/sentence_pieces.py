@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from millrace.llm.batches import SLICE_BYTES, bounded_runs, text_function
 from millrace.llm.max_plus import best_exits
 from millrace.llm.piece_lattice import PieceLattice
-from millrace.llm.tables import settle
+from millrace.llm.tables import settle, with_fields
 
 CHUNK_CHARS = 16_384
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -55,7 +55,7 @@ def encode_documents(docs: DataFrame, lattice: PieceLattice, chunk_chars: int =
         return lattice.encode([lattice.normalise(one) for one in part.to_pylist()])
 
     whole = text_function(encode_whole, "array<int>", _ENCODED_BYTES)
-    single = texts.where(is_single).withColumn("token_ids", whole("text"))
+    single = with_fields(texts.where(is_single), F.struct(whole("text").alias("token_ids")))
     encoded = single.drop("text").unionByName(_scan_chunks(texts.where(~is_single), lattice, chunk_chars))
     if len(lattice.byte_ids):
         return encoded

@@ -13,7 +13,7 @@ from millrace.llm.piece_lattice import PieceLattice
 from millrace.llm.queries import document_tokens
 from millrace.llm.sentence_pieces import decode_tokens, encode_and_verify, encode_documents, load_lattice
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tests.support import sql_frame
+from tests.support import physical_plan, sql_frame
 
 FRAGMENTS = ["a", "aaa", " ", "     ", "the", "re", "ing", "-", "====", "\n", "é", "日本", "😀", "\U000e0041", "\x00", "7"]
 
@@ -100,6 +100,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_job_agrees_with_the_model_on_every_document(spark, medium_dir, processor):
-    encoded = document_tokens(spark, medium_dir).toPandas().sort_values("doc_id")
+    result = document_tokens(spark, medium_dir)
+    assert "decode(over_slices" not in physical_plan(result), "the round trip must not encode a second time"
+    encoded = result.toPandas().sort_values("doc_id")
     texts = sql_frame(medium_dir, "SELECT text FROM documents ORDER BY doc_id").text.tolist()
     assert [list(ids) for ids in encoded.token_ids] == processor.encode(texts) and encoded.round_trip.all()

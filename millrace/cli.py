@@ -157,13 +157,13 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
     """Give every job a subcommand; parameters without a default are positional, and the others are options."""
     parser = argparse.ArgumentParser(prog="millrace", description="Run one job and show or save its result.")
     parser.add_argument("--master", help="the Spark master, if not started by spark-submit")
     parser.add_argument("--result", help="save the result as Parquet in this new folder instead of showing it")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -178,9 +178,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable[..., DataFrame]] = JOBS) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, result_path = options.pop("job"), options.pop("master"), options.pop("result")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)

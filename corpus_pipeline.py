@@ -12,7 +12,7 @@ from millrace.llm.decontamination import decontaminate
 from millrace.llm.jaccard import drop_near_duplicates
 from millrace.llm.passages import remove_repeated_passages
 from millrace.llm.quality import filter_quality
-from millrace.llm.sentence_pieces import encode_and_verify, load_lattice
+from millrace.llm.sentence_pieces import encode_documents, load_lattice
 from millrace.llm.tables import fresh_folder
 from millrace.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, giving `doc_id`, `n_tokens`, `token_ids`, and `round_trip` for whether it decodes exactly."""
-    return encode_and_verify(spread(docs), load_lattice())
+    return encode_documents(spread(docs), load_lattice())
 
 
 STAGES = [

@@ -35,11 +35,19 @@ def text_function(
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[run]).cast(arrow_type) for run in text_slices(texts, slice_bytes)])
+        values = pa.concat_arrays([compute(texts[run]).cast(arrow_type) for run in text_slices(texts, slice_bytes)])
+        release_memory()
+        return values
 
     return F.arrow_udf(over_slices, returns)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Idle workers would otherwise keep their peak beside the JVM's heap."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of consecutive groups of the given sizes starts, followed by their total."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

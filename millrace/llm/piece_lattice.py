@@ -25,7 +25,7 @@ _WITHOUT_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 _CODE_POINTS = 0x110000
 _SEARCH_CHARS = 60_000
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 12 << 20
 _MEMO_BITS = 21
 
 

@@ -9,7 +9,7 @@ from millrace.llm.html_extraction import extract_main_text, fit_node_model, self
 from millrace.llm.jaccard import jaccard_components
 from millrace.llm.passages import remove_repeated_passages
 from millrace.llm.quality import apply_cascade, measure_texts, plan_cascade
-from millrace.llm.sentence_pieces import encode_and_verify, load_lattice
+from millrace.llm.sentence_pieces import encode_documents, load_lattice
 from millrace.llm.sharding import SHARD_BYTES, shard_rows
 from millrace.llm.tables import fresh_folder
 from millrace.llm.toxicity import fit_toxicity, score_toxicity
@@ -33,7 +33,7 @@ def document_shards(
 
 def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, decode them again, and say whether the text came back."""
-    return encode_and_verify(_texts(spark, data_dir), load_lattice(model_path))
+    return encode_documents(_texts(spark, data_dir), load_lattice(model_path))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,27 +10,29 @@ The ids are those that the model's own encoder gives, for BPE models exactly and
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import cache, partial
 from pathlib import Path
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from millrace.llm.batches import SLICE_BYTES, bounded_runs, text_function
+from millrace.llm.batches import SLICE_BYTES, bounded_runs, release_memory, text_function, text_slices
 from millrace.llm.max_plus import best_exits
 from millrace.llm.piece_lattice import PieceLattice
-from millrace.llm.tables import settle, with_fields
+from millrace.llm.tables import settle
 
 CHUNK_CHARS = 16_384
 DEFAULT_MODEL = "piece_bpe_32k.model"
 WORD_MARKER = "▁"
 
-_ENCODED_BYTES = 2 * SLICE_BYTES
 _TRANSFER = "struct<scores: array<double>, overhangs: array<int>>"
 
 
@@ -40,38 +42,49 @@ def load_lattice(model_path: str | None = None) -> PieceLattice:
 
 
 def encode_documents(docs: DataFrame, lattice: PieceLattice, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Return `doc_id`, `text_sha256` and `token_ids` for each row, without markers for start and end.
+    """Return `doc_id`, `n_tokens`, `token_ids` and `round_trip`, which says whether the ids decode to the text.
 
-    A null text counts as an empty one and has no tokens. Ids may be null or repeat, as may whole rows; other columns
-    are not read.
+    There are no markers for start and end. A null text counts as an empty one and has no tokens. Ids may be null or
+    repeat, as may whole rows; other columns are not read.
     """
     if chunk_chars < lattice.longest:
         raise ValueError(f"A chunk must hold the longest piece, of {lattice.longest} characters.")
-    text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", F.sha2(text, 256).alias("text_sha256"), text.alias("text"))
+    texts, decoder = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), _Decoder.of(lattice)
     is_single = F.length("text") <= chunk_chars
+    scanned = _scan_chunks(texts.where(~is_single).withColumn("text_sha256", F.sha2("text", 256)), lattice, chunk_chars)
+    came_back = F.sha2(decode_tokens("token_ids", lattice), 256) == F.col("text_sha256")
+    chunked = scanned.select("doc_id", "token_ids", came_back.alias("round_trip"))
 
-    def encode_whole(part: pa.Array) -> pa.Array:
-        return lattice.encode([lattice.normalise(one) for one in part.to_pylist()])
+    def encode_whole(own: PieceLattice, rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids = own.encode([own.normalise(text) for text in rows["text"].to_pylist()])
+        came_back = pc.equal(decoder.decode(ids), rows["text"])
+        return pa.record_batch({"doc_id": rows["doc_id"], "token_ids": ids, "round_trip": came_back})
 
-    whole = text_function(encode_whole, "array<int>", _ENCODED_BYTES)
-    single = with_fields(texts.where(is_single), F.struct(whole("text").alias("token_ids")))
-    encoded = single.drop("text").unionByName(_scan_chunks(texts.where(~is_single), lattice, chunk_chars))
-    if len(lattice.byte_ids):
-        return encoded
+    encoded = _map_slices(texts.where(is_single), lattice, encode_whole, chunked.schema).union(chunked)
+    if not len(lattice.byte_ids):
+        encoded = encoded.withColumn("token_ids", _merge_runs(F.col("token_ids"), lattice.unknown))
+    return encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids", "round_trip")
 
-    def opens_run(piece: Column, place: Column) -> Column:
-        return (piece != lattice.unknown) | ~F.get("token_ids", place - 1).eqNullSafe(lattice.unknown)
 
-    return encoded.withColumn("token_ids", F.filter("token_ids", opens_run))
+def _merge_runs(ids: Column, unknown: int) -> Column:
+    """Without byte fallback, consecutive unknown characters are one token."""
+    return F.filter(ids, lambda piece, place: (piece != unknown) | ~F.get(ids, place - 1).eqNullSafe(unknown))
 
 
-def encode_and_verify(docs: DataFrame, lattice: PieceLattice, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Return `doc_id`, `n_tokens`, `token_ids` and `round_trip`, which says whether they decode to the text."""
-    came_back = F.sha2(decode_tokens("token_ids", lattice), 256) == F.col("text_sha256")
-    return encode_documents(docs, lattice, chunk_chars).select(
-        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids", came_back.alias("round_trip")
-    )
+def _map_slices(
+    rows: DataFrame,
+    lattice: PieceLattice,
+    compute: Callable[[PieceLattice, pa.RecordBatch], pa.RecordBatch],
+    schema: StructType,
+) -> DataFrame:
+    """Stream rows through `compute` a slice of `text` at a time, with a lattice whose caches end with the task."""
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch[run] for batch in batches for run in text_slices(batch["text"]))
+        yield from map(partial(compute, replace(lattice)), slices)
+        release_memory()
+
+    return rows.mapInArrow(run_task, schema.toNullable())
 
 
 def _scan_chunks(texts: DataFrame, lattice: PieceLattice, chunk_chars: int) -> DataFrame:
@@ -87,14 +100,19 @@ def _scan_chunks(texts: DataFrame, lattice: PieceLattice, chunk_chars: int) -> D
     settled = chains.select(*document, F.inline(_boundary_function()("chain")))
 
     own = F.substr("window", F.col("left") + F.col("skip") + 1, F.expr("right + overhang - left - skip"))
-    backtrace = text_function(lambda part: lattice.encode(part.to_pylist()), "array<int>", _ENCODED_BYTES)
-    traced = chunks.join(settled, [*document, "chunk_no"]).withColumn("ids", backtrace(own))
+    spans = chunks.join(settled, [*document, "chunk_no"]).select(*document, "chunk_no", "copies", own.alias("text"))
+    schema = spans.drop("text").withColumn("ids", F.array(F.lit(0))).schema
+    traced = _map_slices(spans, lattice, _backtrace, schema)
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("chunk_no", "ids")))["ids"])
     joined = traced.groupBy(*document, "copies").agg(in_order.alias("token_ids"))
     repeated = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select("id.doc_id", "text_sha256", "token_ids")
 
 
+def _backtrace(lattice: PieceLattice, spans: pa.RecordBatch) -> pa.RecordBatch:
+    return spans.drop_columns("text").append_column("ids", lattice.encode(spans["text"].to_pylist()))
+
+
 def _cut_windows(texts: pa.Array, lattice: PieceLattice, size: int) -> pa.Array:
     def window(text: str, start: int) -> dict:
         first, end = max(0, start - lattice.longest), min(len(text), start + size)
@@ -136,29 +154,41 @@ def decode_tokens(token_ids: Column | str, lattice: PieceLattice) -> Column:
     as a space. A null list gives null. Control ids and null ids give nothing, bytes that are not UTF-8 give U+FFFD,
     and an id outside the vocabulary reads as the unknown piece.
     """
-    processor = SentencePieceProcessor(model_proto=lattice.model)
-    adds_space = processor.normalize("a").startswith(WORD_MARKER)
-
-    def surface(piece: int) -> bytes:
-        if processor.is_byte(piece):
-            return bytes([int(processor.id_to_piece(piece).strip("<>"), 16)])
-        if processor.is_control(piece) or processor.is_unknown(piece):
-            return processor.decode([piece]).encode()
-        return processor.id_to_piece(piece).replace(WORD_MARKER, " ").encode()
-
-    surfaces, unknown = pa.array(map(surface, range(processor.get_piece_size()))), lattice.unknown
-
-    def decode_run(sequences: pa.Array) -> pa.Array:
-        ids = sequences.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(surfaces))), ids, unknown)
-        offsets = pc.subtract(sequences.offsets, sequences.offsets[0])
-        spelled = pa.ListArray.from_arrays(offsets, surfaces.take(known).fill_null(b""), mask=sequences.is_null())
-        joined = pc.binary_join(spelled, b"").to_pylist()
-        texts = (None if data is None else data.removeprefix(b" " * adds_space) for data in joined)
-        return pa.array((None if data is None else data.decode(errors="replace") for data in texts), pa.string())
+    decoder = _Decoder.of(lattice)
 
     def decode(sequences: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(sequences).fill_null(0).to_numpy()
-        return pa.concat_arrays([decode_run(sequences[run]) for run in bounded_runs(sizes, SLICE_BYTES // 2)])
+        return pa.concat_arrays([decoder.decode(sequences[run]) for run in bounded_runs(sizes, SLICE_BYTES // 2)])
 
     return F.arrow_udf(decode, "string")(token_ids)
+
+
+@dataclass(frozen=True)
+class _Decoder:
+    """The bytes that each id stands for, and the space that the normaliser puts before a text, if it does."""
+
+    surfaces: pa.Array
+    unknown: int
+    prefix: bytes
+
+    @classmethod
+    def of(cls, lattice: PieceLattice) -> Self:
+        processor = SentencePieceProcessor(model_proto=lattice.model)
+
+        def surface(piece: int) -> bytes:
+            if processor.is_byte(piece):
+                return bytes([int(processor.id_to_piece(piece).strip("<>"), 16)])
+            if processor.is_control(piece) or processor.is_unknown(piece):
+                return processor.decode([piece]).encode()
+            return processor.id_to_piece(piece).replace(WORD_MARKER, " ").encode()
+
+        prefix = b" " if processor.normalize("a").startswith(WORD_MARKER) else b""
+        return cls(pa.array(map(surface, range(processor.get_piece_size()))), lattice.unknown, prefix)
+
+    def decode(self, sequences: pa.ListArray) -> pa.Array:
+        ids, offsets = sequences.flatten(), pc.subtract(sequences.offsets, sequences.offsets[0])
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.surfaces))), ids, self.unknown)
+        spelled = pa.ListArray.from_arrays(offsets, self.surfaces.take(known).fill_null(b""), mask=sequences.is_null())
+        joined = pc.binary_join(spelled, b"").to_pylist()
+        texts = (None if data is None else data.removeprefix(self.prefix).decode(errors="replace") for data in joined)
+        return pa.array(texts, pa.string())

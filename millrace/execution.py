@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.sources.folders import Folder
 from millrace.workspace import shared_folder
 
 CONCURRENT_JOBS = 8
@@ -21,9 +22,19 @@ _CACHE_LOCK = threading.Lock()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in the shared folder, which also cuts their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once and keep them in the shared folder, which also cuts their lineage.
+
+    What remains of a large table often lies in many nearly empty partitions. Those are read back several to a task,
+    as small files are.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    saved, cores = rows.checkpoint(), spark.sparkContext.defaultParallelism
+    stored = saved._jdf.queryExecution().logical().rdd()
+    if stored.getNumPartitions() <= 2 * cores:
+        return saved
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return saved.coalesce(max(2 * cores, Folder(spark, stored.getCheckpointFile().get()).size() // task_bytes))
 
 
 @contextmanager

@@ -22,6 +22,10 @@ class Folder:
         """Whether anything lies at the path."""
         return self._file_system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files below the path."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         """Make the folder unless something lies at the path already."""
         if not self.exists():

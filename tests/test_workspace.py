@@ -40,3 +40,9 @@ def test_equal_plans_stay_cached_until_their_last_user_is_done(spark):
 
 def test_materialised_rows_survive_the_loss_of_executors(spark):
     assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
+
+
+def test_a_small_checkpoint_of_many_partitions_is_read_by_few_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    saved = materialize(spark.range(1000, numPartitions=5 * cores))
+    assert saved.rdd.getNumPartitions() == 2 * cores and saved.count() == 1000

@@ -13,7 +13,7 @@ Four lossless filters decide which pairs are worth counting:
 
 Words are runs of characters other than ASCII white space, with A to Z lower-cased. A text with fewer words than a
 shingle has its whole sequence as one. A text without words, or a null one, has none and links with nothing. Rows
-that share a `doc_id` are one document, with the greatest of their texts; rows without one take no part.
+that share the integer `doc_id` are one document, with the greatest of their texts; rows without one take no part.
 """
 
 from dataclasses import dataclass

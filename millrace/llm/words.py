@@ -68,13 +68,15 @@ class Words:
 
 
 def gram_hashes(word_hashes: np.ndarray, left_in_text: np.ndarray, width: int) -> np.ndarray:
-    """Hash the `width` words from each word on, or as many as its text still has."""
-    grams = word_hashes.copy()
-    for step in range(1, min(width, len(grams))):
-        head, within = grams[:-step], left_in_text[:-step] > step
-        np.multiply(head, HASH_MULTIPLIER, out=head, where=within)
-        np.add(head, word_hashes[step:], out=head, where=within)
-    return grams.view(np.int64)
+    """Hash the `width` words from each word on, or as many as its text still has.
+
+    The hash is a polynomial modulo 2^64, so it is a difference of running sums, whatever the width.
+    """
+    size, inverse = len(word_hashes), pow(int(HASH_MULTIPLIER), -1, 2**64)
+    powers, inverse_powers = (np.full(size, base, np.uint64).cumprod() for base in (HASH_MULTIPLIER, inverse))
+    running = np.insert((word_hashes * powers).cumsum(), 0, 0)
+    ends = np.arange(size) + np.minimum(left_in_text, width)
+    return ((running[ends] - running[:-1]) * inverse_powers).view(np.int64)
 
 
 def code_points(text: str) -> np.ndarray:

@@ -1,9 +1,10 @@
 """A logistic model of promotion days that takes one gradient step for each new month of store days."""
 
-import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.execution import local_table
 from millrace.functions.numbers import is_finite
@@ -21,30 +22,32 @@ STEP_SCHEMA = (
 # Features are divided by fixed units, since statistics would shift from month to month.
 FEATURE_UNITS = {"turnover": 10_000, "customers": 1000}
 
-logger = logging.getLogger(__name__)
+# The stored days have one partition per month.
+_MONTH_NUMBER = "year(sales_date) * 100 + month(sales_date)"
 
 
 def update_promotion_model(spark: SparkSession, incoming: str, output: str, rate: float = 0.5) -> DataFrame:
     """Continue the stored model with each newly arrived month, and return its parameters after every month.
 
-    Months must arrive whole and in order, in any number of files. Days of a month that the model has already
-    passed would give that month a second step, so they are set aside in `late_days` instead.
+    Days may arrive in any order and in any number of files and runs, and each month still makes exactly one step.
+    They are stored by month: when more days of a learned month arrive, its step and the later ones are taken anew.
     """
     steps = KeyedTable(spark, f"{output}/promotion_model", STEP_SCHEMA, ["month_start"], part="0")
-
-    def learn_batch(days: DataFrame, batch: int) -> None:
-        last = steps.read(batch).orderBy(F.desc("month_start")).first()
-        usable = _usable_days(days)
-        months = sorted(usable.agg(F.collect_set("month_start")).first()[0])
-        if late := [month for month in months if last and month <= last.month_start]:
-            save_table(usable.where(F.col("month_start").isin(late)), f"{output}/late_days/batch={batch}")
-            logger.warning("Days of %d months that were already learned were set aside in batch %d", len(late), batch)
-
-        model, learned = _stored_model(last), []
-        for month in months[len(late) :]:
-            model, size, loss = gradient_step(
-                model, _examples(usable.where(F.col("month_start") == month)), "promo", rate
-            )
+    whole_day = StructType.fromDDL(DAY_SCHEMA).names
+    days = KeyedTable(spark, f"{output}/usable_days", f"{DAY_SCHEMA}, month_start date", whole_day, _MONTH_NUMBER)
+
+    def learn_batch(arrived: DataFrame, batch: int) -> None:
+        usable = _usable_days(arrived)
+        if not (touched := usable.agg(F.collect_set("month_start")).first()[0]):
+            return
+        days.upsert(usable.distinct(), batch)
+
+        known, first = {step.month_start: step for step in steps.read(batch).collect()}, min(touched)
+        last_kept = max((month for month in known if month < first), default=None)
+        model, learned = _stored_model(known.get(last_kept)), []
+        for month in sorted(month for month in {*known, *touched} if month >= first):
+            examples = _examples(days.read(batch + 1, [_month_number(month)]))
+            model, size, loss = gradient_step(model, examples, "promo", rate)
             learned.append((month, size, model.intercept, *model.weights, loss))
         steps.upsert(local_table(spark, learned, STEP_SCHEMA).coalesce(1), batch)
 
@@ -52,6 +55,10 @@ def update_promotion_model(spark: SparkSession, incoming: str, output: str, rate
     return steps.read()
 
 
+def _month_number(month: date) -> int:
+    return month.year * 100 + month.month
+
+
 def _stored_model(step: Row | None) -> LinearModel:
     intercept, *weights = (step.intercept, step.w_turnover, step.w_customers) if step else (0.0, 0.0, 0.0)
     return LinearModel(list(FEATURE_UNITS), intercept, weights)
@@ -59,7 +66,7 @@ def _stored_model(step: Row | None) -> LinearModel:
 
 def _usable_days(days: DataFrame) -> DataFrame:
     trading = days.where("promo IN (0, 1) AND turnover > 0 AND customers > 0").where(is_finite("turnover"))
-    return trading.withColumn("month_start", F.trunc("sales_date", "month"))
+    return trading.dropna(subset="sales_date").withColumn("month_start", F.trunc("sales_date", "month"))
 
 
 def _examples(days: DataFrame) -> DataFrame:

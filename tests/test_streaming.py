@@ -109,7 +109,7 @@ def test_late_and_resent_pings_correct_the_rows_after_them(spark, deliver):
     )
 
 
-def test_each_month_makes_one_step_and_late_days_are_set_aside(spark, deliver, tmp_path):
+def test_each_month_makes_one_step_over_all_its_days_however_late(spark, deliver):
     def send(*days):
         return deliver(promotion_model.update_promotion_model, local_table(spark, days, promotion_model.DAY_SCHEMA))
 
@@ -123,4 +123,8 @@ def test_each_month_makes_one_step_and_late_days_are_set_aside(spark, deliver, t
             (date(2023, 2, 1), 1, 0.25 - p / 2, 0.25 - p / 2, 0.5 - p / 2, -math.log(1 - p)),
         ],
     )
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/late_days").select("sales_date"), [(january[1],)])
+    # The same day without promotion cancels January's gradient, so February starts from zero.
+    assert_same_rows(
+        send((2, date(2023, 1, 6), 10_000.0, 2000, 0)),
+        [(date(2023, 1, 1), 2, 0.0, 0.0, 0.0, math.log(2)), (date(2023, 2, 1), 1, -0.25, -0.25, -0.25, math.log(2))],
+    )

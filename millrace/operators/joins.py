@@ -40,6 +40,12 @@ def join_lookup(
     return hot_rows.join(F.broadcast(hot_entries), list(key), how).unionByName(other_rows.join(lookup, list(key), how))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_lookup` for a table of unique keys whose size is not known: it is computed once and counted."""
+    summary = materialize(summary)
+    return join_lookup(rows, summary, key, summary.count(), how)
+
+
 def salt_keys(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str], sizes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -92,10 +98,10 @@ def greatest_with_ties(rows: DataFrame, by: Sequence[str], value: str) -> DataFr
 
     Joining to the maxima leaves the rows where they are, whereas a rank would gather all ties in one task.
     """
-    return rows.join(rows.groupBy(*by).agg(F.max(value).alias(value)), [*by, value], "left_semi")
+    return join_summary(rows, rows.groupBy(*by).agg(F.max(value).alias(value)), [*by, value], "left_semi")
 
 
 def sample_entities(rows: DataFrame, by: Sequence[str], entity: str, count: int, seed: int = SEED) -> DataFrame:
     """Draw `count` entities per group, repeatably and regardless of their size, and keep all their rows."""
     drawn = top_per_group(rows.select(*by, entity).distinct(), by, [draw_order(entity, seed)], count)
-    return rows.join(drawn, [*by, entity], "left_semi")
+    return join_summary(rows, drawn, [*by, entity], "left_semi")

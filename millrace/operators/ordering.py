@@ -45,8 +45,12 @@ def ranking_page(
 def top_per_group(rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """Keep each group's first `count` rows and number them from 1 as `place`.
 
-    For counts up to 1,000 Spark applies the limit before the shuffle too, which makes hot groups harmless.
+    Spark applies a small limit before the shuffle too, which makes hot groups harmless. For a larger one they are
+    ranked in slices.
     """
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = in_order(rows.withColumn("_ranked_in", F.struct(*by)), ["_ranked_in"], order, place="place")
+        return ranked.where(F.col("place") <= count).withColumn("place", F.col("place").cast("int")).drop("_ranked_in")
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import is_finite
 from millrace.functions.sampling import SEED
-from millrace.operators.joins import sample_entities
+from millrace.operators.joins import join_summary, sample_entities
 from millrace.operators.ordering import in_order
 from millrace.operators.statistics import box_stats, histogram
 from millrace.plans.telemetry.pings import VEHICLE, usable_pings
@@ -74,11 +74,8 @@ def vehicle_tracks(
     points = usable_pings(spark, data_dir).where(F.col("ntm").isNotNull()).select(*VEHICLE, "ntm", "lat", "lon")
     lengths = points.groupBy(*VEHICLE).agg(F.count("*").alias("track_points"))
     in_region = F.col("lat").between(south, north) & F.col("lon").between(west, east)
-    return (
-        in_order(points, VEHICLE, ["ntm", "lat", "lon"], place="point_no")
-        .join(lengths, list(VEHICLE))
-        .select(*VEHICLE, "point_no", "ntm", "lat", "lon", in_region.alias("in_region"), "track_points")
-    )
+    tracks = join_summary(in_order(points, VEHICLE, ["ntm", "lat", "lon"], place="point_no"), lengths, VEHICLE)
+    return tracks.select(*VEHICLE, "point_no", "ntm", "lat", "lon", in_region.alias("in_region"), "track_points")
 
 
 def speed_histogram(spark: SparkSession, data_dir: str, bins: int = 35) -> DataFrame:

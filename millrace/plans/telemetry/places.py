@@ -9,6 +9,7 @@ from millrace.ml.features import fit_scales, scaled
 from millrace.ml.mean_shift import fit_modes
 from millrace.ml.mixture import fit_mixture
 from millrace.operators.density import density_clusters, lattice_neighbours, plane_neighbours
+from millrace.operators.joins import join_summary
 from millrace.operators.kmeans import nearest_centre
 from millrace.operators.ordering import in_order, numbered
 from millrace.plans.telemetry.pings import usable_pings
@@ -32,7 +33,7 @@ def stop_density_clusters(spark: SparkSession, data_dir: str, radius: int = 15,
         density_clusters(positions, lattice_neighbours(positions, radius), [radius], [min_neighbours])
     )
     numbers = numbered(labelled.select("cluster").dropna().distinct(), ["cluster"], "cluster_no")
-    return labelled.join(numbers, "cluster", "left").select(
+    return join_summary(labelled, numbers, ["cluster"], "left").select(
         F.col("x").cast("int").alias("lat_e5"),
         F.col("y").cast("int").alias("lon_e5"),
         "neighbours",

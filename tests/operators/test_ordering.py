@@ -51,7 +51,25 @@ def test_limits_are_applied_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in physical_plan(ordering.top_per_group(skewed, ["key"], ["value"], 3))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_limit_too_large_to_apply_early_ranks_hot_groups_in_slices(spark, skewed):
+    expected = ordering.top_per_group(skewed, ["key"], [F.desc("value")], 200)
+    with session_setting(spark, "spark.sql.optimizer.windowGroupLimitThreshold", "100"):
+        sliced = ordering.top_per_group(skewed, ["key"], [F.desc("value")], 200)
+    assert sliced.dtypes == expected.dtypes
+    assert sliced.where("key IS NULL").select(F.spark_partition_id()).distinct().count() > 1
+    assert_same_rows(sliced, expected.collect())
+
+
+def test_ties_of_a_hot_group_are_all_kept_and_stay_spread(skewed):
+    named = skewed.dropna()
+    greatest = joins.greatest_with_ties(named, ["key"], "value")
+    expected = named.withColumn("most", F.max("value").over(Window.partitionBy("key"))).where("value = most")
+    assert "Union" in physical_plan(greatest)
+    assert greatest.where("key = -1").select(F.spark_partition_id()).distinct().count() > 1
+    assert_same_rows(greatest, expected.drop("most").collect())
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_large_lookup_joins_hot_keys_separately(spark, skewed, how):
     lookup = spark.range(-1, 30).selectExpr("id AS key", "-id AS found")
     joined = joins.join_lookup(skewed, lookup, ["key"], 31, how)

@@ -4,6 +4,7 @@ from millrace.cli import main
 from millrace.llm import queries
 
 JOBS = (
+    queries.judged_page_urls,
     queries.page_main_texts,
     queries.archived_pages,
     queries.document_quality,
@@ -11,6 +12,8 @@ JOBS = (
     queries.near_duplicate_groups,
     queries.deduplicated_passages,
     queries.benchmark_contamination,
+    queries.resampled_documents,
+    queries.conversation_prefixes,
     queries.document_tokens,
     queries.document_shards,
 )

@@ -8,11 +8,14 @@ from millrace.llm.decontamination import find_contamination
 from millrace.llm.html_extraction import extract_main_text, fit_node_model, self_labelled
 from millrace.llm.jaccard import jaccard_components
 from millrace.llm.passages import remove_repeated_passages
+from millrace.llm.prefix_trie import build_trie, describe_trie
 from millrace.llm.quality import apply_cascade, measure_texts, plan_cascade
+from millrace.llm.resampling import Draw, draw_documents, importance_weights
 from millrace.llm.sentence_pieces import encode_documents, load_lattice
 from millrace.llm.sharding import SHARD_BYTES, shard_rows
 from millrace.llm.tables import fresh_folder
 from millrace.llm.toxicity import fit_toxicity, score_toxicity
+from millrace.llm.url_filters import fit_url_model, judge_urls
 from millrace.llm.warc import list_captures, page_chunks, read_archives, write_archives
 from millrace.sources.tables import read_table
 
@@ -91,3 +94,20 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str, percent: int = 25) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts, and rank those that a draw by weight picks."""
+    weights = importance_weights(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return draw_documents(weights, Draw(percent)).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def judged_page_urls(spark: SparkSession, data_dir: str, rules_table: str, labelled_table: str) -> DataFrame:
+    """Allow or block every page's URL, by a Parquet table of rules and by trees fitted on one of labelled URLs."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, spark.read.parquet(rules_table), fit_url_model(spark.read.parquet(labelled_table)))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the nodes of the conversations' prefix trie, with the bytes of text that sharing each subtree saves."""
+    return describe_trie(build_trie(read_table(spark, data_dir, "conversations")))

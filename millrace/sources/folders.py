@@ -31,6 +31,14 @@ class Folder:
         if not self.exists():
             self._file_system.mkdirs(self._path)
 
+    def write_note(self, name: str, text: str) -> None:
+        """Put a short text into a file of the folder, in place of what it held."""
+        stream = self._file_system.create(self._path.suffix(f"/{name}"))
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
     def matches(self, pattern: str) -> list[str]:
         """The full paths below the folder that match a glob pattern."""
         return [found.getPath().toString() for found in self._file_system.globStatus(self._path.suffix(f"/{pattern}"))]

@@ -17,3 +17,9 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` and return it as stored. Sparse vector columns stay sparse."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def save_new_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write a Parquet table where there is none yet, and return it as stored."""
+    rows.write.parquet(path, partitionBy=partition_by or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,9 +6,12 @@ with an executor.
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
+from millrace.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,3 +41,10 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     earlier output while other applications stay undisturbed.
     """
     return f"{shared_folder(spark)}/millrace/{spark.sparkContext.applicationId}/{job}-{short_digest(source)}"
+
+
+def new_folder(spark: SparkSession, job: str, wanted: str | None = None) -> str:
+    """Return a folder that nothing has used: `wanted`, which must not exist yet, or one under the shared folder."""
+    if wanted and Folder(spark, wanted).exists():
+        raise FileExistsError(f"{job} replaces nothing, and {wanted} exists already.")
+    return wanted or job_folder(spark, job, uuid.uuid4().hex)

@@ -40,11 +40,15 @@ def route(points: DataFrame, router: Router) -> DataFrame:
     return points.mapInArrow(route_batches, routed.schema.toNullable())
 
 
-def match(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Table:
-    """List each visitor's `count` nearest residents, nearest first, leaving out those beyond its `reach`."""
+def match(visitors: pa.Table, residents: pa.Table, count: int, shared_ids: bool = True) -> pa.Table:
+    """List each visitor's `count` nearest residents, nearest first, leaving out those beyond its `reach`.
+
+    With `shared_ids`, a resident with the visitor's id is the visitor itself and no match.
+    """
     points, others = vectors_of(visitors), vectors_of(residents)
     reach = visitors["reach"].to_numpy() if "reach" in visitors.column_names else np.full(len(points), np.inf)
-    kept_apart = [(visitors[name].to_numpy(), residents[name].to_numpy()) for name in ("id", "fold")]
+    parting = ("id", "fold") if shared_ids else ("fold",)
+    kept_apart = [(visitors[name].to_numpy(), residents[name].to_numpy()) for name in parting]
     rows, columns = _shortlist(points, others, kept_apart, reach, count)
 
     squared = np.empty(len(rows))

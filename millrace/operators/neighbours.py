@@ -4,7 +4,9 @@ Examples are shuffled to the cell of space in which they reside, and queries to
 Blocks of a cell are compared with numpy, and only each block's best matches become rows.
 """
 
+import logging
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,20 +20,26 @@ from millrace.operators.boxes import Boxes, fit_boxes
 from millrace.operators.joins import broadcast_if_small
 from millrace.operators.kmeans import rough_centres, rough_centres_of
 from millrace.operators.matching import MATCH_SCHEMA, RANK_UNIT, match, route, vectors_of
-from millrace.operators.matrices import pack_rows, squared_distances
+from millrace.operators.matrices import pack_rows, squared_distances, to_matrix
 from millrace.operators.ordering import top_per_group
+from millrace.operators.projections import HashTables, tune_hash_tables
 
 # The points per cell of an inverted file.
 CELL_ROWS = 32
 
+# The most queries on which hash tables are tuned, and the most examples from which their directions are mixed.
+TUNING_ROWS = 256
+
 _RESULT = "search int, id bigint, place int, neighbour_id bigint, squared_distance double"
 
+logger = logging.getLogger(__name__)
+
 
-def nearest_neighbours(queries: DataFrame, examples: DataFrame, count: int) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, examples: DataFrame, count: int, shared_ids: bool = True) -> DataFrame:
     """Find each query's `count` nearest examples exactly, or all if there are fewer.
 
-    Both tables have a unique `id` and a finite `vector`; a query never matches its own id. Two columns are
-    optional: `search` numbers independent searches from 0, and rows of equal `fold` never match.
+    Both tables have a unique `id` and a finite `vector`; with `shared_ids`, a query never matches its own id. Two
+    columns are optional: `search` numbers independent searches from 0, and rows of equal `fold` never match.
 
     A query is first compared within its own cell. That bounds how far its neighbours can be, and it then
     visits only the other cells within that reach. In few dimensions these are a handful; in many, with no
@@ -53,10 +61,11 @@ def nearest_neighbours(queries: DataFrame, examples: DataFrame, count: int) -> D
 
     visitors = route(_with_defaults(queries).where(F.col("search") < searches), partial(_own_box, boxes))
     home_schema = f"{MATCH_SCHEMA}, fold int, vector binary, right_block bigint"
-    home = materialize(compare_blocks(visitors, residents, partial(_match_at_home, count), home_schema, block_rows))
+    compare = partial(match, count=count, shared_ids=shared_ids)
+    home = materialize(compare_blocks(visitors, residents, partial(_match_at_home, compare), home_schema, block_rows))
 
     visitors = route(_with_reach(home, count), partial(_other_boxes, boxes))
-    away = compare_blocks(visitors, residents, partial(match, count=count), MATCH_SCHEMA, block_rows)
+    away = compare_blocks(visitors, residents, compare, MATCH_SCHEMA, block_rows)
     return _best(home.select(away.columns).union(away), count)
 
 
@@ -89,6 +98,53 @@ def approximate_neighbours(points: DataFrame, count: int, probes: int | None = N
     return nearest_neighbours(short, examples, count).unionByName(found.join(short, "id", "left_anti"))
 
 
+def hashed_neighbours(queries: DataFrame, examples: DataFrame, count: int, recall: float = 0.97) -> DataFrame:
+    """Find `count` near examples for each query by multi-probe hashing. The two tables' ids are unrelated.
+
+    An example goes to its bucket in each hash table, and a query to the few buckets that its neighbours most likely
+    fell into. Crowded buckets are split into blocks. A bounded sample of the queries is first searched exactly, in one
+    scan of the examples, and there are as many tables as it takes to find the share `recall` of those neighbours. A
+    query whose buckets hold too few examples is searched exactly. Distances are always exact, and the result has the
+    columns of `nearest_neighbours`.
+    """
+    queries = materialize(_with_defaults(queries.select("id", "vector")))
+    examples = materialize(_first_copies(_with_defaults(examples.select("id", "vector")), count))
+    size = examples.count()
+    if not size or queries.isEmpty():
+        return local_table(queries.sparkSession, [], _RESULT)
+
+    tables = _tuned_tables(queries, examples, size, count, recall)
+    compare = partial(match, count=count, shared_ids=False)
+    visitors, residents = route(queries, tables.visits), route(examples, tables.homes)
+    found = materialize(_best(compare_blocks(visitors, residents, compare, MATCH_SCHEMA), count, has_repeats=True))
+    short = queries.join(found.where(F.col("place") == min(count, size)), "id", "left_anti")
+    if short.isEmpty():
+        return found
+    exact = nearest_neighbours(short, examples, count, shared_ids=False)
+    return exact.unionByName(found.join(short, "id", "left_anti"))
+
+
+def _tuned_tables(queries: DataFrame, examples: DataFrame, size: int, count: int, recall: float) -> HashTables:
+    asked, drawn = (rows.orderBy(F.xxhash64("id")).limit(TUNING_ROWS).toArrow() for rows in (queries, examples))
+    asked = asked.sort_by("id")
+
+    def with_packed_vectors(rows: pa.Table) -> pa.Table:
+        return rows.drop_columns("vector").append_column("vector", pack_rows(to_matrix(rows["vector"])))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = with_packed_vectors(asked), with_packed_vectors(pa.table(batch))
+            yield from match(*sides, count, shared_ids=False).to_batches()
+
+    exact = _best(examples.mapInArrow(search, MATCH_SCHEMA), count).selectExpr("id AS asker", "neighbour_id AS id")
+    truth = examples.join(broadcast_if_small(exact, TUNING_ROWS * count), "id").select("asker", "vector").toArrow()
+    askers = np.searchsorted(asked["id"].to_numpy(), truth["asker"].to_numpy())
+    vectors = (to_matrix(rows["vector"]).astype(np.float64) for rows in (drawn, asked, truth))
+    tables, reached = tune_hash_tables(*vectors, askers, size, recall)
+    logger.info("%d hash tables of %d bits find %.3f of the sampled neighbours.", *tables.offsets.shape, reached)
+    return tables
+
+
 def _cell_centres(examples: DataFrame, regions: np.ndarray) -> DataFrame:
     """Place the cells' centres region by region. A crowded region is dealt into blocks that each place a share."""
     homes = materialize(route(examples, partial(_nearest_cells, regions, 1)))
@@ -109,10 +165,15 @@ def _packed(points: DataFrame) -> DataFrame:
 
 
 def symmetric_graph(points: DataFrame, count: int, approximate: bool = False) -> DataFrame:
-    """Link each point with its `count` nearest, in both directions: `weight` is 1 if mutual, else 0.5."""
+    """Link each point with its `count` nearest; see `symmetrised`."""
+    near = approximate_neighbours(points, count) if approximate else nearest_neighbours(points, points, count)
+    return symmetrised(near)
+
+
+def symmetrised(neighbours: DataFrame) -> DataFrame:
+    """List each link of a neighbour search in both directions: `weight` is 1 if it is mutual, else 0.5."""
     return (
-        (approximate_neighbours(points, count) if approximate else nearest_neighbours(points, points, count))
-        .selectExpr("stack(2, id, neighbour_id, neighbour_id, id) AS (src_id, dst_id)", "squared_distance")
+        neighbours.selectExpr("stack(2, id, neighbour_id, neighbour_id, id) AS (src_id, dst_id)", "squared_distance")
         .groupBy("src_id", "dst_id")
         .agg(F.sqrt(F.min("squared_distance")).alias("distance"), (F.count("*") / 2).alias("weight"))
     )
@@ -138,16 +199,18 @@ def _with_reach(home: DataFrame, count: int) -> DataFrame:
     return home.where("right_block = 0").select("search", "id", "fold", "vector", reach.alias("reach"))
 
 
-def _best(found: DataFrame, count: int) -> DataFrame:
+def _best(found: DataFrame, count: int, has_repeats: bool = False) -> DataFrame:
     matches = found.select("search", "id", F.inline(F.arrays_zip("neighbour_id", "squared_distance")))
+    if has_repeats:
+        matches = matches.repartition("id").dropDuplicates(["search", "id", "neighbour_id"])
     order = [F.rint(F.sqrt("squared_distance") / RANK_UNIT), "neighbour_id"]
     best = top_per_group(matches, ["id", "search"], order, count)
     return best.select("search", "id", "place", "neighbour_id", "squared_distance")
 
 
-def _match_at_home(count: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+def _match_at_home(compare: partial, visitors: pa.Table, residents: pa.Table) -> pa.Table:
     """Match, and keep what the visitors need for travelling on."""
-    found = match(visitors, residents, count)
+    found = compare(visitors, residents)
     for name in ("fold", "vector", "right_block"):
         found = found.append_column(name, visitors[name])
     return found

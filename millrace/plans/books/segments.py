@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from millrace.execution import local_table, materialize
 from millrace.functions.numbers import finite, is_finite
+from millrace.ml.birch import cluster_condensed, condense
 from millrace.ml.features import PrincipalComponents, fit_principal_components, fit_scales, scaled
 from millrace.ml.silhouettes import WITNESSES, with_silhouettes
 from millrace.operators.dense_groups import with_dense_groups
 from millrace.operators.joins import join_lookup
 from millrace.operators.kmeans import Clustering, fit_kmeans, nearest_centre
 from millrace.plans.books.orders import AMOUNTS, order_lines
-from millrace.sources.tables import save_table
-from millrace.workspace import job_folder
+from millrace.sources.tables import save_new_table, save_table
+from millrace.workspace import job_folder, new_folder
 
 FEATURES = (*AMOUNTS, "unix_time")
+PRICE_FEATURES = ("unit_price", "quantity", "discount", "order_price")
 KEPT_COMPONENTS = 5
 
 
@@ -81,15 +83,34 @@ def book_segment_silhouettes(
 def book_order_density_clusters(
     spark: SparkSession,
     data_dir: str,
-    features: Sequence[str] = ("unit_price", "quantity", "discount", "order_price"),
+    features: Sequence[str] = PRICE_FEATURES,
     radius: float = 0.6,
     min_neighbours: int = 7,
 ) -> DataFrame:
     """Find dense groups of order lines, and the unusual lines outside them, on any standardised features."""
-    lines = order_lines(spark, data_dir).where(is_finite(*features)).select("order_id", "item_id", *features)
-    lines = materialize(lines)
-    vector = F.array(*scaled(fit_scales(lines, features), "standard").values())
-    return with_dense_groups(lines.withColumn("vector", vector), len(features), radius, min_neighbours).drop("vector")
+    lines = _standardised_lines(spark, data_dir, features)
+    return with_dense_groups(lines, len(features), radius, min_neighbours).drop("vector")
+
+
+def book_order_birch_summaries(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    features: Sequence[str] = PRICE_FEATURES,
+    radius: float = 0.5,
+    clusters: int = 3,
+) -> DataFrame:
+    """Condense all order lines into tight summaries, cluster those, and label every line through them.
+
+    The features are standardised. The summaries' sizes, centres and radii are saved in the new folder `output`.
+    """
+    output = new_folder(spark, "book_order_birch_summaries", output)
+    lines = _standardised_lines(spark, data_dir, features)
+    labelled, summaries = cluster_condensed(condense(lines, len(features), radius), clusters)
+    saved = save_new_table(summaries, output)
+    listed = saved.selectExpr("summary_no", "size AS summary_lines", "radius AS summary_radius")
+    described = join_lookup(labelled, listed, ["summary_no"], listed.count())
+    return described.select(*lines.drop("vector").columns, *listed.columns, "cluster_no")
 
 
 def segmented(lines: DataFrame, count: int) -> DataFrame:
@@ -98,6 +119,13 @@ def segmented(lines: DataFrame, count: int) -> DataFrame:
     return _with_segments(projected, fit_kmeans(projected, [count])).drop("k")
 
 
+def _standardised_lines(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
+    """The order lines whose features are all finite, with those standardised as `vector`."""
+    lines = order_lines(spark, data_dir).where(is_finite(*features)).select("order_id", "item_id", *features)
+    lines = materialize(lines)
+    return lines.withColumn("vector", F.array(*scaled(fit_scales(lines, features), "standard").values()))
+
+
 def _projected(lines: DataFrame) -> tuple[DataFrame, PrincipalComponents]:
     """Add each line's coordinates on the leading principal components as `vector`."""
     lines = materialize(lines)

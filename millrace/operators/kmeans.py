@@ -59,6 +59,14 @@ def fit_kmeans(
     return {count: min(own, key=attrgetter("inertia")) for count, own in zip(counts, settled, strict=True)}
 
 
+def best_centres_of(sample: np.ndarray, weights: np.ndarray, count: int, restarts: int = 10) -> np.ndarray:
+    """The centres of the best of several fits to a small weighted sample, as a start for a fit to all rows."""
+    generator = np.random.default_rng(SEED)
+    seeds = [_spread_seeds(sample, weights, count, generator) for _ in range(restarts)]
+    tried = _settle(lambda measure: measure(sample, weights), seeds, None, MAX_PASSES // 10)
+    return min(tried, key=attrgetter("inertia")).centres
+
+
 def rough_centres(points: DataFrame, row_count: int, count: int) -> np.ndarray:
     """Place up to `count` centres that merely divide the points into compact cells; points need an `id`."""
     drawn = points.where(is_drawn("id", share=min(1.0, ROWS_PER_ROUGH_CENTRE * count / row_count)))

@@ -71,15 +71,16 @@ def neighbour_search_approx(
     spark: SparkSession, data_dir: str, neighbours: int = 10, probes: int | None = None
 ) -> DataFrame:
     """Find each grid's most similar grids approximately; more `probes` miss fewer and cost more."""
-    return approximate_neighbours(_points(spark, data_dir), neighbours, probes).select(
+    return approximate_neighbours(as_points(grids(spark, data_dir)), neighbours, probes).select(
         F.col("id").alias("scan_id"), "place", "neighbour_id", F.col("squared_distance").cast("bigint")
     )
 
 
 def neighbour_graph_approx(spark: SparkSession, data_dir: str, neighbours: int = 10) -> DataFrame:
     """Build the symmetric graph of similar grids approximately, with work that grows about as the table does."""
-    return symmetric_graph(_points(spark, data_dir), neighbours, approximate=True)
+    return symmetric_graph(as_points(grids(spark, data_dir)), neighbours, approximate=True)
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grids(spark, data_dir).select("scan_id", F.col("pixels").cast("array<smallint>")).toDF("id", "vector")
+def as_points(images: DataFrame) -> DataFrame:
+    """Give each grid's `scan_id` as `id` and its pixels as `vector`."""
+    return images.select("scan_id", F.col("pixels").cast("array<smallint>")).toDF("id", "vector")

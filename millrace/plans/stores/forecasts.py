@@ -1,5 +1,6 @@
 """Forecasting turnover with one model for all stores, and backtesting such models. All learn ln(1 + turnover)."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from typing import Literal
@@ -7,10 +8,11 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import concurrently, materialize
+from millrace.execution import concurrently, local_table, materialize
 from millrace.functions.numbers import finite
 from millrace.ml.boosting import Boosting
 from millrace.ml.features import fit_levels
+from millrace.ml.leafwise import LeafwiseBoosting, fit_leafwise
 from millrace.ml.metrics import not_negative, pooled_mse
 from millrace.ml.regression import (
     FOREST_BINS,
@@ -46,15 +48,31 @@ NUMBERS = (
 )
 KINDS = ("store_type", "assortment")
 
+_TREES = (
+    "tree_no int, split_leaves array<int>, split_features array<string>, thresholds array<double>, "
+    "leaf_values array<double>, train_rows bigint, test_rows bigint, rmsle double"
+)
+
+logger = logging.getLogger(__name__)
+
 
 def encoded_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Read the store days with numeric features, and name those. Customers are unknown ahead, so not used."""
     days = materialize(store_days(spark, data_dir, "forecast_id", "is_open", *NUMBERS, *KINDS))
+    encoded, titles = with_features(days, days.where(is_history()))
+    return encoded, list(titles)
+
+
+def with_features(days: DataFrame, training: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Make the features numeric, with an indicator per kind in `training`. Also returns a title for each column."""
     features = {"is_open": F.zeroifnull("is_open")} | {name: F.coalesce(finite(name), F.lit(-1)) for name in NUMBERS}
+    titles = {name: name for name in ("store_id", *features)}
     for kind in KINDS:
-        indicators = fit_levels(days.where(is_history()), kind).indicators(F.col(kind))
-        features |= {f"{kind}_{position}": indicator for position, indicator in enumerate(indicators)}
-    return days.withColumns(features).drop(*KINDS), ["store_id", *features]
+        levels = fit_levels(training, kind)
+        for position, indicator in enumerate(levels.indicators(F.col(kind))):
+            name = f"{kind}_{position}"
+            features[name], titles[name] = indicator, f"{kind}={levels.values[position]}"
+    return days.withColumns(features).drop(*KINDS), titles
 
 
 def walk_forward(
@@ -145,6 +163,35 @@ def store_walk_forward(
     return walk_forward(history, features, dates, _models(max_depth, boosted_trees, bins), bins)
 
 
+def store_leafwise_boosting(
+    spark: SparkSession,
+    data_dir: str,
+    trees: int = 1000,
+    learning_rate: float = 0.01,
+    leaves: int = 31,
+    last_days: int = 7,
+) -> DataFrame:
+    """Grow many slow, best-first turnover trees, and list each with the error after it on the last days of history.
+
+    Indicators, thresholds and trees are fitted on the earlier history alone; without any, there are no trees.
+    """
+    history = materialize(store_days(spark, data_dir, "is_open", *NUMBERS, *KINDS).where(is_history()))
+    latest = history.agg(F.max("sales_date")).first()[0]
+    is_held_out = F.col("sales_date") > F.date_sub(F.lit(latest), last_days)
+    days, titles = with_features(history.withColumn("label", F.log1p("turnover")), history.where(~is_held_out))
+    settings = LeafwiseBoosting(trees, learning_rate, leaves)
+    model = fit_leafwise(days.where(~is_held_out), list(titles), "label", settings)
+    rows = []
+    if model:
+        logger.info("Grew %d trees in %d passes over the rows.", trees, model.passes)
+        test, names = days.where(is_held_out), list(titles.values())
+        sizes, errors = (model.rows, test.count()), model.error_curve(test, "label", floor=0.0)
+        for number, (split_leaves, features, thresholds, values) in enumerate(model.trees):
+            tested = [names[feature] for feature in features]
+            rows.append((number + 1, split_leaves, tested, thresholds, values.tolist(), *sizes, errors[number]))
+    return local_table(spark, rows, _TREES)
+
+
 def store_lag_backtest(spark: SparkSession, data_dir: str, last_months: int = 3) -> DataFrame:
     """Measure what lag features are worth: backtest a linear model with no, monthly and daily lags.
 

@@ -1,26 +1,27 @@
 """Small neural networks for square grey images: batch scoring, storage as tables, and data-parallel training."""
 
 import math
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import cached, local_table, task_count
+from millrace.execution import local_table, task_count
 from millrace.functions.arrays import peak_position
 from millrace.functions.sampling import SEED
 from millrace.operators.images import WHITE, convolve, max_pool
 from millrace.operators.matrices import to_lists, to_matrix
 from millrace.operators.passes import PARTIAL, add_up, pack
+from millrace.sources.tables import save_new_table
+from millrace.workspace import new_folder
 
 BATCH_IMAGES = 64
-STEP_IMAGES = 32
-SHARD_IMAGES = 1000
 
 # How slowly Adam forgets past gradients and their squares.
 MOMENTUM_DECAY, ENERGY_DECAY = 0.9, 0.999
@@ -80,34 +81,84 @@ class Network:
         return cls(_unflatten(np.frombuffer(b"".join(row.numbers for row in pieces), "<f8"), shapes))
 
 
+class Schedule(NamedTuple):
+    """How a network is trained. Nothing in it depends on the size of the table or of the cluster.
+
+    Attributes:
+        step_images: the images in a step of Adam.
+        dropout, input_dropout: the shares of each hidden layer and of the pixels that a step leaves out.
+        workers: the shards that train side by side, and are averaged after each round.
+        shard_images: about the most images in a shard. A larger table has more rounds in a pass.
+        repeats: how often a shard goes through its images in a round.
+    """
+
+    rate: float = 0.003
+    step_images: int = 32
+    dropout: float = 0.2
+    input_dropout: float = 0.2
+    workers: int = 4
+    shard_images: int = 1000
+    repeats: int = 3
+
+
+QUICK_SCHEDULE = Schedule()
+
+
 def train_dense_network(
-    images: DataFrame,
-    key: str,
-    label: str,
-    sizes: Sequence[int],
-    passes: int = 4,
-    epochs: int = 3,
-    rate: float = 0.003,
-    dropout: float = 0.2,
+    images: DataFrame, key: str, label: str, sizes: Sequence[int], passes: int = 4, schedule: Schedule = QUICK_SCHEDULE
 ) -> Network:
-    """Train layers of the given sizes, from pixels to classes, on the cross-entropy.
+    """The last network of `dense_network_passes`."""
+    return deque(dense_network_passes(images, key, label, sizes, passes, schedule), maxlen=1)[0]
+
+
+def dense_network_passes(
+    images: DataFrame, key: str, label: str, sizes: Sequence[int], passes: int, schedule: Schedule
+) -> Iterator[Network]:
+    """Train layers of the given sizes, from pixels to classes, on the cross-entropy; yield them after each pass.
 
-    The rows are dealt into shards by the hash of their `key`. In each pass every shard continues from the shared
-    weights for `epochs` epochs of Adam, and the results are averaged (McMahan et al., 2017). That takes a few passes,
-    where MLlib's sigmoid perceptron needs one for every step. Neither partitioning nor the number of cores has a say
-    in the result. `dropout` is the share of each layer's inputs that a training step leaves out.
+    The rows are dealt into rounds and shards by the hash of their `key`, and stored by round. In a round every shard
+    continues from the shared weights and moments of Adam, and the results are averaged (Stich, 2019). MLlib's sigmoid
+    perceptron would need a whole pass for every step. Neither partitioning nor the number of cores has a say in the
+    result.
     """
     shapes, generator = list(pairwise(sizes)), np.random.default_rng(SEED)
     start = [Layer(generator.normal(0, math.sqrt(2 / shape[0]), shape), np.zeros(shape[1])) for shape in shapes]
-    numbers, count = _flatten(start), images.count()
-    shards, draw = 2 + count // SHARD_IMAGES, F.xxhash64(key)
-    dealt = images.select(F.pmod(draw, F.lit(shards)).cast("int"), draw, F.concat(F.array(label), "pixels"))
-    tasks = min(shards, task_count(images.sparkSession, count, SHARD_IMAGES // 4))
-    with cached(dealt.toDF("shard", "draw", "values").repartitionById(tasks, "shard")) as kept:
-        for pass_no in range(passes if count else 0):
-            lesson = _Lesson(numbers.astype(np.float32), shapes, epochs, rate, dropout, pass_no)
-            numbers = add_up(lesson.give_to(kept), shards) / count
-    return Network(_unflatten(numbers, shapes))
+    rounds = math.ceil(images.count() / (schedule.workers * schedule.shard_images))
+    drawn = images.select(F.xxhash64(key), F.concat(F.array(label), "pixels"))
+    shards = _stored_shards(drawn, rounds, schedule.workers)
+    lesson = _Lesson(np.outer([1, 0, 0], _flatten(start)).astype(np.float32), 0, shapes, schedule)
+    for _ in range(passes):
+        for round_no in range(rounds):
+            lesson = lesson.given_to(shards.where(F.col("round_no") == round_no))
+        yield Network(_unflatten(lesson.state[0].astype(np.float64), shapes))
+
+
+def label_scores(networks: Sequence[Network], label: str) -> Column:
+    """For each network in turn, the `predicted` class of a row's `pixels` and the `probability` of its label."""
+
+    @F.arrow_udf("array<struct<predicted: int, probability: double>>")
+    def score(labels: pa.Array, pixels: pa.Array) -> pa.Array:
+        inputs, rows = to_matrix(pixels) / WHITE, np.arange(len(labels), dtype=np.int32)
+        chances = np.stack([_activations(network.layers, inputs)[-1] for network in networks], axis=1)
+        fields = [chances.argmax(axis=2).astype(np.int32).ravel(), chances[rows, :, labels.to_numpy()].ravel()]
+        scores = pa.StructArray.from_arrays(fields, ["predicted", "probability"])
+        return pa.ListArray.from_arrays(np.arange(len(labels) + 1, dtype=np.int32) * len(networks), scores)
+
+    return score(label, "pixels")
+
+
+def _stored_shards(rows: DataFrame, rounds: int, workers: int) -> DataFrame:
+    """Pack rows of a hash and of a label with pixels into one row of bytes per shard."""
+
+    def pack_shard(shard: pa.Table) -> pa.Table:
+        matrix = to_matrix(shard.sort_by("draw")["values"]).astype(np.int16)
+        return pa.table({"round_no": [shard["shard"][0].as_py() // workers], "images": [matrix.tobytes()]})
+
+    spark, shards = rows.sparkSession, max(1, rounds) * workers
+    dealt = rows.toDF("draw", "values").withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
+    groups = dealt.repartitionById(max(workers, task_count(spark, shards, 1)), "shard").groupBy("shard")
+    packed = groups.applyInArrow(pack_shard, "round_no bigint, images binary")
+    return save_new_table(packed, new_folder(spark, "network_shards"), "round_no")
 
 
 def _flatten(layers: Sequence[Layer]) -> np.ndarray:
@@ -135,9 +186,15 @@ def _activations(layers: Sequence[Layer], inputs: np.ndarray, masks: Sequence[np
     return [*seen, odds / odds.sum(axis=1, keepdims=True)]
 
 
-def _gradient(layers: Sequence[Layer], batch: np.ndarray, dropout: float, generator: np.random.Generator) -> np.ndarray:
-    kept = (generator.random((len(batch), len(layer.weights)), np.float32) >= dropout for layer in layers)
-    masks = [mask / np.float32(1 - dropout) for mask in kept]
+def _gradient(
+    layers: Sequence[Layer], batch: np.ndarray, schedule: Schedule, generator: np.random.Generator
+) -> np.ndarray:
+    """The gradient of a step. A shard's last, shorter batch weighs less, so that every image counts alike."""
+    dropouts = [schedule.input_dropout] + [schedule.dropout] * (len(layers) - 1)
+    masks = [
+        (generator.random((len(batch), len(layer.weights)), np.float32) >= dropout) / np.float32(1 - dropout)
+        for layer, dropout in zip(layers, dropouts, strict=True)
+    ]
     *seen, error = _activations(layers, batch[:, 1:].astype(np.float32) / WHITE, masks)
     error[np.arange(len(batch)), batch[:, 0]] -= 1
     slopes = []
@@ -145,36 +202,41 @@ def _gradient(layers: Sequence[Layer], batch: np.ndarray, dropout: float, genera
         slopes.append(Layer(seen[number].T @ error, error.sum(axis=0)))
         if number:
             error = (error @ layers[number].weights.T) * masks[number] * (seen[number] > 0)
-    return _flatten(slopes[::-1]) / len(batch)
+    return _flatten(slopes[::-1]) / schedule.step_images
 
 
 class _Lesson(NamedTuple):
-    """What every shard does in one pass."""
+    """Where every shard of a round starts: rows of weights, momentum and energy, and the steps that led there."""
 
-    start: np.ndarray
+    state: np.ndarray
+    steps: int
     shapes: Sequence[Sequence[int]]
-    epochs: int
-    rate: float
-    dropout: float
-    pass_no: int
-
-    def give_to(self, shards: DataFrame) -> DataFrame:
-        """Return each shard's trained numbers, multiplied by its number of rows."""
-
-        def train(shard: pa.Table) -> pa.Table:
-            return pa.table(pack(len(shard) * self.learn(to_matrix(shard.sort_by("draw")["values"]))))
-
-        return shards.groupBy("shard").applyInArrow(train, PARTIAL)
-
-    def learn(self, matrix: np.ndarray) -> np.ndarray:
-        """Run Adam over rows of a label and pixels."""
-        numbers, generator = self.start.copy(), np.random.default_rng([SEED, self.pass_no])
-        layers, momentum, energy = _unflatten(numbers, self.shapes), np.zeros_like(numbers), np.zeros_like(numbers)
-        order = np.concatenate([generator.permutation(len(matrix)) for _ in range(self.epochs)])
-        for step, chosen in enumerate(np.array_split(order, math.ceil(len(order) / STEP_IMAGES)), start=1):
-            gradient = _gradient(layers, matrix[chosen], self.dropout, generator)
+    schedule: Schedule
+
+    def given_to(self, shards: DataFrame) -> "_Lesson":
+        """Train on each shard, and average the outcomes by the shards' sizes."""
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for packed in (packed for batch in batches for packed in batch["images"]):
+                matrix = np.frombuffer(packed.as_buffer(), np.int16).reshape(-1, 1 + self.shapes[0][0])
+                state, steps = self.learn(matrix)
+                yield pack(len(matrix) * np.append([1.0, steps], state))
+
+        total = add_up(shards.mapInArrow(train, PARTIAL), self.schedule.workers)
+        if not np.any(total):
+            return self
+        state = (total[2:] / total[0]).astype(np.float32).reshape(self.state.shape)
+        return self._replace(state=state, steps=round(total[1] / total[0]))
+
+    def learn(self, matrix: np.ndarray) -> tuple[np.ndarray, int]:
+        """Run Adam over rows of a label and pixels, and return its state and the steps so far."""
+        numbers, momentum, energy = state = self.state.copy()
+        layers, generator = _unflatten(numbers, self.shapes), np.random.default_rng([SEED, self.steps, len(matrix)])
+        order = np.concatenate([generator.permutation(len(matrix)) for _ in range(self.schedule.repeats)])
+        for step, chosen in enumerate(batched(order, self.schedule.step_images), start=self.steps + 1):
+            gradient = _gradient(layers, matrix[list(chosen)], self.schedule, generator)
             momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
             energy += (1 - ENERGY_DECAY) * (gradient * gradient - energy)
             start_up = math.sqrt(1 - ENERGY_DECAY**step) / (1 - MOMENTUM_DECAY**step)
-            numbers -= self.rate * start_up * momentum / (np.sqrt(energy) + 1e-8)
-        return numbers
+            numbers -= self.schedule.rate * start_up * momentum / (np.sqrt(energy) + 1e-8)
+        return state, step

@@ -1,19 +1,36 @@
 """Training networks that read digits, and applying saved ones."""
 
+import logging
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import concurrently, materialize
+from millrace.execution import concurrently, local_table, materialize
 from millrace.functions.sampling import is_drawn
 from millrace.ml.metrics import accuracy
-from millrace.ml.network import Network, train_dense_network
-from millrace.operators.joins import union_all, with_overall
+from millrace.ml.network import Network, Schedule, dense_network_passes, label_scores, train_dense_network
+from millrace.operators.joins import broadcast_if_small, union_all, with_overall
+from millrace.operators.ordering import numbered
 from millrace.plans.digits.scans import DIGITS, SIDE, grids, is_labelled, normalise, photos
-from millrace.workspace import job_folder
+from millrace.sources.tables import save_new_table
+from millrace.workspace import job_folder, new_folder
 
 LAYER_SIZES = {"softmax": (SIDE * SIDE, DIGITS), "hidden": (SIDE * SIDE, 128, 128, DIGITS)}
 HELD_OUT_SHARE = 0.2
 
+# A probability counts as at least this in a loss.
+LEAST_PROBABILITY = 1e-7
+
+# The networks of this many epochs are validated in one pass over the grids.
+_EPOCHS_PER_REPORT = 10
+
+_SCORES = "epoch int, scan_id bigint, digit int, predicted int, digit_probability double"
+_CURVE = "epoch int, train_rows bigint, training_loss double, validation_loss double, validation_accuracy double"
+
+logger = logging.getLogger(__name__)
+
 
 def digit_dense_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a one-layer and a three-layer network to read digits, and score both on the same held-out grids."""
@@ -42,6 +59,60 @@ def digit_photo_recognition(spark: SparkSession, data_dir: str, output: str | No
     return with_overall(scored, scored.where(is_labelled()), labelled_photos=F.count("*"), error_count=errors)
 
 
+def digit_training_curve(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    epochs: int = 50,
+    dropout: float = 0.3,
+    step_images: int = 128,
+    workers: int = 4,
+) -> DataFrame:
+    """Train a network with dropout, and score every validation grid after each epoch to show where it overfits.
+
+    The first four fifths of the labelled grids by id train, and the others validate. The last `network` and the
+    `curve` of losses and accuracies are saved in the new folder `output`.
+    """
+    output = new_folder(spark, "digit_training_curve", output)
+    images = materialize(grids(spark, data_dir).where(is_labelled()))
+    places = numbered(images.select("scan_id"), ["scan_id"], "place", "grids")
+    train_rows, last_id = places.where("5 * place <= 4 * grids").agg(F.count("*"), F.max("scan_id")).first()
+    if not train_rows:
+        return local_table(spark, [], _SCORES).join(local_table(spark, [], _CURVE), "epoch")
+
+    images = images.withColumn("trains", F.col("scan_id") <= last_id)
+    schedule = Schedule(0.001, step_images, dropout, input_dropout=0.0, workers=workers, repeats=1)
+    networks = dense_network_passes(images.where("trains"), "scan_id", "digit", LAYER_SIZES["hidden"], epochs, schedule)
+    scores, curve = [], []
+    for group in batched(networks, _EPOCHS_PER_REPORT):
+        scored, measures = _validate(images, group, first_epoch=len(curve) + 1)
+        scores.append(scored)
+        curve += measures
+    group[-1].save(spark, f"{output}/network")
+    saved = save_new_table(local_table(spark, curve, _CURVE), f"{output}/curve")
+    return union_all(scores).join(broadcast_if_small(saved, epochs), "epoch")
+
+
+def _validate(images: DataFrame, networks: Sequence[Network], first_epoch: int) -> tuple[DataFrame, list[tuple]]:
+    """Score all grids with the networks of consecutive epochs. Returns `_SCORES` and the rows of `_CURVE`."""
+    packed = materialize(images.select("scan_id", "digit", "trains", label_scores(networks, "digit").alias("scores")))
+    scored = packed.select("*", F.posexplode("scores")).selectExpr(
+        f"pos + {first_epoch} AS epoch",
+        "scan_id",
+        "digit",
+        "col.predicted",
+        "col.probability AS digit_probability",
+        "trains",
+    )
+    loss, trains = -F.ln(F.greatest("digit_probability", F.lit(LEAST_PROBABILITY))), F.col("trains")
+    losses = (F.avg(F.when(part, loss)) for part in (trains, ~trains))
+    measures = F.count_if(trains), *losses, accuracy(F.when(~trains, F.col("digit")), "predicted")
+    curve = sorted(scored.groupBy("epoch").agg(*measures).collect())
+    for row in curve:
+        logger.info("Epoch %d on %d grids: training loss %.4f, validation loss %.4f and accuracy %.4f", *row)
+    return scored.where(~trains).drop("trains"), curve
+
+
 def score_digit_grids(spark: SparkSession, data_dir: str, network_folder: str) -> DataFrame:
     """Apply a saved network, convolutional or dense, to every grid."""
     scored = Network.load(spark, network_folder).score(grids(spark, data_dir))

@@ -5,6 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from millrace.ml.network import Network, Schedule, train_dense_network
 from millrace.plans.digits import networks, scans, trees
 from tests import brute_force
 from tests.support import assert_same_rows, sql_frame
@@ -134,3 +135,31 @@ def test_the_ten_class_tree_equals_one_grown_by_hand(spark, medium_dir, tmp_path
     right = (leaves[:, 1] == grids.digit)[labelled & held_out].mean()
     assert pd.read_parquet(tmp_path / "accuracy").accuracy[0] == pytest.approx(right)
     assert pd.read_parquet(tmp_path / "nodes").tree_depth.max() == leaves[:, 0].max()
+
+
+def test_a_table_of_several_rounds_trains_as_well_as_one_round(spark, large_dir):
+    images = scans.grids(spark, large_dir).where(scans.is_labelled())
+    schedule = Schedule(workers=2, shard_images=300)
+    network = train_dense_network(images.where("scan_id % 5 > 0"), "scan_id", "digit", (784, 64, 10), 1, schedule)
+    scored = network.score(images.where("scan_id % 5 = 0")).select("digit", "predicted").toPandas()
+    assert (scored.digit == scored.predicted).mean() > 0.9
+
+
+def test_the_training_curve_is_that_of_the_saved_network(spark, large_dir, tmp_path):
+    grids = sql_frame(large_dir, f"{GRIDS} AND digit BETWEEN 0 AND 9 ORDER BY scan_id")
+    scored = networks.digit_training_curve(spark, large_dir, f"{tmp_path}/out").orderBy("epoch", "scan_id").toPandas()
+    train_rows, curve = len(grids) * 4 // 5, scored.groupby("epoch").first()
+    assert scored.scan_id.tolist() == grids.scan_id[train_rows:].tolist() * 50
+    assert set(scored.train_rows) == {train_rows}
+    losses, hits = -np.log(scored.digit_probability.clip(1e-7)), scored.digit == scored.predicted
+    assert curve.validation_loss.tolist() == pytest.approx(losses.groupby(scored.epoch).mean().tolist())
+    assert curve.validation_accuracy.tolist() == pytest.approx(hits.groupby(scored.epoch).mean().tolist())
+    assert curve.validation_accuracy[50] >= 0.9 and curve.validation_loss.min() < 0.3
+    assert curve.training_loss[50] < curve.training_loss[1] / 2
+
+    values = np.stack(grids.pixels) / 255
+    for layer in Network.load(spark, f"{tmp_path}/out/network").layers:
+        values = np.maximum(values, 0) @ layer.weights + layer.bias
+    chances = np.exp(values)[np.arange(len(grids)), grids.digit] / np.exp(values).sum(axis=1)
+    assert scored.query("epoch == 50").digit_probability.tolist() == pytest.approx(chances[train_rows:])
+    assert curve.training_loss[50] == pytest.approx(-np.log(chances[:train_rows].clip(1e-7)).mean())

@@ -10,9 +10,10 @@ from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.plans.archives import jobs as archives
 from millrace.plans.books import orders, segments, titles
 from millrace.plans.clickstream import dumps, pairs
-from millrace.plans.digits import networks, scans, trees
+from millrace.plans.digits import networks, scans, similarity, trees
 from millrace.plans.films import jobs as films
 from millrace.plans.games import jobs as games
 from millrace.plans.listings import models, prices
@@ -22,14 +23,17 @@ from millrace.plans.profiles import age_model, age_scoring, assembly, lemmas, po
 from millrace.plans.questions import classifiers as languages
 from millrace.plans.questions import dataset
 from millrace.plans.ratings import files, recommendations, reports
+from millrace.plans.recipes import jobs as recipes
 from millrace.plans.stores import forecasts, history
-from millrace.plans.telemetry import motion, pings, places
+from millrace.plans.telemetry import groupings, motion, pings, places
 from millrace.plans.texts import pages, term_weights, word_pairs
-from millrace.plans.vectors import comparisons, embeddings
+from millrace.plans.vectors import comparisons, embeddings, groups
 from millrace.session import build_session
 from millrace.streaming import accelerations, click_totals, latest_profiles, promotion_model
 
 JOBS: Sequence[Callable[..., DataFrame]] = (
+    archives.extract_archives,
+    archives.unreadable_archives,
     orders.book_orders_clean,
     orders.book_entity_summary,
     orders.best_selling_book_lines,
@@ -40,6 +44,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     segments.book_segment_elbow,
     segments.book_segment_silhouettes,
     segments.book_order_density_clusters,
+    segments.book_order_birch_summaries,
     titles.book_title_segment_model,
     titles.book_new_title_scoring,
     titles.score_book_titles,
@@ -53,9 +58,12 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     scans.digit_convolution,
     scans.neighbour_search_approx,
     scans.neighbour_graph_approx,
+    similarity.digit_spectral_embedding,
+    similarity.photo_example_matches,
     trees.digit_decision_tree,
     networks.digit_dense_classifiers,
     networks.digit_photo_recognition,
+    networks.digit_training_curve,
     networks.score_digit_grids,
     films.film_card_extract,
     films.extract_film_folder,
@@ -115,6 +123,8 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     recommendations.rating_model_search,
     recommendations.movie_recommendations,
     recommendations.newcomer_recommendations,
+    recipes.saved_feature_recipes,
+    recipes.encode_with_recipe,
     history.store_coverage_check,
     history.store_calendar_gaps,
     history.store_promo_effect,
@@ -125,6 +135,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     history.store_naive_backtest,
     forecasts.store_sales_forecast,
     forecasts.store_walk_forward,
+    forecasts.store_leafwise_boosting,
     forecasts.store_lag_backtest,
     pings.ingest_ping_bundles,
     motion.vehicle_tracks,
@@ -137,6 +148,9 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     places.stop_neighbour_distances,
     places.position_gaussian_mixture,
     places.position_mean_shift,
+    groupings.stop_linkage_dendrogram,
+    groupings.stop_linkage_clusters,
+    groupings.position_minibatch_centres,
     word_pairs.sentence_file_prepare,
     word_pairs.word_pairs_forward,
     word_pairs.word_pairs_symmetric,
@@ -148,6 +162,8 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     pages.profile_link_handles,
     embeddings.vector_row_features,
     embeddings.neighbour_graph,
+    groups.group_vector_table,
+    groups.match_vector_tables,
     comparisons.tune_density_clustering,
     comparisons.compare_clustering_methods,
     click_totals.update_click_totals,

@@ -4,8 +4,6 @@ There is no watermark: a ping may be any amount late, so what it needs to know i
 instead of being held as stream state.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,41 +13,41 @@ from millrace.operators.joins import join_lookup
 from millrace.operators.ordering import in_order
 from millrace.plans.telemetry.motion import change_per_second, metres_per_second
 from millrace.plans.telemetry.pings import PING_SCHEMA, VEHICLE, usable
-from millrace.streaming.arrivals import process_arrivals
-from millrace.streaming.keyed_table import BUCKETS, KeyedTable, hash_bucket
+from millrace.streaming.arrivals import catch_up, current, read_arrivals, stored_rows, upsert
 
 DAY_MILLIS = 86_400_000
 PING_KEY = (*VEHICLE, "ntm")
-ACCELERATION_SCHEMA = "opid bigint, oid bigint, ntm bigint, tm bigint, spd double, accel double"
+ACCELERATION_SCHEMA = "opid bigint, oid bigint, ntm bigint, tm bigint, spd double, accel double, day bigint"
 
 
 def update_accelerations(
-    spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None, buckets: int = BUCKETS
+    spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Put newly arrived pings in their place in time, and correct the stored rows that follow them.
 
     Of pings measured at the same moment, the one received last wins, then the faster.
 
-    The table is partitioned by day and by one of `buckets` groups of vehicles. A small table of each vehicle's days
-    tells a batch which partitions hold the pings next to its own, and it reads no others.
+    The table is partitioned by day. A small table of each vehicle's days tells a batch which partitions hold the pings
+    next to its own, and it reads no others.
     """
-    group = hash_bucket(VEHICLE, buckets)
-    by_day = f"floor(ntm / {DAY_MILLIS}) * {buckets} + {group}"
-    table = KeyedTable(spark, f"{output}/accelerations", ACCELERATION_SCHEMA, PING_KEY, by_day)
-    calendar = KeyedTable(spark, f"{output}/vehicle_days", "opid bigint, oid bigint, ntm bigint", PING_KEY, group)
+    table, calendar = f"{output}/accelerations", f"{output}/vehicle_days"
+    day = F.floor(F.col("ntm") / DAY_MILLIS)
 
     def upsert_batch(pings: DataFrame, batch: int) -> None:
-        timed = usable(pings).where(F.col("ntm").isNotNull() & is_finite("spd"))
-        arrived = materialize(timed.select(*PING_KEY, "tm", "spd"))
+        arrived, is_earlier = materialize(pings), F.col("batch") < batch
         # A day goes by its first millisecond.
-        days = materialize(arrived.select(*VEHICLE, F.expr(f"ntm - pmod(ntm, {DAY_MILLIS}) AS ntm")).distinct())
-        nearby_days = calendar.read(batch, calendar.parts_of(days), partial(_around, days))
-        stored = table.read(batch, table.parts_of(nearby_days), partial(_around, arrived))
-        table.upsert(_changes(arrived, stored), batch)
-        calendar.upsert(days, batch)
+        days = materialize(arrived.select(*VEHICLE, (day * DAY_MILLIS).alias("ntm")).distinct())
+        known_days = stored_rows(spark, calendar, "opid bigint, oid bigint, ntm bigint").where(is_earlier)
+        is_nearby = F.col("day").isin(_around(days, known_days).agg(F.collect_set(day)).first()[0])
+        stored = stored_rows(spark, table, ACCELERATION_SCHEMA).where(is_earlier & is_nearby)
+        changed = _changes(arrived, current(_around(arrived, stored), PING_KEY))
+        upsert(changed.select(*arrived.columns, "accel", day.alias("day")), table, batch, ["day"])
+        upsert(days, calendar, batch)
 
-    process_arrivals(spark, incoming, PING_SCHEMA, output, upsert_batch, files_per_batch)
-    return table.read().drop("tm")
+    feed = usable(read_arrivals(spark, incoming, PING_SCHEMA, files_per_batch))
+    timed = feed.where(F.col("ntm").isNotNull() & is_finite("spd"))
+    catch_up(timed.select(*PING_KEY, "tm", "spd"), output, upsert_batch)
+    return current(stored_rows(spark, table, ACCELERATION_SCHEMA).drop("tm", "day"), PING_KEY)
 
 
 def _around(arrived: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,26 +1,46 @@
-"""Reading a folder of arriving files as a stream."""
+"""Reading a folder of arriving files as a stream, and upserting its results into an ordinary Parquet table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.operators.ordering import latest_per_key
+from millrace.sources.folders import Folder
 
-def process_arrivals(
-    spark: SparkSession,
-    incoming: str,
-    schema: str,
-    output: str,
-    apply_batch: Callable[[DataFrame, int], None],
-    files_per_batch: int | None = None,
-) -> None:
-    """Hand the files that are new in `incoming` to `apply_batch`, and stop when none are left.
 
-    Progress is recorded in `output`. After a stop, the unfinished batch comes again with the same number and
-    the same files, so `apply_batch` must replace whatever it stored under that number.
-    """
+def read_arrivals(spark: SparkSession, incoming: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files below `incoming` as a stream."""
     # By default Spark passes over a file that was last changed a week before the newest one, however new it is here.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = reader.parquet(incoming).writeStream.option("checkpointLocation", f"{output}/progress")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(incoming)
+
+
+def catch_up(stream: DataFrame, output: str, apply_batch: Callable[[DataFrame, int], None]) -> None:
+    """Hand each batch's new or changed rows to `apply_batch`, and stop when no files are left.
+
+    Progress and the state of aggregations are kept in `output`. After a stop, the unfinished batch comes again with
+    the same number and the same rows.
+    """
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/progress")
     writer.foreachBatch(apply_batch).trigger(availableNow=True).start().awaitTermination()
+
+
+def upsert(changed: DataFrame, table: str, batch: int, partition_by: Sequence[str] = ()) -> None:
+    """Append the new values of a batch's keys, with its number. Of a key's rows, that of the highest batch counts.
+
+    Nothing stored is altered, and a batch that is repeated after a stop merely appends equal rows again.
+    """
+    rows = changed.hint("rebalance", *partition_by) if partition_by else changed
+    rows.withColumn("batch", F.lit(batch).cast("bigint")).write.parquet(table, "append", list(partition_by) or None)
+
+
+def stored_rows(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All rows that `upsert` has appended, with their `batch`; none if the table is new."""
+    Folder(spark, table).create()
+    return spark.read.schema(f"{schema}, batch bigint").parquet(table)
+
+
+def current(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's latest among some `stored_rows`."""
+    return latest_per_key(stored, key, ["batch"]).drop("batch")

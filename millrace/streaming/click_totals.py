@@ -3,35 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import materialize
 from millrace.plans.clickstream.dumps import DUMP_SCHEMA
 from millrace.plans.clickstream.pairs import PAIR, good_clicks
-from millrace.streaming.arrivals import process_arrivals
-from millrace.streaming.keyed_table import BUCKETS, KeyedTable, hash_bucket
+from millrace.streaming.arrivals import catch_up, current, read_arrivals, stored_rows, upsert
 
 CLICK_SCHEMA = f"{DUMP_SCHEMA}, dump_month string"
 TOTALS_SCHEMA = "referrer string, page_title string, total_clicks bigint, row_count bigint, last_month string"
 
 
 def update_click_totals(
-    spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None, buckets: int = BUCKETS
+    spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Add newly arrived click rows to the stored totals per pair, over all months and link types.
 
-    The totals lie in `buckets` partitions by pair, and a batch reads only those of its own pairs.
+    The running sums are in Spark's state store, so a batch never reads the table and writes only its own pairs.
     """
-    totals = KeyedTable(spark, f"{output}/click_totals", TOTALS_SCHEMA, PAIR, hash_bucket(PAIR, buckets))
-
-    def add_batch(clicks: DataFrame, batch: int) -> None:
-        # Grouping by month first keeps the large aggregation free of text values, which Spark would have to sort.
-        added = materialize(
-            good_clicks(clicks)
-            .groupBy(*PAIR, F.col("dump_month").alias("last_month"))
-            .agg(F.sum("click_count").alias("total_clicks"), F.count("*").alias("row_count"))
-        )
-        sums = [F.sum(name).alias(name) for name in ("total_clicks", "row_count")]
-        both = totals.lookup(added, batch).unionByName(added)
-        totals.upsert(both.groupBy(*PAIR).agg(*sums, F.max("last_month").alias("last_month")), batch)
-
-    process_arrivals(spark, incoming, CLICK_SCHEMA, output, add_batch, files_per_batch)
-    return totals.read()
+    clicks, table = good_clicks(read_arrivals(spark, incoming, CLICK_SCHEMA, files_per_batch)), f"{output}/click_totals"
+    totals = clicks.groupBy(*PAIR).agg(
+        F.sum("click_count").alias("total_clicks"),
+        F.count("*").alias("row_count"),
+        F.max("dump_month").alias("last_month"),
+    )
+    catch_up(totals, output, lambda changed, batch: upsert(changed, table, batch))
+    return current(stored_rows(spark, table, TOTALS_SCHEMA), PAIR)

@@ -6,33 +6,30 @@ from pyspark.sql import functions as F
 from millrace.plans.profiles.assembly import readable
 from millrace.sources.files import FILE_SCHEMA, lies_in
 from millrace.sources.json_files import keyed_records
-from millrace.streaming.arrivals import process_arrivals
-from millrace.streaming.keyed_table import BUCKETS, KeyedTable, hash_bucket
+from millrace.streaming.arrivals import catch_up, current, read_arrivals, stored_rows, upsert
 
 KEPT_FIELDS = "first_name string, last_name string, sex int, followers_count bigint"
-PROFILE_SCHEMA = f"user_id string, saved_at timestamp_ntz, file_path string, {KEPT_FIELDS}, times_seen bigint"
+PROFILE_SCHEMA = f"user_id string, file_path string, {KEPT_FIELDS}, times_seen bigint"
 
 
 def update_latest_profiles(
-    spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None, buckets: int = BUCKETS
+    spark: SparkSession, incoming: str, output: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Upsert the users of newly arrived crawler files; an older file that comes late overwrites nothing.
 
-    The profiles lie in `buckets` partitions by user, and a batch reads only those of its own users.
+    Each user's latest record is in Spark's state store, so a batch never reads the table and writes only its own users.
     """
-    key = ["user_id"]
-    profiles = KeyedTable(spark, f"{output}/latest_profiles", PROFILE_SCHEMA, key, hash_bucket(key, buckets))
-
-    def upsert_batch(files: DataFrame, batch: int) -> None:
-        records = keyed_records(files.where(lies_in("profiles/info", ".json")), "file_bytes", "user_id")
-        records = readable(
-            records.withColumn("record", F.from_json("record", KEPT_FIELDS)), f"{output}/reports/{batch}"
-        )
-        arrived = records.select("user_id", "saved_at", "file_path", "record.*", F.lit(1).alias("times_seen"))
-        both = profiles.lookup(arrived, batch).unionByName(arrived)
-        latest = F.max(F.struct(*both.drop("user_id", "times_seen").columns))
-        merged = both.groupBy("user_id").agg(latest.alias("latest"), F.sum("times_seen").alias("times_seen"))
-        profiles.upsert(merged.select("user_id", "latest.*", "times_seen"), batch)
-
-    process_arrivals(spark, incoming, FILE_SCHEMA, output, upsert_batch, files_per_batch)
-    return profiles.read().drop("saved_at")
+    files, table = read_arrivals(spark, incoming, FILE_SCHEMA, files_per_batch), f"{output}/latest_profiles"
+    records = keyed_records(files.where(lies_in("profiles/info", ".json")), "file_bytes", "user_id")
+    arrived = records.withColumn("record", F.from_json("record", KEPT_FIELDS))
+    arrived = arrived.select("user_id", "saved_at", "file_path", "record.*")
+    # An unreadable file has no user, and is a group of its own so that it can be reported.
+    by_user = arrived.groupBy("user_id", F.when(F.col("user_id").isNull(), F.col("file_path")).alias("unreadable"))
+    latest = F.max(F.struct(*arrived.drop("user_id").columns)).alias("latest")
+    profiles = by_user.agg(latest, F.count("*").alias("times_seen")).select("user_id", "latest.*", "times_seen")
+
+    def upsert_batch(changed: DataFrame, batch: int) -> None:
+        upsert(readable(changed, f"{output}/reports/{batch}"), table, batch)
+
+    catch_up(profiles, output, upsert_batch)
+    return current(stored_rows(spark, table, PROFILE_SCHEMA), ["user_id"])

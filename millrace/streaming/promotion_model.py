@@ -1,18 +1,13 @@
 """A logistic model of promotion days that takes one gradient step for each new month of store days."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from millrace.execution import local_table
 from millrace.functions.numbers import is_finite
 from millrace.ml.descent import gradient_step
 from millrace.ml.linear import LinearModel
-from millrace.sources.tables import save_table
-from millrace.streaming.arrivals import process_arrivals
-from millrace.streaming.keyed_table import KeyedTable
+from millrace.streaming.arrivals import catch_up, current, read_arrivals, stored_rows, upsert
 
 DAY_SCHEMA = "store_id bigint, sales_date date, turnover double, customers int, promo int"
 STEP_SCHEMA = (
@@ -22,9 +17,6 @@ STEP_SCHEMA = (
 # Features are divided by fixed units, since statistics would shift from month to month.
 FEATURE_UNITS = {"turnover": 10_000, "customers": 1000}
 
-# The stored days have one partition per month.
-_MONTH_NUMBER = "year(sales_date) * 100 + month(sales_date)"
-
 
 def update_promotion_model(spark: SparkSession, incoming: str, output: str, rate: float = 0.5) -> DataFrame:
     """Continue the stored model with each newly arrived month, and return its parameters after every month.
@@ -32,31 +24,27 @@ def update_promotion_model(spark: SparkSession, incoming: str, output: str, rate
     Days may arrive in any order and in any number of files and runs, and each month still makes exactly one step.
     They are stored by month: when more days of a learned month arrive, its step and the later ones are taken anew.
     """
-    steps = KeyedTable(spark, f"{output}/promotion_model", STEP_SCHEMA, ["month_start"], part="0")
-    whole_day = StructType.fromDDL(DAY_SCHEMA).names
-    days = KeyedTable(spark, f"{output}/usable_days", f"{DAY_SCHEMA}, month_start date", whole_day, _MONTH_NUMBER)
+    steps, days = f"{output}/promotion_model", f"{output}/usable_days"
 
     def learn_batch(arrived: DataFrame, batch: int) -> None:
-        usable = _usable_days(arrived)
-        if not (touched := usable.agg(F.collect_set("month_start")).first()[0]):
+        if not (touched := arrived.agg(F.collect_set("month_start")).first()[0]):
             return
-        days.upsert(usable.distinct(), batch)
+        upsert(arrived, days, batch, ["month_start"])
+        all_days = stored_rows(spark, days, f"{DAY_SCHEMA}, month_start date").drop("batch")
 
-        known, first = {step.month_start: step for step in steps.read(batch).collect()}, min(touched)
+        # There is one row per month.
+        earlier = current(stored_rows(spark, steps, STEP_SCHEMA), ["month_start"]).collect()
+        known, first = {step.month_start: step for step in earlier}, min(touched)
         last_kept = max((month for month in known if month < first), default=None)
         model, learned = _stored_model(known.get(last_kept)), []
         for month in sorted(month for month in {*known, *touched} if month >= first):
-            examples = _examples(days.read(batch + 1, [_month_number(month)]))
+            examples = _examples(all_days.where(F.col("month_start") == month))
             model, size, loss = gradient_step(model, examples, "promo", rate)
             learned.append((month, size, model.intercept, *model.weights, loss))
-        steps.upsert(local_table(spark, learned, STEP_SCHEMA).coalesce(1), batch)
-
-    process_arrivals(spark, incoming, DAY_SCHEMA, output, learn_batch)
-    return steps.read()
-
+        upsert(local_table(spark, learned, STEP_SCHEMA).coalesce(1), steps, batch)
 
-def _month_number(month: date) -> int:
-    return month.year * 100 + month.month
+    catch_up(_usable_days(read_arrivals(spark, incoming, DAY_SCHEMA)), output, learn_batch)
+    return current(stored_rows(spark, steps, STEP_SCHEMA), ["month_start"])
 
 
 def _stored_model(step: Row | None) -> LinearModel:

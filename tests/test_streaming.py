@@ -1,7 +1,6 @@
 import math
 import os
 from collections import Counter
-from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -9,7 +8,6 @@ import pytest
 from millrace.execution import local_table
 from millrace.sources.tables import read_table
 from millrace.streaming import accelerations, click_totals, latest_profiles, promotion_model
-from millrace.streaming.keyed_table import KeyedTable
 from tests import crawler_dumps
 from tests.support import assert_same_rows, part_files
 
@@ -29,34 +27,34 @@ def deliver(spark, tmp_path):
     return run
 
 
-def folders_read(rows):
-    return {"/".join(path.split("/")[-3:-1]) for path in rows.inputFiles() if "/batch=" in path}
+def test_a_batch_of_clicks_neither_reads_the_table_nor_rewrites_other_pairs(spark, tmp_path):
+    def send(*pages):
+        rows = [("a", page, "link", 1, "2023-12") for page in pages]
+        local_table(spark, rows, click_totals.CLICK_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        return click_totals.update_click_totals(spark, f"{tmp_path}/in", f"{tmp_path}/out")
 
-
-def test_a_keyed_table_reads_only_touched_partitions_from_their_last_snapshot(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key int, value string", ["key"], "key % 2", snapshot_every=2)
-    for batch, rows in enumerate([[(1, "a"), (2, "b")], [(2, None)], [(4, "c")], [(1, "d")]]):
-        table.upsert(local_table(spark, rows, table.schema), batch)
-    (tmp_path / "batch=4/part=1").mkdir(parents=True)
-    assert_same_rows(table.read(), [(1, "d"), (2, None), (4, "c")])
-    assert_same_rows(table.read(before=2), [(1, "a"), (2, None)])
-    assert folders_read(table.read()) == {"batch=0/part=1", "batch=3/part=1", "batch=2/part=0"}
-    assert folders_read(table.lookup(local_table(spark, [(2,)], "key int"), 4)) == {"batch=2/part=0"}
-    assert sorted(path[-14:] for path in table.expired()) == ["batch=0/part=0", "batch=1/part=0"]
-    with pytest.raises(ValueError, match="partitioned by key % 2"):
-        replace(table, part="key % 3").read()
+    send("b", "c")
+    # The stored table is corrupted on purpose while the second batch is taken in.
+    stored = {file: file.read_bytes() for file in part_files(tmp_path / "out/click_totals")}
+    for file, content in stored.items():
+        file.write_bytes(bytes(len(content)))
+    totals = send("b")
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert_same_rows(totals.select("page_title", "total_clicks"), [("b", 2), ("c", 1)])
+    assert spark.read.parquet(f"{tmp_path}/out/click_totals").count() == 3
 
 
 def test_a_late_ping_reads_only_the_days_next_to_it(spark, tmp_path):
     def send(*days):
         rows = [(7, 1, day * accelerations.DAY_MILLIS, 0, True, 1.0, 1.0, 311.04 * day**2, *[None] * 3) for day in days]
         local_table(spark, rows, accelerations.PING_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
-        return accelerations.update_accelerations(spark, f"{tmp_path}/in", f"{tmp_path}/out", buckets=1)
+        return accelerations.update_accelerations(spark, f"{tmp_path}/in", f"{tmp_path}/out")
 
     send(0, 10, 30, 40)
     # The far days are corrupted on purpose while the late ping is taken in.
-    far = {file: file.read_bytes() for file in part_files(tmp_path / "out/accelerations/batch=0/part=0")}
-    far |= {file: file.read_bytes() for file in part_files(tmp_path / "out/accelerations/batch=0/part=40")}
+    far = {file: file.read_bytes() for file in part_files(tmp_path / "out/accelerations/day=0")}
+    far |= {file: file.read_bytes() for file in part_files(tmp_path / "out/accelerations/day=40")}
     for file in far:
         file.write_bytes(b"unreadable")
     send(20)

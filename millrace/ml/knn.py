@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.execution import local_table, materialize
 from millrace.functions.columns import array_literal, flag
 from millrace.ml.tuning import Trial
+from millrace.operators.joins import join_summary
 from millrace.operators.neighbours import nearest_neighbours
 
 
@@ -35,8 +36,7 @@ def neighbour_votes(queries: DataFrame, examples: DataFrame, counts: Sequence[in
     # The last neighbour also answers for the counts that there are too few examples for.
     served = F.when(is_last, F.filter(array_literal(counts, "int"), lambda k: k >= place)).otherwise(F.array(place))
     return (
-        nearest_neighbours(queries, examples, max(counts))
-        .join(labels, "neighbour_id")
+        join_summary(materialize(nearest_neighbours(queries, examples, max(counts))), labels, ["neighbour_id"])
         .withColumns({"votes": F.sum("label").over(nearer).cast("int"), "next_place": F.lead(place).over(nearer)})
         .where(place.isin(*counts) | is_last)
         .withColumn("predicted", flag(2 * F.col("votes") > place))

@@ -20,7 +20,7 @@ from millrace.execution import materialize
 from millrace.functions.arrays import dot
 from millrace.functions.columns import array_literal, sum_of
 from millrace.functions.sampling import SEED
-from millrace.operators.joins import join_lookup
+from millrace.operators.joins import join_lookup, lookup_joiner
 from millrace.operators.matrices import to_lists, to_matrix
 from millrace.operators.top_items import best_unseen_items
 
@@ -88,16 +88,18 @@ def recommender_passes(
     ids = pairs.select("split", F.col("user").alias("id")).distinct()
     users = materialize(ids.withColumns({"bias": F.lit(0.0), "factors": drawn}))
     user_count, item_count = users.count(), pairs.select("split", "item").distinct().count()
+    with_users = lookup_joiner(centred.withColumnsRenamed({"user": "id", "item": "own"}), ["split", "id"], user_count)
+    with_items = lookup_joiner(centred.withColumnsRenamed({"item": "id", "user": "own"}), ["split", "id"], item_count)
     while True:
-        items = _solve(centred.withColumnsRenamed({"user": "id", "item": "own"}), users, user_count, regularisations)
-        users = _solve(centred.withColumnsRenamed({"item": "id", "user": "own"}), items, item_count, regularisations)
+        items = _solve(with_users(users), regularisations)
+        users = _solve(with_items(items), regularisations)
         yield Recommender(means, users, items, rank, scale)
 
 
-def _solve(pairs: DataFrame, fixed: DataFrame, fixed_count: int, regularisations: Sequence[float]) -> DataFrame:
-    """Fit the bias and factors of each `own` id by ridge regression on those of the `fixed` side."""
+def _solve(pairs: DataFrame, regularisations: Sequence[float]) -> DataFrame:
+    """Fit each `own` id by ridge regression on the `bias` and `factors` that its pairs have from the other side."""
     values = F.concat(F.array(F.lit(1.0)), "factors", F.array(F.col("rating") - F.col("bias"))).alias("values")
-    terms = join_lookup(pairs, fixed, ["split", "id"], fixed_count).select("split", "own", "weight", values)
+    terms = pairs.select("split", "own", "weight", values)
     total = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
     sums = terms.mapInArrow(_partial_sums, _SUMS).groupBy("split", "id").agg(total)
 

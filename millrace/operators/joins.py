@@ -1,6 +1,6 @@
 """Join patterns. A side is only broadcast when its size is known; otherwise adaptive execution decides."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -33,11 +33,23 @@ def join_lookup(
     A small lookup is broadcast. Of a large one only the entries of hot keys are, and the rest is shuffled.
     Adaptive execution does the like by itself, but not if the next step groups by the same key.
     """
+    return lookup_joiner(rows, key, lookup_rows, how)(lookup)
+
+
+def lookup_joiner(
+    rows: DataFrame, key: Sequence[str], lookup_rows: int, how: str = "inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """`join_lookup` for rows that meet one lookup after another; their hot keys are found once."""
     hot = None if lookup_rows <= BROADCAST_ROWS else hot_groups(rows, key)
-    if hot is None:
-        return rows.join(broadcast_if_small(lookup, lookup_rows), list(key), how)
-    (hot_rows, other_rows), (hot_entries, _) = split_by_groups(rows, key, hot), split_by_groups(lookup, key, hot)
-    return hot_rows.join(F.broadcast(hot_entries), list(key), how).unionByName(other_rows.join(lookup, list(key), how))
+
+    def join(lookup: DataFrame) -> DataFrame:
+        if hot is None:
+            return rows.join(broadcast_if_small(lookup, lookup_rows), list(key), how)
+        (hot_rows, other_rows), (hot_entries, _) = split_by_groups(rows, key, hot), split_by_groups(lookup, key, hot)
+        joined_in_place = hot_rows.join(F.broadcast(hot_entries), list(key), how)
+        return joined_in_place.unionByName(other_rows.join(lookup, list(key), how))
+
+    return join
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

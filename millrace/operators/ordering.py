@@ -31,13 +31,23 @@ def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> Data
 
 
 def ranking_page(
-    rows: DataFrame, order: Sequence[ColumnOrName], length: int, offset: int = 0, from_end: bool = False
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    length: int,
+    offset: int = 0,
+    from_end: bool = False,
+    reverse: Sequence[ColumnOrName] | None = None,
 ) -> DataFrame:
     """Keep `length` rows of a ranking after skipping `offset` at its start, or at its end.
 
-    `place` numbers the whole ranking from 1, and `ranked_count` is its length. The sort is distributed, so a deep
-    page costs no more than the first.
+    `place` numbers the whole ranking from 1, and `ranked_count` is its length. A page near the start takes a count and
+    `top_rows`, and so does one near the end if the `reverse` order is given. Any other takes a distributed sort.
     """
+    if offset + length <= SMALL_GROUP_ROWS and (reverse or not from_end):
+        size = F.lit(rows.count()).cast("bigint")
+        page = top_rows(rows, reverse if from_end else order, offset + length).where(F.col("place") > offset)
+        place = size + 1 - F.col("place") if from_end else F.col("place").cast("bigint")
+        return page.select(*rows.columns, place.alias("place"), size.alias("ranked_count"))
     place = F.col("ranked_count") + 1 - F.col("place") if from_end else F.col("place")
     return numbered(rows, order, "place", "ranked_count").where(place.between(offset + 1, offset + length))
 

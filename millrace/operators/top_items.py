@@ -16,6 +16,7 @@ from millrace.execution import materialize
 from millrace.functions.arrays import dot
 from millrace.functions.columns import array_literal
 from millrace.operators.blocks import compare_blocks
+from millrace.operators.joins import join_lookup
 from millrace.operators.matrices import first_per_row, pieces, to_matrix
 from millrace.operators.ordering import numbered, top_per_group
 
@@ -32,7 +33,7 @@ def best_unseen_items(
     ranked = numbered(items, [F.desc("bias"), "id"], "place")
     pages = ranked.withColumn("cell", F.expr(f"(place - 1) div {page_items}")).drop("place")
     seen_by_page = (
-        seen.join(pages.selectExpr("id AS item", "cell"), "item")
+        join_lookup(seen, pages.selectExpr("id AS item", "cell"), ["item"], pages.count())
         .groupBy(F.col("user").alias("id"), "cell")
         .agg(F.collect_set("item").alias("seen"))
     )

@@ -85,8 +85,8 @@ def rating_leaderboards(
 
     def page(board: str) -> DataFrame:
         competes, measure = boards[board]
-        order = [F.desc(measure), "entity_id"]
-        shown = ranking_page(entities.where(competes), order, length, offset, board in from_end)
+        order, reverse = [F.desc(measure), "entity_id"], [measure, F.desc("entity_id")]
+        shown = ranking_page(entities.where(competes), order, length, offset, board in from_end, reverse)
         columns = "place", "entity_id", "title", "rating_count", "mean_stars", "ranked_count"
         return shown.select(F.lit(board).alias("board"), *columns)
 

@@ -102,6 +102,14 @@ def test_a_page_of_a_ranking_counts_from_either_end(spark):
     assert_same_rows(ordering.ranking_page(rows, ["id"], 5, offset=98, from_end=True), [(0, 1, 100), (1, 2, 100)])
 
 
+@pytest.mark.parametrize(("offset", "from_end"), [(0, False), (3, True), (ordering.SMALL_GROUP_ROWS, True)])
+def test_only_a_deep_page_of_a_ranking_needs_a_sort(spark, offset, from_end):
+    page = ordering.ranking_page(spark.range(150_000), [F.desc("id")], 2, offset, from_end, reverse=[F.abs("id")])
+    places = [150_000 - step if from_end else 1 + step for step in (offset, offset + 1)]
+    assert_same_rows(page, [(150_000 - place, place, 150_000) for place in places])
+    assert ("TakeOrderedAndProject" in physical_plan(page)) == (offset < 10)
+
+
 def test_salting_deals_out_a_hot_key_and_changes_no_row(spark):
     rows = spark.range(9000).selectExpr("id", "nullif(if(id % 3 = 0, 0, id % 500), 7) AS key")
     lookup = spark.range(600).selectExpr("id div 2 AS key", "id AS value")

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -18,6 +19,12 @@ SILENT_TAGS = frozenset("audio canvas iframe noscript object script style svg te
 # Elements that only separate blocks.
 BREAK_TAGS = frozenset("body br head hr html".split())
 
+# Inline elements that have no content.
+_VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
+
+# Blocks that cannot be part of a drawing, and so close one that was left open.
+_ENDS_DRAWING = frozenset("blockquote dd div dl dt h1 h2 h3 h4 h5 h6 li ol p pre table ul".split())
+
 # The open elements that a start tag closes. Any block closes a paragraph or a heading.
 _CLOSED_BY_ANY = frozenset({"p", "h1", "h2", "h3", "h4", "h5", "h6"})
 _CLOSES = {
@@ -32,7 +39,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(slots=True)
 class Node:
-    """An element, or a block of `text` with the tag of the element around it. Its subtree ends before node `end`."""
+    """An element, or a block of `text` with the tag of the element around it. Its subtree ends before node `end`.
+
+    An inset is an inline element that is a node of its own. The block around it lacks its text, but has all `pieces`
+    as they were written, each with the number of the inset's text node or else its own.
+    """
 
     parent: int
     tag: str
@@ -41,19 +52,26 @@ class Node:
     text: str = ""
     link_chars: int = 0
     inline_tags: int = 0
+    pieces: tuple[tuple[str, int], ...] = ()
 
 
-def parse_page(html: str | None) -> list[Node]:
+def parse_page(html: str | None, inset_tokens: frozenset[str] = frozenset()) -> list[Node]:
     """The nodes in page order, from a root that is its own parent.
 
-    Character references are decoded, and white space in a block becomes one space and is trimmed.
+    Character references are decoded, and white space in a block becomes one space and is trimmed. Inline elements with
+    any of the `inset_tokens` in their attributes become insets.
     """
-    builder = _TreeBuilder()
+    builder = _TreeBuilder(inset_tokens)
     builder.feed((html or "").removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
     return builder.nodes
 
 
+def block_text(pieces: Iterable[str]) -> str:
+    """Join pieces of text, with single spaces for all white space."""
+    return " ".join("".join(pieces).split())
+
+
 def _attribute_tokens(attributes: list[tuple[str, str | None]]) -> frozenset[str]:
     tokens = []
     for name, value in attributes:
@@ -65,51 +83,63 @@ def _attribute_tokens(attributes: list[tuple[str, str | None]]) -> frozenset[str
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, inset_tokens: frozenset[str]) -> None:
         super().__init__()
-        self.nodes = [Node(0, "html")]
+        self.nodes, self._inset_tokens = [Node(0, "html")], inset_tokens
         self._open, self._open_tags = [0], Counter()
-        self._silenced_by: str | None = None
-        self._link_depth = 0
+        # The open silent element, and all that are open within it.
+        self._silent, self._silent_tags = [], Counter()
+        # The current block's insets, each with its first piece and the one after it; only the last can be open.
+        self._insets, self._inset_depth = [], 0
         self._pieces: list[str] = []
-        self._link_chars = self._inline_tags = 0
+        self._link_depth = self._link_chars = self._inline_tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._silenced_by:
-            return
-        if tag in SILENT_TAGS:
-            self._silenced_by = tag
+        if self._silent[:1] == ["svg"] and tag in _ENDS_DRAWING and not self._silent_tags["foreignobject"]:
+            self._silent, self._silent_tags = [], Counter()
+        if self._silent or tag in SILENT_TAGS:
+            self._silent.append(tag)
+            self._silent_tags[tag] += 1
         elif tag in INLINE_TAGS:
-            self._inline_tags += 1
-            if tag == "a" and any(name == "href" for name, _ in attrs):
-                self._link_depth = len(self._open)
+            self._start_inline(tag, attrs)
         else:
+            wrapper = self._insets[-1][0] if self._inset_depth else None
             self._end_block()
             if tag not in BREAK_TAGS:
                 while (top := self.nodes[self._open[-1]].tag) in _CLOSED_BY_ANY or top in _CLOSES.get(tag, ()):
                     self._close_element()
-                self.nodes.append(Node(self._open[-1], tag, _attribute_tokens(attrs)))
-                self._open.append(len(self.nodes) - 1)
-                self._open_tags[tag] += 1
+                # An inset that turns out to hold blocks goes on as an element around them.
+                if wrapper and wrapper.parent == self._open[-1]:
+                    self._open_element(wrapper.tag, wrapper.tokens)
+                self._open_element(tag, _attribute_tokens(attrs))
+            elif wrapper:
+                self._start_inset(wrapper.tag, wrapper.tokens)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == self._silenced_by:
-            self._silenced_by = None
-        elif self._silenced_by:
+        if self._silent_tags[tag]:
+            still_open = self._silent_tags[tag] - 1
+            while self._silent_tags[tag] > still_open:
+                self._silent_tags[self._silent.pop()] -= 1
+        elif self._silent and not self._open_tags[tag]:
             return
-        elif tag == "a":
-            self._link_depth = 0
+        elif self._inset_depth and tag == self._insets[-1][0].tag:
+            self._inset_depth -= 1
+            self._insets[-1][2] = len(self._pieces)
         elif self._open_tags[tag]:
+            self._silent.clear()
+            self._silent_tags.clear()
             self._end_block()
             while self._close_element() != tag:
                 continue
         elif tag == "p" or tag in BREAK_TAGS:
             self._end_block()
+        if tag == "a":
+            self._link_depth = 0
 
     def handle_data(self, data: str) -> None:
-        if not self._silenced_by:
+        if not self._silent:
             self._pieces.append(data)
-            self._link_chars += len(data) if self._link_depth else 0
+            self._link_chars += len(data) if self._link_depth and not self._inset_depth else 0
 
     def close(self) -> None:
         super().close()
@@ -117,12 +147,46 @@ class _TreeBuilder(HTMLParser):
         while self._open:
             self._close_element()
 
+    def _start_inline(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._inline_tags += 1
+        if tag == "a" and any(name == "href" for name, _ in attrs):
+            self._link_depth = len(self._open)
+        if self._inset_depth:
+            self._inset_depth += tag == self._insets[-1][0].tag
+        elif attrs and tag not in _VOID_TAGS and self._inset_tokens & (tokens := _attribute_tokens(attrs)):
+            self._start_inset(tag, tokens)
+
+    def _start_inset(self, tag: str, tokens: frozenset[str]) -> None:
+        self._insets.append([Node(self._open[-1], tag, tokens), len(self._pieces), None])
+        self._inset_depth = 1
+
     def _end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            parent, links = self._open[-1], min(self._link_chars, len(text))
-            tag, end = self.nodes[parent].tag, len(self.nodes) + 1
-            self.nodes.append(Node(parent, tag, end=end, text=text, link_chars=links, inline_tags=self._inline_tags))
-        self._pieces, self._link_chars, self._inline_tags = [], 0, 0
+        owners = self._add_insets() if self._insets else None
+        own = [piece for place, piece in enumerate(self._pieces) if not owners[place]] if owners else self._pieces
+        if own and (text := block_text(own)):
+            parent, number, links = self._open[-1], len(self.nodes), min(self._link_chars, len(text))
+            pieces = tuple(zip(self._pieces, (owner or number for owner in owners), strict=True)) if owners else ()
+            tag, end = self.nodes[parent].tag, number + 1
+            self.nodes.append(Node(parent, tag, frozenset(), end, text, links, self._inline_tags, pieces))
+        self._pieces, self._insets = [], []
+        self._link_chars = self._inline_tags = self._inset_depth = 0
+
+    def _add_insets(self) -> list[int]:
+        """Add the block's insets, and return the text node of each piece that lies in one, or else 0."""
+        owners = [0] * len(self._pieces)
+        if self._inset_depth:
+            self._insets[-1][2] = len(self._pieces)
+        for inset, first, end in self._insets:
+            if text := block_text(self._pieces[first:end]):
+                inset.end = len(self.nodes) + 2
+                self.nodes += [inset, Node(len(self.nodes), inset.tag, end=inset.end, text=text)]
+                owners[first:end] = [inset.end - 1] * (end - first)
+        return owners
+
+    def _open_element(self, tag: str, tokens: frozenset[str]) -> None:
+        self.nodes.append(Node(self._open[-1], tag, tokens))
+        self._open.append(len(self.nodes) - 1)
+        self._open_tags[tag] += 1
 
     def _close_element(self) -> str:
         node = self.nodes[self._open.pop()]

@@ -32,9 +32,6 @@ _SLICE_BYTES = 512 << 10
 # A fixed number, since MLlib's bins depend on how its rows are partitioned.
 _TRAINING_TASKS = 6
 
-# How much of a sampled page's article is set into a layout.
-_LAYOUT_BLOCKS = 40
-
 
 @dataclass(frozen=True)
 class NodeModel:
@@ -62,7 +59,8 @@ def extract_main_text(pages: DataFrame, model: NodeModel) -> DataFrame:
     """Add the article in each row's whole `html` as `text`, one block per line, and its length as `n_chars`.
 
     Null and empty pages, and those without an article, give the empty text. Broken markup is repaired roughly as
-    browsers do. Rows are handled one by one, repeated or not, and the two columns replace any of their names.
+    browsers do. Rows are handled one by one, repeated or not, and the two columns replace any of their names. A subtree
+    that is worth exactly nothing is left out. A page is parsed whole, in a few dozen times its size in memory.
     """
 
     def extract(sources: pa.Array) -> pa.Array:
@@ -91,8 +89,9 @@ def fit_node_model(
 def self_labelled(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, layout_pages: int = LAYOUT_PAGES) -> DataFrame:
     """Make `html` and `main_text` to learn from, out of at most `sample_pages` pages without labels.
 
-    Pages that mark their article with semantic tags are taken at their word. The sample's texts are also set into
-    about `layout_pages` random layouts, which stand for the sites that do not; lacking any text, a placeholder is.
+    Pages that mark their article with semantic tags are taken at their word, unless it has parts with ambiguous names.
+    The sample's whole texts are also set into about `layout_pages` random layouts, which stand for all other sites;
+    lacking any text, a placeholder is.
     """
     sample = settle(bounded_sample(pages.select("html"), ["html"], sample_pages))
     placeholder = pages.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string"))
@@ -106,8 +105,8 @@ def _label_pages(batches: Iterator[pa.RecordBatch], layouts: int) -> Iterator[pa
         wraps_headline = (forest.below(forest.marks["headline"]) > 0) & (forest.above(forest.marks["main"]) > 0)
         is_marked = (forest.above(forest.marks["main"]) > 0) & (forest.above(forest.is_chrome & ~wraps_headline) == 0)
         [article], [everything] = forest.texts(is_marked), forest.texts(forest.is_text)
-        examples = [(html, article)] if article else []
-        blocks = (article or everything or "Some words of text.").split("\n")[:_LAYOUT_BLOCKS]
+        examples = [(html, article)] if article and not (is_marked & forest.marks["topic"]).any() else []
+        blocks = (article or everything or "Some words of text.").split("\n")
         for number in range(layouts):
             layout = Layout(blocks, xxhash.xxh3_64_intdigest(everything.encode(), number))
             examples.append((layout.page(), layout.main_text))

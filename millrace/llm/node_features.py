@@ -6,7 +6,7 @@ from functools import cached_property
 import numpy as np
 
 from millrace.llm.batches import offsets_of
-from millrace.llm.dom import parse_page
+from millrace.llm.dom import block_text, parse_page
 
 TAG_GROUPS = {
     "main": "article main",
@@ -24,12 +24,16 @@ TOKEN_GROUPS = {
     "content": "article body content entry main post prose story text",
     "layout": "bottom breadcrumb breadcrumbs complementary contentinfo foot footer head header masthead menu nav "
     "navbar navigation pager pagination rail side sidebar toolbar top topbar widget",
-    "intrusion": "ad ads adsbygoogle advert advertisement advertising alert banner consent cookie cookies copyright "
-    "disclaimer gdpr hidden legal login modal newsletter notice paywall popup promo recommended related search share "
-    "signup social sponsor sponsored subscribe tags teaser trending",
-    "discussion": "comment comments discussion disqus feedback replies reply respond responses thread",
+    "advert": "ad ads adsbygoogle advert advertisement advertising hidden promo sponsor sponsored",
+    "intrusion": "alert banner consent cookie cookies copyright disclaimer gdpr login modal newsletter notice paywall "
+    "popup recommended share signup subscribe tags teaser trending",
+    "discussion": "comment comments disqus replies reply respond thread",
+    # These name a section of an article as often as something around it, so its structure has to decide.
+    "topic": "discussion feedback legal related responses search social",
 }
 
+_CHROME = ("furniture", "form", "layout", "advert", "intrusion", "discussion")
+_INSET_TOKENS = frozenset(TOKEN_GROUPS["advert"].split())
 _GROUP_OF_TAG = {tag: group for group, tags in TAG_GROUPS.items() for tag in tags.split()}
 
 
@@ -37,7 +41,7 @@ class Forest:
     """The nodes of some pages in page order. A node's subtree is the range from itself up to its `end`."""
 
     def __init__(self, pages: Iterable[str | None]) -> None:
-        trees = [parse_page(html) for html in pages]
+        trees = [parse_page(html, _INSET_TOKENS) for html in pages]
         self.nodes = [node for tree in trees for node in tree]
         self.roots = offsets_of([len(tree) for tree in trees])[:-1]
         self.page = np.repeat(np.arange(len(trees)), [len(tree) for tree in trees])
@@ -59,7 +63,7 @@ class Forest:
     @property
     def is_chrome(self) -> np.ndarray:
         """The elements whose tag or tokens say that they are no part of an article."""
-        return np.any([self.marks[group] for group in ("furniture", "form", "layout", "intrusion", "discussion")], 0)
+        return np.any([self.marks[group] for group in _CHROME], 0)
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """Add values up over each subtree."""
@@ -77,11 +81,15 @@ class Forest:
         return self.below(best & (earlier[:-1] == earlier[self.root])) > 0
 
     def texts(self, kept: np.ndarray) -> list[str]:
-        """Each page's kept blocks, one per line."""
-        blocks = [[] for _ in self.roots]
-        for node in np.flatnonzero(kept & self.is_text).tolist():
-            blocks[self.page[node]].append(self.nodes[node].text)
-        return ["\n".join(lines) for lines in blocks]
+        """Each page's kept blocks, one per line. A kept inset goes back to its place in a kept block."""
+        blocks = [{} for _ in self.roots]
+        for number in np.flatnonzero(kept & self.is_text).tolist():
+            node, lines = self.nodes[number], blocks[self.page[number]]
+            pieces = [(text, self.root[number] + owner) for text, owner in node.pieces]
+            for _, owner in pieces:
+                lines.pop(owner, None)
+            lines[number] = block_text(text for text, owner in pieces if kept[owner]) if pieces else node.text
+        return ["\n".join(lines.values()) for lines in blocks]
 
 
 def decode(forest: Forest, scores: np.ndarray) -> np.ndarray:
@@ -158,7 +166,7 @@ def _place_features(forest: Forest, container: np.ndarray, depth: np.ndarray) ->
     is_clear = forest.above(forest.is_chrome) == 0
     is_vouched_for = is_clear & (forest.above(marks["main"] | marks["content"]) > 0)
     columns = [depth, is_beside_article, is_clear, is_vouched_for, forest.below(is_clear * plain)]
-    columns += [forest.above(marks[group]) for group in ("main", "content", "list", "table")]
+    columns += [forest.above(marks[group]) for group in ("main", "content", "list", "table", "advert", "topic")]
     for chrome in forest.is_chrome & ~core, forest.is_chrome & ~core & ~headline, marks["discussion"] & ~headline:
         columns.append(forest.above(chrome))
     is_level = (depth > depth[forest.parent]) | (forest.index == forest.root)

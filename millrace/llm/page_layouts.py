@@ -1,7 +1,7 @@
 """Labelled pages without hand labels: known articles set into random site layouts.
 
 Sites differ in how much their markup gives away. A layout uses semantic tags, telling class names, both or neither,
-so that a model has to learn from density and structure too.
+and some of its names mislead, so that a model has to learn from density and structure too.
 """
 
 import html
@@ -26,6 +26,12 @@ PARTS = {
     "comment": ("article li", "comment comment-body item post reply"),
 }
 
+# Names of an article's own sections that sound like the parts around it.
+MISLEADING_NAMES = "discussion feedback-loops legal-history related-work responses search-methods social-impact".split()
+
+# Adverts and hidden text within a line.
+INSETS = ('<ins class="adsbygoogle">{}</ins>', '<span class="ad">{}</span>', "<span hidden>{}</span>")
+
 # The ways of writing paragraphs: what stands around them all, and before and after each.
 PARAGRAPHS = (
     ("{}", "<p>", "</p>"),
@@ -79,13 +85,27 @@ class Layout:
             if sections[-1] and self._chance(richness / 2):
                 sections.append("")
             sections[-1] += opening + self._content(block) + closing + self._some(richness, self._insert)
+            sections[-1] += self._some(0.02, self._inset)
             if self._semantic == 1 or self._named == 1:
                 sections[-1] += self._some(0.04, self._advert, self._notice, self._form, self._links)
         sections = [around.format(section) for section in sections]
         body = "".join(self._box("body", section) for section in sections) if self._chance(0.4) else "".join(sections)
+        body += self._some(0.12 * (self._semantic + self._named > 0), self._section, self._section, self._paragraph)
         ending = self._some(0.12, self._links, self._form) + self._some(0.15 * (self._named == 1), self._comments)
         return self._box("article", (self._box("title", title) if self._chance(0.15) else title) + body + ending)
 
+    def _section(self) -> str:
+        heading = f"<h2>{self._content(self._phrase(1, 4))}</h2>" if self._chance(0.6) else ""
+        paragraphs = "".join(self._paragraph() for _ in range(self._random.randint(1, 3)))
+        tag, name = self._random.choice(["section", "section", "div"]), self._random.choice(MISLEADING_NAMES)
+        return f'<{tag} id="{name}">{heading}{paragraphs}</{tag}>'
+
+    def _paragraph(self) -> str:
+        return f"<p>{self._content(self._phrase(8, 100))}</p>"
+
+    def _inset(self) -> str:
+        return self._random.choice(INSETS).format(self._filler(1, self._random.choice([6, 40])))
+
     def _insert(self) -> str:
         opening, between, closing, count, words = self._random.choice([
             ("<h2>", "", "</h2>", 1, 8),
@@ -105,6 +125,8 @@ class Layout:
         if len(words) > 3 and self._chance(0.3):
             linked = slice(start := self._random.randrange(len(words)), start + self._random.randint(1, 3))
             words[linked] = [f'<a href="/">{" ".join(words[linked])}</a>']
+        if self._chance(0.03):
+            words.insert(self._random.randint(0, len(words)), self._inset())
         return " ".join(words)
 
     def _menu(self) -> str:

@@ -9,6 +9,7 @@ from millrace.execution import local_table
 from millrace.llm.dom import parse_page
 from millrace.llm.html_extraction import extract_main_text, fit_node_model, self_labelled
 from millrace.llm.node_features import Forest, decode
+from millrace.llm.page_layouts import Layout
 from millrace.llm.queries import page_main_texts
 from millrace.sources.tables import read_table
 from tests.llm.corpus import prose, with_clashing_columns
@@ -63,6 +64,50 @@ def test_decoding_finds_the_best_consistent_choice():
         assert decode(forest, scores).tolist() == consistent[np.argmax(consistent @ scores)].tolist()
 
 
+def test_a_subtree_that_is_worth_nothing_is_left_out():
+    forest = Forest(["<p>a</p><p>b</p>"])
+    assert forest.texts(decode(forest, np.array([1.0, -2.0, 2.0, -1.0, 2.0]))) == ["b"]
+
+
+def test_an_inset_is_a_node_that_goes_back_to_its_place_if_kept():
+    forest = Forest(["<p>a <span class=ad>b<span>c</span></span>d <i hidden>e</p><ins class=ad>f<div>g</div></ins>h"])
+    assert forest.texts(forest.is_text) == ["a bcd e\nf\ng\nh"]
+    assert forest.texts(forest.above(forest.marks["advert"]) == 0) == ["a d\nh"]
+
+
+def test_layouts_are_made_of_whole_articles(spark):
+    paragraphs = [prose(5, seed) for seed in range(100)]
+    pages = local_table(spark, [(f"<div><p>{'<p>'.join(paragraphs)}",)], "html string")
+    assert any(paragraphs[-1] in row.main_text for row in self_labelled(pages, layout_pages=20).collect())
+
+
+def test_most_fresh_random_layouts_give_exactly_their_articles(spark, model):
+    layouts = [Layout([prose(40, seed + part) for part in range(5)], seed) for seed in range(7000, 7600)]
+    found = extract(spark, model, [layout.page() for layout in layouts])
+    exact = np.mean([text == layout.main_text for text, layout in zip(found, layouts, strict=True)])
+    assert exact > 0.85
+
+
+def test_the_job_keeps_articles_whole_and_clean_around_awkward_markup(spark, table_dir):
+    unseen = [
+        "<div><video src=a.mp4></div>",
+        "<svg><text>label</text>",
+        "<svg><svg><text>inner</text></svg><text>outer</text></svg>",
+        f"<ins class=adsbygoogle>{ASIDE}</ins>",
+        f"<span class=ad>{THIRD}</span>",
+    ]
+    cases = dict.fromkeys(unseen, [])
+    for mark in ("class=ad", "hidden"):
+        cases[f"<p>{ASIDE} <span {mark}>Buy now</span> {THIRD}</p>"] = [f"{ASIDE} {THIRD}"]
+    for name in ("related-work", "discussion"):
+        cases[f"<section id={name}><h2>{name}</h2><p>{ASIDE}</p><p>{THIRD}</p></section>"] = [name, ASIDE, THIRD]
+        cases[f"<section id={name}><p>{ASIDE}</p></section>"] = [ASIDE]
+    frame = f"<nav>{MENU}</nav><article><h1>{TITLE}</h1><p>{FIRST}</p>{{}}<p>{SECOND}</p></article><footer>Bye</footer>"
+    folder = table_dir("pages", [{"page_id": number, "html": frame.format(part)} for number, part in enumerate(cases)])
+    found = [row.text.split("\n") for row in sorted(page_main_texts(spark, folder).collect())]
+    assert found == [[TITLE, FIRST, *lines, SECOND] for lines in cases.values()]
+
+
 def test_unseen_pages_give_exactly_their_articles(spark, large_dir, model):
     def article(source):
         blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", source, re.S)[1].replace("<b>", ""))

@@ -5,7 +5,6 @@ chunk. Every row that is read carries the SHA-256 of its payload so far. Executo
 file system that pyarrow supports.
 """
 
-import gzip
 import io
 import re
 import uuid
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.batches import arrow_schema, iterate_rows, pack_rows
 from millrace.llm.tables import settle
-from millrace.llm.warc_format import HEADER_FIELDS, read_chunks, write_records
+from millrace.llm.warc_format import GZIP_MAGIC, GzipMembers, HEADER_FIELDS, read_chunks, write_records
 from millrace.operators.joins import salted_join
 from millrace.sources.folders import Folder
 
@@ -34,7 +33,6 @@ CHUNK_SCHEMA = (
     "running_digest string, problem string"
 )
 
-_GZIP_MAGIC = b"\x1f\x8b"
 
 
 def page_chunks(
@@ -116,8 +114,8 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
     """Read all `.warc` and `.warc.gz` files under a folder as rows of `CHUNK_SCHEMA`.
 
     `archive` and `record_no` identify a record even if ids repeat. `running_digest` covers the payload up to and
-    including the chunk. A payload that contradicts its declared digest has a `problem` on its last chunk, and a
-    damaged archive ends with a row that has one.
+    including the chunk. A payload that contradicts its declared digest has a `problem` on its last chunk. Other
+    damage, such as a header of over 1 MiB, gives a row that has one, and the records after it are still read.
     """
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     schema = arrow_schema(CHUNK_SCHEMA)
@@ -132,7 +130,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
 def _read_file(uri: str, chunk_bytes: int) -> Iterator[dict]:
     file_system, path = _file_system(uri)
     with io.BufferedReader(file_system.open_input_stream(path, compression=None), 1 << 20) as stored:
-        source = gzip.GzipFile(fileobj=stored) if stored.peek(2).startswith(_GZIP_MAGIC) else stored
+        source = io.BufferedReader(GzipMembers(stored)) if stored.peek(3).startswith(GZIP_MAGIC) else stored
         for chunk in read_chunks(source, chunk_bytes):
             yield chunk | {"archive": uri}
 

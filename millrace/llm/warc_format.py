@@ -2,7 +2,7 @@
 
 import base64
 import hashlib
-import itertools
+import io
 import zlib
 from collections.abc import Iterable, Iterator
 from gzip import BadGzipFile
@@ -10,6 +10,7 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 VERSION = b"WARC/1.1"
+GZIP_MAGIC = b"\x1f\x8b\x08"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 # The columns of a chunk row that are header fields. The last is an extension, as the format allows.
@@ -25,6 +26,7 @@ HEADER_FIELDS = {
 
 _RECORD_END = b"\r\n\r\n"
 _HEADER_BYTES = 1 << 20
+_READ_BYTES = 16 << 10
 _VISIBLE_ASCII = bytes(range(0x21, 0x7F)).decode()
 
 
@@ -60,23 +62,63 @@ def _head(chunk: dict) -> bytes:
     return VERSION + header.encode() + _RECORD_END + http.encode() + _RECORD_END
 
 
+class GzipMembers(io.RawIOBase):
+    """The unpacked members of a gzip stream. Damage raises an error, and reading then goes on at the next member."""
+
+    def __init__(self, stored: BinaryIO) -> None:
+        self._stored, self._waiting, self._member = stored, b"", None
+
+    def readable(self) -> bool:
+        """Always true."""
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        """Unpack some bytes of one member."""
+        while self._member or self._find_member():
+            member, packed = self._member, self._waiting or self._stored.read(_READ_BYTES)
+            self._member, self._waiting = None, packed[1:]
+            unpacked = member.decompress(packed, len(buffer))
+            if not (packed or unpacked or member.eof):
+                raise EOFError("the archive is cut off")
+            self._member, self._waiting = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
+            if unpacked:
+                buffer[: len(unpacked)] = unpacked
+                return len(unpacked)
+        return 0
+
+    def _find_member(self) -> bool:
+        skips_data = False
+        while (start := self._waiting.find(GZIP_MAGIC)) < 0 and (more := self._stored.read(_READ_BYTES)):
+            skips_data |= any(self._waiting[: -len(GZIP_MAGIC)])
+            self._waiting = self._waiting[-len(GZIP_MAGIC) :] + more
+        start = len(self._waiting) if start < 0 else start
+        skipped, self._waiting = self._waiting[:start], self._waiting[start:]
+        if skips_data or any(skipped):
+            raise ValueError("no gzip member starts here")
+        self._member = zlib.decompressobj(16 + zlib.MAX_WBITS) if self._waiting else None
+        return bool(self._member)
+
+
 def read_chunks(source: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     """Yield the payloads of an unpacked archive chunk by chunk; an empty payload is one empty chunk.
 
-    Damage ends the archive with a last row that has a `problem` and no data.
+    Damage gives one row that has a `problem` and no data, and reading resumes where the next record starts.
     """
-    for record_no in itertools.count():
+    record_no, is_lost = 0, False
+    while True:
         try:
-            while (line := source.readline(_HEADER_BYTES)).isspace():
-                continue
-            if not line:
+            if not (line := source.readline(_HEADER_BYTES)):
                 return
-            if not line.startswith(b"WARC/"):
+            if line.startswith(b"WARC/"):
+                is_lost = False
+                yield from _read_record(source, record_no, chunk_bytes)
+                record_no += 1
+            elif not line.isspace():
                 raise ValueError("no record starts here")
-            yield from _read_record(source, record_no, chunk_bytes)
         except (ValueError, EOFError, BadGzipFile, zlib.error) as damage:
-            yield {"record_no": record_no, "is_last": True, "problem": str(damage)}
-            return
+            if not is_lost:
+                yield {"record_no": record_no, "is_last": True, "problem": str(damage)}
+                record_no, is_lost = record_no + 1, True
 
 
 def _read_record(source: BinaryIO, record_no: int, chunk_bytes: int) -> Iterator[dict]:
@@ -115,6 +157,8 @@ def _read_fields(source: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
     fields, size = {}, 0
     while line := source.readline(limit - size):
         size += len(line)
+        if size >= _HEADER_BYTES:
+            raise ValueError("the header is too long")
         if line.isspace():
             break
         name, _, value = line.decode(errors="replace").partition(":")

@@ -4,6 +4,7 @@ import hashlib
 import io
 import tracemalloc
 from collections import defaultdict
+from random import Random
 
 import pytest
 
@@ -81,6 +82,36 @@ def test_foreign_archives_are_read_and_damage_is_reported(spark, tmp_path):
     assert captures.problem.nunique() == 3
 
 
+def test_reading_resumes_after_damage(spark, tmp_path):
+    def with_header(size):
+        http = b"HTTP/1.1 200 OK\r\nCookie: " + b"x" * size + b"\r\n\r\nbody"
+        return b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(http), http)
+
+    sound = [gzip.compress(foreign_record(b"%d" % number, b"%d" % number)) for number in range(4)]
+    # These records are corrupted on purpose.
+    damaged = [sound[0][:20] + bytes(9) + sound[0][29:], b"??" + sound[0][2:], gzip.compress(with_header(1 << 20)), b""]
+    members = [member for pair in zip(sound, damaged, strict=True) for member in pair]
+    (tmp_path / "mixed.warc.gz").write_bytes(b"".join(members) + gzip.compress(with_header(1_000_000)))
+    chunks = read_archives(spark, str(tmp_path)).orderBy("record_no").collect()
+    assert [row.data for row in chunks] == [b"0", None, b"1", None, b"2", None, b"3", b"body"]
+    assert [row.record_no for row in chunks if row.problem] == [1, 3, 5]
+    assert chunks[5].problem == "the header is too long"
+
+
+def test_the_job_equals_a_plain_account_of_random_pages(spark, table_dir):
+    chance, first, expected = Random(2), {}, []
+    common = [None, "", "a" * 99, "é" * 50, "b" * 300_000]
+    sources = {number: chance.choice([*common, f"{number:0100}"]) for number in range(90)}
+    for page_id, html in sources.items():
+        payload = (html or "").encode()
+        origin = first.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        record = ("response", None) if origin == page_id else ("revisit", origin)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *record))
+    folder = table_dir("pages", [{"page_id": page_id, "html": html} for page_id, html in reversed(sources.items())])
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    assert_same_rows(archived_pages(spark, folder).select(*columns), expected)
+
+
 def test_a_huge_record_needs_only_the_memory_of_a_chunk():
     data, count, sink = b"0123456789abcdef" * 4096, 1000, io.BytesIO()
     record = {"record_type": "response", "payload_bytes": count * len(data), "data": data}

@@ -2,9 +2,10 @@
 
 Each written character may stand for several things: itself, a letter that it imitates, or nothing, if it is padding
 or a repeat. Those choices form a lattice, and Viterbi's search finds the reading for which the character model's
-probability times the channel's is greatest. A word whose characters offer no choice has one reading, itself.
+probability times the channel's is greatest. Every space is a choice too, as it may have been put into a word.
 """
 
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
@@ -12,8 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from millrace.llm.batches import bounded_runs, lists, offsets_of, ranges, text_function
-from millrace.llm.char_model import BOUNDARY, CONTEXTS, SYMBOLS, CharModel, symbol_of, symbols_of
+from millrace.llm.batches import bounded_runs, lists, offsets_of, text_function
+from millrace.llm.char_model import BOUNDARY, CONTEXTS, ORDER, SYMBOLS, CharModel, symbol_of, symbols_of
 from millrace.llm.words import Words, code_points
 
 # The letters that a character imitates in leetspeak. An asterisk masks a vowel.
@@ -33,12 +34,16 @@ PADDING_COST = 0.5
 DOUBLE_COST = 10.0
 STRETCH_COST = 0.2
 
-# A longer run of characters without white space is decoded in pieces of this size.
-SPAN_CHARS = 128
+# Between lone characters a space is expected, and it is a word's end that needs explaining. Within a word it is rare.
+WORD_END_COST = 1.2
+CUT_COST = 6.0
 
 # Characters searched at once. Most have two or three states, but in a row of symbols one can have hundreds.
 _SEARCH_CHARS = 20_000
 
+# Stands for a space that may have been put into a word. No word holds white space, so nothing else looks like it.
+_CUT = "\t"
+
 _SPACED_LETTERS = 3
 _TRAIT_RANGES = (0x110000, 4, 2, 2, 2)
 _LONE_CHARACTER = r"^[\"'(]?[\pL\pN!$+@|][\"').,;:!?]*$"
@@ -52,34 +57,72 @@ def deobfuscate(text: Column | str, model: CharModel) -> Column:
 def restore_texts(texts: pa.Array, model: CharModel) -> pa.Array:
     """`deobfuscate` for a batch. Each distinct word is decoded once."""
     words = Words.split(pc.utf8_lower(texts))
-    spans, ids, counts = _join_spaced_letters(words)
+    spans, ids, counts = _join_doubtful_spaces(words, model)
     readings = pa.array(decode_spans(spans, model), pa.string())
     return pc.binary_join(lists(counts, readings.take(ids)), " ")
 
 
-def _join_spaced_letters(words: Words) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Make one span of each run of lone characters; return the distinct spans, their order, and each text's count."""
+def _join_doubtful_spaces(words: Words, model: CharModel) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Make one span of each run of lone characters, and of words that read better as one.
+
+    Returns the distinct spans, their order, and each text's count.
+    """
     spans, ids = words.vocabulary.to_numpy(zero_copy_only=False).tolist(), words.ids.copy()
     is_lone = pc.match_substring_regex(words.vocabulary, _LONE_CHARACTER).to_numpy(zero_copy_only=False)[ids]
-    joins_next = is_lone[:-1] & is_lone[1:] & (words.left_in_text()[:-1] > 1)
-    runs = np.flatnonzero(np.diff(joins_next, prepend=False, append=False)).reshape(-1, 2)
-    stays = np.ones(len(ids), bool)
-    for first, last in runs[runs[:, 1] - runs[:, 0] + 1 >= _SPACED_LETTERS].tolist():
-        spans.append(" ".join(spans[word] for word in ids[first : last + 1]))
-        ids[first], stays[first + 1 : last + 1] = len(spans) - 1, False
+    has_next, stays = words.left_in_text()[:-1] > 1, np.ones(len(ids), bool)
+
+    def join(joins_next: np.ndarray, fewest: int, space: str) -> None:
+        runs = np.flatnonzero(np.diff(joins_next, prepend=False, append=False)).reshape(-1, 2)
+        for first, last in runs[runs[:, 1] - runs[:, 0] + 1 >= fewest].tolist():
+            spans.append(space.join(spans[word] for word in ids[first : last + 1]))
+            ids[first] = len(spans) - 1
+            stays[first + 1 : last + 1] = has_next[max(first - 1, 0) : last + 1] = False
+
+    reads_better = _joining_gains(spans, ids, model) > CUT_COST
+    join(is_lone[:-1] & is_lone[1:] & has_next, _SPACED_LETTERS, " ")
+    join(reads_better & has_next, 2, _CUT)
     return spans, ids[stays], np.diff(offsets_of(stays)[words.offsets])
 
 
+def _joining_gains(vocabulary: list[str], ids: np.ndarray, model: CharModel) -> np.ndarray:
+    """For every space, how much likelier the letters around it are without it. Only the nearest few are affected."""
+    symbols = np.append(symbols_of(code_points("".join(vocabulary))), BOUNDARY)
+    starts = offsets_of(np.fromiter(map(len, vocabulary), np.int64))
+    openings = [symbols[np.where(starts[:-1] + step < starts[1:], starts[:-1] + step, -1)] for step in range(ORDER - 1)]
+    last_places = (starts[1:] - step for step in range(ORDER - 1, 0, -1))
+    endings = [symbols[np.where(place >= starts[:-1], place, -1)] for place in last_places]
+
+    def read(context: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        total = np.zeros(len(context), np.float32)
+        for column in columns:
+            context, gain = _advance(context, column, model)
+            total += gain
+        return context, total
+
+    fresh = np.zeros(len(vocabulary), np.int64)
+    (last_context, _), (_, opening) = read(fresh, endings), read(fresh, openings)
+    closing = np.where(last_context > 0, model.log_probability[last_context, BOUNDARY], np.inf)
+    gains = -closing[ids[:-1]] - np.where(openings[0] != BOUNDARY, opening, np.inf)[ids[1:]]
+    # Joined letters are never certain, so the gain can only fall from here.
+    hopeful = np.flatnonzero(gains > CUT_COST)
+    gains[hopeful] += read(last_context[ids[hopeful]], (column[ids[hopeful + 1]] for column in openings))[1]
+    return gains
+
+
 def decode_spans(spans: list[str], model: CharModel) -> list[str]:
-    """The best reading of each span."""
+    """The best reading of each span, however long it is.
+
+    After as many characters without a choice as the model remembers, all readings are in the same state. A span is
+    parted only there, so the pieces can be searched side by side and no context is lost.
+    """
     points, starts = code_points("".join(spans)), offsets_of(np.fromiter(map(len, spans), np.int64))
     kinds, options = _lattice(points, starts)
-    choices = np.diff(offsets_of(np.isfinite(options["cost"]).sum(axis=1)[kinds] > 1)[starts])
-    doubtful = np.flatnonzero(choices)
-
-    owner, number = ranges(np.zeros_like(doubtful), -(-np.diff(starts)[doubtful] // SPAN_CHARS))
-    firsts = starts[doubtful][owner] + number * SPAN_CHARS
-    sizes = np.minimum(SPAN_CHARS, starts[doubtful + 1][owner] - firsts)
+    choices = np.flatnonzero(np.isfinite(options["cost"]).sum(axis=1)[kinds] > 1)
+    owner = np.searchsorted(starts, choices, "right") - 1
+    opens = (np.diff(choices, prepend=0) >= ORDER) | (np.diff(owner, prepend=-1) != 0)
+    closes, doubtful = np.roll(opens, -1), np.unique(owner)
+    firsts = np.maximum(choices[opens] - (ORDER - 1), starts[owner[opens]])
+    sizes = np.minimum(choices[closes] + ORDER, starts[owner[closes] + 1]) - firsts
     read = points.astype(np.int32)
     for run in bounded_runs(sizes, _SEARCH_CHARS):
         places, chosen = _viterbi(kinds, options, firsts[run], sizes[run], model)
@@ -124,6 +167,8 @@ def _options(
     other reading, and neither has punctuation in its usual place.
     """
     character, near_letters = chr(point), after_letter or before_letter
+    if character == _CUT:
+        return [(ord(" "), BOUNDARY, 0.0), (-1, -1, CUT_COST)]
     is_out_of_place = {"!": before_letter, "(": after_letter, "*": after_letter and before_letter}
     is_suspect = character in IMITATES and is_out_of_place.get(character, near_letters)
     readings = {character: LITERAL_COST if is_suspect and run_length == 1 else 0.0}
@@ -132,7 +177,7 @@ def _options(
     if run_length > 1 and (character.isalpha() or is_suspect):
         readings[""] = DOUBLE_COST if run_length == 2 else STRETCH_COST
     if character in PADDING and near_letters and not is_last:
-        readings[""] = PADDING_COST
+        readings |= {"": PADDING_COST} | ({" ": WORD_END_COST} if character == " " else {})
     return [(ord(text), symbol_of(text), cost) if text else (-1, -1, cost) for text, cost in readings.items()]
 
 

@@ -28,15 +28,14 @@ from millrace.llm.words import NON_ALPHANUMERIC, Words
 from millrace.operators.joins import broadcast_if_small
 
 MAX_TRAINING_DOCS = 20_000
-MAX_CUES = 50_000
 THRESHOLD = 0.7
 
 # The lengths of stems. A word is followed by a space, so a stem longer than the word is the whole word.
 STEM_CHARS = (4, 5, 6, 7, 8, 10, 64)
 STRONGEST_WORDS = 3
 
-# Beyond this length a text's cues weigh no less, so that no amount of padding hides an insult.
-LONG_TEXT_WORDS = 1000
+# A text's length counts ever less and only approaches this many words, so that no amount of padding hides an insult.
+LENGTH_SCALE = 1000
 
 _EVIDENCE = STRONGEST_WORDS + 1
 _CONFIDENCE_DEVIATIONS = 2.0
@@ -69,7 +68,7 @@ class Lexicon:
         _, rank = ranges(np.zeros(len(restored), np.int64), np.bincount(text, minlength=len(restored)))
         strongest, evidence = rank < STRONGEST_WORDS, np.zeros((len(restored), STRONGEST_WORDS))
         evidence[text[strongest], rank[strongest]] = strength[by_strength][strongest]
-        return np.column_stack([evidence, -np.log1p(np.minimum(words.counts, LONG_TEXT_WORDS))])
+        return np.column_stack([evidence, -np.log1p(words.counts / (1 + words.counts / LENGTH_SCALE))])
 
 
 @dataclass(frozen=True)
@@ -82,9 +81,7 @@ class ToxicityModel:
     intercept: float
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS, max_cues: int = MAX_CUES
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS) -> ToxicityModel:
     """Learn spelling from all of `docs`, and toxicity from at most `max_training_docs` labelled ones.
 
     `labels` has `doc_id` and `toxic`, 0 or 1. Other values and null ids are ignored, and a document with both labels
@@ -98,7 +95,7 @@ def fit_toxicity(
     examples = settle(labelled.select(deobfuscate("text", spelling).alias("restored"), "toxic"))
 
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    lexicon = _fit_lexicon(examples, toxic / max(total, 1), max_cues)
+    lexicon = _fit_lexicon(examples, toxic / max(total, 1))
     if toxic in (0, total) or not len(lexicon.cues):
         return ToxicityModel(spelling, lexicon, np.zeros(_EVIDENCE), np.log((toxic + 1) / (total - toxic + 1)))
     measured = examples.mapInArrow(partial(_training_evidence, lexicon=lexicon), "evidence array<double>, label int")
@@ -113,6 +110,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     """Add `score`, from 0 to 1, and `predicted`, 1 from `threshold` on, replacing columns of those names.
 
     The score depends on the row's whole `text` and nothing else. Null and empty texts score as texts without cues.
+    A text is decoded whole, which takes a few dozen times its size in a worker's memory.
     """
 
     def scores(texts: pa.Array) -> pa.Array:
@@ -123,13 +121,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _fit_lexicon(examples: DataFrame, toxic_share: float, max_cues: int) -> Lexicon:
-    """Keep the cues that two or more toxic texts have and that at least double the odds, most telling first."""
+def _fit_lexicon(examples: DataFrame, toxic_share: float) -> Lexicon:
+    """Keep all cues that two or more toxic texts of the bounded sample have and that at least double the odds."""
     partial_counts = examples.mapInArrow(_count_cues, "cue string, texts bigint, toxic bigint")
     counts = partial_counts.groupBy("cue").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     telling = counts.where((toxic >= 2) & (toxic * (1 - toxic_share) > 2 * toxic_share * clean))
-    kept = telling.orderBy(F.desc(toxic * toxic / F.col("texts")), "cue").limit(max_cues).toArrow()
+    kept = telling.toArrow().sort_by("cue")
     cues = kept["cue"].cast(pa.large_string()).combine_chunks()
     return Lexicon(cues, kept["texts"].to_numpy(), kept["toxic"].to_numpy())
 

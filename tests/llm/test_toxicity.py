@@ -1,5 +1,6 @@
 """The insults here, plain and disguised, are made up for the tests."""
 
+import re
 import zlib
 from itertools import product
 
@@ -14,8 +15,9 @@ from millrace.llm import deobfuscation
 from millrace.llm.char_model import BOUNDARY, CONTEXTS, SYMBOLS
 from millrace.llm.deobfuscation import decode_spans, restore_texts
 from millrace.llm.queries import document_toxicity
-from millrace.llm.toxicity import fit_toxicity, score_toxicity
+from millrace.llm.toxicity import LENGTH_SCALE, STEM_CHARS, fit_toxicity, score_toxicity
 from millrace.llm.words import code_points
+from millrace.sources.tables import read_table
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import sql_frame
 
@@ -31,6 +33,8 @@ DISGUISES = {
     "worthlessssss": "worthless",
     "sc*m": "scum",
     "sc\N{ZERO WIDTH SPACE}um": "scum",
+    "worth less": "worthless",
+    "id io t,": "idiot,",
 }
 
 
@@ -70,6 +74,63 @@ def test_viterbi_finds_the_best_of_all_readings(model, span):
     assert decode_spans(["before", span, "4fter"], model.spelling)[1] in winners
 
 
+@pytest.mark.parametrize("repeats", [5, 200])
+def test_a_span_of_any_length_keeps_its_context(model, repeats):
+    spaced, dashed = " ".join("w0rthle$$" * repeats), ";".join(["1d10t"] * repeats)
+    expected = [" ".join(["worthless"] * repeats), ";".join(["idiot"] * repeats)]
+    assert restore_texts(pa.array([spaced, dashed]), model.spelling).to_pylist() == expected
+
+
+def test_scores_equal_those_worked_out_word_by_word(spark, model):
+    lexicon = model.lexicon
+    counts = {cue: (lexicon.toxic[at], lexicon.texts[at]) for at, cue in enumerate(lexicon.cues.to_pylist())}
+
+    def strength(word):
+        found = (counts[stem] for size in STEM_CHARS if (stem := f"{word} "[:size]) in counts)
+        return max(((bad + 2 - 2 * (bad * (n - bad) / n + 1) ** 0.5) / (n + 4) for bad, n in found), default=0)
+
+    def score(words):
+        strongest = sorted([0, 0, 0, *map(strength, words)], reverse=True)[:3]
+        brevity = -np.log1p(len(words) * LENGTH_SCALE / (len(words) + LENGTH_SCALE))
+        return 1 / (1 + np.exp(-model.intercept - model.weights @ [*strongest, brevity]))
+
+    texts = [f"{prose(size, size)} {end}" for size in (0, 9, 999, 1001, 5000) for end in ("", "scum", "loser idiot")]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id").toPandas()
+    assert scored.score.tolist() == pytest.approx([score(text.split()) for text in texts])
+
+
+def test_the_lexicon_keeps_every_cue(spark):
+    texts = [f"{prose(30_000, 1)} {number}" for number in range(2)] + ["kind", "words"]
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels_of(spark, enumerate([1, 1, 0, 0])))
+    stems = {f"{word} "[:size] for word in prose(30_000, 1).split() for size in STEM_CHARS}
+    assert len(stems) > 50_000 and set(model.lexicon.cues.to_pylist()) == stems
+
+
+def test_disguising_the_cue_words_hides_few_held_out_toxic_documents(spark, large_dir):
+    labels = read_table(spark, large_dir, "labels").where("doc_id % 3 > 0")
+    model = fit_toxicity(read_table(spark, large_dir, "documents"), labels)
+    is_strong = (model.lexicon.toxic >= 5) & (model.lexicon.toxic > 0.8 * model.lexicon.texts)
+    cues = set(model.lexicon.cues.filter(is_strong).to_pylist())
+    disguises = {
+        "none": lambda word: word,
+        "leetspeak": lambda word: word.translate(str.maketrans("aeios", "43105")),
+        "spacing": " ".join,
+        "dots": ".".join,
+        "cut": lambda word: f"{word[: len(word) // 2]} {word[len(word) // 2 :]}",
+        "repeats": lambda word: word[:2] + 3 * word[1] + word[2:],
+    }
+
+    def disguised(text, disguise):
+        return re.sub(r"\w+", lambda word: disguise(word[0]) if f"{word[0]} " in cues else word[0], text.lower())
+
+    texts = sql_frame(large_dir, "FROM documents JOIN labels USING (doc_id) WHERE toxic = 1 AND doc_id % 3 = 0").text
+    rows = [(kind, disguised(text, disguise)) for kind, disguise in disguises.items() for text in texts]
+    scored = score_toxicity(local_table(spark, rows, "kind string, text string"), model)
+    caught = scored.groupBy("kind").avg("predicted")
+    shares = dict(caught.collect())
+    assert shares["none"] > 0.85 and min(shares.values()) > 0.9 * shares["none"], shares
+
+
 def test_scores_see_through_disguises_anywhere_in_a_text(spark, model):
     toxic = [f"{prose(30, 2000)} {disguise}" for disguise in DISGUISES] + [f"{'bafo gudi ' * 200_000} 1d10t"]
     clean = [None, "", prose(30, 2000), prose(30, 2000), "a1" * 20_000]

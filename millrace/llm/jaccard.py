@@ -122,7 +122,10 @@ def jaccard_links(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float
 
 
 def jaccard_components(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """Return `doc_id`, `n_shingles` and `component_id`, the smallest id that links lead to, its own included."""
+    """Return `doc_id`, `n_shingles` and `component_id`, the smallest id that links lead to, its own included.
+
+    A text is shingled whole, which takes a few dozen times its size in a worker's memory.
+    """
     return _components(one_row_per_id(docs.select("doc_id", "text")), width, threshold)
 
 

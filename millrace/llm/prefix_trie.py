@@ -86,7 +86,7 @@ def build_trie(
 
 
 def with_texts(nodes: DataFrame, turns: DataFrame) -> DataFrame:
-    """Add the `role` and `text` of each node's last turn, from the rows that the trie was built of; null at the root."""
+    """Add the `role` and `text` of each node's last turn, given the rows of the trie; both are null at the root."""
     placed = in_order(_digested(turns), ["conv_id"], _ORDER, place="depth")
     return nodes.join(placed.select("conv_id", "depth", "role", "text"), ["conv_id", "depth"], "left")
 

@@ -90,3 +90,20 @@ def test_an_endless_conversation_is_split_into_parts_that_audit_as_one(spark):
     learned = "".join(text for role, text in turns if role == "assistant")
     digests = sha256(spoken.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
     assert audit_chats(parts).first()[:5] == (1, 3000, *digests)
+
+
+def test_random_logs_fold_as_if_replayed_event_by_event(spark):
+    chance, events, state = Random(4), [], {}
+    for seq in range(3000):
+        message = chance.randrange(20), chance.choice([0, 1, 2, 63, 64, 700]), chance.randrange(2)
+        kind = chance.choice(["create", "delta", "delta", "delta", "edit", "regenerate", "delete"])
+        role, text = chance.choice(["user", "assistant", None]), chance.choice([None, "", *FRAGMENTS])
+        events += [(*message, seq, kind, role, text)] * chance.choice([1, 1, 2])
+        own = state.setdefault(message, {"role": "", "text": "", "deleted": False})
+        own["role"] = role or own["role"]
+        own["text"] = own["text"] * (kind == "delta") + (text or "")
+        own["deleted"] = own["deleted"] if kind == "delta" else kind == "delete"
+    expected = {}
+    for (conv_id, *_), own in sorted(state.items()):
+        expected.setdefault(conv_id, []).extend([] if own["deleted"] else [(own["role"], own["text"])])
+    assert turns_of(format_chats(local_table(spark, chance.sample(events, len(events)), LOG))) == expected

@@ -1,3 +1,6 @@
+from collections import Counter
+from random import Random
+
 from pyspark.sql import functions as F
 
 from millrace.llm import sql
@@ -81,3 +84,24 @@ def test_the_job_matches_sql_and_the_labels_without_python(spark, medium_dir):
     assert not any(word in physical_plan(result) for word in ("Python", "Arrow", "Pandas"))
     judged = result.where("NOT base_failed").join(read_table(spark, medium_dir, "labels"), "doc_id").toPandas()
     assert (judged.kept == (judged.quality == 1)).mean() > 0.99
+
+
+def test_measures_equal_those_counted_in_plain_python(spark):
+    def measures(text):
+        words, lines = text.encode().split(), [line for line in text.split("\n") if line.encode().split()]
+        windows = list(zip(words, words[1:], words[2:], strict=False))
+        repeated = {at + step for at, own in enumerate(windows) if Counter(windows)[own] > 1 for step in range(3)}
+        symbols = sum(map(text.count, "#*$%&|<>"))
+        counts = len(words), len(b"".join(words).decode()), symbols, len(lines) - len(set(lines))
+        return *counts, len(repeated), len(words) < 50 or 2 * len(repeated) > len(words)
+
+    chance, pieces = Random(6), ["a", "b", "A", "😀", "#", "<", " ", " ", "\n", "\t", "\r", "\N{NO-BREAK SPACE}"]
+    texts = ["".join(chance.choices(pieces, k=chance.choice([0, 3, 60, 400]))) for _ in range(150)]
+    columns = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+    measured = measure_texts(documents(spark, enumerate(texts))).select("doc_id", *columns)
+    assert_same_rows(measured, [(doc_id, *measures(text)) for doc_id, text in enumerate(texts)])
+
+
+def test_rules_that_reject_equally_much_per_cost_go_by_cost_and_then_as_listed():
+    outcomes = [([True, False, False], 2), ([False, True, False], 1), ([False, False, True], 1)]
+    assert [step.rule for step in order_rules(RULES[:3], [2.0, 1.0, 1.0], outcomes)] == [RULES[1], RULES[2], RULES[0]]

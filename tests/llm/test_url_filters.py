@@ -65,7 +65,7 @@ def test_the_longest_rule_wins_in_a_short_list_and_in_a_long_one(spark, inline_r
         ("org", "/fr/", "allow"), ("org", "/fr/", "block"), ("é.com", "/Ü", "block"),
     ]
     unusable = [(None, "/", "block"), ("", "", "block"), ("co", "m", "block"), ("com", "/", "maybe")]
-    hosts = ["net", "B.NET", "a.b.net", "ab.net", "x.a.b.net", "b.net:80", "b.org", "c.org", "é.com", "É.com", "com", ""]
+    hosts = ["", *"net B.NET a.b.net ab.net x.a.b.net b.net:80 b.org c.org é.com É.com com".split()]
     paths = ["", "/", "/en/", "/en", "/EN/x", "/fr/a?b", "?/en/", "#/en/", "/Über", "/x\n/en/", "/go?u=http://b.net/"]
     urls = [f"http://{host}{path}" for host, path in product(hosts, paths)] + [None, "", "b.net/en/"] * 2
     parsed = local_table(spark, zip(urls), "url string").withColumns(url_parts(F.col("url")))

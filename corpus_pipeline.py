@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last return the columns
-that they were given, extra ones included. An empty table passes through as an empty table.
+that they were given, extra ones included. An empty table passes through as an empty table. Every stage takes very long
+texts whole; the three in the middle need a few dozen times the longest text's size in a worker's memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,10 @@ from millrace.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, among them all null, empty and short texts."""
+    """Drop the documents that a quality rule rejects, among them all null, empty and short texts.
+
+    Rows are judged one by one, so repeated ones stay or go together.
+    """
     return filter_quality(spread(docs))
 
 
@@ -28,7 +32,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document has, correct `n_chars`, and drop documents that lose all words."""
+    """Cut out passages that an earlier document has, correct `n_chars`, and drop documents that lose all words.
+
+    What remains of a document is kept however short it is, as it is clean text that no other has. Null and empty texts
+    and rows without an id stay as they are, and rows that share an id become the one with the greatest text.
+    """
     cleaned = remove_repeated_passages(spread(docs).select("doc_id", "text", F.struct("*").alias("row")))
     was_cut = F.col("n_removed_words") > 0
     row = F.col("row").withField("text", F.col("text"))
@@ -38,12 +46,18 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text. Null and empty texts stay."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontaminate(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, giving `doc_id`, `n_tokens`, `token_ids`, and `round_trip` for whether it decodes exactly."""
+    """Encode every row, giving `doc_id`, `n_tokens`, `token_ids`, and `round_trip` for whether it decodes exactly.
+
+    Null and empty texts have no tokens, and repeated rows are each encoded.
+    """
     return encode_documents(spread(docs), load_lattice())
 
 

@@ -1,15 +1,18 @@
-"""Decision trees with exact thresholds, where MLlib only tries the borders of a few bins. Labels count from 0."""
+"""Decision trees with exact thresholds, where MLlib only tries the borders of a few bins. Labels count from 0.
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+The nodes are a table, and rows carry their node from level to level, so a tree may grow with the data. A node is named
+by the way to it from the root: a 0 for each step to the values above a threshold, and a 1 for each to the others.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import materialize, spread
+from millrace.execution import local_table, materialize, spread
 from millrace.functions.columns import array_literal
-from millrace.operators.joins import join_lookup
+from millrace.operators.joins import BROADCAST_ROWS, join_lookup, union_all
 from millrace.operators.ordering import in_order
 
 # Splits whose impurities differ by no more than this are equally good.
@@ -22,26 +25,28 @@ CRITERIA = {
     "misclass": lambda shares: f"1 - greatest({', '.join(shares)})",
 }
 
-# The rows of each class in the nodes of one level, which go by their position in the list of all nodes.
-Level = Mapping[int, Sequence[int]]
+# Rows that descend a tree which is small enough to broadcast are saved after this many levels.
+_LEVELS_PER_SAVE = 16
+
+_TESTS = "node string, feature_no int, threshold double"
 
 
-class Node(NamedTuple):
-    """A tree node. Values above the threshold go to child 2 * node_id + 1, the others to 2 * node_id + 2."""
+class Tree(NamedTuple):
+    """The `size` nodes, and the depth of the deepest.
 
-    node_id: int
-    tree_depth: int
-    feature: str | None
-    threshold: float | None
-    row_count: int
-    predicted: int
-    purity: float
+    They have `node`, `tree_depth`, `row_count`, the `predicted` label and its share `purity`, and unless they are
+    leaves a `feature_no`, its name `feature`, and a `threshold`.
+    """
+
+    nodes: DataFrame
+    size: int
+    depth: int
 
 
 def best_splits(rows: DataFrame, features: Sequence[str], label: str, classes: int = 2) -> DataFrame:
     """Give each non-constant feature's best threshold under every criterion; the lowest wins a tie."""
-    examples = rows.select(F.lit(0), _values(features), label, F.lit(1)).toDF("node", "values", "label", "count")
-    splits = _candidate_splits(examples, *_measure(examples, classes), classes)
+    examples = rows.select(F.lit(""), _values(features), label, F.lit(1)).toDF("node", "values", "label", "count")
+    splits = _candidate_splits(examples, _root(examples, classes), 1, examples.count(), classes)
     scores = F.create_map(*(part for name in CRITERIA for part in (F.lit(name), _impurity(name, classes))))
     scored = splits.select("*", F.explode(scores).alias("criterion", "impurity"))
     best = _least_impure(scored, ["feature_no", "criterion"], len(features) * len(CRITERIA))
@@ -59,45 +64,46 @@ def grow_tree(
     leaf_purity: float = 0.99,
     classes: int = 2,
     packed_in: str | None = None,
-) -> list[Node]:
-    """Grow a tree with one pass over the distinct rows per level, and return its nodes, level by level.
+) -> Tree:
+    """Grow a tree with one pass per level over the distinct rows that have not reached a leaf.
 
     A node stays a leaf at `max_depth`, with at most `leaf_rows` rows, with at least `leaf_purity`, or when no
     feature varies in it. Ties between splits go to the earlier feature, then to the lower threshold. The features
     are columns, or the elements of the array column `packed_in`.
     """
-    labelled = rows.select(_values(features, packed_in), label).toDF("values", "label")
-    examples = materialize(spread(labelled.groupBy("values", "label").count()))
-    level, distinct_rows = _measure(examples, classes)
-    nodes = [_leaf(0, counts) for counts in level.values()]
-    while True:
-        growing = {
-            place: counts
-            for place, counts in level.items()
-            if nodes[place].tree_depth != max_depth and sum(counts) > leaf_rows and nodes[place].purity < leaf_purity
-        }
-        if not growing:
-            return nodes
-        placed = examples.withColumn("node", _node_reached(nodes, features))
-        splits = _candidate_splits(placed, growing, distinct_rows, classes)
-        scored = splits.withColumn("impurity", _impurity(criterion, classes))
-        level = {}
-        for split in sorted(_least_impure(scored, ["node"], len(growing)).collect()):
-            parent = nodes[split.node]
-            nodes[split.node] = parent._replace(feature=features[split.feature_no], threshold=split.threshold)
-            for side, counts in enumerate((split.above, split.below), start=1):
-                level[len(nodes)] = counts
-                nodes.append(_leaf(2 * parent.node_id + side, counts))
+    labelled = rows.select(F.lit(""), _values(features, packed_in), label).toDF("node", "values", "label")
+    examples = materialize(spread(labelled.groupBy(*labelled.columns).count()))
+    grows, distinct_rows = (F.col("row_count") > leaf_rows) & (F.col("purity") < leaf_purity), examples.count()
+    levels, tests = [_described(_root(examples, classes))], [local_table(rows.sparkSession, [], _TESTS)]
+    while len(levels) - 1 != max_depth and (width := (growing := levels[-1].where(grows)).count()):
+        examples = materialize(join_lookup(examples, growing.select("node"), ["node"], width, "left_semi"))
+        splits = _candidate_splits(examples, growing, width, distinct_rows, classes)
+        best = materialize(_least_impure(splits.withColumn("impurity", _impurity(criterion, classes)), ["node"], width))
+        tests.append(best.select(*tests[0].columns))
+        levels.append(_described(best.selectExpr("stack(2, node || '0', above, node || '1', below) AS (node, totals)")))
+        examples = _descend(examples, tests[-1], width)
+    nodes = union_all(levels).drop("totals").join(union_all(tests), "node", "left")
+    nodes = materialize(nodes.withColumn("feature", F.get(array_literal(features, "string"), "feature_no")))
+    return Tree(nodes, *nodes.agg(F.count("*"), F.zeroifnull(F.max("tree_depth"))).first())
 
 
 def with_tree_prediction(
-    rows: DataFrame, nodes: Sequence[Node], features: Sequence[str], packed_in: str | None = None
+    rows: DataFrame, tree: Tree, features: Sequence[str], packed_in: str | None = None
 ) -> DataFrame:
     """Add the `leaf_depth`, `predicted` label and `purity` of the leaf that each row reaches."""
-    leaves = ({"leaf_depth": node.tree_depth, "predicted": node.predicted, "purity": node.purity} for node in nodes)
-    listed = array_literal(leaves, "struct<leaf_depth: int, predicted: int, purity: double>")
-    reached = rows.withColumn("values", _values(features, packed_in))
-    return reached.withColumn("leaf", F.get(listed, _node_reached(nodes, features))).select(*rows.columns, "leaf.*")
+    tests = tree.nodes.select("node", "feature_no", "threshold").dropna()
+    placed = rows.select(F.lit(""), _values(features, packed_in), F.struct("*")).toDF("node", "values", "row")
+    for level in range(1, tree.depth + 1):
+        placed = _descend(placed, tests, tree.size)
+        if tree.size > BROADCAST_ROWS or level % _LEVELS_PER_SAVE == 0:
+            placed = materialize(placed)
+    leaves = tree.nodes.selectExpr("node", "tree_depth AS leaf_depth", "predicted", "purity")
+    return join_lookup(placed, leaves, ["node"], tree.size, "left").select("row.*", *leaves.columns[1:])
+
+
+def heap_number() -> Column:
+    """Number each `node` of up to 61 levels: node n has 2n + 1 above its threshold, and 2n + 2 below."""
+    return F.conv(F.concat(F.lit("1"), "node"), 2, 10).cast("bigint") - 1
 
 
 def _values(features: Sequence[str], packed_in: str | None = None) -> Column:
@@ -108,41 +114,31 @@ def _class_counts(classes: int) -> list[Column]:
     return [F.expr(f"sum(if(label = {label}, count, 0)) AS class_{label}") for label in range(classes)]
 
 
-def _measure(examples: DataFrame, classes: int) -> tuple[Level, int]:
-    """Return the level of the root, and the number of examples."""
-    length, *counts = examples.agg(F.count("*"), *_class_counts(classes)).first()
-    return {0: counts} if length else {}, length
-
+def _root(examples: DataFrame, classes: int) -> DataFrame:
+    """The root with its `totals`, the rows of each class; there is none without examples."""
+    return materialize(examples.groupBy("node").agg(F.array(*_class_counts(classes)).alias("totals")))
 
-def _leaf(node_id: int, counts: Sequence[int]) -> Node:
-    depth = (node_id + 1).bit_length() - 1
-    return Node(node_id, depth, None, None, sum(counts), counts.index(max(counts)), max(counts) / sum(counts))
 
+def _described(level: DataFrame) -> DataFrame:
+    return level.selectExpr(
+        "*",
+        "length(node) AS tree_depth",
+        "aggregate(totals, 0L, (so_far, own) -> so_far + own) AS row_count",
+        "int(array_position(totals, array_max(totals)) - 1) AS predicted",
+    ).withColumn("purity", F.array_max("totals") / F.col("row_count"))
 
-def _node_reached(nodes: Sequence[Node], features: Sequence[str]) -> Column:
-    """The position of the leaf that a row's `values` lead to. Children are listed in the order of their parents."""
-    children = accumulate((2 * (node.feature is not None) for node in nodes), initial=1)
-    tests = array_literal(
-        (
-            node.feature and {"position": features.index(node.feature), "threshold": node.threshold, "above": child}
-            for node, child in zip(nodes, children, strict=False)
-        ),
-        "struct<position: int, threshold: double, above: int>",
-    )
-
-    def descend(node: Column, _: Column) -> Column:
-        test = F.get(tests, node)
-        return F.coalesce(test["above"] + (F.get("values", test["position"]) <= test["threshold"]).cast("int"), node)
 
-    return F.aggregate(F.array_repeat(F.lit(0), nodes[-1].tree_depth if nodes else 0), F.lit(0), descend)
+def _descend(placed: DataFrame, tests: DataFrame, test_count: int) -> DataFrame:
+    """Move each row to a child of its `node`, unless that has no test."""
+    turn = F.expr("string(int(get(values, feature_no) <= threshold))")
+    tested = join_lookup(placed, tests, ["node"], test_count, "left")
+    return tested.withColumn("node", F.concat_ws("", "node", turn)).drop("feature_no", "threshold")
 
 
-def _candidate_splits(examples: DataFrame, level: Level, example_count: int, classes: int) -> DataFrame:
+def _candidate_splits(examples: DataFrame, level: DataFrame, width: int, example_count: int, classes: int) -> DataFrame:
     """List every midpoint between a feature's consecutive values in a node, with the counts on both sides."""
-    totals = F.get(array_literal(map(level.get, range(max(level, default=0) + 1)), "array<bigint>"), "node")
     counts = (
-        examples.where(totals.isNotNull())
-        .selectExpr("node", "label", "count", "posexplode(values) AS (feature_no, value)")
+        examples.selectExpr("node", "label", "count", "posexplode(values) AS (feature_no, value)")
         .groupBy("node", "feature_no", "value")
         .agg(*_class_counts(classes))
     )
@@ -152,7 +148,7 @@ def _candidate_splits(examples: DataFrame, level: Level, example_count: int, cla
     )
     below = [f"({so_far} - {own})" for so_far, own in running.items()]
     above = [f"(totals[{label}] - {part})" for label, part in enumerate(below)]
-    candidates = walked.where("previous IS NOT NULL").withColumn("totals", totals)
+    candidates = join_lookup(walked.where("previous IS NOT NULL"), level.select("node", "totals"), ["node"], width)
     return candidates.selectExpr(
         "node",
         "feature_no",

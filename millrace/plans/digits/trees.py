@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import local_table, materialize
+from millrace.execution import materialize
 from millrace.functions.sampling import draw_order
 from millrace.ml.metrics import accuracy
 from millrace.ml.trees import grow_tree, with_tree_prediction
@@ -15,11 +15,6 @@ from millrace.workspace import job_folder
 
 PIXELS = tuple(f"pixel_{number}" for number in range(SIDE * SIDE))
 
-# Node ids double with every level, so they are stored as text.
-_NODES = (
-    "node_id string, tree_depth int, feature string, threshold double, row_count bigint, predicted int, purity double"
-)
-
 logger = logging.getLogger(__name__)
 
 
@@ -33,11 +28,11 @@ def digit_decision_tree(
     output = output or job_folder(spark, "digit_decision_tree", data_dir)
     images = grids(spark, data_dir).withColumn("held_out", draw_order("scan_id", seed=1) < "4")
     training = images.where(is_labelled() & ~F.col("held_out"))
-    nodes = grow_tree(training, PIXELS, "digit", max_depth=max_depth, classes=DIGITS, packed_in="pixels")
-    save_table(local_table(spark, [(str(node_id), *rest) for node_id, *rest in nodes], _NODES), f"{output}/nodes")
+    tree = grow_tree(training, PIXELS, "digit", max_depth=max_depth, classes=DIGITS, packed_in="pixels")
+    save_table(tree.nodes, f"{output}/nodes")
 
-    classified = with_tree_prediction(images, nodes, PIXELS, "pixels").drop("pixels")
-    scored = materialize(classified.where(F.lit(bool(nodes))))
+    classified = with_tree_prediction(images, tree, PIXELS, "pixels").drop("pixels")
+    scored = materialize(classified.where(F.lit(tree.size > 0)))
     tested = scored.where(is_labelled() & F.col("held_out")).agg(accuracy("digit", "predicted").alias("accuracy"))
     logger.info("Held-out accuracy of the digit tree: %s", save_table(tested, f"{output}/accuracy").first().accuracy)
     return scored

@@ -11,7 +11,7 @@ from millrace.ml.features import fit_scales, scaled
 from millrace.ml.knn import neighbour_votes
 from millrace.ml.linear import PENALTIES, LinearSetting, linear_trainer
 from millrace.ml.metrics import accuracy
-from millrace.ml.trees import best_splits, grow_tree, with_tree_prediction
+from millrace.ml.trees import best_splits, grow_tree, heap_number, with_tree_prediction
 from millrace.ml.tuning import FOLDS
 from millrace.plans.passengers.features import PLAIN_FEATURES, complete_passengers, labelled
 
@@ -25,12 +25,9 @@ def passenger_decision_tree(
     spark: SparkSession, data_dir: str, criterion: str = "gini", max_depth: int = 10
 ) -> DataFrame:
     """Grow a survival tree with exact thresholds, and list its nodes with their class and purity."""
-    nodes = grow_tree(labelled(complete_passengers(spark, data_dir)), PLAIN_FEATURES, "survived", criterion, max_depth)
-    return local_table(
-        spark,
-        nodes,
-        "node_id int, tree_depth int, feature string, threshold double, row_count bigint, predicted int, purity double",
-    )
+    tree = grow_tree(labelled(complete_passengers(spark, data_dir)), PLAIN_FEATURES, "survived", criterion, max_depth)
+    node_id = heap_number().cast("int").alias("node_id")
+    return tree.nodes.select(node_id, "tree_depth", "feature", "threshold", "row_count", "predicted", "purity")
 
 
 def passenger_tree_validation(
@@ -41,10 +38,10 @@ def passenger_tree_validation(
 
     def validate(fold: int) -> tuple:
         held_out = fold_number("passenger_id", folds=FOLDS) == fold
-        nodes = grow_tree(examples.where(~held_out), PLAIN_FEATURES, "survived", criterion, max_depth)
+        tree = grow_tree(examples.where(~held_out), PLAIN_FEATURES, "survived", criterion, max_depth)
         shares = (accuracy(F.when(part, F.col("survived")), "predicted") for part in (~held_out, held_out))
-        scored = with_tree_prediction(examples, nodes, PLAIN_FEATURES)
-        return fold, len(nodes), *scored.agg(F.count_if(held_out), *shares).first()
+        scored = with_tree_prediction(examples, tree, PLAIN_FEATURES)
+        return fold, tree.size, *scored.agg(F.count_if(held_out), *shares).first()
 
     schema = "fold int, node_count int, test_rows bigint, train_accuracy double, test_accuracy double"
     return local_table(spark, concurrently(spark, validate, range(FOLDS)), schema)

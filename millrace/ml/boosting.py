@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.execution import task_count
@@ -51,6 +51,16 @@ class _Step(NamedTuple):
     value: np.ndarray
 
 
+class _Block(NamedTuple):
+    """Some rows, held once for all settings. Only their `node` and their `residual` have a line per setting."""
+
+    values: np.ndarray
+    bins: np.ndarray
+    weight: np.ndarray
+    node: np.ndarray
+    residual: np.ndarray
+
+
 @dataclass(frozen=True)
 class BoostedModels:
     """The fitted trees. Fit number `split * len(settings) + n` is that of setting n on that split."""
@@ -77,15 +87,13 @@ def fit_boosting(
     A feature is split at up to `bins` of its distinct values, evenly spaced in their order.
     """
     shared_folder(training.sparkSession)
-    growth = _Growth(_borders(training, features, bins), settings)
-    root = growth.fits + F.col("split") * len(settings) + F.col("setting")
-    copies = training.withColumn("setting", F.explode(F.lit(list(range(len(settings))))))
+    growth = _Growth(borders := _borders(training, features, bins), settings)
     tasks = task_count(training.sparkSession, training.count() * len(settings), 20_000)
-    values = F.array(root, "weight", "label", *features).cast("array<double>").alias("values")
-    binned = copies.select(values).repartition(tasks).mapInArrow(growth.binner(), "block binary")
+    values = F.array("split", "weight", "label", *features).cast("array<double>").alias("values")
+    packed = training.select(values).repartition(tasks).mapInArrow(_pack_batches, "block binary")
     # The blocks are an RDD since there are a thousand short passes, and planning a query would take most of each.
-    width, levels = 3 + 2 * len(features), math.ceil(math.log(tasks, FAN_IN))
-    blocks, steps = binned.rdd.map(lambda row: np.frombuffer(row.block).reshape(-1, width)).persist(_KEPT), []
+    start, levels = partial(_first_block, borders, growth.first_bins, len(settings)), math.ceil(math.log(tasks, FAN_IN))
+    blocks, steps = packed.rdd.map(start).persist(_KEPT), []
     while len(growth.open_fit):
         pending = steps[len(steps) - len(steps) % _STEPS_PER_SAVE :]
         measure = partial(_histograms, pending, growth.fits, len(growth.open_fit), len(growth.feature_of_bin))
@@ -96,7 +104,7 @@ def fit_boosting(
     return BoostedModels(growth.fits, steps)
 
 
-def _saved(blocks: RDD, update: Callable[[np.ndarray], np.ndarray]) -> RDD:
+def _saved(blocks: RDD, update: Callable[[_Block], _Block]) -> RDD:
     updated = blocks.map(update).persist(_KEPT)
     updated.checkpoint()
     updated.count()
@@ -117,26 +125,27 @@ def _borders(training: DataFrame, features: Sequence[str], bins: int) -> np.ndar
 
 def _replay(steps: Sequence[_Step], node: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Move rows through the steps; return the nodes that they reach and what their predictions gain."""
-    node, gained, rows = node.astype(np.int64), np.zeros(len(node)), np.arange(len(node))
+    node, gained, rows = node.astype(np.int64), np.zeros(node.shape), np.arange(len(values))
     for feature, threshold, following, value in steps:
         way = 2 * node + (values[rows, feature[node]] > threshold[node])
         node, gained = following.take(way), gained + value.take(way)
     return node, gained
 
 
-def _advance(steps: Sequence[_Step], finished: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """Apply steps to rows of node, weight, residual, feature values and bins, and drop those of finished fits."""
-    node, gained = _replay(steps, matrix[:, 0], matrix[:, 3:])
-    return np.column_stack([node, matrix[:, 1], matrix[:, 2] - gained, matrix[:, 3:]])[~np.isin(node, finished)]
+def _advance(steps: Sequence[_Step], finished: np.ndarray, block: _Block) -> _Block:
+    """Apply steps to a block, and drop the settings that have finished on all its rows."""
+    node, gained = _replay(steps, block.node, block.values)
+    goes_on = ~np.isin(node, finished).all(axis=1)
+    return block._replace(node=node[goes_on].astype(np.int32), residual=(block.residual - gained)[goes_on])
 
 
-def _histograms(pending: Sequence[_Step], first_open: int, nodes: int, bins: int, matrix: np.ndarray) -> np.ndarray:
+def _histograms(pending: Sequence[_Step], first_open: int, nodes: int, bins: int, block: _Block) -> np.ndarray:
     """The weight and the weighted residual in each bin of each open node."""
-    node, gained = _replay(pending, matrix[:, 0], matrix[:, 3:])
-    is_open, features = node >= first_open, (matrix.shape[1] - 3) // 2
-    slots = (matrix[is_open, -features:].astype(np.int64) + (node[is_open, None] - first_open) * bins).ravel()
-    amounts = matrix[:, 1], matrix[:, 1] * (matrix[:, 2] - gained)
-    return np.array([np.bincount(slots, np.repeat(own[is_open], features), nodes * bins) for own in amounts])
+    node, gained = _replay(pending, block.node, block.values)
+    _, row = is_open = np.nonzero(node >= first_open)
+    slots = (block.bins[row] + (node[is_open][:, None] - first_open) * bins).ravel()
+    amounts = block.weight[row], block.weight[row] * (block.residual - gained)[is_open]
+    return np.array([np.bincount(slots, np.repeat(own, block.bins.shape[1]), nodes * bins) for own in amounts])
 
 
 class _Growth:
@@ -152,7 +161,7 @@ class _Growth:
         self.fits = len(self._borders)
         used = np.arange(borders.shape[2]) <= np.isfinite(borders).sum(axis=2).max(axis=0)[:, None]
         self.feature_of_bin, self._place_of_bin = np.nonzero(used)
-        self.open_fit = np.arange(self.fits)
+        self.first_bins, self.open_fit = np.flatnonzero(self._place_of_bin == 0), np.arange(self.fits)
         self._grown, self._depth = np.full(self.fits, -1), np.zeros(self.fits, np.int64)
 
     @property
@@ -160,11 +169,6 @@ class _Growth:
         """The fits that have all their trees."""
         return np.flatnonzero(self._grown >= self._trees)
 
-    def binner(self) -> partial:
-        """A function that appends their bins to rows that are still at their first root."""
-        first_bins = np.flatnonzero(self._place_of_bin == 0)
-        return partial(_append_bins, self._borders, first_bins)
-
     def decide(self, histograms: np.ndarray) -> _Step:
         """Split each open node where that lowers its squared error most, and start new trees where one is done."""
         fit = self.open_fit
@@ -205,10 +209,15 @@ class _Growth:
         return best, most[:, 0] > 0, *np.where(most > 0, sides, total)
 
 
-def _append_bins(
-    borders: np.ndarray, first_bins: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for matrix in (to_matrix(batch[0]) for batch in batches):
-        fit = matrix[:, 0].astype(np.int64) - len(borders)
-        bins = [first + (borders[fit, n] < matrix[:, 3 + n, None]).sum(axis=1) for n, first in enumerate(first_bins)]
-        yield pa.record_batch({"block": [np.column_stack([matrix, *bins]).tobytes()]})
+def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"block": [to_matrix(batch[0]).tobytes()]}) for batch in batches)
+
+
+def _first_block(borders: np.ndarray, first_bins: np.ndarray, settings: int, packed: Row) -> _Block:
+    """Bin rows of split, weight, label and features, and put each at the root of its split's fit of every setting."""
+    matrix = np.frombuffer(packed.block).reshape(-1, 3 + len(first_bins))
+    split, values = matrix[:, 0].astype(np.int32), matrix[:, 3:].copy()
+    bins = [first + (borders[split, n] < values[:, [n]]).sum(axis=1) for n, first in enumerate(first_bins)]
+    roots = (len(borders) + split) * settings + np.arange(settings, dtype=np.int32)[:, None]
+    labels = np.tile(matrix[:, 2], (settings, 1))
+    return _Block(values, np.column_stack(bins).astype(np.int32), matrix[:, 1].copy(), roots, labels)

@@ -6,23 +6,19 @@ that are still apart after that.
 """
 
 import math
-from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import materialize
-from millrace.functions.columns import array_literal
+from millrace.execution import local_table, materialize
 from millrace.operators.blocks import compare_blocks
 from millrace.operators.components import connected_components
-from millrace.operators.joins import salted_join
+from millrace.operators.joins import join_lookup, salted_join
 from millrace.operators.matrices import to_matrix
 from millrace.operators.neighbours import nearest_neighbours
 from millrace.operators.ordering import numbered
 
-# Nearby cells are found by a join on this many axes, and a filter on the rest.
-_JOINED_AXES = 3
 _BLOCK_POINTS = 1024
 
 
@@ -34,7 +30,8 @@ def with_dense_groups(rows: DataFrame, dimensions: int, radius: float, min_neigh
     """
     points = numbered(rows.groupBy("vector").count(), ["vector"], "id")
     found = nearest_neighbours(points, points, max(1, min_neighbours)).where(F.sqrt("squared_distance") <= radius)
-    near = materialize(found.join(points.selectExpr("id AS neighbour_id", "count AS copies"), "neighbour_id"))
+    copies = points.selectExpr("id AS neighbour_id", "count AS copies")
+    near = join_lookup(materialize(found), copies, ["neighbour_id"], points.count())
     counted = points.join(near.groupBy("id").agg(F.sum("copies").alias("others")), "id", "left")
     cores = counted.where(F.col("count") - 1 + F.zeroifnull("others") >= min_neighbours).select("id", "vector")
 
@@ -61,7 +58,8 @@ def _core_components(cores: DataFrame, dimensions: int, radius: float) -> DataFr
         gaps = (f"pow(greatest({other_low}[{n}] - {high}[{n}], {low}[{n}] - {other_high}[{n}], 0), 2)" for n in axes)
         return F.sqrt(F.expr(" + ".join(gaps))) <= radius
 
-    nearby = _cell_pairs(cells, min(dimensions, _JOINED_AXES), math.ceil(radius / side))
+    nearby = nearby_cubes(cells, dimensions, radius / side).join(cells, "cube").selectExpr("other AS cube", "one")
+    nearby = nearby.join(cells.toDF("cube", "other"), "cube").drop("cube")
     pairs = materialize(nearby.where(within_reach("one.low", "one.high", "other.low", "other.high")))
     sure = pairs.where(within_reach("one.envoy", "one.envoy", "other.envoy", "other.envoy"))
     labels = connected_components(sure.selectExpr("0 AS graph", "one.node AS src", "other.node AS dst"))
@@ -86,9 +84,22 @@ def _core_components(cores: DataFrame, dimensions: int, radius: float) -> DataFr
     return labelled.select("id", F.coalesce("component", "node").alias("component"))
 
 
-def _cell_pairs(cells: DataFrame, joined_axes: int, reach: int) -> DataFrame:
-    """Each pair of cells, as `one` and `other`, that are at most `reach` cells apart on the first axes."""
-    steps = F.explode(array_literal(product(range(-reach, reach + 1), repeat=joined_axes), "array<bigint>"))
-    columns = cells.select(F.slice("cube", 1, joined_axes).alias("column"), "one")
-    moved = columns.withColumn("step", steps).select(F.zip_with("column", "step", lambda a, b: a + b), "one")
-    return columns.join(moved.toDF("column", "other"), "column").where("one.node < other.node").drop("column")
+def nearby_cubes(cubes: DataFrame, dimensions: int, reach: float) -> DataFrame:
+    """Each pair of occupied cubes, as `cube` and the greater `other`, whose gap is at most `reach` sides.
+
+    Pairs of the cubes' first coordinates are extended one axis at a time, and stay only while both are occupied and
+    within reach. So every axis prunes, and empty space is never listed. A prefix with many extensions is salted.
+    """
+    pairs = local_table(cubes.sparkSession, [([], [], 0.0)], "stem array<bigint>, other array<bigint>, gap double")
+    steps = F.explode(F.sequence(F.lit(-1 - int(reach)), F.lit(1 + int(reach))))
+    for axis in range(dimensions):
+        occupied = materialize(cubes.select(F.slice("cube", 1, axis + 1).alias("cube")).distinct())
+        longer = salted_join(occupied.withColumn("stem", F.slice("cube", 1, axis)), pairs, ["stem"], ["cube"])
+        moved = longer.withColumn("step", steps).selectExpr(
+            "cube AS stem",
+            f"array_append(other, cube[{axis}] + step) AS other",
+            "gap + pow(greatest(abs(step) - 1, 0), 2) AS gap",
+        )
+        near = moved.where((F.col("gap") <= reach**2) & (F.col("stem") <= F.col("other")))
+        pairs = materialize(near.join(occupied.toDF("other"), "other", "left_semi"))
+    return pairs.where("stem < other").selectExpr("stem AS cube", "other")

@@ -9,6 +9,7 @@ from millrace.ml.mixture import fit_mixture
 from millrace.operators import neighbours
 from millrace.operators.blocks import compare_blocks
 from millrace.operators.components import connected_components
+from millrace.operators.dense_groups import nearby_cubes
 from millrace.operators.kmeans import fit_kmeans
 from millrace.operators.passes import NotConvergedError
 from tests import brute_force
@@ -84,3 +85,12 @@ def test_a_fit_that_runs_out_of_passes_raises(spark, monkeypatch, limit, fit):
     monkeypatch.setattr(f"millrace.{limit}", 1)
     with pytest.raises(NotConvergedError):
         fit(spark.range(300).selectExpr("array(sin(id), cos(id * id)) AS vector"))
+
+
+def test_cubes_pair_up_only_if_they_are_near_on_all_axes(spark):
+    # The cubes are alike on the first three axes, and only the last tells them apart.
+    cubes = np.unique(np.random.default_rng(2).integers(0, [2, 4, 2, 400], (600, 4)), axis=0)
+    gaps = np.square(np.maximum(np.abs(cubes[:, None] - cubes) - 1, 0)).sum(axis=2)
+    expected = cubes[np.argwhere(np.triu(gaps <= 2.002**2, 1))].tolist()
+    found = nearby_cubes(local_table(spark, zip(cubes.tolist()), "cube array<bigint>"), 4, 2.002).collect()
+    assert sorted(map(list, found)) == expected and len(found) < 5 * len(cubes)

@@ -54,7 +54,8 @@ def find_contamination(
     - `item_ids`: the matched items, sorted. An item without an id hits words but is not listed.
     - `contaminated`: whether any words are hit, and at least `percent` of them.
 
-    Rows are judged one by one, repeated or not. An empty benchmark hits nothing.
+    Rows are judged one by one, repeated or not. An empty benchmark hits nothing. A text is indexed whole, which takes a
+    few dozen times its size in a worker's memory.
     """
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     match = f"struct<start: int, length: int, item_id: {id_type}, item_start: int>"

@@ -8,12 +8,12 @@ import numpy as np
 from tests.llm.corpus import invented_words
 
 
-def edited_copies(count: int) -> list[tuple[list[str], list[str]]]:
-    """Passages of 50 to 100 words, each with a copy in which 5%, 10%, 15% or 20% of the words are edited."""
+def edited_copies(count: int, fewest: int = 50, most: int = 100) -> list[tuple[list[str], list[str]]]:
+    """Passages of `fewest` to `most` words, each with a copy in which 5%, 10%, 15% or 20% of them are edited."""
     # The passages and their corrupted copies are made up for the tests.
     chance, pairs = Random(7), []
     for number in range(count):
-        source = invented_words(chance.randint(50, 100), 50_000 + number)
+        source = invented_words(chance.randint(fewest, most), 50_000 + number)
         copy = list(source)
         for place in sorted(chance.sample(range(len(source)), len(source) * (1 + number % 4) // 20), reverse=True):
             other = f"other{number}x{place}"

@@ -3,7 +3,7 @@ import pytest
 
 from millrace.execution import local_table
 from millrace.ml.clustering import connected_clusters, spectral_clusters
-from millrace.ml.spectral import spectral_embedding
+from millrace.ml.spectral import deal_edges, spectral_embedding
 from millrace.plans.digits.similarity import digit_spectral_embedding
 from tests import brute_force
 from tests.plans.test_digits import GRIDS
@@ -38,6 +38,15 @@ def test_the_embedding_matches_a_dense_solver(spark, nodes, parts, dimensions):
     assert parts > dimensions or np.linalg.svd(true.T @ found, compute_uv=False).min() > 0.9999
 
 
+def test_the_edges_of_a_hub_are_spread_over_all_blocks(spark):
+    star = spark.range(1, 3001).selectExpr("stack(2, 0L, id, id, 0L) AS (src_id, dst_id)", "1D AS weight")
+    degrees = star.groupBy("src_id").sum("weight").toDF("src_id", "degree")
+    # A block has about 300 leaves, and the hub's own keeps their edges in both directions.
+    assert max(size for _, size in deal_edges(star, degrees, 3001, 10).groupBy("block").count().collect()) < 700
+    embedding = spectral_embedding(star, 1, block_edges=750)
+    assert np.abs(embedding.nodes.toPandas().coordinates.tolist()) == pytest.approx(6000**-0.5, rel=1e-2)
+
+
 @pytest.mark.parametrize("cluster", [connected_clusters, spectral_clusters])
 def test_a_small_part_joins_the_cluster_next_to_it(spark, cluster):
     centres = np.repeat([0, 100, 1], [60, 50, 15])

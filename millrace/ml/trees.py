@@ -64,12 +64,14 @@ def grow_tree(
     leaf_purity: float = 0.99,
     classes: int = 2,
     packed_in: str | None = None,
+    features_per_split: int | None = None,
 ) -> Tree:
     """Grow a tree with one pass per level over the distinct rows that have not reached a leaf.
 
     A node stays a leaf at `max_depth`, with at most `leaf_rows` rows, with at least `leaf_purity`, or when no
     feature varies in it. Ties between splits go to the earlier feature, then to the lower threshold. The features
-    are columns, or the elements of the array column `packed_in`.
+    are columns, or the elements of the array column `packed_in`. With `features_per_split`, each node considers only
+    that many of them, drawn by a hash of its name.
     """
     labelled = rows.select(F.lit(""), _values(features, packed_in), label).toDF("node", "values", "label")
     examples = materialize(spread(labelled.groupBy(*labelled.columns).count()))
@@ -77,7 +79,8 @@ def grow_tree(
     levels, tests = [_described(_root(examples, classes))], [local_table(rows.sparkSession, [], _TESTS)]
     while len(levels) - 1 != max_depth and (width := (growing := levels[-1].where(grows)).count()):
         examples = materialize(join_lookup(examples, growing.select("node"), ["node"], width, "left_semi"))
-        splits = _candidate_splits(examples, growing, width, distinct_rows, classes)
+        offered = _with_drawn_features(examples, growing, width, len(features), features_per_split)
+        splits = _candidate_splits(offered, growing, width, distinct_rows, classes)
         best = materialize(_least_impure(splits.withColumn("impurity", _impurity(criterion, classes)), ["node"], width))
         tests.append(best.select(*tests[0].columns))
         levels.append(_described(best.selectExpr("stack(2, node || '0', above, node || '1', below) AS (node, totals)")))
@@ -135,10 +138,21 @@ def _descend(placed: DataFrame, tests: DataFrame, test_count: int) -> DataFrame:
     return tested.withColumn("node", F.concat_ws("", "node", turn)).drop("feature_no", "threshold")
 
 
+def _with_drawn_features(examples: DataFrame, level: DataFrame, width: int, size: int, count: int | None) -> DataFrame:
+    """Blank out all but `count` of the `size` values, the same ones throughout a node."""
+    if count is None:
+        return examples
+    shuffled = f"array_sort(transform(sequence(0, {size - 1}), n -> struct(xxhash64(node, n), n AS feature_no)))"
+    drawn = level.selectExpr("node", f"slice({shuffled}.feature_no, 1, {count}) AS drawn")
+    blanked = F.transform("values", lambda value, number: F.when(F.array_contains("drawn", number), value))
+    return join_lookup(examples, drawn, ["node"], width * count).withColumn("values", blanked)
+
+
 def _candidate_splits(examples: DataFrame, level: DataFrame, width: int, example_count: int, classes: int) -> DataFrame:
     """List every midpoint between a feature's consecutive values in a node, with the counts on both sides."""
     counts = (
         examples.selectExpr("node", "label", "count", "posexplode(values) AS (feature_no, value)")
+        .where("value IS NOT NULL")
         .groupBy("node", "feature_no", "value")
         .agg(*_class_counts(classes))
     )

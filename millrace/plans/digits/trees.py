@@ -19,16 +19,22 @@ logger = logging.getLogger(__name__)
 
 
 def digit_decision_tree(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_depth: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_depth: int | None = None,
+    pixels_per_split: int | None = None,
 ) -> DataFrame:
     """Grow a ten-class tree with exact thresholds on three quarters of the grids, and classify every grid with it.
 
-    The tree's `nodes` and its held-out `accuracy` are saved under `output`.
+    The tree's `nodes` and its held-out `accuracy` are saved under `output`. With `pixels_per_split`, each node chooses
+    among that many random pixels, which is faster and a little less accurate.
     """
     output = output or job_folder(spark, "digit_decision_tree", data_dir)
     images = grids(spark, data_dir).withColumn("held_out", draw_order("scan_id", seed=1) < "4")
     training = images.where(is_labelled() & ~F.col("held_out"))
-    tree = grow_tree(training, PIXELS, "digit", max_depth=max_depth, classes=DIGITS, packed_in="pixels")
+    limits = {"max_depth": max_depth, "features_per_split": pixels_per_split}
+    tree = grow_tree(training, PIXELS, "digit", classes=DIGITS, packed_in="pixels", **limits)
     save_table(tree.nodes, f"{output}/nodes")
 
     classified = with_tree_prediction(images, tree, PIXELS, "pixels").drop("pixels")

@@ -13,6 +13,7 @@ from millrace.ml.knn import NeighbourSetting, neighbour_accuracies
 from millrace.ml.linear import LinearSetting, linear_trainer
 from millrace.ml.metrics import accuracy
 from millrace.ml.network import Layer, Network, train_dense_network
+from millrace.ml.trees import grow_tree, with_tree_prediction
 from millrace.ml.tuning import Trial, mllib_scorer, nested_cross_validate, with_stratified_folds
 from tests import brute_force
 
@@ -143,3 +144,12 @@ def test_a_reloaded_convolutional_network_matches_brute_force(spark, tmp_path):
     images = spark.createDataFrame([(image.ravel().tolist(),)], "pixels array<int>")
     (scored,) = Network.load(spark, str(tmp_path)).score(images).collect()
     assert scored.probabilities == pytest.approx(odds / odds.sum()) and scored.predicted == odds.argmax()
+
+
+def test_each_node_draws_its_own_features(spark):
+    # The features are copies of each other, so without the draw the first would win every split.
+    names = [f"copy_{number}" for number in range(30)]
+    rows = spark.range(40).selectExpr("int(id div 10) AS label", *(f"id AS {name}" for name in names))
+    tree = grow_tree(rows, names, "label", classes=4, features_per_split=2)
+    assert tree.size == 7 and len({node.feature for node in tree.nodes.dropna().collect()}) > 1
+    assert with_tree_prediction(rows, tree, names).where("predicted = label").count() == 40

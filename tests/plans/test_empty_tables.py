@@ -38,4 +38,5 @@ def test_jobs_finish_on_empty_tables(spark, awkward_dir, tmp_path):
     for table in Path(awkward_dir).iterdir():
         pq.write_table(pq.read_schema(table).empty_table(), tmp_path / table.name)
     outcomes = concurrently(spark, outcome, filter(needs_only_data, JOBS))
-    assert not [(name, rows) for name, rows in outcomes if rows != FIXED_ROWS.get(name, 0)]
+    surprises = [(name, rows) for name, rows in outcomes if rows != FIXED_ROWS.get(name, 0)]
+    assert not surprises, "\n".join(map(str, surprises))

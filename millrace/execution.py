@@ -13,7 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.sources.folders import Folder
-from millrace.workspace import shared_folder
+from millrace.sources.tables import save_new_table
+from millrace.workspace import new_folder, shared_folder
 
 CONCURRENT_JOBS = 8
 
@@ -37,6 +38,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return saved.coalesce(max(2 * cores, Folder(spark, stored.getCheckpointFile().get()).size() // task_bytes))
 
 
+def save_round(rows: DataFrame) -> DataFrame:
+    """`materialize` for the state of a long loop, as a Parquet table whose true size the optimiser can see.
+
+    A checkpoint keeps its plan's size estimate. Joins multiply those, so their digits would multiply in every round.
+    """
+    return save_new_table(rows, new_folder(rows.sparkSession, "round"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the executors' cache inside the `with` block; lost blocks are recomputed.

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import local_table, materialize, spread
+from millrace.execution import local_table, materialize, save_round, spread
 from millrace.functions.columns import array_literal
 from millrace.operators.joins import BROADCAST_ROWS, join_lookup, union_all
 from millrace.operators.ordering import in_order
@@ -81,7 +81,7 @@ def grow_tree(
         examples = materialize(join_lookup(examples, growing.select("node"), ["node"], width, "left_semi"))
         offered = _with_drawn_features(examples, growing, width, len(features), features_per_split)
         splits = _candidate_splits(offered, growing, width, distinct_rows, classes)
-        best = materialize(_least_impure(splits.withColumn("impurity", _impurity(criterion, classes)), ["node"], width))
+        best = save_round(_least_impure(splits.withColumn("impurity", _impurity(criterion, classes)), ["node"], width))
         tests.append(best.select(*tests[0].columns))
         levels.append(_described(best.selectExpr("stack(2, node || '0', above, node || '1', below) AS (node, totals)")))
         examples = _descend(examples, tests[-1], width)

@@ -153,3 +153,11 @@ def test_each_node_draws_its_own_features(spark):
     tree = grow_tree(rows, names, "label", classes=4, features_per_split=2)
     assert tree.size == 7 and len({node.feature for node in tree.nodes.dropna().collect()}) > 1
     assert with_tree_prediction(rows, tree, names).where("predicted = label").count() == 40
+
+
+def test_a_tree_may_be_deep(spark):
+    # With alternating labels, every split parts only one row from the others.
+    rows = spark.range(20).selectExpr("id", "int(id % 2) AS label")
+    tree = grow_tree(rows, ["id"], "label", max_depth=None, leaf_rows=1)
+    assert (tree.size, tree.depth) == (39, 19)
+    assert with_tree_prediction(rows, tree, ["id"]).where("predicted = label").count() == 20

@@ -45,7 +45,7 @@ class Tree(NamedTuple):
 
 def best_splits(rows: DataFrame, features: Sequence[str], label: str, classes: int = 2) -> DataFrame:
     """Give each non-constant feature's best threshold under every criterion; the lowest wins a tie."""
-    examples = rows.select(F.lit(""), _values(features), label, F.lit(1)).toDF("node", "values", "label", "count")
+    examples = _examples_at_root(rows, _values(features), label)
     splits = _candidate_splits(examples, _root(examples, classes), 1, examples.count(), classes)
     scores = F.create_map(*(part for name in CRITERIA for part in (F.lit(name), _impurity(name, classes))))
     scored = splits.select("*", F.explode(scores).alias("criterion", "impurity"))
@@ -73,8 +73,7 @@ def grow_tree(
     are columns, or the elements of the array column `packed_in`. With `features_per_split`, each node considers only
     that many of them, drawn by a hash of its name.
     """
-    labelled = rows.select(F.lit(""), _values(features, packed_in), label).toDF("node", "values", "label")
-    examples = materialize(spread(labelled.groupBy(*labelled.columns).count()))
+    examples = _examples_at_root(rows, _values(features, packed_in), label)
     grows, distinct_rows = (F.col("row_count") > leaf_rows) & (F.col("purity") < leaf_purity), examples.count()
     levels, tests = [_described(_root(examples, classes))], [local_table(rows.sparkSession, [], _TESTS)]
     while len(levels) - 1 != max_depth and (width := (growing := levels[-1].where(grows)).count()):
@@ -96,10 +95,9 @@ def with_tree_prediction(
     """Add the `leaf_depth`, `predicted` label and `purity` of the leaf that each row reaches."""
     tests = tree.nodes.select("node", "feature_no", "threshold").dropna()
     placed = rows.select(F.lit(""), _values(features, packed_in), F.struct("*")).toDF("node", "values", "row")
-    for level in range(1, tree.depth + 1):
-        placed = _descend(placed, tests, tree.size)
-        if tree.size > BROADCAST_ROWS or level % _LEVELS_PER_SAVE == 0:
-            placed = materialize(placed)
+    for level in range(tree.depth):
+        is_saved = tree.size > BROADCAST_ROWS or level % _LEVELS_PER_SAVE == 0
+        placed = _descend(materialize(placed) if is_saved else placed, tests, tree.size)
     leaves = tree.nodes.selectExpr("node", "tree_depth AS leaf_depth", "predicted", "purity")
     return join_lookup(placed, leaves, ["node"], tree.size, "left").select("row.*", *leaves.columns[1:])
 
@@ -113,6 +111,11 @@ def _values(features: Sequence[str], packed_in: str | None = None) -> Column:
     return (F.col(packed_in) if packed_in else F.array(*features)).cast("array<double>")
 
 
+def _examples_at_root(rows: DataFrame, values: Column, label: str) -> DataFrame:
+    labelled = rows.select(F.lit(""), values, label).toDF("node", "values", "label")
+    return materialize(spread(labelled.groupBy(*labelled.columns).count()))
+
+
 def _class_counts(classes: int) -> list[Column]:
     return [F.expr(f"sum(if(label = {label}, count, 0)) AS class_{label}") for label in range(classes)]
 

@@ -1,5 +1,7 @@
 """Running numpy code over Arrow batches in slices of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -45,7 +47,9 @@ def text_function(
 def release_memory() -> None:
     """Hand freed memory back to the system. Idle workers would otherwise keep their peak beside the JVM's heap."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    # What numpy frees stays in the C library's heap, which only glibc can be asked to trim.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

@@ -3,13 +3,15 @@
 Shingles are ordered by their 64-bit hashes, and that order is cut into fragments. A document's shingles in one
 fragment are a segment. The overlap of two documents is counted in each fragment separately and summed per pair.
 
-Four lossless filters decide which pairs are worth counting:
+Five lossless filters decide which pairs are worth counting:
 
 1. A document with enough shingles of its own in the leading fragments links with nothing, and goes no further.
 2. Documents with equal sets are represented by the smallest id among them.
 3. Linked documents share a shingle among the rarest of both, with enough shingles after it for their sizes.
 4. For components, pairs that are already connected are skipped, so a group of near copies costs as many
    comparisons as it has members.
+5. Each segment has a word of parity bits, and two segments differ in at least as many shingles as bits. That rules out
+   documents which only share stock lines inside the join, before their pair is stored.
 
 Words are runs of characters other than ASCII white space, with A to Z lower-cased. A text with fewer words than a
 shingle has its whole sequence as one. A text without words, or a null one, has none and links with nothing. Rows
@@ -92,6 +94,21 @@ class _Index:
             "shingle", "doc_id", "size", f"{least + whole} * (count - place) div {least} - size AS reach"
         )
 
+    def with_parities(self, rows: DataFrame) -> DataFrame:
+        """Add the `parities` of each row's class, a word per fragment, and the number of its `private` shingles."""
+        words = F.transform(F.lit(list(_FRAGMENTS)), lambda fragment: _parity_word(_segment(fragment)))
+        private = F.col("size") - F.size("shingles")
+        named = self.shared.join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
+        return rows.join(settle(named.select("doc_id", words.alias("parities"), private.alias("private"))), "doc_id")
+
+    def parities_agree(self) -> Column:
+        """Whether a pair could link despite the differences that its parities and private shingles prove."""
+        own, other = F.col("parities"), F.col("other_parities")
+        flipped = (F.bit_count(own[place].bitwiseXOR(other[place])) for place in range(len(_FRAGMENTS)))
+        differences = sum(flipped, F.col("private") + F.col("other_private"))
+        least, whole = self.threshold.as_integer_ratio()
+        return (whole + least) * differences <= (whole - least) * (F.col("size") + F.col("other_size"))
+
     def verify(self, candidates: DataFrame) -> DataFrame:
         """Count the overlap of each pair (`doc_id`, `other_id`) fragment by fragment, and keep the linked pairs."""
         pairs = settle(candidates.select("doc_id", "other_id").distinct())
@@ -116,8 +133,9 @@ def jaccard_links(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float
     """
     index = _build_index(one_row_per_id(docs.select("doc_id", "text")), width, threshold)
     prefixes = index.prefixes()
-    met = salted_join(prefixes, _as_other(prefixes), ["shingle"], ["doc_id"])
-    links = index.verify(met.where(_within_reach() & (F.col("doc_id") < F.col("other_id"))))
+    holders, sizes = index.with_parities(prefixes), prefixes.groupBy("shingle").count()
+    met = salted_join(holders, _as_other(holders), ["shingle"], ["doc_id"], sizes=sizes)
+    links = index.verify(met.where(_within_reach() & (F.col("doc_id") < F.col("other_id")) & index.parities_agree()))
     return JaccardLinks(index.members(index.classes), links.toDF("class_a", "class_b", "overlap", "jaccard"))
 
 
@@ -139,9 +157,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold:
 
 def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     index = _build_index(docs, width, threshold)
-    prefixes = index.prefixes()
-    labels = _label(index.verify(_pairs_with_hubs(prefixes)))
-    bridges = index.verify(_pairs_across_components(prefixes, labels))
+    labels = _label(index.verify(_pairs_with_hubs(index.prefixes())))
+    bridges = index.verify(_pairs_across_components(index, labels))
     if not bridges.isEmpty():
         labels = _label(bridges.select("doc_id", "other_id").union(labels))
     labelled = index.classes.join(labels.toDF("class_id", "component"), "class_id", "left")
@@ -149,14 +166,24 @@ def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     return index.members(merged).withColumnRenamed("class_id", "component_id")
 
 
+def _segment(fragment: Column | int) -> Column:
+    return F.filter("shingles", lambda shingle: F.shiftright(shingle, 64 - FRAGMENT_BITS) == fragment)
+
+
 def _segments(rows: DataFrame) -> DataFrame:
     """Replace `shingles` by one row per `fragment` that has any of them, with those as its `segment`."""
+    segments = (F.struct(F.lit(number).alias("fragment"), _segment(number).alias("segment")) for number in _FRAGMENTS)
+    return rows.select("*", F.inline(F.array(*segments))).drop("shingles").where(F.size("segment") > 0)
+
+
+def _parity_word(segment: Column) -> Column:
+    """Let every shingle flip the one of 64 bits that its own lowest bits name."""
 
-    def segment(fragment: int) -> Column:
-        inside = F.filter("shingles", lambda shingle: F.shiftright(shingle, 64 - FRAGMENT_BITS) == fragment)
-        return F.struct(F.lit(fragment).alias("fragment"), inside.alias("segment"))
+    def flip(word: Column, shingle: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), shingle.bitwiseAND(63).cast("int"))
+        return word.bitwiseXOR(bit)
 
-    return rows.select("*", F.inline(F.array(*map(segment, _FRAGMENTS)))).drop("shingles").where(F.size("segment") > 0)
+    return F.aggregate(segment, F.lit(0).cast("bigint"), flip)
 
 
 def _label(links: DataFrame) -> DataFrame:
@@ -165,8 +192,8 @@ def _label(links: DataFrame) -> DataFrame:
 
 
 def _as_other(prefixes: DataFrame) -> DataFrame:
-    names = {"doc_id": "other_id", "size": "other_size", "reach": "other_reach", "component": "other_component"}
-    return prefixes.withColumnsRenamed(names)
+    names = {name: f"other_{name}" for name in ("size", "reach", "component", "parities", "private")}
+    return prefixes.withColumnsRenamed({"doc_id": "other_id", **names})
 
 
 def _within_reach() -> Column:
@@ -184,9 +211,10 @@ def _pairs_with_hubs(prefixes: DataFrame) -> DataFrame:
     return met.where(_within_reach() & (F.col("doc_id") != F.col("other_id")))
 
 
-def _pairs_across_components(prefixes: DataFrame, labels: DataFrame) -> DataFrame:
+def _pairs_across_components(index: _Index, labels: DataFrame) -> DataFrame:
     """All candidates that the hubs left unconnected. One of each such pair lies outside its shingle's hub's group."""
-    labelled = prefixes.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    component = F.coalesce("component", "doc_id")
+    labelled = index.prefixes().join(labels, "doc_id", "left").withColumn("component", component)
     shingles = labelled.groupBy("shingle").agg(
         _hub("component"),
         F.count("*").alias("count"),
@@ -201,9 +229,11 @@ def _pairs_across_components(prefixes: DataFrame, labels: DataFrame) -> DataFram
         .where(may_link & (F.col("doc_id") != F.col("hub.doc_id")))
         .select(*labelled.columns, (F.col("component") != F.col("hub.component")).alias("stray"))
     )
-    met = salted_join(holders, _as_other(holders.where("stray").drop("stray")), ["shingle"], ["doc_id"])
+    sizes, holders = holders.groupBy("shingle").count(), index.with_parities(holders)
+    met = salted_join(holders, _as_other(holders.where("stray").drop("stray")), ["shingle"], ["doc_id"], sizes=sizes)
     once = ~F.col("stray") | (F.col("doc_id") < F.col("other_id"))
-    return met.where(_within_reach() & (F.col("component") != F.col("other_component")) & once)
+    is_apart = F.col("component") != F.col("other_component")
+    return met.where(_within_reach() & is_apart & once & index.parities_agree())
 
 
 def _build_index(docs: DataFrame, width: int, threshold: float) -> _Index:

@@ -64,14 +64,32 @@ def test_the_threshold_and_odd_texts_match_sql(spark, table_dir):
     assert_same_rows(result.where("doc_id > 2"), [(5, 100, 4), (4, 80, 4), (3, 79, 3)])
 
 
-def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
-    compared, verify = [], jaccard._Index.verify
+@pytest.fixture
+def compared(monkeypatch):
+    """Fills with the number of pairs whose overlap each round counts."""
+    counts, verify = [], jaccard._Index.verify
 
     def counting(index, candidates):
-        compared.append(candidates.select("doc_id", "other_id").distinct().count())
+        counts.append(candidates.select("doc_id", "other_id").distinct().count())
         return verify(index, candidates)
 
     monkeypatch.setattr(jaccard._Index, "verify", counting)
+    return counts
+
+
+@pytest.mark.parametrize("count", [500, 1000])
+def test_texts_of_stock_lines_cost_few_comparisons(spark, compared, record_property, count):
+    chance, lines = Random(3), [prose(30, seed) for seed in range(24)]
+    texts = [" ".join(chance.sample(lines, 8)) for _ in range(count)]
+    texts += [f"{text} and more" for text in texts[:20]]
+    sizes, _, labels = brute_force(texts, 5, 80)
+    found = jaccard_components(documents(spark, enumerate(texts)))
+    assert_same_rows(found, zip(range(len(sizes)), sizes, labels, strict=True))
+    record_property("compared", compared)
+    assert compared[-1] < count
+
+
+def test_a_large_group_of_near_copies_costs_few_comparisons(spark, compared):
     base, long = invented_words(150, 1), prose(200_000, 2)
     near = [(n, " ".join([*base[: n % 150], f"edit{n}", *base[n % 150 + 1 :]])) for n in range(10, 1510)]
     odd = [(1, long), (2, f"{long} more"), (3, "same"), (3, "same"), (3, "other"), (None, "same"), (4, None), (5, None)]

@@ -1,11 +1,12 @@
 """Benchmark decontamination with suffix arrays of the training texts.
 
 Each task cuts its documents into shards, builds a suffix array per shard and binary-searches every benchmark
-suffix in it. The corpus is never shuffled, and matches are compared word for word, not by hash.
+suffix in it. Matches are compared word for word, not by hash.
 
 Words are runs of ASCII letters, digits and any characters beyond ASCII, with A to Z lower-cased. A null text has
 none. The benchmark has `item_id` and `text`; its repeated rows count once. It travels to the tasks in blocks of a
-measured size, so one that is larger than a block takes a pass over the corpus per block.
+measured size. With one block, the corpus is read once and never shuffled. Each further block takes a pass over the
+texts that stores only its matches, and one join brings all of those back to the rows.
 """
 
 import math
@@ -22,7 +23,7 @@ from millrace.llm.batches import SLICE_BYTES, bounded_runs, lists, ranges, struc
 from millrace.llm.suffix_array import SuffixArray, locate
 from millrace.llm.tables import settle, spare_name, with_fields
 from millrace.llm.words import NON_ALPHANUMERIC, Words
-from millrace.operators.joins import union_all
+from millrace.operators.joins import join_summary, union_all
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -60,13 +61,14 @@ def find_contamination(
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     match = f"struct<start: int, length: int, item_id: {id_type}, item_start: int>"
     returns = f"struct<n_words: bigint, matches: array<{match}>>"
-    name = spare_name(docs, "found")
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        search = text_function(partial(_search_shard, block=block, window=window), returns, shard_bytes)
-        found = F.array_append(name, search("text")) if number else F.array(search("text"))
-        docs = with_fields(settle(docs) if number else docs, F.struct(found.alias(name)))
-    matches = F.sort_array(F.flatten(F.col(name)["matches"]))
-    searched = docs.withColumns({"n_words": F.col(name)[0]["n_words"], "matches": matches}).drop(name)
+    searches = (
+        text_function(partial(_search_shard, block=block, window=window), returns, shard_bytes)("text")
+        for block in _blocks(benchmark, block_bytes)
+    )
+    searched = with_fields(docs, next(searches))
+    if further := [_matches_by_text(docs, search) for search in searches]:
+        searched = _add_matches(searched, union_all(further))
+    searched = searched.withColumn("matches", F.sort_array("matches"))
     item_ids = F.sort_array(F.array_distinct(F.array_compact("matches.item_id")))
     counted = searched.withColumns({"n_hit": _covered_words(F.col("matches")), "item_ids": item_ids})
     hit = F.col("n_hit")
@@ -111,6 +113,20 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Block]:
         yield _Block(block["item_id"].combine_chunks(), Words.split(block["text"].combine_chunks(), NON_ALPHANUMERIC))
 
 
+def _matches_by_text(docs: DataFrame, search: Column) -> DataFrame:
+    """Store each `match` that a search finds under the `digest` of its text, once however many copies that has."""
+    found = with_fields(docs.select("text"), search).where(F.size("matches") > 0)
+    named = found.select(F.sha2("text", 256).alias("digest"), "matches")
+    return settle(named.select("digest", F.explode("matches").alias("match")).distinct())
+
+
+def _add_matches(docs: DataFrame, stored: DataFrame) -> DataFrame:
+    digest, more = spare_name(docs, "digest"), spare_name(docs, "more")
+    by_text = stored.groupBy(F.col("digest").alias(digest)).agg(F.collect_list("match").alias(more))
+    joined = join_summary(docs.withColumn(digest, F.sha2(F.ifnull("text", F.lit("")), 256)), by_text, [digest], "left")
+    return joined.withColumn("matches", F.concat("matches", F.ifnull(more, F.array()))).drop(digest, more)
+
+
 def _covered_words(matches: Column) -> Column:
     def add(state: Column, match: Column) -> Column:
         end = F.greatest(state["end"], match["start"] + match["length"])

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.execution import local_table
-from millrace.llm import sql
+from millrace.llm import decontamination, sql
 from millrace.llm.decontamination import decontaminate, find_contamination, longest_matches
 from millrace.llm.queries import benchmark_contamination
 from millrace.llm.suffix_array import sort_suffixes
@@ -63,6 +63,23 @@ def test_matches_equal_brute_force_across_shards_and_blocks(spark, random_texts)
         assert texts[doc_id][start : start + length] == tests[item_id][item_start : item_start + length]
 
 
+def test_further_blocks_store_only_their_matches(spark, monkeypatch):
+    stored, settle = [], decontamination.settle
+
+    def recording(rows):
+        stored.append(settle(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "settle", recording)
+    tests = [prose(15, seed) for seed in range(8)]
+    rows = [*[(1, " ".join(tests))] * 50, *((n, prose(40, n)) for n in range(10, 60)), (2, None), (None, tests[3])]
+    docs, benchmark = with_clashing_columns(documents(spark, rows), "digest", "match"), items(spark, enumerate(tests))
+    whole, in_blocks = (find_contamination(docs, benchmark, block_bytes=size) for size in (10_000, 400))
+    assert in_blocks.columns == whole.columns
+    assert sorted(map(str, in_blocks.collect())) == sorted(map(str, whole.collect()))
+    assert 0 < sum(table.count() for table in stored) <= len(tests) + 1
+
+
 def test_the_rule_and_odd_rows(spark):
     window = ", ".join(ITEM[2:15]).upper()
     rows = [

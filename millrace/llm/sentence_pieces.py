@@ -33,6 +33,9 @@ CHUNK_CHARS = 16_384
 DEFAULT_MODEL = "piece_bpe_32k.model"
 WORD_MARKER = "▁"
 
+# Text encoded at once. It is held as four-byte code points several times over, so this is less than a usual slice.
+_ENCODED_BYTES = SLICE_BYTES // 4
+
 _TRANSFER = "struct<scores: array<double>, overhangs: array<int>>"
 
 
@@ -80,8 +83,10 @@ def _map_slices(
     """Stream rows through `compute` a slice of `text` at a time, with a lattice whose caches end with the task."""
 
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[run] for batch in batches for run in text_slices(batch["text"]))
-        yield from map(partial(compute, replace(lattice)), slices)
+        slices = (batch[run] for batch in batches for run in text_slices(batch["text"], _ENCODED_BYTES))
+        for computed in map(partial(compute, replace(lattice)), slices):
+            release_memory()
+            yield computed
         release_memory()
 
     return rows.mapInArrow(run_task, schema.toNullable())
@@ -158,7 +163,9 @@ def decode_tokens(token_ids: Column | str, lattice: PieceLattice) -> Column:
 
     def decode(sequences: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(sequences).fill_null(0).to_numpy()
-        return pa.concat_arrays([decoder.decode(sequences[run]) for run in bounded_runs(sizes, SLICE_BYTES // 2)])
+        texts = pa.concat_arrays([decoder.decode(sequences[run]) for run in bounded_runs(sizes, SLICE_BYTES // 2)])
+        release_memory()
+        return texts
 
     return F.arrow_udf(decode, "string")(token_ids)
 

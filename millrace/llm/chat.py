@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import settle
 from millrace.llm.batches import arrow_schema, iterate_rows, pack_rows
 from millrace.llm.chat_template import BEGIN, parse_turns, render_turn, unescape
-from millrace.llm.tables import settle
 from millrace.operators.joins import salted_join
 
 EVENT_COLUMNS = ("conv_id", "turn", "message_id", "seq", "kind", "role", "text")

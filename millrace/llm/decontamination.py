@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import settle
 from millrace.llm.batches import SLICE_BYTES, bounded_runs, lists, ranges, structs, text_function, text_slices
 from millrace.llm.suffix_array import SuffixArray, locate
-from millrace.llm.tables import settle, spare_name, with_fields
+from millrace.llm.tables import spare_name, with_fields
 from millrace.llm.words import NON_ALPHANUMERIC, Words
 from millrace.operators.joins import join_summary, union_all
 

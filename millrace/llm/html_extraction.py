@@ -16,11 +16,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.execution import settle
 from millrace.functions.sampling import SEED
 from millrace.llm.batches import lists, text_function, text_slices
 from millrace.llm.node_features import Forest, decode, node_features
 from millrace.llm.page_layouts import Layout
-from millrace.llm.tables import bounded_sample, fresh_folder, settle, with_fields
+from millrace.llm.tables import bounded_sample, fresh_folder, with_fields
 
 SAMPLE_PAGES = 200
 LAYOUT_PAGES = 1_600

@@ -29,8 +29,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import settle
 from millrace.llm.batches import lists, structs, text_function
-from millrace.llm.tables import one_row_per_id, settle, with_fields
+from millrace.llm.tables import one_row_per_id, with_fields
 from millrace.llm.words import Words, gram_hashes
 from millrace.operators.components import connected_components
 from millrace.operators.joins import salt_keys, salted_join

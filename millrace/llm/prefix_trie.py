@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.execution import settle
 from millrace.llm.batches import arrow_schema, iterate_rows, pack_rows
-from millrace.llm.tables import settle
 from millrace.llm.turn_bitmaps import PARTIAL_NODES, walk_shard
 from millrace.operators.joins import salted_join, union_all
 from millrace.operators.ordering import in_order

@@ -21,8 +21,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import settle
 from millrace.llm.batches import offsets_of, structs, text_function, text_slices
-from millrace.llm.tables import settle, spare_name, with_fields
+from millrace.llm.tables import spare_name, with_fields
 from millrace.llm.words import NON_ALPHANUMERIC
 from millrace.operators.ordering import numbered
 

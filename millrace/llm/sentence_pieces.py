@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
+from millrace.execution import settle
 from millrace.llm.batches import SLICE_BYTES, bounded_runs, release_memory, text_function, text_slices
 from millrace.llm.max_plus import best_exits
 from millrace.llm.piece_lattice import PieceLattice
-from millrace.llm.tables import settle
 
 CHUNK_CHARS = 16_384
 DEFAULT_MODEL = "piece_bpe_32k.model"

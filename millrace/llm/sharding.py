@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import settle, spare_name
+from millrace.execution import settle
+from millrace.llm.tables import spare_name
 from millrace.operators.joins import broadcast_if_small, union_all
 
 SHARD_BYTES = 32 << 20

@@ -19,11 +19,11 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import spread
+from millrace.execution import settle, spread
 from millrace.llm.batches import lists, ranges, text_function, text_slices
 from millrace.llm.char_model import CharModel
 from millrace.llm.deobfuscation import deobfuscate, restore_texts
-from millrace.llm.tables import bounded_sample, settle, with_fields
+from millrace.llm.tables import bounded_sample, with_fields
 from millrace.llm.words import NON_ALPHANUMERIC, Words
 from millrace.operators.joins import broadcast_if_small
 

@@ -11,8 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.execution import settle
 from millrace.functions.sampling import SEED, fold_number
-from millrace.llm.tables import bounded_sample, settle, spare_name
+from millrace.llm.tables import bounded_sample, spare_name
 from millrace.llm.url_features import lexical_features, suffixes, url_parts
 from millrace.ml.features import class_label, feature_vector
 from millrace.operators.joins import join_lookup, join_summary

@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.execution import settle
 from millrace.llm.batches import arrow_schema, iterate_rows, pack_rows
-from millrace.llm.tables import settle
 from millrace.llm.warc_format import GZIP_MAGIC, GzipMembers, HEADER_FIELDS, read_chunks, write_records
 from millrace.operators.joins import salted_join
 from millrace.sources.folders import Folder

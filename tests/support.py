@@ -3,15 +3,17 @@
 import io
 import math
 import tarfile
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -85,6 +87,24 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Count the `jobs` of a `with` block, and the bytes that they have `shuffled` and `collected`."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    own = context._jsc.sc()
+    own.listenerBus().waitUntilEmpty()
+    jobs = list(own.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in context.statusTracker().getJobInfo(job).stageIds}
+    for stage in (own.statusStore().lastStageAttempt(n) for n in numbers if context.statusTracker().getStageInfo(n)):
+        work.update(shuffled=stage.shuffleWriteBytes(), collected=stage.resultSize())
+    work["jobs"] = len(jobs)
+
+
 def bundle(members: Mapping[str, str | bytes]) -> bytes:
     """Pack named contents as a tar.gz archive."""
     packed = io.BytesIO()

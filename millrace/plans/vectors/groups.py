@@ -23,7 +23,7 @@ def embed_and_group(points: DataFrame, neighbours: int, clusters: int) -> DataFr
     if points.count() <= neighbours:
         return local_table(points.sparkSession, [], _GROUPED)
     near = approximate_neighbours(points, neighbours)
-    embedding = spectral_embedding(materialize(symmetrised(near).drop("distance")), clusters)
+    embedding = spectral_embedding(materialize(symmetrised(near).drop("distance")), clusters, points=points)
     grouped = materialize(cluster_embedding(embedding, clusters))
     smallest_ids = dict(grouped.groupBy("cluster").agg(F.min("id")).collect())
     number = F.array_position(F.lit(sorted(smallest_ids, key=smallest_ids.get)), F.col("cluster")) - 1

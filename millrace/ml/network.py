@@ -222,7 +222,7 @@ class _Lesson(NamedTuple):
                 state, steps = self.learn(matrix)
                 yield pack(len(matrix) * np.append([1.0, steps], state))
 
-        total = add_up(shards.mapInArrow(train, PARTIAL), self.schedule.workers)
+        total = add_up(shards.mapInArrow(train, PARTIAL), self.schedule.workers, collected=1)
         if not np.any(total):
             return self
         state = (total[2:] / total[0]).astype(np.float32).reshape(self.state.shape)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import local_table, task_count
+from millrace.execution import local_table
 from millrace.functions.arrays import peak_position
 from millrace.functions.sampling import SEED
 from millrace.operators.images import WHITE, convolve, max_pool
@@ -90,6 +90,8 @@ class Schedule(NamedTuple):
         workers: the shards that train side by side, and are averaged after each round.
         shard_images: about the most images in a shard. A larger table has more rounds in a pass.
         repeats: how often a shard goes through its images in a round.
+        most_rounds: rounds follow one another, so a pass has no more than these. Beyond them the shards grow.
+        long_shard_images: about the most images in such a grown shard. Beyond them more shards train side by side.
     """
 
     rate: float = 0.003
@@ -99,6 +101,14 @@ class Schedule(NamedTuple):
     workers: int = 4
     shard_images: int = 1000
     repeats: int = 3
+    most_rounds: int = 12
+    long_shard_images: int = 16_000
+
+    def layout(self, images: int) -> tuple[int, int]:
+        """The rounds of a pass over that many images, and the shards in each. Together they hold every image."""
+        rounds = min(math.ceil(images / (self.workers * self.shard_images)), self.most_rounds)
+        longest = max(self.shard_images, self.long_shard_images)
+        return rounds, max(self.workers, math.ceil(images / (max(1, rounds) * longest)))
 
 
 QUICK_SCHEDULE = Schedule()
@@ -123,9 +133,9 @@ def dense_network_passes(
     """
     shapes, generator = list(pairwise(sizes)), np.random.default_rng(SEED)
     start = [Layer(generator.normal(0, math.sqrt(2 / shape[0]), shape), np.zeros(shape[1])) for shape in shapes]
-    rounds = math.ceil(images.count() / (schedule.workers * schedule.shard_images))
+    rounds, workers = schedule.layout(images.count())
     drawn = images.select(F.xxhash64(key), F.concat(F.array(label), "pixels"))
-    shards = _stored_shards(drawn, rounds, schedule.workers)
+    shards, schedule = _stored_shards(drawn, rounds, workers), schedule._replace(workers=workers)
     lesson = _Lesson(np.outer([1, 0, 0], _flatten(start)).astype(np.float32), 0, shapes, schedule)
     for _ in range(passes):
         for round_no in range(rounds):
@@ -156,7 +166,7 @@ def _stored_shards(rows: DataFrame, rounds: int, workers: int) -> DataFrame:
 
     spark, shards = rows.sparkSession, max(1, rounds) * workers
     dealt = rows.toDF("draw", "values").withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
-    groups = dealt.repartitionById(max(workers, task_count(spark, shards, 1)), "shard").groupBy("shard")
+    groups = dealt.repartitionById(shards, "shard").groupBy("shard")
     packed = groups.applyInArrow(pack_shard, "round_no bigint, images binary")
     return save_new_table(packed, new_folder(spark, "network_shards"), "round_no")
 

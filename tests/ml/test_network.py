@@ -15,3 +15,11 @@ def test_a_round_sends_one_network_to_the_application(spark, images):
         network = train_dense_network(images, "id", "label", (16, 2000, 2), 1, Schedule(repeats=1))
     state_bytes = 3 * sum(part.nbytes for layer in network.layers for part in layer)
     assert 0 < work["collected"] < 1.5 * state_bytes
+
+
+def test_a_large_table_has_longer_shards_instead_of_more_rounds(spark, images):
+    schedule = Schedule(rate=0.05, step_images=8, workers=2, shard_images=10, most_rounds=3, long_shard_images=100)
+    with work_done(spark) as work:
+        network = train_dense_network(images, "id", "label", (16, 2), 1, schedule)
+    assert [schedule.layout(size) for size in (40, 600, 1200)] == [(2, 2), (3, 2), (3, 4)]
+    assert work["jobs"] < 15 and network.score(images).where("label != predicted").isEmpty()

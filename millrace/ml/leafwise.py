@@ -92,7 +92,7 @@ def fit_leafwise(
     distinct, size, total = pooled.agg(F.count("*"), F.sum("weight"), F.sum("labels")).first()
     if not distinct:
         return None
-    mean, borders = total / size, _bin_borders(pooled, size, settings.bins)
+    mean, borders = total / size, bin_borders(pooled, size, settings.bins)
     dealt = pooled.repartition(task_count(rows.sparkSession, distinct, 20_000))
     feature_of_bin = np.repeat(np.arange(len(borders)), list(map(len, borders)))
     histograms = RegionHistograms(dealt.mapInArrow(partial(_binned, borders, mean), BINNED), feature_of_bin, budget)
@@ -114,8 +114,8 @@ def _squared_errors(mean: float, trees: Sequence[Tree], floor: float, matrix: np
     return np.array(errors)
 
 
-def _bin_borders(pooled: DataFrame, size: int, bins: int) -> list[np.ndarray]:
-    """The greatest value of each bin, by feature. The quantiles are exact."""
+def bin_borders(pooled: DataFrame, size: int, bins: int) -> list[np.ndarray]:
+    """The greatest value of each bin by feature, for `values` whose `weight` adds up to `size`. Quantiles are exact."""
     listed = pooled.select(F.posexplode("values").alias("feature", "value"), "weight")
     values = materialize(listed.groupBy("feature", "value").agg(F.sum("weight").alias("weight")))
     distinct = [count for _, count in sorted(values.groupBy("feature").count().collect())]

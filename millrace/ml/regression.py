@@ -8,6 +8,8 @@ A table of cells also has `held_out` and an integer `split`, so that the folds o
 of a backtest can be stacked and fitted together.
 """
 
+import math
+import re
 from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 
@@ -20,10 +22,16 @@ from millrace.execution import cached, concurrently, materialize, task_count
 from millrace.functions.sampling import SEED
 from millrace.ml.boosting import BINS, Boosting, fit_boosting
 from millrace.ml.features import feature_vector
+from millrace.ml.pooled_forest import Forest, forest_prediction
 from millrace.operators.joins import union_all
 
 FOREST_BINS = 32
 
+# MLlib stores a bootstrap count per row and tree. A forest with more than this many is grown by `pooled_forest`,
+# unless its histograms would have more bins than a task should hold.
+STORED_DRAWS = 20_000_000
+_HISTOGRAM_BINS = 2**22
+
 Regressor = Estimator | Boosting
 
 
@@ -65,6 +73,8 @@ def with_predictions(
     if isinstance(model, Boosting):
         boosted = fit_boosting(training.withColumn("split", F.lit(0)), features, [model], bins)
         return scored.withColumn("prediction", boosted.predict(F.lit(0), features))
+    if forest := _large_forest(model, size, len(features)):
+        return scored.withColumn("prediction", forest_prediction(training, size, features, forest))
     vectors = training.select(feature_vector(features), "label", "weight")
     with cached(vectors.repartition(task_count(training.sparkSession, size, 2500))) as kept:
         # Fits run side by side, and an estimator is not safe to share between threads.
@@ -72,6 +82,19 @@ def with_predictions(
     return fitted.transform(scored.select("*", feature_vector(features))).select(*scored.columns, "prediction")
 
 
+def _large_forest(model: Estimator, rows: int, features: int) -> Forest | None:
+    """The settings of a forest like those of `random_forest`, if it is better grown on pooled rows."""
+    if not isinstance(model, RandomForestRegressor) or rows * model.getNumTrees() <= STORED_DRAWS:
+        return None
+    strategy, draws_all = model.getFeatureSubsetStrategy(), model.getBootstrap() and model.getSubsamplingRate() == 1
+    has_extras = model.isSet("weightCol") or model.getMinInfoGain() or model.getMinWeightFractionPerNode()
+    if has_extras or not draws_all or not re.fullmatch(r"all|0\.\d+", strategy):
+        return None
+    drawn = features if strategy == "all" else math.ceil(float(strategy) * features)
+    forest = Forest(model.getNumTrees(), model.getMaxDepth(), model.getMaxBins(), drawn, model.getMinInstancesPerNode())
+    return forest if forest.max_depth and forest.histogram_bins <= _HISTOGRAM_BINS else None
+
+
 def held_out_predictions(
     cells: DataFrame,
     features: Sequence[str],

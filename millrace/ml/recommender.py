@@ -1,34 +1,28 @@
 """Matrix factorisation with an overall mean and user and item biases, by alternating least squares.
 
-MLlib's ALS has no biases, and holds all ratings of an id in one task. Here a bias is one more coordinate, and the
-sums of an id's normal equations are combined before the shuffle, so the solution is exact however popular an item
-is. Tables have an integer `split`: each split is a model of its own, but all of them are fitted in the same passes.
+MLlib's ALS has no biases, and holds all ratings of an id in one task. Here a bias is one more coordinate, and a popular
+id's normal equations are added up over all blocks, so the solution is exact however popular it is; see `rating_blocks`.
+Tables have an integer `split`: each split is a model of its own, but all of them are fitted in the same passes.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import materialize
+from millrace.execution import settle
 from millrace.functions.arrays import dot
 from millrace.functions.columns import array_literal, sum_of
 from millrace.functions.sampling import SEED
-from millrace.operators.joins import join_lookup, lookup_joiner
-from millrace.operators.matrices import to_lists, to_matrix
+from millrace.ml.rating_blocks import Ridge, store_sides
+from millrace.operators.joins import join_lookup
 from millrace.operators.top_items import best_unseen_items
 
 # An id is penalised once per rating, and as if it had this many more, which keeps rarely rated ids near the mean.
 PRIOR_RATINGS = 10.0
 
-_SUMS = "split int, id bigint, sums array<double>"
-
 
 @dataclass(frozen=True)
 class Recommender:
@@ -77,50 +71,18 @@ def recommender_passes(
     ratings: DataFrame, scale: tuple[float, float], regularisations: Sequence[float], rank: int = 10
 ) -> Iterator[Recommender]:
     """Yield the model after each pass, without end. Each split has its regularisation, for biases and factors alike."""
-    pairs = materialize(
+    pairs = settle(
         ratings.groupBy("split", "user", "item").agg(F.count("*").alias("weight"), F.avg("rating").alias("rating"))
     )
-    mean_of = dict(pairs.groupBy("split").agg(F.expr("sum(weight * rating) / sum(weight)")).collect())
+    summary = pairs.groupBy("split").agg(F.expr("sum(weight * rating) / sum(weight)"), F.count("*")).collect()
+    mean_of, largest = {split: mean for split, mean, _ in summary}, max((size for *_, size in summary), default=0)
     means = [mean_of.get(split) for split in range(len(regularisations))]
     centred = pairs.withColumn("rating", F.col("rating") - F.get(array_literal(means, "double"), "split"))
 
+    by_user, by_item, user_ids = store_sides(centred, len(regularisations), largest)
     drawn = F.array(*(F.xxhash64(F.lit(SEED + axis), "id") / 2.0**64 for axis in range(rank)))
-    ids = pairs.select("split", F.col("user").alias("id")).distinct()
-    users = materialize(ids.withColumns({"bias": F.lit(0.0), "factors": drawn}))
-    user_count, item_count = users.count(), pairs.select("split", "item").distinct().count()
-    with_users = lookup_joiner(centred.withColumnsRenamed({"user": "id", "item": "own"}), ["split", "id"], user_count)
-    with_items = lookup_joiner(centred.withColumnsRenamed({"item": "id", "user": "own"}), ["split", "id"], item_count)
+    users, ridge = user_ids.withColumns({"bias": F.lit(0.0), "factors": drawn}), Ridge(regularisations, PRIOR_RATINGS)
     while True:
-        items = _solve(with_users(users), regularisations)
-        users = _solve(with_items(items), regularisations)
-        yield Recommender(means, users, items, rank, scale)
-
-
-def _solve(pairs: DataFrame, regularisations: Sequence[float]) -> DataFrame:
-    """Fit each `own` id by ridge regression on the `bias` and `factors` that its pairs have from the other side."""
-    values = F.concat(F.array(F.lit(1.0)), "factors", F.array(F.col("rating") - F.col("bias"))).alias("values")
-    terms = pairs.select("split", "own", "weight", values)
-    total = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
-    sums = terms.mapInArrow(_partial_sums, _SUMS).groupBy("split", "id").agg(total)
-
-    @F.arrow_udf("bias double, factors array<double>")
-    def ridge(splits: pa.Array, totals: pa.Array) -> pa.Array:
-        flat = to_matrix(totals)
-        size = int(np.sqrt(flat.shape[1]))
-        moments = flat.reshape(-1, size, size + 1)
-        penalty = np.take(regularisations, splits.to_numpy()) * (moments[:, 0, 0] + PRIOR_RATINGS) + 1e-9
-        solved = np.linalg.solve(moments[:, :, :-1] + penalty[:, None, None] * np.eye(size), moments[:, :, -1:])
-        return pa.StructArray.from_arrays([solved[:, 0, 0].copy(), to_lists(solved[:, 1:])], ["bias", "factors"])
-
-    return materialize(sums.withColumn("solved", ridge("split", "sums")).select("split", "id", "solved.*"))
-
-
-def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per id within each batch, the weighted products of the regressors with themselves and with the target."""
-    for unsorted in batches:
-        batch = unsorted.sort_by([("split", "ascending"), ("own", "ascending")])
-        (split, own, weight), values = (column.to_numpy() for column in batch.columns[:3]), to_matrix(batch[3])
-        firsts = np.flatnonzero(np.append(True, (split[1:] != split[:-1]) | (own[1:] != own[:-1])))
-        products = (weight[:, None] * values[:, :-1])[:, :, None] * values[:, None, :]
-        sums = to_lists(np.add.reduceat(products, firsts))
-        yield pa.record_batch({"split": split[firsts], "id": own[firsts].astype(np.int64), "sums": sums})
+        items = by_item.solve(users, ridge)
+        users = by_user.solve(items, ridge)
+        yield Recommender(means, users.drop("needed_by"), items.drop("needed_by"), rank, scale)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.execution import local_table
 from millrace.operators import cooccurrence, passes
 from millrace.operators.images import convolve
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, work_done
 
 
 @pytest.mark.parametrize(
@@ -37,3 +37,22 @@ def test_many_partial_sums_are_added_in_a_tree(spark, monkeypatch):
 def test_an_unflipped_kernel_picks_the_pixel_above(stride, same, expected):
     kernel = np.array([[0, 1, 0], [0, 0, 0], [0, 0, 0]])[:, :, None, None]
     assert convolve(np.arange(25).reshape(1, 5, 5, 1), kernel, stride, same).squeeze().tolist() == expected
+
+
+@pytest.mark.parametrize(
+    ("operator", "pairs"), [(cooccurrence.forward_pairs, combinations), (cooccurrence.symmetric_pairs, permutations)]
+)
+def test_words_with_too_many_pairs_for_one_task_count_in_full(spark, monkeypatch, operator, pairs):
+    monkeypatch.setattr(cooccurrence, "TASK_PAIRS", 400)
+    draw, vocabulary = random.Random(6), ["common"] * 30 + [f"w{number}" for number in range(60)]
+    sentences = [draw.choices(vocabulary, k=length) for length in [12] * 40 + [90]]
+    counts = Counter(pair for words in sentences for pair in pairs(words, 2))
+    table = local_table(spark, [(words,) for words in sentences], "words array<string>")
+    assert_same_rows(operator(table, "words"), [(*pair, count) for pair, count in counts.items()])
+
+
+def test_a_rare_pair_costs_the_shuffle_little_more_than_its_second_word(spark):
+    words = "transform(sequence(1, 40), n -> left(md5(string(40 * id + n)), 8)) AS words"
+    with work_done(spark) as work:
+        assert cooccurrence.forward_pairs(spark.range(500).selectExpr(words), "words").count() == 500 * 780
+    assert 0 < work["shuffled"] < 10 * 500 * 780

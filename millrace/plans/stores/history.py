@@ -1,6 +1,6 @@
 """Reports and lag features on each store's daily turnover."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.execution import materialize
@@ -17,13 +17,19 @@ DAY_LAGS = ("last_turnover", "last_diff")
 MONTH_LAGS = ("last_month_mean", "last_month_diff")
 FILL_SPAN = 14
 
+# Store days compress so well that tasks sized by their bytes would each hold many millions.
+TASK_DAYS = 250_000
+
 # The factors of the box plots, and whether days without turnover count for each.
 BOX_FACTORS = {"day_of_week": False, "promo": False, "school_holiday": True, "is_open": True}
 
 
 def store_days(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Read one row per store and day, with its turnover and the named columns; repeated rows are copies."""
-    return read_table(spark, data_dir, "store_days").select(*STORE_DAY, "turnover", *columns).distinct()
+    days = read_table(spark, data_dir, "store_days").select(*STORE_DAY, "turnover", *columns)
+    if tasks := days.count() // TASK_DAYS:
+        days = days.repartition(max(tasks + 1, spark.sparkContext.defaultParallelism), "store_id")
+    return days.distinct()
 
 
 def is_history() -> Column:
@@ -43,9 +49,15 @@ def with_day_lags(history: DataFrame) -> DataFrame:
 
 def with_month_lags(history: DataFrame) -> DataFrame:
     """Add the store's mean for the month, and that of its previous month with the change that led to it."""
-    days = history.withColumn("year_month", year_month("sales_date"))
-    months = days.groupBy("store_id", "year_month").agg(F.avg("turnover").alias("month_mean"))
-    return days.join(with_lags(months, "store_id", "year_month", "month_mean", *MONTH_LAGS), ["store_id", "year_month"])
+    months, (last, change) = Window.partitionBy("store_id").orderBy("year_month"), MONTH_LAGS
+    earlier = months.rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        history.withColumn("year_month", year_month("sales_date"))
+        .withColumn("month_mean", F.avg("turnover").over(months.rangeBetween(Window.currentRow, Window.currentRow)))
+        .withColumn(last, F.last("month_mean").over(earlier))
+        .withColumn(change, F.col(last) - F.last(last).over(earlier))
+        .dropna(subset=["store_id", "year_month"])
+    )
 
 
 def forecast_days_with_lags(days: DataFrame, span: int = FILL_SPAN, lagged: DataFrame | None = None) -> DataFrame:

@@ -3,11 +3,10 @@
 MLlib starts a job for each level of each tree of each fit, which makes tens of thousands for a search. Here one
 pass over the partitioned rows adds up the histograms of the current level of all fits, so a search takes as many
 passes as its longest fit. The method is the same at every size: start from the mean, and let each tree remove a
-share of the remaining squared error.
+share of the remaining squared error. Large histograms are added up and judged in tasks, which return only the splits.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 
 from millrace.execution import task_count
 from millrace.operators.matrices import to_matrix
-from millrace.operators.passes import FAN_IN
 from millrace.workspace import shared_folder
 
 BINS = 64
@@ -29,6 +27,12 @@ BINS = 64
 _STEPS_PER_SAVE = 16
 _KEPT = StorageLevel.MEMORY_AND_DISK
 
+# Histograms of up to this many bins, over all tasks, are collected, which is quicker than another stage.
+COLLECTED_BINS = 2**13
+
+# The bins, over all tasks' histograms, that one task adds up and judges.
+_JUDGED_BINS = 2**21
+
 # Gains that differ by less than this share tie, and the earlier feature and bin win.
 _TIE_MARGIN = 1e-9
 
@@ -54,13 +58,33 @@ class _Step(NamedTuple):
 class _Block(NamedTuple):
     """Some rows, held once for all settings. Only their `node` and their `residual` have a line per setting."""
 
-    values: np.ndarray
     bins: np.ndarray
     weight: np.ndarray
     node: np.ndarray
     residual: np.ndarray
 
 
+class _Judge(NamedTuple):
+    """Chooses splits. `leaf_rows` is the least weight on either side by open node, infinite if it may not split."""
+
+    feature_of_bin: np.ndarray
+    leaf_rows: np.ndarray
+
+    def best_splits(self, histograms: np.ndarray, first_node: int = 0) -> tuple[np.ndarray, ...]:
+        """Each node's best last bin on the left, whether to split there, and the weights and sums on both sides."""
+        total = histograms[:, :, self.feature_of_bin == 0].sum(axis=2, keepdims=True)
+        # The running sum has passed the node's whole total once for each earlier feature.
+        left = histograms.cumsum(axis=2) - self.feature_of_bin * total
+        right, nodes = total - left, np.arange(histograms.shape[1])
+        allowed = np.minimum(left[0], right[0]) >= self.leaf_rows[first_node + nodes, None]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = np.where(allowed, left[0] * right[0] * (left[1] / left[0] - right[1] / right[0]) ** 2, 0.0)
+        most = gain.max(axis=1, keepdims=True)
+        best = np.argmax(gain >= most * (1 - _TIE_MARGIN), axis=1)
+        sides = np.stack([left[:, nodes, best], right[:, nodes, best]], axis=2)
+        return best, most[:, 0] > 0, *np.where(most > 0, sides, total)
+
+
 @dataclass(frozen=True)
 class BoostedModels:
     """The fitted trees. Fit number `split * len(settings) + n` is that of setting n on that split."""
@@ -92,18 +116,38 @@ def fit_boosting(
     values = F.array("split", "weight", "label", *features).cast("array<double>").alias("values")
     packed = training.select(values).repartition(tasks).mapInArrow(_pack_batches, "block binary")
     # The blocks are an RDD since there are a thousand short passes, and planning a query would take most of each.
-    start, levels = partial(_first_block, borders, growth.first_bins, len(settings)), math.ceil(math.log(tasks, FAN_IN))
-    blocks, steps = packed.rdd.map(start).persist(_KEPT), []
+    blocks = packed.rdd.map(partial(_first_block, borders, growth.first_bins, len(settings))).persist(_KEPT)
+    steps, pending = [], []
     while len(growth.open_fit):
-        pending = steps[len(steps) - len(steps) % _STEPS_PER_SAVE :]
         measure = partial(_histograms, pending, growth.fits, len(growth.open_fit), len(growth.feature_of_bin))
-        steps.append(growth.decide(blocks.map(measure).treeReduce(np.add, levels)))
-        if len(steps) % _STEPS_PER_SAVE == 0:
-            blocks = _saved(blocks, partial(_advance, steps[-_STEPS_PER_SAVE:], growth.finished))
+        best, *outcome = _best_splits(blocks.map(measure), tasks, growth.judge())
+        steps.append(growth.decide(best, *outcome))
+        # Blocks keep only their rows' bins, so their tests name bins too.
+        pending = [*pending, steps[-1]._replace(threshold=np.pad(best, (growth.fits, 0)))]
+        if len(pending) == _STEPS_PER_SAVE:
+            blocks, pending = _saved(blocks, partial(_advance, pending, growth.finished)), []
     blocks.unpersist()
     return BoostedModels(growth.fits, steps)
 
 
+def _best_splits(histograms: RDD, tasks: int, judge: _Judge) -> Sequence[np.ndarray]:
+    """Add up the blocks' histograms and choose the open nodes' splits, a run of nodes to a task."""
+    nodes, bins = len(judge.leaf_rows), len(judge.feature_of_bin)
+    if tasks * nodes * bins <= COLLECTED_BINS:
+        return judge.best_splits(histograms.reduce(np.add).reshape(2, nodes, bins))
+    run_nodes = 1 + _JUDGED_BINS // (tasks * bins)
+    firsts = range(0, nodes, run_nodes)
+
+    def cut(own: Iterable[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        return enumerate(np.split(sum(own, np.zeros((2, nodes * bins))).reshape(2, nodes, bins), firsts[1:], axis=1))
+
+    def choose(run: int, parts: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
+        yield judge.best_splits(sum(part for _, part in parts), firsts[run])
+
+    chosen = histograms.mapPartitions(cut).partitionBy(len(firsts), int).mapPartitionsWithIndex(choose).collect()
+    return [np.concatenate(parts) for parts in zip(*chosen, strict=True)]
+
+
 def _saved(blocks: RDD, update: Callable[[_Block], _Block]) -> RDD:
     updated = blocks.map(update).persist(_KEPT)
     updated.checkpoint()
@@ -134,14 +178,14 @@ def _replay(steps: Sequence[_Step], node: np.ndarray, values: np.ndarray) -> tup
 
 def _advance(steps: Sequence[_Step], finished: np.ndarray, block: _Block) -> _Block:
     """Apply steps to a block, and drop the settings that have finished on all its rows."""
-    node, gained = _replay(steps, block.node, block.values)
+    node, gained = _replay(steps, block.node, block.bins)
     goes_on = ~np.isin(node, finished).all(axis=1)
     return block._replace(node=node[goes_on].astype(np.int32), residual=(block.residual - gained)[goes_on])
 
 
 def _histograms(pending: Sequence[_Step], first_open: int, nodes: int, bins: int, block: _Block) -> np.ndarray:
     """The weight and the weighted residual in each bin of each open node."""
-    node, gained = _replay(pending, block.node, block.values)
+    node, gained = _replay(pending, block.node, block.bins)
     _, row = is_open = np.nonzero(node >= first_open)
     slots = (block.bins[row] + (node[is_open][:, None] - first_open) * bins).ravel()
     amounts = block.weight[row], block.weight[row] * (block.residual - gained)[is_open]
@@ -169,10 +213,13 @@ class _Growth:
         """The fits that have all their trees."""
         return np.flatnonzero(self._grown >= self._trees)
 
-    def decide(self, histograms: np.ndarray) -> _Step:
-        """Split each open node where that lowers its squared error most, and start new trees where one is done."""
+    def judge(self) -> _Judge:
+        """What chooses the splits of the open nodes."""
+        return _Judge(self.feature_of_bin, np.where(self._grown < 0, np.inf, self._leaf_rows)[self.open_fit])
+
+    def decide(self, best: np.ndarray, does_split: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> _Step:
+        """Split each open node as the `judge` chose, and start new trees where one is done."""
         fit = self.open_fit
-        best, does_split, weights, sums = self._best_splits(histograms.reshape(2, len(fit), -1))
         may_deepen = does_split & (self._depth[fit] + 1 < self._max_depth[fit])
         stays_open = may_deepen[:, None] & (weights >= 2 * self._leaf_rows[fit, None])
         rate = np.where(self._grown < 0, 1.0, self._rate)[fit, None]
@@ -194,20 +241,6 @@ class _Growth:
         threshold, waiting = self._borders[fit, feature, self._place_of_bin[best]], (self.fits, 0)
         return _Step(np.pad(feature, waiting), np.pad(threshold, waiting), following, np.pad(value, [waiting, (0, 0)]))
 
-    def _best_splits(self, histograms: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each node's best last bin on the left, whether to split there, and the weights and sums on both sides."""
-        total = histograms[:, :, self.feature_of_bin == 0].sum(axis=2, keepdims=True)
-        # The running sum has passed the node's whole total once for each earlier feature.
-        left = histograms.cumsum(axis=2) - self.feature_of_bin * total
-        right, fit = total - left, self.open_fit
-        allowed = (np.minimum(left[0], right[0]) >= self._leaf_rows[fit, None]) & (self._grown[fit, None] >= 0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = np.where(allowed, left[0] * right[0] * (left[1] / left[0] - right[1] / right[0]) ** 2, 0.0)
-        most, nodes = gain.max(axis=1, keepdims=True), np.arange(len(fit))
-        best = np.argmax(gain >= most * (1 - _TIE_MARGIN), axis=1)
-        sides = np.stack([left[:, nodes, best], right[:, nodes, best]], axis=2)
-        return best, most[:, 0] > 0, *np.where(most > 0, sides, total)
-
 
 def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (pa.record_batch({"block": [to_matrix(batch[0]).tobytes()]}) for batch in batches)
@@ -216,8 +249,8 @@ def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _first_block(borders: np.ndarray, first_bins: np.ndarray, settings: int, packed: Row) -> _Block:
     """Bin rows of split, weight, label and features, and put each at the root of its split's fit of every setting."""
     matrix = np.frombuffer(packed.block).reshape(-1, 3 + len(first_bins))
-    split, values = matrix[:, 0].astype(np.int32), matrix[:, 3:].copy()
+    split, values = matrix[:, 0].astype(np.int32), matrix[:, 3:]
     bins = [first + (borders[split, n] < values[:, [n]]).sum(axis=1) for n, first in enumerate(first_bins)]
     roots = (len(borders) + split) * settings + np.arange(settings, dtype=np.int32)[:, None]
     labels = np.tile(matrix[:, 2], (settings, 1))
-    return _Block(values, np.column_stack(bins).astype(np.int32), matrix[:, 1].copy(), roots, labels)
+    return _Block(np.column_stack(bins).astype(np.min_scalar_type(borders[0].size)), matrix[:, 1].copy(), roots, labels)

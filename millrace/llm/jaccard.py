@@ -29,12 +29,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import settle
+from millrace.execution import only_last_checkpoint, settle
 from millrace.llm.batches import lists, structs, text_function
 from millrace.llm.tables import one_row_per_id, with_fields
 from millrace.llm.words import Words, gram_hashes
 from millrace.operators.components import connected_components
-from millrace.operators.joins import salt_keys, salted_join
+from millrace.operators.joins import salt_keys, salted_join, split_by_ids
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -151,9 +151,12 @@ def jaccard_components(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: f
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """Keep the document with the smallest id of each component, and the rows without an id, with all columns."""
     unique = one_row_per_id(docs)
-    components = _components(unique.select("doc_id", "text"), width, threshold)
-    duplicates = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.where(F.col("doc_id").isNull()).unionByName(unique.join(duplicates, "doc_id", "left_anti"))
+    with only_last_checkpoint():
+        components = _components(unique.select("doc_id", "text"), width, threshold)
+        duplicates = settle(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    suspects, others = split_by_ids(unique, duplicates, "doc_id")
+    kept = others.unionByName(suspects.join(duplicates, "doc_id", "left_anti"))
+    return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
 def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:

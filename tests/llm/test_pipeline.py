@@ -3,7 +3,9 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from millrace.llm.sentence_pieces import load_lattice
+from millrace.session import session_setting
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.support import checkpoints, work_done
 
 QUESTION, PASSAGE = prose(20, 100), prose(60, 101)
 
@@ -44,3 +46,17 @@ def test_stages_take_odd_rows_and_empty_tables(spark, table_dir, name, count):
     result = stage(spark, docs, data_dir)
     assert result.count() == count and stage(spark, docs.limit(0), data_dir).count() == 0
     assert name == "sentence_pieces" or (result.dtypes == docs.dtypes and set(result.collect()) <= set(docs.collect()))
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.near_duplicates, corpus_pipeline.repeated_passages])
+def test_a_stage_keeps_no_working_tables_and_does_not_shuffle_untouched_texts(spark, stage):
+    # The words are made up, and the last document is a copy of the first.
+    text = "concat_ws(' ', transform(sequence(1, 500), n -> conv(abs(hash(id % 200, n)), 10, 36))) AS text"
+    docs = spark.range(201, numPartitions=spark.sparkContext.defaultParallelism + 1).selectExpr("id AS doc_id", text)
+    earlier = checkpoints(spark)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        result = stage(spark, docs, "")
+        assert len(checkpoints(spark) - earlier) == 1
+        with work_done(spark) as work:
+            kept = result.collect()
+    assert sorted(kept) == docs.collect()[:200] and work["shuffled"] < 50_000

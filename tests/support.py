@@ -15,6 +15,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.sources.folders import Folder
+from millrace.workspace import shared_folder
+
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with each table of the folder as a view."""
@@ -105,6 +108,12 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     work["jobs"] = len(jobs)
 
 
+def checkpoints(spark: SparkSession) -> set[str]:
+    """The folders of the checkpoints that are on disk."""
+    shared_folder(spark)
+    return set(Folder(spark, spark.sparkContext.getCheckpointDir()).matches("rdd-*"))
+
+
 def bundle(members: Mapping[str, str | bytes]) -> bytes:
     """Pack named contents as a tar.gz archive."""
     packed = io.BytesIO()

@@ -14,11 +14,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import task_count
 from millrace.operators.matrices import to_matrix
+from millrace.sources.folders import Folder
 from millrace.workspace import shared_folder
 
 BINS = 64
@@ -125,8 +126,8 @@ def fit_boosting(
         # Blocks keep only their rows' bins, so their tests name bins too.
         pending = [*pending, steps[-1]._replace(threshold=np.pad(best, (growth.fits, 0)))]
         if len(pending) == _STEPS_PER_SAVE:
-            blocks, pending = _saved(blocks, partial(_advance, pending, growth.finished)), []
-    blocks.unpersist()
+            blocks, pending = _saved(training.sparkSession, blocks, partial(_advance, pending, growth.finished)), []
+    _release(training.sparkSession, blocks)
     return BoostedModels(growth.fits, steps)
 
 
@@ -148,14 +149,21 @@ def _best_splits(histograms: RDD, tasks: int, judge: _Judge) -> Sequence[np.ndar
     return [np.concatenate(parts) for parts in zip(*chosen, strict=True)]
 
 
-def _saved(blocks: RDD, update: Callable[[_Block], _Block]) -> RDD:
+def _saved(spark: SparkSession, blocks: RDD, update: Callable[[_Block], _Block]) -> RDD:
     updated = blocks.map(update).persist(_KEPT)
     updated.checkpoint()
     updated.count()
-    blocks.unpersist()
+    _release(spark, blocks)
     return updated
 
 
+def _release(spark: SparkSession, blocks: RDD) -> None:
+    """Drop blocks from the cache, and remove the checkpoint that `_saved` made of them."""
+    blocks.unpersist()
+    if saved := blocks.getCheckpointFile():
+        Folder(spark, saved).remove()
+
+
 def _borders(training: DataFrame, features: Sequence[str], bins: int) -> np.ndarray:
     """The greatest value of each bin by split and feature, padded with infinity."""
     values = training.select("split", F.posexplode(F.array(*features).cast("array<double>"))).distinct()
@@ -169,9 +177,10 @@ def _borders(training: DataFrame, features: Sequence[str], bins: int) -> np.ndar
 
 def _replay(steps: Sequence[_Step], node: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Move rows through the steps; return the nodes that they reach and what their predictions gain."""
-    node, gained, rows = node.astype(np.int64), np.zeros(node.shape), np.arange(len(values))
+    node, gained = node.astype(np.int64), np.zeros(node.shape)
+    flat, firsts = values.ravel(), np.arange(len(values)) * values.shape[1]
     for feature, threshold, following, value in steps:
-        way = 2 * node + (values[rows, feature[node]] > threshold[node])
+        way = 2 * node + (flat.take(firsts + feature.take(node)) > threshold.take(node))
         node, gained = following.take(way), gained + value.take(way)
     return node, gained
 
@@ -187,9 +196,9 @@ def _histograms(pending: Sequence[_Step], first_open: int, nodes: int, bins: int
     """The weight and the weighted residual in each bin of each open node."""
     node, gained = _replay(pending, block.node, block.bins)
     _, row = is_open = np.nonzero(node >= first_open)
-    slots = (block.bins[row] + (node[is_open][:, None] - first_open) * bins).ravel()
+    slots = np.add(block.bins.take(row, 0).T, (node[is_open] - first_open) * bins, order="C").ravel()
     amounts = block.weight[row], block.weight[row] * (block.residual - gained)[is_open]
-    return np.array([np.bincount(slots, np.repeat(own, block.bins.shape[1]), nodes * bins) for own in amounts])
+    return np.array([np.bincount(slots, np.tile(own, block.bins.shape[1]), nodes * bins) for own in amounts])
 
 
 class _Growth:

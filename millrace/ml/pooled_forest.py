@@ -1,13 +1,15 @@
-"""Random regression forests on many rows, with one pass for each level of all trees.
+"""Random forests on many rows, with one pass for each level of all trees.
 
 MLlib stores every row's bootstrap count for every tree, and walks each row down each tree. Here a row is its bins and
 its label. Its counts are drawn anew from a seed in every pass, and rows with equal bins descend together, carrying the
-sums of their counts and labels. Every row still has a Poisson draw of its own for every tree.
+sums of their counts and labels. Every row still has a Poisson draw of its own for every tree; of rows that are alike in
+bins and label only the sum is drawn, which follows Poisson's law too. The mean of a 0/1 label is a class probability.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -15,17 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import materialize
+from millrace.execution import settle
 from millrace.functions.sampling import SEED
 from millrace.ml.leafwise import bin_borders
-from millrace.operators.matrices import pack_rows, to_matrix, unpack_rows
-from millrace.operators.passes import PARTIAL, add_up, pack
+from millrace.operators.matrices import pack_rows, to_lists, to_matrix, unpack_rows
+from millrace.operators.passes import PARTIAL, conclude, pack
 
 # The count that each of 2**16 equally likely draws stands for, by Poisson's law with mean 1.
 _CHANCES = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
-_COUNTS = np.searchsorted(_CHANCES, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+_COUNTS = np.searchsorted(_CHANCES, (np.arange(2**16) + 0.5) / 2**16).astype(np.float64)
 
-_BLOCKS = "seed bigint, cells array<binary>, starts binary, labels binary"
+_BLOCKS = "seed bigint, cells array<binary>, starts binary, labels binary, copies binary"
+_BATCHES_PER_BLOCK = 16
 
 
 class Forest(NamedTuple):
@@ -36,6 +39,8 @@ class Forest(NamedTuple):
     bins: int
     split_features: int
     leaf_rows: int
+    by_entropy: bool = False
+    bootstrap: bool = True
 
     @property
     def histogram_bins(self) -> int:
@@ -52,46 +57,71 @@ class _Level(NamedTuple):
 
 def forest_prediction(training: DataFrame, size: int, features: Sequence[str], forest: Forest) -> Column:
     """Fit trees of at least one level to `size` rows with a `label`, and return their mean prediction for any row."""
-    values = F.array(*(F.col(name).cast("double") for name in features))
-    borders = bin_borders(training.select(values.alias("values"), F.lit(1).alias("weight")), size, forest.bins)
+    return forest_predictions(training, size, features, [forest])[0]
+
+
+def forest_predictions(training: DataFrame, size: int, features: Sequence[str], forests: Sequence[Forest]) -> Column:
+    """The array of each `forest_prediction`, for forests with the same number of bins. The rows are pooled once."""
+    values, [bins] = F.array(*(F.col(name).cast("double") for name in features)), {forest.bins for forest in forests}
+    borders = bin_borders(training.select(values.alias("values"), F.lit(1).alias("weight")), size, bins)
 
     @F.arrow_udf("binary")
     def cell_of(rows: pa.Array) -> pa.Array:
         return pack_rows(_binned(borders, rows))
 
-    ordered = training.select(cell_of(values).alias("cell"), "label").sortWithinPartitions("cell", "label")
-    blocks = materialize(ordered.withColumn("row_no", F.monotonically_increasing_id()).mapInArrow(_pack, _BLOCKS))
-    generator, levels, tasks = np.random.default_rng(SEED), [], blocks.rdd.getNumPartitions()
-    is_open = np.ones((forest.trees, 1), bool)
-    for _ in range(forest.max_depth):
-        offered = np.sort(generator.random((*is_open.shape, len(features))).argsort()[:, :, : forest.split_features])
-        measured = blocks.mapInArrow(partial(_histograms, tuple(levels), offered, forest.bins), PARTIAL)
-        histograms = add_up(measured, tasks, collected=1).reshape(2, *offered.shape, forest.bins)
-        level, is_open, means = _split(histograms, offered, is_open, forest.leaf_rows)
-        levels.append(level)
+    # Rebalancing brings the rows of a cell together, but lets a crowded cell span several tasks.
+    dealt = training.select(cell_of(values).alias("cell"), "label").hint("rebalance", "cell")
+    ordered = dealt.sortWithinPartitions(F.xxhash64("cell"), "label", "cell")
+    blocks = settle(ordered.withColumn("row_no", F.monotonically_increasing_id()).mapInArrow(_pack, _BLOCKS))
+    fitted = [_grow(blocks, len(features), forest) for forest in forests]
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("array<double>")
     def predict(rows: pa.Array) -> pa.Array:
-        cells = _binned(borders, rows)
-        firsts = np.arange(len(cells)) * cells.shape[1]
-        return pa.array(sum(own[_descend(levels, tree, cells, firsts)] for tree, own in enumerate(means)) / len(means))
+        alike = pack_rows(_binned(borders, rows)).dictionary_encode()
+        cells = unpack_rows(alike.dictionary)
+        firsts, predicted = np.arange(len(cells)) * cells.shape[1], []
+        for levels, means in fitted:
+            reached = (own[_descend(levels, tree, cells, firsts)] for tree, own in enumerate(means))
+            predicted.append(sum(reached) / len(means))
+        return to_lists(np.column_stack(predicted)[alike.indices.to_numpy()])
 
     return predict(values)
 
 
+def _grow(blocks: DataFrame, features: int, forest: Forest) -> tuple[list[_Level], np.ndarray]:
+    """A forest's levels, and the mean label by tree and leaf."""
+    generator, levels, tasks = np.random.default_rng(SEED), [], blocks.rdd.getNumPartitions()
+    is_open = np.ones((forest.trees, 1), bool)
+    for _ in range(forest.max_depth):
+        offered = np.sort(generator.random((*is_open.shape, features)).argsort()[:, :, : forest.split_features])
+        measured = blocks.mapInArrow(partial(_histograms, tuple(levels), offered, forest), PARTIAL)
+        chosen = conclude(measured, tasks, partial(_split, forest, offered, is_open)).reshape(*is_open.shape, -1)
+        levels.append(_Level(chosen[:, :, 0].astype(np.int64), chosen[:, :, 1].astype(np.int64)))
+        is_open, means = (chosen[:, :, 2] > 0).repeat(2, axis=1), chosen[:, :, 3:].reshape(forest.trees, -1)
+    return levels, means
+
+
 def _binned(borders: Sequence[np.ndarray], rows: pa.Array) -> np.ndarray:
     bins = [np.searchsorted(own[:-1], column) for own, column in zip(borders, to_matrix(rows).T, strict=True)]
     return np.column_stack(bins).astype(np.min_scalar_type(max(map(len, borders))))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Make a block of each batch of sorted rows: its distinct bins, where their labels start, and those labels."""
-    for batch in batches:
-        cells, labels = unpack_rows(batch["cell"]), batch["label"].to_numpy().astype(np.float64)
-        starts = np.flatnonzero(np.append(True, (cells[1:] != cells[:-1]).any(axis=1))).astype(np.int32)
-        distinct = pa.ListArray.from_arrays([0, len(starts)], batch["cell"].take(starts))
+    """Make blocks of sorted rows: distinct bins, where their distinct labels start, those labels and their copies."""
+    for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
+        packed, labels = rows["cell"].combine_chunks(), rows["label"].to_numpy().astype(np.float64)
+        cells = unpack_rows(packed)
+        is_new_cell = np.append(True, (cells[1:] != cells[:-1]).any(axis=1))
+        firsts = np.flatnonzero(is_new_cell | np.append(True, labels[1:] != labels[:-1]))
+        starts = np.flatnonzero(is_new_cell[firsts]).astype(np.int32)
         yield pa.record_batch(
-            {"seed": batch["row_no"][:1], "cells": distinct, "starts": [starts.tobytes()], "labels": [labels.tobytes()]}
+            {
+                "seed": [rows["row_no"][0].as_py()],
+                "cells": pa.ListArray.from_arrays([0, len(starts)], packed.filter(is_new_cell)),
+                "starts": [starts.tobytes()],
+                "labels": [labels[firsts].tobytes()],
+                "copies": [np.diff(firsts, append=len(labels)).astype(np.int32).tobytes()],
+            }
         )
 
 
@@ -103,41 +133,55 @@ def _descend(levels: Sequence[_Level], tree: int, cells: np.ndarray, firsts: np.
     return node
 
 
+def _draws(generator: np.random.Generator, copies: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """How often one tree draws from each group of equal rows. Only the `repeated` ones have several `copies`."""
+    counts = _COUNTS.take(generator.integers(2**16, size=len(copies), dtype=np.uint16))
+    counts[repeated] = generator.poisson(copies[repeated])
+    return counts
+
+
 def _histograms(
-    levels: Sequence[_Level], offered: np.ndarray, bins: int, batches: Iterator[pa.RecordBatch]
+    levels: Sequence[_Level], offered: np.ndarray, forest: Forest, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The draws and the sum of their labels, by tree, node, offered feature and bin."""
-    trees, nodes, width = offered.shape
-    total, first_slots = np.zeros((2, trees, nodes * width * bins)), np.arange(nodes * width).reshape(nodes, -1) * bins
+    (trees, nodes, width), bins = offered.shape, forest.bins
+    total = np.zeros((2, trees, width, nodes * bins))
     for block in (block for batch in batches for block in batch.to_struct_array()):
         cells, labels = unpack_rows(block["cells"].values), np.frombuffer(block["labels"].as_py())
-        starts = np.frombuffer(block["starts"].as_py(), np.int32)
-        generator = np.random.default_rng([SEED, block["seed"].as_py()])
+        starts, copies = (np.frombuffer(block[name].as_py(), np.int32) for name in ("starts", "copies"))
+        generator, repeated = np.random.default_rng([SEED, block["seed"].as_py()]), np.flatnonzero(copies > 1)
         for tree in range(trees):
-            counts = _COUNTS.take(generator.integers(2**16, size=len(labels), dtype=np.uint16)).astype(np.float64)
+            counts = _draws(generator, copies, repeated) if forest.bootstrap else copies
             amounts = np.add.reduceat(counts, starts), np.add.reduceat(counts * labels, starts)
             drawn = np.flatnonzero(amounts[0] > 0)
             node = _descend(levels, tree, cells, firsts := drawn * cells.shape[1])
-            slots = (first_slots.take(node, 0) + cells.take(firsts[:, None] + offered[tree].take(node, 0))).ravel()
-            for sums, amount in zip(total[:, tree], amounts, strict=True):
-                sums += np.bincount(slots, amount.take(drawn).repeat(width), len(sums))
-    yield pack(total)
+            first_slots, amounts = node * bins, [amount.take(drawn) for amount in amounts]
+            for place, feature in enumerate(offered[tree].T):
+                slots = first_slots + cells.take(firsts + feature.take(node))
+                for sums, amount in zip(total[:, tree, place], amounts, strict=True):
+                    sums += np.bincount(slots, amount, len(sums))
+    yield pack(total.reshape(2, trees, width, nodes, bins).swapaxes(2, 3))
 
 
-def _split(
-    histograms: np.ndarray, offered: np.ndarray, is_open: np.ndarray, leaf_rows: int
-) -> tuple[_Level, np.ndarray, np.ndarray]:
-    """Split each open node where that lowers its squared error most. Also gives the next level's open nodes and means.
+def _split(forest: Forest, offered: np.ndarray, is_open: np.ndarray, histograms: np.ndarray) -> np.ndarray:
+    """By tree and node: the feature and last bin of the best split, whether it is made, and the means on its sides.
 
-    A leaf sends all its rows to the left, where they stay closed.
+    A leaf sends all its rows to the left, where they stay closed. On a 0/1 label, squared error is Gini impurity.
     """
-    left, bins = histograms.cumsum(axis=4), histograms.shape[4]
+    left, bins = histograms.reshape(2, *offered.shape, forest.bins).cumsum(axis=4), forest.bins
     left, right = (side.reshape(2, *is_open.shape, -1) for side in (left, left[..., -1:] - left))
-    allowed = (np.minimum(left[0], right[0]) >= leaf_rows) & is_open[:, :, None]
+    allowed = (np.minimum(left[0], right[0]) >= forest.leaf_rows) & is_open[:, :, None]
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = np.where(allowed, left[0] * right[0] * (left[1] / left[0] - right[1] / right[0]) ** 2, 0.0)
+    if forest.by_entropy:
+        gain = np.where(gain > 0, _entropy(*left + right) - _entropy(*left) - _entropy(*right), 0.0)
     does_split = gain.max(axis=2) > 0
     best, (tree, node) = np.where(does_split, gain.argmax(axis=2), bins - 1), np.indices(is_open.shape)
-    weights, sums = np.stack([left[:, tree, node, best], right[:, tree, node, best]], axis=3).reshape(2, len(best), -1)
-    level = _Level(offered[tree, node, best // bins], best % bins)
-    return level, does_split.repeat(2, axis=1), sums / np.maximum(weights, 1)
+    means = (side[1, tree, node, best] / np.maximum(side[0, tree, node, best], 1) for side in (left, right))
+    return np.stack([offered[tree, node, best // bins], best % bins, does_split, *means], axis=2)
+
+
+def _entropy(draws: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The entropy of a 0/1 label, times the number of draws."""
+    whole, *parts = (count * np.log(np.maximum(count, 1)) for count in (draws, ones, draws - ones))
+    return whole - sum(parts)

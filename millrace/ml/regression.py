@@ -11,6 +11,7 @@ of a backtest can be stacked and fitted together.
 import math
 import re
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.ml import Estimator
@@ -30,7 +31,7 @@ FOREST_BINS = 32
 # MLlib stores a bootstrap count per row and tree. A forest with more than this many is grown by `pooled_forest`,
 # unless its histograms would have more bins than a task should hold.
 STORED_DRAWS = 20_000_000
-_HISTOGRAM_BINS = 2**22
+HISTOGRAM_BINS = 2**22
 
 Regressor = Estimator | Boosting
 
@@ -92,7 +93,7 @@ def _large_forest(model: Estimator, rows: int, features: int) -> Forest | None:
         return None
     drawn = features if strategy == "all" else math.ceil(float(strategy) * features)
     forest = Forest(model.getNumTrees(), model.getMaxDepth(), model.getMaxBins(), drawn, model.getMinInstancesPerNode())
-    return forest if forest.max_depth and forest.histogram_bins <= _HISTOGRAM_BINS else None
+    return forest if forest.max_depth and forest.histogram_bins <= HISTOGRAM_BINS else None
 
 
 def held_out_predictions(
@@ -113,18 +114,19 @@ def held_out_predictions(
     if not splits:
         return tested.withColumns({"model": F.lit(""), "prediction": F.lit(0.0)})
 
-    def predict(fit: tuple[str, int]) -> DataFrame:
-        name, split = fit
+    def predict(name: str, split: int) -> DataFrame:
         is_forest, is_own = isinstance(models[name], RandomForestRegressor), F.col("split") == split
         source = training_rows(split) if is_forest else training.where(is_own)
         named = tested.where(is_own).withColumn("model", F.lit(name))
         return materialize(with_predictions(named, source, features, models[name]))
 
-    boosted = {name: model for name, model in models.items() if isinstance(model, Boosting)}
-    predictions = concurrently(cells.sparkSession, predict, product(sorted(models.keys() - boosted), splits))
-    if boosted:
+    def predict_boosted() -> DataFrame:
         fitted = fit_boosting(training, features, list(boosted.values()), bins)
         repeated = tested.select("*", F.posexplode(F.lit(list(boosted))).alias("setting", "model"))
         prediction = fitted.predict(F.col("split") * len(boosted) + F.col("setting"), features)
-        predictions.append(materialize(repeated.withColumn("prediction", prediction).drop("setting")))
-    return union_all(predictions)
+        return materialize(repeated.withColumn("prediction", prediction).drop("setting"))
+
+    boosted = {name: model for name, model in models.items() if isinstance(model, Boosting)}
+    fits = [partial(predict, *fit) for fit in product(sorted(models.keys() - boosted), splits)]
+    # Boosting is a long chain of short passes, so it starts first and the other fits use the cores that it leaves idle.
+    return union_all(concurrently(cells.sparkSession, lambda fit: fit(), [predict_boosted, *fits] if boosted else fits))

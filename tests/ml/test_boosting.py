@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from millrace.ml import boosting
-from tests.support import assert_same_rows, work_done
+from tests.support import assert_same_rows, checkpoints, work_done
 
 
 def test_large_histograms_are_judged_in_tasks_with_the_same_trees(spark, monkeypatch):
@@ -20,3 +20,12 @@ def test_large_histograms_are_judged_in_tasks_with_the_same_trees(spark, monkeyp
     collected, many_bytes = fit()
     assert_same_rows(judged, collected.collect())
     assert 0 < few_bytes < many_bytes / 10
+
+
+def test_no_saved_copy_of_the_rows_stays_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_STEPS_PER_SAVE", 2)
+    rows = spark.range(200).selectExpr("id", "0 AS split", "1 AS weight", "double(id % 2) AS x", "id % 2 AS label")
+    earlier = checkpoints(spark)
+    fitted = boosting.fit_boosting(rows, ["x"], [boosting.Boosting(1, 4, 0.5)])
+    assert checkpoints(spark) <= earlier
+    assert_same_rows(rows.select("x", fitted.predict(F.lit(0), ["x"])).distinct(), [(0.0, 1 / 32), (1.0, 31 / 32)])

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
-from millrace.ml import regression
+from millrace.ml import pooled_forest, regression
 
 
 def test_a_forest_on_many_rows_is_pooled_and_predicts_as_well_as_mllibs(spark, monkeypatch):
@@ -27,3 +27,17 @@ def test_every_row_is_drawn_on_its_own_and_leaves_keep_their_mean(spark, monkeyp
     scored = regression.with_predictions(rows, rows, ["side"], regression.random_forest(1, 3))
     pure, mixed = (value for _, value in sorted(scored.select("side", "prediction").distinct().collect()))
     assert pure == 7 and 0 < abs(mixed - 2) < 0.3
+
+
+def test_equal_cells_of_different_partitions_descend_together(spark, monkeypatch):
+    rows = spark.range(4000, numPartitions=20).selectExpr("id % 10 AS a", "id div 10 % 20 AS b", "sin(id) AS label")
+    histograms, cells = pooled_forest._histograms, spark.sparkContext.accumulator(0)
+
+    def counted(levels, offered, forest, batches):
+        batches = list(batches)
+        cells.add(sum(len(batch["cells"].flatten()) for batch in batches))
+        return histograms(levels, offered, forest, batches)
+
+    monkeypatch.setattr(pooled_forest, "_histograms", counted)
+    pooled_forest.forest_prediction(rows, 4000, ["a", "b"], pooled_forest.Forest(2, 1, 32, 2, 1))
+    assert cells.value == 200

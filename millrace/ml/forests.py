@@ -1,5 +1,7 @@
-"""Scoring MLlib's decision trees and random forests in a search."""
+"""Scoring decision trees and random forests in a search. MLlib fits them, except for two classes on many rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -7,13 +9,19 @@ from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millrace.execution import cached, task_count
+from millrace.execution import cached, concurrently, task_count
 from millrace.functions.sampling import SEED
 from millrace.ml.features import class_label
 from millrace.ml.metrics import accuracy
+from millrace.ml.pooled_forest import Forest, forest_predictions
+from millrace.ml.regression import HISTOGRAM_BINS
 from millrace.ml.tuning import Trial, mllib_scorer
 
+# On more rows than this, every MLlib fit is so slow that pooling the rows once for several settings pays.
+POOLED_ROWS = 200_000
+
 
 class ForestSetting(NamedTuple):
     """The settings of a forest. A single tree sees all rows and features, and so is a plain decision tree."""
@@ -24,12 +32,45 @@ class ForestSetting(NamedTuple):
     trees: int = 1
     bins: int = 32
 
+    def pooled(self) -> Forest:
+        """The same settings for `pooled_forest`, with MLlib's defaults for a classifier."""
+        is_random, by_entropy = self.trees > 1, {"gini": False, "entropy": True}[self.criterion]
+        drawn = math.ceil(math.sqrt(len(self.features))) if is_random else len(self.features)
+        return Forest(self.trees, self.max_depth, self.bins, drawn, 1, by_entropy, bootstrap=is_random)
+
 
 def forest_accuracies(rows: DataFrame, label: str, trials: Sequence[Trial], classes: int = 2) -> list[float | None]:
     """Score trials whose setting is a `ForestSetting`."""
-    labelled = rows.select(*rows.drop(label).columns, class_label(label, classes))
-    with cached(labelled.repartition(task_count(rows.sparkSession, rows.count(), 20_000))) as kept:
-        return mllib_scorer(kept, _fit, accuracy("label", "prediction"))(trials)
+    labelled, size = rows.select(*rows.drop(label).columns, class_label(label, classes)), rows.count()
+    is_large = classes == 2 and size > POOLED_ROWS
+    with cached(labelled.repartition(task_count(rows.sparkSession, size, 20_000))) as kept:
+        scores = _pooled_accuracies(kept, [trial for trial in trials if is_large and _can_pool(trial.setting)])
+        others = [trial for trial in trials if trial not in scores]
+        scores |= zip(others, mllib_scorer(kept, _fit, accuracy("label", "prediction"))(others), strict=True)
+    return [scores[trial] for trial in trials]
+
+
+def _can_pool(setting: ForestSetting) -> bool:
+    return setting.max_depth > 0 and setting.pooled().histogram_bins <= HISTOGRAM_BINS
+
+
+def _pooled_accuracies(rows: DataFrame, trials: Sequence[Trial]) -> dict[Trial, float | None]:
+    """Trials with the same features, bins and folds share their pooled rows and the pass that scores them."""
+    groups = defaultdict(list)
+    for trial in trials:
+        groups[trial.setting.features, trial.setting.bins, trial.train, trial.test].append(trial)
+
+    def score(own: Sequence[Trial]) -> Sequence[float | None]:
+        training, tested = (rows.where(F.col("fold").isin(*folds)) for folds in (own[0].train, own[0].test))
+        if not (size := training.count()):
+            return [None] * len(own)
+        chances = forest_predictions(training, size, own[0].setting.features, [trial.setting.pooled() for trial in own])
+        predicted = {f"prediction_{n}": (F.col("chances")[n] > 0.5).cast("double") for n in range(len(own))}
+        scored = tested.select("label", chances.alias("chances")).withColumns(predicted)
+        return scored.agg(*(accuracy("label", name) for name in predicted)).first()
+
+    scores = zip(groups.values(), concurrently(rows.sparkSession, score, groups.values()), strict=True)
+    return {trial: share for own, shares in scores for trial, share in zip(own, shares, strict=True)}
 
 
 def _fit(setting: ForestSetting, training: DataFrame) -> Transformer:

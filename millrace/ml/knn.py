@@ -6,11 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.execution import local_table, materialize
+from millrace.execution import local_table, materialize, only_last_checkpoint, settle
 from millrace.functions.columns import array_literal, flag
 from millrace.ml.tuning import Trial
 from millrace.operators.joins import join_summary
-from millrace.operators.neighbours import nearest_neighbours
+from millrace.operators.neighbours import nearest_labels, nearest_neighbours
+
+# Beyond this many neighbours over all queries, they stay in lists and do not become a row each.
+NEIGHBOUR_ROWS = 1_000_000
 
 
 class NeighbourSetting(NamedTuple):
@@ -30,6 +33,8 @@ def neighbour_votes(queries: DataFrame, examples: DataFrame, counts: Sequence[in
         search = "search" if "search" in queries.columns else "0 AS search"
         asked = queries.withColumn("k", F.explode(array_literal(counts, "int")))
         return asked.selectExpr(search, "id", "k", "0 AS votes", "0 AS predicted")
+    if queries.count() * max(counts) > NEIGHBOUR_ROWS:
+        return _votes_from_lists(queries, examples, counts)
     labels = examples.select(F.col("id").alias("neighbour_id"), "label").distinct()
     nearer = Window.partitionBy("id", "search").orderBy("place")
     place, is_last = F.col("place"), F.col("next_place").isNull()
@@ -44,6 +49,15 @@ def neighbour_votes(queries: DataFrame, examples: DataFrame, counts: Sequence[in
     )
 
 
+def _votes_from_lists(queries: DataFrame, examples: DataFrame, counts: Sequence[int]) -> DataFrame:
+    with only_last_checkpoint():
+        listed = settle(nearest_labels(queries, examples, max(counts)))
+    asked = listed.withColumn("k", F.explode(array_literal(sorted(set(counts)), "int")))
+    voters = F.slice("labels", 1, F.col("k"))
+    counted = asked.withColumn("votes", F.size(F.array_remove(voters, F.lit(0).cast("tinyint"))))
+    return counted.select("search", "id", "k", "votes", flag(2 * F.col("votes") > F.size(voters)).alias("predicted"))
+
+
 def neighbour_accuracies(rows: DataFrame, key: str, label: str, trials: Sequence[Trial]) -> list[float | None]:
     """Score trials of `NeighbourSetting`, all in one neighbour join.
 

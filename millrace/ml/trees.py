@@ -2,6 +2,8 @@
 
 The nodes are a table, and rows carry their node from level to level, so a tree may grow with the data. A node is named
 by the way to it from the root: a 0 for each step to the values above a threshold, and a 1 for each to the others.
+Rows list only their non-zero values; the zeros follow from a node's totals. A node that has become small leaves the
+levels, and one task grows all that lies below it; see `subtrees`.
 """
 
 from collections.abc import Sequence
@@ -10,13 +12,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import local_table, materialize, save_round, spread
+from millrace.execution import local_table, materialize, only_last_checkpoint, save_round, settle, spread, task_count
 from millrace.functions.columns import array_literal
+from millrace.ml.subtrees import SPLITS, TIE_MARGIN, Rules
 from millrace.operators.joins import BROADCAST_ROWS, join_lookup, union_all
 from millrace.operators.ordering import in_order
 
-# Splits whose impurities differ by no more than this are equally good.
-TIE_MARGIN = 1e-12
+# A task finishes a node of up to this many values, zeros included, and of up to this share of all rows.
+SUBTREE_VALUES = 2**23
+SUBTREE_SHARE = 1 / 8
 
 # The impurity of a set of rows in SQL, given the share of each class in it. The logarithm of 0 is null.
 CRITERIA = {
@@ -28,8 +32,6 @@ CRITERIA = {
 # Rows that descend a tree which is small enough to broadcast are saved after this many levels.
 _LEVELS_PER_SAVE = 16
 
-_TESTS = "node string, feature_no int, threshold double"
-
 
 class Tree(NamedTuple):
     """The `size` nodes, and the depth of the deepest.
@@ -54,6 +56,7 @@ def best_splits(rows: DataFrame, features: Sequence[str], label: str, classes: i
     return best.select(feature.alias("feature"), "criterion", "threshold", "impurity", "rows_below", "rows_above")
 
 
+@only_last_checkpoint()
 def grow_tree(
     rows: DataFrame,
     features: Sequence[str],
@@ -74,17 +77,36 @@ def grow_tree(
     that many of them, drawn by a hash of its name.
     """
     examples = _examples_at_root(rows, _values(features, packed_in), label)
-    grows, distinct_rows = (F.col("row_count") > leaf_rows) & (F.col("purity") < leaf_purity), examples.count()
-    levels, tests = [_described(_root(examples, classes))], [local_table(rows.sparkSession, [], _TESTS)]
-    while len(levels) - 1 != max_depth and (width := (growing := levels[-1].where(grows)).count()):
-        examples = materialize(join_lookup(examples, growing.select("node"), ["node"], width, "left_semi"))
+    has_gaps = "exists(map_values(values), value -> value IS NULL OR isnan(value))"
+    distinct_rows, size, gaps = examples.selectExpr("count(*)", "nvl(sum(count), 0)", f"count_if({has_gaps})").first()
+    small = min(SUBTREE_VALUES // len(features), int(size * SUBTREE_SHARE))
+    if gaps or features_per_split is not None:
+        small = 0
+    rules = Rules(criterion, max_depth, leaf_rows, leaf_purity, classes)
+    grows, is_small = (F.col("row_count") > leaf_rows) & (F.col("purity") < leaf_purity), F.col("row_count") <= small
+    level = root = _described(_root(examples, classes))
+    splits, set_aside, depth = [local_table(rows.sparkSession, [], SPLITS)], [], 0
+    while depth != max_depth:
+        width, small_nodes = level.where(grows).agg(F.count_if(~is_small), F.count_if(is_small)).first()
+        if not width + small_nodes:
+            break
+        sizes, growing = level.where(grows).select("node", "row_count"), level.where(grows & ~is_small)
+        placed = materialize(join_lookup(examples, sizes, ["node"], width + small_nodes))
+        if small_nodes:
+            set_aside.append(placed.where(is_small))
+        if not width:
+            break
+        examples = placed.where(~is_small).drop("row_count")
         offered = _with_drawn_features(examples, growing, width, len(features), features_per_split)
-        splits = _candidate_splits(offered, growing, width, distinct_rows, classes)
-        best = save_round(_least_impure(splits.withColumn("impurity", _impurity(criterion, classes)), ["node"], width))
-        tests.append(best.select(*tests[0].columns))
-        levels.append(_described(best.selectExpr("stack(2, node || '0', above, node || '1', below) AS (node, totals)")))
-        examples = _descend(examples, tests[-1], width)
-    nodes = union_all(levels).drop("totals").join(union_all(tests), "node", "left")
+        scored = _candidate_splits(offered, growing, width, distinct_rows, classes)
+        best = _least_impure(scored.withColumn("impurity", _impurity(criterion, classes)), ["node"], width)
+        splits.append(save_round(best.select(*splits[0].columns)))
+        level, depth = _children(splits[-1]), depth + 1
+        examples = _descend(examples, splits[-1].drop("below", "above"), width, _listed_value())
+    if set_aside:
+        splits.append(_subtree_splits(union_all(set_aside), rules, task_count(rows.sparkSession, size // small, 1)))
+    made = union_all(splits)
+    nodes = root.unionByName(_children(made)).drop("totals").join(made.drop("below", "above"), "node", "left")
     nodes = materialize(nodes.withColumn("feature", F.get(array_literal(features, "string"), "feature_no")))
     return Tree(nodes, *nodes.agg(F.count("*"), F.zeroifnull(F.max("tree_depth"))).first())
 
@@ -94,10 +116,11 @@ def with_tree_prediction(
 ) -> DataFrame:
     """Add the `leaf_depth`, `predicted` label and `purity` of the leaf that each row reaches."""
     tests = tree.nodes.select("node", "feature_no", "threshold").dropna()
-    placed = rows.select(F.lit(""), _values(features, packed_in), F.struct("*")).toDF("node", "values", "row")
+    placed = rows.select(F.lit(""), F.struct("*")).toDF("node", "row")
+    values = F.col(f"row.{packed_in}") if packed_in else _values([f"row.{name}" for name in features])
     for level in range(tree.depth):
         is_saved = tree.size > BROADCAST_ROWS or level % _LEVELS_PER_SAVE == 0
-        placed = _descend(materialize(placed) if is_saved else placed, tests, tree.size)
+        placed = _descend(materialize(placed) if is_saved else placed, tests, tree.size, F.get(values, "feature_no"))
     leaves = tree.nodes.selectExpr("node", "tree_depth AS leaf_depth", "predicted", "purity")
     return join_lookup(placed, leaves, ["node"], tree.size, "left").select("row.*", *leaves.columns[1:])
 
@@ -112,8 +135,27 @@ def _values(features: Sequence[str], packed_in: str | None = None) -> Column:
 
 
 def _examples_at_root(rows: DataFrame, values: Column, label: str) -> DataFrame:
+    """The distinct rows with their `count`. Their `values` map a feature's number to its value, unless that is 0."""
     labelled = rows.select(F.lit(""), values, label).toDF("node", "values", "label")
-    return materialize(spread(labelled.groupBy(*labelled.columns).count()))
+    places = "array_compact(transform(values, (value, place) -> if(value <=> 0, NULL, place))) AS places"
+    listed = labelled.selectExpr("node", "label", places, "filter(values, value -> NOT value <=> 0) AS values")
+    distinct = spread(listed.groupBy(*listed.columns).count())
+    return materialize(distinct.withColumn("values", F.map_from_arrays("places", "values")).drop("places"))
+
+
+def _listed_value() -> Column:
+    return F.expr("if(map_contains_key(values, feature_no), values[feature_no], 0)")
+
+
+def _subtree_splits(examples: DataFrame, rules: Rules, tasks: int) -> DataFrame:
+    """Grow each small node to its leaves inside a task."""
+    listed = examples.selectExpr("node", "int(label)", "count", "map_keys(values)", "map_values(values)")
+    groups = listed.toDF("node", "label", "count", "places", "values").repartition(tasks, "node").groupBy("node")
+    return settle(groups.applyInArrow(lambda own: rules.splits_below(own), SPLITS))
+
+
+def _children(splits: DataFrame) -> DataFrame:
+    return _described(splits.selectExpr("stack(2, node || '0', above, node || '1', below) AS (node, totals)"))
 
 
 def _class_counts(classes: int) -> list[Column]:
@@ -134,9 +176,9 @@ def _described(level: DataFrame) -> DataFrame:
     ).withColumn("purity", F.array_max("totals") / F.col("row_count"))
 
 
-def _descend(placed: DataFrame, tests: DataFrame, test_count: int) -> DataFrame:
-    """Move each row to a child of its `node`, unless that has no test."""
-    turn = F.expr("string(int(get(values, feature_no) <= threshold))")
+def _descend(placed: DataFrame, tests: DataFrame, test_count: int, value: Column) -> DataFrame:
+    """Move each row to a child of its `node`, by its `value` of the node's `feature_no`, unless there is no test."""
+    turn = (value <= F.col("threshold")).cast("int").cast("string")
     tested = join_lookup(placed, tests, ["node"], test_count, "left")
     return tested.withColumn("node", F.concat_ws("", "node", turn)).drop("feature_no", "threshold")
 
@@ -147,19 +189,20 @@ def _with_drawn_features(examples: DataFrame, level: DataFrame, width: int, size
         return examples
     shuffled = f"array_sort(transform(sequence(0, {size - 1}), n -> struct(xxhash64(node, n), n AS feature_no)))"
     drawn = level.selectExpr("node", f"slice({shuffled}.feature_no, 1, {count}) AS drawn")
-    blanked = F.transform("values", lambda value, number: F.when(F.array_contains("drawn", number), value))
+    blanked = F.map_filter("values", lambda number, _: F.array_contains("drawn", number))
     return join_lookup(examples, drawn, ["node"], width * count).withColumn("values", blanked)
 
 
 def _candidate_splits(examples: DataFrame, level: DataFrame, width: int, example_count: int, classes: int) -> DataFrame:
     """List every midpoint between a feature's consecutive values in a node, with the counts on both sides."""
-    counts = (
-        examples.selectExpr("node", "label", "count", "posexplode(values) AS (feature_no, value)")
-        .where("value IS NOT NULL")
-        .groupBy("node", "feature_no", "value")
-        .agg(*_class_counts(classes))
-    )
+    listed = examples.selectExpr("node", "label", "count", "explode(values) AS (feature_no, value)")
+    others = settle(listed.groupBy("node", "feature_no", "value").agg(*_class_counts(classes)))
     running = {f"so_far_{label}": f"class_{label}" for label in range(classes)}
+    sums = others.groupBy("node", "feature_no").agg(*(F.expr(f"sum({own}) AS {own}") for own in running.values()))
+    rest = (f"totals[{label}] - {own}" for label, own in enumerate(running.values()))
+    zeros = join_lookup(sums, level.select("node", "totals"), ["node"], width)
+    counts = others.where("value IS NOT NULL").union(zeros.selectExpr("node", "feature_no", "0D", *rest))
+    counts = counts.where(f"{' + '.join(running.values())} > 0")
     walked = in_order(
         counts, ["node", "feature_no"], ["value"], running=running, previous=["value"], largest_group=example_count
     )
@@ -186,6 +229,7 @@ def _impurity(criterion: str, classes: int) -> Column:
 
 
 def _least_impure(splits: DataFrame, by: Sequence[str], groups: int) -> DataFrame:
+    splits = settle(splits)
     least = splits.groupBy(*by).agg(F.expr("min(impurity) AS least"))
     tied = join_lookup(splits, least, by, groups).where(f"impurity <= least + {TIE_MARGIN}")
     details = ", ".join(name for name in splits.columns if name not in by)

@@ -49,3 +49,16 @@ def test_lemmas_come_from_the_callers_dictionary(spark, table_dir, tmp_path):
     assert_same_rows(
         pages.count_page_lemmas(spark, folder, str(tmp_path / "dictionary")), [(1, "mouse", 2, 1), (1, "go", 1, 3)]
     )
+
+
+def test_report_ranks_only_the_pairs_of_early_words(spark, table_dir, monkeypatch):
+    folder = table_dir("documents", [{"doc_id": 1, "text": " ".join(f"w{number}" for number in range(10, 50))}])
+    top_per_group, ranked = word_pairs.top_per_group, []
+
+    def watched(rows, *others):
+        ranked.append(rows.count())
+        return top_per_group(rows, *others)
+
+    monkeypatch.setattr(word_pairs, "top_per_group", watched)
+    assert_same_rows(word_pairs.word_pair_report(spark, folder, examples=2), [(1, ["w10 w11", "w10 w12"])])
+    assert max(ranked) == 39 + 38

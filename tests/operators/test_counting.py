@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations, permutations
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
@@ -56,3 +56,10 @@ def test_a_rare_pair_costs_the_shuffle_little_more_than_its_second_word(spark):
     with work_done(spark) as work:
         assert cooccurrence.forward_pairs(spark.range(500).selectExpr(words), "words").count() == 500 * 780
     assert 0 < work["shuffled"] < 10 * 500 * 780
+
+
+def test_a_task_gives_its_pairs_as_a_few_sorted_runs(spark):
+    words = "transform(sequence(1, 20), n -> left(md5(string(20 * id + n)), 4)) AS words"
+    counted = cooccurrence.forward_pairs(spark.range(50).selectExpr(words), "words").collect()
+    assert sum(row.pair_count for row in counted) == 50 * 190
+    assert sum(later < earlier for earlier, later in pairwise(counted)) < len(counted) / 20

@@ -1,10 +1,12 @@
 """Gradient boosting with trees that grow best-first under a leaf budget (Shi, 2007; Ke et al., 2017).
 
 A tree always splits the leaf whose best split lowers the squared error most, at any depth. Its histograms come from
-distributed passes over all rows, which successive trees share; see `region_histograms`.
+distributed passes over all rows, which successive trees share; see `region_histograms`. Once they share too little,
+each tree measures its own; see `box_histograms`.
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from millrace.execution import materialize, task_count
 from millrace.functions.columns import array_literal
+from millrace.ml.box_histograms import BoxHistograms
 from millrace.ml.region_histograms import BINNED, HISTOGRAM_ENTRIES, RegionHistograms
 from millrace.operators.matrices import to_lists, to_matrix
 from millrace.operators.ordering import in_order
@@ -95,10 +98,16 @@ def fit_leafwise(
     mean, borders = total / size, bin_borders(pooled, size, settings.bins)
     dealt = pooled.repartition(task_count(rows.sparkSession, distinct, 20_000))
     feature_of_bin = np.repeat(np.arange(len(borders)), list(map(len, borders)))
-    histograms = RegionHistograms(dealt.mapInArrow(partial(_binned, borders, mean), BINNED), feature_of_bin, budget)
-    grower = _Grower(settings, feature_of_bin, np.concatenate(borders))
-    trees = [grower.grow(histograms) for _ in range(settings.trees)]
-    return LeafwiseModel(list(features), mean, trees, size, histograms.passes)
+    regions = RegionHistograms(dealt.mapInArrow(partial(_binned, borders, mean), BINNED), feature_of_bin, budget)
+    grower, trees = _Grower(settings, feature_of_bin, np.concatenate(borders)), []
+    while len(trees) < settings.trees and not regions.is_outgrown:
+        trees.append(grower.grow(regions))
+    passes = regions.passes
+    if remaining := range(len(trees), settings.trees):
+        with closing(BoxHistograms(regions.residuals(), feature_of_bin, settings.leaves, grower.best_split)) as boxes:
+            trees += [grower.grow(boxes) for _ in remaining]
+        passes += boxes.passes
+    return LeafwiseModel(list(features), mean, trees, size, passes)
 
 
 def _values(columns: Sequence[str]) -> Column:
@@ -142,7 +151,7 @@ class _Grower(NamedTuple):
     feature_of_bin: np.ndarray
     border_of_bin: np.ndarray
 
-    def grow(self, histograms: RegionHistograms) -> Tree:
+    def grow(self, histograms: RegionHistograms | BoxHistograms) -> Tree:
         """Grow the next tree, and take its values off the residuals."""
         leaves, split_leaves, split_bins = [histograms.root()], [], []
         offers = [self.best_split(leaves[0])]

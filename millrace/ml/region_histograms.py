@@ -24,6 +24,9 @@ from millrace.operators.passes import TrainingRows
 
 HISTOGRAM_ENTRIES = 1_000_000
 
+# Keeping regions no longer pays once a run of trees has needed this many passes beyond one for each.
+_EXCESS_PASSES = 20
+
 # A stored row lists the node at which its routing starts, its weight, the sum of its labels, and its bins.
 BINNED = "values array<double>"
 _NODE, _WEIGHT, _LABELS, _BINS = range(4)
@@ -56,11 +59,13 @@ class RegionHistograms:
 
     Attributes:
         passes: how often the rows have been measured.
+        is_outgrown: whether the regions have exceeded the budget, or trees share too little of them.
     """
 
     def __init__(self, rows: DataFrame, feature_of_bin: np.ndarray, budget: int = HISTOGRAM_ENTRIES) -> None:
         """Start with one leaf that holds all `BINNED` rows."""
         self._feature_of_bin, self._bins, self._budget, self.passes = feature_of_bin, len(feature_of_bin), budget, 0
+        self._excess, self.is_outgrown = 0, False
         self._restart(rows, 1)
         slots = np.arange(self._bins)
         self._keep(slots, self._measure(slots))
@@ -90,6 +95,15 @@ class RegionHistograms:
     def add_predictions(self, leaf_values: np.ndarray) -> None:
         """End a tree: lower the residuals in each leaf by its value."""
         self._predicted += leaf_values[self._leaf]
+        self._excess = max(0, self._excess - 1)
+        self.is_outgrown |= self._excess > _EXCESS_PASSES and not self._has_room()
+
+    def residuals(self) -> DataFrame:
+        """The rows after the trees so far, as `values` that list a weight, a residual sum and the bins."""
+        return self._rebased_rows().selectExpr(f"slice(values, {_WEIGHT + 1}, size(values)) AS values")
+
+    def _rebased_rows(self) -> DataFrame:
+        return self._rows.rows.mapInArrow(partial(_rebased, self._routes, self._leaf, self._predicted), BINNED)
 
     def _restart(self, rows: DataFrame, regions: int) -> None:
         saved = materialize(rows)
@@ -99,6 +113,7 @@ class RegionHistograms:
 
     def _measure(self, slots: np.ndarray) -> np.ndarray:
         self.passes += 1
+        self._excess += 1
         return self._rows.total(partial(_slot_sums, self._routes, self._bins, slots)).reshape(2, -1)
 
     def _keep(self, slots: np.ndarray, sums: np.ndarray) -> None:
@@ -126,10 +141,13 @@ class RegionHistograms:
         feature = self._feature_of_bin[bins]
         return (self._low[regions, feature] <= bins) & (bins < self._high[regions, feature])
 
+    def _has_room(self) -> bool:
+        return 4 * len(self._slots) <= self._budget
+
     def _plan_cuts(self, wanted_bins: np.ndarray, urgent: int) -> tuple[np.ndarray, np.ndarray]:
         """Cut each region where its leaf would split. While there is room, the splits of other leaves count too."""
         regions, bins = np.arange(len(self._leaf)), wanted_bins[self._leaf]
-        for bin_no in (urgent, *wanted_bins) if 4 * len(self._slots) <= self._budget else ():
+        for bin_no in (urgent, *wanted_bins) if self._has_room() else ():
             bins = np.where(self._straddle(regions, bins), bins, bin_no)
         is_cut = self._straddle(regions, bins)
         return regions[is_cut], bins[is_cut]
@@ -154,8 +172,8 @@ class RegionHistograms:
         """Make each leaf a single region, and store the rows anew with their leaf and their residuals."""
         slots = self._leaf[self._region] * self._bins + self._bin
         sums = [np.bincount(slots, amounts, leaves * self._bins) for amounts in self._residuals(slice(None))]
-        rebase = partial(_rebased, self._routes, self._leaf, self._predicted)
-        self._restart(self._rows.rows.mapInArrow(rebase, BINNED), leaves)
+        self.is_outgrown = True
+        self._restart(self._rebased_rows(), leaves)
         self._keep(np.arange(leaves * self._bins), np.array(sums))
 
 

@@ -2,10 +2,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from millrace.ml import box_histograms
 from millrace.ml.leafwise import LeafwiseBoosting, fit_leafwise
 from millrace.plans.stores.forecasts import KINDS, NUMBERS, store_leafwise_boosting
 from millrace.plans.stores.sql import HISTORY
-from tests.support import sql_frame
+from tests.support import checkpoints, sql_frame
 
 
 def splits_by_hand(values, residuals, leaf, leaf_rows):
@@ -56,6 +57,21 @@ def test_the_trees_equal_those_grown_by_hand_under_any_budget(spark, table, budg
     assert model.passes < trees if budget > 1000 else model.passes > trees
 
 
+@pytest.mark.parametrize("fan_in", [16, 1])
+def test_beyond_the_budget_trees_take_few_passes_and_do_not_store_the_rows_anew(spark, table, monkeypatch, fan_in):
+    monkeypatch.setattr(box_histograms, "CHECKPOINT_TREES", 8)
+    monkeypatch.setattr(box_histograms, "FAN_IN", fan_in)
+    settings, features, earlier = LeafwiseBoosting(15, leaves=12), list(table.columns[:-1]), checkpoints(spark)
+    model = fit_leafwise(spark.createDataFrame(table), features, "label", settings, budget=150)
+    assert model.passes < 3 * settings.trees and len(checkpoints(spark) - earlier) < settings.trees
+    predicted = np.full(1500, table.label.mean())
+    for tree in model.trees:
+        splits, values, leaf = tree_by_hand(table[features].to_numpy(), table.label.to_numpy() - predicted, settings)
+        assert list(zip(*tree[:3], strict=True)) == splits and tree.leaf_values == pytest.approx(values, abs=1e-10)
+        predicted += values[leaf]
+    assert len(model.trees) == settings.trees
+
+
 def test_many_values_split_at_quantiles_and_growth_stops_without_gain(spark):
     rows = spark.range(1000).selectExpr("id * id AS x", "double(id div 250) AS label")
     [tree] = fit_leafwise(rows, ["x"], "label", LeafwiseBoosting(1, learning_rate=1.0, bins=8)).trees

@@ -1,8 +1,11 @@
 """Ratings packed into blocks of bounded size, once by user and once by item, for alternating least squares.
 
-The blocks are stored once and never shuffled again. A half pass only sends each id's bias and factors to the blocks
-that hold its ratings, once per block, and these solve for their own ids. An id with too many ratings for one block is
-shared among all of them, and its normal equations are added up afterwards.
+The blocks are dealt into lanes, stored once and never shuffled again. A half pass only sends each id's bias and factors
+to the lanes that hold its ratings, once per lane, and their blocks solve for their own ids. An id with too many ratings
+for one block is shared among all of them, and its normal equations are added up afterwards.
+
+There is a lane per core, so more ratings make more blocks but no more copies of an id's factors. Only when all lanes
+are full are lanes added, which bounds what a task receives. An id is never sent more often than it has ratings.
 """
 
 import io
@@ -21,7 +24,11 @@ from millrace.operators.matrices import pieces, to_lists, to_matrix
 
 BLOCK_RATINGS = 1_000_000
 
-# `needed_by` lists the blocks of the other side that hold ratings of the id.
+# Beyond the first two, a lane is only worth its task with this many ratings, and it is full with this many blocks.
+LEAST_LANE_RATINGS = 50_000
+LANE_BLOCKS = 4
+
+# `needed_by` lists the lanes of the other side that hold ratings of the id.
 _SOLVED = "split int, id bigint, bias double, factors array<double>, needed_by array<int>"
 
 
@@ -45,10 +52,10 @@ class Side(NamedTuple):
 
     def solve(self, others: DataFrame, ridge: Ridge) -> DataFrame:
         """Fit each id by ridge regression on the `bias` and `factors` that its ratings have from the other side."""
-        sent = others.select("split", F.explode("needed_by").alias("block"), "id", "bias", "factors")
-        met = self.blocks.groupBy("split", "block").cogroup(sent.groupBy("split", "block"))
+        sent = others.select("split", F.explode("needed_by").alias("lane"), "id", "bias", "factors")
+        met = self.blocks.groupBy("split", "lane").cogroup(sent.groupBy("split", "lane"))
         solved = settle(
-            met.applyInArrow(lambda stored, inbox: _solve_block(ridge, stored, inbox), f"{_SOLVED}, sums binary")
+            met.applyInArrow(lambda stored, inbox: _solve_lane(ridge, stored, inbox), f"{_SOLVED}, sums binary")
         )
         whole = solved.where("sums IS NULL").drop("sums")
         if not self.has_shared:
@@ -62,8 +69,10 @@ def store_sides(pairs: DataFrame, splits: int, largest: int) -> tuple[Side, Side
 
     Returns the side of the users, that of the items, and each user's `split`, `id` and `needed_by`.
     """
-    blocks, shared_ids = max(2, math.ceil(largest / BLOCK_RATINGS)), {}
-    tasks = max(min(splits * blocks, pairs.sparkSession.sparkContext.defaultParallelism), splits * (blocks - 2))
+    cores, filled = pairs.sparkSession.sparkContext.defaultParallelism, max(1, math.ceil(largest / BLOCK_RATINGS))
+    lanes = max(2, min(cores // splits, largest // LEAST_LANE_RATINGS), math.ceil(filled / LANE_BLOCKS))
+    blocks, shared_ids = lanes * math.ceil(filled / lanes), {}
+    block_tasks, lane_tasks = (max(min(splits * parts, cores), splits * (parts - 2)) for parts in (blocks, lanes))
     for own, other in ("user", "item"), ("item", "user"):
         popular = settle(pairs.groupBy("split", own).count().where(F.col("count") > BLOCK_RATINGS // 4))
         shared_ids[own], is_shared = popular.count(), F.col("count").isNotNull()
@@ -73,19 +82,21 @@ def store_sides(pairs: DataFrame, splits: int, largest: int) -> tuple[Side, Side
 
     def store(own: str, other: str) -> Side:
         named = f"bigint({own}) AS own", f"bigint({other}) AS other", f"{own}_shared AS is_shared"
-        placed = f"{own}_block AS block", f"{other}_block AS other_block"
-        dealt = pairs.selectExpr("split", *placed, *named, "weight", "rating").repartition(tasks, "split", "block")
+        placed = "split", f"{own}_block AS block", f"{other}_block % {lanes} AS other_lane"
+        dealt = pairs.selectExpr(*placed, *named, "weight", "rating").repartition(block_tasks, "split", "block")
         packed = dealt.groupBy("split", "block").applyInArrow(_pack, "split int, block int, packed binary")
-        return Side(pin(packed, tasks, "split", "block"), shared_ids[own] > 0)
+        in_lanes = packed.selectExpr("split", f"block % {lanes} AS lane", "packed")
+        return Side(pin(in_lanes, lane_tasks, "split", "lane"), shared_ids[own] > 0)
 
-    users = pairs.groupBy("split", F.col("user").alias("id")).agg(F.collect_set("item_block").alias("needed_by"))
+    needed_by = F.collect_set(F.col("item_block") % lanes).alias("needed_by")
+    users = pairs.groupBy("split", F.col("user").alias("id")).agg(needed_by)
     return store("user", "item"), store("item", "user"), users
 
 
 class _Block(NamedTuple):
     """Ascending ids with the `counts` of their ratings, and those ratings in turn.
 
-    A rating's entry in `others` is the rank of its other id among the block's. An id's part of `needed_by` begins at
+    A rating's entry in `others` is the position of its other id in `other_ids`. An id's part of `needed_by` begins at
     its entry in `offsets`.
     """
 
@@ -94,6 +105,7 @@ class _Block(NamedTuple):
     is_shared: np.ndarray
     offsets: np.ndarray
     needed_by: np.ndarray
+    other_ids: np.ndarray
     others: np.ndarray
     weights: np.ndarray
     ratings: np.ndarray
@@ -111,26 +123,34 @@ class _Block(NamedTuple):
 
 
 def _pack(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([(name, "ascending") for name in ("own", "other_block", "other")])
-    own, other, other_block, is_shared, weights, ratings = (
-        rows[name].to_numpy() for name in ("own", "other", "other_block", "is_shared", "weight", "rating")
+    rows = rows.sort_by([(name, "ascending") for name in ("own", "other_lane", "other")])
+    own, other, other_lane, is_shared, weights, ratings = (
+        rows[name].to_numpy() for name in ("own", "other", "other_lane", "is_shared", "weight", "rating")
     )
     ids, firsts, counts = np.unique(own, return_index=True, return_counts=True)
-    routes = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (other_block[1:] != other_block[:-1])))
+    routes = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (other_lane[1:] != other_lane[:-1])))
     offsets = np.searchsorted(routes, np.append(firsts, len(own))).astype(np.int32)
-    others, weights = (
-        numbers.astype(np.min_scalar_type(numbers.max())) for numbers in (np.unique_inverse(other)[1], weights)
-    )
-    block = _Block(ids, counts, is_shared[firsts], offsets, other_block[routes], others, weights, ratings)
+    other_ids, others = np.unique(other, return_inverse=True)
+    others, weights = (numbers.astype(np.min_scalar_type(numbers.max())) for numbers in (others, weights))
+    block = _Block(ids, counts, is_shared[firsts], offsets, other_lane[routes], other_ids, others, weights, ratings)
     np.savez(packed := io.BytesIO(), **block._asdict())
     return rows.select(["split", "block"])[:1].append_column("packed", pa.array([packed.getvalue()]))
 
 
-def _solve_block(ridge: Ridge, stored: pa.Table, inbox: pa.Table) -> pa.Table:
-    """The rows of `_SOLVED` for a block's ids. A shared id also has the block's part of its moments as `sums`."""
-    split, block = stored["split"][0].as_py(), _Block(**np.load(io.BytesIO(stored["packed"][0].as_py())))
-    inbox = inbox.sort_by("id")
+def _solve_lane(ridge: Ridge, stored: pa.Table, inbox: pa.Table) -> pa.Table:
+    """Solve a lane's blocks in turn, from one copy of the other side's factors."""
+    split, senders, solved = stored["split"][0].as_py(), inbox["id"].to_numpy(), []
     known = np.column_stack([np.ones(len(inbox)), to_matrix(inbox["factors"]), -inbox["bias"].to_numpy()])
+    order = np.argsort(senders)
+    for packed in stored["packed"]:
+        block = _Block(**np.load(io.BytesIO(packed.as_py())))
+        in_inbox = order[np.searchsorted(senders[order], block.other_ids)]
+        solved.append(_solve_block(ridge, split, block._replace(others=in_inbox[block.others]), known))
+    return pa.concat_tables(solved)
+
+
+def _solve_block(ridge: Ridge, split: int, block: _Block, known: np.ndarray) -> pa.Table:
+    """The rows of `_SOLVED` for a block's ids. A shared id also has the block's part of its moments as `sums`."""
     solved, sums = np.empty((len(block.ids), known.shape[1] - 1)), [None] * len(block.ids)
     for own, moments in block.moments(known):
         solved[own] = ridge.solve(split, moments)

@@ -55,9 +55,10 @@ class RatingFiles:
 
     def ratings(self) -> DataFrame:
         """The ratings by listed users of listed movies: `user_id`, `movie_id`, `stars` and `rated_seconds`."""
-        known = self._records(RATINGS)
+        known = records = self._records(RATINGS)
         for file, key in ((USERS, "user_key"), (MOVIES, "movie_key")):
-            known = join_lookup(known, self._records(file).select(key).distinct(), [key], self._listed, "left_semi")
+            keys = self._records(file).select(key).distinct()
+            known = join_lookup(known, keys, [key], self._listed, "left_semi", source=records)
         return known.select(*_rating_columns())
 
     def joined(self) -> DataFrame:

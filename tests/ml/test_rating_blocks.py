@@ -25,3 +25,23 @@ def test_sharing_popular_ids_among_blocks_changes_no_prediction(spark, monkeypat
     monkeypatch.setattr(rating_blocks, "BLOCK_RATINGS", 200)
     shared = fit_recommender(ratings, (1.0, 5.0), passes=2, regularisation=0.02, rank=2)
     assert_same_rows(shared.predict(ratings), whole.predict(ratings).collect())
+
+
+def test_more_blocks_need_no_more_copies_of_the_factors(spark, monkeypatch):
+    ratings = spark.range(40_000).selectExpr(
+        "0 AS split", "id % 2000 AS user", "pmod(hash(id), 1000) AS item", "3 + 2 * sin(id * id) AS rating"
+    )
+
+    def second_pass():
+        models = recommender_passes(ratings, (1.0, 5.0), [0.02])
+        next(models)
+        with work_done(spark) as work:
+            model = next(models)
+        return model, work["shuffled"]
+
+    in_two, shuffled_for_two = second_pass()
+    monkeypatch.setattr(rating_blocks, "BLOCK_RATINGS", 5000)
+    in_eight, shuffled_for_eight = second_pass()
+    assert 0 < shuffled_for_eight < 1.05 * shuffled_for_two
+    assert_same_rows(in_eight.users, in_two.users.collect())
+    assert_same_rows(in_eight.items, in_two.items.collect())

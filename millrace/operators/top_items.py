@@ -16,7 +16,7 @@ from millrace.execution import materialize
 from millrace.functions.arrays import dot
 from millrace.functions.columns import array_literal
 from millrace.operators.blocks import compare_blocks
-from millrace.operators.joins import join_lookup
+from millrace.operators.joins import join_lookup, split_by_ids
 from millrace.operators.matrices import first_per_row, pieces, to_matrix
 from millrace.operators.ordering import numbered, top_per_group
 
@@ -32,23 +32,25 @@ def best_unseen_items(
     """
     ranked = numbered(items, [F.desc("bias"), "id"], "place")
     pages = ranked.withColumn("cell", F.expr(f"(place - 1) div {page_items}")).drop("place")
-    seen_by_page = (
-        join_lookup(seen, pages.selectExpr("id AS item", "cell"), ["item"], pages.count())
-        .groupBy(F.col("user").alias("id"), "cell")
-        .agg(F.collect_set("item").alias("seen"))
-    )
+    seen_on_pages = join_lookup(seen, pages.selectExpr("id AS item", "cell"), ["item"], pages.count())
 
-    def picks(readers: DataFrame, page: Column) -> DataFrame:
+    def picks(readers: DataFrame, page: Column, skipped: DataFrame) -> DataFrame:
+        seen_by_page = skipped.groupBy(F.col("user").alias("id"), "cell").agg(F.collect_set("item").alias("seen"))
         visits = materialize(readers.withColumn("cell", page).join(seen_by_page, ["id", "cell"], "left"))
         pick = partial(_best_on_page, count=count)
         return compare_blocks(visits, pages, pick, "user bigint, item bigint, lift double", page_items)
 
-    found = picks(users, F.lit(0).cast("bigint"))
+    found = picks(users, F.lit(0).cast("bigint"), seen_on_pages.where("cell = 0"))
     if later_runs := _page_runs(pages.where("cell > 0")):
         found = materialize(found)
         last_pick = F.when(F.count("*") == count, F.min("lift")).alias("last_pick")
         readers = users.join(found.groupBy(F.col("user").alias("id")).agg(last_pick), "id", "left")
-        found = found.union(picks(readers, F.explode(F.sequence(F.lit(1), _last_useful_page(later_runs)))))
+        readers = materialize(readers.withColumn("last_page", _last_useful_page(later_runs)).dropna(subset="last_page"))
+        if deepest := readers.agg(F.max("last_page")).first()[0]:
+            # The more pages, the more lists of seen items a user has, so only those that may be read are gathered.
+            theirs, _ = split_by_ids(seen_on_pages, readers.select(F.col("id").alias("user")), "user")
+            skipped = theirs.where(F.col("cell").between(1, deepest))
+            found = found.union(picks(readers, F.explode(F.sequence(F.lit(1), "last_page")), skipped))
     return top_per_group(found, ["user"], [F.desc("lift"), "item"], count)
 
 

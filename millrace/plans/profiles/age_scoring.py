@@ -60,6 +60,7 @@ def compare_profile_features(
     output: str | None = None,
 ) -> DataFrame:
     """Find out whether lemmas, lemma pairs or plain words predict age best, given a table of `form` and `lemma`."""
+    output = output or job_folder(spark, "compare_profile_features", data_dir)
     dictionary = spark.read.parquet(dictionary_table) if dictionary_table else None
     return compare_text_features(profile_assembly(spark, data_dir, output), stop_words, dictionary)
 

@@ -11,6 +11,7 @@ from millrace.functions.text import markup_free_tokens
 from millrace.operators.joins import union_all
 from millrace.operators.terms import sparse_entries, with_lemmas, with_weights
 from millrace.plans.profiles.assembly import INTERESTS, profile_assembly
+from millrace.workspace import job_folder
 
 TEXTS = ("posts", *INTERESTS)
 TERMS_PER_TEXT = 1000
@@ -68,5 +69,6 @@ def weigh_profile_lemmas(
     output: str | None = None,
 ) -> DataFrame:
     """Turn the five texts of every profile into TF-IDF weights, given a Parquet table of `form` and `lemma`."""
+    output = output or job_folder(spark, "weigh_profile_lemmas", data_dir)
     dictionary = spark.read.parquet(dictionary_table) if dictionary_table else None
     return lemma_weights(profile_assembly(spark, data_dir, output), stop_words, dictionary)

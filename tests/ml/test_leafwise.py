@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from millrace.ml import box_histograms
+from millrace.ml import box_histograms, region_histograms
 from millrace.ml.leafwise import LeafwiseBoosting, fit_leafwise
 from millrace.plans.stores.forecasts import KINDS, NUMBERS, store_leafwise_boosting
 from millrace.plans.stores.sql import HISTORY
@@ -98,3 +98,15 @@ def test_the_job_lists_best_first_trees_and_their_held_out_errors(spark, awkward
         error = np.sqrt(np.square(np.maximum(predicted, 0) - label)[~trains].mean())
         assert tree.leaf_values == pytest.approx(leaf_values, abs=1e-9)
         assert tree[5:] == pytest.approx((trains.sum(), (~trains).sum(), error), abs=1e-9)
+
+
+def test_only_the_tree_that_exceeds_the_budget_rewrites_the_rows(spark, table, monkeypatch):
+    rows, materialize, stored = spark.createDataFrame(table), region_histograms.materialize, []
+    monkeypatch.setattr(region_histograms, "materialize", lambda own: stored.append(own) or materialize(own))
+
+    def rewrites(trees):
+        stored.clear()
+        fit_leafwise(rows, ["a", "b", "c"], "label", LeafwiseBoosting(trees, learning_rate=1.0, leaves=3), budget=1)
+        return len(stored)
+
+    assert rewrites(3) == rewrites(1) > 1
